@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from learnframe.errors import SettingsError
-from learnframe.functions.sql import aliased, finite, literal, non_empty, quote, quoted
+from learnframe.functions.sql import aliased, finite, literal, non_empty, quote, quoted, texts
 from learnframe.functions.time import from_micros, to_micros, to_millis
 
 log = logging.getLogger(__name__)
@@ -98,8 +98,7 @@ class Field:
 
     def place_in(self, values: Sequence[str]) -> str:
         """The first place of the typed value among ``values``, from 0; null if it is not there."""
-        listing = f"cast({literal(values)} AS array<string>)"
-        return f"nullif(int(array_position({listing}, {self.column})) - 1, -1)"
+        return f"nullif(int(array_position({texts(values)}, {self.column})) - 1, -1)"
 
     def suits(self, schema: T.StructType) -> bool:
         """Whether there is a column of exactly this name and of a fitting type."""
@@ -201,7 +200,7 @@ class Header:
     def of(
         cls, fields: Iterable[Field], class_field: str | None = None, stratum: str | None = None
     ) -> Header:
-        """Arrange declared fields. Unless it is named, the class is the last but for the stratum."""
+        """Arrange declared fields. By default the class is the last one that is no stratum."""
         fields = [field for field in fields if field.name != stratum]
         candidates = [field for field in fields if class_field in (None, field.name)]
         if not candidates:

@@ -1,6 +1,6 @@
 """Forecasting for many time series at once, however long a single one is."""
 
-from learnframe.forecasting.fitting import fit_forecasters, measure_step_errors, rebuild
+from learnframe.forecasting.fitting import fit_forecasters, rebuild
 from learnframe.forecasting.forecasters import (
     Forecasters,
     extend,
@@ -22,7 +22,6 @@ __all__ = [
     "forecast_from",
     "forecast_into_overlay",
     "hold_out",
-    "measure_step_errors",
     "one_step_errors",
     "order_violations",
     "rebuild",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from learnframe.errors import ModelError
 from learnframe.forecasting.forecasters import NUMBER, Forecasters, lag_columns
@@ -14,30 +13,45 @@ from learnframe.functions.sql import aliased, all_known, array, columns, quoted
 from learnframe.plans.joins import lookup, side_by_side, upsert
 from learnframe.plans.lineage import materialize, materialize_per_group, together
 from learnframe.plans.moments import least_squares, pair_moments
-from learnframe.plans.ordering import evaluated_once, lag_name, row_numbers, with_lags
+from learnframe.plans.ordering import lag_name, with_lags
 from learnframe.sources.snapshots import Snapshots
 
 
 def fit_forecasters(
-    rows: DataFrame, layout: SeriesLayout, lags: int = 2, min_rows: int = 20, by_clock: bool = False
+    rows: DataFrame,
+    layout: SeriesLayout,
+    lags: int = 2,
+    min_rows: int = 20,
+    by_clock: bool = False,
+    error_steps: int = 0,
 ) -> Forecasters:
     """Least squares forecasters for the series that have ``min_rows`` rows and a unique fit.
 
     The time index counts the history rows or, ``by_clock``, the periods that have elapsed. A
     series' period is its commonest gap between different times, the shortest if there are several.
+    Bounds up to the horizon ``error_steps`` come from the errors measured at each horizon; further
+    ones grow with the root of the horizon.
     """
     keys, targets = layout.series, layout.target_columns
-    lagged = materialize(
-        with_lags(layout.history(rows), keys, ORDER, [*targets, TIME], max(lags, 1), NUMBER)
+    remembered, depth = (
+        [*targets, *layout.overlay_columns, TIME],
+        max(lags + error_steps - 1, lags, 1),
     )
+    lagged = materialize(with_lags(layout.history(rows), keys, ORDER, remembered, depth, NUMBER))
     timing = _timing(lagged, layout).where(f"trained_rows >= {min_rows}")
-    timing = materialize_per_group(timing, keys) if by_clock else timing
-    usable, index = lagged.where(f"{NUMBER} > {lags}"), f"double({NUMBER})"
+    usable = lagged.where(f"{NUMBER} > {lags}")
     if by_clock:
-        usable = lookup(usable, timing, keys, "inner")
-        index = f"double({Forecasters(layout, lags, timing).time_index(TIME, NUMBER)})"
-    inputs = [index, *lag_columns(layout, lags), *layout.overlay_columns]
-    fits = least_squares(pair_moments(usable, keys, [*inputs, *targets]), keys, len(inputs), len(targets))
+        timing = materialize_per_group(timing, keys)
+    clock = Forecasters(layout if by_clock else replace(layout, time=None), lags, timing)
+    inputs = [
+        f"double({clock.time_index(TIME, NUMBER)})",
+        *lag_columns(layout, lags),
+        *layout.overlay_columns,
+    ]
+    cells = pair_moments(
+        lookup(usable, timing, keys) if by_clock else usable, keys, [*inputs, *targets]
+    )
+    fits = least_squares(cells, keys, len(inputs), len(targets))
     coefficients = fits.where(f"rank = {len(inputs)}").selectExpr(
         *quoted(keys),
         "intercepts",
@@ -45,46 +59,13 @@ def fit_forecasters(
         f"transform(residuals, _sum -> sqrt(try_divide(_sum, n - {len(inputs) + 1}))) AS error_sds",
         "cast(NULL AS array<array<double>>) AS step_sds",
     )
-    table = side_by_side(coefficients, timing, keys, "inner")
-    return Forecasters(layout, lags, materialize_per_group(table, keys))
-
-
-def measure_step_errors(forecasters: Forecasters, rows: DataFrame, steps: int) -> Forecasters:
-    """Give each forecaster the spread of its own errors at the horizons 1 … ``steps``.
-
-    Every point of the history serves as an origin, from which the forecaster goes on with its own
-    forecasts. All origins are worked out in parallel.
-    """
-    layout, lags, keys = forecasters.layout, forecasters.lags, forecasters.layout.series
-    numbered = row_numbers(layout.history(rows), keys, ORDER, NUMBER)
-    point = f"""struct({NUMBER} AS number, {array(layout.target_columns)} AS values,
-        cast({array(layout.overlay_columns)} AS array<double>) AS overlays) AS point"""
-    backwards = materialize(numbered.selectExpr(*quoted(keys), f"-{NUMBER} AS _backwards", point))
-    reach = lags + steps - 1
-    ahead = ["point", *(lag_name("point", distance + 1) for distance in range(reach))]
-    stretches = with_lags(backwards, keys, ["_backwards"], ["point"], reach).selectExpr(
-        *quoted(keys), f"array_compact({array(ahead)}) AS _stretch"
-    )
-    origins = evaluated_once(stretches, "_stretch").where(f"size(_stretch) > {lags}")
-
-    actual = f"slice(_stretch, {lags + 1}, {steps})"
-    overlays = [f"_turn.overlays[{k}]" for k in range(len(layout.overlays))]
-    path = forecasters.rolled(
-        f"reverse(slice(_stretch, 1, {lags}).values)", actual, forecasters.drive("_turn.number", overlays)
-    )
-    errors = f"""zip_with({actual}.values, slice(reverse({path}), {lags + 1}, {steps}),
-        (_seen, _said) -> zip_with(_seen, _said, (_a, _b) -> _a - _b))"""
-    spreads = array(f"stddev(_errors[{j}])" for j in range(len(layout.targets)))
-    measured = (
-        lookup(origins, forecasters.table, keys, "inner")
-        .selectExpr(*quoted(keys), f"posexplode({errors}) AS (_at, _errors)")
-        .groupBy(*quoted(keys), "_at")
-        .agg(F.expr(f"{spreads} AS sds"))
-        .groupBy(*quoted(keys))
-        .agg(F.expr("sort_array(collect_list(struct(_at, sds))).sds AS step_sds"))
-    )
-    table = side_by_side(forecasters.table.drop("step_sds"), measured, keys, "left")
-    return replace(forecasters, table=materialize_per_group(table, keys))
+    table = materialize_per_group(side_by_side(coefficients, timing, keys, "inner"), keys)
+    if error_steps:
+        measured = _step_errors(replace(clock, table=table), usable, error_steps)
+        table = materialize_per_group(
+            side_by_side(table.drop("step_sds"), measured, keys, "left"), keys
+        )
+    return Forecasters(layout, lags, table)
 
 
 def rebuild(
@@ -100,7 +81,8 @@ def rebuild(
     if older and (older.layout, older.lags) != (layout, lags):
         raise ModelError(f"{folder} holds forecasters of another form")
     fitted, arrivals = together(
-        spark, [lambda: fit_forecasters(rows, layout, lags, min_rows), lambda: _arrivals(rows, layout)]
+        spark,
+        [lambda: fit_forecasters(rows, layout, lags, min_rows), lambda: _arrivals(rows, layout)],
     )
     status = """CASE WHEN violations > 0 THEN 'unordered'
         WHEN weights IS NULL THEN 'unfit' ELSE 'ok' END AS status"""
@@ -110,6 +92,36 @@ def rebuild(
     return judged.selectExpr(*quoted(keys), "status", "n"), replace(fitted, table=accepted)
 
 
+def _step_errors(forecasters: Forecasters, lagged: DataFrame, steps: int) -> DataFrame:
+    """Each series' ``step_sds``, with every point of its history as the origin of a forecast.
+
+    A row works out the origin that lies ``steps`` rows back. The last row also does the nearer
+    ones, whose further horizons lie beyond the history.
+    """
+    layout, lags, keys = forecasters.layout, forecasters.lags, quoted(forecasters.layout.series)
+    reaches = f"sequence(if({NUMBER} = trained_rows, 1, {steps}), {steps})"
+    rows = (
+        lookup(lagged, forecasters.table, layout.series, "inner")
+        .selectExpr("*", f"explode({reaches}) AS _reach")
+        .where(f"{NUMBER} - _reach >= {lags}")
+    )
+
+    def at(column: str, step: int) -> str:
+        earlier = [column, *(lag_name(column, distance) for distance in range(1, lags + steps))]
+        return f"get({array(earlier)}, _reach - ({step}))"
+
+    path, errors = [at(y, -lag) for lag in range(lags) for y in layout.target_columns], []
+    for step in range(1, steps + 1):
+        index = forecasters.time_index(at(TIME, step), f"({NUMBER} - _reach + {step})")
+        drive = forecasters.drive(index, [at(x, step) for x in layout.overlay_columns])
+        names = [f"{y}_step{step}" for y in layout.target_columns]
+        made = dict(zip(names, forecasters.step(drive, path[: forecasters.memory])))
+        rows, path = rows.selectExpr("*", *aliased(made)), names + path
+        errors.append([f"{at(y, step)} - {name}" for y, name in zip(layout.target_columns, names)])
+    spreads = array(array(f"stddev({error})" for error in of_step) for of_step in errors)
+    return rows.groupBy(*keys).agg(*columns({"step_sds": spreads}))
+
+
 def _arrivals(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
     keys = quoted(layout.series)
     is_history = all_known([TIME, *layout.target_columns])

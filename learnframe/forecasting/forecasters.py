@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from learnframe.errors import ModelError, SettingsError
-from learnframe.functions.sql import add, aliased, array, literal, quote, quoted
-from learnframe.functions.time import MICROS_PER_SECOND, from_micros, to_micros
 from learnframe.fields import Field
 from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, prime
+from learnframe.functions.sql import add, aliased, array, literal, quote, quoted
+from learnframe.functions.time import MICROS_PER_SECOND, from_micros, to_micros
 from learnframe.operators.metrics import judge_numbers, measure, number_measures
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.ordering import lag_name, row_numbers, with_lags
@@ -54,7 +54,9 @@ class Forecasters:
             lags += 1
         weights = ["trend", *(f"lag{k + 1}" for k in range(lags))]
         weights += [f"{name}_weight" for name in layout.overlays]
-        needed = [*layout.series, "intercept", *weights, "trained_rows", "trained_until", "step_seconds"]
+        needed = [
+            *layout.series, "intercept", *weights, "trained_rows", "trained_until", "step_seconds"
+        ]
         if absent := [name for name in needed if name not in stored.columns]:
             raise ModelError(f"the stored models are no forecasters: they lack {absent}")
         if len(layout.targets) != 1:
@@ -96,7 +98,12 @@ class Forecasters:
         """For each target, the part of a step that does not depend on earlier values."""
         inputs = {0: index} | dict(enumerate(overlays, 1 + self.memory))
         return [
-            add([f"intercepts[{j}]", *(f"weights[{j}][{k}] * {value}" for k, value in inputs.items())])
+            add(
+                [
+                    f"intercepts[{j}]",
+                    *(f"weights[{j}][{k}] * {value}" for k, value in inputs.items()),
+                ]
+            )
             for j in range(len(self.layout.targets))
         ]
 
@@ -118,11 +125,15 @@ class Forecasters:
         return f"aggregate({turns}, {start}, (_path, _turn) -> array_prepend(_path, {following}))"
 
 
-def forecast(forecasters: Forecasters, rows: DataFrame, steps: int = 1, z: float = Z_95) -> DataFrame:
+def forecast(
+    forecasters: Forecasters, rows: DataFrame, steps: int = 1, z: float = Z_95
+) -> DataFrame:
     """Prime each series' forecaster with its history and forecast. Nothing is refitted."""
     layout = replace(forecasters.layout, overlays=())
     primed = prime(layout.history(rows), layout, forecasters.lags)
-    return forecast_from(forecasters, primed, layout.time and rows.schema[layout.time].dataType, steps, z)
+    return forecast_from(
+        forecasters, primed, layout.time and rows.schema[layout.time].dataType, steps, z
+    )
 
 
 def forecast_from(
@@ -142,7 +153,9 @@ def forecast_from(
         raise SettingsError("a forecast needs at least one step")
     layout = forecasters.layout
     origin = forecasters.time_index("tail[0].time", "greatest(primed_rows, trained_rows)")
-    path = forecasters.rolled("tail.values", f"sequence(1, {steps})", forecasters.drive("(_origin + _turn)"))
+    path = forecasters.rolled(
+        "tail.values", f"sequence(1, {steps})", forecasters.drive("(_origin + _turn)")
+    )
     outputs = {
         "step": "_at + 1",
         "primed_rows": "primed_rows",
@@ -181,11 +194,17 @@ def extend(forecasters: Forecasters, rows: DataFrame, steps: int = 1, z: float =
     )
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     shown = [layout.time] if layout.time else []
-    shown += [f"{target}{end}" for target in layout.targets for end in ("", "_lower_bound", "_upper_bound")]
+    shown += [
+        f"{target}{end}"
+        for target in layout.targets
+        for end in ("", "_lower_bound", "_upper_bound")
+    ]
     numbered = side_by_side(future, sizes, layout.series, "inner").selectExpr(
         *keys, *quoted(shown), "_rows + step AS row_no", "true AS forecasted"
     )
-    return past.withColumn("forecasted", F.lit(False)).unionByName(numbered, allowMissingColumns=True)
+    return past.withColumn("forecasted", F.lit(False)).unionByName(
+        numbered, allowMissingColumns=True
+    )
 
 
 def one_step_errors(forecasters: Forecasters, rows: DataFrame) -> DataFrame:

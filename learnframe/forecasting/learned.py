@@ -32,7 +32,12 @@ class LagForecaster:
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, layout: SeriesLayout, scheme: Scheme, lags: int = 12, shared: bool = False
+        cls,
+        rows: DataFrame,
+        layout: SeriesLayout,
+        scheme: Scheme,
+        lags: int = 12,
+        shared: bool = False,
     ) -> LagForecaster:
         """Train a model per series or, if ``shared``, one for all of them."""
         if len(layout.targets) != 1 or layout.overlays or lags < 1:
@@ -41,7 +46,9 @@ class LagForecaster:
         lagged = with_lags(layout.history(rows), layout.series, ORDER, [target], lags, NUMBER)
         inputs = numeric(NUMBER, *lag_columns(layout, lags))
         header = Header(inputs, Field(target), () if shared else layout.series)
-        return cls(layout, lags, fit(scheme, materialize(lagged.where(f"{NUMBER} > {lags}")), header, ROW))
+        return cls(
+            layout, lags, fit(scheme, materialize(lagged.where(f"{NUMBER} > {lags}")), header, ROW)
+        )
 
     def forecast(self, rows: DataFrame, steps: int = 1) -> DataFrame:
         """A row per series and ``step`` with ``<target>_predicted``. Each step feeds the next."""
@@ -59,12 +66,16 @@ class LagForecaster:
             )
             if step % STEPS_PER_PLAN == 0:
                 paths = materialize(paths)
-        made = paths.selectExpr(*keys, f"posexplode(reverse(slice(_path, 1, {steps}))) AS (_at, _value)")
+        made = paths.selectExpr(
+            *keys, f"posexplode(reverse(slice(_path, 1, {steps}))) AS (_at, _value)"
+        )
         outputs = {"step": "_at + 1", f"{layout.targets[0]}_predicted": "_value"}
         return made.selectExpr(*keys, *aliased(outputs))
 
     def save(self, folder: str) -> None:
-        content = {"layout": asdict(self.layout), "lags": self.lags, "model": model_content(self.model)}
+        content = {
+            "layout": asdict(self.layout), "lags": self.lags, "model": model_content(self.model)
+        }
         Snapshots(self.model.groups.sparkSession, folder).publish({"lag_forecaster": content})
 
     @classmethod

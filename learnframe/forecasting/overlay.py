@@ -36,9 +36,15 @@ def forecast_into_overlay(
     require_fields(rows, numeric(*other_targets))
     points = layout.with_points(rows).where(f"{TIME} IS NOT NULL")
     known = [*layout.target_columns, *(Field(name).typed(rows.schema) for name in other_targets)]
-    ends = points.where(any_known(known)).groupBy(*quoted(keys)).agg(F.expr(f"max({_PLACE}) AS _end"))
-    primed = prime(layout.history(rows), layout, forecasters.lags).where(f"size(tail) = {forecasters.lags}")
-    ready = side_by_side(side_by_side(primed, ends, keys, "inner"), forecasters.table, keys, "inner")
+    ends = (
+        points.where(any_known(known)).groupBy(*quoted(keys)).agg(F.expr(f"max({_PLACE}) AS _end"))
+    )
+    primed = prime(layout.history(rows), layout, forecasters.lags).where(
+        f"size(tail) = {forecasters.lags}"
+    )
+    ready = side_by_side(
+        side_by_side(primed, ends, keys, "inner"), forecasters.table, keys, "inner"
+    )
     ready = materialize_per_group(ready, keys)
 
     marked = lookup(points, ready.selectExpr(*quoted(keys), "_end"), keys).selectExpr(
@@ -47,7 +53,9 @@ def forecast_into_overlay(
     future = materialize(marked.where("forecasted"))
     future = materialize(row_numbers(future, keys, ORDER, "_step"))
     longest = only_row(future.selectExpr("max(_step)"))[0] or 0
-    states = unroll(_steps(forecasters, future, ready), keys, longest).toDF(*keys, "_step", "_state")
+    states = unroll(_steps(forecasters, future, ready), keys, longest).toDF(
+        *keys, "_step", "_state"
+    )
 
     forecasts = {target: F.col("_state")[j] for j, target in enumerate(layout.targets)}
     given = {target: F.col(quote(target)).cast("double") for target in layout.targets}

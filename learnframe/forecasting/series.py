@@ -50,7 +50,7 @@ class SeriesLayout:
         return [f"_x{k}" for k in range(len(self.overlays))]
 
     def with_points(self, rows: DataFrame) -> DataFrame:
-        """Append ``ROW``, ``TIME`` in microseconds, the finite targets and the overlays (else 0)."""
+        """Append ``ROW``, ``TIME`` in microseconds, finite targets and overlays (else 0)."""
         require_columns(rows, [*self.series, self.arrival, *([self.time] if self.time else [])])
         require_fields(rows, numeric(*self.targets, *self.overlays))
         point = {ROW: quote(self.arrival), TIME: self._micros(rows)}
@@ -75,11 +75,13 @@ class SeriesLayout:
 
 
 def prime(history: DataFrame, layout: SeriesLayout, depth: int) -> DataFrame:
-    """Per series the count ``primed_rows``, and its last ``depth`` points as ``tail``, latest first."""
+    """Each series' ``primed_rows`` and its last ``depth`` points as ``tail``, latest first."""
     keys = quoted(layout.series)
     point = f"struct({TIME} AS time, {ROW} AS row, {array(layout.target_columns)} AS values)"
     latest = last_rows(history, layout.series, ORDER, max(depth, 1))
-    tails = latest.groupBy(*keys).agg(*columns({"tail": f"sort_array(collect_list({point}), false)"}))
+    tails = latest.groupBy(*keys).agg(
+        *columns({"tail": f"sort_array(collect_list({point}), false)"})
+    )
     counts = history.groupBy(*keys).agg(*columns({"primed_rows": "count(*)"}))
     return side_by_side(tails, counts, layout.series, "left")
 
@@ -117,7 +119,9 @@ def hold_out(
     Returns the earlier rows, and the held-out rows numbered by ``step``.
     """
     keys, points = quoted(layout.series), layout.with_points(rows)
-    ends = prime(layout.history(rows), layout, steps).where(f"primed_rows >= {max(min_rows, steps)}")
+    ends = prime(layout.history(rows), layout, steps).where(
+        f"primed_rows >= {max(min_rows, steps)}"
+    )
     places = "reverse(transform(tail, _point -> struct(_point.time, _point.row))) AS _held"
     held = materialize_per_group(ends.selectExpr(*keys, places), layout.series)
     place = f"struct({TIME} AS time, {ROW} AS row)"

@@ -13,15 +13,6 @@ def indexes(count: int) -> str:
     return f"cast({literal(range(count))} AS array<int>)"
 
 
-def count_at_most(ascending: str, value: str, longest: int) -> str:
-    """How many entries of a sorted array of up to ``longest`` entries are at most ``value``."""
-    strides = literal([1 << bit for bit in reversed(range(max(longest, 1).bit_length()))])
-    return (
-        f"aggregate({strides}, 0, (_found, _stride) -> "
-        f"if(get({ascending}, _found + _stride - 1) <= {value}, _found + _stride, _found))"
-    )
-
-
 def dot(left: str, right: str) -> str:
     return f"aggregate(zip_with({left}, {right}, (_l, _r) -> _l * _r), 0D, (_s, _p) -> _s + _p)"
 

@@ -49,6 +49,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def texts(values: Iterable[str]) -> str:
+    """An array of literal texts that keeps its type even if it is empty."""
+    return f"cast({literal(values)} AS array<string>)"
+
+
 def add(terms: Iterable[str]) -> str:
     """The sum of terms as a balanced tree, so that long sums stay shallow."""
     terms = list(terms)

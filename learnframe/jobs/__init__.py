@@ -4,3 +4,44 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that
 tables also take an ``output`` folder; without one they use a new folder under the session's
 ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from learnframe.errors import SettingsError
+
+AREAS = (
+    "preparation",
+    "sampling",
+    "training",
+    "groups",
+    "learners",
+    "scoring",
+    "evaluation",
+    "forecasting",
+    "flows",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: the public functions of the modules in ``AREAS``."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def find_job(name: str) -> Callable[..., DataFrame]:
+    jobs = all_jobs()
+    if name not in jobs:
+        raise SettingsError(f"there is no job {name!r}")
+    return jobs[name]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from learnframe.fields import Field, FieldType, Header, nominal, numeric
+from learnframe.forecasting import Forecasters, SeriesLayout
 from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.training import TrainingResult, train
 from learnframe.plans.lineage import scratch_folder
@@ -29,6 +30,9 @@ AMOUNT_FROM_THREE = Header(MEASURES[:3], AMOUNT)
 AMOUNT_FROM_MEASURES = Header(MEASURES, AMOUNT)
 AMOUNT_FROM_ALL = Header((*NUMBERS, CHANNEL), AMOUNT)
 
+SERIES_ID = "series_id"
+TIMED = SeriesLayout(series=[SERIES_ID], arrival="point_id", targets=["y1"], time="ts")
+
 DEFAULT_CLASSIFIER = "grade_default"
 DEFAULT_REGRESSOR = "amount_default"
 
@@ -48,7 +52,7 @@ def train_on_cases(
     evaluation: Evaluation = Evaluation.NONE,
     **options,
 ) -> TrainingResult:
-    """Train on ``train_rows``, test on ``test_rows`` if asked to, and save to ``<output>/models``."""
+    """Train on ``train_rows``, perhaps test on ``test_rows``, and save to ``<output>/models``."""
     folder = f"{output_folder(spark, output)}/models"
     settings = TrainingSettings(scheme, evaluation, ROW_ID, model_folder=folder, **options)
     is_tested = evaluation is Evaluation.SEPARATE_TEST
@@ -64,10 +68,16 @@ def open_catalog(spark: SparkSession, data_dir: str, clusterers: bool = False) -
     """The stored linear models or, on request, the stored clusterers."""
     models = read_table(spark, data_dir, "saved_models")
     if clusterers:
-        return Catalog(models, GRADE, AMOUNT, centers=read_table(spark, data_dir, "cluster_centers"))
+        return Catalog(
+            models, GRADE, AMOUNT, centers=read_table(spark, data_dir, "cluster_centers")
+        )
     return Catalog(models, GRADE, AMOUNT, weights=read_table(spark, data_dir, "model_weights"))
 
 
+def stored_forecasters(spark: SparkSession, data_dir: str, layout: SeriesLayout) -> Forecasters:
+    return Forecasters.from_coefficients(read_table(spark, data_dir, "saved_forecasters"), layout)
+
+
 def weight_columns(header: Header, first: int = 0) -> list[str]:
     """The entries of a ``weights`` array from place ``first`` on, as ``w_<field>``."""
     return [f"weights[{k}] AS w_{field.name}" for k, field in enumerate(header.predictors, first)]

@@ -61,7 +61,9 @@ def approx_roc_prc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every pair of actual and predicted grade. The matrix is also logged as text."""
     tally = materialize(metrics.tally_classes(_judged(spark, data_dir)))
-    log.info("confusion matrix:\n%s", only_row(tally.selectExpr(metrics.confusion_text(GRADE.values)))[0])
+    log.info(
+        "confusion matrix:\n%s", only_row(tally.selectExpr(metrics.confusion_text(GRADE.values)))[0]
+    )
     return metrics.confusion_table(tally, GRADE.values)
 
 
@@ -70,7 +72,14 @@ def evaluate_per_scorer_day(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["scorer", "scored_on"]
     dated = _log(spark, data_dir).selectExpr("*", "date(scored_at) AS scored_on").dropna(subset=by)
     return monitor_predictions(dated, GRADE.name, AMOUNT.name, by, GRADE.values).selectExpr(
-        *by, "total AS labelled", "unclassified", "correct", "percent_correct", "measured", "rmse", "correlation"
+        *by,
+        "total AS labelled",
+        "unclassified",
+        "correct",
+        "percent_correct",
+        "measured",
+        "rmse",
+        "correlation",
     )
 
 

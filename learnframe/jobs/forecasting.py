@@ -7,34 +7,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from learnframe.forecasting import (
-    Forecasters,
     LagForecaster,
-    SeriesLayout,
     extend,
     fit_forecasters,
     forecast,
     forecast_into_overlay,
     hold_out,
-    measure_step_errors,
     one_step_errors,
     order_violations,
     rebuild,
 )
-from learnframe.jobs.cases import output_folder
+from learnframe.jobs.cases import SERIES_ID, TIMED, output_folder, stored_forecasters
 from learnframe.schemes import LinearRegression
 from learnframe.sources.tables import read_table, write_rows
 
-SERIES_ID = "series_id"
-TIMED = SeriesLayout(series=[SERIES_ID], arrival="point_id", targets=["y1"], time="ts")
 WITH_OVERLAY = replace(TIMED, overlays=["x"])
 
 _BOUNDS = ("y1_lower_bound", "y1_upper_bound")
 
 
-def stored_forecasters(spark: SparkSession, data_dir: str, layout: SeriesLayout) -> Forecasters:
-    return Forecasters.from_coefficients(read_table(spark, data_dir, "saved_forecasters"), layout)
-
-
 def forecast_saved_models(
     spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 7
 ) -> DataFrame:
@@ -48,7 +39,9 @@ def forecast_rebuild(spark: SparkSession, data_dir: str, output: str | None = No
     """Refit and save the forecaster of each series that is in time order, and forecast one step."""
     points = _points(spark, data_dir)
     statuses, rebuilt = rebuild(points, WITH_OVERLAY, f"{output_folder(spark, output)}/forecasters")
-    weights = [f"weights[0][{k}] AS {name}" for k, name in enumerate(["trend", "lag1", "lag2", "x_weight"])]
+    weights = [
+        f"weights[0][{k}] AS {name}" for k, name in enumerate(["trend", "lag1", "lag2", "x_weight"])
+    ]
     coefficients = rebuilt.table.selectExpr(SERIES_ID, "intercepts[0] AS intercept", *weights)
     following = forecast(rebuilt, points).selectExpr(SERIES_ID, "y1 AS next_y1")
     return statuses.join(coefficients, SERIES_ID, "left").join(following, SERIES_ID, "left")
@@ -78,7 +71,7 @@ def forecast_two_targets(spark: SparkSession, data_dir: str, steps: int = 5) ->
 def forecast_confidence_bounds(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """Fit and forecast with 95% bounds measured from each series' own errors at each horizon."""
     points = _points(spark, data_dir)
-    forecasters = measure_step_errors(fit_forecasters(points, TIMED), points, steps)
+    forecasters = fit_forecasters(points, TIMED, error_steps=steps)
     made = forecast(forecasters, points, steps)
     return made.selectExpr(SERIES_ID, "step", "y1", "y1_sd AS step_sd", *_BOUNDS)
 

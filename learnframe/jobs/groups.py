@@ -41,20 +41,36 @@ def train_per_stratum(spark: SparkSession, data_dir: str, output: str | None = N
     result = _regress(spark, data_dir, output, FIT_IF_ENOUGH_ROWS, stratum=STRATUM)
     write_model_text(result, output)
     return _fits(result).selectExpr(
-        STRATUM, "model_name", "n", "prior[0] AS prior_amount", "intercept", *weight_columns(AMOUNT_FROM_THREE)
+        STRATUM,
+        "model_name",
+        "n",
+        "prior[0] AS prior_amount",
+        "intercept",
+        *weight_columns(AMOUNT_FROM_THREE),
     )
 
 
-def train_test_per_stratum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_test_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train naive Bayes per stratum and measure each model on its own stratum's later cases."""
     result = _classify(spark, data_dir, output, Evaluation.SEPARATE_TEST, stratum=STRATUM)
-    return result.report().select(STRATUM, "trained", "total", "correct", "percent_correct", "kappa")
+    return result.report().select(
+        STRATUM, "trained", "total", "correct", "percent_correct", "kappa"
+    )
 
 
-def cross_validate_per_stratum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cross_validate_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cross-validate a regression within every stratum, beside its error on its own rows."""
     result = _regress(
-        spark, data_dir, output, FIT_OR_MEAN, evaluation=Evaluation.CROSS_VALIDATION, stratum=STRATUM
+        spark,
+        data_dir,
+        output,
+        FIT_OR_MEAN,
+        evaluation=Evaluation.CROSS_VALIDATION,
+        stratum=STRATUM,
     )
     both = result.report().join(result.model.parts["fits"], STRATUM)
     return both.select(STRATUM, "total", "fit_rmse", "mae", "rmse")
@@ -64,16 +80,27 @@ def train_on_stratum_samples(
     spark: SparkSession, data_dir: str, output: str | None = None, sample_size: int = 200
 ) -> DataFrame:
     """Fit each stratum on a sample of fixed size, and measure the fit on the whole stratum."""
-    result = _regress(spark, data_dir, output, LinearRegression(), stratum=STRATUM, sample_size=sample_size)
+    result = _regress(
+        spark, data_dir, output, LinearRegression(), stratum=STRATUM, sample_size=sample_size
+    )
     on_all_rows = evaluate_model(complete(result.rows, result.model.header), result.model)
     return (
         on_all_rows.where(f"total >= {MIN_ROWS_TO_FIT}")
         .join(result.model.parts["fits"].withColumnRenamed("n", "sampled"), STRATUM)
-        .selectExpr(STRATUM, "total AS n", "sampled", "intercept", *weight_columns(AMOUNT_FROM_THREE), "rmse")
+        .selectExpr(
+            STRATUM,
+            "total AS n",
+            "sampled",
+            "intercept",
+            *weight_columns(AMOUNT_FROM_THREE),
+            "rmse",
+        )
     )
 
 
-def train_trees_per_stratum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_trees_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Grow a regression tree for every stratum and apply it to that stratum's later cases."""
     header, tree = Header(MEASURES[:5], AMOUNT), DecisionTree(max_depth=4, bins=32, min_leaf_rows=5)
     model = train_on_cases(spark, data_dir, output, header, tree, stratum=STRATUM).model
@@ -88,23 +115,31 @@ def train_per_batch(
     """Fit and save a regression for every block of arriving cases, and return the weights."""
     result = _regress(spark, data_dir, output, FIT_IF_ENOUGH_ROWS, batch_size=batch_size)
     extent = {"first_row_id": f"min({ROW})", "last_row_id": f"max({ROW})", "batch_rows": "count(*)"}
-    fits = result.model.parts["fits"].selectExpr(BATCH, "n", "intercept", *weight_columns(AMOUNT_FROM_THREE))
+    fits = result.model.parts["fits"].selectExpr(
+        BATCH, "n", "intercept", *weight_columns(AMOUNT_FROM_THREE)
+    )
     batches = measure(result.rows, extent, [BATCH]).selectExpr(
         BATCH, f"concat({BATCH}, '_{result.model.name}') AS model_name", *extent
     )
-    return batches.join(fits, BATCH, "left").fillna(0, [name for name in fits.columns if name != "intercept"])
+    return batches.join(fits, BATCH, "left").fillna(
+        0, [name for name in fits.columns if name != "intercept"]
+    )
 
 
 def split_evaluate_per_batch(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Evaluate a regression by a random split within every block of arriving cases."""
-    result = _regress(spark, data_dir, output, FIT_OR_MEAN, evaluation=Evaluation.SPLIT, batch_size=batch_size)
+    result = _regress(
+        spark, data_dir, output, FIT_OR_MEAN, evaluation=Evaluation.SPLIT, batch_size=batch_size
+    )
     both = result.report().join(result.model.parts["fits"], BATCH)
     return both.selectExpr(BATCH, "trained - total AS trained", "total", "fit_rmse", "mae", "rmse")
 
 
-def prequential_per_stratum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prequential_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Test-then-train naive Bayes within every stratum, on interleaved cases."""
     result = _classify(spark, data_dir, output, Evaluation.PREQUENTIAL, stratum=STRATUM)
     return result.report().select(STRATUM, "total", "correct", "percent_correct", "kappa")
@@ -118,7 +153,9 @@ def prequential_per_batch(
     return result.report().select(BATCH, "total", "correct", "percent_correct")
 
 
-def update_saved_stratum_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def update_saved_stratum_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge later cases into saved per-stratum classifiers, and show what that changed."""
     header, scheme = Header(MEASURES[:4], GRADE), NaiveBayes()
     first = train_on_cases(spark, data_dir, output, header, scheme, stratum=STRATUM)
@@ -129,37 +166,53 @@ def update_saved_stratum_models(spark: SparkSession, data_dir: str, output: str
         for model in (first.model, updated)
     )
     entry = [STRATUM, "class_label", "field_name"]
-    status = "CASE WHEN n_before IS NULL THEN 'inserted' WHEN n_before = n THEN 'unchanged' ELSE 'updated' END"
+    status = """CASE WHEN n_before IS NULL THEN 'inserted'
+        WHEN n_before = n THEN 'unchanged' ELSE 'updated' END"""
     return after.join(before.selectExpr(*entry, "n AS n_before"), entry, "left").selectExpr(
         STRATUM, "class_label AS grade", "field_name", "n", "mean", "sd", f"{status} AS status"
     )
 
 
-def train_then_score_per_stratum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save a regression per stratum and a default one, then score requests from the saved models."""
+def train_then_score_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save a regression per stratum and a default one, then score requests with those."""
     output = output_folder(spark, output)
     results = together(
         spark,
         [
-            lambda: _regress(spark, data_dir, f"{output}/strata", FIT_OR_MEAN, stratum=STRATUM, min_rows=MIN_ROWS_TO_FIT),
+            lambda: _regress(
+                spark,
+                data_dir,
+                f"{output}/strata",
+                FIT_OR_MEAN,
+                stratum=STRATUM,
+                min_rows=MIN_ROWS_TO_FIT,
+            ),
             lambda: _regress(spark, data_dir, f"{output}/default", FIT_OR_MEAN),
         ],
     )
     strata, default = (load_model(spark, result.settings.model_folder) for result in results)
     scored = score(read_table(spark, data_dir, "score_rows"), strata, default=default)
-    return write_rows(scored, f"{output}/scored").select("request_id", MODEL_USED, "amount_predicted")
+    return write_rows(scored, f"{output}/scored").select(
+        "request_id", MODEL_USED, "amount_predicted"
+    )
 
 
 def _regress(
     spark: SparkSession, data_dir: str, output: str | None, scheme: LinearRegression, **options
 ) -> TrainingResult:
-    return train_on_cases(spark, data_dir, output, AMOUNT_FROM_THREE, scheme, complete_rows=True, **options)
+    return train_on_cases(
+        spark, data_dir, output, AMOUNT_FROM_THREE, scheme, complete_rows=True, **options
+    )
 
 
 def _classify(
     spark: SparkSession, data_dir: str, output: str | None, evaluation: Evaluation, **options
 ) -> TrainingResult:
-    return train_on_cases(spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), evaluation, **options)
+    return train_on_cases(
+        spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), evaluation, **options
+    )
 
 
 def _fits(result: TrainingResult) -> DataFrame:

@@ -52,7 +52,9 @@ def field_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return setups.mapping_report(read_table(spark, data_dir, "field_specs"), inputs)
 
 
-def encode_training_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def encode_training_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The cases as numbers. Header and domains are kept in ``<output>/encoder`` for scoring."""
     cases = read_table(spark, data_dir, "train_rows")
     encoder = Encoder.learn(cases, _encoded_fields(spark, data_dir))
@@ -67,8 +69,10 @@ def encode_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.encode(read_table(spark, data_dir, "score_rows"), keep=["request_id"])
 
 
-def remove_useless_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The verdict on each predictor. The cases without the useless ones go to ``<output>/cases``."""
+def remove_useless_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The verdict on each predictor. The cases, less useless ones, go to ``<output>/cases``."""
     cases = read_table(spark, data_dir, "train_rows")
     fields = infer_fields(cases.drop(ROW_ID, AMOUNT.name, GRADE.name).schema)
     header, useless = Header(fields).with_changed([NOTE]), RemoveUseless()
@@ -79,7 +83,10 @@ def remove_useless_fields(spark: SparkSession, data_dir: str, output: str | None
 
 def merge_infrequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the values that occur in only one training case, in training and later cases alike."""
-    header, merge = Header([nominal(name) for name in ("channel", "sku", "ticket")]), MergeInfrequent()
+    header, merge = (
+        Header([nominal(name) for name in ("channel", "sku", "ticket")]),
+        MergeInfrequent(),
+    )
     training, later = (
         header.typed(read_table(spark, data_dir, f"{origin}_rows"), [ROW_ID]).select(
             F.lit(origin).alias("origin"), "*"
@@ -89,7 +96,9 @@ def merge_infrequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.apply(merge.fit(training, header), training.unionByName(later), header)
 
 
-def impute_missing_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def impute_missing_values(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fill the gaps in later cases with training means and modes, kept in ``<output>/imputer``."""
     header, impute = Header([*NUMBERS, nominal("channel"), nominal("sku")]), ImputeMissing()
     learned = impute.fit(header.typed(read_table(spark, data_dir, "train_rows")), header)
@@ -99,7 +108,9 @@ def impute_missing_values(spark: SparkSession, data_dir: str, output: str | None
     return impute.apply(learned, later, header)
 
 
-def text_term_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def text_term_frequencies(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How often each note holds each of the thousand commonest terms."""
     vocabulary = _kept_vocabulary(spark, data_dir, output)
     terms = weigh_terms(read_table(spark, data_dir, "train_rows"), ROW_ID, NOTE.name, vocabulary)
@@ -108,7 +119,10 @@ def text_term_frequencies(spark: SparkSession, data_dir: str, output: str | None
 
 def text_tfidf_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The notes of later cases as TF-IDF weights of unit length over the training vocabulary."""
-    vocabulary, later = _kept_vocabulary(spark, data_dir, output), read_table(spark, data_dir, "test_rows")
+    vocabulary, later = (
+        _kept_vocabulary(spark, data_dir, output),
+        read_table(spark, data_dir, "test_rows"),
+    )
     terms = weigh_terms(later, ROW_ID, NOTE.name, vocabulary, "log", idf=True, normalize=True)
     return terms.select(ROW_ID, "term", "weight")
 

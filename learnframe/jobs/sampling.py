@@ -10,7 +10,9 @@ from learnframe.plans.lineage import materialize
 from learnframe.sources.tables import read_table, write_rows
 
 
-def reservoir_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 1) -> DataFrame:
+def reservoir_sample(
+    spark: SparkSession, data_dir: str, size: int = 500, seed: int = 1
+) -> DataFrame:
     """A uniform sample of an exact size. Size 0 passes all cases through."""
     cases = _cases(spark, data_dir).select(ROW_ID, STRATUM, "amount", "grade")
     return sampling.reservoir_sample(cases, size, ROW_ID, seed=seed)
@@ -34,7 +36,9 @@ def resample_class_balance(
 ) -> DataFrame:
     """How often a class-balancing resample draws each case. The draws go to ``<output>/cases``."""
     counted = materialize(
-        sampling.resample_counts(_graded(spark, data_dir), ROW_ID, percent, GRADE.name, balance, seed=seed)
+        sampling.resample_counts(
+            _graded(spark, data_dir), ROW_ID, percent, GRADE.name, balance, seed=seed
+        )
     )
     write_rows(sampling.repeat_rows(counted), f"{output_folder(spark, output)}/cases")
     return counted.select(ROW_ID, "grade", "copies")

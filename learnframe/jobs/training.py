@@ -48,7 +48,9 @@ _CLASS_ERRORS = ("total", "correct", "incorrect", "percent_correct", "kappa", "m
 _NUMBER_ERRORS = ("total", "mae", "rmse", "correlation", "rae", "rrse")
 
 
-def train_and_save_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_and_save_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train naive Bayes on all cases, save it, and return its parameters as they are read back."""
     output = output_folder(spark, output)
     result = train_on_cases(spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes())
@@ -72,14 +74,22 @@ def train_test_classifier(
     """
     output, extras = output_folder(spark, output), {"per_label": per_label, "areas": areas}
     result = train_on_cases(
-        spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), Evaluation.SEPARATE_TEST, **extras
+        spark,
+        data_dir,
+        output,
+        GRADE_FROM_MEASURES,
+        NaiveBayes(),
+        Evaluation.SEPARATE_TEST,
+        **extras,
     )
     report = write_rows(result.report(), f"{output}/metrics")
     requested = [name for name in report.columns if name.partition("_")[0] in GRADE.values]
     return report.select(*_DESCRIPTION, *_CLASS_ERRORS, "rae", "rrse", *requested)
 
 
-def train_test_regressor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_test_regressor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit the amount by least squares and measure the fit on later cases."""
     result = train_on_cases(
         spark, data_dir, output, AMOUNT_FROM_MEASURES, LEAST_SQUARES, Evaluation.SEPARATE_TEST
@@ -87,13 +97,19 @@ def train_test_regressor(spark: SparkSession, data_dir: str, output: str | None
     return result.report().select(*_DESCRIPTION, *_NUMBER_ERRORS)
 
 
-def train_split_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_split_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate the quality of naive Bayes on a random third, then save a model of all cases."""
-    result = train_on_cases(spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), Evaluation.SPLIT)
+    result = train_on_cases(
+        spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), Evaluation.SPLIT
+    )
     return result.report().selectExpr("trained - total AS trained", *_HITS)
 
 
-def cross_validate_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cross_validate_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cross-validate naive Bayes over ten stratified folds, then save a model of all cases."""
     result = train_on_cases(
         spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), Evaluation.CROSS_VALIDATION
@@ -101,7 +117,9 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, output: str |
     return result.report().selectExpr(f"{result.settings.folds} AS folds", *_HITS)
 
 
-def cross_validate_regressor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cross_validate_regressor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cross-validate least squares over ten folds, then save a model of all cases."""
     result = train_on_cases(
         spark, data_dir, output, AMOUNT_FROM_MEASURES, LEAST_SQUARES, Evaluation.CROSS_VALIDATION
@@ -109,7 +127,9 @@ def cross_validate_regressor(spark: SparkSession, data_dir: str, output: str | N
     return result.report().selectExpr(f"{result.settings.folds} AS folds", *_NUMBER_ERRORS)
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each case's fold and cross-validated prediction, in the form that the evaluator reads."""
     result = train_on_cases(
         spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), Evaluation.CROSS_VALIDATION
@@ -124,14 +144,22 @@ def train_on_reservoir_sample(
     """Fit least squares on a uniform sample and measure the fit on all later cases."""
     tested = Evaluation.SEPARATE_TEST
     result = train_on_cases(
-        spark, data_dir, output, AMOUNT_FROM_MEASURES, LEAST_SQUARES, tested, sample_size=sample_size
+        spark,
+        data_dir,
+        output,
+        AMOUNT_FROM_MEASURES,
+        LEAST_SQUARES,
+        tested,
+        sample_size=sample_size,
     )
     return lookup(result.report(), result.rows.selectExpr("count(*) AS seen"), []).selectExpr(
         "seen", f"least(seen, {sample_size}) AS sampled", "total", "mae", "rmse"
     )
 
 
-def prequential_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prequential_evaluation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Predict every case from exactly the cases before it, and save the final model."""
     result = train_on_cases(
         spark, data_dir, output, GRADE_FROM_MEASURES, NaiveBayes(), Evaluation.PREQUENTIAL
@@ -141,8 +169,13 @@ def prequential_evaluation(spark: SparkSession, data_dir: str, output: str | Non
 
 def resume_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Descend five iterations on the old cases, then five more from the saved model on the new."""
-    cases, folder = read_table(spark, data_dir, "train_rows"), f"{output_folder(spark, output)}/models"
-    common = {"scheme": LinearDescent(rate=0.3, iterations=5), "row_key": ROW_ID, "complete_rows": True}
+    cases, folder = (
+        read_table(spark, data_dir, "train_rows"),
+        f"{output_folder(spark, output)}/models",
+    )
+    common = {
+        "scheme": LinearDescent(rate=0.3, iterations=5), "row_key": ROW_ID, "complete_rows": True
+    }
     first = TrainingSettings(**common, model_folder=folder)
     train(cases.where(f"seen_at < {NEW_CASES_FROM}"), AMOUNT_FROM_THREE, first)
     second = TrainingSettings(**common, model_folder=folder, resume_from=folder)
@@ -151,7 +184,9 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
         model.parts["fits"]
         .selectExpr("posexplode(history)")
         .selectExpr("pos + 1 AS iteration", "col.*")
-        .selectExpr("iteration", "weights[0] AS intercept", *weight_columns(model.header, 1), "rmse")
+        .selectExpr(
+            "iteration", "weights[0] AS intercept", *weight_columns(model.header, 1), "rmse"
+        )
     )
 
 
@@ -167,7 +202,9 @@ def compare_schemes(spark: SparkSession, data_dir: str, output: str | None = Non
     return ranking.select("scheme_name", "scheme_options", *_HITS, "rank_no")
 
 
-def registered_scheme_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def registered_scheme_evaluation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Register a scheme of one's own and run it, by name, through the standard training job."""
     register_scheme(GroupMean)
     header = Header([nominal("sku")], AMOUNT)

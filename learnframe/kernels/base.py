@@ -53,7 +53,9 @@ class Layout:
     def design(self, x: np.ndarray, scaling: Parameters) -> np.ndarray:
         """Standardised numbers and one 0/1 column per nominal value; 0 wherever one is missing."""
         parts = []
-        for column, (codes, mean, sd) in enumerate(zip(self.codes, scaling["means"], scaling["sds"])):
+        for column, (codes, mean, sd) in enumerate(
+            zip(self.codes, scaling["means"], scaling["sds"])
+        ):
             values = x[:, [column]]
             if codes:
                 parts.append(values == np.arange(codes))
@@ -84,7 +86,7 @@ class Learner(ABC):
 
     @abstractmethod
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        """A row of label probabilities, or of one number, for each row of ``x``."""
+        """For each row of ``x`` the label probabilities or the number, and perhaps one detail."""
 
     def annotate(self, state: State, shard: Shard) -> None:
         """Keep values in the shard that later passes would otherwise compute again."""
@@ -104,7 +106,8 @@ def row_by_row_product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def standard_class(y: np.ndarray, scaling: Parameters) -> np.ndarray:
-    return (y - scaling["class_mean"]) / (scaling["class_sd"] or np.inf)
+    """A numeric class as one column, in deviations from its mean."""
+    return (y[:, None] - scaling["class_mean"]) / (scaling["class_sd"] or np.inf)
 
 
 def in_class_units(standard: np.ndarray, scaling: Parameters) -> np.ndarray:

@@ -18,13 +18,17 @@ from learnframe.kernels.base import (
     standard_class,
 )
 
+# Keeps the Hessian invertible in directions that do not change the objective.
+_DAMPING = 1e-8
+
 
 @dataclass(frozen=True)
 class NewtonLearner(Learner):
     """Minimises mean loss + ridge × Σ weight². Each output's first weight is a free intercept.
 
-    A loss with kinks is smoothed, and the smoothing is narrowed until it changes the objective
-    by less than the relative ``tolerance``.
+    Independent searches, such as those for one label against the rest, share the passes. A loss
+    with kinks is smoothed, less and less, until the duality gap is below the relative
+    ``tolerance``.
     """
 
     ridge: float
@@ -32,54 +36,64 @@ class NewtonLearner(Learner):
     max_passes: int
 
     def start(self, profile: Parameters) -> State:
-        terms = 1 + self.layout.design_width
-        origin = profile.get("previous") or {"scaling": profile["scaling"]}
-        weights = np.array(origin.get("weights", np.zeros((self.labels or 1, terms))))
-        return State(
-            rows=profile["rows"],
-            scaling=origin["scaling"],
-            weights=weights,
-            smoothing=0.5,
-            step=0.0,
-            to_beat=np.inf,
-            best=(np.inf, weights),
-            passes=0,
-            parameters=None,
-        )
+        searches = []
+        for outputs in self._outputs_per_search:
+            origin = np.zeros((outputs, 1 + self.layout.design_width))
+            searches.append(
+                State(weights=origin, best=(np.inf, origin), to_beat=np.inf, smoothing=0.5, done=False)
+            )
+        return State(**profile, searches=searches, passes=0, parameters=None)
 
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
         z = self._terms(shard.x, state.scaling)
-        exact, smooth, slopes, curvature = self._loss(state, z, z @ state.weights.T, shard.y)
-        return np.concatenate([[exact, smooth], (slopes.T @ z).ravel(), curvature.ravel()])
+        truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
+        summaries = []
+        for search, part in zip(state.searches, np.hsplit(truth, len(state.searches))):
+            *sums, slopes, curvature = self._loss(z, z @ search.weights.T, part, search.smoothing)
+            summaries.append(np.concatenate([sums, (slopes.T @ z).ravel(), curvature.ravel()]))
+        return np.array(summaries)
 
     def advance(self, state: State, total: np.ndarray) -> None:
-        weights, means = state.weights, total / state.rows
-        penalised = np.broadcast_to(np.arange(weights.shape[1]) > 0, weights.shape)
-        exact, smooth = means[:2] + self.ridge * (weights[penalised] ** 2).sum()
-        state.best = min(state.best, (exact, weights), key=lambda tried: tried[0])
+        for search, means in zip(state.searches, total / state.rows):
+            if not search.done:
+                self._step(search, means)
         state.passes += 1
-        settled = False
-        if smooth > state.to_beat:
-            state.weights, state.step = weights - 0.7 * state.step, 0.3 * state.step
-        else:
-            gradient = means[2 : 2 + weights.size] + 2 * self.ridge * (weights * penalised).ravel()
-            step = _solve_blocks(means[2 + weights.size :], 2 * self.ridge * penalised, -gradient)
-            expected_gain, blur = -gradient @ step / 2, smooth - exact
-            settled = max(expected_gain, blur) <= self.tolerance * exact
-            state.step, state.to_beat = step.reshape(weights.shape), smooth
-            state.weights = weights + state.step
-            if expected_gain < blur > self.tolerance * exact:
-                state.smoothing /= 3
-        if settled or state.passes >= self.max_passes:
-            state.parameters = {"weights": state.best[1].tolist(), "scaling": state.scaling}
+        if all(search.done for search in state.searches) or state.passes >= self.max_passes:
+            weights = np.vstack([search.best[1] for search in state.searches])
+            state.parameters = {"weights": weights.tolist(), "scaling": state.scaling}
 
     def margins(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         terms = self._terms(x, parameters["scaling"])
         return row_by_row_product(terms, np.array(parameters["weights"]).T)
 
+    @property
+    @abstractmethod
+    def _outputs_per_search(self) -> list[int]:
+        """How the outputs divide among independent searches."""
+
     @abstractmethod
-    def _loss(self, state: State, z: np.ndarray, margins: np.ndarray, y: np.ndarray) -> tuple:
-        """The exact and the smoothed loss, its slope in each margin, and its Hessian blocks."""
+    def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
+        """The exact loss, the smoothed one, the duality gap, the slopes and the Hessian."""
+
+    def _step(self, search: State, means: np.ndarray) -> None:
+        weights, size = search.weights, search.weights.size
+        ridges = np.resize(self.ridge * (np.arange(weights.shape[1]) > 0), size)
+        exact, smooth = means[:2] + ridges @ weights.ravel() ** 2
+        search.best = min(search.best, (exact, weights), key=lambda tried: tried[0])
+        if smooth > search.to_beat:
+            search.weights, search.step = weights - 0.7 * search.step, 0.3 * search.step
+            return
+        gradient = means[3 : 3 + size] + 2 * ridges * weights.ravel()
+        hessian = means[3 + size :].reshape(size, size) + np.diag(2 * ridges + _DAMPING)
+        step = np.linalg.solve(hessian, -gradient)
+        expected_gain, gap = -gradient @ step / 2, means[2]
+        # Beyond a kink the loss may stop bending, so only the penalty bounds what is left to gain.
+        possible_gain = gradient @ gradient / (4 * self.ridge) if self.ridge else expected_gain
+        search.done = possible_gain + gap <= self.tolerance * exact + _DAMPING
+        search.step, search.to_beat = step.reshape(weights.shape), smooth
+        search.weights = weights + search.step
+        if expected_gain < gap:
+            search.smoothing /= 2
 
     def _terms(self, x: np.ndarray, scaling: Parameters) -> np.ndarray:
         return np.hstack([np.ones((len(x), 1)), self.layout.design(x, scaling)])
@@ -90,22 +104,25 @@ class LogisticLearner(NewtonLearner):
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return softmax(self.margins(parameters, x))
 
-    def _loss(self, state: State, z: np.ndarray, margins: np.ndarray, y: np.ndarray) -> tuple:
-        shares, truth = softmax(margins), self.one_hot(y)
+    @property
+    def _outputs_per_search(self) -> list[int]:
+        return [self.labels]
+
+    def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
+        shares, labels = softmax(margins), range(self.labels)
         loss = (np.logaddexp.reduce(margins, axis=1) - (margins * truth).sum(axis=1)).sum()
-        labels = range(self.labels)
         blocks = [
-            [_weighted_gram(z, shares[:, a] * ((a == b) - shares[:, b])) for b in labels]
+            [_weighted_gram(z, shares[:, [a]] * ((a == b) - shares[:, [b]])) for b in labels]
             for a in labels
         ]
-        return loss, loss, shares - truth, np.block(blocks)
+        return loss, loss, 0.0, shares - truth, np.block(blocks)
 
 
 @dataclass(frozen=True)
 class SupportVectorLearner(NewtonLearner):
     """Hinge loss of each label against the rest, or the error of a number beyond ``epsilon``."""
 
-    epsilon: float = 0.0
+    epsilon: float
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         margins = self.margins(parameters, x)
@@ -113,31 +130,26 @@ class SupportVectorLearner(NewtonLearner):
             return self.one_hot(margins.argmax(axis=1))
         return in_class_units(margins, parameters["scaling"])
 
-    def _loss(self, state: State, z: np.ndarray, margins: np.ndarray, y: np.ndarray) -> tuple:
+    @property
+    def _outputs_per_search(self) -> list[int]:
+        return [1] * (self.labels or 1)
+
+    def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
         if self.labels:
-            directions = (1 - 2 * self.one_hot(y))[None]
+            directions = 1 - 2 * truth
             excess = 1 + directions * margins
         else:
-            directions = np.array([1.0, -1.0])[:, None, None]
-            errors = margins - standard_class(y, state.scaling)[:, None]
-            excess = directions * errors - self.epsilon
-        width = state.smoothing
-        active = (1 + np.tanh(excess / (2 * width))) / 2
-        bends = (active * (1 - active) / width).sum(axis=0)
+            directions = np.array([1.0, -1.0])
+            excess = directions * (margins - truth) - self.epsilon
+        exact, active = np.maximum(excess, 0).sum(), (1 + np.tanh(excess / (2 * width))) / 2
         return (
-            np.maximum(excess, 0).sum(),
+            exact,
             width * np.logaddexp(0, excess / width).sum(),
-            (directions * active).sum(axis=0),
-            np.stack([_weighted_gram(z, bend) for bend in bends.T]),
+            exact - (active * excess).sum(),
+            (directions * active).sum(axis=1, keepdims=True),
+            _weighted_gram(z, (active * (1 - active) / width).sum(axis=1, keepdims=True)),
         )
 
 
 def _weighted_gram(z: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (z * weights[:, None]).T @ z
-
-
-def _solve_blocks(flat_blocks: np.ndarray, diagonal: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Solve a block-diagonal system. A trace of damping covers directions that have no effect."""
-    size = flat_blocks.size // right.size
-    blocks = flat_blocks.reshape(-1, size, size) + np.eye(size) * (diagonal.reshape(-1, size, 1) + 1e-8)
-    return np.linalg.solve(blocks, right.reshape(-1, size, 1)).ravel()
+    return (z * weights).T @ z

@@ -56,9 +56,11 @@ class NetworkLearner(Learner):
         if not rows:
             return 0 * optimizer
         z = self.layout.design(shard.x, state.scaling)
-        truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)[:, None]
+        truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
         steps = max(MIN_STEPS_PER_PASS, math.ceil(rows / self.batch_size))
-        chance = np.random.default_rng([self.seed, state.earlier_passes + state.passes, shard.number])
+        chance = np.random.default_rng(
+            [self.seed, state.earlier_passes + state.passes, shard.number]
+        )
         batches = np.resize(chance.permutation(rows), (steps, min(rows, self.batch_size)))
 
         weights, mean, square = optimizer
@@ -96,7 +98,10 @@ class NetworkLearner(Learner):
     def _random_weights(self) -> np.ndarray:
         chance = np.random.default_rng(self.seed)
         return np.concatenate(
-            [chance.normal(0, (inputs + 1) ** -0.5, (inputs + 1) * units) for inputs, units in pairwise(self.sizes)]
+            [
+                chance.normal(0, (inputs + 1) ** -0.5, (inputs + 1) * units)
+                for inputs, units in pairwise(self.sizes)
+            ]
         )
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:

@@ -29,7 +29,9 @@ def members(tree: Tree, x: np.ndarray) -> dict[int, np.ndarray]:
         if "field" in node:
             rows = found.pop(number)
             values = x[rows, node["field"]]
-            left = np.isin(values, node["codes"]) if "codes" in node else values <= node["threshold"]
+            left = (
+                np.isin(values, node["codes"]) if "codes" in node else values <= node["threshold"]
+            )
             if node["missing_left"]:
                 left |= np.isnan(values)
             found[node["left"]], found[node["left"] + 1] = rows[left], rows[~left]
@@ -87,7 +89,9 @@ class TreeLearner(Learner):
             state.cuts = total[:, 1:] / np.maximum(total[:, :1], 1)
         else:
             self._grow_level(state, total)
-            has_open = any(len(tree) > first for tree, first in zip(state.growing, state.first_open))
+            has_open = any(
+                len(tree) > first for tree, first in zip(state.growing, state.first_open)
+            )
             if has_open and state.depth < self.max_depth:
                 return
             state.grown += state.growing
@@ -97,7 +101,9 @@ class TreeLearner(Learner):
             state.parameters = {"trees": state.grown, "scaling": state.scaling}
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        return sum(outputs(tree, x) for tree in parameters["trees"]) / len(parameters["trees"])
+        """The outputs, followed by the number of the leaf."""
+        (tree,) = parameters["trees"]
+        return np.array([[*node["output"], at] for at, node in enumerate(tree)])[leaves(tree, x)]
 
     def _trees_to_plant(self, state: State) -> int:
         return 0 if state.grown else 1
@@ -203,8 +209,8 @@ class ForestLearner(TreeLearner):
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         """A resample of a tiny group can be empty; its tree has no vote."""
-        voting = [tree for tree in parameters["trees"] if tree[0]["weight"]]
-        return super().predict({"trees": voting or parameters["trees"]}, x)
+        voting = [tree for tree in parameters["trees"] if tree[0]["weight"]] or parameters["trees"]
+        return sum(outputs(tree, x) for tree in voting) / len(voting)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from learnframe.operators.profiling import declare_domains
 from learnframe.operators.validation import check_training_input, require_columns, require_fields
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize_per_group, together
-from learnframe.plans.ordering import evaluated_once
+from learnframe.plans.projections import evaluated_once
 from learnframe.schemes.base import (
     DETAIL,
     FOLD,
@@ -76,7 +76,9 @@ class Model:
         model get nulls. The scheme sees only the typed predictors, never the class.
         """
         routed = self._routed(rows, replace(self.header, target=None), named_by)
-        return self._unpacked(_acting(self.scheme, self.header).predict(self.parts, routed, self.header))
+        return self._unpacked(
+            _acting(self.scheme, self.header).predict(self.parts, routed, self.header)
+        )
 
     def predict_in_turn(self, rows: DataFrame, row_key: str, afresh: bool = False) -> DataFrame:
         """Like :meth:`predict`, but each row also learns from the labelled rows before it.
@@ -102,7 +104,9 @@ class Model:
             rows.sparkSession,
             [
                 lambda: self.scheme.resume(self.parts, typed, self.header),
-                lambda: _groups(_class_totals(typed, self.header).unionByName(earlier), self.header, self.name),
+                lambda: _groups(
+                    _class_totals(typed, self.header).unionByName(earlier), self.header, self.name
+                ),
             ],
         )
         return replace(self, parts=parts, groups=groups)
@@ -122,7 +126,9 @@ class Model:
     def _routed(self, rows: DataFrame, visible: Header, named_by: str | None = None) -> DataFrame:
         named_by = literal(self.member) if self.member else named_by
         keys = self.header.keys
-        index = self.groups.selectExpr(*quoted(keys), f"model_name AS {MODEL_NAME}", f"prior AS {PRIOR}")
+        index = self.groups.selectExpr(
+            *quoted(keys), f"model_name AS {MODEL_NAME}", f"prior AS {PRIOR}"
+        )
         packed = rows.selectExpr("*", f"struct(*) AS {_INPUT}", f"{named_by or 'NULL'} AS _wanted")
         if named_by is None:
             require_columns(rows, keys)
@@ -133,7 +139,9 @@ class Model:
     def _unpacked(self, predicted: DataFrame) -> DataFrame:
         outputs = [name for name in (PREDICTION, DETAIL) if name in predicted.columns]
         masked = [f"if({MODEL_NAME} IS NULL, NULL, {name}) AS {name}" for name in outputs]
-        rows = evaluated_once(predicted.selectExpr(f"{_INPUT}.*", MODEL_NAME, PRIOR, *masked), *outputs)
+        rows = evaluated_once(
+            predicted.selectExpr(f"{_INPUT}.*", MODEL_NAME, PRIOR, *masked), *outputs
+        )
         if self.kind is Kind.REGRESSOR:
             return rows
         choice = winner(PREDICTION, len(self.outcomes), self.scheme.tie_tolerance)
@@ -175,7 +183,9 @@ def training_rows(rows: DataFrame, header: Header, row_key: str | None) -> DataF
     """
     require_columns(rows, [row_key] if row_key else [])
     present = listed(name for name in header.names if name in rows.columns)
-    identity = quote(row_key) if row_key else f"xxhash64(to_json(struct({present})), spark_partition_id())"
+    identity = (
+        quote(row_key) if row_key else f"xxhash64(to_json(struct({present})), spark_partition_id())"
+    )
     typed = header.typed(rows.withColumn(ROW, F.expr(identity)), [ROW])
     return typed.where(all_known(quoted(header.keys)))
 
@@ -229,7 +239,9 @@ def _groups(totals: DataFrame, header: Header, name: str) -> DataFrame:
     size = len(header.labels) or int(header.target is not None)
     sums = [f"sum(totals[{k}])" for k in range(size)]
     smoothing = int(header.has_nominal_class)
-    priors = (f"try_divide({total} + {smoothing}, sum(trained) + {smoothing * size})" for total in sums)
+    priors = (
+        f"try_divide({total} + {smoothing}, sum(trained) + {smoothing * size})" for total in sums
+    )
     name_parts = [*(f"string({key})" for key in quoted(header.keys)), literal(name)]
     merged = {
         "model_name": f"concat_ws('_', {', '.join(name_parts)})",

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from learnframe.functions.arrays import count_at_most
 from learnframe.functions.sql import aliased, array, literal, over, quoted
 from learnframe.operators.metrics import ACTUAL_NO, DISTRIBUTION, measure
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import THROUGH_THIS_ROW, running_sums
+from learnframe.plans.projections import with_count_at_most
 
 _COUNTS = {"_hits": "count_if(_is_hit)", "_misses": "count_if(NOT _is_hit)"}
 _SO_FAR = {"_hits_so_far": "_hits", "_misses_so_far": "_misses"}
@@ -43,10 +43,9 @@ def estimated_areas(
     shares = literal([k / (bins - 1) for k in range(bins)])
     quantiles = {"_edges": f"array_distinct(percentile_approx(_rank, {shares}, {8 * bins}))"}
     edges = materialize(measure(scores.where("_is_hit"), quantiles, curve))
-    placed = lookup(scores, edges, curve).selectExpr(
-        "*",
-        f"{count_at_most('_edges', '_rank', bins)} AS _passed",
-        "2 * _passed - int(get(_edges, _passed - 1) <=> _rank) AS _stretch",
+    searched = with_count_at_most(lookup(scores, edges, curve), "_passed", "_edges", "_rank", bins)
+    placed = searched.selectExpr(
+        "*", "2 * _passed - int(get(_edges, _passed - 1) <=> _rank) AS _stretch"
     )
     window = over(curve, ["_stretch"], THROUGH_THIS_ROW)
     steps = measure(placed, _COUNTS, [*curve, "_stretch"]).selectExpr(
@@ -83,7 +82,8 @@ def _areas(steps: DataFrame, labels: Sequence[str], by: Sequence[str], is_tie: s
             for term in terms.values()
         )
         entries.append(
-            f"""struct({literal(label)} AS label, {positives} AS positives, {negatives} AS negatives,
+            f"""struct({literal(label)} AS label,
+                {positives} AS positives, {negatives} AS negatives,
                 1 - try_divide({outranked}, double({positives}) * {negatives}) AS roc_area,
                 try_divide({precisions}, {positives}) AS prc_area)"""
         )

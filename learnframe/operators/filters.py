@@ -68,7 +68,9 @@ class Resample(Filter):
 
     def apply_to_training(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
         class_field = header.target.name if header.has_nominal_class else None
-        counted = resample_counts(rows, ROW, class_field=class_field, by=header.keys, **self.options)
+        counted = resample_counts(
+            rows, ROW, class_field=class_field, by=header.keys, **self.options
+        )
         drawn = repeat_rows(materialize(counted))
         return drawn.withColumn(ROW, F.xxhash64(ROW, "copy_no")).drop("copy_no")
 
@@ -177,7 +179,9 @@ class ImputeMissing(Filter):
         if nominals:
             names = [field.name for field in nominals]
             learned["counts"] = materialize(value_counts(rows, names, header.keys))
-            commonest = "min_by(field_value, struct(-n, field_value)) FILTER (WHERE field_name = {})"
+            commonest = (
+                "min_by(field_value, struct(-n, field_value)) FILTER (WHERE field_name = {})"
+            )
             modes = F.struct(*columns({name: commonest.format(literal(name)) for name in names}))
             table = learned["counts"].groupBy(*keys).agg(modes.alias("_modes"))
             learned["modes"] = materialize_per_group(table, header.keys)
@@ -228,7 +232,9 @@ class VectorizeText(Filter):
         return rows
 
     def header_after(self, learned: Learned, header: Header) -> Header:
-        return header.with_changed(Field(name, FieldType.VECTOR, size=self.size) for name in learned)
+        return header.with_changed(
+            Field(name, FieldType.VECTOR, size=self.size) for name in learned
+        )
 
     def _vectorize(
         self, rows: DataFrame, name: str, vocabulary: DataFrame, keys: Sequence[str]

@@ -190,12 +190,16 @@ class Step:
 class Flow:
     """Steps in order, and the feeds of those steps that get rows from outside."""
 
-    def __init__(self, steps: Sequence[Step | Mapping[str, Any]], feeds: Mapping[str, Feed]) -> None:
+    def __init__(
+        self, steps: Sequence[Step | Mapping[str, Any]], feeds: Mapping[str, Feed]
+    ) -> None:
         self._steps: dict[str, Step] = {}
         for step in (step if isinstance(step, Step) else Step(**step) for step in steps):
             if step.name in self._steps:
                 raise SettingsError(f"two steps are named {step.name!r}")
-            source = self._named(step.source).name if step.source else next(reversed(self._steps), None)
+            source = (
+                self._named(step.source).name if step.source else next(reversed(self._steps), None)
+            )
             self._steps[step.name] = replace(step, source=source)
         self._feeds = {self._named(name).name: feed for name, feed in feeds.items()}
         self._outcomes: dict[str, Outcome] = {}
@@ -230,7 +234,9 @@ class Flow:
 
     def model_rows(self, *steps: str) -> DataFrame:
         """A row per step with its ``model`` in packed form; see ``unpack_model``."""
-        return reduce(DataFrame.unionByName, [_model_row(self._required(s, "model")) for s in steps])
+        return reduce(
+            DataFrame.unionByName, [_model_row(self._required(s, "model")) for s in steps]
+        )
 
     def text_rows(self, *steps: str) -> DataFrame:
         """The steps' reports as ``title`` and ``text``."""

@@ -151,7 +151,7 @@ def judge_numbers(
     """Append the outcome of predicting a number. Rows whose ``actual`` is null don't count."""
     outcome = {
         "_actual": actual,
-        "_estimate": estimate,
+        "_estimate": f"if(_actual IS NULL, NULL, {estimate})",
         "_error": "_estimate - _actual",
         "_prior_error": f"if(_error IS NULL, NULL, {prior} - _actual)",
     }
@@ -166,11 +166,13 @@ def number_measures(relative: bool = False) -> dict[str, str]:
         "_prior_absolute": "sum(abs(_prior_error))",
         "_prior_squared": "sum(_prior_error * _prior_error)",
     }
+    # Merging partial results leaves even a constant with a trace of scatter.
+    both_vary = "min(_actual) < max(_actual) AND min(_estimate) < max(_estimate)"
+    spreads = "sqrt(regr_sxx(_estimate, _actual)) * sqrt(regr_syy(_estimate, _actual))"
     return {
         "total": "count(_actual)",
         "unclassified": "count(_actual) - count(_error)",
-        "correlation": """try_divide(regr_sxy(_estimate, _actual),
-            sqrt(regr_sxx(_estimate, _actual)) * sqrt(regr_syy(_estimate, _actual)))""",
+        "correlation": f"if({both_vary}, try_divide(regr_sxy(_estimate, _actual), {spreads}), NULL)",
         **_error_measures(errors, "count(_error)", relative),
     }
 

@@ -102,7 +102,7 @@ def resample_counts(
 
 
 def repeat_rows(counted: DataFrame) -> DataFrame:
-    """One row per draw of :func:`resample_counts`, with ``copy_no`` from 1. Reads its input twice."""
+    """One row per draw, with ``copy_no`` from 1, of materialized :func:`resample_counts`."""
     if (only_row(counted.selectExpr("max(copies)"))[0] or 0) > ONE_TASK_ROWS:
         return _count_up_in_parallel(counted, "copies", "copy_no").drop("copies")
     return counted.selectExpr("*", "explode(sequence(1L, copies)) AS copy_no").drop("copies")

@@ -31,7 +31,9 @@ _DECLARED_VALUES = f"if(model_type = 'nominal', {comma_list('nominal_values')},
 
 def load_header(specs: DataFrame, setup: str) -> Header:
     """The header that one setup declares. Its stratum, if it has one, is the header's key."""
-    chosen = specs.where(f"setup = {literal(setup)}").selectExpr("*", f"{_DECLARED_VALUES} AS domain")
+    chosen = specs.where(f"setup = {literal(setup)}").selectExpr(
+        "*", f"{_DECLARED_VALUES} AS domain"
+    )
     rows = sorted(collect_at_most(chosen, MAX_FIELDS, "fields"), key=lambda row: row.field_no)
     if not rows:
         raise SettingsError(f"there is no setup {setup!r}")
@@ -75,12 +77,12 @@ def input_report(
 ) -> DataFrame:
     """For every setup and named input, whether training would accept it, and if not, why."""
     candidates = ", ".join(
-        f"struct({literal(name)} AS input_table, {mapped('field_name', dict(rows.dtypes))} AS found)"
+        f"struct({literal(name)}, {mapped('field_name', dict(rows.dtypes))})"
         for name, rows in inputs.items()
     )
     fields = specs.selectExpr(
         "*", f"{_IS_CLASS} AS is_class", f"{mapped('field_name', dict(training.dtypes))} AS trained"
-    ).selectExpr("*", f"inline(array({candidates}))")
+    ).selectExpr("*", f"inline(array({candidates})) AS (input_table, found)")
 
     def names_where(condition: str) -> str:
         entry = f"if({condition}, struct(field_no, field_name), NULL)"
@@ -103,7 +105,9 @@ def input_report(
 
 def mapping_report(specs: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
     """How each declared field matches each named input, and in how many rows it is missing."""
-    fields = specs.selectExpr("setup", "field_name", "model_type", f"{_DECLARED_VALUES} AS declared")
+    fields = specs.selectExpr(
+        "setup", "field_name", "model_type", f"{_DECLARED_VALUES} AS declared"
+    )
     reports = [_mapping_of(fields, name, rows) for name, rows in inputs.items()]
     return reduce(DataFrame.unionByName, reports)
 

@@ -93,7 +93,9 @@ def train(
     grouped, header = _grouped(rows, header, settings)
     used = _used(grouped, header, settings)
     if settings.evaluation is Evaluation.PREQUENTIAL and not saved:
-        header = declare_domains(first_rows(used, [], [ROW], settings.discover_rows), header, header.predictors)
+        header = declare_domains(
+            first_rows(used, [], [ROW], settings.discover_rows), header, header.predictors
+        )
         used = header.typed(used, [ROW])
 
     def final_model() -> Model:
@@ -180,7 +182,9 @@ def _checked_header(
     return settled_header(settings.scheme, rows, header)
 
 
-def _grouped(rows: DataFrame, header: Header, settings: TrainingSettings) -> tuple[DataFrame, Header]:
+def _grouped(
+    rows: DataFrame, header: Header, settings: TrainingSettings
+) -> tuple[DataFrame, Header]:
     typed = training_rows(rows, header, settings.row_key)
     tells_rows_apart = (
         settings.batch_size
@@ -190,14 +194,19 @@ def _grouped(rows: DataFrame, header: Header, settings: TrainingSettings) -> tup
     if tells_rows_apart and not settings.row_key:
         typed = materialize(typed.withColumn(ROW, F.monotonically_increasing_id()))
     if settings.batch_size:
-        return materialize(assign_batches(typed, ROW, settings.batch_size, BATCH)), header.keyed_by(BATCH)
+        return (
+            materialize(assign_batches(typed, ROW, settings.batch_size, BATCH)),
+            header.keyed_by(BATCH),
+        )
     return typed, header
 
 
 def _used(grouped: DataFrame, header: Header, settings: TrainingSettings) -> DataFrame:
     rows = complete(grouped, header) if settings.complete_rows else grouped
     if settings.sample_size:
-        rows = materialize(reservoir_sample(rows, settings.sample_size, ROW, header.keys, settings.seed))
+        rows = materialize(
+            reservoir_sample(rows, settings.sample_size, ROW, header.keys, settings.seed)
+        )
     return labelled(rows, header)
 
 
@@ -208,7 +217,9 @@ def _folded(used: DataFrame, header: Header, settings: TrainingSettings) -> Data
     )
 
 
-def _predict_held_out(used: DataFrame, header: Header, settings: TrainingSettings) -> DataFrame | None:
+def _predict_held_out(
+    used: DataFrame, header: Header, settings: TrainingSettings
+) -> DataFrame | None:
     if settings.evaluation is Evaluation.CROSS_VALIDATION:
         folded = _folded(used, header, settings)
         return fit_folds(settings.scheme, folded, header, settings.folds).predict(folded)
@@ -216,7 +227,9 @@ def _predict_held_out(used: DataFrame, header: Header, settings: TrainingSetting
         parted = materialize(
             assign_split(used, ROW, settings.train_percent, header.keys, settings.seed, "_part")
         )
-        learned, held_out = (parted.where(f"_part = '{part}'").drop("_part") for part in ("train", "test"))
+        learned, held_out = (
+            parted.where(f"_part = '{part}'").drop("_part") for part in ("train", "test")
+        )
         return fit_typed(settings.scheme, learned, header).predict(held_out)
     return None
 
@@ -224,7 +237,9 @@ def _predict_held_out(used: DataFrame, header: Header, settings: TrainingSetting
 def _metrics(predicted: DataFrame, model: Model, settings: TrainingSettings) -> DataFrame:
     relative = settings.evaluation is not Evaluation.PREQUENTIAL
     header, judged = model.header, judge(predicted, model)
-    measured = metric_rows(judged, header.target, header.keys, relative, settings.per_label, settings.areas)
+    measured = metric_rows(
+        judged, header.target, header.keys, relative, settings.per_label, settings.areas
+    )
     description = {
         "scheme_name": literal(settings.scheme.name),
         "scheme_options": literal(settings.scheme.options_text),

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from learnframe.functions.sql import quoted
-from learnframe.kernels.base import Learner
+from learnframe.functions.sql import listed
+from learnframe.kernels.base import Learner, Parameters
+from learnframe.kernels.batches import as_lists
 from learnframe.plans.joins import fits_broadcast, lookup
 from learnframe.plans.lineage import materialize
 from learnframe.plans.shards import FEATURES, MAX_SHARD_CELLS, group_id
@@ -40,13 +41,13 @@ def with_outputs(
         parsed = lru_cache(maxsize=None)(json.loads)
         for groups, features in batches:
             x, coded = learner.layout.matrix(features), groups.dictionary_encode()
-            values, absent = np.zeros((len(x), learner.labels or 1)), np.ones(len(x), dtype=bool)
-            codes = coded.indices.to_numpy()
-            runs = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum())
-            for group, run in zip(coded.dictionary.to_pylist(), runs):
-                if group in stored:
-                    values[run], absent[run] = learner.predict(parsed(stored[group]), x[run]), False
-            yield _as_lists(values, absent)
+            order = np.argsort(coded.indices.to_numpy(), kind="stable")
+            runs = np.split(order, np.bincount(coded.indices.to_numpy()).cumsum())
+            results = [
+                _predicted(learner, parsed(stored.get(group, "null")), x[run])
+                for group, run in zip(coded.dictionary.to_pylist(), runs)
+            ]
+            yield pa.concat_arrays(results).take(np.argsort(order))
 
     return rows.withColumn(OUTPUTS, outputs(group_id(keys), FEATURES))
 
@@ -60,7 +61,9 @@ def _by_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], learner: Le
     sizes = numbered.groupBy("_group").agg(F.expr(f"ceil(count(*) / {piece_rows}) AS _pieces"))
     sizes = materialize(sizes)
     pieces = lookup(numbered, sizes, ["_group"]).selectExpr(
-        *quoted(rows.columns), "_group", "pmod(xxhash64(_serial), _pieces) AS _piece"
+        f"struct({listed(rows.columns)}) AS _carried",
+        "_group",
+        "pmod(xxhash64(_serial), _pieces) AS _piece",
     )
     copies = (
         models.select(group_id(keys).alias("_group"), "parameters")
@@ -69,17 +72,16 @@ def _by_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], learner: Le
     )
 
     def apply(piece, model):
-        x = learner.layout.matrix(piece[FEATURES].combine_chunks())
-        values = pa.nulls(len(x), pa.list_(pa.float64()))
-        if len(model):
-            parameters = json.loads(model["parameters"][0].as_py())
-            values = _as_lists(learner.predict(parameters, x), np.zeros(len(x), dtype=bool))
-        return piece.drop_columns(["_group", "_piece"]).append_column(OUTPUTS, values)
+        x = learner.layout.matrix(piece["_carried"].combine_chunks().field(FEATURES))
+        parameters = json.loads(model["parameters"][0].as_py()) if len(model) else None
+        return piece.select(["_carried"]).append_column(OUTPUTS, _predicted(learner, parameters, x))
 
     paired = pieces.groupBy("_group", "_piece").cogroup(copies.groupBy("_group", "_piece"))
-    return paired.applyInArrow(apply, StructType([*rows.schema, StructField(OUTPUTS, _OUTPUTS_TYPE)]))
+    schema = StructType([pieces.schema["_carried"]]).add(OUTPUTS, _OUTPUTS_TYPE)
+    return paired.applyInArrow(apply, schema).selectExpr("_carried.*", OUTPUTS)
 
 
-def _as_lists(values: np.ndarray, absent: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(absent))
+def _predicted(learner: Learner, parameters: Parameters | None, x: np.ndarray) -> pa.Array:
+    if parameters is None:
+        return pa.nulls(len(x), pa.list_(pa.float64()))
+    return as_lists(learner.predict(parameters, x))

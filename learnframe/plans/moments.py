@@ -6,35 +6,74 @@ its precision for values that lie far from zero.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from learnframe.functions.arrays import dot, eliminate, indexes
-from learnframe.functions.sql import aliased, array, columns, over, quoted
-from learnframe.plans.ordering import evaluated_once
+from learnframe.functions.sql import aliased, array, columns, let, literal, over, quoted
+from learnframe.kernels.moments import cells_per_run
+from learnframe.plans.projections import evaluated_once
+
+MAX_VALUES_IN_SQL = 7
+# More cells in one aggregation would take it out of whole-stage code generation.
+CELLS_PER_LINE = 5
+# A value whose deviation is below this share of its mean is a constant with rounding errors.
+CONSTANT_SPREAD = 1e-11
+
+_CELL = "i int, j int, n bigint, mean_i double, mean_j double, scatter double"
 
 
 def pair_moments(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One cell per group and pair ``i``, ``j`` of values, over the rows where both are known.
+    """One cell per group and pair ``i`` <= ``j`` of values, over the rows where both are known.
 
-    The cell holds ``n``, ``mean_i``, ``mean_j`` and ``scatter``. It takes a single pass, which
-    is aggregated before the shuffle.
+    The cell holds ``n``, ``mean_i``, ``mean_j`` and ``scatter``. It takes a single pass, which is
+    aggregated before the shuffle: in SQL for a few values, by matrix products for more.
     """
     names = [f"_value{j}" for j in range(len(values))]
-    lines = rows.selectExpr(*quoted(keys), *aliased(dict(zip(names, values)))).selectExpr(
-        "*", f"posexplode({array(names)}) AS (i, _value)"
+    narrow = rows.selectExpr(*quoted(keys), *aliased(dict(zip(names, values))))
+    if len(values) <= MAX_VALUES_IN_SQL:
+        return _aggregated_cells(narrow, keys, names)
+    plain = [f"_key{k}" for k in range(len(keys))]
+    runs = narrow.toDF(*plain, *names).sortWithinPartitions(*plain) if keys else narrow
+    cell = StructType.fromDDL(_CELL)
+    partials = runs.mapInArrow(
+        lambda batches: cells_per_run(batches, plain, names),
+        StructType([*runs.schema[: len(keys)], *cell]),
+    )
+    return pool_pairs(partials.toDF(*keys, *cell.names), keys)
+
+
+def _aggregated_cells(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    line_count = math.ceil(len(pairs) / CELLS_PER_LINE)
+    width = math.ceil(len(pairs) / line_count)
+    padded = pairs + pairs[: line_count * width - len(pairs)]
+    operands = [
+        f"{names[i]} AS _a{at % width}, {names[j]} AS _b{at % width}"
+        for at, (i, j) in enumerate(padded)
+    ]
+    lines = array(
+        f"struct({first} AS _first, {', '.join(operands[first : first + width])})"
+        for first in range(0, len(pairs), width)
     )
-    # A constant keeps its exact value as its mean, so that merging cannot give it any scatter.
     cells = array(
-        f"""struct({j} AS j, regr_count({name}, _value) AS n,
-            if(min(_value) = max(_value), min(_value), regr_avgx({name}, _value)) AS mean_i,
-            regr_avgy({name}, _value) AS mean_j, regr_sxy({name}, _value) AS scatter)"""
-        for j, name in enumerate(names)
+        f"""struct(regr_count(_b{at}, _a{at}) AS n, regr_avgx(_b{at}, _a{at}) AS mean_i,
+            regr_avgy(_b{at}, _a{at}) AS mean_j, regr_sxy(_b{at}, _a{at}) AS scatter)"""
+        for at in range(width)
+    )
+    pair = f"{literal(pairs)}[_first + _at]"
+    return (
+        rows.selectExpr(*quoted(keys), f"inline({lines})")
+        .groupBy(*quoted(keys), "_first")
+        .agg(F.expr(f"{cells} AS _cells"))
+        .selectExpr("*", f"posexplode(slice(_cells, 1, {len(pairs)} - _first)) AS (_at, _cell)")
+        .selectExpr(*quoted(keys), f"{pair}[0] AS i", f"{pair}[1] AS j", "_cell.*")
     )
-    per_line = lines.groupBy(*quoted(keys), "i").agg(F.expr(f"{cells} AS cells"))
-    return per_line.selectExpr(*quoted(keys), "i", "inline(cells)")
 
 
 def pool_pairs(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,16 +113,22 @@ def scatter_matrices(cells: DataFrame, keys: Sequence[str], width: int) -> DataF
     """
     entry = "struct(i, j, n, mean_i, mean_j, scatter)"
     gathered = cells.groupBy(*quoted(keys)).agg(F.expr(f"sort_array(collect_list({entry})) AS c"))
-    means = f"transform({indexes(width)}, _i -> get(c, _i * {width + 1}).mean_i)"
-    with_means = evaluated_once(gathered.selectExpr("*", f"{means} AS means"), "c", "means")
-    cell = f"get(c, _i * {width} + _j)"
-    filled = (
-        f"{cell}.scatter + {cell}.n * ({cell}.mean_i - means[_i]) * ({cell}.mean_j - means[_j])"
-    )
-    line = f"transform({indexes(width)}, _j -> coalesce({filled}, 0D))"
+
+    def cell(low: str, high: str) -> str:
+        return f"get(c, int({low} * ({2 * width - 1} - {low}) div 2 + {high}))"
+
+    diagonal = f"transform({indexes(width)}, _i -> {cell('_i', '_i')})"
+    varies = f"sqrt(_own.scatter) > {literal(CONSTANT_SPREAD)} * sqrt(_own.n) * abs(_own.mean_i)"
+    per_value = {
+        "means": f"{diagonal}.mean_i", "varies": f"transform({diagonal}, _own -> {varies})"
+    }
+    with_means = evaluated_once(gathered.selectExpr("*", *aliased(per_value)), "c", *per_value)
+    imputed = "_c.scatter + _c.n * (_c.mean_i - means[_c.i]) * (_c.mean_j - means[_c.j])"
+    filled = let("_c", cell("least(_i, _j)", "greatest(_i, _j)"), f"coalesce({imputed}, 0D)")
+    line = f"transform({indexes(width)}, _j -> if(varies[_i] AND varies[_j], {filled}, 0D))"
     matrices = with_means.selectExpr(
         *quoted(keys),
-        f"coalesce(get(c, {width * width - 1}).n, 0) AS n",
+        "coalesce(try_element_at(c, -1).n, 0) AS n",
         "means",
         f"transform({indexes(width)}, _i -> {line}) AS scatter",
     )
@@ -103,7 +148,9 @@ def least_squares(
     matrices = scatter_matrices(cells, keys, inputs + outputs)
     if ridge:
         inflated = f"if(_i = _j AND _i < {inputs}, _cell * {1 + ridge}D, _cell)"
-        penalised = f"transform(scatter, (_line, _i) -> transform(_line, (_cell, _j) -> {inflated}))"
+        penalised = (
+            f"transform(scatter, (_line, _i) -> transform(_line, (_cell, _j) -> {inflated}))"
+        )
         matrices = evaluated_once(matrices.withColumn("scatter", F.expr(penalised)), "scatter")
     solved = matrices.selectExpr("*", f"{eliminate('scatter', inputs)} AS solved")
     each_input = indexes(inputs)
@@ -111,7 +158,9 @@ def least_squares(
     weights = [f"transform({each_input}, _k -> solved[_k][{target}])" for target in targets]
     input_means = f"transform({each_input}, _k -> coalesce(means[_k], 0D))"
     fit = {
-        "intercepts": array(f"means[{t}] - {dot(w, input_means)}" for t, w in zip(targets, weights)),
+        "intercepts": array(
+            f"means[{t}] - {dot(w, input_means)}" for t, w in zip(targets, weights)
+        ),
         "weights": array(weights),
         "residuals": array(f"greatest(solved[{target}][{target}], 0D)" for target in targets),
         "total_squares": array(f"scatter[{target}][{target}]" for target in targets),

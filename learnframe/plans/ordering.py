@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from learnframe.functions.arrays import count_at_most
 from learnframe.functions.sql import (
     aliased,
     as_json,
@@ -27,6 +26,7 @@ from learnframe.functions.sql import (
     quoted,
 )
 from learnframe.plans.lineage import materialize, parallelism
+from learnframe.plans.projections import with_count_at_most
 
 SLICE = "_slice"
 THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -67,10 +67,11 @@ class Slices:
         number = f"""CASE
             WHEN get(_cuts, _passed - 1).group <=> {group} THEN 2 * _passed
             WHEN get(_cuts, _passed).group <=> {group} THEN 2 * _passed + 1 END"""
-        steps = {"_passed": count_at_most("_cuts", place, len(cuts)), SLICE: number}
-        with_cuts = rows.withColumn("_cuts", constant(f"[{','.join(cuts)}]", cut_type))
-        sliced = with_cuts.selectExpr("*", *aliased(steps)).drop("_cuts", "_passed")
-        return cls(evaluated_once(sliced, SLICE), tuple(by), tuple(order), True)
+        known_cuts = constant(f"[{','.join(cuts)}]", cut_type)
+        placed = rows.withColumns({"_cuts": known_cuts, "_sought": F.expr(place)})
+        searched = with_count_at_most(placed, "_passed", "_cuts", "_sought", len(cuts))
+        sliced = searched.selectExpr(*quoted(rows.columns), f"{number} AS {SLICE}")
+        return cls(sliced, tuple(by), tuple(order), True)
 
     @property
     def cut_rows(self) -> DataFrame:
@@ -89,15 +90,6 @@ class Slices:
         return rows.groupBy(SLICE, *quoted(self.by)).agg(*columns(aggregates))
 
 
-def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Stop the optimizer from copying costly columns into every filter and lambda that uses them.
-
-    Nothing is pushed through a generator, and this one yields exactly one row per row.
-    """
-    others = [name for name in rows.columns if name not in names]
-    return rows.selectExpr(*quoted(others), f"inline(array(struct({listed(names)})))")
-
-
 def running_sums(
     rows: DataFrame,
     by: Sequence[str],
@@ -192,7 +184,9 @@ def latest_first(order: Sequence[str], value: str) -> str:
 def _earlier_rows(slices: Slices, names: Sequence[str], depth: int) -> DataFrame:
     """For each slice, how many rows precede it and the last ``depth`` of them, latest first."""
     ends = last_rows(slices.cut_rows, [SLICE], slices.order, depth)
-    tails = slices.per_slice(ends, {"_tail": latest_first(slices.order, f"struct({listed(names)})")})
+    tails = slices.per_slice(
+        ends, {"_tail": latest_first(slices.order, f"struct({listed(names)})")}
+    )
     counts = slices.cut_rows.groupBy(SLICE).agg(F.expr("count(*) AS _count"))
     nearest = slices.across(f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING")
     return _with_carry(tails, counts).selectExpr(

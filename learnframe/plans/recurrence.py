@@ -22,7 +22,9 @@ def unroll(steps: DataFrame, by: Sequence[str], longest: int) -> DataFrame:
     filled in at once.
     """
     keys = quoted(by)
-    gathered = {"matrix": "first(matrix)", "pushes": "sort_array(collect_list(struct(step, push))).push"}
+    gathered = {
+        "matrix": "first(matrix)", "pushes": "sort_array(collect_list(struct(step, push))).push"
+    }
     chunks = (
         steps.selectExpr("*", f"(step - 1) div {CHUNK} AS chunk")
         .groupBy(*keys, "chunk")
@@ -41,7 +43,9 @@ def unroll(steps: DataFrame, by: Sequence[str], longest: int) -> DataFrame:
         start = f"coalesce(state, {start})"
     path = f"""aggregate(pushes, array({start}),
         (_path, _push) -> array_append(_path, {_next_state("element_at(_path, -1)")}))"""
-    states = chunks.selectExpr(*keys, "chunk", f"posexplode(slice({path}, 2, {CHUNK})) AS (at, state)")
+    states = chunks.selectExpr(
+        *keys, "chunk", f"posexplode(slice({path}, 2, {CHUNK})) AS (at, state)"
+    )
     return states.selectExpr(*keys, f"chunk * {CHUNK} + at + 1 AS step", "state")
 
 

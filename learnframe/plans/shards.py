@@ -37,6 +37,8 @@ SHARDS_PER_TASK = 8
 # Summaries that one task adds up, and groups whose states may travel with the tasks' code.
 FAN_IN = 32
 FEW_GROUPS = 16
+# How often the cached shards are rewritten with what the learner keeps in them.
+PASSES_PER_ANNOTATION = 16
 
 Records = Iterator[dict]
 _TYPES = {
@@ -76,11 +78,15 @@ def train_on_shards(
         results = materialize(results)
         bundles = math.ceil(largest / shard_rows / per_bundle)
         large = groups.where("pieces > 1").select(
-            group_id(keys).alias("group"), "profile", F.expr(f"ceil(pieces / {per_bundle}) AS bundles")
+            group_id(keys).alias("group"),
+            "profile",
+            F.expr(f"ceil(pieces / {per_bundle}) AS bundles"),
         )
         few = not keys or large.count() <= FEW_GROUPS
         training = (_FewGroups if few else _ManyGroups)(learner, large, bundles, tasks)
-        trained = training.run(results.where("shard IS NOT NULL").select("group", "bundle", "shard"))
+        trained = training.run(
+            results.where("shard IS NOT NULL").select("group", "bundle", "shard")
+        )
         small = results.where("shard IS NULL").select("group", "parameters")
         results = trained.unionByName(small) if keys else trained
 
@@ -99,10 +105,10 @@ class _LargeGroups:
     def run(self, shards: DataFrame) -> DataFrame:
         shards = self._placed(shards).persist()
         try:
-            for turn in count():
+            for turn in count(1):
                 if (trained := self._take_pass(shards)) is not None:
                     return trained
-                if self.learner.annotates_shards and turn % 16 == 15:
+                if self.learner.annotates_shards and turn % PASSES_PER_ANNOTATION == 0:
                     annotated = self._map(shards, _annotated, "group", "bundle", "shard")
                     older, shards = shards, self._placed(materialize(annotated)).persist()
                     older.unpersist()
@@ -150,15 +156,21 @@ class _ManyGroups(_LargeGroups):
     def __init__(self, learner: Learner, groups: DataFrame, bundles: int, tasks: int) -> None:
         super().__init__(learner, bundles, tasks)
         self.places = groups.selectExpr("group", "explode(sequence(0L, bundles - 1)) AS bundle")
-        self.states = materialize(_map_records(groups, partial(_started, learner), ["group", "state"]))
+        self.states = materialize(
+            _map_records(groups, partial(_started, learner), ["group", "state"])
+        )
         self.finished: list[DataFrame] = []
 
     def _placed(self, shards: DataFrame) -> DataFrame:
-        return shards.repartition(self.tasks, "group", "bundle").sortWithinPartitions(*shards.columns)
+        return shards.repartition(self.tasks, "group", "bundle").sortWithinPartitions(
+            *shards.columns
+        )
 
     def _map(self, shards: DataFrame, work: Callable, *names: str) -> DataFrame:
         states = self.places.join(self.states, "group").hint("shuffle_hash")
-        return _map_records(shards.join(states, ["group", "bundle"]), partial(work, self.learner, {}), names)
+        return _map_records(
+            shards.join(states, ["group", "bundle"]), partial(work, self.learner, {}), names
+        )
 
     def _take_pass(self, shards: DataFrame) -> DataFrame | None:
         totals = self._summaries(shards, 1).join(self.states, "group")

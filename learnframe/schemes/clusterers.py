@@ -167,10 +167,14 @@ class GaussianMixture(Clusterer):
         return scores
 
 
-def with_distance_to_mean(rows: DataFrame, cluster: str, header: Header, scaling: dict) -> DataFrame:
+def with_distance_to_mean(
+    rows: DataFrame, cluster: str, header: Header, scaling: dict
+) -> DataFrame:
     """Append each complete row's standardised ``distance`` from the mean of its cluster's rows."""
     values = [standardized(field, scaling) for field in header.predictors]
-    means = rows.groupBy(quote(cluster)).agg(*columns({"_mean": array(f"avg({v})" for v in values)}))
+    means = rows.groupBy(quote(cluster)).agg(
+        *columns({"_mean": array(f"avg({v})" for v in values)})
+    )
     squares = add(f"pow({value} - _mean[{k}], 2)" for k, value in enumerate(values))
     return lookup(rows, materialize(means), [cluster]).selectExpr(
         *quoted(rows.columns), f"sqrt({squares}) AS distance"

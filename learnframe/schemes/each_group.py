@@ -32,8 +32,12 @@ class EachGroup(Scheme):
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         rows, group = materialize(rows), group_id(header.keys)
         what = f"groups, which {self.scheme.name} would have to learn one by one"
-        groups = sorted(row[0] for row in collect_at_most(rows.select(group).distinct(), MAX_GROUPS, what))
-        fits = [partial(self.scheme.fit, rows.where(group == one), header.keyed_by()) for one in groups]
+        groups = sorted(
+            row[0] for row in collect_at_most(rows.select(group).distinct(), MAX_GROUPS, what)
+        )
+        fits = [
+            partial(self.scheme.fit, rows.where(group == one), header.keyed_by()) for one in groups
+        ]
         return {"groups": dict(zip(groups, together(rows.sparkSession, fits)))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:

@@ -53,32 +53,16 @@ def layout_of(header: Header) -> Layout:
     return Layout(tuple(codes), tuple(field.size for field in header.of_type(FieldType.VECTOR)))
 
 
-def scalar_codes(header: Header) -> list[str]:
-    """Each scalar predictor as a double: the number itself, or the place of the nominal value."""
-    return [
+def feature_struct(header: Header) -> str:
+    """The predictors in the order of :func:`layout_of`; a nominal value is given by its place."""
+    values = [
         f"double({field.place_in(field.values)})" if field.is_nominal else field.number
         for field in header.of_type(*SCALAR_FIELDS)
     ]
-
-
-def feature_struct(header: Header) -> str:
-    """The predictors in the order of :func:`layout_of`."""
-    vectors = [_entries(field) for field in header.of_type(FieldType.VECTOR)]
-    values = [*scalar_codes(header), *vectors]
+    values += [_entries(field) for field in header.of_type(FieldType.VECTOR)]
     return f"struct({', '.join(f'{value} AS f{k}' for k, value in enumerate(values))})"
 
 
-def feature_at(header: Header, scalars: str, column: str) -> str:
-    """One column of the feature matrix, given the array of :func:`scalar_codes`."""
-    start = len(header.of_type(*SCALAR_FIELDS))
-    cases = [f"WHEN {column} < {start} THEN {scalars}[{column}]"]
-    for field in header.of_type(FieldType.VECTOR):
-        entry = f"coalesce({field.column}[{column} - {start}], 0D)"
-        start += field.size
-        cases.append(f"WHEN {column} < {start} THEN {entry}")
-    return f"CASE {' '.join(cases)} END"
-
-
 def weighted_terms(header: Header, weights: str, scaling: str) -> list[str]:
     """Each predictor's part of a linear score over ``Layout.design``, with weights from place 1."""
     terms, start = [], 1

@@ -45,7 +45,9 @@ class Filtered(Scheme):
             rows = materialize(step.apply_to_training(learned[-1], rows, header))
             header = step.header_after(learned[-1], header)
         header = self.scheme.usable(header)
-        return {"filters": learned, "header": header.to_dict(), "model": self.scheme.fit(rows, header)}
+        return {
+            "filters": learned, "header": header.to_dict(), "model": self.scheme.fit(rows, header)
+        }
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         for step, learned in zip(self.filters, parts["filters"]):

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from learnframe.errors import SettingsError
 from learnframe.fields import Header
 from learnframe.functions.arrays import dot, indexes, matrix_times_vector
-from learnframe.functions.sql import add, aliased, let, literal, quoted
+from learnframe.functions.sql import add, aliased, let, literal, quoted, texts
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize_per_group
 from learnframe.plans.moments import least_squares, pair_moments, pool_pairs, scatter_matrices
-from learnframe.plans.ordering import evaluated_once
+from learnframe.plans.projections import evaluated_once
 from learnframe.schemes.base import (
     PREDICTION,
     REGRESSOR,
@@ -35,7 +35,9 @@ class _LinearModel(Scheme):
     kinds = REGRESSOR
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        fits = parts["fits"].selectExpr(*quoted(header.keys), "struct(intercept, weights, means) AS _fit")
+        fits = parts["fits"].selectExpr(
+            *quoted(header.keys), "struct(intercept, weights, means) AS _fit"
+        )
         products = (
             f"_fit.weights[{k}] * coalesce({term}, _fit.means[{k}], 0D)"
             for k, term in enumerate(terms_of(Header.from_dict(parts["coded"])).values())
@@ -45,11 +47,13 @@ class _LinearModel(Scheme):
         )
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
-        names = f"cast({literal(terms_of(Header.from_dict(parts['coded'])))} AS array<string>)"
+        names = texts(terms_of(Header.from_dict(parts["coded"])))
         lines = f"""array_prepend(
             zip_with(weights, {names}, (_w, _name) -> format_string('  %+.6g * %s', _w, _name)),
             format_string('%s = %.6g', {literal(header.target.name)}, intercept))"""
-        return parts["fits"].selectExpr(*quoted(header.keys), f"array_join({lines}, '\\n') AS model_text")
+        return parts["fits"].selectExpr(
+            *quoted(header.keys), f"array_join({lines}, '\\n') AS model_text"
+        )
 
 
 @register_scheme
@@ -120,18 +124,26 @@ class LinearDescent(_LinearModel, Resumable):
 
     def _descend(self, rows: DataFrame, coded: Header, saved: DataFrame | None) -> Parts:
         keys, count = coded.keys, len(terms_of(coded))
-        groups = _descent_start(scatter_matrices(_moments(rows, coded), keys, count + 1), saved, keys, count)
+        groups = _descent_start(
+            scatter_matrices(_moments(rows, coded), keys, count + 1), saved, keys, count
+        )
         # With the class as a last term of weight -1, moments × weights is the gradient, followed
         # by one more entry, and weights × moments × weights is the mean squared error.
         slopes = matrix_times_vector("moments", "array_append(_last, -1D)")
-        stepped = f"transform(_last, (_w, _k) -> _w - {literal(self.rate)} * coalesce(_slopes[_k], 0D))"
+        stepped = (
+            f"transform(_last, (_w, _k) -> _w - {literal(self.rate)} * coalesce(_slopes[_k], 0D))"
+        )
         errors = matrix_times_vector("moments", "array_append(_next, -1D)")
         rmse = f"if(n > 0, sqrt(abs({dot('array_append(_next, -1D)', errors)})), NULL)"
-        entry = let("_next", let("_slopes", slopes, stepped), f"struct(_next AS weights, {rmse} AS rmse)")
+        entry = let(
+            "_next", let("_slopes", slopes, stepped), f"struct(_next AS weights, {rmse} AS rmse)"
+        )
         last = f"coalesce(try_element_at(_history, -1).weights, array_repeat(0D, {count + 1}))"
         history = f"""aggregate({indexes(self.iterations)}, history,
             (_history, _turn) -> array_append(_history, {let("_last", last, entry)}))"""
-        run = groups.selectExpr(*quoted(keys), "centres AS means", "factors", f"{history} AS history")
+        run = groups.selectExpr(
+            *quoted(keys), "centres AS means", "factors", f"{history} AS history"
+        )
         final = "element_at(history, -1).weights"
         in_own_units = {
             "weights": f"transform(factors, (_factor, _k) -> _factor * {final}[_k + 1])",
@@ -160,14 +172,16 @@ def _descent_start(
     matrices: DataFrame, saved: DataFrame | None, keys: tuple[str, ...], count: int
 ) -> DataFrame:
     """Each group's scaling, ``history`` and mean products of (1, standardised terms, class)."""
-    each = indexes(count)
+    each, precision = indexes(count), "try_divide(n - 1, scatter[_k][_k])"
     start = {
         "centres": f"transform({each}, _k -> coalesce(means[_k], 0D))",
-        "factors": f"transform({each}, _k -> coalesce(sqrt(try_divide(n - 1, scatter[_k][_k])), 0D))",
+        "factors": f"transform({each}, _k -> coalesce(sqrt({precision}), 0D))",
         "history": "cast(array() AS array<struct<weights: array<double>, rmse: double>>)",
     }
     if saved is not None:
-        kept = saved.selectExpr(*quoted(keys), "struct(means AS centres, factors, history) AS _saved")
+        kept = saved.selectExpr(
+            *quoted(keys), "struct(means AS centres, factors, history) AS _saved"
+        )
         matrices = side_by_side(matrices, kept, keys, "full")
         start = {name: f"coalesce(_saved.{name}, {fresh})" for name, fresh in start.items()}
     started = evaluated_once(matrices.selectExpr("*", *aliased(start)), *start)

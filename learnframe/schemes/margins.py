@@ -92,7 +92,7 @@ class SupportVectorMachine(ShardedScheme):
         return _weights_printer(coded)
 
     def objectives(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        """Each ``output`` with its ``weights`` (intercept first) and ``objective`` on typed rows."""
+        """Each ``output``, its ``weights`` (intercept first) and ``objective`` on typed rows."""
         coded, keys = Header.from_dict(parts["coded"]), header.keys
         models = parts["models"].selectExpr(
             *quoted(keys), f"from_json(parameters, '{_STORED_WEIGHTS}') AS _fit"
@@ -108,7 +108,9 @@ class SupportVectorMachine(ShardedScheme):
                 excess = f"abs(coalesce({standard}, 0D) - {margin}) - {self.epsilon}D"
             losses.append(f"avg(greatest({excess}, 0D))")
         labelled = lookup(rows.where(f"{header.target.column} IS NOT NULL"), models, keys)
-        means = labelled.groupBy(*quoted(keys)).agg(*columns({"n": "count(*)", "_losses": array(losses)}))
+        means = labelled.groupBy(*quoted(keys)).agg(
+            *columns({"n": "count(*)", "_losses": array(losses)})
+        )
         slopes = "slice(weights, 2, size(weights))"
         return (
             side_by_side(means, models, keys, "inner")

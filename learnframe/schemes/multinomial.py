@@ -43,7 +43,9 @@ class MultinomialBayes(Resumable):
         return _with_totals(_counts(rows, header), header)
 
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        return _with_totals(_added(parts["terms"].unionByName(_counts(rows, header)), header), header)
+        return _with_totals(
+            _added(parts["terms"].unionByName(_counts(rows, header)), header), header
+        )
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
         return _with_totals(_added(for_other_folds(_counts(rows, header), folds), header), header)
@@ -70,7 +72,7 @@ class MultinomialBayes(Resumable):
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
         lines = ["concat(_vocabulary, ' terms')"] + [
-            f"format_string('%s: %.0f rows, %.0f occurrences', {literal(label)}, _rows{k}, _total{k})"
+            f"format_string('%s: %.0f rows, %.0f counted', {literal(label)}, _rows{k}, _total{k})"
             for k, label in enumerate(header.labels)
         ]
         text = f"array_join({array(lines)}, '\\n') AS model_text"

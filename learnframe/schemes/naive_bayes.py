@@ -7,21 +7,35 @@ cross-validation in one pass, and test-then-train evaluation in parallel.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from learnframe.errors import ModelError
 from learnframe.fields import ROW, Field, FieldType, Header
 from learnframe.functions.arrays import indexes
 from learnframe.functions.probability import with_softmax
-from learnframe.functions.sql import add, aliased, array, columns, let, literal, over, quoted
+from learnframe.functions.sql import (
+    add,
+    aliased,
+    array,
+    columns,
+    let,
+    listed,
+    literal,
+    over,
+    quoted,
+    texts,
+)
+from learnframe.kernels.in_turn import posteriors_in_turn
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize, materialize_per_group
 from learnframe.plans.moments import pool, pooled, with_pivots
 from learnframe.plans.ordering import BEFORE_THIS_ROW, SLICE, Slices
+from learnframe.plans.projections import with_long_expressions
 from learnframe.schemes.base import (
     CLASSIFIER,
     PREDICTION,
@@ -30,6 +44,7 @@ from learnframe.schemes.base import (
     for_other_folds,
     register_scheme,
 )
+from learnframe.schemes.features import class_number, feature_struct, layout_of
 
 ENTRY = ("class_label", "field_name", "field_value")
 
@@ -56,57 +71,79 @@ class NaiveBayes(Incremental):
         return {"statistics": materialize(pool(shared, [*header.keys, *ENTRY]))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        cells, keys = _Cells(header), header.keys
+        cells, keys = _Cells(header, self._sd), header.keys
         joined = lookup(rows, cells.gather(parts["statistics"], keys), keys)
-        evidence = cells.evidence()
+        factors = [cells.log_priors()]
         for number, field in enumerate(header.predictors):
-            if field.is_nominal and field.domain is None:
-                joined = _with_open_domain(joined, parts["statistics"], header, field, number)
-        return self._with_posterior(joined, evidence, header, rows.columns)
+            if field.is_number:
+                factors.append(cells.log_densities(field))
+            elif field.domain is not None:
+                factors.append(cells.log_shares(field))
+            else:
+                joined, shares = _with_open_domain(joined, parts["statistics"], header, number)
+                factors.append(shares)
+        scores = {
+            f"_total{k}": add(f"coalesce({factor}, 0D)" for factor in of_label)
+            for k, of_label in enumerate(zip(*factors))
+        }
+        scored = with_softmax(
+            with_long_expressions(joined, scores, "_cells"), list(scores), PREDICTION
+        )
+        return scored.selectExpr(*quoted(rows.columns), PREDICTION)
 
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
-        """Each row merges a running window over its slice with all that came before the slice."""
+        """All slices run at once, each starting from the statistics of what came before it."""
         if any(field.domain is None for field in header.of_type(FieldType.NOMINAL)):
             raise ModelError("learning row by row needs the domains of all nominal predictors")
-        cells, slices = _Cells(header), Slices.of(rows, header.keys, [ROW])
-        running = _running_evidence(slices, header)
-        label_no = f"{header.target.place_in(header.labels)} AS _label_no"
-        placed = slices.rows.selectExpr("*", label_no).repartition(SLICE, *quoted(header.keys))
-        joined = placed.selectExpr("*", *aliased({f"_run{name}": e for name, e in running.items()}))
-        evidence = {name: f"coalesce(_run{name}, 0)" for name in running}
-
+        cells, slices = _Cells(header, self._sd), Slices.of(rows, header.keys, [ROW])
         base = parts and cells.gather(parts["statistics"], header.keys)
-        sources = []
-        if slices.any_cut:
-            carry = cells.before_each_slice(slices, base).withColumnRenamed("_cells", "_carried")
-            joined, sources = lookup(joined, carry, [SLICE]), ["_carried"]
-        if base:
-            joined = lookup(joined, base.withColumnRenamed("_cells", "_base"), header.keys)
-            sources.append("_base")
-        if sources:
-            joined = joined.selectExpr("*", f"coalesce({', '.join(sources)}) AS _cells")
-            evidence = _merged(evidence, cells.evidence())
-        return self._with_posterior(joined, evidence, header, rows.columns)
+        by = {f"_key{k}": name for k, name in enumerate(quoted([*header.keys, SLICE]))}
+        runs = slices.rows.selectExpr(
+            *aliased(by),
+            ROW,
+            f"struct({listed(rows.columns)}) AS _carried",
+            f"{feature_struct(header)} AS _features",
+            f"{class_number(header)} AS _class",
+            "cast(NULL AS array<double>) AS _start",
+        )
+        starts = [base.selectExpr("*", f"int(NULL) AS {SLICE}")] if base else []
+        starts += [cells.before_each_slice(slices, base)] if slices.any_cut else []
+        for table in starts:
+            flat = "flatten(transform(_cells, _c -> array(_c.n, _c.mean, _c.scatter))) AS _start"
+            runs = runs.unionByName(table.selectExpr(*aliased(by), flat), allowMissingColumns=True)
+
+        options = (list(by), layout_of(header), len(header.labels), self.min_sd)
+        schema = (
+            StructType().add("_carried", rows.schema).add("_posterior", ArrayType(DoubleType()))
+        )
+        return (
+            runs.repartition(*by)
+            .sortWithinPartitions(*by, ROW)
+            .mapInArrow(lambda batches: posteriors_in_turn(batches, *options), schema.toNullable())
+            .selectExpr("_carried.*", f"_posterior AS {PREDICTION}")
+        )
 
     def summary(self, parts: Parts, header: Header) -> DataFrame:
         """The statistics that exist, with ``n`` and, for numbers, ``mean`` and ``sd``."""
-        numbers = literal([field.name for field in header.predictors if field.is_number])
-        is_number = f"array_contains(cast({numbers} AS array<string>), field_name)"
+        numbers = texts(field.name for field in header.predictors if field.is_number)
+        is_number = f"array_contains({numbers}, field_name)"
         return parts["statistics"].selectExpr(
             *quoted([*header.keys, *ENTRY]),
             "n",
             f"if({is_number} AND n > 0, mean, NULL) AS mean",
-            f"if({is_number} AND n > 1, {self._sd('n', 'scatter')}, NULL) AS sd",
+            f"if({is_number}, {self._sd}, NULL) AS sd",
         )
 
     def parameters(self, parts: Parts, header: Header) -> DataFrame:
         """:meth:`summary` for all declared entries, seen or not, with each count's probability."""
-        cells, keys = _Cells(header), header.keys
+        cells, keys = _Cells(header, self._sd), header.keys
         complete = (
             cells.gather(parts["statistics"], keys)
             .selectExpr(*quoted(keys), "posexplode(_cells) AS (_slot, _cell)")
             .selectExpr(*quoted(keys), f"inline(slice({cells.entries}, _slot + 1, 1))", "_cell.*")
         )
+        declared = [f.name for f in header.fields if f.is_number or f.values]
+        complete = complete.where(F.col("field_name").isin(declared))
         is_class = f"field_name = {literal(header.target.name)}"
         counted = literal([field.name for field in header.fields if field.is_nominal])
         alike = over([*keys, "field_name", "_among"])
@@ -127,34 +164,10 @@ class NaiveBayes(Incremental):
         text = {"model_text": f"array_join(sort_array(collect_list({line})), '\\n')"}
         return self.parameters(parts, header).groupBy(*quoted(header.keys)).agg(*columns(text))
 
-    def _sd(self, n: str, scatter: str) -> str:
-        return f"greatest(sqrt(greatest({scatter}, 0D) / greatest({n} - 1, 1)), {literal(self.min_sd)})"
-
-    def _with_posterior(
-        self, rows: DataFrame, evidence: Mapping[str, str], header: Header, keep: Sequence[str]
-    ) -> DataFrame:
-        """Score rows from their evidence, whose names end in the predictor's and label's number.
-
-        ``_rows`` counts a label's rows and ``_n`` those that know the field. A number has
-        ``_mean`` and ``_scatter``; a nominal field has the ``_matches`` of the row's value.
-        """
-        labels = range(len(header.labels))
-        scores = [[f"ln(_rows_{k} + 1)"] for k in labels]
-        for i, field in enumerate(header.predictors):
-            usable = " AND ".join(f"_n_{i}_{k} > 1" for k in labels)
-            choices = f"_choices_{i}" if field.domain is None else len(field.values)
-            for k in labels:
-                if field.is_nominal:
-                    share = f"try_divide(_matches_{i}_{k} + 1, _n_{i}_{k} + {choices})"
-                    factor = f"if({field.column} IS NULL, NULL, ln({share}))"
-                else:
-                    sd = self._sd(f"_n_{i}_{k}", f"_scatter_{i}_{k}")
-                    z = f"(({field.number} - _mean_{i}_{k}) / {sd})"
-                    factor = f"if({usable}, -0.5D * {z} * {z} - ln({sd}), NULL)"
-                scores[k].append(f"coalesce({factor}, 0D)")
-        with_evidence = rows.selectExpr("*", *aliased(evidence))
-        scored = with_softmax(with_evidence, [add(terms) for terms in scores], PREDICTION)
-        return scored.selectExpr(*quoted(keep), PREDICTION)
+    @property
+    def _sd(self) -> str:
+        measured = "sqrt(greatest(scatter, 0D) / (n - 1))"
+        return f"if(n > 1, greatest({measured}, {literal(self.min_sd)}), NULL)"
 
 
 @register_scheme
@@ -168,11 +181,11 @@ class IncrementalNaiveBayes(NaiveBayes):
 class _Cells:
     """A group's statistics for the entries that the header declares, as one array ``_cells``."""
 
-    def __init__(self, header: Header) -> None:
-        self.header = header
+    def __init__(self, header: Header, sd: str) -> None:
+        self.header, self._sd = header, sd
         per_label = [(header.target.name, "")]
         for field in header.predictors:
-            per_label += [(field.name, value) for value in (field.values if field.is_nominal else [""])]
+            per_label += [(field.name, value) for value in field.values or [""]]
         slots = [(label, *entry) for label in header.labels for entry in per_label]
         self.slots = {slot: number for number, slot in enumerate(slots)}
         entry_type = ", ".join(f"{name}: string" for name in ENTRY)
@@ -185,40 +198,55 @@ class _Cells:
     def before_each_slice(self, slices: Slices, base: DataFrame | None) -> DataFrame:
         """For each slice, the cells of the base model and all earlier slices of its group."""
         keys = [*slices.by, SLICE]
-        cells = self._gathered(self._numbered(_statistics(slices.cut_rows, self.header, keys)), keys)
+        cells = self._gathered(
+            self._numbered(_statistics(slices.cut_rows, self.header, keys)), keys
+        )
         if base:
             cells = cells.unionByName(base.selectExpr("*", f"-1 AS {SLICE}"))
         long = cells.selectExpr(*quoted(keys), "posexplode(_cells) AS (_slot, _cell)").selectExpr(
-            *quoted(keys), "_slot", "_cell.n", "if(_cell.n > 0, _cell.mean, NULL) AS mean", "_cell.scatter"
+            *quoted(keys),
+            "_slot",
+            "_cell.n",
+            "if(_cell.n > 0, _cell.mean, NULL) AS mean",
+            "_cell.scatter",
         )
         earlier = pooled(["mean"], slices.across(BEFORE_THIS_ROW, ["_slot"]))
         carried = with_pivots(long, [*slices.by, "_slot"], ["mean"]).select(
-            SLICE, "_slot", *columns(earlier)
+            *quoted(keys), "_slot", *columns(earlier)
         )
-        return materialize(self._gathered(carried.where(f"{SLICE} >= 0"), [SLICE]))
-
-    def evidence(self) -> dict[str, str]:
-        found = {}
-        for k, label in enumerate(self.header.labels):
-            found[f"_rows_{k}"] = f"_cells[{self.slots[label, self.header.target.name, '']}].n"
-            for i, field in enumerate(self.header.predictors):
-                if field.is_number:
-                    cell = f"_cells[{self.slots[label, field.name, '']}]"
-                    found |= {f"_{part}_{i}_{k}": f"{cell}.{part}" for part in ("n", "mean", "scatter")}
-                elif field.domain is not None:
-                    slots = [self.slots[label, field.name, value] for value in field.values]
-                    place = f"{min(slots, default=0)} + {field.place_in(field.values)}"
-                    found[f"_n_{i}_{k}"] = add(f"_cells[{slot}].n" for slot in slots)
-                    found[f"_matches_{i}_{k}"] = f"get(_cells, {place}).n"
-        return found
+        return self._gathered(carried.where(f"{SLICE} >= 0"), keys)
+
+    def log_priors(self) -> list[str]:
+        return [f"ln({cell}.n + 1)" for cell in self._per_label(self.header.target)]
+
+    def log_densities(self, field: Field) -> list[str]:
+        cells = self._per_label(field)
+        usable = " AND ".join(f"{cell}.n > 1" for cell in cells)
+        standard = [f"(({field.number} - {cell}.mean) / {cell}.sd)" for cell in cells]
+        return [
+            f"if({usable}, -0.5D * {z} * {z} - {cell}.log_sd, NULL)"
+            for z, cell in zip(standard, cells)
+        ]
+
+    def log_shares(self, field: Field) -> list[str]:
+        shares = []
+        for label in self.header.labels:
+            slots = [self.slots[label, field.name, value] for value in field.values or [""]]
+            matches = f"get(_cells, {slots[0]} + {field.place_in(field.values)}).n + 1"
+            shares.append(f"ln(({matches}) / {add(f'_cells[{slot}].n + 1' for slot in slots)})")
+        return shares
+
+    def _per_label(self, field: Field) -> list[str]:
+        return [f"_cells[{self.slots[label, field.name, '']}]" for label in self.header.labels]
 
     def _numbered(self, statistics: DataFrame) -> DataFrame:
         slot = f"int(array_position({self.entries}, struct({', '.join(ENTRY)}))) - 1 AS _slot"
         return statistics.selectExpr("*", slot).where("_slot >= 0")
 
     def _gathered(self, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-        cell = "if(n > 0, struct(_slot, struct(n, mean, scatter)), NULL)"
-        empty = "struct(0L AS n, 0D AS mean, 0D AS scatter)"
+        numbers = f"struct(n, mean, scatter, {self._sd} AS sd, ln({self._sd}) AS log_sd)"
+        cell = f"if(n > 0, struct(_slot, {numbers}), NULL)"
+        empty = "struct(0L AS n, 0D AS mean, 0D AS scatter, NULL AS sd, NULL AS log_sd)"
         filled = f"transform({indexes(len(self.slots))}, _at -> coalesce(_found[_at], {empty}))"
         cells = let("_found", f"map_from_entries(collect_list({cell}))", filled)
         return numbered.groupBy(*quoted(keys)).agg(F.expr(f"{cells} AS _cells"))
@@ -229,7 +257,9 @@ def _statistics(rows: DataFrame, header: Header, keys: Sequence[str]) -> DataFra
     entries = ["struct(0 AS _field_no, '' AS field_value, 0D AS _value)"]
     for number, field in enumerate(header.predictors, 1):
         value, quantity = (field.column, "0D") if field.is_nominal else ("''", field.number)
-        entries.append(f"struct({number} AS _field_no, {value} AS field_value, {quantity} AS _value)")
+        entries.append(
+            f"struct({number} AS _field_no, {value} AS field_value, {quantity} AS _value)"
+        )
     moments = {"n": "count(*)", "mean": "avg(_value)", "scatter": "regr_sxx(_value, _value)"}
     names = [header.target.name, *(field.name for field in header.predictors)]
     return (
@@ -241,7 +271,7 @@ def _statistics(rows: DataFrame, header: Header, keys: Sequence[str]) -> DataFra
         .agg(*columns(moments))
         .selectExpr(
             *quoted(keys),
-            f"cast({literal(header.labels)} AS array<string>)[_label_no] AS class_label",
+            f"{texts(header.labels)}[_label_no] AS class_label",
             f"{literal(names)}[_field_no] AS field_name",
             "field_value",
             *moments,
@@ -250,49 +280,20 @@ def _statistics(rows: DataFrame, header: Header, keys: Sequence[str]) -> DataFra
 
 
 def _with_open_domain(
-    rows: DataFrame, statistics: DataFrame, header: Header, field: Field, i: int
-) -> DataFrame:
-    """Join the evidence of a field that may have as many values as rows."""
-    keys, labels = quoted(header.keys), list(enumerate(header.labels))
-    matches = {
-        f"_matches_{i}_{k}": f"sum(if(class_label = {literal(label)}, n, 0))" for k, label in labels
-    }
+    rows: DataFrame, statistics: DataFrame, header: Header, number: int
+) -> tuple[DataFrame, list[str]]:
+    """Join the counts of a predictor that may have as many values as rows, and give its factors."""
+    field, keys, labels = header.predictors[number], header.keys, range(len(header.labels))
+    matches, totals = f"_matches{number}", f"_totals{number}"
+    smoothed = array(
+        f"sum(if(class_label = {literal(label)}, n, 0)) + 1" for label in header.labels
+    )
     per_value = materialize(
         statistics.where(f"field_name = {literal(field.name)}")
-        .groupBy(*keys, "field_value")
-        .agg(*columns(matches))
-        .withColumnRenamed("field_value", field.name)
+        .groupBy(*quoted(keys), F.col("field_value").alias(field.name))
+        .agg(*columns({matches: smoothed}))
     )
-    totals = {f"_n_{i}_{k}": f"sum(_matches_{i}_{k})" for k, _ in labels}
-    per_group = per_value.groupBy(*keys).agg(*columns(totals | {f"_choices_{i}": "count(*)"}))
-    rows = lookup(rows, materialize_per_group(per_group, header.keys), header.keys)
-    return lookup(rows, per_value, [*header.keys, field.name])
-
-
-def _running_evidence(slices: Slices, header: Header) -> dict[str, str]:
-    earlier, found = slices.within(BEFORE_THIS_ROW), {}
-    for k in range(len(header.labels)):
-        found[f"_rows_{k}"] = f"count_if(_label_no = {k}) {earlier}"
-        for i, field in enumerate(header.predictors):
-            value = f"if(_label_no = {k}, {field.number}, NULL)"
-            found[f"_n_{i}_{k}"] = f"count({value}) {earlier}"
-            if field.is_nominal:
-                alike = slices.within(BEFORE_THIS_ROW, [field.name])
-                found[f"_matches_{i}_{k}"] = f"count({value}) {alike}"
-            else:
-                found[f"_mean_{i}_{k}"] = f"avg({value}) {earlier}"
-                found[f"_scatter_{i}_{k}"] = f"var_pop({value}) {earlier} * count({value}) {earlier}"
-    return found
-
-
-def _merged(recent: Mapping[str, str], earlier: Mapping[str, str]) -> dict[str, str]:
-    """The evidence of two sets of rows together. The earlier set may be absent."""
-    earlier = {name: f"coalesce({value}, 0)" for name, value in earlier.items()}
-    merged = {name: f"({recent[name]} + {earlier[name]})" for name in recent}
-    for mean in [name for name in recent if name.startswith("_mean")]:
-        n, scatter = mean.replace("_mean", "_n"), mean.replace("_mean", "_scatter")
-        gap = f"({recent[mean]} - {earlier[mean]})"
-        recent_share = f"({recent[n]} / greatest({merged[n]}, 1))"
-        merged[mean] = f"{earlier[mean]} + {gap} * {recent_share}"
-        merged[scatter] += f" + {gap} * {gap} * {earlier[n]} * {recent_share}"
-    return merged
+    sums = {totals: array(f"sum({matches}[{k}])" for k in labels)}
+    per_group = materialize_per_group(per_value.groupBy(*quoted(keys)).agg(*columns(sums)), keys)
+    joined = lookup(lookup(rows, per_group, keys), per_value, [*keys, field.name])
+    return joined, [f"ln({matches}[{k}] / {totals}[{k}])" for k in labels]

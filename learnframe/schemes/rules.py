@@ -51,7 +51,9 @@ class _Associator(Scheme):
         best = parts["rules"].orderBy(F.desc("lift"), "premise", "consequence").limit(RULES_IN_TEXT)
         lines = f"sort_array(collect_list(struct(-lift, {line} AS line))).line"
         heading = literal("Rules with the highest lift")
-        return best.selectExpr(f"array_join(array_prepend({lines}, {heading}), '\\n') AS model_text")
+        return best.selectExpr(
+            f"array_join(array_prepend({lines}, {heading}), '\\n') AS model_text"
+        )
 
     def _min_count(self, baskets: int) -> int:
         return max(math.ceil(Fraction(str(self.min_support)) * baskets), 1)
@@ -78,7 +80,7 @@ class _Associator(Scheme):
             "support": "freq",
             "confidence": "freq / premise_count",
             "lift": f"confidence / (consequence_count / {total})",
-            "leverage": f"freq / {total} - (premise_count / {total}) * (consequence_count / {total})",
+            "leverage": f"(freq - premise_count * (consequence_count / {total})) / {total}",
             "conviction": f"try_divide(1 - consequence_count / {total}, 1 - confidence)",
         }
         return {"rules": materialize(strong.selectExpr(*aliased(measures)))}

@@ -16,7 +16,7 @@ from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import materialize_per_group
 from learnframe.plans.shards import CLASS, FEATURES, train_on_shards
-from learnframe.schemes.base import PREDICTION, SCALAR_FIELDS, Parts, Resumable, Scheme
+from learnframe.schemes.base import DETAIL, PREDICTION, SCALAR_FIELDS, Parts, Resumable, Scheme
 from learnframe.schemes.features import class_number, feature_struct, layout_of, with_coded_values
 
 
@@ -40,9 +40,13 @@ class ShardedScheme(Scheme):
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         coded = Header.from_dict(parts["coded"])
         featured = rows.selectExpr("*", f"{feature_struct(coded)} AS {FEATURES}")
-        outputs = OUTPUTS if header.has_nominal_class else f"{OUTPUTS}[0]"
-        return with_outputs(featured, parts["models"], header.keys, self._learner(coded)).selectExpr(
-            *quoted(rows.columns), f"{outputs} AS {PREDICTION}"
+        labels = len(header.labels)
+        prediction = f"slice({OUTPUTS}, 1, {labels})" if labels else f"{OUTPUTS}[0]"
+        applied = with_outputs(featured, parts["models"], header.keys, self._learner(coded))
+        return applied.selectExpr(
+            *quoted(rows.columns),
+            f"{prediction} AS {PREDICTION}",
+            f"int(get({OUTPUTS}, {labels or 1})) AS {DETAIL}",
         )
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
@@ -53,7 +57,9 @@ class ShardedScheme(Scheme):
     def _learner(self, coded: Header) -> Learner:
         return self.learner(layout_of(coded), len(coded.labels))
 
-    def _train(self, rows: DataFrame, coded: Header, previous: DataFrame | None = None) -> DataFrame:
+    def _train(
+        self, rows: DataFrame, coded: Header, previous: DataFrame | None = None
+    ) -> DataFrame:
         prepared = rows.selectExpr(
             *quoted(coded.keys),
             ROW,

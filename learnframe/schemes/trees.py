@@ -10,23 +10,15 @@ from functools import partial
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
 
 from learnframe.fields import Header
-from learnframe.functions.arrays import indexes
-from learnframe.functions.sql import array, quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.trees import BoostingLearner, ForestLearner, Tree, TreeLearner
-from learnframe.plans.joins import lookup
-from learnframe.plans.ordering import evaluated_once
-from learnframe.schemes.base import DETAIL, PREDICTION, SCALAR_FIELDS, Parts, Scheme, register_scheme
-from learnframe.schemes.features import column_names, feature_at, scalar_codes
+from learnframe.schemes.base import SCALAR_FIELDS, Scheme, register_scheme
+from learnframe.schemes.features import column_names
 from learnframe.schemes.mllib import MLlibScheme
 from learnframe.schemes.sharded import ResumableShardedScheme, ShardedScheme
 
-_STORED_TREES = """trees array<array<struct<field: int, threshold: double, codes: array<double>,
-    missing_left: boolean, left: int, output: array<double>>>>"""
-
 
 @register_scheme
 @dataclass(frozen=True)
@@ -44,24 +36,6 @@ class DecisionTree(ShardedScheme):
     def learner(self, layout: Layout, labels: int) -> Learner:
         return TreeLearner(layout, labels, self.max_depth, self.bins, self.min_leaf_rows)
 
-    def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        """One tree is small enough to join to its rows and walk in SQL."""
-        coded = Header.from_dict(parts["coded"])
-        trees = parts["models"].selectExpr(
-            *quoted(header.keys), f"from_json(parameters, '{_STORED_TREES}').trees[0] AS _tree"
-        )
-        value = feature_at(coded, "_scalars", "_tree[_at].field")
-        goes_left = f"""coalesce({value} <= _tree[_at].threshold,
-            array_contains(_tree[_at].codes, {value}), _tree[_at].missing_left)"""
-        leaf = f"""aggregate({indexes(self.max_depth)}, 0,
-            (_at, _depth) -> coalesce(_tree[_at].left + int(NOT {goes_left}), _at))"""
-        scalars = f"cast({array(scalar_codes(coded))} AS array<double>) AS _scalars"
-        featured = evaluated_once(rows.selectExpr("*", scalars), "_scalars")
-        output = f"_tree[{DETAIL}].output" + ("" if header.has_nominal_class else "[0]")
-        return lookup(featured, trees, header.keys).selectExpr(
-            *quoted(rows.columns), f"{leaf} AS {DETAIL}", f"{output} AS {PREDICTION}"
-        )
-
     def printer(self, coded: Header) -> Callable[[Parameters], str]:
         domains = [field.values for field in coded.of_type(*SCALAR_FIELDS)]
         lines = partial(_tree_lines, column_names(coded, False), domains, coded.labels)

@@ -80,7 +80,9 @@ def unpack_model(spark: SparkSession, packed: bytes) -> Model:
         if TABLE in entry:
             schema = StructType.fromJson(json.loads(entry["schema"]))
             lines = spark.createDataFrame(pa.table({"line": pa.array(entry[TABLE], pa.string())}))
-            return lines.select(F.from_json("line", schema, EXACT_JSON).alias("row")).select("row.*")
+            return lines.select(
+                F.from_json("line", schema, EXACT_JSON).alias("row")
+            ).select("row.*")
         if MLLIB in entry:
             folder = Folder(spark, scratch_folder(spark, "unpacking"))
             for name, content in entry[MLLIB].items():

@@ -1,4 +1,4 @@
-"""Models that learn from streams. ``load_model(spark, home.state_folder)`` gives the current one."""
+"""Models that learn from streams. ``load_model(spark, home.state_folder)`` opens them."""
 
 from __future__ import annotations
 
@@ -64,7 +64,9 @@ def prequential_stream(
             [
                 lambda: _after(before, batch, scheme, header),
                 lambda: materialize(
-                    row_numbers(batch, [], [ROW], "_place").selectExpr(*quoted(batch.columns), block)
+                    row_numbers(batch, [], [ROW], "_place").selectExpr(
+                        *quoted(batch.columns), block
+                    )
                 ),
                 batch.count,
             ],

@@ -72,4 +72,6 @@ def sample_stream(
 def current_sample(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The sample of :func:`sample_stream`, with the number of ``rows_seen``."""
     state = home.state(spark)
-    return state["sample"].drop(DRAW).withColumn("rows_seen", F.lit(state["rows_seen"]).cast("long"))
+    return state["sample"].drop(DRAW).withColumn(
+        "rows_seen", F.lit(state["rows_seen"]).cast("long")
+    )
