@@ -41,7 +41,7 @@ SUITABLE_COLUMNS = {
     FieldType.NOMINAL: (T.StringType,),
     FieldType.DATE: (T.TimestampNTZType, T.TimestampType, T.DateType),
     FieldType.STRING: (T.StringType,),
-    FieldType.VECTOR: (T.MapType,),
+    FieldType.VECTOR: (T.MapType, T.ArrayType),
 }
 _TYPED_AS = {
     FieldType.NUMERIC: "double",
@@ -57,8 +57,8 @@ class Field:
     """A column as a model reads it.
 
     ``domain`` lists a nominal field's legal values in order; ``None`` leaves them to the data.
-    ``size`` is the length of a vector field, which is stored sparsely as a map from position to
-    value.
+    ``size`` is the length of a vector field, which is read from an array or from a map of position
+    to value. Its missing entries are 0.
     """
 
     name: str
@@ -115,11 +115,20 @@ class Field:
             return f"double({known_value(source)})"
         if self.type is FieldType.DATE:
             return from_micros(to_micros(self.column, source.dataType))
+        if self.type is FieldType.VECTOR:
+            return self._sparse(source.dataType)
         if self.is_nominal and self.domain is not None:
             legal = ", ".join(literal(value) for value in self.values if value) or "NULL"
             return f"if({self.column} IN ({legal}), {self.column}, NULL)"
         return known_value(source)
 
+    def _sparse(self, data_type: T.DataType) -> str:
+        entries = self.column
+        if isinstance(data_type, T.ArrayType):
+            entries = f"map_from_entries(transform({entries}, (_v, _at) -> struct(_at, _v)))"
+        is_usable = f"_at BETWEEN 0 AND {self.size - 1} AND {finite('_v')} != 0"
+        return f"map_filter(cast({entries} AS map<int, double>), (_at, _v) -> {is_usable})"
+
 
 def numeric(*names: str) -> tuple[Field, ...]:
     return tuple(Field(name) for name in names)
@@ -219,13 +228,18 @@ def known_value(source: T.StructField) -> str:
 
 
 def infer_fields(schema: T.StructType) -> list[Field]:
-    """A field for every column that can be modelled. The others are reported and left out."""
+    """A field for every column that can be modelled. The others are reported and left out.
+
+    A text column whose MLlib metadata lists its values has those as its domain.
+    """
     fields = []
     for source in schema:
         defaults = (FieldType.NUMERIC, FieldType.NOMINAL, FieldType.DATE)
         fitting = [kind for kind in defaults if isinstance(source.dataType, SUITABLE_COLUMNS[kind])]
         if fitting:
-            fields.append(Field(source.name, fitting[0]))
+            declared = source.metadata.get("ml_attr", {}).get("vals")
+            is_text = fitting[0] is FieldType.NOMINAL
+            fields.append(Field(source.name, fitting[0], declared if is_text else None))
         else:
             log.warning("column %s cannot be modelled", source.simpleString())
     return fields

@@ -13,7 +13,7 @@ from learnframe.errors import ModelError, SettingsError
 from learnframe.fields import Field
 from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, prime
 from learnframe.functions.sql import add, aliased, array, literal, quote, quoted
-from learnframe.functions.time import MICROS_PER_SECOND, from_micros, to_micros
+from learnframe.functions.time import MICROS_PER_SECOND, to_micros
 from learnframe.operators.metrics import judge_numbers, measure, number_measures
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.ordering import lag_name, row_numbers, with_lags
@@ -163,7 +163,7 @@ def forecast_from(
         "time_index": "_origin + _at + 1",
     }
     if layout.time:
-        outputs[layout.time] = from_micros("tail[0].time + (_at + 1) * period", time_type)
+        outputs[layout.time] = layout.time_of("tail[0].time + (_at + 1) * period", time_type)
     for j, target in enumerate(layout.targets):
         sd = f"coalesce(get(step_sds, _at)[{j}], error_sds[{j}] * sqrt(_at + 1))"
         outputs |= {

@@ -6,11 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from learnframe.errors import InputError, SettingsError
 from learnframe.fields import ROW, Field, FieldType, numeric
 from learnframe.functions.sql import aliased, all_known, array, columns, quote, quoted
-from learnframe.functions.time import to_micros
+from learnframe.functions.time import (
+    from_calendar_micros,
+    from_micros,
+    to_calendar_micros,
+    to_micros,
+)
 from learnframe.operators.validation import require_columns, require_fields
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize, materialize_per_group
@@ -27,6 +33,7 @@ class SeriesLayout:
     ``series`` are the keys of one series and ``arrival`` is a unique arrival number. Without a
     ``time`` column, which may hold timestamps, dates or numbers, rows are equally spaced in
     arrival order. ``overlays`` are inputs whose future values are known in advance.
+    ``by_calendar`` is for periods of months, quarters or years, whose lengths vary.
     """
 
     series: Sequence[str]
@@ -34,6 +41,7 @@ class SeriesLayout:
     targets: Sequence[str]
     time: str | None = None
     overlays: Sequence[str] = ()
+    by_calendar: bool = False
 
     def __post_init__(self) -> None:
         for role in ("series", "targets", "overlays"):
@@ -65,9 +73,16 @@ class SeriesLayout:
         names = [*quoted(self.series), *ORDER, *self.target_columns]
         return self.with_points(rows).where(all_known(names)).select(*names, *self.overlay_columns)
 
+    def time_of(self, micros: str, data_type: DataType) -> str:
+        """A ``TIME`` as a value of the time column."""
+        return (from_calendar_micros if self.by_calendar else from_micros)(micros, data_type)
+
     def _micros(self, rows: DataFrame) -> str:
         if self.time is None:
             return "0L"
+        if self.by_calendar:
+            require_fields(rows, [Field(self.time, FieldType.DATE)])
+            return to_calendar_micros(quote(self.time))
         types = (FieldType.DATE, FieldType.NUMERIC)
         if not any(Field(self.time, kind).suits(rows.schema) for kind in types):
             raise InputError(f"the time field {self.time!r} must hold times or numbers")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 MICROS_PER_SECOND = 1_000_000
+_DAY = 86_400 * MICROS_PER_SECOND
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -31,3 +32,23 @@ def to_millis(time: str) -> str:
     """A timestamp without zone as whole milliseconds since 1970, never later than the time."""
     micros = to_micros(time)
     return f"(({micros} - pmod({micros}, 1000)) div 1000)"
+
+
+def to_calendar_micros(time: str) -> str:
+    """Microseconds on a calendar in which every month has 31 days, the last day being the 31st.
+
+    Monthly, quarterly and yearly times are evenly spaced on it.
+    """
+    local = f"cast({time} AS timestamp_ntz)"
+    month = f"(year({local}) - 1970) * 12L + month({local}) - 1"
+    day = f"if(date({local}) = last_day({local}), 31, day({local})) - 1"
+    return f"((({month}) * 31 + {day}) * {_DAY} + pmod({to_micros(local)}, {_DAY}))"
+
+
+def from_calendar_micros(micros: str, data_type: DataType) -> str:
+    """The inverse of :func:`to_calendar_micros`. A day that its month lacks becomes the last."""
+    in_month = f"pmod({micros}, {31 * _DAY})"
+    first = f"add_months(DATE '1970-01-01', int((({micros}) - {in_month}) div {31 * _DAY}))"
+    day = f"least(date_add({first}, int({in_month} div {_DAY})), last_day({first}))"
+    time = from_micros(f"{to_micros(day)} + pmod({micros}, {_DAY})")
+    return f"cast({time} AS {data_type.simpleString()})"

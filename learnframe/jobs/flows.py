@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,15 @@ from learnframe.operators.flow import (
 )
 from learnframe.operators.settings import Evaluation
 from learnframe.operators.setups import load_header
-from learnframe.operators.validation import require_columns
-from learnframe.schemes import BasketRules, ClassRules, KMeans, LinearRegression, NaiveBayes
+from learnframe.schemes import (
+    BasketRules,
+    ClassRules,
+    KMeans,
+    LinearRegression,
+    NaiveBayes,
+    Scheme,
+    TableRules,
+)
 from learnframe.sources.tables import read_table
 
 FILL_LEARN_SCORE = (
@@ -67,18 +75,19 @@ def flow_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of any length among items that at least 2% of the baskets hold together."""
-    step = Step("rules", Learn(BasketRules(min_support=0.02, min_confidence=0.5)))
-    return Flow([step], {step.name: _baskets(spark, data_dir)}).table(step.name)
+    return _rules(BasketRules(min_support=0.02, min_confidence=0.5), _baskets(spark, data_dir))
 
 
 def flow_class_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of nominal values that make a grade at least a tenth more likely."""
-    header = Header([nominal(name) for name in ("channel", "flag", "sku", STRATUM)], GRADE)
-    cases = read_table(spark, data_dir, "train_rows")
-    require_columns(cases, header.names)
-    feed = Feed(cases.withColumn("flag", F.col("flag").cast("string")), header, ROW_ID)
-    step = Step("rules", Learn(ClassRules(min_support=0.005, min_confidence=0, min_lift=1.1)))
-    return Flow([step], {step.name: feed}).table(step.name)
+    scheme = ClassRules(min_support=0.005, min_confidence=0, min_lift=1.1)
+    return _rules(scheme, _nominal_cases(spark, data_dir))
+
+
+def flow_table_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules in any direction among the nominal values of the cases, the grade included."""
+    scheme = TableRules(min_support=0.01, min_confidence=0.3, min_lift=1.1)
+    return _rules(scheme, _nominal_cases(spark, data_dir, with_class=False))
 
 
 def flow_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +117,22 @@ def flow_user_defined(
     return Flow(steps, {into: feed}).output(out_of, kind)
 
 
+def _rules(scheme: Scheme, feed: Feed) -> DataFrame:
+    return Flow([Step("rules", Learn(scheme))], {"rules": feed}).table("rules")
+
+
 def _cases(spark: SparkSession, data_dir: str, header: Header) -> Feed:
     return Feed(read_table(spark, data_dir, "train_rows"), header, ROW_ID)
 
 
+def _nominal_cases(spark: SparkSession, data_dir: str, with_class: bool = True) -> Feed:
+    """The cases with their flag as the nominal values 'true' and 'false'."""
+    fields = [nominal(name) for name in ("channel", "flag", "sku", STRATUM)]
+    feed = _cases(
+        spark, data_dir, Header(fields, GRADE) if with_class else Header([*fields, GRADE])
+    )
+    return replace(feed, rows=feed.rows.withColumn("flag", F.col("flag").cast("string")))
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_table(spark, data_dir, "basket_lines"), Header([nominal("item")]), "basket_id")

@@ -25,7 +25,7 @@ from learnframe.operators.settings import Evaluation
 from learnframe.operators.training import BATCH, TrainingResult
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import together
-from learnframe.schemes import DecisionTree, LinearRegression, NaiveBayes
+from learnframe.schemes import DecisionTree, LinearRegression, LogisticRegression, NaiveBayes
 from learnframe.sources.model_store import load_model, update_saved_model
 from learnframe.sources.tables import read_table, write_rows
 
@@ -60,6 +60,27 @@ def train_test_per_stratum(
     )
 
 
+def logistic_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fit a logistic regression to convergence in every stratum, and measure it on later cases."""
+    scheme, tested = LogisticRegression(ridge=0.005), Evaluation.SEPARATE_TEST
+    result = train_on_cases(
+        spark, data_dir, output, GRADE_FROM_MEASURES, scheme, tested, stratum=STRATUM
+    )
+    return result.report().select(STRATUM, "trained", "total", "correct", "kappa", "rmse", "rrse")
+
+
+def describe_stratum_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Grow a small tree for the grade in every stratum, and return each as readable text."""
+    tree = DecisionTree(max_depth=2, min_leaf_rows=5)
+    return train_on_cases(
+        spark, data_dir, output, GRADE_FROM_MEASURES, tree, stratum=STRATUM
+    ).report()
+
+
 def cross_validate_per_stratum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from dataclasses import replace
 from importlib.resources import files
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from learnframe.fields import Header, nominal
 from learnframe.jobs.cases import (
     AMOUNT,
+    AMOUNT_FROM_ALL,
     AMOUNT_FROM_MEASURES,
     AMOUNT_FROM_THREE,
     GRADE,
@@ -24,6 +26,8 @@ from learnframe.jobs.cases import (
     write_model_text,
 )
 from learnframe.jobs.group_mean import GroupMean
+from learnframe.model import Model
+from learnframe.operators.scoring import evaluate_model
 from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.setups import load_header
 from learnframe.operators.training import compare, train
@@ -34,6 +38,7 @@ from learnframe.schemes import (
     LinearRegression,
     LogisticRegression,
     NaiveBayes,
+    Perceptron,
     register_scheme,
 )
 from learnframe.sources.model_store import load_model
@@ -127,6 +132,15 @@ def cross_validate_regressor(
     return result.report().selectExpr(f"{result.settings.folds} AS folds", *_NUMBER_ERRORS)
 
 
+def cross_validate_full_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cross-validate a tree, with each grade's rates and curve areas and the confusion matrix."""
+    everything = {"evaluation": Evaluation.CROSS_VALIDATION, "per_label": True, "areas": True}
+    result = train_on_cases(spark, data_dir, output, GRADE_FROM_ALL, DecisionTree(), **everything)
+    return result.report()
+
+
 def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -169,17 +183,10 @@ def prequential_evaluation(
 
 def resume_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Descend five iterations on the old cases, then five more from the saved model on the new."""
-    cases, folder = (
-        read_table(spark, data_dir, "train_rows"),
-        f"{output_folder(spark, output)}/models",
+    scheme = LinearDescent(rate=0.3, iterations=5)
+    _, model = _in_two_runs(
+        spark, data_dir, output, AMOUNT_FROM_THREE, scheme=scheme, complete_rows=True
     )
-    common = {
-        "scheme": LinearDescent(rate=0.3, iterations=5), "row_key": ROW_ID, "complete_rows": True
-    }
-    first = TrainingSettings(**common, model_folder=folder)
-    train(cases.where(f"seen_at < {NEW_CASES_FROM}"), AMOUNT_FROM_THREE, first)
-    second = TrainingSettings(**common, model_folder=folder, resume_from=folder)
-    model = train(cases.where(f"seen_at >= {NEW_CASES_FROM}"), AMOUNT_FROM_THREE, second).model
     return (
         model.parts["fits"]
         .selectExpr("posexplode(history)")
@@ -190,6 +197,19 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def resume_network_training(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A network's errors on later cases, after the old cases and after going on with the new."""
+    later = read_table(spark, data_dir, "test_rows")
+    models = _in_two_runs(spark, data_dir, output, AMOUNT_FROM_ALL, scheme=Perceptron(passes=5))
+    first, second = (
+        evaluate_model(later, model).selectExpr(f"{run_no} AS run_no", *_NUMBER_ERRORS)
+        for run_no, model in enumerate(models, 1)
+    )
+    return first.unionByName(second)
+
+
 def compare_schemes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate three classifiers on the same folds, rank them and save the best."""
     ranking, _ = compare(
@@ -233,3 +253,15 @@ def run_job_from_settings(
     test = read_table(spark, data_dir, "test_rows") if is_tested else None
     result = train(read_table(spark, data_dir, "train_rows"), header, job, test)
     return write_rows(result.report(), f"{output}/metrics")
+
+
+def _in_two_runs(
+    spark: SparkSession, data_dir: str, output: str | None, header: Header, **options
+) -> tuple[Model, Model]:
+    """The model of the old cases, and what a second run makes of its saved copy and the new."""
+    cases = read_table(spark, data_dir, "train_rows")
+    folder = f"{output_folder(spark, output)}/models"
+    settings = TrainingSettings(row_key=ROW_ID, model_folder=folder, **options)
+    first = train(cases.where(f"seen_at < {NEW_CASES_FROM}"), header, settings)
+    resumed = replace(settings, resume_from=folder)
+    return first.model, train(cases.where(f"seen_at >= {NEW_CASES_FROM}"), header, resumed).model

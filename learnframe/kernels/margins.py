@@ -40,7 +40,9 @@ class NewtonLearner(Learner):
         for outputs in self._outputs_per_search:
             origin = np.zeros((outputs, 1 + self.layout.design_width))
             searches.append(
-                State(weights=origin, best=(np.inf, origin), to_beat=np.inf, smoothing=0.5, done=False)
+                State(
+                    weights=origin, best=(np.inf, origin), to_beat=np.inf, smoothing=0.5, done=False
+                )
             )
         return State(**profile, searches=searches, passes=0, parameters=None)
 
@@ -92,7 +94,7 @@ class NewtonLearner(Learner):
         search.done = possible_gain + gap <= self.tolerance * exact + _DAMPING
         search.step, search.to_beat = step.reshape(weights.shape), smooth
         search.weights = weights + search.step
-        if expected_gain < gap:
+        if gap > max(expected_gain, self.tolerance * exact / 2):
             search.smoothing /= 2
 
     def _terms(self, x: np.ndarray, scaling: Parameters) -> np.ndarray:

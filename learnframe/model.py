@@ -40,7 +40,8 @@ class Model:
     ``groups`` has a row per member of the family: its keys, ``model_name``, the number of
     ``trained`` rows and its ``prior`` (the smoothed label shares, or the mean class). A member is
     named by its key values and ``name``, as in ``north_model``. ``member`` pins all rows to one
-    of them. ``updates`` lists the named updates that the model has already learned.
+    of them. ``ignored_fields`` are the columns of the training input that the model does not use,
+    and ``updates`` the named updates that it has already learned.
     """
 
     scheme: Scheme
@@ -161,8 +162,12 @@ def fit(
     """
     settled = settled_header(scheme, rows, header)
     typed = labelled(training_rows(rows, settled, row_key), settled)
-    ignored = tuple(column for column in rows.columns if column not in (*settled.names, ROW))
-    return replace(fit_typed(scheme, typed, settled, name), ignored_fields=ignored)
+    model = fit_typed(scheme, typed, settled, name)
+    return replace(model, ignored_fields=unused_columns(rows, settled))
+
+
+def unused_columns(rows: DataFrame, header: Header) -> tuple[str, ...]:
+    return tuple(column for column in rows.columns if column not in (*header.names, ROW))
 
 
 def settled_header(scheme: Scheme, rows: DataFrame, header: Header) -> Header:

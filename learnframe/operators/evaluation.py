@@ -19,7 +19,11 @@ from learnframe.plans.lineage import materialize, materialize_per_group, only_ro
 log = logging.getLogger(__name__)
 
 # Names of prediction columns: as outside systems log them, and as this library's scorer does.
-PROBABILITY_NAMES = ("predicted_{field}_{label}", "{field}_{label}_predicted_prob")
+PROBABILITY_NAMES = (
+    "predicted_{field}_{label}",
+    "{field}:{label}_predicted_prob",
+    "{field}_{label}_predicted_prob",
+)
 ESTIMATE_NAMES = ("predicted_{field}", "{field}_predicted")
 
 

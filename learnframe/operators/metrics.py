@@ -169,10 +169,11 @@ def number_measures(relative: bool = False) -> dict[str, str]:
     # Merging partial results leaves even a constant with a trace of scatter.
     both_vary = "min(_actual) < max(_actual) AND min(_estimate) < max(_estimate)"
     spreads = "sqrt(regr_sxx(_estimate, _actual)) * sqrt(regr_syy(_estimate, _actual))"
+    pearson = f"try_divide(regr_sxy(_estimate, _actual), {spreads})"
     return {
         "total": "count(_actual)",
         "unclassified": "count(_actual) - count(_error)",
-        "correlation": f"if({both_vary}, try_divide(regr_sxy(_estimate, _actual), {spreads}), NULL)",
+        "correlation": f"if({both_vary}, {pearson}, NULL)",
         **_error_measures(errors, "count(_error)", relative),
     }
 

@@ -1,18 +1,26 @@
 """Dividing rows into training and test parts, folds or consecutive batches of exact sizes.
 
-``key`` is a unique column. Random divisions depend only on it and on the seed.
+``key`` is a unique column. A random division orders the rows by a draw that depends only on the
+key and the seed, and cuts that order at exact ranks. For a whole table the draws at those few
+ranks are looked for, after which every row knows its part without being moved. Within groups the
+rows are ranked instead, and the result is materialized.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from learnframe.errors import SettingsError
 from learnframe.functions.probability import draw
-from learnframe.functions.sql import quote, quoted
+from learnframe.functions.sql import literal, mapped, quote, quoted
+from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import row_numbers
+from learnframe.plans.projections import with_count_at_most
+from learnframe.plans.selection import draws_at_ranks
 
 MIN_ROWS_TO_SPLIT = 10
 
@@ -31,9 +39,25 @@ def assign_split(
     """
     if not 0 < train_percent < 100:
         raise SettingsError("train_percent must lie between 0 and 100")
-    part = f"if(_place <= (_size * {train_percent}BD + 50) div 100, 'train', 'test')"
-    shuffled = _shuffled(rows, key, by, [], seed, "split").where(f"_size >= {MIN_ROWS_TO_SPLIT}")
-    return shuffled.selectExpr(*quoted(rows.columns), f"{part} AS {quote(name)}")
+    drawn = draw([quote(key)], seed, "split")
+
+    def marked(source: DataFrame, trains: str) -> DataFrame:
+        part = f"if({trains}, 'train', 'test') AS {quote(name)}"
+        return source.selectExpr(*quoted(rows.columns), part)
+
+    if by:
+        ranked = _ranked(rows, by, [], drawn, key).where(f"_size >= {MIN_ROWS_TO_SPLIT}")
+        return materialize(marked(ranked, f"_place <= (_size * {train_percent}BD + 50) div 100"))
+
+    def last_training_rank(sizes: dict) -> dict:
+        count = (sum(sizes.values()) * Fraction(str(train_percent)) + 50) // 100
+        return {"": [count - 1] if count else []}
+
+    sizes, cuts = draws_at_ranks(
+        rows.selectExpr("'' AS pool", f"{drawn} AS draw"), last_training_rank
+    )
+    enough = rows.where(literal(sum(sizes.values()) >= MIN_ROWS_TO_SPLIT))
+    return marked(enough, f"{drawn} <= {literal(next(iter(cuts['']), None))}")
 
 
 def assign_folds(
@@ -45,30 +69,60 @@ def assign_folds(
     seed: int = 1,
     name: str = "fold",
 ) -> DataFrame:
-    """Deal each group's shuffled rows to the folds 0 … folds - 1, one label after the other.
+    """Put each group's rows into the folds 0 … folds - 1.
 
-    Fold sizes then differ by at most one, overall and within each label. Groups with fewer rows
-    than folds give no rows.
+    Fold sizes differ by at most one, overall and within each label. Groups with fewer rows than
+    folds give no rows.
     """
     if folds < 2:
         raise SettingsError("there must be at least 2 folds")
-    shuffled = _shuffled(rows, key, by, [class_field] if class_field else [], seed, "fold")
-    return shuffled.where(f"_size >= {folds}").selectExpr(
-        *quoted(rows.columns), f"int((_place - 1) % {folds}) AS {quote(name)}"
-    )
+    drawn, labels = draw([quote(key)], seed, "fold"), [class_field] if class_field else []
+    shown = [*quoted(rows.columns), f"int(_turn % {folds}) AS {quote(name)}"]
+    if not by and (cut := _cut_into_folds(rows, class_field, drawn, folds)):
+        return cut.selectExpr(*shown)
+    ranked = _ranked(rows, by, labels, drawn, key).where(f"_size >= {folds}")
+    return materialize(ranked.selectExpr("*", "_place - 1 AS _turn").selectExpr(*shown))
 
 
 def assign_batches(rows: DataFrame, key: str, size: int, name: str = "batch_no") -> DataFrame:
     """Number consecutive blocks of ``size`` rows in key order from 1. The last may be short."""
     if size < 1:
         raise SettingsError("the batch size must be at least 1")
-    return row_numbers(rows, [], [key], "_place").selectExpr(
-        *quoted(rows.columns), f"(_place - 1) div {size} + 1 AS {quote(name)}"
+    number = f"(_place - 1) div {size} + 1 AS {quote(name)}"
+    return materialize(
+        row_numbers(rows, [], [key], "_place").selectExpr(*quoted(rows.columns), number)
     )
 
 
-def _shuffled(
-    rows: DataFrame, key: str, by: Sequence[str], first: Sequence[str], seed: int, purpose: str
+def _ranked(
+    rows: DataFrame, by: Sequence[str], first: Sequence[str], drawn: str, key: str
 ) -> DataFrame:
-    drawn = rows.selectExpr("*", f"{draw([quote(key)], seed, purpose)} AS _draw")
-    return row_numbers(drawn, by, [*first, "_draw", key], "_place", size="_size")
+    with_draw = rows.selectExpr("*", f"{drawn} AS _draw")
+    return row_numbers(with_draw, by, [*first, "_draw", key], "_place", size="_size")
+
+
+def _cut_into_folds(
+    rows: DataFrame, class_field: str | None, drawn: str, folds: int
+) -> DataFrame | None:
+    """Cut each label into blocks, the larger ones first, that take their ``_turn`` at the folds.
+
+    A label starts at the fold after the previous label's last large block, which evens them out.
+    """
+
+    def block_starts(sizes: dict) -> dict:
+        return {
+            label: [k * (size // folds) + min(k, size % folds) for k in range(1, min(folds, size))]
+            for label, size in sizes.items()
+        }
+
+    label = f"coalesce(string({quote(class_field)}), '')" if class_field else "''"
+    found = draws_at_ranks(rows.selectExpr(f"{label} AS pool", f"{drawn} AS draw"), block_starts)
+    if found is None or sum(found[0].values()) < folds:
+        return None
+    sizes, cuts = dict(sorted(found[0].items())), found[1]
+    offsets = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    placed = rows.selectExpr(
+        "*", f"cast({mapped(label, cuts)} AS array<bigint>) AS _cuts", f"{drawn} AS _draw"
+    )
+    blocks = with_count_at_most(placed, "_block", "_cuts", "_draw", folds - 1)
+    return blocks.selectExpr("*", f"bigint({mapped(label, offsets)}) + _block AS _turn")

@@ -20,6 +20,7 @@ from learnframe.model import (
     labelled,
     settled_header,
     training_rows,
+    unused_columns,
 )
 from learnframe.operators.evaluation import metric_rows
 from learnframe.operators.profiling import declare_domains
@@ -93,26 +94,18 @@ def train(
     grouped, header = _grouped(rows, header, settings)
     used = _used(grouped, header, settings)
     if settings.evaluation is Evaluation.PREQUENTIAL and not saved:
-        header = declare_domains(
-            first_rows(used, [], [ROW], settings.discover_rows), header, header.predictors
-        )
+        earliest = first_rows(used, [], [ROW], settings.discover_rows)
+        header = declare_domains(earliest, header, header.predictors)
         used = header.typed(used, [ROW])
 
-    def final_model() -> Model:
-        if saved:
-            model = saved.resumed(used, ROW)
-        else:
-            model = fit_typed(settings.scheme, used, header, settings.model_name)
-        if settings.min_rows:
-            model = replace(model, groups=model.groups.where(f"trained >= {settings.min_rows}"))
-        if settings.model_folder:
-            save_model(model, settings.model_folder)
-        _report_unevaluated(model, settings, test)
-        return model
-
     model, predicted = together(
-        rows.sparkSession, [final_model, lambda: _predict_held_out(used, header, settings)]
+        rows.sparkSession,
+        [
+            lambda: _final_model(used, header, settings, saved, unused_columns(rows, header)),
+            lambda: _predict_held_out(used, header, settings),
+        ],
     )
+    _report_unevaluated(model, settings, test)
     if settings.evaluation is Evaluation.SEPARATE_TEST:
         key = settings.row_key if settings.row_key in test.columns else None
         predicted = model.predict(training_rows(test, header, key))
@@ -194,10 +187,7 @@ def _grouped(
     if tells_rows_apart and not settings.row_key:
         typed = materialize(typed.withColumn(ROW, F.monotonically_increasing_id()))
     if settings.batch_size:
-        return (
-            materialize(assign_batches(typed, ROW, settings.batch_size, BATCH)),
-            header.keyed_by(BATCH),
-        )
+        return assign_batches(typed, ROW, settings.batch_size, BATCH), header.keyed_by(BATCH)
     return typed, header
 
 
@@ -212,9 +202,25 @@ def _used(grouped: DataFrame, header: Header, settings: TrainingSettings) -> Dat
 
 def _folded(used: DataFrame, header: Header, settings: TrainingSettings) -> DataFrame:
     class_field = header.target.name if header.has_nominal_class else None
-    return materialize(
-        assign_folds(used, ROW, settings.folds, class_field, header.keys, settings.seed, FOLD)
-    )
+    return assign_folds(used, ROW, settings.folds, class_field, header.keys, settings.seed, FOLD)
+
+
+def _final_model(
+    used: DataFrame,
+    header: Header,
+    settings: TrainingSettings,
+    saved: Model | None,
+    ignored: tuple[str, ...],
+) -> Model:
+    if saved:
+        model = saved.resumed(used, ROW)
+    else:
+        model = fit_typed(settings.scheme, used, header, settings.model_name)
+    large_enough = model.groups.where(f"trained >= {settings.min_rows}")
+    model = replace(model, groups=large_enough, ignored_fields=ignored)
+    if settings.model_folder:
+        save_model(model, settings.model_folder)
+    return model
 
 
 def _predict_held_out(
@@ -224,12 +230,11 @@ def _predict_held_out(
         folded = _folded(used, header, settings)
         return fit_folds(settings.scheme, folded, header, settings.folds).predict(folded)
     if settings.evaluation is Evaluation.SPLIT:
-        parted = materialize(
-            assign_split(used, ROW, settings.train_percent, header.keys, settings.seed, "_part")
-        )
-        learned, held_out = (
-            parted.where(f"_part = '{part}'").drop("_part") for part in ("train", "test")
+        parted = assign_split(
+            used, ROW, settings.train_percent, header.keys, settings.seed, "_part"
         )
+        learned = parted.where("_part = 'train'").drop("_part")
+        held_out = parted.where("_part = 'test'").drop("_part")
         return fit_typed(settings.scheme, learned, header).predict(held_out)
     return None
 

@@ -56,7 +56,7 @@ def layout_of(header: Header) -> Layout:
 def feature_struct(header: Header) -> str:
     """The predictors in the order of :func:`layout_of`; a nominal value is given by its place."""
     values = [
-        f"double({field.place_in(field.values)})" if field.is_nominal else field.number
+        f"double({field.place_in(field.values) if field.is_nominal else field.number})"
         for field in header.of_type(*SCALAR_FIELDS)
     ]
     values += [_entries(field) for field in header.of_type(FieldType.VECTOR)]

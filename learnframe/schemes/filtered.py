@@ -42,11 +42,13 @@ class Filtered(Scheme):
         learned = []
         for step in self.filters:
             learned.append(step.fit(rows, header))
-            rows = materialize(step.apply_to_training(learned[-1], rows, header))
+            rows = step.apply_to_training(learned[-1], rows, header)
             header = step.header_after(learned[-1], header)
         header = self.scheme.usable(header)
         return {
-            "filters": learned, "header": header.to_dict(), "model": self.scheme.fit(rows, header)
+            "filters": learned,
+            "header": header.to_dict(),
+            "model": self.scheme.fit(materialize(rows), header),
         }
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:

@@ -9,6 +9,7 @@ from learnframe.fields import Header
 from learnframe.kernels.base import Layout, Parameters
 from learnframe.kernels.network import NetworkLearner
 from learnframe.schemes.base import register_scheme
+from learnframe.schemes.features import layout_of
 from learnframe.schemes.sharded import ResumableShardedScheme
 
 
@@ -32,7 +33,7 @@ class Perceptron(ResumableShardedScheme):
         return NetworkLearner(layout, labels, **self.options)
 
     def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        shape = " x ".join(map(str, self._learner(coded).sizes))
+        shape = " x ".join(map(str, self.learner(layout_of(coded), len(coded.labels)).sizes))
         return lambda parameters: f"layers {shape}, trained for {parameters['passes']} passes"
 
 

@@ -9,14 +9,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnframe.fields import ROW, FieldType, Header
+from learnframe.fields import ROW, Field, FieldType, Header
 from learnframe.functions.sql import quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
+from learnframe.kernels.folds import FoldsLearner
 from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import materialize_per_group
 from learnframe.plans.shards import CLASS, FEATURES, train_on_shards
-from learnframe.schemes.base import DETAIL, PREDICTION, SCALAR_FIELDS, Parts, Resumable, Scheme
+from learnframe.schemes.base import (
+    DETAIL,
+    FOLD,
+    PREDICTION,
+    SCALAR_FIELDS,
+    Parts,
+    Resumable,
+    Scheme,
+)
 from learnframe.schemes.features import class_number, feature_struct, layout_of, with_coded_values
 
 
@@ -34,15 +43,20 @@ class ShardedScheme(Scheme):
         """A function that renders one model's parameters as text."""
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        coded = with_coded_values(rows, header)
-        return {"coded": coded.to_dict(), "models": self._train(rows, coded)}
+        parts = {"coded": with_coded_values(rows, header).to_dict()}
+        return parts | {"models": self._train(rows, parts)}
+
+    def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
+        """The folds of a group share its shards and are stored together, so no row is copied."""
+        parts = {"coded": with_coded_values(rows, header).to_dict(), "folds": folds}
+        return parts | {"models": self._train(rows, parts)}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        coded = Header.from_dict(parts["coded"])
+        coded, learner = self._kernel(parts)
         featured = rows.selectExpr("*", f"{feature_struct(coded)} AS {FEATURES}")
         labels = len(header.labels)
         prediction = f"slice({OUTPUTS}, 1, {labels})" if labels else f"{OUTPUTS}[0]"
-        applied = with_outputs(featured, parts["models"], header.keys, self._learner(coded))
+        applied = with_outputs(featured, parts["models"], coded.keys, learner)
         return applied.selectExpr(
             *quoted(rows.columns),
             f"{prediction} AS {PREDICTION}",
@@ -54,23 +68,29 @@ class ShardedScheme(Scheme):
         text = F.pandas_udf(lambda stored: stored.map(json.loads).map(render), "string")
         return parts["models"].select(*quoted(header.keys), text("parameters").alias("model_text"))
 
-    def _learner(self, coded: Header) -> Learner:
-        return self.learner(layout_of(coded), len(coded.labels))
-
-    def _train(
-        self, rows: DataFrame, coded: Header, previous: DataFrame | None = None
-    ) -> DataFrame:
+    def _kernel(self, parts: Parts) -> tuple[Header, Learner]:
+        """The header whose fields the kernel sees, and the kernel."""
+        coded = Header.from_dict(parts["coded"])
+        learner = self.learner(layout_of(coded), len(coded.labels))
+        if "folds" not in parts:
+            return coded, learner
+        keys = [key for key in coded.keys if key != FOLD]
+        with_fold = Header([Field(FOLD), *coded.predictors], coded.target, keys)
+        return with_fold, FoldsLearner.around(learner, parts["folds"])
+
+    def _train(self, rows: DataFrame, parts: Parts) -> DataFrame:
+        coded, learner = self._kernel(parts)
         prepared = rows.selectExpr(
             *quoted(coded.keys),
             ROW,
             f"{feature_struct(coded)} AS {FEATURES}",
             f"{class_number(coded)} AS {CLASS}",
         )
-        return train_on_shards(prepared, coded.keys, self._learner(coded), previous)
+        return train_on_shards(prepared, coded.keys, learner, parts.get("models"))
 
 
 class ResumableShardedScheme(ShardedScheme, Resumable):
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        trained = self._train(rows, Header.from_dict(parts["coded"]), parts["models"])
+        trained = self._train(rows, parts)
         models = upsert(parts["models"], trained, header.keys)
         return parts | {"models": materialize_per_group(models, header.keys)}

@@ -57,6 +57,20 @@ def test_rules_of_any_length(tables):
     assert_same_rows(tables.run(flows.flow_association_rules), expected)
 
 
+def test_table_rules_have_the_counts_of_their_items(tables):
+    cases = [
+        {f"{name}={row[name]}" for name in ("channel", "sku", "stratum", "grade")}
+        | {f"flag={row['flag']}".lower()}
+        for row in tables["train_rows"]
+    ]
+    rules = tables.run(flows.flow_table_association_rules)
+    assert any("grade=" in rule["premise"] for rule in rules)
+    for rule in rules:
+        matching = [items for items in cases if items.issuperset(rule["premise"].split(","))]
+        support = sum(items.issuperset(rule["consequence"].split(",")) for items in matching)
+        assert (rule["support"], rule["confidence"]) == (support, support / len(matching))
+
+
 def test_packed_models_are_restored_from_their_bytes(spark, tables):
     result = {row["model_type"]: row for row in tables.run(flows.flow_model_rows)}
     cases, lines = tables["train_rows"], tables["basket_lines"]

@@ -1,5 +1,7 @@
 """The jobs that train per stratum or batch, against a separate plain fit of every group."""
 
+import re
+
 import pytest
 
 from learnframe.jobs import groups
@@ -121,3 +123,19 @@ def test_requests_go_to_their_stratum_or_the_default(tables, usable_strata):
             pick(request, "request_id") | {"model_used": used, "amount_predicted": estimate}
         )
     assert_same_rows(tables.run(groups.train_then_score_per_stratum), expected)
+
+
+def test_logistic_regressions_beat_the_priors_of_large_strata(tables):
+    trained, tested = (strata(graded(tables[name])) for name in ("train_rows", "test_rows"))
+    result = tables.run(groups.logistic_per_stratum)
+    assert {row["stratum"] for row in result} == trained.keys() & tested.keys()
+    assert max(result, key=lambda row: row["trained"])["rrse"] < 100
+
+
+def test_every_stratum_is_described(tables):
+    trained = strata(graded(tables["train_rows"]))
+    texts = {
+        row["stratum"]: row["model_text"] for row in tables.run(groups.describe_stratum_models)
+    }
+    in_leaves = {name: sum(map(int, re.findall(r"\((\d+) rows\)", texts[name]))) for name in texts}
+    assert in_leaves == {stratum: len(rows) for stratum, rows in trained.items()}

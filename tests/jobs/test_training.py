@@ -132,3 +132,19 @@ def test_packaged_settings_give_a_metric_row_per_stratum(tables):
         stratum: (len(trained[stratum]), len(tested[stratum]))
         for stratum in trained.keys() & tested.keys()
     }
+
+
+def test_full_report_agrees_with_its_confusion_matrix(tables):
+    (row,) = tables.run(training.cross_validate_full_report)
+    counts = np.array([line.split()[1:] for line in row["confusion_matrix"].splitlines()[1:]], int)
+    assert (counts.sum(), counts.trace()) == (len(graded(tables["train_rows"])), row["correct"])
+    assert np.allclose(
+        [row[f"{grade}_recall"] for grade in GRADES], counts.diagonal() / counts.sum(axis=1)
+    )
+    assert all(row[f"{grade}_roc_area"] > 0.6 for grade in GRADES)
+
+
+def test_a_resumed_network_stays_accurate(large_tables):
+    runs = large_tables.run(training.resume_network_training)
+    assert [run["run_no"] for run in runs] == [1, 2] and runs[0]["rmse"] != runs[1]["rmse"]
+    assert all(run["rrse"] < 51 for run in runs)

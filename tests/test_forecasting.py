@@ -45,6 +45,21 @@ def test_a_single_series_of_dates_is_extended(spark):
     assert (last.y_lower_bound, last.y, last.y_upper_bound) == pytest.approx((19, 19, 19))
 
 
+@pytest.mark.parametrize(
+    "days, following",
+    [
+        ("1969-11-30 1969-12-31 1970-01-31", ["1970-02-28", "1970-03-31"]),
+        ("2024-01-15 2024-04-15 2024-07-15", ["2024-10-15", "2025-01-15"]),
+    ],
+)
+def test_calendar_periods_keep_their_day(spark, days, following):
+    points = [("s", n, date.fromisoformat(day), n) for n, day in enumerate(days.split())]
+    rows = spark.createDataFrame(points, ["shop", "id", "t", "y"])
+    trends = fit_forecasters(rows, replace(LAYOUT, by_calendar=True), 0, 2, by_clock=True)
+    made = forecast(trends, rows, steps=2).collect()
+    assert {str(row.t): row.y for row in made} == pytest.approx(dict(zip(following, [3, 4])))
+
+
 def test_two_targets_with_an_overlay_are_recovered_exactly(spark):
     chance, a, b, points = Random(1), 1.0, 2.0, []
     for t in range(45):

@@ -8,12 +8,12 @@ import pytest
 
 from learnframe import SettingsError
 from learnframe.functions.sql import literal
-from learnframe.plans import lineage
+from learnframe.plans import lineage, selection
 from learnframe.plans.joins import lookup, measured_bytes, side_by_side
 from learnframe.plans.moments import least_squares, pair_moments, pool_pairs
 from learnframe.plans.ordering import SLICE, Slices, first_rows, lag_name, running_sums, with_lags
 from learnframe.plans.recurrence import CHUNK, unroll
-from tests.helpers import assert_same_rows, grouped, rows_of, setting
+from tests.helpers import assert_same_rows, grouped, plan_of, rows_of, setting
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +37,6 @@ def frame(spark, records):
     return spark.createDataFrame(records[::-1], "key string, time double, id long, value long")
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_hot_groups_are_cut_and_small_ones_are_not(frame):
     per_slice = grouped(rows_of(Slices.of(frame, ["key"], ["time", "id"]).rows), SLICE)
     assert all(row["key"].startswith("small") for row in per_slice.pop(None))
@@ -140,6 +136,17 @@ def test_least_squares_keeps_its_precision_and_spots_redundancy(spark, width):
     assert (fit["n"], fit["varying"], fit["rank"]) == (600, width + 1, width)
 
 
+@pytest.mark.parametrize("bits", [3, 10])
+def test_draws_are_found_by_rank_over_any_number_of_passes(spark, bits, monkeypatch):
+    monkeypatch.setattr(selection, "BITS_PER_PASS", bits)
+    drawn = spark.range(2000).selectExpr("string(id % 2) AS pool", "xxhash64(id) AS draw")
+    ranks = {"0": [0, 1, 500, 999], "1": [77]}
+    sizes, found = selection.draws_at_ranks(drawn, lambda _: ranks)
+    assert sizes == {"0": 1000, "1": 1000}
+    for pool, rows in grouped(rows_of(drawn.orderBy("draw")), "pool").items():
+        assert found[pool] == [rows[rank]["draw"] for rank in ranks[pool]]
+
+
 def test_a_recurrence_longer_than_two_levels_of_chunks(spark):
     length, matrix = CHUNK**2 + 300, np.array([[1.9, -0.9001], [1.0, 0.0]])
     steps = spark.range(1, length + 1).selectExpr(

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from learnframe import Field, Header, SettingsError, infer_fields, nominal, numeric
@@ -12,7 +13,7 @@ from learnframe.operators.setups import header_report
 from learnframe.operators.splitting import assign_batches, assign_folds, assign_split
 from learnframe.operators.text import learn_vocabulary
 from learnframe.operators.validation import match_status
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,13 @@ def test_types_are_inferred_and_the_rest_is_reported(spark, caplog):
     assert statuses == ["ok", "type mismatch", "no match", "ok"]
 
 
+def test_vectors_keep_their_usable_entries_and_metadata_declares_a_domain(spark):
+    rows = spark.sql("SELECT array(1.5F, NULL, float('nan'), 0F, 2F, 9F) AS v, 'c' AS code")
+    rows = rows.withMetadata("code", {"ml_attr": {"type": "nominal", "vals": ["b", "a"]}})
+    header = Header([Field("v", "vector", size=5), *infer_fields(rows.schema)])
+    assert header.typed(rows).first() == ({0: 1.5, 4: 2.0}, None)
+
+
 def test_unknown_types_and_repeated_names_are_refused(tables):
     with pytest.raises(SettingsError, match="unknown model type"):
         Field("a", "colour")
@@ -115,6 +123,21 @@ def test_half_a_row_trains_and_small_groups_are_refused(spark):
     assert assign_folds(rows, "id", by=["is_large"]).count() == 25
 
 
+@pytest.mark.parametrize("label", ["label", "id % 50"])
+def test_folds_are_even_for_rare_and_for_many_labels(numbered, label):
+    folded = assign_folds(
+        numbered.selectExpr("id", f"{label} AS label"), "id", 7, "label"
+    ).collect()
+    counts = Counter((row.label, row.fold) for row in folded)
+    table = np.array([[counts[label, fold] for fold in range(7)] for label in dict(counts.keys())])
+    assert table.sum() == 3000 and np.ptp(table.sum(axis=0)) == np.ptp(table, axis=1).max() == 1
+
+
+def test_splitting_a_whole_table_moves_no_rows(numbered):
+    for divided in (assign_split(numbered, "id"), assign_folds(numbered, "id", 10, "label")):
+        assert "Exchange" not in plan_of(divided)
+
+
 def test_the_last_batch_may_be_short(spark):
     batched = assign_batches(spark.range(7).selectExpr("id * id AS id"), "id", 3).orderBy("id")
     assert [row.batch_no for row in batched.collect()] == [1, 1, 1, 2, 2, 2, 3]

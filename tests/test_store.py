@@ -21,7 +21,7 @@ from learnframe.sources import model_store
 from learnframe.sources.files import Folder
 from learnframe.sources.snapshots import Snapshots
 from learnframe.sources.tables import read_rows, write_rows
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 SITES = ["north", "North", "north ", "../north", "a:b", "东区"]
 
@@ -98,5 +98,5 @@ def test_tables_are_read_back_exactly_and_never_replaced(spark, rows, tmp_path,
 def test_scoring_reads_only_the_columns_it_needs(tables):
     cases = tables.frame("train_rows")
     model = fit(LinearRegression(), cases, Header(numeric("x1"), Field("amount"), ["stratum"]))
-    plan = score(cases, model).select("row_id", "amount_predicted")._jdf.queryExecution().toString()
+    plan = plan_of(score(cases, model).select("row_id", "amount_predicted"))
     assert "ReadSchema: struct<row_id:bigint,stratum:string,x1:double>" in plan

@@ -20,7 +20,7 @@ from learnframe.streaming.preparation import (
     encoded_rows,
     sample_stream,
 )
-from learnframe.streaming.scoring import append_scored, monitor_stream, prime_stream, scored_rows
+from learnframe.streaming.scoring import monitor_stream, prime_stream, score_stream, scored_rows
 from learnframe.streaming.state import StreamHome
 from tests.brute_force import Bayes, graded, winner
 from tests.helpers import assert_same_rows, rows_of
@@ -135,7 +135,7 @@ def test_trees_per_stratum_score_a_stream_and_the_rest_is_quarantined(spark, tab
     )
     later = tables.frame("test_rows")
     stream = read_stream(spark, str(tables.folder / "test_rows.parquet"), later.schema)
-    append_scored(score(stream, model), home).awaitTermination()
+    score_stream(stream, lambda batch: score(batch, model), home).awaitTermination()
     expected = score(later, model)
     assert_same_rows(
         rows_of(scored_rows(spark, home)), rows_of(expected.dropna(subset="model_used"))

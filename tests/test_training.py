@@ -13,9 +13,11 @@ from learnframe import (
     SettingsError,
     TrainingSettings,
     compare,
+    fit,
     load_model,
     nominal,
     numeric,
+    score,
     train,
 )
 from learnframe.jobs.cases import AMOUNT_FROM_MEASURES, GRADE, GRADE_FROM_MEASURES
@@ -112,6 +114,16 @@ def test_a_fold_is_filled_with_the_means_of_the_other_folds(tables, cases):
         assert np.allclose([row["amount_predicted"] for row in rows], expected, rtol=1e-8)
 
 
+def test_folds_that_share_their_shards_equal_separate_fits(cases):
+    settings = TrainingSettings("logistic_regression", "cross_validation", "row_id", folds=2)
+    predicted = train(cases, GRADE_FROM_MEASURES, settings).predictions().orderBy("row_id")
+    rows = predicted.select("row_id", "fold", *GRADE_FROM_MEASURES.names)
+    others = rows.withColumn("fold", 1 - rows.fold)
+    separate = fit(settings.scheme, others, GRADE_FROM_MEASURES.keyed_by("fold"), "row_id")
+    expected = rows_of(score(rows, separate, probabilities=True).orderBy("row_id"))
+    assert np.allclose(matrix(rows_of(predicted), SHARES), matrix(expected, SHARES), atol=1e-7)
+
+
 def test_test_then_train_goes_on_from_saved_strata(tables, cases, tmp_path):
     old, new = cases.where("row_id % 2 = 0 AND stratum != 'Hot'"), cases.where("row_id % 2 = 1")
     train(old, GRADE_FROM_MEASURES, bayes(stratum="stratum", model_folder=str(tmp_path)))
