@@ -126,14 +126,17 @@ class Forecasters:
 
 
 def forecast(
-    forecasters: Forecasters, rows: DataFrame, steps: int = 1, z: float = Z_95
+    forecasters: Forecasters,
+    rows: DataFrame,
+    steps: int = 1,
+    z: float = Z_95,
+    time_offset: int | None = None,
 ) -> DataFrame:
     """Prime each series' forecaster with its history and forecast. Nothing is refitted."""
     layout = replace(forecasters.layout, overlays=())
     primed = prime(layout.history(rows), layout, forecasters.lags)
-    return forecast_from(
-        forecasters, primed, layout.time and rows.schema[layout.time].dataType, steps, z
-    )
+    time_type = layout.time and rows.schema[layout.time].dataType
+    return forecast_from(forecasters, primed, time_type, steps, z, time_offset)
 
 
 def forecast_from(
@@ -142,17 +145,21 @@ def forecast_from(
     time_type: DataType | None,
     steps: int = 1,
     z: float = Z_95,
+    time_offset: int | None = None,
 ) -> DataFrame:
     """A row per ``step`` for each series that has a forecaster and enough history.
 
     It holds ``primed_rows``, ``time_offset`` (the periods from the end of training to the end of
     the history), ``time_index``, the time, and for each target its forecast, ``<target>_sd`` and
-    bounds ``z`` such deviations away. Future overlays count as 0.
+    bounds ``z`` such deviations away. Future overlays count as 0. For series without a time that
+    are primed with their latest rows only, ``time_offset`` must be given.
     """
     if steps < 1:
         raise SettingsError("a forecast needs at least one step")
     layout = forecasters.layout
     origin = forecasters.time_index("tail[0].time", "greatest(primed_rows, trained_rows)")
+    if time_offset is not None:
+        origin = f"trained_rows + {time_offset}"
     path = forecasters.rolled(
         "tail.values", f"sequence(1, {steps})", forecasters.drive("(_origin + _turn)")
     )

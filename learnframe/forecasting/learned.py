@@ -14,6 +14,7 @@ from learnframe.functions.sql import aliased, quoted
 from learnframe.model import Model, fit
 from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import with_lags
+from learnframe.plans.projections import evaluated_once
 from learnframe.schemes.base import PREDICTION, Scheme
 from learnframe.sources.model_store import model_content, model_from_content
 from learnframe.sources.snapshots import Snapshots
@@ -61,11 +62,10 @@ class LagForecaster:
         inputs = {name: f"_path[{k}]" for k, name in enumerate(lag_columns(layout, self.lags))}
         for step in range(1, steps + 1):
             asked = paths.selectExpr(*keys, "_path", f"{NUMBER} + 1 AS {NUMBER}", *aliased(inputs))
-            paths = self.model.predict(asked).selectExpr(
+            paths = self.model.predict_typed(asked).selectExpr(
                 *keys, NUMBER, f"array_prepend(_path, {PREDICTION}) AS _path"
             )
-            if step % STEPS_PER_PLAN == 0:
-                paths = materialize(paths)
+            paths = evaluated_once(paths, "_path") if step % STEPS_PER_PLAN else materialize(paths)
         made = paths.selectExpr(
             *keys, f"posexplode(reverse(slice(_path, 1, {steps}))) AS (_at, _value)"
         )

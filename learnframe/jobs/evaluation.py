@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnframe.jobs.cases import AMOUNT, GRADE
+from learnframe.jobs.cases import AMOUNT, GRADE, output_folder
 from learnframe.operators import metrics
 from learnframe.operators.curves import estimated_areas, exact_areas
 from learnframe.operators.evaluation import (
@@ -17,18 +16,17 @@ from learnframe.operators.evaluation import (
     monitor_predictions,
 )
 from learnframe.plans.lineage import materialize, only_row
+from learnframe.sources.files import Folder
 from learnframe.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def evaluate_class_predictions(
     spark: SparkSession,
     data_dir: str,
     class_field: str = GRADE.name,
-    labels: Sequence[str] | None = None,
+    labels: Sequence[str] | None = GRADE.values,
 ) -> DataFrame:
-    """Overall classification metrics. Unless listed, the labels come from the column names."""
+    """Overall classification metrics. With ``labels=None`` they come from the column names."""
     measured = evaluate_predictions(_log(spark, data_dir), class_field, labels)
     return measured.drop("confusion_matrix", "skipped")
 
@@ -58,12 +56,11 @@ def approx_roc_prc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_areas(judged, GRADE.values, ["scorer"]).selectExpr("scorer", "inline(areas)")
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count of every pair of actual and predicted grade. The matrix is also logged as text."""
+def confusion_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The count of every pair of actual and predicted grade, also written to a text file."""
     tally = materialize(metrics.tally_classes(_judged(spark, data_dir)))
-    log.info(
-        "confusion matrix:\n%s", only_row(tally.selectExpr(metrics.confusion_text(GRADE.values)))[0]
-    )
+    (text,) = only_row(tally.selectExpr(metrics.confusion_text(GRADE.values)))
+    Folder(spark, output_folder(spark, output)).create("confusion_matrix.txt", text.encode())
     return metrics.confusion_table(tally, GRADE.values)
 
 

@@ -32,6 +32,7 @@ class NewtonLearner(Learner):
     """
 
     ridge: float
+    scale_ridge: bool
     tolerance: float
     max_passes: int
 
@@ -49,10 +50,10 @@ class NewtonLearner(Learner):
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
         z = self._terms(shard.x, state.scaling)
         truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
-        summaries = []
+        moments, summaries = [z.sum(axis=0), (z**2).sum(axis=0)], []
         for search, part in zip(state.searches, np.hsplit(truth, len(state.searches))):
             *sums, slopes, curvature = self._loss(z, z @ search.weights.T, part, search.smoothing)
-            summaries.append(np.concatenate([sums, (slopes.T @ z).ravel(), curvature.ravel()]))
+            summaries.append(np.concatenate([sums, *moments, slopes.T @ z, curvature], axis=None))
         return np.array(summaries)
 
     def advance(self, state: State, total: np.ndarray) -> None:
@@ -79,16 +80,21 @@ class NewtonLearner(Learner):
 
     def _step(self, search: State, means: np.ndarray) -> None:
         weights, size = search.weights, search.weights.size
-        ridges = np.resize(self.ridge * (np.arange(weights.shape[1]) > 0), size)
-        exact, smooth = means[:2] + ridges @ weights.ravel() ** 2
+        terms = weights.shape[1]
+        losses, (gap,), first, second, slopes, curvature = np.split(
+            means, np.cumsum([2, 1, terms, terms, size])
+        )
+        strengths = second - first**2 if self.scale_ridge else np.arange(terms) > 0
+        ridges = np.resize(self.ridge * strengths, size)
+        exact, smooth = losses + ridges @ weights.ravel() ** 2
         search.best = min(search.best, (exact, weights), key=lambda tried: tried[0])
         if smooth > search.to_beat:
             search.weights, search.step = weights - 0.7 * search.step, 0.3 * search.step
             return
-        gradient = means[3 : 3 + size] + 2 * ridges * weights.ravel()
-        hessian = means[3 + size :].reshape(size, size) + np.diag(2 * ridges + _DAMPING)
+        gradient = slopes + 2 * ridges * weights.ravel()
+        hessian = curvature.reshape(size, size) + np.diag(2 * ridges + _DAMPING)
         step = np.linalg.solve(hessian, -gradient)
-        expected_gain, gap = -gradient @ step / 2, means[2]
+        expected_gain = -gradient @ step / 2
         # Beyond a kink the loss may stop bending, so only the penalty bounds what is left to gain.
         possible_gain = gradient @ gradient / (4 * self.ridge) if self.ridge else expected_gain
         search.done = possible_gain + gap <= self.tolerance * exact + _DAMPING

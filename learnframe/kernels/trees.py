@@ -130,11 +130,17 @@ class TreeLearner(Learner):
         return 1 + max([self.bins, *self.layout.codes])
 
     def _weighted_quantiles(self, x: np.ndarray) -> np.ndarray:
-        """Shards are random parts of their group, so their mean quantiles make good cuts."""
+        """Shards are random parts of their group, so their mean quantiles make good cuts.
+
+        Each cut is moved halfway to the next higher value, so that none lies right on a value.
+        """
         known = (~np.isnan(x)).sum(axis=0)[:, None]
+        ascending = np.pad(np.sort(x.T, axis=1), ((0, 0), (0, 2)), constant_values=np.nan)
+        values, following = ascending[:, :-1], ascending[:, 1:]
+        halfway = np.where(values == following, np.nan, (values + np.fmax(values, following)) / 2)
+        cuts = np.nan_to_num(np.fmin.accumulate(halfway[:, ::-1], axis=1)[:, ::-1])
         ranks = known * np.arange(1, self.bins) // self.bins
-        ascending = np.pad(np.nan_to_num(np.sort(x.T, axis=1)), ((0, 0), (0, 1)))
-        return np.hstack([known, known * np.take_along_axis(ascending, ranks, axis=1)])
+        return np.hstack([known, known * np.take_along_axis(cuts, ranks, axis=1)])
 
     def _grow_level(self, state: State, total: np.ndarray) -> None:
         histograms = iter(total)

@@ -14,8 +14,9 @@ from learnframe.functions.sql import all_known, array, columns, listed, literal,
 from learnframe.operators.profiling import declare_domains
 from learnframe.operators.validation import check_training_input, require_columns, require_fields
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.plans.lineage import materialize_per_group, together
+from learnframe.plans.lineage import materialize_per_group, only_row, together
 from learnframe.plans.projections import evaluated_once
+from learnframe.plans.shards import group_id
 from learnframe.schemes.base import (
     DETAIL,
     FOLD,
@@ -65,10 +66,20 @@ class Model:
 
     def only(self, member: str) -> Model:
         """One model of the family, to be applied to all rows whatever their keys."""
-        groups = self.groups.where(f"model_name = {literal(member)}")
-        if groups.isEmpty():
+        groups, group = (
+            self.groups.where(f"model_name = {literal(member)}"),
+            group_id(self.header.keys),
+        )
+        found = only_row(groups.select(group))
+        if found is None:
             raise ModelError(f"there is no model named {member!r}")
-        return replace(self, groups=groups, member=member if self.header.keys else None)
+        if not self.header.keys:
+            return self
+        parts = {
+            name: part.where(group == found[0]) if self._is_per_group(part) else part
+            for name, part in self.parts.items()
+        }
+        return replace(self, parts=parts, groups=groups, member=member)
 
     def predict(self, rows: DataFrame, named_by: str | None = None) -> DataFrame:
         """Append ``PREDICTION``, ``MODEL_NAME``, ``PRIOR`` and, for probabilities, the ``CHOICE``.
@@ -77,20 +88,28 @@ class Model:
         model get nulls. The scheme sees only the typed predictors, never the class.
         """
         routed = self._routed(rows, replace(self.header, target=None), named_by)
-        return self._unpacked(
-            _acting(self.scheme, self.header).predict(self.parts, routed, self.header)
-        )
+        return self._unpacked(self.predict_typed(routed))
 
-    def predict_in_turn(self, rows: DataFrame, row_key: str, afresh: bool = False) -> DataFrame:
+    def predict_typed(self, typed: DataFrame) -> DataFrame:
+        """Only the scheme's ``PREDICTION``, for rows that are already typed."""
+        return _acting(self.scheme, self.header).predict(self.parts, typed, self.header)
+
+    def predict_in_turn(
+        self, rows: DataFrame, row_key: str, afresh: bool = False, keep_predictors: bool = True
+    ) -> DataFrame:
         """Like :meth:`predict`, but each row also learns from the labelled rows before it.
 
-        With ``afresh`` it learns from those alone.
+        With ``afresh`` it learns from those alone. The rows are shuffled, so leave out the
+        predictors if they are not needed afterwards.
         """
         if not isinstance(self.scheme, Incremental):
             raise ModelError(f"{self.scheme.name} cannot learn incrementally")
         require_fields(rows, [self.header.target])
         require_columns(rows, [row_key])
         routed = self._routed(rows, self.header).withColumn(ROW, F.col(_INPUT)[row_key])
+        if not keep_predictors:
+            predictors = [field.column for field in self.header.predictors]
+            routed = routed.withColumn(_INPUT, F.col(_INPUT).dropFields(*predictors))
         parts = None if afresh else self.parts
         return self._unpacked(self.scheme.predict_in_turn(parts, routed, self.header))
 
@@ -124,6 +143,9 @@ class Model:
             text = f"concat_ws('\\n', {heading}, model_text)"
         return described.selectExpr(*quoted(keys), "model_name", f"{text} AS model_text")
 
+    def _is_per_group(self, part: object) -> bool:
+        return isinstance(part, DataFrame) and set(self.header.keys) <= set(part.columns)
+
     def _routed(self, rows: DataFrame, visible: Header, named_by: str | None = None) -> DataFrame:
         named_by = literal(self.member) if self.member else named_by
         keys = self.header.keys

@@ -9,10 +9,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnframe.errors import SettingsError
@@ -25,7 +26,7 @@ from learnframe.operators.scoring import score
 from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.training import train
 from learnframe.operators.validation import require_columns
-from learnframe.plans.lineage import materialize
+from learnframe.plans.lineage import materialize, together
 from learnframe.registry import Configurable, Registry
 from learnframe.schemes import SCHEMES, Scheme
 from learnframe.sources.model_store import pack_model
@@ -203,6 +204,7 @@ class Flow:
             self._steps[step.name] = replace(step, source=source)
         self._feeds = {self._named(name).name: feed for name, feed in feeds.items()}
         self._outcomes: dict[str, Outcome] = {}
+        self._running = {name: Lock() for name in self._steps}
 
     def output(self, step: str, kind: str) -> DataFrame:
         """One of a step's outputs, chosen by name as a settings file does."""
@@ -234,27 +236,33 @@ class Flow:
 
     def model_rows(self, *steps: str) -> DataFrame:
         """A row per step with its ``model`` in packed form; see ``unpack_model``."""
-        return reduce(
-            DataFrame.unionByName, [_model_row(self._required(s, "model")) for s in steps]
-        )
+        return self._gathered(steps, lambda step: _model_row(self._required(step, "model")))
 
     def text_rows(self, *steps: str) -> DataFrame:
         """The steps' reports as ``title`` and ``text``."""
-        reports = [
-            self._required(step, "text")().toDF("text").select(F.lit(step).alias("title"), "text")
-            for step in steps
-        ]
-        return reduce(DataFrame.unionByName, reports)
+
+        def report(step: str) -> DataFrame:
+            text = self._required(step, "text")().toDF("text")
+            return text.select(F.lit(step).alias("title"), "text")
+
+        return self._gathered(steps, report)
 
     def passed_through(self, step: str) -> DataFrame:
         """Run the flow up to a step, but return its input rows unchanged."""
         return self.outcome(step).feed.rows
 
     def outcome(self, step: str) -> Outcome:
-        if step not in self._outcomes:
-            self._outcomes[step] = self._named(step).action.run(self._source_of(self._named(step)))
+        named = self._named(step)
+        with self._running[step]:
+            if step not in self._outcomes:
+                self._outcomes[step] = named.action.run(self._source_of(named))
         return self._outcomes[step]
 
+    def _gathered(self, steps: Sequence[str], output: Callable[[str], DataFrame]) -> DataFrame:
+        """The outputs of several steps as one table. Independent branches run at the same time."""
+        outputs = together(SparkSession.active(), [partial(output, step) for step in steps])
+        return reduce(DataFrame.unionByName, outputs)
+
     def _source_of(self, step: Step) -> Outcome:
         if feed := self._feeds.get(step.name):
             rows = training_rows(feed.rows, feed.header, feed.row_key)

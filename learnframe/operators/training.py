@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from learnframe.errors import ModelError, SettingsError
 from learnframe.fields import ROW, Header, Kind
-from learnframe.functions.sql import aliased, all_known, literal, over, quoted
+from learnframe.functions.sql import aliased, all_known, literal, over, quote, quoted
 from learnframe.model import (
     Model,
     complete,
@@ -35,7 +35,7 @@ from learnframe.operators.splitting import (
 )
 from learnframe.operators.validation import check_test_input
 from learnframe.plans.joins import side_by_side
-from learnframe.plans.lineage import materialize, together
+from learnframe.plans.lineage import materialize, spread, together
 from learnframe.plans.ordering import first_rows
 from learnframe.schemes.base import FOLD, Scheme
 from learnframe.sources.files import Folder
@@ -71,18 +71,18 @@ class TrainingResult:
         )
 
     def predictions(self) -> DataFrame:
-        """The tested rows with their predictions and, after cross-validation, their ``fold``."""
+        """The key, group, class and predictions of each tested row, and its ``fold`` if any."""
         if self.predicted is None:
             raise SettingsError("nothing is predicted without an evaluation")
-        header, row_key = self.model.header, self.settings.row_key
-        extras = {row_key: ROW, "fold": FOLD}
+        header = self.model.header
+        wanted = {self.settings.row_key: ROW, "fold": FOLD}
+        wanted |= {name: name for name in (*header.keys, header.target.name)}
         shown = {
-            name: column
-            for name, column in extras.items()
-            if name and name not in header.names and column in self.predicted.columns
+            name: quote(column)
+            for name, column in wanted.items()
+            if name and column in self.predicted.columns
         }
-        outputs = prediction_columns(self.model, probabilities=True)
-        return self.predicted.selectExpr(*aliased(shown), *quoted(header.names), *aliased(outputs))
+        return self.predicted.selectExpr(*aliased(shown | prediction_columns(self.model, True)))
 
 
 def train(
@@ -111,7 +111,7 @@ def train(
         predicted = model.predict(training_rows(test, header, key))
     elif settings.evaluation is Evaluation.PREQUENTIAL:
         start = replace(saved, groups=model.groups) if saved else model
-        predicted = start.predict_in_turn(used, ROW, afresh=not saved)
+        predicted = start.predict_in_turn(used, ROW, afresh=not saved, keep_predictors=False)
     return TrainingResult(settings, model, grouped, predicted)
 
 
@@ -133,7 +133,7 @@ def compare(
     def cross_validated(number: int) -> DataFrame:
         family = fit_folds(jobs[number].scheme, folded, headers[number], jobs[number].folds)
         pooled = replace(family, header=headers[number])
-        measured = _metrics(family.predict(folded), pooled, jobs[number])
+        measured = _metrics(family.predict(spread(folded)), pooled, jobs[number])
         return materialize(measured.withColumn("_job", F.lit(number)))
 
     results = together(rows.sparkSession, [partial(cross_validated, n) for n in range(len(jobs))])
@@ -228,7 +228,7 @@ def _predict_held_out(
 ) -> DataFrame | None:
     if settings.evaluation is Evaluation.CROSS_VALIDATION:
         folded = _folded(used, header, settings)
-        return fit_folds(settings.scheme, folded, header, settings.folds).predict(folded)
+        return fit_folds(settings.scheme, folded, header, settings.folds).predict(spread(folded))
     if settings.evaluation is Evaluation.SPLIT:
         parted = assign_split(
             used, ROW, settings.train_percent, header.keys, settings.seed, "_part"

@@ -16,9 +16,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from learnframe.functions.sql import listed
 from learnframe.kernels.base import Learner, Parameters
 from learnframe.kernels.batches import as_lists
+from learnframe.kernels.records import FEATURES
 from learnframe.plans.joins import fits_broadcast, lookup
 from learnframe.plans.lineage import materialize
-from learnframe.plans.shards import FEATURES, MAX_SHARD_CELLS, group_id
+from learnframe.plans.shards import MAX_SHARD_CELLS, group_id
 
 OUTPUTS = "_outputs"
 _OUTPUTS_TYPE = ArrayType(DoubleType())

@@ -28,6 +28,16 @@ CONSTANT_SPREAD = 1e-11
 _CELL = "i int, j int, n bigint, mean_i double, mean_j double, scatter double"
 
 
+def stable_mean(value: str) -> str:
+    """The mean, or 0, without the last digits, which vary with the order of the additions."""
+    return f"double(format_string('%.11e', coalesce(avg({value}), 0D)))"
+
+
+def stable_sd(value: str) -> str:
+    """The sample deviation in the same way. It is exactly 0 unless the values differ."""
+    return f"double(format_string('%.11e', if(min({value}) < max({value}), stddev({value}), 0D)))"
+
+
 def pair_moments(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One cell per group and pair ``i`` <= ``j`` of values, over the rows where both are known.
 

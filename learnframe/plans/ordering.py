@@ -83,7 +83,7 @@ class Slices:
         return over([SLICE, *self.by, *also_by], quoted(self.order), frame)
 
     def across(self, frame: str, also_by: Sequence[str] = ()) -> str:
-        """A window clause over the slices of a group, in a table that has a row per slice."""
+        """A window clause over the at most ``MAX_SLICES`` rows that stand for a group's slices."""
         return over([*self.by, *also_by], [SLICE], frame)
 
     def per_slice(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:

@@ -1,57 +1,57 @@
 """Iterative training of one model per group, for groups of any number and size.
 
-The rows are shuffled once into shards of bounded size. A group that fits into one shard is trained
-on the spot. The shards of larger groups stay cached; in each pass every shard yields a summary,
-the summaries are added up in a tree, and all unfinished groups take a step together. Summaries are
-always added in the same order, so that runs repeat.
+The rows are shuffled once into pieces of bounded size. A group that is a single piece is trained
+on the spot. The pieces of larger groups become the shards that ``plans.passes`` iterates over.
+How rows are divided depends on the data alone, so results do not change with the cluster's size.
 
 Input rows have the keys, ``ROW``, ``FEATURES`` (a struct in the learner's layout) and ``CLASS``.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
-from itertools import count, groupby
-from operator import itemgetter
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from learnframe.fields import ROW
 from learnframe.functions.sql import EXACT_JSON, array, as_json, columns, listed, quoted
-from learnframe.kernels.base import Learner, Shard, State
+from learnframe.kernels import records
+from learnframe.kernels.base import Learner
+from learnframe.kernels.records import CLASS, FEATURES
+from learnframe.plans import passes
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.plans.lineage import materialize, materialize_per_group, only_row, parallelism
-
-FEATURES, CLASS = "_features", "_class"
+from learnframe.plans.lineage import materialize, materialize_per_group, only_row
+from learnframe.plans.moments import stable_mean, stable_sd
 
 MAX_SHARD_CELLS = 2_000_000
 MIN_SHARD_ROWS = 1024
 SHARDS_PER_TASK = 8
-# Summaries that one task adds up, and groups whose states may travel with the tasks' code.
-FAN_IN = 32
-FEW_GROUPS = 16
-# How often the cached shards are rewritten with what the learner keeps in them.
-PASSES_PER_ANNOTATION = 16
+MIN_TASKS = 8
+
+
+@dataclass(frozen=True)
+class _Sharding:
+    """The rows of a shard, the tasks, and how many neighbouring shards share a task as a bundle."""
+
+    shard_rows: int
+    tasks: int
+    per_bundle: int
 
-Records = Iterator[dict]
-_TYPES = {
-    "group": pa.string(),
-    "bundle": pa.int64(),
-    "shard": pa.binary(),
-    "state": pa.binary(),
-    "summary": pa.binary(),
-    "parameters": pa.string(),
-}
+    @classmethod
+    def of(cls, rows: int, width: int) -> _Sharding:
+        fair_share = max(math.ceil(rows / MIN_TASKS), MIN_SHARD_ROWS)
+        shard_rows = min(fair_share, math.ceil(MAX_SHARD_CELLS / width))
+        shards = math.ceil(rows / shard_rows)
+        tasks = max(MIN_TASKS, shards // SHARDS_PER_TASK)
+        return cls(shard_rows, tasks, max(1, shards // tasks))
 
 
 def group_id(keys: Sequence[str]) -> Column:
+    """A group's keys, of whatever types, as one text."""
     return as_json(f"struct({listed(keys)})") if keys else F.lit("{}")
 
 
@@ -63,134 +63,31 @@ def train_on_shards(
     ``previous`` is an earlier result from which training continues.
     """
     groups = _profiles(rows, keys, previous)
-    total, largest = only_row(groups.selectExpr("sum(_rows)", "max(_rows)"))
-    shard_rows = min(
-        max(math.ceil((total or 0) / parallelism(rows)), MIN_SHARD_ROWS),
-        math.ceil(MAX_SHARD_CELLS / learner.layout.design_width),
-    )
-    groups = groups.selectExpr("*", f"ceil(_rows / {shard_rows}) AS pieces")
-    shard_count = math.ceil((total or 0) / shard_rows)
-    tasks = max(parallelism(rows), shard_count // SHARDS_PER_TASK)
-    per_bundle = max(1, shard_count // tasks)
-    results = _shards(rows, groups, keys, learner, tasks, per_bundle)
-
-    if (largest or 0) > shard_rows:
-        results = materialize(results)
-        bundles = math.ceil(largest / shard_rows / per_bundle)
-        large = groups.where("pieces > 1").select(
-            group_id(keys).alias("group"),
-            "profile",
-            F.expr(f"ceil(pieces / {per_bundle}) AS bundles"),
-        )
-        few = not keys or large.count() <= FEW_GROUPS
-        training = (_FewGroups if few else _ManyGroups)(learner, large, bundles, tasks)
-        trained = training.run(
-            results.where("shard IS NOT NULL").select("group", "bundle", "shard")
-        )
-        small = results.where("shard IS NULL").select("group", "parameters")
-        results = trained.unionByName(small) if keys else trained
-
+    total, largest = (size or 0 for size in only_row(groups.selectExpr("sum(_rows)", "max(_rows)")))
+    sharding = _Sharding.of(total, learner.layout.design_width)
+    groups = groups.selectExpr("*", f"ceil(_rows / {sharding.shard_rows}) AS pieces")
+    results = _packed(rows, groups, keys, learner, sharding)
+    if largest > sharding.shard_rows:
+        packed, loop = materialize(results), _passes(groups, keys, learner, sharding, largest)
+        results = loop.run(packed.where("shard IS NOT NULL").select(*passes.SHARD_COLUMNS))
+        if keys:
+            results = results.unionByName(packed.where("shard IS NULL").select(results.columns))
     if keys:
         key = F.from_json("group", groups.selectExpr(*quoted(keys)).schema, EXACT_JSON)
         results = results.withColumn("group", key).select("group.*", "parameters")
     return materialize_per_group(results.selectExpr(*quoted(keys), "parameters"), keys)
 
 
-class _LargeGroups:
-    """The passes over groups that span several shards. Subclasses say where the states live."""
-
-    def __init__(self, learner: Learner, bundles: int, tasks: int) -> None:
-        self.learner, self.bundles, self.tasks = learner, bundles, tasks
-
-    def run(self, shards: DataFrame) -> DataFrame:
-        shards = self._placed(shards).persist()
-        try:
-            for turn in count(1):
-                if (trained := self._take_pass(shards)) is not None:
-                    return trained
-                if self.learner.annotates_shards and turn % PASSES_PER_ANNOTATION == 0:
-                    annotated = self._map(shards, _annotated, "group", "bundle", "shard")
-                    older, shards = shards, self._placed(materialize(annotated)).persist()
-                    older.unpersist()
-        finally:
-            shards.unpersist()
-
-    def _summaries(self, shards: DataFrame, per_group: int) -> DataFrame:
-        """This pass's summaries, added up until no group has more than ``per_group`` of them."""
-        summaries, left = self._map(shards, _summarized, "group", "bundle", "summary"), self.bundles
-        while left > per_group:
-            parents = summaries.withColumn("parent", F.expr(f"bundle div {FAN_IN}"))
-            summaries = parents.groupBy("group", "parent").applyInArrow(_added_up, summaries.schema)
-            left = math.ceil(left / FAN_IN)
-        return summaries
-
-    def _placed(self, shards: DataFrame) -> DataFrame:
-        return shards
-
-
-class _FewGroups(_LargeGroups):
-    """At most ``FEW_GROUPS`` states, held here and sent along with the tasks."""
-
-    def __init__(self, learner: Learner, groups: DataFrame, bundles: int, tasks: int) -> None:
-        super().__init__(learner, bundles, tasks)
-        self.states = {row.group: _start(learner, row.profile) for row in groups.collect()}
-
-    def _map(self, shards: DataFrame, work: Callable, *names: str) -> DataFrame:
-        active = {group: state for group, state in self.states.items() if not state.parameters}
-        return _map_records(shards, partial(work, self.learner, active), names)
-
-    def _take_pass(self, shards: DataFrame) -> DataFrame | None:
-        summaries = sorted(self._summaries(shards, FAN_IN // len(self.states)).collect())
-        for group, parts in groupby(summaries, itemgetter(0)):
-            self.learner.advance(self.states[group], sum(pickle.loads(p.summary) for p in parts))
-        if not all(state.parameters for state in self.states.values()):
-            return None
-        parameters = [json.dumps(state.parameters) for state in self.states.values()]
-        table = pa.table({"group": list(self.states), "parameters": parameters})
-        return shards.sparkSession.createDataFrame(table)
-
-
-class _ManyGroups(_LargeGroups):
-    """Any number of states, held in a table and joined to the shards where those lie."""
-
-    def __init__(self, learner: Learner, groups: DataFrame, bundles: int, tasks: int) -> None:
-        super().__init__(learner, bundles, tasks)
-        self.places = groups.selectExpr("group", "explode(sequence(0L, bundles - 1)) AS bundle")
-        self.states = materialize(
-            _map_records(groups, partial(_started, learner), ["group", "state"])
-        )
-        self.finished: list[DataFrame] = []
-
-    def _placed(self, shards: DataFrame) -> DataFrame:
-        return shards.repartition(self.tasks, "group", "bundle").sortWithinPartitions(
-            *shards.columns
-        )
-
-    def _map(self, shards: DataFrame, work: Callable, *names: str) -> DataFrame:
-        states = self.places.join(self.states, "group").hint("shuffle_hash")
-        return _map_records(
-            shards.join(states, ["group", "bundle"]), partial(work, self.learner, {}), names
-        )
-
-    def _take_pass(self, shards: DataFrame) -> DataFrame | None:
-        totals = self._summaries(shards, 1).join(self.states, "group")
-        names = ["group", "state", "parameters"]
-        advanced = materialize(_map_records(totals, partial(_advanced, self.learner), names))
-        self.finished.append(advanced.where("state IS NULL").select("group", "parameters"))
-        self.states = advanced.where("state IS NOT NULL").select("group", "state")
-        return reduce(DataFrame.unionByName, self.finished) if self.states.isEmpty() else None
-
-
 def _profiles(rows: DataFrame, keys: Sequence[str], previous: DataFrame | None) -> DataFrame:
+    """Each group's size, and the ``profile`` from which its learner starts."""
     scalars = [
         f"{FEATURES}.{field.name}"
         for field in rows.schema[FEATURES].dataType
         if isinstance(field.dataType, DoubleType)
     ]
     scaling = f"""struct(
-        {array(f"avg({value})" for value in scalars)} AS means,
-        {array(f"stddev({value})" for value in scalars)} AS sds,
-        avg({CLASS}) AS class_mean, coalesce(stddev({CLASS}), 0D) AS class_sd,
+        {array(map(stable_mean, scalars))} AS means, {array(map(stable_sd, scalars))} AS sds,
+        {stable_mean(CLASS)} AS class_mean, {stable_sd(CLASS)} AS class_sd,
         array(min({CLASS}), max({CLASS})) AS class_range)"""
     groups = rows.groupBy(*quoted(keys)).agg(*columns({"_rows": "count(*)", "_scaling": scaling}))
     profile = "_rows AS rows, _scaling AS scaling"
@@ -203,119 +100,43 @@ def _profiles(rows: DataFrame, keys: Sequence[str], previous: DataFrame | None)
     return materialize_per_group(profiles, keys)
 
 
-def _shards(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    learner: Learner,
-    tasks: int,
-    per_bundle: int,
+def _packed(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], learner: Learner, sharding: _Sharding
 ) -> DataFrame:
-    """A ``shard`` for each piece of a large group, and the ``parameters`` of each small one."""
-    pieces = groups.where("pieces > 1").selectExpr(*quoted(keys), "pieces AS _pieces")
-    group = group_id(keys).alias("group")
-    data = lookup(rows, pieces, keys).select(
+    """A ``shard`` for each piece of a large group, and the ``parameters`` of each small one.
+
+    The profile reaches a piece as one extra row, its heading, instead of riding on all its rows.
+    """
+    large = groups.where("pieces > 1").selectExpr(*quoted(keys), "pieces AS _pieces")
+    group, tasks = group_id(keys).alias("group"), sharding.tasks
+    data = lookup(rows, large, keys).select(
         group,
         F.xxhash64(ROW).alias("shuffled"),
         F.expr(f"pmod(xxhash64({ROW}), coalesce(_pieces, 1)) AS piece"),
         FEATURES,
         CLASS,
     )
-    headings = groups.select(
-        group, F.expr("explode(sequence(0L, pieces - 1)) AS piece"), "pieces", "profile"
-    )
+    each_piece = F.expr("explode(sequence(0L, pieces - 1)) AS piece")
+    headings = groups.select(group, each_piece, "pieces", "profile")
     placed = data.unionByName(headings, allowMissingColumns=True).selectExpr(
         "*",
-        f"piece div {per_bundle} AS bundle",
+        f"piece div {sharding.per_bundle} AS bundle",
         f"int((pmod(xxhash64(group), {tasks}) + bundle) % {tasks}) AS task",
     )
-    names = ["group", "bundle", "shard", "parameters"]
-    return (
-        placed.repartitionById(tasks, "task")
-        .groupBy("task", "group", "piece")
-        .applyInArrow(lambda table: _table([_packed(learner, table)], names), _schema(names))
+    names = [*passes.SHARD_COLUMNS, "parameters"]
+    pieces = placed.repartitionById(tasks, "task").groupBy("task", "group", "piece")
+    return pieces.applyInArrow(
+        lambda piece: records.as_table(records.pack_or_train(learner, piece), names),
+        passes.record_schema(names),
     )
 
 
-def _packed(learner: Learner, table: pa.Table) -> dict:
-    is_heading = table["profile"].is_valid()
-    (heading,) = table.filter(is_heading).to_pylist()
-    data = table.filter(table["profile"].is_null()).sort_by("shuffled")
-    x = learner.layout.matrix(data[FEATURES].combine_chunks())
-    shard = Shard(number=heading["piece"], x=x, y=data[CLASS].to_numpy())
-    if heading["pieces"] > 1:
-        return heading | {"shard": pickle.dumps(shard)}
-    state = _start(learner, heading["profile"])
-    while not state.parameters:
-        learner.advance(state, learner.summarize(state, shard))
-    return heading | {"parameters": json.dumps(state.parameters)}
-
-
-def _start(learner: Learner, profile_json: str) -> State:
-    profile = json.loads(profile_json)
-    return learner.start(profile | {"previous": json.loads(profile.get("previous", "null"))})
-
-
-def _started(learner: Learner, records: Records) -> Records:
-    for record in records:
-        yield record | {"state": pickle.dumps(_start(learner, record["profile"]))}
-
-
-def _bundles(states: dict[str, State], records: Records) -> Iterator[tuple[dict, State, Iterator]]:
-    """The place, state and shards of each bundle whose group is still in training."""
-    for (group, bundle, joined), alike in groupby(
-        records, lambda record: (record["group"], record["bundle"], record.get("state"))
-    ):
-        if state := pickle.loads(joined) if joined else states.get(group):
-            shards = (pickle.loads(record["shard"]) for record in alike)
-            yield {"group": group, "bundle": bundle}, state, shards
-
-
-def _summarized(learner: Learner, states: dict[str, State], records: Records) -> Records:
-    for place, state, shards in _bundles(states, records):
-        total = sum(learner.summarize(state, shard) for shard in shards)
-        yield place | {"summary": pickle.dumps(total)}
-
-
-def _annotated(learner: Learner, states: dict[str, State], records: Records) -> Records:
-    for place, state, shards in _bundles(states, records):
-        for shard in shards:
-            learner.annotate(state, shard)
-            yield place | {"shard": pickle.dumps(shard)}
-
-
-def _advanced(learner: Learner, records: Records) -> Records:
-    for record in records:
-        state = pickle.loads(record["state"])
-        learner.advance(state, pickle.loads(record["summary"]))
-        if state.parameters:
-            yield {"group": record["group"], "parameters": json.dumps(state.parameters)}
-        else:
-            yield {"group": record["group"], "state": pickle.dumps(state)}
-
-
-def _added_up(table):
-    parts = table.sort_by("bundle").to_pylist()
-    total = pickle.dumps(sum(pickle.loads(part["summary"]) for part in parts))
-    record = {"group": parts[0]["group"], "bundle": parts[0]["parent"], "summary": total}
-    return _table([record], list(record))
-
-
-def _map_records(
-    rows: DataFrame, work: Callable[[Records], Records], names: Sequence[str]
-) -> DataFrame:
-    """Map over rows that are few and large, such as shards and states."""
-
-    def over_batches(batches):
-        for result in work(record for batch in batches for record in batch.to_pylist()):
-            yield from _table([result], names).to_batches()
-
-    return rows.mapInArrow(over_batches, _schema(names))
-
-
-def _table(records: list[dict], names: Sequence[str]) -> pa.Table:
-    return pa.Table.from_pylist(records, pa.schema([(name, _TYPES[name]) for name in names]))
-
-
-def _schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} {'bigint' if name == 'bundle' else _TYPES[name]}" for name in names)
+def _passes(
+    groups: DataFrame, keys: Sequence[str], learner: Learner, sharding: _Sharding, largest: int
+) -> passes.Passes:
+    bundles = F.expr(f"ceil(pieces / {sharding.per_bundle}) AS bundles")
+    large = groups.where("pieces > 1").select(group_id(keys).alias("group"), "profile", bundles)
+    most_bundles = math.ceil(largest / sharding.shard_rows / sharding.per_bundle)
+    if keys and large.count() > passes.FEW_GROUPS:
+        return passes.ManyGroups(learner, most_bundles, large, sharding.tasks)
+    return passes.FewGroups(learner, most_bundles, large)

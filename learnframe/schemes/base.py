@@ -99,7 +99,10 @@ class Incremental(Resumable):
 
     @abstractmethod
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
-        """Predict each row from ``parts`` and the rows of its group that have a lower ``ROW``."""
+        """Predict each row from ``parts`` and the rows of its group that have a lower ``ROW``.
+
+        The header's own columns need not be returned.
+        """
 
 
 SCHEMES: Registry[Scheme] = Registry("scheme")

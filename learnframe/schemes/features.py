@@ -15,6 +15,7 @@ from learnframe.functions.sql import array, let, literal
 from learnframe.kernels.base import Layout
 from learnframe.operators.profiling import value_counts
 from learnframe.plans.lineage import only_row
+from learnframe.plans.moments import stable_mean, stable_sd
 from learnframe.plans.ordering import first_rows
 from learnframe.schemes.base import SCALAR_FIELDS
 
@@ -93,10 +94,7 @@ def column_names(header: Header, spell_out_values: bool) -> list[str]:
 
 def learn_scaling(rows: DataFrame, fields: Sequence[Field]) -> tuple[int, dict[str, list[float]]]:
     """The row count, and each field's mean and sample deviation (0 where there is none)."""
-    pairs = [
-        array(f"coalesce({measure}({field.number}), 0D)" for measure in ("avg", "stddev"))
-        for field in fields
-    ]
+    pairs = [array([stable_mean(field.number), stable_sd(field.number)]) for field in fields]
     count, *found = only_row(rows.selectExpr("count(*)", *pairs))
     return count, {field.name: pair for field, pair in zip(fields, found)}
 

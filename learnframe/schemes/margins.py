@@ -34,6 +34,7 @@ class _LogisticOptions(Scheme):
     name = "logistic_regression"
     kinds = CLASSIFIER
     ridge: float = 1e-4
+    scale_ridge: bool = False
     tolerance: float = 1e-8
     max_passes: int = 100
 
@@ -41,13 +42,17 @@ class _LogisticOptions(Scheme):
 @register_scheme
 @dataclass(frozen=True)
 class LogisticRegression(_LogisticOptions, MLlibScheme):
-    """A softmax over one linear score per label."""
+    """A softmax over one linear score per label.
+
+    ``scale_ridge`` weighs each penalty by the variance of its term. That makes training converge
+    in far fewer passes when there are many rare values or text terms.
+    """
 
     def estimator(self, header: Header) -> Estimator:
         return classification.LogisticRegression(
             family="multinomial",
             regParam=2 * self.ridge,
-            standardization=False,
+            standardization=self.scale_ridge,
             tol=self.tolerance,
             maxIter=self.max_passes,
         )
@@ -86,7 +91,7 @@ class SupportVectorMachine(ShardedScheme):
     max_passes: int = 100
 
     def learner(self, layout: Layout, labels: int) -> Learner:
-        return SupportVectorLearner(layout, labels, **self.options)
+        return SupportVectorLearner(layout, labels, **self.options, scale_ridge=False)
 
     def printer(self, coded: Header) -> Callable[[Parameters], str]:
         return _weights_printer(coded)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from learnframe.errors import InputError
 from learnframe.fields import ROW, FieldType, Header
 from learnframe.functions.sql import array, quoted
-from learnframe.plans.lineage import cached, parallelism
+from learnframe.plans.lineage import cached
+from learnframe.plans.shards import MIN_TASKS
 from learnframe.schemes.base import PREDICTION, SCALAR_FIELDS, Parts, Scheme
 from learnframe.schemes.each_group import EachGroup
 from learnframe.schemes.features import (
@@ -77,13 +78,13 @@ def training_vectors(rows: DataFrame, coded: Header) -> Iterator[tuple[DataFrame
     """Cached ``VECTOR`` and ``LABEL`` columns, and the scaling that they were made with.
 
     MLlib seeds its draws per partition, so the rows are placed and ordered by their identity.
-    Results then depend neither on the files nor on which tasks had to be run again.
+    Results then depend on neither the files, the cluster nor the tasks that had to be run again.
     """
     count, scaling = learn_scaling(rows, [field for field in coded.predictors if field.is_number])
     if not count:
         raise InputError("there are no rows to learn from")
     labels = {"ml_attr": {"type": "nominal", "num_vals": len(coded.labels)}} if coded.labels else {}
-    tasks = max(parallelism(rows), count // ROWS_PER_TASK)
+    tasks = max(MIN_TASKS, count // ROWS_PER_TASK)
     vectors = (
         rows.repartition(tasks, ROW)
         .sortWithinPartitions(ROW)

@@ -1,13 +1,11 @@
 """Naive Bayes over numbers (Gaussian) and nominal values (add-one counts) together.
 
-The model is one table of statistics with a row per group, ``class_label``, ``field_name`` and
-``field_value``. Statistics merge exactly, which gives updates without the old rows, all folds of a
-cross-validation in one pass, and test-then-train evaluation in parallel.
+The model is one table of statistics that merge exactly. That gives updates without the old rows,
+all folds of a cross-validation in one pass, and test-then-train evaluation in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,26 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from learnframe.errors import ModelError
-from learnframe.fields import ROW, Field, FieldType, Header
-from learnframe.functions.arrays import indexes
+from learnframe.fields import ROW, FieldType, Header
 from learnframe.functions.probability import with_softmax
-from learnframe.functions.sql import (
-    add,
-    aliased,
-    array,
-    columns,
-    let,
-    listed,
-    literal,
-    over,
-    quoted,
-    texts,
-)
+from learnframe.functions.sql import add, aliased, columns, listed, literal, over, quoted, texts
 from learnframe.kernels.in_turn import posteriors_in_turn
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import materialize, materialize_per_group
-from learnframe.plans.moments import pool, pooled, with_pivots
-from learnframe.plans.ordering import BEFORE_THIS_ROW, SLICE, Slices
+from learnframe.plans.lineage import materialize
+from learnframe.plans.moments import pool
+from learnframe.plans.ordering import SLICE, Slices
 from learnframe.plans.projections import with_long_expressions
 from learnframe.schemes.base import (
     CLASSIFIER,
@@ -44,10 +30,9 @@ from learnframe.schemes.base import (
     for_other_folds,
     register_scheme,
 )
+from learnframe.schemes.bayes_statistics import ENTRY, Cells, statistics_of, with_open_domain
 from learnframe.schemes.features import class_number, feature_struct, layout_of
 
-ENTRY = ("class_label", "field_name", "field_value")
-
 
 @register_scheme
 @dataclass(frozen=True)
@@ -60,18 +45,18 @@ class NaiveBayes(Incremental):
     min_sd: float = 0.001
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        return {"statistics": materialize(_statistics(rows, header, header.keys))}
+        return {"statistics": materialize(statistics_of(rows, header, header.keys))}
 
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        both = parts["statistics"].unionByName(_statistics(rows, header, header.keys))
+        both = parts["statistics"].unionByName(statistics_of(rows, header, header.keys))
         return {"statistics": materialize(pool(both, [*header.keys, *ENTRY]))}
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        shared = for_other_folds(_statistics(rows, header, header.keys), folds)
+        shared = for_other_folds(statistics_of(rows, header, header.keys), folds)
         return {"statistics": materialize(pool(shared, [*header.keys, *ENTRY]))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        cells, keys = _Cells(header, self._sd), header.keys
+        cells, keys = Cells(header, self._sd), header.keys
         joined = lookup(rows, cells.gather(parts["statistics"], keys), keys)
         factors = [cells.log_priors()]
         for number, field in enumerate(header.predictors):
@@ -80,28 +65,28 @@ class NaiveBayes(Incremental):
             elif field.domain is not None:
                 factors.append(cells.log_shares(field))
             else:
-                joined, shares = _with_open_domain(joined, parts["statistics"], header, number)
+                joined, shares = with_open_domain(joined, parts["statistics"], header, number)
                 factors.append(shares)
         scores = {
             f"_total{k}": add(f"coalesce({factor}, 0D)" for factor in of_label)
             for k, of_label in enumerate(zip(*factors))
         }
-        scored = with_softmax(
-            with_long_expressions(joined, scores, "_cells"), list(scores), PREDICTION
-        )
+        summed = with_long_expressions(joined, scores, "_cells")
+        scored = with_softmax(summed, list(scores), PREDICTION)
         return scored.selectExpr(*quoted(rows.columns), PREDICTION)
 
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
         """All slices run at once, each starting from the statistics of what came before it."""
         if any(field.domain is None for field in header.of_type(FieldType.NOMINAL)):
             raise ModelError("learning row by row needs the domains of all nominal predictors")
-        cells, slices = _Cells(header, self._sd), Slices.of(rows, header.keys, [ROW])
+        cells, slices = Cells(header, self._sd), Slices.of(rows, header.keys, [ROW])
         base = parts and cells.gather(parts["statistics"], header.keys)
         by = {f"_key{k}": name for k, name in enumerate(quoted([*header.keys, SLICE]))}
+        carried = rows.drop(*header.names)
         runs = slices.rows.selectExpr(
             *aliased(by),
             ROW,
-            f"struct({listed(rows.columns)}) AS _carried",
+            f"struct({listed(carried.columns)}) AS _carried",
             f"{feature_struct(header)} AS _features",
             f"{class_number(header)} AS _class",
             "cast(NULL AS array<double>) AS _start",
@@ -113,9 +98,7 @@ class NaiveBayes(Incremental):
             runs = runs.unionByName(table.selectExpr(*aliased(by), flat), allowMissingColumns=True)
 
         options = (list(by), layout_of(header), len(header.labels), self.min_sd)
-        schema = (
-            StructType().add("_carried", rows.schema).add("_posterior", ArrayType(DoubleType()))
-        )
+        schema = StructType([runs.schema["_carried"]]).add("_posterior", ArrayType(DoubleType()))
         return (
             runs.repartition(*by)
             .sortWithinPartitions(*by, ROW)
@@ -136,7 +119,7 @@ class NaiveBayes(Incremental):
 
     def parameters(self, parts: Parts, header: Header) -> DataFrame:
         """:meth:`summary` for all declared entries, seen or not, with each count's probability."""
-        cells, keys = _Cells(header, self._sd), header.keys
+        cells, keys = Cells(header, self._sd), header.keys
         complete = (
             cells.gather(parts["statistics"], keys)
             .selectExpr(*quoted(keys), "posexplode(_cells) AS (_slot, _cell)")
@@ -176,124 +159,3 @@ class IncrementalNaiveBayes(NaiveBayes):
     """The same model, under the name by which streaming and test-then-train jobs know it."""
 
     name = "naive_bayes_incremental"
-
-
-class _Cells:
-    """A group's statistics for the entries that the header declares, as one array ``_cells``."""
-
-    def __init__(self, header: Header, sd: str) -> None:
-        self.header, self._sd = header, sd
-        per_label = [(header.target.name, "")]
-        for field in header.predictors:
-            per_label += [(field.name, value) for value in field.values or [""]]
-        slots = [(label, *entry) for label in header.labels for entry in per_label]
-        self.slots = {slot: number for number, slot in enumerate(slots)}
-        entry_type = ", ".join(f"{name}: string" for name in ENTRY)
-        listing = array(f"struct({', '.join(map(literal, slot))})" for slot in slots)
-        self.entries = f"cast({listing} AS array<struct<{entry_type}>>)"
-
-    def gather(self, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return materialize_per_group(self._gathered(self._numbered(statistics), keys), keys)
-
-    def before_each_slice(self, slices: Slices, base: DataFrame | None) -> DataFrame:
-        """For each slice, the cells of the base model and all earlier slices of its group."""
-        keys = [*slices.by, SLICE]
-        cells = self._gathered(
-            self._numbered(_statistics(slices.cut_rows, self.header, keys)), keys
-        )
-        if base:
-            cells = cells.unionByName(base.selectExpr("*", f"-1 AS {SLICE}"))
-        long = cells.selectExpr(*quoted(keys), "posexplode(_cells) AS (_slot, _cell)").selectExpr(
-            *quoted(keys),
-            "_slot",
-            "_cell.n",
-            "if(_cell.n > 0, _cell.mean, NULL) AS mean",
-            "_cell.scatter",
-        )
-        earlier = pooled(["mean"], slices.across(BEFORE_THIS_ROW, ["_slot"]))
-        carried = with_pivots(long, [*slices.by, "_slot"], ["mean"]).select(
-            *quoted(keys), "_slot", *columns(earlier)
-        )
-        return self._gathered(carried.where(f"{SLICE} >= 0"), keys)
-
-    def log_priors(self) -> list[str]:
-        return [f"ln({cell}.n + 1)" for cell in self._per_label(self.header.target)]
-
-    def log_densities(self, field: Field) -> list[str]:
-        cells = self._per_label(field)
-        usable = " AND ".join(f"{cell}.n > 1" for cell in cells)
-        standard = [f"(({field.number} - {cell}.mean) / {cell}.sd)" for cell in cells]
-        return [
-            f"if({usable}, -0.5D * {z} * {z} - {cell}.log_sd, NULL)"
-            for z, cell in zip(standard, cells)
-        ]
-
-    def log_shares(self, field: Field) -> list[str]:
-        shares = []
-        for label in self.header.labels:
-            slots = [self.slots[label, field.name, value] for value in field.values or [""]]
-            matches = f"get(_cells, {slots[0]} + {field.place_in(field.values)}).n + 1"
-            shares.append(f"ln(({matches}) / {add(f'_cells[{slot}].n + 1' for slot in slots)})")
-        return shares
-
-    def _per_label(self, field: Field) -> list[str]:
-        return [f"_cells[{self.slots[label, field.name, '']}]" for label in self.header.labels]
-
-    def _numbered(self, statistics: DataFrame) -> DataFrame:
-        slot = f"int(array_position({self.entries}, struct({', '.join(ENTRY)}))) - 1 AS _slot"
-        return statistics.selectExpr("*", slot).where("_slot >= 0")
-
-    def _gathered(self, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-        numbers = f"struct(n, mean, scatter, {self._sd} AS sd, ln({self._sd}) AS log_sd)"
-        cell = f"if(n > 0, struct(_slot, {numbers}), NULL)"
-        empty = "struct(0L AS n, 0D AS mean, 0D AS scatter, NULL AS sd, NULL AS log_sd)"
-        filled = f"transform({indexes(len(self.slots))}, _at -> coalesce(_found[_at], {empty}))"
-        cells = let("_found", f"map_from_entries(collect_list({cell}))", filled)
-        return numbered.groupBy(*quoted(keys)).agg(F.expr(f"{cells} AS _cells"))
-
-
-def _statistics(rows: DataFrame, header: Header, keys: Sequence[str]) -> DataFrame:
-    """The class counts as a field whose only value is ''. Counted entries have mean 0."""
-    entries = ["struct(0 AS _field_no, '' AS field_value, 0D AS _value)"]
-    for number, field in enumerate(header.predictors, 1):
-        value, quantity = (field.column, "0D") if field.is_nominal else ("''", field.number)
-        entries.append(
-            f"struct({number} AS _field_no, {value} AS field_value, {quantity} AS _value)"
-        )
-    moments = {"n": "count(*)", "mean": "avg(_value)", "scatter": "regr_sxx(_value, _value)"}
-    names = [header.target.name, *(field.name for field in header.predictors)]
-    return (
-        rows.where(f"{header.target.column} IS NOT NULL")
-        .selectExpr("*", f"{header.target.place_in(header.labels)} AS _label_no")
-        .selectExpr(*quoted(keys), "_label_no", f"inline({array(entries)})")
-        .where("field_value IS NOT NULL AND _value IS NOT NULL")
-        .groupBy(*quoted(keys), "_label_no", "_field_no", "field_value")
-        .agg(*columns(moments))
-        .selectExpr(
-            *quoted(keys),
-            f"{texts(header.labels)}[_label_no] AS class_label",
-            f"{literal(names)}[_field_no] AS field_name",
-            "field_value",
-            *moments,
-        )
-    )
-
-
-def _with_open_domain(
-    rows: DataFrame, statistics: DataFrame, header: Header, number: int
-) -> tuple[DataFrame, list[str]]:
-    """Join the counts of a predictor that may have as many values as rows, and give its factors."""
-    field, keys, labels = header.predictors[number], header.keys, range(len(header.labels))
-    matches, totals = f"_matches{number}", f"_totals{number}"
-    smoothed = array(
-        f"sum(if(class_label = {literal(label)}, n, 0)) + 1" for label in header.labels
-    )
-    per_value = materialize(
-        statistics.where(f"field_name = {literal(field.name)}")
-        .groupBy(*quoted(keys), F.col("field_value").alias(field.name))
-        .agg(*columns({matches: smoothed}))
-    )
-    sums = {totals: array(f"sum({matches}[{k}])" for k in labels)}
-    per_group = materialize_per_group(per_value.groupBy(*quoted(keys)).agg(*columns(sums)), keys)
-    joined = lookup(lookup(rows, per_group, keys), per_value, [*keys, field.name])
-    return joined, [f"ln({matches}[{k}] / {totals}[{k}])" for k in labels]

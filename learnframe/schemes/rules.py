@@ -1,4 +1,4 @@
-"""Association rules, derived from the frequent item sets that MLlib's FP-growth finds.
+"""Association rules, derived from frequent item sets.
 
 The table ``rules`` has ``premise``, ``consequence``, ``support`` (a count), ``confidence``,
 ``lift``, ``leverage`` and ``conviction``. Thresholds are compared in exact arithmetic.
@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnframe.errors import ModelError, SettingsError
-from learnframe.fields import ROW, FieldType, Header, Kind
-from learnframe.functions.sql import aliased, array, literal
+from learnframe.fields import ROW, FieldType, Header, Kind, nominal
+from learnframe.functions.sql import aliased, array, literal, quoted
+from learnframe.operators.profiling import value_counts
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import cached, materialize, parallelism
+from learnframe.plans.lineage import cached, collect_at_most, materialize, only_row, parallelism
 from learnframe.schemes.base import Parts, Scheme, register_scheme
 
 RULES_IN_TEXT = 20
+# A wider table has too many subsets per row to count them all, and is left to FP-growth.
+MAX_FIELDS_TO_COUNT = 6
 # Items of a table start with their field's number, so that they sort in field order.
 _ORDER_DIGITS = 5
 
@@ -58,12 +61,14 @@ class _Associator(Scheme):
     def _min_count(self, baskets: int) -> int:
         return max(math.ceil(Fraction(str(self.min_support)) * baskets), 1)
 
-    def _item_sets(self, baskets: DataFrame, total: int) -> DataFrame:
-        """Sorted ``items`` with their count ``freq``. ``baskets`` may leave out empty baskets."""
+    def _grown_item_sets(self, baskets: DataFrame) -> tuple[DataFrame, int]:
+        """The frequent sets as sorted ``items`` with their count ``freq``, and the basket count."""
         with cached(baskets) as kept:
-            share = (self._min_count(total) - 0.5) / max(kept.count(), self._min_count(total))
+            total = kept.count()
+            share = (self._min_count(total) - 0.5) / max(total, 1)
             growth = FPGrowth(minSupport=share, numPartitions=parallelism(baskets)).fit(kept)
-            return materialize(growth.freqItemsets.selectExpr("sort_array(items) AS items", "freq"))
+            item_sets = growth.freqItemsets.selectExpr("sort_array(items) AS items", "freq")
+            return materialize(item_sets), total
 
     def _rules(self, splits: DataFrame, item_sets: DataFrame, total: int, spelled: str) -> Parts:
         """Measure each division of an item set into ``premise`` and ``consequence``."""
@@ -97,14 +102,14 @@ class BasketRules(_Associator):
         if len(header.predictors) != 1:
             raise SettingsError("basket rules need exactly one nominal predictor, the item")
         item = header.predictors[0].column
-        lines = materialize(rows.selectExpr(ROW, f"{item} AS item").dropna().distinct())
-        total = lines.select(ROW).distinct().count()
-        # Only frequent items are gathered. That bounds even the largest basket by the mean
-        # basket size over the minimum support.
-        common = lines.groupBy("item").count().where(f"count >= {self._min_count(total)}")
-        frequent = lookup(lines, materialize(common.select("item")), ["item"], "inner")
-        baskets = frequent.groupBy(ROW).agg(F.collect_list("item").alias("items")).drop(ROW)
-        item_sets = self._item_sets(baskets, total)
+        lines = rows.selectExpr(ROW, f"{item} AS item").dropna()
+        # Only items that may be frequent are gathered, which bounds even the largest basket. Half
+        # the estimate is safely below the true number of baskets, so no frequent item is lost.
+        at_least = only_row(lines.selectExpr(f"approx_count_distinct({ROW}) div 2"))[0]
+        common = lines.groupBy("item").count().where(f"count >= {self._min_count(at_least)}")
+        marked = lookup(lines, materialize(common), ["item"])
+        gathered = F.expr("collect_set(if(count > 0, item, NULL)) AS items")
+        item_sets, total = self._grown_item_sets(marked.groupBy(ROW).agg(gathered).drop(ROW))
         return self._rules(_all_splits(item_sets), item_sets, total, "_item")
 
 
@@ -116,18 +121,37 @@ class TableRules(_Associator):
     name = "table_rules"
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        items = array(
-            f"concat({literal(f'{number:0{_ORDER_DIGITS}}{field.name}=')}, {field.column})"
-            for number, field in enumerate(header.fields)
-        )
-        total = rows.count()
-        item_sets = self._item_sets(rows.selectExpr(f"array_compact({items}) AS items"), total)
+        prefixes = [f"{k:0{_ORDER_DIGITS}}{field.name}=" for k, field in enumerate(header.fields)]
+        items = array(f"concat({literal(p)}, {f.column})" for p, f in zip(prefixes, header.fields))
+        basket = f"array_compact({items}) AS items"
+        if len(header.fields) <= MAX_FIELDS_TO_COUNT:
+            item_sets, total = self._counted_item_sets(rows, header, basket)
+        else:
+            item_sets, total = self._grown_item_sets(rows.selectExpr(basket))
         spelled = f"substring(_item, {_ORDER_DIGITS + 1})"
         return self._rules(self._splits(item_sets, header), item_sets, total, spelled)
 
     def _splits(self, item_sets: DataFrame, header: Header) -> DataFrame:
         return _all_splits(item_sets)
 
+    def _counted_item_sets(
+        self, rows: DataFrame, header: Header, basket: str
+    ) -> tuple[DataFrame, int]:
+        """Without rare values few different rows remain, and all their subsets are counted."""
+        total, names = rows.count(), [field.name for field in header.fields]
+        common = value_counts(rows, names).where(f"n >= {self._min_count(total)}")
+        found = collect_at_most(common, math.ceil(len(names) / self.min_support), "frequent values")
+        pruned = header.with_changed(
+            nominal(name, [row.field_value for row in found if row.field_name == name])
+            for name in names
+        )
+        alike = pruned.typed(rows).groupBy(*quoted(names)).agg(F.expr("count(*) AS _rows"))
+        subsets = _choices(alike.selectExpr("_rows", basket), whole_too=True)
+        counted = subsets.groupBy(F.expr(_chosen(1)).alias("items")).agg(
+            F.expr("sum(_rows) AS freq")
+        )
+        return materialize(counted.where(f"freq >= {self._min_count(total)}")), total
+
 
 @register_scheme
 @dataclass(frozen=True)
@@ -153,13 +177,19 @@ class ClassRules(TableRules):
 
 
 def _all_splits(item_sets: DataFrame) -> DataFrame:
-    """Every division into two non-empty parts; the bits of ``choice`` pick the premise."""
-    return (
-        item_sets.where("size(items) > 1")
-        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(items)) - 2)) AS choice")
-        .selectExpr(
-            "freq",
-            "filter(items, (_item, _place) -> bit_get(choice, _place) = 1) AS premise",
-            "filter(items, (_item, _place) -> bit_get(choice, _place) = 0) AS consequence",
-        )
+    """Every division of each set into two non-empty parts."""
+    return _choices(item_sets, whole_too=False).selectExpr(
+        "freq", f"{_chosen(1)} AS premise", f"{_chosen(0)} AS consequence"
     )
+
+
+def _choices(item_sets: DataFrame, whole_too: bool) -> DataFrame:
+    """A row per non-empty subset of ``items``, given by the bits of ``choice``."""
+    last = f"shiftleft(1L, size(items)) - {1 if whole_too else 2}"
+    return item_sets.where(f"{last} > 0").selectExpr(
+        "*", f"explode(sequence(1L, {last})) AS choice"
+    )
+
+
+def _chosen(bit: int) -> str:
+    return f"filter(items, (_item, _place) -> bit_get(choice, _place) = {bit})"

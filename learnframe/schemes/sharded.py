@@ -13,10 +13,11 @@ from learnframe.fields import ROW, Field, FieldType, Header
 from learnframe.functions.sql import quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.folds import FoldsLearner
+from learnframe.kernels.records import CLASS, FEATURES
 from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import materialize_per_group
-from learnframe.plans.shards import CLASS, FEATURES, train_on_shards
+from learnframe.plans.shards import train_on_shards
 from learnframe.schemes.base import (
     DETAIL,
     FOLD,

@@ -72,8 +72,8 @@ def prequential_stream(
             ],
         )
         start = replace(before, groups=after.groups) if before else after
-        judged = judge(start.predict_in_turn(rows, ROW, afresh=before is None), after)
-        blocks = measure(judged, counts, ["block_no"])
+        predicted = start.predict_in_turn(rows, ROW, afresh=not before, keep_predictors=False)
+        blocks = measure(judge(predicted, after), counts, ["block_no"])
         if "blocks" in state:
             sums = {name: f"sum({name})" for name in _COUNTS}
             blocks = measure(blocks.unionByName(state["blocks"]), sums, ["block_no"])

@@ -80,6 +80,13 @@ def test_two_targets_with_an_overlay_are_recovered_exactly(spark):
     assert max(map(max, forecasters.table.first().step_sds)) < 1e-9
 
 
+def test_a_given_offset_places_a_short_history_without_times(spark):
+    rows = lines(spark, {"s": 2.0})
+    forecasters = fit_forecasters(rows, replace(LAYOUT, time=None), lags=0)
+    made = forecast(forecasters, rows.limit(1), time_offset=10).first()
+    assert (made.time_index, made.y) == (41, pytest.approx(80))
+
+
 def test_a_refused_series_keeps_its_older_forecaster(spark, tmp_path):
     folder = str(tmp_path)
     rebuild(lines(spark, {"kept": 1.0, "renewed": 1.0}), LAYOUT, folder, lags=0)

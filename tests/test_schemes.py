@@ -23,7 +23,7 @@ from learnframe import (
     score,
 )
 from learnframe.operators.filters import RemoveUseless, Resample, VectorizeText
-from learnframe.plans import shards
+from learnframe.plans import passes
 from learnframe.sources.model_store import pack_model, unpack_model
 from tests.helpers import assert_same_rows, grouped, rows_of
 
@@ -105,7 +105,7 @@ def test_states_in_a_table_and_models_by_shuffle_change_nothing(request, rows, m
     training = rows.where("site != 'single'")
     expected = rows_of(score(rows, fit(scheme, training, header, "id")))
     for name, value in {"FEW_GROUPS": 0, "FAN_IN": 2, "PASSES_PER_ANNOTATION": 2}.items():
-        monkeypatch.setattr(shards, name, value)
+        monkeypatch.setattr(passes, name, value)
     request.getfixturevalue("no_broadcast")
     assert_same_rows(rows_of(score(rows, fit(scheme, training, header, "id"))), expected)
     assert grouped(expected, "site")["single"][0]["level_predicted"] is None
@@ -214,7 +214,9 @@ def test_saved_clusterers_score_raw_rows(spark, rows, scheme, tmp_path):
     assert model.ignored_fields == ("id", "site")
 
 
-def test_table_rules_join_values_of_any_fields(rows):
+@pytest.mark.parametrize("counted_up_to", [0, 6], ids=["grown", "counted"])
+def test_table_rules_join_values_of_any_fields(rows, counted_up_to, monkeypatch):
+    monkeypatch.setattr(schemes.rules, "MAX_FIELDS_TO_COUNT", counted_up_to)
     header = Header([nominal("note"), nominal("sign")])
     rules = fit(schemes.TableRules(min_support=0.3), rows, header).parts["rules"]
     assert ("sign=plus", "note=some PLUS text", 1.0) in rules.select(

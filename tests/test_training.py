@@ -36,6 +36,11 @@ def bayes(**options) -> TrainingSettings:
     return TrainingSettings("naive_bayes", **{"row_key": "row_id", **options})
 
 
+def with_inputs(result, cases):
+    inputs = cases.select("row_id", "channel", *MEASURES)
+    return result.predictions().join(inputs, "row_id").orderBy("row_id")
+
+
 @pytest.mark.parametrize(
     "options, complaint",
     [
@@ -106,7 +111,9 @@ def test_no_training_rows_give_equal_priors_and_no_test_rows_give_nulls(cases):
 
 def test_a_fold_is_filled_with_the_means_of_the_other_folds(tables, cases):
     settings = TrainingSettings("linear_regression", "cross_validation", "row_id", folds=3)
-    folds = grouped(rows_of(train(cases, AMOUNT_FROM_MEASURES, settings).predictions()), "fold")
+    folds = grouped(
+        rows_of(with_inputs(train(cases, AMOUNT_FROM_MEASURES, settings), cases)), "fold"
+    )
     assert sum(map(len, folds.values())) == len(having(tables["train_rows"], "amount"))
     for fold, rows in folds.items():
         others = [row for other in folds if other != fold for row in folds[other]]
@@ -116,7 +123,7 @@ def test_a_fold_is_filled_with_the_means_of_the_other_folds(tables, cases):
 
 def test_folds_that_share_their_shards_equal_separate_fits(cases):
     settings = TrainingSettings("logistic_regression", "cross_validation", "row_id", folds=2)
-    predicted = train(cases, GRADE_FROM_MEASURES, settings).predictions().orderBy("row_id")
+    predicted = with_inputs(train(cases, GRADE_FROM_MEASURES, settings), cases)
     rows = predicted.select("row_id", "fold", *GRADE_FROM_MEASURES.names)
     others = rows.withColumn("fold", 1 - rows.fold)
     separate = fit(settings.scheme, others, GRADE_FROM_MEASURES.keyed_by("fold"), "row_id")
@@ -131,7 +138,7 @@ def test_test_then_train_goes_on_from_saved_strata(tables, cases, tmp_path):
         new, GRADE_FROM_MEASURES, bayes(evaluation="prequential", resume_from=str(tmp_path))
     )
     earlier = strata(graded(rows_of(old)))
-    for stratum, rows in strata(rows_of(result.predictions().orderBy("row_id"))).items():
+    for stratum, rows in strata(rows_of(with_inputs(result, cases))).items():
         expected = Bayes(earlier.get(stratum, ())).in_turn(rows)
         assert np.allclose(matrix(rows, SHARES), expected, atol=1e-7)
 
