@@ -47,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, evaluate and save as a settings file says."""
-    rows, options = _input(spark, args), args.settings
+    rows = _input(spark, args)
+    options = args.settings
     header = _declared_header(options, rows)
     test = args.test and read_rows(spark, args.test, args.schema)
     return train(rows, header, TrainingSettings.from_dict(options), test).report()
@@ -55,7 +56,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a saved model's predictions to the input."""
-    rows, model = _input(spark, args), load_model(spark, args.model, args.name)
+    rows = _input(spark, args)
+    model = load_model(spark, args.model, args.name)
     if args.name_field:
         return score_by_name(rows, model, args.name_field, args.default_name, args.probabilities)
     if args.learn_in_order_of:
@@ -90,8 +92,10 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Feed the input into a flow and return one step's output."""
-    rows, options = _input(spark, args), args.settings
-    steps, header = options.pop("steps"), _declared_header(options, rows)
+    rows = _input(spark, args)
+    options = args.settings
+    steps = options.pop("steps")
+    header = _declared_header(options, rows)
     feed = construct(Feed, {"rows": rows, "header": header, **options}, "a flow")
     flow = Flow(steps, {args.into or steps[0]["name"]: feed})
     return flow.output(args.out_of or steps[-1]["name"], args.kind)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from learnframe.errors import ModelError
-from learnframe.forecasting.forecasters import NUMBER, Forecasters, lag_columns
+from learnframe.forecasting.forecasters import NUMBER, Forecasters, clock_index, lag_columns
 from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, order_violations
 from learnframe.functions.sql import aliased, all_known, array, columns, quoted
 from learnframe.plans.joins import lookup, side_by_side, upsert
@@ -32,39 +32,23 @@ def fit_forecasters(
     Bounds up to the horizon ``error_steps`` come from the errors measured at each horizon; further
     ones grow with the root of the horizon.
     """
-    keys, targets = layout.series, layout.target_columns
-    remembered, depth = (
-        [*targets, *layout.overlay_columns, TIME],
-        max(lags + error_steps - 1, lags, 1),
-    )
+    keys = layout.series
+    remembered = [*layout.target_columns, *layout.overlay_columns, TIME]
+    depth = max(lags + error_steps - 1, lags, 1)
     lagged = materialize(with_lags(layout.history(rows), keys, ORDER, remembered, depth, NUMBER))
     timing = _timing(lagged, layout).where(f"trained_rows >= {min_rows}")
     usable = lagged.where(f"{NUMBER} > {lags}")
     if by_clock:
         timing = materialize_per_group(timing, keys)
-    clock = Forecasters(layout if by_clock else replace(layout, time=None), lags, timing)
-    inputs = [
-        f"double({clock.time_index(TIME, NUMBER)})",
-        *lag_columns(layout, lags),
-        *layout.overlay_columns,
-    ]
-    cells = pair_moments(
-        lookup(usable, timing, keys) if by_clock else usable, keys, [*inputs, *targets]
-    )
-    fits = least_squares(cells, keys, len(inputs), len(targets))
-    coefficients = fits.where(f"rank = {len(inputs)}").selectExpr(
-        *quoted(keys),
-        "intercepts",
-        "weights",
-        f"transform(residuals, _sum -> sqrt(try_divide(_sum, n - {len(inputs) + 1}))) AS error_sds",
-        "cast(NULL AS array<array<double>>) AS step_sds",
-    )
+        coefficients = _coefficients(lookup(usable, timing, keys), layout, lags, clock_index(TIME))
+    else:
+        coefficients = _coefficients(usable, layout, lags, NUMBER)
     table = materialize_per_group(side_by_side(coefficients, timing, keys, "inner"), keys)
     if error_steps:
-        measured = _step_errors(replace(clock, table=table), usable, error_steps)
-        table = materialize_per_group(
-            side_by_side(table.drop("step_sds"), measured, keys, "left"), keys
-        )
+        as_fitted = Forecasters(layout if by_clock else replace(layout, time=None), lags, table)
+        measured = _step_errors(as_fitted, usable, error_steps)
+        with_errors = side_by_side(table.drop("step_sds"), measured, keys, "left")
+        table = materialize_per_group(with_errors, keys)
     return Forecasters(layout, lags, table)
 
 
@@ -76,7 +60,8 @@ def rebuild(
     Returns each series' history length ``n`` and ``status`` ('ok', 'unordered' or 'unfit'), and
     the new forecasters. The other series keep the forecaster that the folder holds.
     """
-    spark, keys = rows.sparkSession, layout.series
+    spark = rows.sparkSession
+    keys = layout.series
     older = Snapshots(spark, folder).latest() and Forecasters.load(spark, folder)
     if older and (older.layout, older.lags) != (layout, lags):
         raise ModelError(f"{folder} holds forecasters of another form")
@@ -92,13 +77,28 @@ def rebuild(
     return judged.selectExpr(*quoted(keys), "status", "n"), replace(fitted, table=accepted)
 
 
+def _coefficients(lagged: DataFrame, layout: SeriesLayout, lags: int, index: str) -> DataFrame:
+    inputs = [f"double({index})", *lag_columns(layout, lags), *layout.overlay_columns]
+    cells = pair_moments(lagged, layout.series, [*inputs, *layout.target_columns])
+    fits = least_squares(cells, layout.series, len(inputs), len(layout.targets))
+    return fits.where(f"rank = {len(inputs)}").selectExpr(
+        *quoted(layout.series),
+        "intercepts",
+        "weights",
+        f"transform(residuals, _sum -> sqrt(try_divide(_sum, n - {len(inputs) + 1}))) AS error_sds",
+        "cast(NULL AS array<array<double>>) AS step_sds",
+    )
+
+
 def _step_errors(forecasters: Forecasters, lagged: DataFrame, steps: int) -> DataFrame:
     """Each series' ``step_sds``, with every point of its history as the origin of a forecast.
 
     A row works out the origin that lies ``steps`` rows back. The last row also does the nearer
     ones, whose further horizons lie beyond the history.
     """
-    layout, lags, keys = forecasters.layout, forecasters.lags, quoted(forecasters.layout.series)
+    layout = forecasters.layout
+    lags = forecasters.lags
+    keys = quoted(forecasters.layout.series)
     reaches = f"sequence(if({NUMBER} = trained_rows, 1, {steps}), {steps})"
     rows = (
         lookup(lagged, forecasters.table, layout.series, "inner")
@@ -110,13 +110,15 @@ def _step_errors(forecasters: Forecasters, lagged: DataFrame, steps: int) -> Dat
         earlier = [column, *(lag_name(column, distance) for distance in range(1, lags + steps))]
         return f"get({array(earlier)}, _reach - ({step}))"
 
-    path, errors = [at(y, -lag) for lag in range(lags) for y in layout.target_columns], []
+    path = [at(y, -lag) for lag in range(lags) for y in layout.target_columns]
+    errors = []
     for step in range(1, steps + 1):
         index = forecasters.time_index(at(TIME, step), f"({NUMBER} - _reach + {step})")
         drive = forecasters.drive(index, [at(x, step) for x in layout.overlay_columns])
         names = [f"{y}_step{step}" for y in layout.target_columns]
         made = dict(zip(names, forecasters.step(drive, path[: forecasters.memory])))
-        rows, path = rows.selectExpr("*", *aliased(made)), names + path
+        rows = rows.selectExpr("*", *aliased(made))
+        path = names + path
         errors.append([f"{at(y, step)} - {name}" for y, name in zip(layout.target_columns, names)])
     spreads = array(array(f"stddev({error})" for error in of_step) for of_step in errors)
     return rows.groupBy(*keys).agg(*columns({"step_sds": spreads}))

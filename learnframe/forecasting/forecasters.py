@@ -90,9 +90,7 @@ class Forecasters:
 
     def time_index(self, time: str, number: str) -> str:
         """A row's index by the clock or, for series without one, its number in the history."""
-        if self.layout.time is None:
-            return number
-        return f"(trained_rows + coalesce(({time} - trained_until) / period, 0D))"
+        return clock_index(time) if self.layout.time else number
 
     def drive(self, index: str, overlays: Sequence[str] = ()) -> list[str]:
         """For each target, the part of a step that does not depend on earlier values."""
@@ -194,7 +192,8 @@ def extend(forecasters: Forecasters, rows: DataFrame, steps: int = 1, z: float =
     ``row_no`` counts through both in arrival order and ``forecasted`` tells them apart. Targets
     become doubles. In forecast rows the other input columns are null.
     """
-    layout, keys = forecasters.layout, quoted(forecasters.layout.series)
+    layout = forecasters.layout
+    keys = quoted(forecasters.layout.series)
     future = forecast(forecasters, rows, steps, z)
     past = row_numbers(rows, layout.series, [layout.arrival], "row_no").withColumns(
         {target: F.col(quote(target)).cast("double") for target in layout.targets}
@@ -236,5 +235,10 @@ def one_step_errors(forecasters: Forecasters, rows: DataFrame) -> DataFrame:
     return measure(judged, number_measures(), [*layout.series, "target"])
 
 
+def clock_index(time: str) -> str:
+    """The time index of a ``TIME``, in a row that is joined with its forecaster."""
+    return f"(trained_rows + coalesce(({time} - trained_until) / period, 0D))"
+
+
 def lag_columns(layout: SeriesLayout, lags: int) -> list[str]:
     return [lag_name(column, lag + 1) for lag in range(lags) for column in layout.target_columns]

@@ -53,7 +53,8 @@ class LagForecaster:
 
     def forecast(self, rows: DataFrame, steps: int = 1) -> DataFrame:
         """A row per series and ``step`` with ``<target>_predicted``. Each step feeds the next."""
-        layout, keys = self.layout, quoted(self.layout.series)
+        layout = self.layout
+        keys = quoted(self.layout.series)
         paths = (
             prime(layout.history(rows), layout, self.lags)
             .where(f"size(tail) = {self.lags}")

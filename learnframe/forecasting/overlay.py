@@ -30,7 +30,8 @@ def forecast_into_overlay(
     A value in one of the ``other_targets`` also marks a row as history. Every row that has a time
     is returned, with its targets as doubles and the flag ``forecasted``.
     """
-    layout, keys = forecasters.layout, forecasters.layout.series
+    layout = forecasters.layout
+    keys = forecasters.layout.series
     if not forecasters.lags:
         raise SettingsError("overlay forecasts need a forecaster with at least one lag")
     require_fields(rows, numeric(*other_targets))
@@ -66,7 +67,8 @@ def forecast_into_overlay(
 
 def _steps(forecasters: Forecasters, future: DataFrame, ready: DataFrame) -> DataFrame:
     """The forecaster as a recurrence whose state is the last ``lags`` points, latest first."""
-    layout, size = forecasters.layout, forecasters.memory
+    layout = forecasters.layout
+    size = forecasters.memory
     targets = len(layout.targets)
     shifts = [literal([float(i == j) for j in range(size)]) for i in range(size - targets)]
     matrix = array([*(f"slice(weights[{j}], 2, {size})" for j in range(targets)), *shifts])

@@ -133,7 +133,8 @@ def hold_out(
 
     Returns the earlier rows, and the held-out rows numbered by ``step``.
     """
-    keys, points = quoted(layout.series), layout.with_points(rows)
+    keys = quoted(layout.series)
+    points = layout.with_points(rows)
     ends = prime(layout.history(rows), layout, steps).where(
         f"primed_rows >= {max(min_rows, steps)}"
     )

@@ -87,7 +87,8 @@ def non_empty(text: str) -> str:
 
 def over(by: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
     """A window clause that partitions by column names and orders by expressions."""
-    by, order = listed(by), ", ".join(order)
+    by = listed(by)
+    order = ", ".join(order)
     parts = [by and f"PARTITION BY {by}", order and f"ORDER BY {order}", frame]
     return f"OVER ({' '.join(filter(None, parts))})"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from learnframe.fields import ROW, Header
@@ -64,7 +66,8 @@ def logistic_per_stratum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fit a logistic regression to convergence in every stratum, and measure it on later cases."""
-    scheme, tested = LogisticRegression(ridge=0.005), Evaluation.SEPARATE_TEST
+    scheme = LogisticRegression(ridge=0.005)
+    tested = Evaluation.SEPARATE_TEST
     result = train_on_cases(
         spark, data_dir, output, GRADE_FROM_MEASURES, scheme, tested, stratum=STRATUM
     )
@@ -123,7 +126,8 @@ def train_trees_per_stratum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Grow a regression tree for every stratum and apply it to that stratum's later cases."""
-    header, tree = Header(MEASURES[:5], AMOUNT), DecisionTree(max_depth=4, bins=32, min_leaf_rows=5)
+    header = Header(MEASURES[:5], AMOUNT)
+    tree = DecisionTree(max_depth=4, bins=32, min_leaf_rows=5)
     model = train_on_cases(spark, data_dir, output, header, tree, stratum=STRATUM).model
     sizes = model.groups.select(STRATUM, "trained")
     with_tree = lookup(read_table(spark, data_dir, "test_rows"), sizes, [STRATUM], "inner")
@@ -178,7 +182,8 @@ def update_saved_stratum_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge later cases into saved per-stratum classifiers, and show what that changed."""
-    header, scheme = Header(MEASURES[:4], GRADE), NaiveBayes()
+    header = Header(MEASURES[:4], GRADE)
+    scheme = NaiveBayes()
     first = train_on_cases(spark, data_dir, output, header, scheme, stratum=STRATUM)
     later = read_table(spark, data_dir, "test_rows")
     updated = update_saved_model(later, first.settings.model_folder, "later cases", ROW_ID)
@@ -199,25 +204,13 @@ def train_then_score_per_stratum(
 ) -> DataFrame:
     """Save a regression per stratum and a default one, then score requests with those."""
     output = output_folder(spark, output)
-    results = together(
-        spark,
-        [
-            lambda: _regress(
-                spark,
-                data_dir,
-                f"{output}/strata",
-                FIT_OR_MEAN,
-                stratum=STRATUM,
-                min_rows=MIN_ROWS_TO_FIT,
-            ),
-            lambda: _regress(spark, data_dir, f"{output}/default", FIT_OR_MEAN),
-        ],
-    )
+    regress = partial(_regress, spark, data_dir, scheme=FIT_OR_MEAN)
+    per_stratum = partial(regress, f"{output}/strata", stratum=STRATUM, min_rows=MIN_ROWS_TO_FIT)
+    results = together(spark, [per_stratum, partial(regress, f"{output}/default")])
     strata, default = (load_model(spark, result.settings.model_folder) for result in results)
     scored = score(read_table(spark, data_dir, "score_rows"), strata, default=default)
-    return write_rows(scored, f"{output}/scored").select(
-        "request_id", MODEL_USED, "amount_predicted"
-    )
+    written = write_rows(scored, f"{output}/scored")
+    return written.select("request_id", MODEL_USED, "amount_predicted")
 
 
 def _regress(

@@ -75,7 +75,8 @@ def remove_useless_fields(
     """The verdict on each predictor. The cases, less useless ones, go to ``<output>/cases``."""
     cases = read_table(spark, data_dir, "train_rows")
     fields = infer_fields(cases.drop(ROW_ID, AMOUNT.name, GRADE.name).schema)
-    header, useless = Header(fields).with_changed([NOTE]), RemoveUseless()
+    header = Header(fields).with_changed([NOTE])
+    useless = RemoveUseless()
     learned = useless.fit(cases, header)
     write_rows(useless.apply(learned, cases, header), f"{output_folder(spark, output)}/cases")
     return learned["report"]
@@ -83,10 +84,8 @@ def remove_useless_fields(
 
 def merge_infrequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the values that occur in only one training case, in training and later cases alike."""
-    header, merge = (
-        Header([nominal(name) for name in ("channel", "sku", "ticket")]),
-        MergeInfrequent(),
-    )
+    header = Header([nominal(name) for name in ("channel", "sku", "ticket")])
+    merge = MergeInfrequent()
     training, later = (
         header.typed(read_table(spark, data_dir, f"{origin}_rows"), [ROW_ID]).select(
             F.lit(origin).alias("origin"), "*"
@@ -100,7 +99,8 @@ def impute_missing_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fill the gaps in later cases with training means and modes, kept in ``<output>/imputer``."""
-    header, impute = Header([*NUMBERS, nominal("channel"), nominal("sku")]), ImputeMissing()
+    header = Header([*NUMBERS, nominal("channel"), nominal("sku")])
+    impute = ImputeMissing()
     learned = impute.fit(header.typed(read_table(spark, data_dir, "train_rows")), header)
     kept = {"filter": impute.to_dict(), "header": header.to_dict(), "learned": learned}
     Snapshots(spark, f"{output_folder(spark, output)}/imputer").publish(kept)
@@ -119,10 +119,8 @@ def text_term_frequencies(
 
 def text_tfidf_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The notes of later cases as TF-IDF weights of unit length over the training vocabulary."""
-    vocabulary, later = (
-        _kept_vocabulary(spark, data_dir, output),
-        read_table(spark, data_dir, "test_rows"),
-    )
+    vocabulary = _kept_vocabulary(spark, data_dir, output)
+    later = read_table(spark, data_dir, "test_rows")
     terms = weigh_terms(later, ROW_ID, NOTE.name, vocabulary, "log", idf=True, normalize=True)
     return terms.select(ROW_ID, "term", "weight")
 

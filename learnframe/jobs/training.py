@@ -77,7 +77,8 @@ def train_test_classifier(
 
     The full metric row, with the confusion matrix as text, is written to ``<output>/metrics``.
     """
-    output, extras = output_folder(spark, output), {"per_label": per_label, "areas": areas}
+    output = output_folder(spark, output)
+    extras = {"per_label": per_label, "areas": areas}
     result = train_on_cases(
         spark,
         data_dir,

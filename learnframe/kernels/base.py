@@ -41,7 +41,8 @@ class Layout:
 
     def matrix(self, features: pa.StructArray) -> np.ndarray:
         x = np.zeros((len(features), self.width), order="F")
-        fields, start = features.flatten(), len(self.codes)
+        fields = features.flatten()
+        start = len(self.codes)
         for column, values in enumerate(fields[:start]):
             x[:, column] = values.to_numpy(zero_copy_only=False)
         for size, entries in zip(self.vector_sizes, fields[start:]):

@@ -72,14 +72,16 @@ class FoldsLearner(Learner):
         scalars = shard.x[:, 1 : len(self.layout.codes)]
         gaps = np.column_stack([scalars, shard.y]) - _overall_means(state.scaling)
         in_fold = (shard.x[:, 0] == np.arange(self.folds)[:, None]).astype(float)
-        known, gaps = ~np.isnan(gaps), np.nan_to_num(gaps)
+        known = ~np.isnan(gaps)
+        gaps = np.nan_to_num(gaps)
         return np.stack([in_fold @ terms for terms in (known, gaps, gaps**2)], axis=1)
 
 
 @contextmanager
 def _without_fold(shard: Shard, fold: int) -> Iterator[Shard]:
     """The rows of the other folds. What a learner notes in them is kept; the copy is not."""
-    notes, rows = vars(shard).setdefault("notes", {}), shard.x[:, 0] != fold
+    notes = vars(shard).setdefault("notes", {})
+    rows = shard.x[:, 0] != fold
     plain = {"x": np.asfortranarray(shard.x[rows, 1:]), "y": shard.y[rows], "number": shard.number}
     part = Shard(**plain, **notes.get(fold, {}))
     yield part

@@ -14,22 +14,31 @@ from learnframe.kernels.batches import as_lists, as_matrix, stretches
 def posteriors_in_turn(
     batches: Iterator[pa.RecordBatch], by: Sequence[str], layout: Layout, labels: int, min_sd: float
 ) -> Iterator[pa.RecordBatch]:
-    """The ``_carried`` columns of sorted rows with the ``_posterior`` of their ``_features``.
+    """The ``_carried`` columns of sorted rows, each with its ``_posterior`` and the number of rows
+    ``_learned`` before it.
 
     A run of equal ``by`` may open with an extra row whose ``_start`` holds the statistics of all
     that came before: (n, mean, scatter) per label for the class, each number and each code.
     """
     current = cells = None
     for batch in filter(len, batches):
-        x, starts = layout.matrix(batch["_features"]), batch["_start"]
+        x = layout.matrix(batch["_features"])
+        starts = batch["_start"]
         has_label = as_matrix(batch, ["_class"]) == np.arange(labels)
         scores = np.empty(has_label.shape)
+        learned = np.empty(len(batch), dtype=np.int64)
         for key, rows in stretches(batch, by):
             if key != current:
-                current, cells = key, np.zeros((labels, 1 + layout.design_width, 3))
+                current = key
+                cells = np.zeros((labels, 1 + layout.design_width, 3))
                 cells.flat = starts[rows.start].as_py() or 0
+            learned[rows] = cells[:, 0, 0].sum() + _before_each(has_label[rows])[:-1].sum(axis=1)
             scores[rows] = _scores(cells, x[rows], has_label[rows], layout.codes, min_sd)
-        scored = {"_carried": batch["_carried"], "_posterior": as_lists(softmax(scores))}
+        scored = {
+            "_carried": batch["_carried"],
+            "_posterior": as_lists(softmax(scores)),
+            "_learned": learned,
+        }
         yield pa.record_batch(scored).filter(starts.is_null())
 
 
@@ -38,7 +47,9 @@ def _scores(
 ) -> np.ndarray:
     """Log scores per row and label. ``cells`` is moved on to the end of the rows."""
     label_rows = cells[:, 0, 0] + _before_each(has_label)
-    scores, cells[:, 0, 0], slot = np.log(label_rows[:-1] + 1), label_rows[-1], 1
+    scores = np.log(label_rows[:-1] + 1)
+    cells[:, 0, 0] = label_rows[-1]
+    slot = 1
     for values, size in zip(x.T, codes):
         known = ~np.isnan(values)
         if known.any() and size:
@@ -66,9 +77,11 @@ def _log_densities(
     """Sums are taken around each label's earlier mean or first value, to keep their precision."""
     pivot = np.where(moments[:, 0] > 0, moments[:, 1], values[has_label.argmax(axis=0)])
     gaps = np.where(has_label, values[:, None] - pivot, 0)
-    n, sums = moments[:, 0] + _before_each(has_label), _before_each(gaps)
+    n = moments[:, 0] + _before_each(has_label)
+    sums = _before_each(gaps)
     shift = sums / np.maximum(n, 1)
-    mean, scatter = pivot + shift, moments[:, 2] + _before_each(gaps**2) - shift * sums
+    mean = pivot + shift
+    scatter = moments[:, 2] + _before_each(gaps**2) - shift * sums
     moments[:] = np.column_stack([n[-1], mean[-1], scatter[-1]])
     variance = np.maximum(scatter / np.maximum(n - 1, 1), min_sd**2)[:-1]
     density = -((values[:, None] - mean[:-1]) ** 2 / variance + np.log(variance)) / 2

@@ -50,7 +50,8 @@ class NewtonLearner(Learner):
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
         z = self._terms(shard.x, state.scaling)
         truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
-        moments, summaries = [z.sum(axis=0), (z**2).sum(axis=0)], []
+        moments = [z.sum(axis=0), (z**2).sum(axis=0)]
+        summaries = []
         for search, part in zip(state.searches, np.hsplit(truth, len(state.searches))):
             *sums, slopes, curvature = self._loss(z, z @ search.weights.T, part, search.smoothing)
             summaries.append(np.concatenate([sums, *moments, slopes.T @ z, curvature], axis=None))
@@ -79,7 +80,8 @@ class NewtonLearner(Learner):
         """The exact loss, the smoothed one, the duality gap, the slopes and the Hessian."""
 
     def _step(self, search: State, means: np.ndarray) -> None:
-        weights, size = search.weights, search.weights.size
+        weights = search.weights
+        size = search.weights.size
         terms = weights.shape[1]
         losses, (gap,), first, second, slopes, curvature = np.split(
             means, np.cumsum([2, 1, terms, terms, size])
@@ -98,7 +100,8 @@ class NewtonLearner(Learner):
         # Beyond a kink the loss may stop bending, so only the penalty bounds what is left to gain.
         possible_gain = gradient @ gradient / (4 * self.ridge) if self.ridge else expected_gain
         search.done = possible_gain + gap <= self.tolerance * exact + _DAMPING
-        search.step, search.to_beat = step.reshape(weights.shape), smooth
+        search.step = step.reshape(weights.shape)
+        search.to_beat = smooth
         search.weights = weights + search.step
         if gap > max(expected_gain, self.tolerance * exact / 2):
             search.smoothing /= 2
@@ -117,7 +120,8 @@ class LogisticLearner(NewtonLearner):
         return [self.labels]
 
     def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
-        shares, labels = softmax(margins), range(self.labels)
+        shares = softmax(margins)
+        labels = range(self.labels)
         loss = (np.logaddexp.reduce(margins, axis=1) - (margins * truth).sum(axis=1)).sum()
         blocks = [
             [_weighted_gram(z, shares[:, [a]] * ((a == b) - shares[:, [b]])) for b in labels]
@@ -149,7 +153,8 @@ class SupportVectorLearner(NewtonLearner):
         else:
             directions = np.array([1.0, -1.0])
             excess = directions * (margins - truth) - self.epsilon
-        exact, active = np.maximum(excess, 0).sum(), (1 + np.tanh(excess / (2 * width))) / 2
+        exact = np.maximum(excess, 0).sum()
+        active = (1 + np.tanh(excess / (2 * width))) / 2
         return (
             exact,
             width * np.logaddexp(0, excess / width).sum(),

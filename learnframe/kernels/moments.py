@@ -35,14 +35,18 @@ def cells_per_run(
 
 def _moments(x: np.ndarray) -> tuple[np.ndarray, ...]:
     """``mean[i, j]`` is that of column i over the rows that know both i and j."""
-    known, pivot = 1.0 - np.isnan(x), np.nan_to_num(np.fmin.reduce(x, axis=0))
+    known = 1.0 - np.isnan(x)
+    pivot = np.nan_to_num(np.fmin.reduce(x, axis=0))
     shifted = np.nan_to_num(x - pivot)
-    n, sums = known.T @ known, shifted.T @ known
+    n = known.T @ known
+    sums = shifted.T @ known
     offset = sums / np.maximum(n, 1)
     return n, pivot[:, None] + offset, shifted.T @ shifted - offset * sums.T
 
 
 def _merged(first: tuple, second: tuple) -> tuple[np.ndarray, ...]:
-    (n1, mean1, scatter1), (n2, mean2, scatter2) = first, second
-    share, gap = n2 / np.maximum(n1 + n2, 1), mean2 - mean1
+    (n1, mean1, scatter1) = first
+    (n2, mean2, scatter2) = second
+    share = n2 / np.maximum(n1 + n2, 1)
+    gap = mean2 - mean1
     return n1 + n2, mean1 + share * gap, scatter1 + scatter2 + n1 * share * gap * gap.T

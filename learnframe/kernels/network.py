@@ -25,7 +25,8 @@ from learnframe.kernels.base import (
 
 MIN_STEPS_PER_PASS = 100
 # Adam's decay rates for the mean gradient and the mean squared gradient (Kingma and Ba, 2015).
-_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.999
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class NetworkLearner(Learner):
         )
 
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
-        rows, optimizer = len(shard.y), state.optimizer.copy()
+        rows = len(shard.y)
+        optimizer = state.optimizer.copy()
         if not rows:
             return 0 * optimizer
         z = self.layout.design(shard.x, state.scaling)

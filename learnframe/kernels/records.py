@@ -14,7 +14,8 @@ import pyarrow as pa
 
 from learnframe.kernels.base import Learner, Shard, State
 
-FEATURES, CLASS = "_features", "_class"
+FEATURES = "_features"
+CLASS = "_class"
 COLUMN_TYPES = {
     "group": pa.string(),
     "bundle": pa.int64(),

@@ -34,7 +34,8 @@ def members(tree: Tree, x: np.ndarray) -> dict[int, np.ndarray]:
             )
             if node["missing_left"]:
                 left |= np.isnan(values)
-            found[node["left"]], found[node["left"] + 1] = rows[left], rows[~left]
+            found[node["left"]] = rows[left]
+            found[node["left"] + 1] = rows[~left]
     return found
 
 
@@ -96,7 +97,9 @@ class TreeLearner(Learner):
                 return
             state.grown += state.growing
         count = self._trees_to_plant(state)
-        state.growing, state.first_open, state.depth = [[{}] for _ in range(count)], [0] * count, 0
+        state.growing = [[{}] for _ in range(count)]
+        state.first_open = [0] * count
+        state.depth = 0
         if not count:
             state.parameters = {"trees": state.grown, "scaling": state.scaling}
 
@@ -136,7 +139,8 @@ class TreeLearner(Learner):
         """
         known = (~np.isnan(x)).sum(axis=0)[:, None]
         ascending = np.pad(np.sort(x.T, axis=1), ((0, 0), (0, 2)), constant_values=np.nan)
-        values, following = ascending[:, :-1], ascending[:, 1:]
+        values = ascending[:, :-1]
+        following = ascending[:, 1:]
         halfway = np.where(values == following, np.nan, (values + np.fmax(values, following)) / 2)
         cuts = np.nan_to_num(np.fmin.accumulate(halfway[:, ::-1], axis=1)[:, ::-1])
         ranks = known * np.arange(1, self.bins) // self.bins
@@ -145,7 +149,8 @@ class TreeLearner(Learner):
     def _grow_level(self, state: State, total: np.ndarray) -> None:
         histograms = iter(total)
         for place, tree in enumerate(state.growing):
-            open_nodes, state.first_open[place] = tree[state.first_open[place] :], len(tree)
+            open_nodes = tree[state.first_open[place] :]
+            state.first_open[place] = len(tree)
             for node, histogram in zip(open_nodes, histograms):
                 whole = histogram[0].sum(axis=0)
                 node.update(self._leaf(state, whole))
@@ -160,10 +165,12 @@ class TreeLearner(Learner):
     ) -> tuple[dict, np.ndarray] | None:
         """The best test and the sums on its left. Codes are ordered by their mean response."""
         fields = self._eligible_fields(state)
-        missing, known = histogram[fields, :1], histogram[fields, 1:]
+        missing = histogram[fields, :1]
+        known = histogram[fields, 1:]
         orders = {}
         for at in np.flatnonzero(self.layout.is_nominal[fields]):
-            weight, response = known[at, :, 0], known[at, :, 1 + np.abs(whole[1:]).argmax()]
+            weight = known[at, :, 0]
+            response = known[at, :, 1 + np.abs(whole[1:]).argmax()]
             mean = np.divide(response, weight, out=np.full_like(weight, np.inf), where=weight > 0)
             orders[at] = np.argsort(mean, kind="stable")
             known[at] = known[at, orders[at]]
@@ -231,7 +238,8 @@ class BoostingLearner(TreeLearner):
     def start(self, profile: Parameters) -> State:
         state = super().start(profile)
         if previous := profile.get("previous"):
-            state.grown, state.scaling = previous["trees"], previous["scaling"]
+            state.grown = previous["trees"]
+            state.scaling = previous["scaling"]
         state.wanted = len(state.grown) + self.stages * self._per_stage
         return state
 
@@ -239,7 +247,8 @@ class BoostingLearner(TreeLearner):
         """Also keep each row's margins, so that a finished tree is applied to it only once."""
         super().annotate(state, shard)
         if not hasattr(shard, "margins"):
-            shard.margins, shard.applied = self._base_margins(state.scaling, len(shard.y)), 0
+            shard.margins = self._base_margins(state.scaling, len(shard.y))
+            shard.applied = 0
         self._add_trees(shard.margins, state.grown[shard.applied :], shard.x)
         shard.applied = len(state.grown)
 

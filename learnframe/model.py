@@ -30,7 +30,9 @@ from learnframe.schemes.base import (
 
 DEFAULT_NAME = "model"
 # Columns that ``Model.predict`` appends beside ``PREDICTION``.
-MODEL_NAME, PRIOR, CHOICE = "_model_name", "_prior", "_chosen"
+MODEL_NAME = "_model_name"
+PRIOR = "_prior"
+CHOICE = "_chosen"
 _INPUT = "_input"
 
 
@@ -66,10 +68,8 @@ class Model:
 
     def only(self, member: str) -> Model:
         """One model of the family, to be applied to all rows whatever their keys."""
-        groups, group = (
-            self.groups.where(f"model_name = {literal(member)}"),
-            group_id(self.header.keys),
-        )
+        groups = self.groups.where(f"model_name = {literal(member)}")
+        group = group_id(self.header.keys)
         found = only_row(groups.select(group))
         if found is None:
             raise ModelError(f"there is no model named {member!r}")
@@ -137,7 +137,8 @@ class Model:
         title = f"{self.scheme.name} {self.scheme.options_text}"
         heading = f"concat({literal(title)}, coalesce(concat(', ', trained, ' rows'), ''))"
         details = _acting(self.scheme, self.header).describe(self.parts, self.header)
-        described, text = self.groups, heading
+        described = self.groups
+        text = heading
         if details is not None:
             described = side_by_side(self.groups, details, keys, "left")
             text = f"concat_ws('\\n', {heading}, model_text)"

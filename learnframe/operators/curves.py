@@ -39,7 +39,8 @@ def estimated_areas(
     between them exactly. However the scores are distributed, about 1/bins of the positives at
     most share a stretch whose inner order is unknown, and that bounds the error.
     """
-    curve, scores = [*by, "_label_no"], _scores(judged, by)
+    curve = [*by, "_label_no"]
+    scores = _scores(judged, by)
     shares = literal([k / (bins - 1) for k in range(bins)])
     quantiles = {"_edges": f"array_distinct(percentile_approx(_rank, {shares}, {8 * bins}))"}
     edges = materialize(measure(scores.where("_is_hit"), quantiles, curve))

@@ -171,7 +171,8 @@ class ImputeMissing(Filter):
 
     def fit(self, rows: DataFrame, header: Header) -> Learned:
         numbers, nominals = self._fields(header)
-        keys, learned = quoted(header.keys), {}
+        keys = quoted(header.keys)
+        learned = {}
         if numbers:
             means = F.struct(*columns({field.name: f"avg({field.column})" for field in numbers}))
             table = rows.groupBy(*keys).agg(means.alias("_means"))

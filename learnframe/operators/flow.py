@@ -227,7 +227,8 @@ class Flow:
             for field in outcome.header.fields
             if field.is_nominal
         }
-        rows, row_key = outcome.rows.withColumns(blanks), outcome.feed.row_key
+        rows = outcome.rows.withColumns(blanks)
+        row_key = outcome.feed.row_key
         return rows.drop(ROW) if row_key in rows.columns else rows.withColumnRenamed(ROW, row_key)
 
     def table(self, step: str) -> DataFrame:

@@ -68,7 +68,9 @@ def tally_classes(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def class_measures(labels: Sequence[str], relative: bool = False) -> dict[str, str]:
     """Counts, Cohen's kappa and the errors of the probabilities; ``relative`` needs a prior."""
-    total, correct, wrong = _cases("true"), _cases(_CORRECT), _cases(f"NOT {_CORRECT}")
+    total = _cases("true")
+    correct = _cases(_CORRECT)
+    wrong = _cases(f"NOT {_CORRECT}")
     classified = f"double({_cases(_CLASSIFIED)})"
     by_chance = add(
         f"double({_actual(k)}) * {_cases(f'{PREDICTED_NO} = {k}')}" for k in range(len(labels))
@@ -90,11 +92,14 @@ def class_measures(labels: Sequence[str], relative: bool = False) -> dict[str, s
 def label_measures(label_no: int) -> dict[str, str]:
     """Counts and rates of one label against the others, over the classified rows."""
     tp = _cases(f"{_CORRECT} AND {ACTUAL_NO} = {label_no}")
-    actual, predicted = _actual(label_no), _cases(f"{PREDICTED_NO} = {label_no}")
+    actual = _actual(label_no)
+    predicted = _cases(f"{PREDICTED_NO} = {label_no}")
     others, rejected = (f"({_cases(_CLASSIFIED)} - {part})" for part in (actual, predicted))
-    fp, fn = f"({predicted} - {tp})", f"({actual} - {tp})"
+    fp = f"({predicted} - {tp})"
+    fn = f"({actual} - {tp})"
     tn = f"({others} - {fp})"
-    precision, recall = f"try_divide({tp}, {predicted})", f"try_divide({tp}, {actual})"
+    precision = f"try_divide({tp}, {predicted})"
+    recall = f"try_divide({tp}, {actual})"
     return {
         "tp": tp,
         "fp": fp,

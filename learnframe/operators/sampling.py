@@ -18,7 +18,7 @@ from learnframe.functions.probability import draw, unit_interval
 from learnframe.functions.sql import all_known, columns, literal, over, quote, quoted
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize_per_group, only_row, parallelism
-from learnframe.plans.ordering import ROWS_PER_SLICE, first_rows, row_numbers
+from learnframe.plans.ordering import ROWS_PER_TASK, first_rows, row_numbers
 
 DRAW = "_draw"
 # Rows that one task may sort or generate without being split further.
@@ -113,7 +113,8 @@ def _quotas(
 ) -> DataFrame:
     """The ``_size`` of each pool and its ``_quota`` of draws, in exact arithmetic."""
     share, pull = (Fraction(value).limit_denominator(10**6) for value in (percent / 100, balance))
-    labels, total = f"count(*) {over(by)}", f"sum(_size) {over(by)}"
+    labels = f"count(*) {over(by)}"
+    total = f"sum(_size) {over(by)}"
     mixed = (
         f"{pull.denominator - pull.numerator}BD * _size * int({labels})"
         f" + {pull.numerator}BD * {total}"
@@ -132,5 +133,5 @@ def _count_up_in_parallel(rows: DataFrame, count: str, name: str) -> DataFrame:
         "*", f"explode(sequence(1L, {count}, {stride})) AS _first"
     )
     numbers = f"explode(sequence(_first, least(_first + {stride} - 1, {count}))) AS {name}"
-    tasks = max(parallelism(rows), total // ROWS_PER_SLICE)
+    tasks = max(parallelism(rows), total // ROWS_PER_TASK)
     return pieces.repartition(tasks).selectExpr("*", numbers).drop("_first")

@@ -120,7 +120,8 @@ def prediction_columns(model: Model, probabilities: bool) -> dict[str, str]:
     if model.kind is Kind.REGRESSOR:
         return {f"{model.header.target.name}_predicted": PREDICTION}
     if model.kind is Kind.CLUSTERER:
-        stem, chosen = "cluster", CHOICE
+        stem = "cluster"
+        chosen = CHOICE
     else:
         stem = model.header.target.name
         unable = f"if({MODEL_NAME} IS NULL, NULL, {literal(UNABLE_TO_PREDICT)})"

@@ -82,7 +82,8 @@ class TrainingSettings:
         return self.evaluation in (Evaluation.SPLIT, Evaluation.CROSS_VALIDATION)
 
     def _problems(self) -> dict[str, bool]:
-        batched, sampled = self.batch_size is not None, self.sample_size is not None
+        batched = self.batch_size is not None
+        sampled = self.sample_size is not None
         tested = self.evaluation is Evaluation.SEPARATE_TEST
         in_turn = self.evaluation is Evaluation.PREQUENTIAL
         incremental = isinstance(self.scheme, Incremental)

@@ -76,7 +76,8 @@ def assign_folds(
     """
     if folds < 2:
         raise SettingsError("there must be at least 2 folds")
-    drawn, labels = draw([quote(key)], seed, "fold"), [class_field] if class_field else []
+    drawn = draw([quote(key)], seed, "fold")
+    labels = [class_field] if class_field else []
     shown = [*quoted(rows.columns), f"int(_turn % {folds}) AS {quote(name)}"]
     if not by and (cut := _cut_into_folds(rows, class_field, drawn, folds)):
         return cut.selectExpr(*shown)
@@ -119,7 +120,8 @@ def _cut_into_folds(
     found = draws_at_ranks(rows.selectExpr(f"{label} AS pool", f"{drawn} AS draw"), block_starts)
     if found is None or sum(found[0].values()) < folds:
         return None
-    sizes, cuts = dict(sorted(found[0].items())), found[1]
+    sizes = dict(sorted(found[0].items()))
+    cuts = found[1]
     offsets = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     placed = rows.selectExpr(
         "*", f"cast({mapped(label, cuts)} AS array<bigint>) AS _cuts", f"{drawn} AS _draw"

@@ -241,7 +241,8 @@ def _predict_held_out(
 
 def _metrics(predicted: DataFrame, model: Model, settings: TrainingSettings) -> DataFrame:
     relative = settings.evaluation is not Evaluation.PREQUENTIAL
-    header, judged = model.header, judge(predicted, model)
+    header = model.header
+    judged = judge(predicted, model)
     measured = metric_rows(
         judged, header.target, header.keys, relative, settings.per_label, settings.areas
     )

@@ -13,7 +13,9 @@ from learnframe.fields import Field, Header
 
 log = logging.getLogger(__name__)
 
-MATCHED, NO_MATCH, TYPE_MISMATCH = "ok", "no match", "type mismatch"
+MATCHED = "ok"
+NO_MATCH = "no match"
+TYPE_MISMATCH = "type mismatch"
 
 
 def match_status(field: Field, schema: StructType) -> str:

@@ -41,7 +41,8 @@ def with_outputs(
     def outputs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parsed = lru_cache(maxsize=None)(json.loads)
         for groups, features in batches:
-            x, coded = learner.layout.matrix(features), groups.dictionary_encode()
+            x = learner.layout.matrix(features)
+            coded = groups.dictionary_encode()
             order = np.argsort(coded.indices.to_numpy(), kind="stable")
             runs = np.split(order, np.bincount(coded.indices.to_numpy()).cumsum())
             results = [

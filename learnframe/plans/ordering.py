@@ -29,11 +29,13 @@ from learnframe.plans.lineage import materialize, parallelism
 from learnframe.plans.projections import with_count_at_most
 
 SLICE = "_slice"
+TASK = "_task"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
+ROWS_PER_TASK = 4_000_000
+SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 PROBES_PER_SLICE = 16
 # A group is cut once it would fill about this many slices.
@@ -50,6 +52,7 @@ class Slices:
     by: tuple[str, ...]
     order: tuple[str, ...]
     any_cut: bool
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
@@ -57,10 +60,12 @@ class Slices:
         group = f"struct({listed(by)})" if by else "0"
         place = f"named_struct('group', {group}, 'order', struct({listed(order)}))"
         places = rows.selectExpr(f"{place} AS place")
-        cuts = _cuts(places)
+        total = places.count()
+        tasks = max(parallelism(rows), total // ROWS_PER_TASK)
+        cuts = _cuts(places, total, min(SLICES_PER_TASK * tasks, MAX_SLICES))
         if not cuts:
             uncut = rows.selectExpr("*", f"cast(NULL AS int) AS {SLICE}")
-            return cls(uncut, tuple(by), tuple(order), False)
+            return cls(uncut, tuple(by), tuple(order), False, tasks)
         cut_type = ArrayType(places.schema["place"].dataType)
         # The stretch between two cuts can hold the end of one large group and the start of the
         # next; they get an even and an odd number.
@@ -71,16 +76,26 @@ class Slices:
         placed = rows.withColumns({"_cuts": known_cuts, "_sought": F.expr(place)})
         searched = with_count_at_most(placed, "_passed", "_cuts", "_sought", len(cuts))
         sliced = searched.selectExpr(*quoted(rows.columns), f"{number} AS {SLICE}")
-        return cls(sliced, tuple(by), tuple(order), True)
+        return cls(sliced, tuple(by), tuple(order), True, tasks)
 
     @property
     def cut_rows(self) -> DataFrame:
         """The rows of the groups that were cut."""
         return self.rows.where(f"{SLICE} IS NOT NULL")
 
-    def within(self, frame: str = "", also_by: Sequence[str] = ()) -> str:
+    @property
+    def task(self) -> str:
+        """The task of a row. Slices take turns, which balances them better than hashing does."""
+        place = f"coalesce({SLICE} div 2, hash({listed([SLICE, *self.by])}))"
+        return f"int(pmod({place}, {self.tasks})) AS {TASK}"
+
+    def shuffled(self) -> DataFrame:
+        """The rows in their tasks, ready for :meth:`within`."""
+        return self.rows.selectExpr("*", self.task).repartitionById(self.tasks, TASK)
+
+    def within(self, frame: str = "") -> str:
         """A window clause over the rows of one slice, or of one uncut group."""
-        return over([SLICE, *self.by, *also_by], quoted(self.order), frame)
+        return over([*self.by, SLICE, TASK], quoted(self.order), frame)
 
     def across(self, frame: str, also_by: Sequence[str] = ()) -> str:
         """A window clause over the at most ``MAX_SLICES`` rows that stand for a group's slices."""
@@ -101,10 +116,10 @@ def running_sums(
     totals = totals or {}
     slices = Slices.of(rows, by, order)
     local = {name: f"sum({term}) {slices.within(THROUGH_THIS_ROW)}" for name, term in sums.items()}
-    local |= {name: f"sum({term}) {over([SLICE, *by])}" for name, term in totals.items()}
-    summed = slices.rows.selectExpr("*", *aliased(local))
+    local |= {name: f"sum({term}) {slices.within(ALL_ROWS)}" for name, term in totals.items()}
+    summed = slices.shuffled().selectExpr("*", *aliased(local))
     if not slices.any_cut:
-        return summed.drop(SLICE)
+        return summed.drop(SLICE, TASK)
 
     terms = {**sums, **totals}
     per_slice = slices.per_slice(slices.cut_rows, {n: f"sum({term})" for n, term in terms.items()})
@@ -143,7 +158,7 @@ def with_lags(
     wanted = {lag_name(name, k): (quote(name), k) for k in range(1, depth + 1) for name in names}
     local = {lag: f"lag({value}, {k}) {slices.within()}" for lag, (value, k) in wanted.items()}
     local["_place"] = f"bigint(row_number() {slices.within()})"
-    lagged = slices.rows.selectExpr("*", *aliased(local))
+    lagged = slices.shuffled().selectExpr("*", *aliased(local))
     whole = {lag: quote(lag) for lag in wanted}
     place = "_place"
     if slices.any_cut:
@@ -201,15 +216,13 @@ def _with_carry(rows: DataFrame, carry: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(carry), SLICE, "left")
 
 
-def _cuts(places: DataFrame) -> list[str]:
+def _cuts(places: DataFrame, total: int, slices: int) -> list[str]:
     """Evenly spaced places inside the large groups, ascending, as JSON.
 
     They are read off a probe of bounded size. Any cuts give the same results; these only
     balance the work.
     """
-    total = places.count()
-    wanted = max(SLICES_PER_CORE * parallelism(places), total // ROWS_PER_SLICE)
-    share = min(1.0, min(wanted, MAX_SLICES) * PROBES_PER_SLICE / max(total, 1))
+    share = min(1.0, slices * PROBES_PER_SLICE / max(total, 1))
     spaced = f"filter(sort_array(collect_list(place)), (p, i) -> (i + 1) % {PROBES_PER_SLICE} = 0)"
     picked = places.sample(share, seed=1).selectExpr(f"explode({spaced}) AS place")
     cuts = picked.select(as_json("struct(place.group)"), as_json("place")).collect()

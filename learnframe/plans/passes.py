@@ -38,11 +38,13 @@ class Passes(ABC):
     """The loop over the passes. Subclasses say where the groups' states live."""
 
     def __init__(self, learner: Learner, most_bundles: int) -> None:
-        self.learner, self.most_bundles = learner, most_bundles
+        self.learner = learner
+        self.most_bundles = most_bundles
 
     def run(self, shards: DataFrame) -> DataFrame:
         """Each ``group`` with its final ``parameters``."""
-        shards, taken = self._placed(shards).persist(), 1
+        shards = self._placed(shards).persist()
+        taken = 1
         try:
             while (trained := self._take_pass(shards)) is None:
                 if self.learner.annotates_shards and taken % PASSES_PER_ANNOTATION == 0:
@@ -67,7 +69,8 @@ class Passes(ABC):
 
     def _summaries(self, shards: DataFrame, per_group: int) -> DataFrame:
         """This pass's summaries, added up until no group has more than ``per_group`` of them."""
-        summaries, left = self._map(shards, records.summarize, _SUMMARY_COLUMNS), self.most_bundles
+        summaries = self._map(shards, records.summarize, _SUMMARY_COLUMNS)
+        left = self.most_bundles
         while left > per_group:
             parents = summaries.withColumn("parent", F.expr(f"bundle div {FAN_IN}"))
             summaries = parents.groupBy("group", "parent").applyInArrow(

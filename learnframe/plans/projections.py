@@ -18,25 +18,30 @@ def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*quoted(others), f"inline(array(struct({listed(names)})))")
 
 
+def with_costly_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Append columns that are :func:`evaluated_once`."""
+    return evaluated_once(rows.selectExpr("*", *aliased(expressions)), *expressions)
+
+
 def with_long_expressions(
     rows: DataFrame, expressions: Mapping[str, str], source: str
 ) -> DataFrame:
     """Append expressions of very many terms that read the column ``source``.
 
     Whole-stage code generation would put them all into one method, too long for the JVM ever to
-    compile, which makes them some thirty times slower. A projection that holds a lambda is
+    compile, which makes them several times slower. A projection that holds a lambda is
     generated on its own, in short methods, so a trivial one is added.
     """
-    apart = f"exists(array({quote(source)} IS NULL), _is -> _is) AS _apart"
-    projected = rows.selectExpr("*", *aliased(expressions), apart)
-    return evaluated_once(projected, *expressions, "_apart").drop("_apart")
+    apart = f"exists(array({quote(source)} IS NULL), _is -> _is)"
+    return with_costly_columns(rows, {**expressions, "_apart": apart}).drop("_apart")
 
 
 def with_count_at_most(
     rows: DataFrame, name: str, ascending: str, value: str, longest: int
 ) -> DataFrame:
     """Append how many entries of a sorted array column are at most a value, by binary search."""
-    steps, found = {}, "0"
+    steps = {}
+    found = "0"
     for bit in reversed(range(max(longest, 1).bit_length())):
         further = f"{found} + {1 << bit}"
         steps[f"_found{bit}"] = (

@@ -6,8 +6,10 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnframe.functions.sql import mapped
 
@@ -17,6 +19,15 @@ MAX_SOUGHT = 256
 Ranks = Mapping[str, Sequence[int]]
 
 
+class _Stretch(NamedTuple):
+    """The ``rows`` of a pool whose draws start with a ``prefix``, and a rank among them."""
+
+    pool: str
+    prefix: int
+    rows: int
+    rank: int
+
+
 def draws_at_ranks(
     drawn: DataFrame, choose: Callable[[dict[str, int]], Ranks]
 ) -> tuple[dict[str, int], Ranks] | None:
@@ -26,46 +37,40 @@ def draws_at_ranks(
     a wanted rank. A trillion rows take four passes, and only counts leave the tasks. The result is
     ``None`` if there are more than ``MAX_SOUGHT`` pools or ranks.
     """
-    shift, most_counts = 64 - BITS_PER_PASS, MAX_SOUGHT << BITS_PER_PASS
-    counted = _counts(drawn, shift).limit(most_counts + 1).collect()
-    stretches = defaultdict(list)
-    for pool, prefix, count in counted:
-        stretches[pool].append((prefix, count))
-    sizes = {pool: sum(count for _, count in found) for pool, found in stretches.items()}
+    shift = 64 - BITS_PER_PASS
+    counts = defaultdict(dict)
+    for row in _counts(drawn, shift).limit((MAX_SOUGHT << BITS_PER_PASS) + 1).collect():
+        counts[row.pool][row.prefix] = row.n
+    sizes = {pool: sum(found.values()) for pool, found in counts.items()}
     ranks = choose(sizes)
     if max(len(sizes), sum(map(len, ranks.values()))) > MAX_SOUGHT:
         return None
 
-    sought = [(pool, *_holder(stretches[pool], rank)) for pool in ranks for rank in ranks[pool]]
+    sought = [_narrowed(pool, rank, counts[pool]) for pool in ranks for rank in ranks[pool]]
     while sought and shift:
-        are_few = all(count <= 1 << BITS_PER_PASS for *_, count in sought)
-        bits = shift if are_few else min(shift, BITS_PER_PASS)
         wanted = mapped("pool", _prefixes(sought, ranks))
         near = drawn.where(f"array_contains({wanted}, shiftright(draw, {shift}))")
-        shift, stretches = shift - bits, defaultdict(list)
-        for pool, prefix, count in _counts(near, shift).collect():
-            stretches[pool, prefix >> bits].append((prefix, count))
-        sought = [
-            (pool, *_holder(stretches[pool, prefix], rank)) for pool, prefix, rank, _ in sought
-        ]
+        are_few = all(stretch.rows <= 1 << BITS_PER_PASS for stretch in sought)
+        bits = shift if are_few else min(shift, BITS_PER_PASS)
+        shift -= bits
+        counts = defaultdict(dict)
+        for row in _counts(near, shift).collect():
+            counts[row.pool, row.prefix >> bits][row.prefix] = row.n
+        sought = [_narrowed(s.pool, s.rank, counts[s.pool, s.prefix]) for s in sought]
     return sizes, _prefixes(sought, ranks)
 
 
-def _prefixes(sought: list[tuple], pools: Iterable[str]) -> Ranks:
-    return {pool: [prefix for of, prefix, *_ in sought if of == pool] for pool in pools}
-
-
 def _counts(drawn: DataFrame, shift: int) -> DataFrame:
-    return (
-        drawn.selectExpr("pool", f"shiftright(draw, {shift}) AS prefix")
-        .groupBy("pool", "prefix")
-        .count()
-    )
+    prefixed = drawn.selectExpr("pool", f"shiftright(draw, {shift}) AS prefix")
+    return prefixed.groupBy("pool", "prefix").agg(F.expr("count(*) AS n"))
 
 
-def _holder(stretches: list[tuple[int, int]], rank: int) -> tuple[int, int, int]:
-    """The prefix of the stretch that holds a rank, the rank within it, and its count."""
-    prefixes, counts = zip(*sorted(stretches))
-    starts = list(accumulate(counts, initial=0))
+def _narrowed(pool: str, rank: int, counts: Mapping[int, int]) -> _Stretch:
+    prefixes = sorted(counts)
+    starts = list(accumulate((counts[prefix] for prefix in prefixes), initial=0))
     at = bisect_right(starts, rank) - 1
-    return prefixes[at], rank - starts[at], counts[at]
+    return _Stretch(pool, prefixes[at], counts[prefixes[at]], rank - starts[at])
+
+
+def _prefixes(sought: Sequence[_Stretch], pools: Iterable[str]) -> Ranks:
+    return {pool: [stretch.prefix for stretch in sought if stretch.pool == pool] for pool in pools}

@@ -68,7 +68,8 @@ def train_on_shards(
     groups = groups.selectExpr("*", f"ceil(_rows / {sharding.shard_rows}) AS pieces")
     results = _packed(rows, groups, keys, learner, sharding)
     if largest > sharding.shard_rows:
-        packed, loop = materialize(results), _passes(groups, keys, learner, sharding, largest)
+        packed = materialize(results)
+        loop = _passes(groups, keys, learner, sharding, largest)
         results = loop.run(packed.where("shard IS NOT NULL").select(*passes.SHARD_COLUMNS))
         if keys:
             results = results.unionByName(packed.where("shard IS NULL").select(results.columns))
@@ -108,7 +109,8 @@ def _packed(
     The profile reaches a piece as one extra row, its heading, instead of riding on all its rows.
     """
     large = groups.where("pieces > 1").selectExpr(*quoted(keys), "pieces AS _pieces")
-    group, tasks = group_id(keys).alias("group"), sharding.tasks
+    group = group_id(keys).alias("group")
+    tasks = sharding.tasks
     data = lookup(rows, large, keys).select(
         group,
         F.xxhash64(ROW).alias("shuffled"),

@@ -101,7 +101,7 @@ class Incremental(Resumable):
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
         """Predict each row from ``parts`` and the rows of its group that have a lower ``ROW``.
 
-        The header's own columns need not be returned.
+        ``DETAIL`` counts the rows learned up to then. The header's columns may be left out.
         """
 
 

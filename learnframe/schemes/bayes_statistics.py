@@ -53,7 +53,8 @@ class Cells:
     """A group's statistics for the entries that the header declares, as one array ``_cells``."""
 
     def __init__(self, header: Header, sd: str) -> None:
-        self.header, self._sd = header, sd
+        self.header = header
+        self._sd = sd
         per_label = [(header.target.name, "")]
         for field in header.predictors:
             per_label += [(field.name, value) for value in field.values or [""]]
@@ -122,8 +123,11 @@ def with_open_domain(
     rows: DataFrame, statistics: DataFrame, header: Header, number: int
 ) -> tuple[DataFrame, list[str]]:
     """Join the counts of a predictor that may have as many values as rows, and give its factors."""
-    field, keys, labels = header.predictors[number], header.keys, range(len(header.labels))
-    matches, totals = f"_matches{number}", f"_totals{number}"
+    field = header.predictors[number]
+    keys = header.keys
+    labels = range(len(header.labels))
+    matches = f"_matches{number}"
+    totals = f"_totals{number}"
     smoothed = array(
         f"sum(if(class_label = {literal(label)}, n, 0)) + 1" for label in header.labels
     )

@@ -30,7 +30,8 @@ class EachGroup(Scheme):
         return self.scheme.usable(header)
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        rows, group = materialize(rows), group_id(header.keys)
+        rows = materialize(rows)
+        group = group_id(header.keys)
         what = f"groups, which {self.scheme.name} would have to learn one by one"
         groups = sorted(
             row[0] for row in collect_at_most(rows.select(group).distinct(), MAX_GROUPS, what)
@@ -41,7 +42,8 @@ class EachGroup(Scheme):
         return {"groups": dict(zip(groups, together(rows.sparkSession, fits)))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        rows, group = rows if rows.isStreaming else materialize(rows), group_id(header.keys)
+        rows = rows if rows.isStreaming else materialize(rows)
+        group = group_id(header.keys)
         pieces = [
             self.scheme.predict(learned, rows.where(group == one), header.keyed_by())
             for one, learned in parts["groups"].items()

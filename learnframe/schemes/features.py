@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -19,6 +20,8 @@ from learnframe.plans.moments import stable_mean, stable_sd
 from learnframe.plans.ordering import first_rows
 from learnframe.schemes.base import SCALAR_FIELDS
 
+log = logging.getLogger(__name__)
+
 MAX_CODED_VALUES = 255
 MAX_DENSE_WIDTH = 64
 
@@ -32,8 +35,12 @@ def with_coded_values(rows: DataFrame, header: Header, most: int = MAX_CODED_VAL
     if not found:
         return header
     counts = value_counts(rows, list(found)).selectExpr("*", "-n AS rarity")
-    for row in first_rows(counts, ["field_name"], ["rarity", "field_value"], most).collect():
-        found[row.field_name].append(row.field_value)
+    commonest = first_rows(counts, ["field_name"], ["rarity", "field_value"], most + 1, "place")
+    for row in commonest.collect():
+        if row.place <= most:
+            found[row.field_name].append(row.field_value)
+        else:
+            log.warning("only the %d commonest values of %s are told apart", most, row.field_name)
     return header.with_changed(nominal(name, sorted(values)) for name, values in found.items())
 
 
@@ -66,7 +73,8 @@ def feature_struct(header: Header) -> str:
 
 def weighted_terms(header: Header, weights: str, scaling: str) -> list[str]:
     """Each predictor's part of a linear score over ``Layout.design``, with weights from place 1."""
-    terms, start = [], 1
+    terms = []
+    start = 1
     for k, field in enumerate(header.of_type(*SCALAR_FIELDS)):
         if field.is_nominal:
             terms.append(f"get({weights}, {start} + {field.place_in(field.values)})")
@@ -107,7 +115,9 @@ def standardized(field: Field, scaling: dict[str, list[float]]) -> str:
 
 def feature_vector(header: Header, scaling: dict[str, list[float]]) -> Column:
     """The design of ``Layout.design`` as an MLlib vector, sparse unless it is narrow."""
-    dense, sparse, start = [], [], 0
+    dense = []
+    sparse = []
+    start = 0
     for field in header.of_type(*SCALAR_FIELDS):
         if field.is_nominal:
             dense += [is_value(field, value) for value in field.values] or ["0D"]

@@ -53,7 +53,8 @@ class Filtered(Scheme):
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         for step, learned in zip(self.filters, parts["filters"]):
-            rows, header = step.apply(learned, rows, header), step.header_after(learned, header)
+            rows = step.apply(learned, rows, header)
+            header = step.header_after(learned, header)
         return self.scheme.predict(parts["model"], rows, Header.from_dict(parts["header"]))
 
     def describe(self, parts: Parts, header: Header) -> DataFrame | None:

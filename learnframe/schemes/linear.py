@@ -8,28 +8,25 @@ from pyspark.sql import DataFrame
 
 from learnframe.errors import SettingsError
 from learnframe.fields import Header
-from learnframe.functions.arrays import dot, indexes, matrix_times_vector
-from learnframe.functions.sql import add, aliased, let, literal, quoted, texts
-from learnframe.plans.joins import lookup, side_by_side
+from learnframe.functions.sql import add, aliased, literal, quoted, texts
+from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize_per_group
-from learnframe.plans.moments import least_squares, pair_moments, pool_pairs, scatter_matrices
-from learnframe.plans.projections import evaluated_once
+from learnframe.plans.moments import least_squares, pair_moments, pool_pairs
 from learnframe.schemes.base import (
     PREDICTION,
     REGRESSOR,
     Parts,
-    Resumable,
     Scheme,
     for_other_folds,
     register_scheme,
 )
 from learnframe.schemes.features import is_value, with_coded_values
 
-# The cost per row grows with the square of the number of terms.
+# The cost of a group's solution grows with the cube of the number of terms.
 MAX_CODED_VALUES = 32
 
 
-class _LinearModel(Scheme):
+class LinearModel(Scheme):
     """A table ``fits`` with each group's ``intercept``, ``weights`` and the terms' ``means``."""
 
     kinds = REGRESSOR
@@ -58,7 +55,7 @@ class _LinearModel(Scheme):
 
 @register_scheme
 @dataclass(frozen=True)
-class LinearRegression(_LinearModel):
+class LinearRegression(LinearModel):
     """Least squares with an intercept. A missing number takes its mean in the fitted rows.
 
     Where the fit is not unique, ``degenerate`` decides: 'drop' gives the redundant terms weight 0
@@ -77,11 +74,11 @@ class LinearRegression(_LinearModel):
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         coded = with_coded_values(rows, header, MAX_CODED_VALUES)
-        return self._solve(_moments(rows, coded), coded)
+        return self._solve(term_moments(rows, coded), coded)
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
         coded = with_coded_values(rows, header, MAX_CODED_VALUES)
-        shared = for_other_folds(_moments(rows, coded), folds)
+        shared = for_other_folds(term_moments(rows, coded), folds)
         return self._solve(pool_pairs(shared, header.keys), coded)
 
     def _solve(self, cells: DataFrame, coded: Header) -> Parts:
@@ -99,60 +96,6 @@ class LinearRegression(_LinearModel):
         return {"coded": coded.to_dict(), "fits": materialize_per_group(fits, coded.keys)}
 
 
-@register_scheme
-@dataclass(frozen=True)
-class LinearDescent(_LinearModel, Resumable):
-    """Full-batch gradient descent on standardised terms, from weights of 0.
-
-    The gradient depends on the rows only through their moments, so all iterations of a run share
-    one pass. The first run fixes the scaling. ``history`` lists the standardised ``weights``
-    (intercept first) after every iteration so far, with their ``rmse`` on that iteration's rows.
-    """
-
-    name = "linear_descent"
-    rate: float = 0.3
-    iterations: int = 100
-
-    def __post_init__(self) -> None:
-        self.require_at_least(1, "iterations")
-
-    def fit(self, rows: DataFrame, header: Header) -> Parts:
-        return self._descend(rows, with_coded_values(rows, header, MAX_CODED_VALUES), None)
-
-    def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        return self._descend(rows, Header.from_dict(parts["coded"]), parts["fits"])
-
-    def _descend(self, rows: DataFrame, coded: Header, saved: DataFrame | None) -> Parts:
-        keys, count = coded.keys, len(terms_of(coded))
-        groups = _descent_start(
-            scatter_matrices(_moments(rows, coded), keys, count + 1), saved, keys, count
-        )
-        # With the class as a last term of weight -1, moments × weights is the gradient, followed
-        # by one more entry, and weights × moments × weights is the mean squared error.
-        slopes = matrix_times_vector("moments", "array_append(_last, -1D)")
-        stepped = (
-            f"transform(_last, (_w, _k) -> _w - {literal(self.rate)} * coalesce(_slopes[_k], 0D))"
-        )
-        errors = matrix_times_vector("moments", "array_append(_next, -1D)")
-        rmse = f"if(n > 0, sqrt(abs({dot('array_append(_next, -1D)', errors)})), NULL)"
-        entry = let(
-            "_next", let("_slopes", slopes, stepped), f"struct(_next AS weights, {rmse} AS rmse)"
-        )
-        last = f"coalesce(try_element_at(_history, -1).weights, array_repeat(0D, {count + 1}))"
-        history = f"""aggregate({indexes(self.iterations)}, history,
-            (_history, _turn) -> array_append(_history, {let("_last", last, entry)}))"""
-        run = groups.selectExpr(
-            *quoted(keys), "centres AS means", "factors", f"{history} AS history"
-        )
-        final = "element_at(history, -1).weights"
-        in_own_units = {
-            "weights": f"transform(factors, (_factor, _k) -> _factor * {final}[_k + 1])",
-            "intercept": f"{final}[0] - {dot('weights', 'means')}",
-        }
-        fits = evaluated_once(run, "history").selectExpr("*", *aliased(in_own_units))
-        return {"coded": coded.to_dict(), "fits": materialize_per_group(fits, keys)}
-
-
 def terms_of(header: Header) -> dict[str, str]:
     """The terms by name: each number, and a 0/1 term for every nominal value but the first."""
     terms = {}
@@ -164,35 +107,5 @@ def terms_of(header: Header) -> dict[str, str]:
     return terms
 
 
-def _moments(rows: DataFrame, header: Header) -> DataFrame:
+def term_moments(rows: DataFrame, header: Header) -> DataFrame:
     return pair_moments(rows, header.keys, [*terms_of(header).values(), header.target.number])
-
-
-def _descent_start(
-    matrices: DataFrame, saved: DataFrame | None, keys: tuple[str, ...], count: int
-) -> DataFrame:
-    """Each group's scaling, ``history`` and mean products of (1, standardised terms, class)."""
-    each, precision = indexes(count), "try_divide(n - 1, scatter[_k][_k])"
-    start = {
-        "centres": f"transform({each}, _k -> coalesce(means[_k], 0D))",
-        "factors": f"transform({each}, _k -> coalesce(sqrt({precision}), 0D))",
-        "history": "cast(array() AS array<struct<weights: array<double>, rmse: double>>)",
-    }
-    if saved is not None:
-        kept = saved.selectExpr(
-            *quoted(keys), "struct(means AS centres, factors, history) AS _saved"
-        )
-        matrices = side_by_side(matrices, kept, keys, "full")
-        start = {name: f"coalesce(_saved.{name}, {fresh})" for name, fresh in start.items()}
-    started = evaluated_once(matrices.selectExpr("*", *aliased(start)), *start)
-    scaled = {
-        "_scale": "concat(array(0D), factors, array(1D))",
-        "_offset": f"""concat(array(1D),
-            transform({each}, _k -> coalesce(means[_k] - centres[_k], 0D) * factors[_k]),
-            array(means[{count}]))""",
-    }
-    spread = "coalesce(get(get(scatter, _i - 1), _j - 1), 0D) * _scale[_i] * _scale[_j]"
-    moments = f"""transform(_offset, (_a, _i) ->
-        transform(_offset, (_b, _j) -> try_divide({spread}, n) + _a * _b)) AS moments"""
-    with_scale = evaluated_once(started.selectExpr("*", *aliased(scaled)), *scaled)
-    return evaluated_once(with_scale.selectExpr("*", moments), "moments")

@@ -98,11 +98,13 @@ class SupportVectorMachine(ShardedScheme):
 
     def objectives(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         """Each ``output``, its ``weights`` (intercept first) and ``objective`` on typed rows."""
-        coded, keys = Header.from_dict(parts["coded"]), header.keys
+        coded = Header.from_dict(parts["coded"])
+        keys = header.keys
         models = parts["models"].selectExpr(
             *quoted(keys), f"from_json(parameters, '{_STORED_WEIGHTS}') AS _fit"
         )
-        truth, losses = class_number(coded), []
+        truth = class_number(coded)
+        losses = []
         for output in range(len(coded.labels) or 1):
             weights = f"_fit.weights[{output}]"
             margin = add([f"{weights}[0]", *weighted_terms(coded, weights, "_fit.scaling")])

@@ -25,7 +25,8 @@ from learnframe.schemes.features import (
     with_coded_values,
 )
 
-VECTOR, LABEL = "_vector", "_label"
+VECTOR = "_vector"
+LABEL = "_label"
 ROWS_PER_TASK = 500_000
 _COLUMNS = {
     "featuresCol": VECTOR,

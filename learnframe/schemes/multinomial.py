@@ -112,7 +112,8 @@ def _added(counts: DataFrame, header: Header) -> DataFrame:
 
 
 def _with_totals(counts: DataFrame, header: Header) -> Parts:
-    counts, labels = materialize(counts), range(len(header.labels))
+    counts = materialize(counts)
+    labels = range(len(header.labels))
     is_term = f"_field_no != {_ROW_COUNT}"
     totals = {"_vocabulary": f"count_if({is_term})"}
     totals |= {f"_total{k}": f"coalesce(sum(if({is_term}, _count{k}, 0D)), 0D)" for k in labels}

@@ -20,10 +20,11 @@ from learnframe.kernels.in_turn import posteriors_in_turn
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
 from learnframe.plans.moments import pool
-from learnframe.plans.ordering import SLICE, Slices
+from learnframe.plans.ordering import SLICE, TASK, Slices
 from learnframe.plans.projections import with_long_expressions
 from learnframe.schemes.base import (
     CLASSIFIER,
+    DETAIL,
     PREDICTION,
     Incremental,
     Parts,
@@ -56,7 +57,8 @@ class NaiveBayes(Incremental):
         return {"statistics": materialize(pool(shared, [*header.keys, *ENTRY]))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        cells, keys = Cells(header, self._sd), header.keys
+        cells = Cells(header, self._sd)
+        keys = header.keys
         joined = lookup(rows, cells.gather(parts["statistics"], keys), keys)
         factors = [cells.log_priors()]
         for number, field in enumerate(header.predictors):
@@ -79,12 +81,14 @@ class NaiveBayes(Incremental):
         """All slices run at once, each starting from the statistics of what came before it."""
         if any(field.domain is None for field in header.of_type(FieldType.NOMINAL)):
             raise ModelError("learning row by row needs the domains of all nominal predictors")
-        cells, slices = Cells(header, self._sd), Slices.of(rows, header.keys, [ROW])
+        cells = Cells(header, self._sd)
+        slices = Slices.of(rows, header.keys, [ROW])
         base = parts and cells.gather(parts["statistics"], header.keys)
         by = {f"_key{k}": name for k, name in enumerate(quoted([*header.keys, SLICE]))}
         carried = rows.drop(*header.names)
         runs = slices.rows.selectExpr(
             *aliased(by),
+            slices.task,
             ROW,
             f"struct({listed(carried.columns)}) AS _carried",
             f"{feature_struct(header)} AS _features",
@@ -95,15 +99,17 @@ class NaiveBayes(Incremental):
         starts += [cells.before_each_slice(slices, base)] if slices.any_cut else []
         for table in starts:
             flat = "flatten(transform(_cells, _c -> array(_c.n, _c.mean, _c.scatter))) AS _start"
-            runs = runs.unionByName(table.selectExpr(*aliased(by), flat), allowMissingColumns=True)
+            opening = table.selectExpr(*aliased(by), slices.task, flat)
+            runs = runs.unionByName(opening, allowMissingColumns=True)
 
         options = (list(by), layout_of(header), len(header.labels), self.min_sd)
         schema = StructType([runs.schema["_carried"]]).add("_posterior", ArrayType(DoubleType()))
+        schema.add("_learned", "long")
         return (
-            runs.repartition(*by)
+            runs.repartitionById(slices.tasks, TASK)
             .sortWithinPartitions(*by, ROW)
             .mapInArrow(lambda batches: posteriors_in_turn(batches, *options), schema.toNullable())
-            .selectExpr("_carried.*", f"_posterior AS {PREDICTION}")
+            .selectExpr("_carried.*", f"_posterior AS {PREDICTION}", f"_learned AS {DETAIL}")
         )
 
     def summary(self, parts: Parts, header: Header) -> DataFrame:
@@ -119,7 +125,8 @@ class NaiveBayes(Incremental):
 
     def parameters(self, parts: Parts, header: Header) -> DataFrame:
         """:meth:`summary` for all declared entries, seen or not, with each count's probability."""
-        cells, keys = Cells(header, self._sd), header.keys
+        cells = Cells(header, self._sd)
+        keys = header.keys
         complete = (
             cells.gather(parts["statistics"], keys)
             .selectExpr(*quoted(keys), "posexplode(_cells) AS (_slot, _cell)")

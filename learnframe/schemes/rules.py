@@ -138,7 +138,8 @@ class TableRules(_Associator):
         self, rows: DataFrame, header: Header, basket: str
     ) -> tuple[DataFrame, int]:
         """Without rare values few different rows remain, and all their subsets are counted."""
-        total, names = rows.count(), [field.name for field in header.fields]
+        total = rows.count()
+        names = [field.name for field in header.fields]
         common = value_counts(rows, names).where(f"n >= {self._min_count(total)}")
         found = collect_at_most(common, math.ceil(len(names) / self.min_support), "frequent values")
         pruned = header.with_changed(

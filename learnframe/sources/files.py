@@ -32,7 +32,8 @@ class Folder:
     def sizes(self) -> dict[str, int]:
         """The size of every file below the folder, by relative path."""
         root = self._files.makeQualified(self._at("")).toUri()
-        found, entries = {}, self._files.listFiles(self._at(""), True)
+        found = {}
+        entries = self._files.listFiles(self._at(""), True)
         while entries.hasNext():
             entry = entries.next()
             found[root.relativize(entry.getPath().toUri()).getPath()] = entry.getLen()

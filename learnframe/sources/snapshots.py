@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from learnframe.plans.lineage import together
 from learnframe.sources.files import Folder
 
-TABLE, MLLIB = "$table", "$mllib"
+TABLE = "$table"
+MLLIB = "$mllib"
 
 
 class Snapshots:
@@ -45,7 +46,8 @@ class Snapshots:
     def publish(self, content: Mapping[str, Any]) -> None:
         versions = self._folder.names("versions")
         number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
-        data, version = f"data/{uuid.uuid4().hex}", f"versions/{number:012d}.json"
+        data = f"data/{uuid.uuid4().hex}"
+        version = f"versions/{number:012d}.json"
         writes: list[Callable[[], None]] = []
 
         def pointer(part: object) -> dict[str, Any]:

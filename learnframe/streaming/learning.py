@@ -13,9 +13,9 @@ from learnframe.functions.sql import quoted
 from learnframe.model import Model, fit_typed, labelled, settled_header, training_rows
 from learnframe.operators.metrics import class_measures, measure
 from learnframe.operators.scoring import judge
-from learnframe.plans.lineage import materialize, together
-from learnframe.plans.ordering import row_numbers, running_sums
+from learnframe.plans.ordering import running_sums
 from learnframe.schemes import Incremental, Resumable, Scheme
+from learnframe.schemes.base import DETAIL
 from learnframe.sources.model_store import model_content, model_from_content
 from learnframe.streaming.state import State, StreamHome
 
@@ -54,30 +54,21 @@ def prequential_stream(
         raise SettingsError("the block size must be at least 1")
     header = _stream_header(scheme, stream, header)
     counts = {name: class_measures(header.labels)[name] for name in _COUNTS}
+    block_keys = [*header.keys, "block_no"]
 
     def merge(state: State, batch: DataFrame) -> State:
-        before, seen = _model_in(state), state.get("seen", 0)
-        batch = materialize(batch)
-        block = f"({seen}L + _place - 1) div {block_size} + 1 AS block_no"
-        after, rows, size = together(
-            batch.sparkSession,
-            [
-                lambda: _after(before, batch, scheme, header),
-                lambda: materialize(
-                    row_numbers(batch, [], [ROW], "_place").selectExpr(
-                        *quoted(batch.columns), block
-                    )
-                ),
-                batch.count,
-            ],
-        )
+        before = _model_in(state)
+        after = _after(before, batch, scheme, header)
         start = replace(before, groups=after.groups) if before else after
-        predicted = start.predict_in_turn(rows, ROW, afresh=not before, keep_predictors=False)
-        blocks = measure(judge(predicted, after), counts, ["block_no"])
+        predicted = start.predict_in_turn(batch, ROW, afresh=not before, keep_predictors=False)
+        judged = judge(predicted, after).selectExpr(
+            "*", f"{DETAIL} div {block_size} + 1 AS block_no"
+        )
+        blocks = measure(judged, counts, block_keys)
         if "blocks" in state:
             sums = {name: f"sum({name})" for name in _COUNTS}
-            blocks = measure(blocks.unionByName(state["blocks"]), sums, ["block_no"])
-        return {"model": model_content(after), "blocks": blocks, "seen": seen + size}
+            blocks = measure(blocks.unionByName(state["blocks"]), sums, block_keys)
+        return {"model": model_content(after), "blocks": blocks}
 
     return home.fold(labelled(training_rows(stream, header, row_key), header), merge)
 
@@ -85,8 +76,10 @@ def prequential_stream(
 def learning_curve(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The blocks of :func:`prequential_stream`, each with the percent correct up to its end."""
     so_far = {f"_{name}": name for name in _COUNTS}
-    return running_sums(home.state(spark)["blocks"], [], ["block_no"], so_far).selectExpr(
-        "block_no", *_COUNTS, "100D * _correct / _total AS percent_so_far"
+    state = home.state(spark)
+    keys = _model_in(state).header.keys
+    return running_sums(state["blocks"], keys, ["block_no"], so_far).selectExpr(
+        *quoted(keys), "block_no", *_COUNTS, "100D * _correct / _total AS percent_so_far"
     )
 
 

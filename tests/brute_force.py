@@ -41,7 +41,8 @@ def matrix(rows, names) -> np.ndarray:
 
 def standardized(rows, names, like=None) -> np.ndarray:
     training = matrix(like or rows, names)
-    mean, sd = np.nanmean(training, axis=0), np.nanstd(training, axis=0, ddof=1)
+    mean = np.nanmean(training, axis=0)
+    sd = np.nanstd(training, axis=0, ddof=1)
     return np.nan_to_num((matrix(rows, names) - mean) / sd)
 
 
@@ -61,7 +62,8 @@ class Bayes:
     """Naive Bayes over the measures and the channel that learns one row at a time."""
 
     def __init__(self, rows=()):
-        self.rows, self.channels = Counter(), Counter()
+        self.rows = Counter()
+        self.channels = Counter()
         self.moments = defaultdict(lambda: (0, 0.0, 0.0))
         for row in rows:
             self.learn(row)
@@ -114,7 +116,8 @@ class Bayes:
 def class_metrics(rows, distributions, prior=(1 / 3,) * 3) -> dict:
     actual = [row["grade"] for row in rows]
     predicted = [winner(shares, 1e-9) for shares in distributions]
-    total, correct = len(rows), sum(a == p for a, p in zip(actual, predicted))
+    total = len(rows)
+    correct = sum(a == p for a, p in zip(actual, predicted))
     by_chance = sum(actual.count(grade) * predicted.count(grade) for grade in GRADES) / total**2
     truth = np.array([[grade == label for label in GRADES] for grade in actual])
     return {
@@ -138,10 +141,12 @@ def number_metrics(rows, estimates, prior: float) -> dict:
 
 
 def _errors(errors: np.ndarray, prior_errors: np.ndarray) -> dict:
-    mae, rmse = np.abs(errors).mean(), np.sqrt((errors**2).mean())
+    mae = np.abs(errors).mean()
+    rmse = np.sqrt((errors**2).mean())
     if not prior_errors.any():
         return {"mae": mae, "rmse": rmse, "rae": None, "rrse": None}
-    rae, rrse = mae / np.abs(prior_errors).mean(), rmse / np.sqrt((prior_errors**2).mean())
+    rae = mae / np.abs(prior_errors).mean()
+    rrse = rmse / np.sqrt((prior_errors**2).mean())
     return {"mae": mae, "rmse": rmse, "rae": 100 * rae, "rrse": 100 * rrse}
 
 
@@ -159,8 +164,11 @@ class Line:
     """Least squares of the amount with missing values at their mean, or else the mean amount."""
 
     def __init__(self, rows, names=MEASURES[:3], min_rows: int = 0):
-        x, y = matrix(rows, names), matrix(rows, ["amount"])[:, 0]
-        self.names, self.means, self.prior = names, np.nanmean(x, axis=0), y.mean()
+        x = matrix(rows, names)
+        y = matrix(rows, ["amount"])[:, 0]
+        self.names = names
+        self.means = np.nanmean(x, axis=0)
+        self.prior = y.mean()
         fit = len(rows) >= min_rows and solve(np.where(np.isnan(x), self.means, x), y)
         self.is_unique = bool(fit)
         self.intercept, self.weights = fit or (self.prior, np.zeros(len(names)))

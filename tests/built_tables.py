@@ -10,7 +10,8 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-NAN, INF = float("nan"), float("inf")
+NAN = float("nan")
+INF = float("inf")
 GRADES = ["low", "mid", "high"]
 CHANNELS = ["web", "app", "phone", "store", "agent"]
 WORDS = ["Alpha", "beta", "gamma9", "Ünï", "ЖУК", "东区", "x_y", "d'été", "🙂", "\U00020000", "ｚ"]
@@ -127,7 +128,8 @@ def _prediction_log(chance: Random) -> list[dict]:
     }
     rows = []
     for number in range(2400):
-        scorer, grade = chance.choice([*shaping, "hot", "hot"]), chance.choice(GRADES)
+        scorer = chance.choice([*shaping, "hot", "hot"])
+        grade = chance.choice(GRADES)
         amount = chance.gauss(300, 40)
         shares = {label: (chance.random() + (label == grade) / 2) / 1.5 for label in GRADES}
         rows.append(

@@ -13,7 +13,8 @@ class Tables:
     """A folder of tables: ``tables["name"]`` gives a table's rows in the order of its ids."""
 
     def __init__(self, spark, folder: Path):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     @cache
     def __getitem__(self, name: str) -> list[dict]:

@@ -20,7 +20,8 @@ def mined_rules(lines) -> list[dict]:
             holders.setdefault(line["item"], set()).add(line["basket_id"])
     total = len(set().union(*holders.values()))
     common = {item: baskets for item, baskets in holders.items() if 50 * len(baskets) >= total}
-    level, counts = {(item,): baskets for item, baskets in common.items()}, {}
+    level = {(item,): baskets for item, baskets in common.items()}
+    counts = {}
     while level:
         counts |= {items: len(baskets) for items, baskets in level.items()}
         level = {
@@ -35,7 +36,8 @@ def mined_rules(lines) -> list[dict]:
             part for size in range(1, len(items)) for part in combinations(items, size)
         ):
             rest = tuple(item for item in items if item not in premise)
-            confidence, share = support / counts[premise], counts[rest] / total
+            confidence = support / counts[premise]
+            share = counts[rest] / total
             if confidence >= 0.5:
                 rules.append(
                     {
@@ -73,7 +75,8 @@ def test_table_rules_have_the_counts_of_their_items(tables):
 
 def test_packed_models_are_restored_from_their_bytes(spark, tables):
     result = {row["model_type"]: row for row in tables.run(flows.flow_model_rows)}
-    cases, lines = tables["train_rows"], tables["basket_lines"]
+    cases = tables["train_rows"]
+    lines = tables["basket_lines"]
     assert {kind: row["trained_rows"] for kind, row in result.items()} == {
         "Classifier": len(graded(cases)),
         "Clusterer": len(having(cases, *MEASURES[:4])),
@@ -82,7 +85,8 @@ def test_packed_models_are_restored_from_their_bytes(spark, tables):
     assert all(b"header" in gzip.decompress(row["model"]) for row in result.values())
     models = {kind: unpack_model(spark, row["model"]) for kind, row in result.items()}
 
-    bayes, later = Bayes(graded(cases)), tables.frame("test_rows")
+    bayes = Bayes(graded(cases))
+    later = tables.frame("test_rows")
     for row in rows_of(score(later, models["Classifier"])):
         assert row["grade_predicted"] == winner(bayes.posterior(row), 1e-9)
     assert {

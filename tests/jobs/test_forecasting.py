@@ -41,7 +41,8 @@ def test_history_is_followed_by_the_stored_forecast(tables, series, stored):
     expected = []
     for series_id, points in series.items():
         rows = [(point["ts"], point["y1"], None, None, False) for point in points]
-        history, model = having(in_time_order(points), "y1"), stored.get(series_id)
+        history = having(in_time_order(points), "y1")
+        model = stored.get(series_id)
         values = [point["y1"] for point in history]
         for step in range(1, 8) if model and len(history) > 1 else ():
             ts = history[-1]["ts"] + timedelta(seconds=step * model["step_seconds"])
@@ -61,7 +62,8 @@ def test_history_is_followed_by_the_stored_forecast(tables, series, stored):
 def test_overlay_rows_are_filled_in_turn(tables, series, stored):
     expected = []
     for series_id, points in series.items():
-        points, model = in_time_order(points), stored.get(series_id)
+        points = in_time_order(points)
+        model = stored.get(series_id)
         values = [point["y1"] for point in having(points, "y1")]
         known = [at for at, p in enumerate(points) if is_finite(p["y1"]) or p["y2"] is not None]
         for at, point in enumerate(points):
@@ -74,18 +76,22 @@ def test_overlay_rows_are_filled_in_turn(tables, series, stored):
 
 
 def test_ordered_series_are_rebuilt(tables, series):
-    expected, names = [], ("intercept", "trend", "lag1", "lag2", "x_weight", "next_y1")
+    expected = []
+    names = ("intercept", "trend", "lag1", "lag2", "x_weight", "next_y1")
     for series_id, points in series.items():
         timed = [point for point in points if point["ts"]]
         history = having(timed, "y1")
-        n, y = len(history), matrix(history, ["y1"])[:, 0]
+        n = len(history)
+        y = matrix(history, ["y1"])[:, 0]
         inputs = [[t + 1, y[t - 1], y[t - 2], overlay(history[t])] for t in range(2, n)]
         fit = n >= 20 and solve(np.array(inputs), y[2:])
-        status, numbers = "unfit", [None] * 6
+        status = "unfit"
+        numbers = [None] * 6
         if any(after["ts"] < before["ts"] for before, after in pairwise(timed)):
             status = "unordered"
         elif fit:
-            status, numbers = "ok", [fit[0], *fit[1], fit[0] + fit[1] @ [n + 1, y[-1], y[-2], 0]]
+            status = "ok"
+            numbers = [fit[0], *fit[1], fit[0] + fit[1] @ [n + 1, y[-1], y[-2], 0]]
         expected.append(
             {"series_id": series_id, "status": status, "n": n, **dict(zip(names, numbers))}
         )
@@ -145,10 +151,8 @@ def test_learned_lags_forecast_the_last_rows_of_every_long_series(tables):
 
 
 def test_learned_lags_beat_repeating_the_last_value(large_tables):
-    result, histories = (
-        large_tables.run(forecasting.forecast_learned_lags),
-        long_histories(large_tables),
-    )
+    result = large_tables.run(forecasting.forecast_learned_lags)
+    histories = long_histories(large_tables)
     error = sum(abs(row["y1_predicted"] - row["actual"]) for row in result)
     naive_error = sum(abs(histories[row["series_id"]][-8]["y1"] - row["actual"]) for row in result)
     assert len(histories) >= 50 and error <= 0.8 * naive_error

@@ -60,7 +60,8 @@ def test_fits_on_samples_of_the_strata(tables, usable_strata):
         line = Line(rows)
         lowest = line.tested_on(rows)["rmse"]
         assert row["rmse"] <= lowest * (1.15 if len(rows) > 200 else 1) + 1e-7
-        line.intercept, line.weights = row["intercept"], [row["w_x1"], row["w_x2"], row["w_x3"]]
+        line.intercept = row["intercept"]
+        line.weights = [row["w_x1"], row["w_x2"], row["w_x3"]]
         assert row["rmse"] == pytest.approx(line.tested_on(rows)["rmse"], abs=1e-9)
 
 

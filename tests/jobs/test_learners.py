@@ -180,10 +180,12 @@ def test_multinomial_scores(tables):
 
 
 def test_logistic_regression_reaches_the_optimum(tables):
-    cases, names = graded(tables["train_rows"]), MEASURES[:5]
+    cases = graded(tables["train_rows"])
+    names = MEASURES[:5]
     z = with_ones(standardized(cases, names))
     truth = np.array([[row["grade"] == grade for grade in GRADES] for row in cases])
-    weights, penalised = np.zeros((6, 3)), (np.arange(6) > 0)[:, None]
+    weights = np.zeros((6, 3))
+    penalised = (np.arange(6) > 0)[:, None]
     for _ in range(1500):
         weights -= z.T @ (softmax(z @ weights) - truth) / len(z) + 0.01 * weights * penalised
     expected = softmax(with_ones(standardized(tables["test_rows"], names, like=cases)) @ weights)
@@ -203,7 +205,8 @@ def hinge_objective(
 
 def assert_near_lowest_objective(row, slopes, offsets, margin: float):
     """Repeatedly minimising a quadratic bound on the hinges leads to the lowest objective."""
-    rows, best = row["trained_rows"], np.zeros(6)
+    rows = row["trained_rows"]
+    best = np.zeros(6)
     for _ in range(500):
         pull = 0.5 / np.maximum(np.abs(slopes @ best + offsets), 1e-7)
         curvature = (slopes.T * pull) @ slopes + np.diag([0] + [0.01 * rows] * 5)
@@ -214,7 +217,8 @@ def assert_near_lowest_objective(row, slopes, offsets, margin: float):
 
 
 def test_support_vector_classifier_reaches_the_optimum(tables):
-    cases, result = graded(tables["train_rows"]), tables.run(learners.support_vector_classifier)
+    cases = graded(tables["train_rows"])
+    result = tables.run(learners.support_vector_classifier)
     assert {row["label"]: row["trained_rows"] for row in result} == dict.fromkeys(
         GRADES, len(cases)
     )
@@ -225,11 +229,10 @@ def test_support_vector_classifier_reaches_the_optimum(tables):
 
 
 def test_support_vector_regressor_reaches_the_optimum(tables):
-    cases, (row,) = (
-        having(tables["train_rows"], "amount"),
-        tables.run(learners.support_vector_regressor),
-    )
-    z, y = with_ones(standardized(cases, MEASURES[:5])), standardized(cases, ["amount"])[:, 0]
+    cases = having(tables["train_rows"], "amount")
+    (row,) = tables.run(learners.support_vector_regressor)
+    z = with_ones(standardized(cases, MEASURES[:5]))
+    y = standardized(cases, ["amount"])[:, 0]
     assert row["trained_rows"] == len(cases)
     assert_near_lowest_objective(
         row, np.vstack([z, -z]), np.concatenate([-y, y]) - 0.1, margin=0.002
@@ -240,7 +243,8 @@ def test_kmeans_puts_rows_with_their_nearest_mean(large_tables):
     cases = having(large_tables["train_rows"], *MEASURES[:4])
     result = sorted(large_tables.run(learners.kmeans_clusters), key=lambda row: row["row_id"])
     assert [row["row_id"] for row in result] == [row["row_id"] for row in cases]
-    z, clusters = standardized(cases, MEASURES[:4]), np.array([row["cluster_no"] for row in result])
+    z = standardized(cases, MEASURES[:4])
+    clusters = np.array([row["cluster_no"] for row in result])
     means = np.array([z[clusters == number].mean(axis=0) for number in range(4)])
     distances = np.linalg.norm(z[:, None] - means, axis=2)
     own = distances[np.arange(len(z)), clusters]
@@ -250,7 +254,8 @@ def test_kmeans_puts_rows_with_their_nearest_mean(large_tables):
 
 
 def log_density(z: np.ndarray, mean, covariance) -> np.ndarray:
-    covariance, gaps = np.reshape(covariance, (4, 4)), z - mean
+    covariance = np.reshape(covariance, (4, 4))
+    gaps = z - mean
     squares = (gaps @ np.linalg.inv(covariance) * gaps).sum(axis=1)
     return -(squares + math.log(np.linalg.det(2 * math.pi * covariance))) / 2
 

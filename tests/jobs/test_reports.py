@@ -34,10 +34,12 @@ def test_inferred_fields(tables):
 
 
 def test_useless_fields_are_found_and_dropped(spark, tables, tmp_path):
-    cases, expected = tables["train_rows"], []
+    cases = tables["train_rows"]
+    expected = []
     for name in set(cases[0]) - {"row_id", "amount", "grade"}:
         values = known(cases, name)
-        distinct, is_nominal = len(set(values)), isinstance(values[0], str) and name != "note"
+        distinct = len(set(values))
+        is_nominal = isinstance(values[0], str) and name != "note"
         verdict = "too varied" if is_nominal and 100 * distinct > 99 * len(values) else "kept"
         counts = {"field_name": name, "known": len(values), "distinct_values": distinct}
         expected.append(counts | {"verdict": "constant" if distinct < 2 else verdict})
@@ -47,7 +49,8 @@ def test_useless_fields_are_found_and_dropped(spark, tables, tmp_path):
 
 
 def test_domain_sizes_are_estimated_closely(tables):
-    result, whole = tables.run(preparation.approx_domain_sizes), strata(tables["train_rows"])
+    result = tables.run(preparation.approx_domain_sizes)
+    whole = strata(tables["train_rows"])
     assert len(result) == 4 * len(whole)
     for row in result:
         values = known(whole[row["stratum"]], row["field_name"])
@@ -98,7 +101,9 @@ def test_mapping_report_counts_the_rows_a_model_would_miss(tables):
     for table in ("test_rows", "score_rows"):
         rows = tables[table]
         for field in tables["field_specs"]:
-            name, status, usable = field["field_name"], "no match", []
+            name = field["field_name"]
+            status = "no match"
+            usable = []
             if name in rows[0]:
                 status = "ok" if field["model_type"] in model_types(rows, name) else "type mismatch"
             if status == "ok":
@@ -120,10 +125,12 @@ def test_estimated_areas_are_close_for_every_scorer(tables):
         (scorer, grade) for scorer in logs if scorer is not None for grade in GRADES
     )
     for row in result:
-        column, logged = f"predicted_grade_{row['label']}", logs[row["scorer"]]
+        column = f"predicted_grade_{row['label']}"
+        logged = logs[row["scorer"]]
         scores = np.array([entry[column] if is_finite(entry[column]) else 0 for entry in logged])
         is_positive = np.array([entry["grade"] == row["label"] for entry in logged])
-        positives, negatives = scores[is_positive], scores[~is_positive]
+        positives = scores[is_positive]
+        negatives = scores[~is_positive]
         assert (row["positives"], row["negatives"]) == (len(positives), len(negatives))
         assert (row["prc_area"] is None) == (not len(positives))
         assert (row["roc_area"] is None) == (not len(positives) * len(negatives))

@@ -23,7 +23,8 @@ def is_plausible_share_of(distinct: int, rows: int, draws: int) -> bool:
 
 
 def test_sample_is_uniform_and_a_stream_keeps_the_same_one(tables):
-    sample, cases = tables.run(sampling.reservoir_sample), tables["train_rows"]
+    sample = tables.run(sampling.reservoir_sample)
+    cases = tables["train_rows"]
     chosen = set(ids(sample))
     assert len(chosen) == 500
     assert_same_rows(sample, [pick(row, *sample[0]) for row in cases if row["row_id"] in chosen])
@@ -38,7 +39,8 @@ def test_sample_is_uniform_and_a_stream_keeps_the_same_one(tables):
 
 def test_sample_per_stratum(tables):
     result = grouped(tables.run(sampling.reservoir_sample_per_stratum), "stratum")
-    whole, places = strata(tables["train_rows"]), []
+    whole = strata(tables["train_rows"])
+    places = []
     assert result.keys() == whole.keys()
     for stratum, rows in result.items():
         order = ids(whole[stratum])
@@ -60,8 +62,10 @@ def test_balanced_resample_draws_each_label_equally_often(spark, tables, tmp_pat
 
 
 def test_bootstrap_numbers_the_copies_of_each_row(tables):
-    result, order = tables.run(sampling.resample_with_replacement), ids(tables["train_rows"])
-    copies, total = grouped(result, "row_id"), len(order)
+    result = tables.run(sampling.resample_with_replacement)
+    order = ids(tables["train_rows"])
+    copies = grouped(result, "row_id")
+    total = len(order)
     assert len(result) == total and is_plausible_share_of(len(copies), total, total)
     for rows in copies.values():
         assert sorted(row["copy_no"] for row in rows) == list(range(1, len(rows) + 1))
@@ -70,7 +74,8 @@ def test_bootstrap_numbers_the_copies_of_each_row(tables):
 
 
 def test_split_is_exact_and_even(tables):
-    result, cases = tables.run(sampling.percentage_split), tables["train_rows"]
+    result = tables.run(sampling.percentage_split)
+    cases = tables["train_rows"]
     training = set(ids(grouped(result, "split")["train"]))
     assert sorted(ids(result)) == ids(cases)
     assert len(training) == (66 * len(cases) + 50) // 100

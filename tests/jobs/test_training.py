@@ -46,14 +46,16 @@ def test_regressor_on_a_separate_test_input(tables):
 
 
 def test_split_has_exact_sizes_and_a_plausible_result(tables):
-    (row,), cases = tables.run(training.train_split_classifier), graded(tables["train_rows"])
+    (row,) = tables.run(training.train_split_classifier)
+    cases = graded(tables["train_rows"])
     assert row["trained"] == (66 * len(cases) + 50) // 100 == len(cases) - row["total"]
     on_own_rows = Bayes(cases).tested_on(cases)["percent_correct"]
     assert abs(row["percent_correct"] - on_own_rows) <= 250 / row["total"] ** 0.5
 
 
 def test_each_fold_is_predicted_from_exactly_the_others(tables):
-    result, cases = tables.run(training.out_of_fold_predictions), graded(tables["train_rows"])
+    result = tables.run(training.out_of_fold_predictions)
+    cases = graded(tables["train_rows"])
     fold_of = {row["row_id"]: row["fold"] for row in result}
     models = [
         Bayes(case for case in cases if fold_of[case["row_id"]] != fold) for fold in range(10)
@@ -81,7 +83,8 @@ def test_cross_validated_regression_is_near_its_fit(tables):
 
 
 def test_a_sample_fits_nearly_as_well_as_all_rows(tables):
-    (row,), seen = tables.run(training.train_on_reservoir_sample), len(tables["train_rows"])
+    (row,) = tables.run(training.train_on_reservoir_sample)
+    seen = len(tables["train_rows"])
     line = Line(having(tables["train_rows"], "amount"), MEASURES)
     expected = line.tested_on(having(tables["test_rows"], "amount"))
     expected |= {"seen": seen, "sampled": min(seen, 5000)}
@@ -89,7 +92,8 @@ def test_a_sample_fits_nearly_as_well_as_all_rows(tables):
 
 
 def test_each_row_is_predicted_from_the_earlier_ones(tables):
-    (row,), cases = tables.run(training.prequential_evaluation), graded(tables["train_rows"])
+    (row,) = tables.run(training.prequential_evaluation)
+    cases = graded(tables["train_rows"])
     assert_agrees(row, class_metrics(cases, Bayes().in_turn(cases)))
 
 
@@ -98,7 +102,8 @@ def test_descent_goes_on_from_the_saved_weights(tables):
     cases = [row for row in having(tables["train_rows"], "amount", *names) if row["seen_at"]]
     old = [row for row in cases if row["seen_at"] < datetime(2025, 4, 1)]
     new = [row for row in cases if row["seen_at"] >= datetime(2025, 4, 1)]
-    weights, expected = np.zeros(4), []
+    weights = np.zeros(4)
+    expected = []
     for iteration, rows in enumerate([old] * 5 + [new] * 5, 1):
         x = np.column_stack([np.ones(len(rows)), standardized(rows, names, like=old)])
         y = matrix(rows, ["amount"])[:, 0]

@@ -23,7 +23,8 @@ def run(spark, tables, tmp_path):
 
 
 def test_train_then_score_then_evaluate(run, tables, tmp_path):
-    folder, test = str(tmp_path / "models"), str(tables.folder / "test_rows.parquet")
+    folder = str(tmp_path / "models")
+    test = str(tables.folder / "test_rows.parquet")
     settings = {
         "fields": [{"name": "x1"}, {"name": "grade", "type": "nominal", "domain": ["low", "high"]}],
         "scheme": "naive_bayes",

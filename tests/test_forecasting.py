@@ -33,10 +33,8 @@ def lines(spark, slopes: dict[str, float], times=range(30)):
 
 def test_a_single_series_of_dates_is_extended(spark):
     weeks = [(n, date(2025, 3, 3) + timedelta(weeks=n), 5 + 2 * n) for n in (0, 1, 2, 4, 5)]
-    rows, layout = (
-        spark.createDataFrame(weeks, "id long, t date, y long"),
-        replace(LAYOUT, series=[]),
-    )
+    rows = spark.createDataFrame(weeks, "id long, t date, y long")
+    layout = replace(LAYOUT, series=[])
     extended = extend(
         fit_forecasters(rows, layout, lags=0, min_rows=2, by_clock=True), rows, steps=2
     )
@@ -61,7 +59,10 @@ def test_calendar_periods_keep_their_day(spark, days, following):
 
 
 def test_two_targets_with_an_overlay_are_recovered_exactly(spark):
-    chance, a, b, points = Random(1), 1.0, 2.0, []
+    chance = Random(1)
+    a = 1.0
+    b = 2.0
+    points = []
     for t in range(45):
         x = chance.random()
         a, b = 1 + a / 2 - b / 3 + 4 * x, t / 9 + a / 4 + b / 5 - x

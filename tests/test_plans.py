@@ -148,7 +148,8 @@ def test_draws_are_found_by_rank_over_any_number_of_passes(spark, bits, monkeypa
 
 
 def test_a_recurrence_longer_than_two_levels_of_chunks(spark):
-    length, matrix = CHUNK**2 + 300, np.array([[1.9, -0.9001], [1.0, 0.0]])
+    length = CHUNK**2 + 300
+    matrix = np.array([[1.9, -0.9001], [1.0, 0.0]])
     steps = spark.range(1, length + 1).selectExpr(
         "'run' AS run",
         "id AS step",

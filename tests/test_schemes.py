@@ -101,7 +101,8 @@ def test_runs_repeat_however_the_rows_lie_and_survive_packing(spark, rows, schem
 
 
 def test_states_in_a_table_and_models_by_shuffle_change_nothing(request, rows, monkeypatch):
-    scheme, header = schemes.SecondOrderBoosting(stages=2, max_depth=1), LEVEL.keyed_by("site")
+    scheme = schemes.SecondOrderBoosting(stages=2, max_depth=1)
+    header = LEVEL.keyed_by("site")
     training = rows.where("site != 'single'")
     expected = rows_of(score(rows, fit(scheme, training, header, "id")))
     for name, value in {"FEW_GROUPS": 0, "FAN_IN": 2, "PASSES_PER_ANNOTATION": 2}.items():
@@ -137,7 +138,8 @@ def test_resuming_improves_only_the_groups_with_new_rows(rows, scheme):
         }
 
     first = fit(scheme, rows, LEVEL.keyed_by("site"), "id")
-    before, after = errors(first), errors(first.resumed(rows.where("site = 'small'"), "id"))
+    before = errors(first)
+    after = errors(first.resumed(rows.where("site = 'small'"), "id"))
     assert after["small"] < 0.9 * before["small"] and after["large"] == before["large"]
 
 

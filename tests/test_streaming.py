@@ -36,7 +36,8 @@ def home(tmp_path):
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
     """Restart a job for every part. At the last it also dies once, just after saving its state."""
-    inbox, publish = str(tmp_path / "inbox"), Snapshots.publish
+    inbox = str(tmp_path / "inbox")
+    publish = Snapshots.publish
 
     def publish_then_die(self, content):
         publish(self, content)
@@ -60,17 +61,20 @@ def interleaved(rows, key: str):
 
 
 def in_order(tables, *cuts: int):
-    ids, cases = [row["row_id"] for row in tables["train_rows"]], tables.frame("train_rows")
+    ids = [row["row_id"] for row in tables["train_rows"]]
+    cases = tables.frame("train_rows")
     return [cases.where(cases.row_id.between(ids[a], ids[b - 1])) for a, b in pairwise([0, *cuts])]
 
 
 def test_incremental_models(spark, tables, deliver, home):
-    cases, header = tables.frame("train_rows"), OPEN_DOMAINS.keyed_by("stratum")
+    cases = tables.frame("train_rows")
+    header = OPEN_DOMAINS.keyed_by("stratum")
     deliver(
         interleaved(cases, "row_id"),
         lambda rows: learn_stream(rows, NaiveBayes(), header, "row_id", home),
     )
-    learned, expected = load_model(spark, home.state_folder), fit(NaiveBayes(), cases, header)
+    learned = load_model(spark, home.state_folder)
+    expected = fit(NaiveBayes(), cases, header)
     assert_same_rows(rows_of(learned.parts["statistics"]), rows_of(expected.parts["statistics"]))
 
 
@@ -89,7 +93,8 @@ def test_learning_curve(spark, tables, deliver, home):
 
 
 def test_running_metrics(spark, tables, deliver, home):
-    log, options = tables.frame("prediction_log"), ("grade", "amount", ["scorer"])
+    log = tables.frame("prediction_log")
+    options = ("grade", "amount", ["scorer"])
     deliver(interleaved(log, "prediction_id"), lambda rows: monitor_stream(rows, *options, home))
     expected = monitor_predictions(log.where("scorer IS NOT NULL"), *options)
     assert_same_rows(rows_of(home.state(spark)["metrics"]), rows_of(expected))
@@ -108,7 +113,8 @@ def test_late_points_take_their_place_in_bounded_state(spark, tables, deliver, h
 
 def test_rows_are_held_back_until_the_header_can_be_frozen(spark, tables, deliver, home):
     def encoded(first: int, all_rows: int) -> list[dict]:
-        (training,), (rows,) = in_order(tables, first), in_order(tables, all_rows)
+        (training,) = in_order(tables, first)
+        (rows,) = in_order(tables, all_rows)
         return rows_of(Encoder.learn(training, OPEN_DOMAINS).encode(rows, ["row_id"]))
 
     def start(rows):

@@ -64,7 +64,8 @@ def test_contradictory_settings_are_refused(options, complaint):
 
 
 def test_unfit_inputs_are_refused(cases, tmp_path):
-    header, tested = GRADE_FROM_MEASURES, bayes(evaluation="separate_test", stratum="stratum")
+    header = GRADE_FROM_MEASURES
+    tested = bayes(evaluation="separate_test", stratum="stratum")
     for training, test, complaint in [
         (cases.drop("grade"), cases, "training input lacks"),
         (cases.withColumnRenamed("grade", "Grade"), cases, "training input lacks"),
@@ -102,7 +103,8 @@ def test_too_few_rows_give_a_model_but_no_metrics(cases, evaluation, caplog):
 
 
 def test_no_training_rows_give_equal_priors_and_no_test_rows_give_nulls(cases):
-    settings, nothing = bayes(evaluation="separate_test"), cases.where("row_id < 0")
+    settings = bayes(evaluation="separate_test")
+    nothing = cases.where("row_id < 0")
     result = train(nothing, GRADE_FROM_MEASURES, settings, cases)
     assert np.allclose(matrix(rows_of(result.predictions()), SHARES), 1 / 3)
     (row,) = rows_of(train(cases, GRADE_FROM_MEASURES, settings, nothing).report())
@@ -132,7 +134,8 @@ def test_folds_that_share_their_shards_equal_separate_fits(cases):
 
 
 def test_test_then_train_goes_on_from_saved_strata(tables, cases, tmp_path):
-    old, new = cases.where("row_id % 2 = 0 AND stratum != 'Hot'"), cases.where("row_id % 2 = 1")
+    old = cases.where("row_id % 2 = 0 AND stratum != 'Hot'")
+    new = cases.where("row_id % 2 = 1")
     train(old, GRADE_FROM_MEASURES, bayes(stratum="stratum", model_folder=str(tmp_path)))
     result = train(
         new, GRADE_FROM_MEASURES, bayes(evaluation="prequential", resume_from=str(tmp_path))
