@@ -160,7 +160,7 @@ def filter_chain_classifier(
     filters = [
         Resample(balance=1), RemoveUseless(), MergeInfrequent(), VectorizeText(frequency="log")
     ]
-    chain = Filtered(LogisticRegression(ridge=0.05, scale_ridge=True, tolerance=1e-4), filters)
+    chain = Filtered(LogisticRegression(ridge=0.002, max_passes=30), filters)
     scored = _scored(spark, data_dir, output, Header([*NUMBERS, *codes, NOTE], GRADE), chain)
     return scored.select(ROW_ID, "grade", "grade_predicted")
 

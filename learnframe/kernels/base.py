@@ -36,8 +36,8 @@ class Layout:
         return sum(codes or 1 for codes in self.codes) + sum(self.vector_sizes)
 
     @property
-    def is_nominal(self) -> np.ndarray:
-        return np.array([*self.codes, *[0] * sum(self.vector_sizes)]) > 0
+    def nominal_columns(self) -> list[int]:
+        return [column for column, codes in enumerate(self.codes) if codes]
 
     def matrix(self, features: pa.StructArray) -> np.ndarray:
         x = np.zeros((len(features), self.width), order="F")

@@ -32,7 +32,6 @@ class NewtonLearner(Learner):
     """
 
     ridge: float
-    scale_ridge: bool
     tolerance: float
     max_passes: int
 
@@ -50,11 +49,10 @@ class NewtonLearner(Learner):
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
         z = self._terms(shard.x, state.scaling)
         truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
-        moments = [z.sum(axis=0), (z**2).sum(axis=0)]
         summaries = []
         for search, part in zip(state.searches, np.hsplit(truth, len(state.searches))):
             *sums, slopes, curvature = self._loss(z, z @ search.weights.T, part, search.smoothing)
-            summaries.append(np.concatenate([sums, *moments, slopes.T @ z, curvature], axis=None))
+            summaries.append(np.concatenate([sums, slopes.T @ z, curvature], axis=None))
         return np.array(summaries)
 
     def advance(self, state: State, total: np.ndarray) -> None:
@@ -82,12 +80,8 @@ class NewtonLearner(Learner):
     def _step(self, search: State, means: np.ndarray) -> None:
         weights = search.weights
         size = search.weights.size
-        terms = weights.shape[1]
-        losses, (gap,), first, second, slopes, curvature = np.split(
-            means, np.cumsum([2, 1, terms, terms, size])
-        )
-        strengths = second - first**2 if self.scale_ridge else np.arange(terms) > 0
-        ridges = np.resize(self.ridge * strengths, size)
+        losses, (gap,), slopes, curvature = np.split(means, [2, 3, 3 + size])
+        ridges = np.resize(self.ridge * (np.arange(weights.shape[1]) > 0), size)
         exact, smooth = losses + ridges @ weights.ravel() ** 2
         search.best = min(search.best, (exact, weights), key=lambda tried: tried[0])
         if smooth > search.to_beat:

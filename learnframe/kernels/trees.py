@@ -66,8 +66,8 @@ class TreeLearner(Learner):
         if state.cuts is None:
             return self._weighted_quantiles(shard.x)
         self.annotate(state, shard)
-        per_node = self.layout.width * self._slots
-        cells = shard.slots + np.arange(0, per_node, self._slots)[:, None]
+        per_node = state.starts[-1]
+        cells = shard.slots + state.starts[:-1, None]
         histograms = []
         for tree, first, sums in zip(state.growing, state.first_open, self._row_sums(state, shard)):
             # Rows of finished leaves are counted in a spare first node, which is thrown away.
@@ -75,19 +75,18 @@ class TreeLearner(Learner):
             size = (len(tree) - first + 1) * per_node
             counted = [np.bincount(places, np.tile(part, len(cells)), size) for part in sums]
             histograms.append(np.stack(counted, axis=-1)[per_node:])
-        return np.concatenate(histograms).reshape(-1, self.layout.width, self._slots, len(sums))
+        return np.concatenate(histograms).reshape(-1, per_node, len(sums))
 
     def annotate(self, state: State, shard: Shard) -> None:
-        """Put each value in its slot: 0 if it is missing, else 1 + its bin or code."""
+        """Put each value in a slot of its field: 0 if it is missing, else 1 + its bin or code."""
         if not hasattr(shard, "slots"):
             shard.slots = np.empty(shard.x.T.shape, dtype=np.uint16)
-            for field, (values, nominal) in enumerate(zip(shard.x.T, self.layout.is_nominal)):
-                bins = values if nominal else np.searchsorted(state.cuts[field], values)
-                shard.slots[field] = np.where(np.isnan(values), 0, bins + 1)
+            for field, (values, cuts) in enumerate(zip(shard.x.T, state.cuts)):
+                shard.slots[field] = np.where(np.isnan(values), 0, cuts.searchsorted(values) + 1)
 
     def advance(self, state: State, total: np.ndarray) -> None:
         if state.cuts is None:
-            state.cuts = total[:, 1:] / np.maximum(total[:, :1], 1)
+            self._place_cuts(state, total[:, 1:] / np.maximum(total[:, :1], 1))
         else:
             self._grow_level(state, total)
             has_open = any(
@@ -126,11 +125,14 @@ class TreeLearner(Learner):
         return (sums[..., 1:] ** 2).sum(axis=-1) / np.maximum(sums[..., 0], 1e-300)
 
     def _eligible_fields(self, state: State) -> np.ndarray:
-        return np.arange(self.layout.width)
+        return np.ones(self.layout.width, dtype=bool)
 
-    @property
-    def _slots(self) -> int:
-        return 1 + max([self.bins, *self.layout.codes])
+    def _place_cuts(self, state: State, quantiles: np.ndarray) -> None:
+        """A histogram holds the slots of all fields in a row; ``starts`` says where each begins."""
+        state.cuts = [np.unique(of_field) for of_field in quantiles]
+        for field in self.layout.nominal_columns:
+            state.cuts[field] = np.arange(self.layout.codes[field] - 1)
+        state.starts = np.cumsum([0, *(len(cuts) + 2 for cuts in state.cuts)])
 
     def _weighted_quantiles(self, x: np.ndarray) -> np.ndarray:
         """Shards are random parts of their group, so their mean quantiles make good cuts.
@@ -152,7 +154,7 @@ class TreeLearner(Learner):
             open_nodes = tree[state.first_open[place] :]
             state.first_open[place] = len(tree)
             for node, histogram in zip(open_nodes, histograms):
-                whole = histogram[0].sum(axis=0)
+                whole = histogram[: state.starts[1]].sum(axis=0)
                 node.update(self._leaf(state, whole))
                 if found := self._best_split(state, histogram, whole):
                     test, left = found
@@ -163,37 +165,43 @@ class TreeLearner(Learner):
     def _best_split(
         self, state: State, histogram: np.ndarray, whole: np.ndarray
     ) -> tuple[dict, np.ndarray] | None:
-        """The best test and the sums on its left. Codes are ordered by their mean response."""
-        fields = self._eligible_fields(state)
-        missing = histogram[fields, :1]
-        known = histogram[fields, 1:]
-        orders = {}
-        for at in np.flatnonzero(self.layout.is_nominal[fields]):
-            weight = known[at, :, 0]
-            response = known[at, :, 1 + np.abs(whole[1:]).argmax()]
-            mean = np.divide(response, weight, out=np.full_like(weight, np.inf), where=weight > 0)
-            orders[at] = np.argsort(mean, kind="stable")
-            known[at] = known[at, orders[at]]
-        below = known.cumsum(axis=1)
-        left = np.stack([below, below + missing])
+        """The best test and the sums on its left, trying missing values on either side."""
+        order = self._slot_order(state, histogram, 1 + np.abs(whole[1:]).argmax())
+        field_of = np.repeat(np.arange(self.layout.width), np.diff(state.starts))
+        missing_slot = state.starts[field_of]
+        running = histogram[order].cumsum(axis=0)
+        below = running - running[missing_slot]
+        left = np.stack([below, below + histogram[missing_slot]])
         right = whole - left
         allowed = np.minimum(left[..., 0], right[..., 0]) >= self.min_leaf_weight
+        allowed &= self._eligible_fields(state)[field_of] & (order != missing_slot)
         scores = np.where(allowed, self._score(left) + self._score(right), 0)
         best = np.unravel_index(scores.argmax(), scores.shape)
         if scores[best] <= self._score(whole) * (1 + _NOISE):
             return None
 
-        missing_left, at, last = best
-        if not missing[at, 0, 0]:
+        missing_left, last = best
+        field = int(field_of[last])
+        if not histogram[missing_slot[last], 0]:
             missing_left = left[best][0] >= right[best][0]
-        test = {"field": int(fields[at]), "missing_left": bool(missing_left)}
-        if at in orders:
-            test["codes"] = sorted(orders[at][: last + 1].tolist())
+        test = {"field": field, "missing_left": bool(missing_left)}
+        bins = order[missing_slot[last] + 1 : last + 1] - missing_slot[last] - 1
+        if field in self.layout.nominal_columns:
+            test["codes"] = sorted(bins.tolist())
         else:
-            cuts = state.cuts[fields[at]]
-            test["threshold"] = float(cuts[last] if last < len(cuts) else np.finfo(float).max)
+            test["threshold"] = float(np.append(state.cuts[field], np.finfo(float).max)[bins[-1]])
         return test, left[best]
 
+    def _slot_order(self, state: State, histogram: np.ndarray, output: int) -> np.ndarray:
+        """Bins keep their order. A nominal field's codes are ordered by their mean output."""
+        order = np.arange(len(histogram))
+        for field in self.layout.nominal_columns:
+            codes = slice(state.starts[field] + 1, state.starts[field + 1])
+            weight, total = histogram[codes, [0, output]].T
+            mean = np.divide(total, weight, out=np.full_like(weight, np.inf), where=weight > 0)
+            order[codes] = codes.start + np.argsort(mean, kind="stable")
+        return order
+
 
 @dataclass(frozen=True)
 class ForestLearner(TreeLearner):
@@ -217,8 +225,7 @@ class ForestLearner(TreeLearner):
         return [sums * chance.poisson(size=len(shard.y)) for _ in range(self.trees)]
 
     def _eligible_fields(self, state: State) -> np.ndarray:
-        count = int(np.ceil(self.field_share * self.layout.width))
-        return state.chance.permutation(self.layout.width)[:count]
+        return state.chance.permutation(self.layout.width) < self.field_share * self.layout.width
 
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         """A resample of a tiny group can be empty; its tree has no vote."""

@@ -11,6 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
+from learnframe.errors import SettingsError
 from learnframe.fields import Header
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.trees import BoostingLearner, ForestLearner, Tree, TreeLearner
@@ -54,6 +55,8 @@ class _ForestOptions(Scheme):
 
     def __post_init__(self) -> None:
         self.require_at_least(1, "trees", "max_depth", "bins", "min_leaf_rows")
+        if not 0 < self.field_share <= 1:
+            raise SettingsError("field_share must be above 0 and at most 1")
 
 
 @register_scheme
