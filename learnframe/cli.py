@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnframe.errors import LearnframeError
+from learnframe.errors import LearnframeError, SettingsError
 from learnframe.fields import Field, Header, infer_fields
 from learnframe.forecasting import Forecasters, SeriesLayout, extend, forecast_into_overlay, rebuild
 from learnframe.jobs import all_jobs, find_job
@@ -21,6 +21,7 @@ from learnframe.operators.scoring import evaluate_model, score, score_and_learn,
 from learnframe.operators.settings import TrainingSettings
 from learnframe.operators.training import train
 from learnframe.registry import construct
+from learnframe.sources.files import Folder
 from learnframe.sources.model_store import load_model, save_model
 from learnframe.sources.tables import read_rows, write_rows
 
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"learnframe {args.command}").getOrCreate()
     try:
+        if args.output and Folder(spark, args.output).has(""):
+            raise SettingsError(f"{args.output} already exists")
         result = args.run(spark, args)
     except LearnframeError as refusal:
         parser.exit(2, f"learnframe {args.command}: {refusal}\n")

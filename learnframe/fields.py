@@ -22,6 +22,8 @@ ROW = "_row"
 
 
 class FieldType(StrEnum):
+    """A nominal field takes one of a set of values, whereas a string field is free text."""
+
     NUMERIC = "numeric"
     NOMINAL = "nominal"
     DATE = "date"
@@ -30,6 +32,8 @@ class FieldType(StrEnum):
 
 
 class Kind(StrEnum):
+    """What a model gives: a label, a number, a cluster or association rules."""
+
     CLASSIFIER = "classifier"
     REGRESSOR = "regressor"
     CLUSTERER = "clusterer"

@@ -208,9 +208,8 @@ def extend(forecasters: Forecasters, rows: DataFrame, steps: int = 1, z: float =
     numbered = side_by_side(future, sizes, layout.series, "inner").selectExpr(
         *keys, *quoted(shown), "_rows + step AS row_no", "true AS forecasted"
     )
-    return past.withColumn("forecasted", F.lit(False)).unionByName(
-        numbered, allowMissingColumns=True
-    )
+    flagged = past.withColumn("forecasted", F.lit(False))
+    return flagged.unionByName(numbered, allowMissingColumns=True)
 
 
 def one_step_errors(forecasters: Forecasters, rows: DataFrame) -> DataFrame:

@@ -31,32 +31,19 @@ def forecast_into_overlay(
     is returned, with its targets as doubles and the flag ``forecasted``.
     """
     layout = forecasters.layout
-    keys = forecasters.layout.series
+    keys = layout.series
     if not forecasters.lags:
         raise SettingsError("overlay forecasts need a forecaster with at least one lag")
     require_fields(rows, numeric(*other_targets))
     points = layout.with_points(rows).where(f"{TIME} IS NOT NULL")
-    known = [*layout.target_columns, *(Field(name).typed(rows.schema) for name in other_targets)]
-    ends = (
-        points.where(any_known(known)).groupBy(*quoted(keys)).agg(F.expr(f"max({_PLACE}) AS _end"))
-    )
-    primed = prime(layout.history(rows), layout, forecasters.lags).where(
-        f"size(tail) = {forecasters.lags}"
-    )
-    ready = side_by_side(
-        side_by_side(primed, ends, keys, "inner"), forecasters.table, keys, "inner"
-    )
-    ready = materialize_per_group(ready, keys)
+    ready = _ready_series(forecasters, rows, points, other_targets)
+    with_ends = lookup(points, ready.selectExpr(*quoted(keys), "_end"), keys)
+    marked = with_ends.selectExpr("*", f"coalesce({_PLACE} > _end, false) AS forecasted")
 
-    marked = lookup(points, ready.selectExpr(*quoted(keys), "_end"), keys).selectExpr(
-        "*", f"coalesce({_PLACE} > _end, false) AS forecasted"
-    )
-    future = materialize(marked.where("forecasted"))
-    future = materialize(row_numbers(future, keys, ORDER, "_step"))
+    future = materialize(row_numbers(materialize(marked.where("forecasted")), keys, ORDER, "_step"))
     longest = only_row(future.selectExpr("max(_step)"))[0] or 0
-    states = unroll(_steps(forecasters, future, ready), keys, longest).toDF(
-        *keys, "_step", "_state"
-    )
+    steps = _steps(forecasters, future, ready)
+    states = unroll(steps, keys, longest).toDF(*keys, "_step", "_state")
 
     forecasts = {target: F.col("_state")[j] for j, target in enumerate(layout.targets)}
     given = {target: F.col(quote(target)).cast("double") for target in layout.targets}
@@ -65,6 +52,20 @@ def forecast_into_overlay(
     return marked.where("NOT forecasted").withColumns(given).selectExpr(*shown).union(filled)
 
 
+def _ready_series(
+    forecasters: Forecasters, rows: DataFrame, points: DataFrame, other_targets: Sequence[str]
+) -> DataFrame:
+    """The series that can be forecast, with their forecaster, ``tail`` and ``_end``."""
+    layout = forecasters.layout
+    keys = layout.series
+    known = [*layout.target_columns, *(Field(name).typed(rows.schema) for name in other_targets)]
+    with_target = points.where(any_known(known))
+    ends = with_target.groupBy(*quoted(keys)).agg(F.expr(f"max({_PLACE}) AS _end"))
+    primed = prime(layout.history(rows), layout, forecasters.lags)
+    enough = side_by_side(primed, ends, keys, "inner").where(f"size(tail) = {forecasters.lags}")
+    return materialize_per_group(side_by_side(enough, forecasters.table, keys, "inner"), keys)
+
+
 def _steps(forecasters: Forecasters, future: DataFrame, ready: DataFrame) -> DataFrame:
     """The forecaster as a recurrence whose state is the last ``lags`` points, latest first."""
     layout = forecasters.layout

@@ -94,9 +94,8 @@ def prime(history: DataFrame, layout: SeriesLayout, depth: int) -> DataFrame:
     keys = quoted(layout.series)
     point = f"struct({TIME} AS time, {ROW} AS row, {array(layout.target_columns)} AS values)"
     latest = last_rows(history, layout.series, ORDER, max(depth, 1))
-    tails = latest.groupBy(*keys).agg(
-        *columns({"tail": f"sort_array(collect_list({point}), false)"})
-    )
+    tail = f"sort_array(collect_list({point}), false)"
+    tails = latest.groupBy(*keys).agg(*columns({"tail": tail}))
     counts = history.groupBy(*keys).agg(*columns({"primed_rows": "count(*)"}))
     return side_by_side(tails, counts, layout.series, "left")
 
@@ -135,9 +134,8 @@ def hold_out(
     """
     keys = quoted(layout.series)
     points = layout.with_points(rows)
-    ends = prime(layout.history(rows), layout, steps).where(
-        f"primed_rows >= {max(min_rows, steps)}"
-    )
+    primed = prime(layout.history(rows), layout, steps)
+    ends = primed.where(f"primed_rows >= {max(min_rows, steps)}")
     places = "reverse(transform(tail, _point -> struct(_point.time, _point.row))) AS _held"
     held = materialize_per_group(ends.selectExpr(*keys, places), layout.series)
     place = f"struct({TIME} AS time, {ROW} AS row)"

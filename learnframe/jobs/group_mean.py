@@ -29,12 +29,9 @@ class GroupMean(Scheme):
         return {"alike": materialize(alike), "overall": materialize_per_group(overall, header.keys)}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        rows = lookup(
-            lookup(rows, parts["alike"], _grouping(header)), parts["overall"], header.keys
-        )
-        return rows.withColumn(PREDICTION, F.coalesce("_alike", "_overall")).drop(
-            "_alike", "_overall"
-        )
+        with_alike = lookup(rows, parts["alike"], _grouping(header))
+        with_both = lookup(with_alike, parts["overall"], header.keys)
+        return with_both.withColumn(PREDICTION, F.coalesce("_alike", "_overall"))
 
 
 def _grouping(header: Header) -> list[str]:

@@ -146,9 +146,8 @@ def train_per_batch(
     batches = measure(result.rows, extent, [BATCH]).selectExpr(
         BATCH, f"concat({BATCH}, '_{result.model.name}') AS model_name", *extent
     )
-    return batches.join(fits, BATCH, "left").fillna(
-        0, [name for name in fits.columns if name != "intercept"]
-    )
+    zero_if_unfitted = [name for name in fits.columns if name != "intercept"]
+    return batches.join(fits, BATCH, "left").fillna(0, zero_if_unfitted)
 
 
 def split_evaluate_per_batch(

@@ -106,6 +106,8 @@ class NewtonLearner(Learner):
 
 @dataclass(frozen=True)
 class LogisticLearner(NewtonLearner):
+    """Log loss of the softmax over all labels."""
+
     def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return softmax(self.margins(parameters, x))
 

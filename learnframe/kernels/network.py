@@ -31,6 +31,8 @@ _SQUARE_DECAY = 0.999
 
 @dataclass(frozen=True)
 class NetworkLearner(Learner):
+    """A summary is a shard's weights and optimizer moments after its steps, times its rows."""
+
     hidden: tuple[int, ...]
     passes: int
     rate: float

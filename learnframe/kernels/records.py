@@ -57,6 +57,7 @@ def start(learner: Learner, records: Records) -> Records:
 
 
 def summarize(learner: Learner, states: dict[str, State], records: Records) -> Records:
+    """A summary per bundle. Its state comes with its records, or else from ``states``."""
     for place, state, shards in _bundles(states, records):
         total = sum(learner.summarize(state, shard) for shard in shards)
         yield place | {"summary": pickle.dumps(total)}
@@ -70,6 +71,7 @@ def annotate(learner: Learner, states: dict[str, State], records: Records) -> Re
 
 
 def add_up(summaries: pa.Table) -> dict:
+    """The sum of the summaries that share a ``parent``, in the order of their bundles."""
     parts = summaries.sort_by("bundle").to_pylist()
     total = sum(pickle.loads(part["summary"]) for part in parts)
     return {
@@ -78,6 +80,7 @@ def add_up(summaries: pa.Table) -> dict:
 
 
 def advance(learner: Learner, records: Records) -> Records:
+    """Each group's next ``state`` or, once it is finished, its ``parameters``."""
     for record in records:
         state = pickle.loads(record["state"])
         learner.advance(state, pickle.loads(record["summary"]))

@@ -40,6 +40,7 @@ def members(tree: Tree, x: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def leaves(tree: Tree, x: np.ndarray) -> np.ndarray:
+    """The number of each row's leaf."""
     found = np.empty(len(x), dtype=np.intp)
     for number, rows in members(tree, x).items():
         found[rows] = number

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnframe.errors import InputError, ModelError
+from learnframe.errors import InputError, ModelError, SettingsError
 from learnframe.fields import ROW, Header, Kind
 from learnframe.functions.probability import winner
 from learnframe.functions.sql import all_known, array, columns, listed, literal, quote, quoted
@@ -183,7 +183,7 @@ def fit(
 
     With a ``row_key``, schemes that draw on chance repeat however the rows lie in files.
     """
-    settled = settled_header(scheme, rows, header)
+    settled = settled_header(scheme, rows, header, row_key)
     typed = labelled(training_rows(rows, settled, row_key), settled)
     model = fit_typed(scheme, typed, settled, name)
     return replace(model, ignored_fields=unused_columns(rows, settled))
@@ -193,9 +193,11 @@ def unused_columns(rows: DataFrame, header: Header) -> tuple[str, ...]:
     return tuple(column for column in rows.columns if column not in (*header.names, ROW))
 
 
-def settled_header(scheme: Scheme, rows: DataFrame, header: Header) -> Header:
+def settled_header(scheme: Scheme, rows: DataFrame, header: Header, row_key: str | None) -> Header:
     """Check scheme and input against the header, and find the labels if they are not declared."""
     scheme.kind_for(header)
+    if scheme.needs_row_key and not row_key:
+        raise SettingsError(f"{scheme.name} needs a row key")
     header = header if scheme.needs_class else replace(header, target=None)
     check_training_input(rows, header)
     header = declare_domains(rows, scheme.usable(header), [header.target] if header.target else [])
@@ -219,6 +221,7 @@ def training_rows(rows: DataFrame, header: Header, row_key: str | None) -> DataF
 
 
 def labelled(typed: DataFrame, header: Header) -> DataFrame:
+    """The typed rows whose class is known."""
     return typed.where(f"{header.target.column} IS NOT NULL") if header.target else typed
 
 

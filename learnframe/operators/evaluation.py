@@ -12,7 +12,7 @@ from learnframe.fields import Field, nominal
 from learnframe.functions.sql import array, columns, quoted
 from learnframe.operators import metrics
 from learnframe.operators.curves import exact_areas
-from learnframe.operators.validation import require_columns, require_fields
+from learnframe.operators.validation import require_columns, require_distinct_labels, require_fields
 from learnframe.plans.joins import side_by_side
 from learnframe.plans.lineage import materialize, materialize_per_group, only_row
 
@@ -68,6 +68,8 @@ def metric_rows(
             raise SettingsError("per-label metrics and curve areas need a nominal class")
         return metrics.measure(judged, metrics.number_measures(relative), by)
 
+    if per_label or areas:
+        require_distinct_labels(target)
     labels = target.values
     measures = metrics.class_measures(labels, relative) | dict(extra or {})
     for label_no, label in enumerate(labels if per_label else ()):

@@ -29,6 +29,8 @@ Learned = dict[str, Any]
 
 @dataclass(frozen=True)
 class Filter(Configurable, ABC):
+    """A preparation step. Register a subclass with ``FILTERS`` to name it in settings."""
+
     @abstractmethod
     def fit(self, rows: DataFrame, header: Header) -> Learned:
         """What the filter needs to remember: plain values and DataFrames."""
@@ -38,9 +40,11 @@ class Filter(Configurable, ABC):
         """Prepare rows one for one."""
 
     def apply_to_training(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
+        """Prepare the rows that a model learns from. Only here may rows be added or left out."""
         return self.apply(learned, rows, header)
 
     def header_after(self, learned: Learned, header: Header) -> Header:
+        """The fields of the prepared rows."""
         return header
 
 

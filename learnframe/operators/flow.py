@@ -63,6 +63,8 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Action(Configurable, ABC):
+    """What a step does. Register a subclass with ``ACTIONS`` to name it in settings."""
+
     @abstractmethod
     def run(self, source: Outcome) -> Outcome:
         """Do one step's work. ``source`` comes without the table and text of its own step."""

@@ -30,6 +30,7 @@ CLASS_OUTCOME = (ACTUAL_NO, PREDICTED_NO, DISTRIBUTION, *_TALLIES)
 
 
 def measure(rows: DataFrame, measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """A row per group with the named aggregates."""
     return rows.groupBy(*quoted(by)).agg(*columns(measures))
 
 

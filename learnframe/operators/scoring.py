@@ -11,7 +11,11 @@ from learnframe.functions.sql import aliased, literal, non_empty, quote, quoted
 from learnframe.model import CHOICE, MODEL_NAME, PRIOR, Model
 from learnframe.operators.evaluation import metric_rows
 from learnframe.operators.metrics import judge_classes, judge_numbers
-from learnframe.operators.validation import require_fields, warn_about_unmatched
+from learnframe.operators.validation import (
+    require_distinct_labels,
+    require_fields,
+    warn_about_unmatched,
+)
 from learnframe.plans.lineage import collect_at_most, spread
 from learnframe.schemes.base import DETAIL, PREDICTION
 
@@ -35,7 +39,7 @@ def score(
     """
     _check_can_score(rows, model)
     outputs = prediction_columns(model, probabilities) | ({detail: DETAIL} if detail else {})
-    if model.header.keys:
+    if model.header.keys or default:
         outputs = {MODEL_USED: MODEL_NAME} | outputs
     predicted = model.predict(rows)
     if default is None:
@@ -124,6 +128,8 @@ def prediction_columns(model: Model, probabilities: bool) -> dict[str, str]:
         chosen = CHOICE
     else:
         stem = model.header.target.name
+        if probabilities:
+            require_distinct_labels(model.header.target)
         unable = f"if({MODEL_NAME} IS NULL, NULL, {literal(UNABLE_TO_PREDICT)})"
         chosen = f"coalesce(get({literal(model.outcomes)}, {CHOICE}), {unable})"
     outputs = {f"{stem}_predicted": chosen}

@@ -14,6 +14,8 @@ from learnframe.schemes import SCHEMES, Filtered, Incremental, Scheme
 
 
 class Evaluation(StrEnum):
+    """How quality is estimated. Prequential means test-then-train, row by row."""
+
     NONE = "none"
     SPLIT = "percentage_split"
     CROSS_VALIDATION = "cross_validation"

@@ -172,7 +172,7 @@ def _checked_header(
         check_test_input(test, rows, header)
     if settings.model_folder:
         Folder(rows.sparkSession, settings.model_folder)
-    return settled_header(settings.scheme, rows, header)
+    return settled_header(settings.scheme, rows, header, settings.row_key)
 
 
 def _grouped(

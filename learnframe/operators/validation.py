@@ -41,6 +41,12 @@ def require_fields(rows: DataFrame, fields: Iterable[Field], what: str = "the in
             raise InputError(f"{field.name!r} must be {field.type}, but is {found} in {what}")
 
 
+def require_distinct_labels(target: Field) -> None:
+    """Labels can name output columns only if they differ by more than case, as columns must."""
+    if len({label.lower() for label in target.values}) < len(target.values):
+        raise InputError(f"some labels of {target.name!r} differ only by case: {target.values}")
+
+
 def warn_about_unmatched(rows: DataFrame, header: Header, what: str = "the input") -> None:
     statuses = {field.name: match_status(field, rows.schema) for field in header.predictors}
     unmatched = {name: status for name, status in statuses.items() if status != MATCHED}

@@ -37,6 +37,8 @@ C = TypeVar("C", bound=Configurable)
 
 
 class Registry(Generic[C]):
+    """The classes of one kind of part, by name."""
+
     def __init__(self, what: str) -> None:
         self._what = what
         self._classes: dict[str, type[C]] = {}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from learnframe.errors import SettingsError
 from learnframe.fields import FieldType, Header, Kind
 from learnframe.functions.arrays import indexes
+from learnframe.functions.sql import quoted
 from learnframe.registry import Configurable, Registry
 
 log = logging.getLogger(__name__)
@@ -36,9 +38,12 @@ SCALAR_FIELDS = frozenset({FieldType.NUMERIC, FieldType.DATE, FieldType.NOMINAL}
 
 @dataclass(frozen=True)
 class Scheme(Configurable, ABC):
+    """A way to learn, with the ``kinds`` of model it gives and the ``field_types`` it reads."""
+
     kinds: ClassVar[frozenset[Kind]] = CLASSIFIER | REGRESSOR
     field_types: ClassVar[frozenset[FieldType]] = SCALAR_FIELDS
     needs_class: ClassVar[bool] = True
+    needs_row_key: ClassVar[bool] = False
     # Probabilities this close to the highest tie with it, and the first label wins.
     tie_tolerance: ClassVar[float] = 0.0
 
@@ -109,6 +114,11 @@ SCHEMES: Registry[Scheme] = Registry("scheme")
 register_scheme = SCHEMES.register
 
 
-def for_other_folds(rows: DataFrame, folds: int) -> DataFrame:
-    """Repeat each row for every fold but its own."""
-    return rows.withColumn(FOLD, F.expr(f"explode(array_remove({indexes(folds)}, {FOLD}))"))
+def for_other_folds(rows: DataFrame, folds: int, merged_by: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row for every fold but its own.
+
+    If the copies are then ``merged_by`` some keys, the rows are shuffled before they are copied.
+    """
+    keys = quoted(key for key in merged_by if key != FOLD)
+    placed = rows.repartition(*keys) if keys else rows
+    return placed.withColumn(FOLD, F.expr(f"explode(array_remove({indexes(folds)}, {FOLD}))"))

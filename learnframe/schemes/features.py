@@ -57,6 +57,7 @@ def is_value(field: Field, value: str) -> str:
 
 
 def layout_of(header: Header) -> Layout:
+    """The feature matrix of a header whose nominal predictors all have a domain."""
     codes = [max(len(f.values), 1) if f.is_nominal else 0 for f in header.of_type(*SCALAR_FIELDS)]
     return Layout(tuple(codes), tuple(field.size for field in header.of_type(FieldType.VECTOR)))
 

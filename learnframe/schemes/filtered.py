@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from learnframe.errors import SettingsError
 from learnframe.fields import FieldType, Header, Kind
 from learnframe.operators.filters import FILTERS, Filter
 from learnframe.plans.lineage import materialize
@@ -26,11 +27,21 @@ class Filtered(Scheme):
     def __post_init__(self) -> None:
         object.__setattr__(self, "scheme", SCHEMES.create(self.scheme))
         object.__setattr__(self, "filters", tuple(map(FILTERS.create, self.filters)))
+        if Kind.ASSOCIATOR in self.kinds:
+            raise SettingsError("rules score no rows; filter their input in a flow instead")
 
     @property
     def kinds(self) -> frozenset[Kind]:
         return self.scheme.kinds
 
+    @property
+    def needs_class(self) -> bool:
+        return self.scheme.needs_class
+
+    @property
+    def clusters(self) -> int:
+        return self.scheme.clusters
+
     @property
     def tie_tolerance(self) -> float:
         return self.scheme.tie_tolerance

@@ -78,7 +78,7 @@ class LinearRegression(LinearModel):
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
         coded = with_coded_values(rows, header, MAX_CODED_VALUES)
-        shared = for_other_folds(term_moments(rows, coded), folds)
+        shared = for_other_folds(term_moments(rows, coded), folds, header.keys)
         return self._solve(pool_pairs(shared, header.keys), coded)
 
     def _solve(self, cells: DataFrame, coded: Header) -> Parts:

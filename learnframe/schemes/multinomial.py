@@ -48,7 +48,8 @@ class MultinomialBayes(Resumable):
         )
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        return _with_totals(_added(for_other_folds(_counts(rows, header), folds), header), header)
+        shared = for_other_folds(_counts(rows, header), folds, [*header.keys, *_TERM])
+        return _with_totals(_added(shared, header), header)
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         labels = range(len(header.labels))

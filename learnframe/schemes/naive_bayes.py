@@ -53,8 +53,9 @@ class NaiveBayes(Incremental):
         return {"statistics": materialize(pool(both, [*header.keys, *ENTRY]))}
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        shared = for_other_folds(statistics_of(rows, header, header.keys), folds)
-        return {"statistics": materialize(pool(shared, [*header.keys, *ENTRY]))}
+        entry = [*header.keys, *ENTRY]
+        shared = for_other_folds(statistics_of(rows, header, header.keys), folds, entry)
+        return {"statistics": materialize(pool(shared, entry))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         cells = Cells(header, self._sd)

@@ -40,6 +40,8 @@ class Perceptron(ResumableShardedScheme):
 @register_scheme
 @dataclass(frozen=True)
 class DeepNetwork(Perceptron):
+    """Several hidden layers by default, with the shorter steps that they need."""
+
     name = "deep_network"
     hidden: Sequence[int] = (32, 32, 16)
     rate: float = 0.005

@@ -97,6 +97,7 @@ class BasketRules(_Associator):
     """Rules of any length. The one predictor is the item; rows with the same key are a basket."""
 
     name = "basket_rules"
+    needs_row_key = True
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         if len(header.predictors) != 1:

@@ -91,6 +91,8 @@ class ShardedScheme(Scheme):
 
 
 class ResumableShardedScheme(ShardedScheme, Resumable):
+    """Its kernel starts from each group's ``previous`` parameters, if there are any."""
+
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
         trained = self._train(rows, parts)
         models = upsert(parts["models"], trained, header.keys)

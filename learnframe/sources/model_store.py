@@ -76,6 +76,7 @@ def pack_model(model: Model) -> bytes:
 
 
 def unpack_model(spark: SparkSession, packed: bytes) -> Model:
+    """The model in the bytes of :func:`pack_model`."""
     def restore(entry: dict[str, Any]) -> Any:
         if TABLE in entry:
             schema = StructType.fromJson(json.loads(entry["schema"]))

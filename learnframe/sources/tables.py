@@ -16,7 +16,7 @@ _CSV_OPTIONS = {
 
 
 def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

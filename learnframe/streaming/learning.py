@@ -28,7 +28,7 @@ def learn_stream(
     """Merge every batch into the saved models, taking in new groups as they come."""
     if not isinstance(scheme, Resumable):
         raise SettingsError(f"{scheme.name} cannot learn batch by batch")
-    header = _stream_header(scheme, stream, header)
+    header = _stream_header(scheme, stream, header, row_key)
 
     def merge(state: State, batch: DataFrame) -> State:
         return {"model": model_content(_after(_model_in(state), batch, scheme, header))}
@@ -52,7 +52,7 @@ def prequential_stream(
         raise SettingsError(f"{scheme.name} cannot learn incrementally")
     if block_size < 1:
         raise SettingsError("the block size must be at least 1")
-    header = _stream_header(scheme, stream, header)
+    header = _stream_header(scheme, stream, header, row_key)
     counts = {name: class_measures(header.labels)[name] for name in _COUNTS}
     block_keys = [*header.keys, "block_no"]
 
@@ -83,10 +83,10 @@ def learning_curve(spark: SparkSession, home: StreamHome) -> DataFrame:
     )
 
 
-def _stream_header(scheme: Scheme, stream: DataFrame, header: Header) -> Header:
+def _stream_header(scheme: Scheme, stream: DataFrame, header: Header, row_key: str) -> Header:
     if header.has_nominal_class and not header.labels:
         raise SettingsError("a stream's class labels must be declared")
-    return settled_header(scheme, stream, header)
+    return settled_header(scheme, stream, header, row_key)
 
 
 def _model_in(state: State) -> Model | None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnframe.errors import SettingsError
@@ -72,6 +71,4 @@ def sample_stream(
 def current_sample(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The sample of :func:`sample_stream`, with the number of ``rows_seen``."""
     state = home.state(spark)
-    return state["sample"].drop(DRAW).withColumn(
-        "rows_seen", F.lit(state["rows_seen"]).cast("long")
-    )
+    return state["sample"].drop(DRAW).selectExpr("*", f"{state['rows_seen']}L AS rows_seen")

@@ -74,3 +74,6 @@ def test_jobs_are_listed_run_and_refused(spark, tables, capsys):
     with pytest.raises(SystemExit):
         main(["job", "no_such_job", str(tables.folder)])
     assert "there is no job" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["job", "reservoir_sample", str(tables.folder), "--output", str(tables.folder)])
+    assert "already exists" in capsys.readouterr().err

@@ -11,6 +11,7 @@ from pyspark.ml.classification import LinearSVC
 from learnframe import (
     Field,
     Header,
+    InputError,
     ModelError,
     SettingsError,
     fit,
@@ -22,7 +23,7 @@ from learnframe import (
     schemes,
     score,
 )
-from learnframe.operators.filters import RemoveUseless, Resample, VectorizeText
+from learnframe.operators.filters import RemoveFields, RemoveUseless, Resample, VectorizeText
 from learnframe.plans import passes
 from learnframe.sources.model_store import pack_model, unpack_model
 from tests.helpers import assert_same_rows, grouped, rows_of
@@ -216,6 +217,14 @@ def test_saved_clusterers_score_raw_rows(spark, rows, scheme, tmp_path):
     assert model.ignored_fields == ("id", "site")
 
 
+def test_a_clusterer_per_group_behind_a_filter(rows):
+    chain = schemes.Filtered(schemes.KMeans(2, starts=1), [RemoveFields(["level"])])
+    sites = rows.where("site != 'single'")
+    scored = score(sites, fit(chain, sites, Header(numeric("a", "level"), keys=["site"]), "id"))
+    clear = scored.where("abs(a) > 0.5").selectExpr("site", "a > 0", "cluster_predicted").distinct()
+    assert clear.count() == clear.select("site", "cluster_predicted").distinct().count() == 4
+
+
 @pytest.mark.parametrize("counted_up_to", [0, 6], ids=["grown", "counted"])
 def test_table_rules_join_values_of_any_fields(rows, counted_up_to, monkeypatch):
     monkeypatch.setattr(schemes.rules, "MAX_FIELDS_TO_COUNT", counted_up_to)
@@ -234,6 +243,10 @@ def test_unsuitable_requests_are_refused(rows):
         schemes.SCHEMES.create({"name": "decision_tree", "depth": 3})
     with pytest.raises(SettingsError, match="cannot learn a numeric class"):
         fit(schemes.NaiveBayes(), rows, LEVEL)
+    with pytest.raises(SettingsError, match="needs a row key"):
+        fit(schemes.BasketRules(), rows, Header([nominal("shade")]))
+    with pytest.raises(InputError, match="only by case"):
+        score(rows, fit(schemes.NaiveBayes(), rows, Header.of(INPUTS)), probabilities=True)
     with pytest.raises(ModelError, match="cannot continue"):
         fit(schemes.LinearRegression(), rows, LEVEL).resumed(rows)
     with pytest.raises(Exception, match="negative values"):

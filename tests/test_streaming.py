@@ -1,6 +1,7 @@
 """Stream jobs give the batch result, however they are cut, restarted or made to repeat a batch."""
 
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -21,7 +22,7 @@ from learnframe.streaming.preparation import (
     sample_stream,
 )
 from learnframe.streaming.scoring import monitor_stream, prime_stream, score_stream, scored_rows
-from learnframe.streaming.state import StreamHome
+from learnframe.streaming.state import VERSIONS_KEPT, StreamHome
 from tests.brute_force import Bayes, graded, winner
 from tests.helpers import assert_same_rows, rows_of
 
@@ -135,6 +136,20 @@ def test_sample_of_unequal_deliveries(spark, tables, deliver, home):
     assert_same_rows(rows_of(current_sample(spark, home)), rows_of(expected))
 
 
+def test_a_running_stream_keeps_only_its_latest_versions(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    spark.range(0, 50, numPartitions=5).write.parquet(inbox)
+    home = StreamHome(str(tmp_path / "job"), interval="10 milliseconds")
+    query = sample_stream(read_stream(spark, inbox, "id long", files_per_batch=1), 4, "id", home)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert [row.rows_seen for row in current_sample(spark, home).collect()] == [50] * 4
+    assert len(list(Path(home.state_folder, "data").iterdir())) == VERSIONS_KEPT
+
+
 def test_trees_per_stratum_score_a_stream_and_the_rest_is_quarantined(spark, tables, home):
     model = fit(
         DecisionTree(max_depth=2), tables.frame("train_rows"), OPEN_DOMAINS.keyed_by("stratum")

@@ -20,7 +20,7 @@ from learnframe import (
     score,
     train,
 )
-from learnframe.jobs.cases import AMOUNT_FROM_MEASURES, GRADE, GRADE_FROM_MEASURES
+from learnframe.jobs.cases import AMOUNT_FROM_MEASURES, GRADE, GRADE_FROM_MEASURES, NOTE
 from tests.brute_force import MEASURES, Bayes, Line, graded, having, matrix, strata
 from tests.helpers import grouped, rows_of
 
@@ -37,7 +37,7 @@ def bayes(**options) -> TrainingSettings:
 
 
 def with_inputs(result, cases):
-    inputs = cases.select("row_id", "channel", *MEASURES)
+    inputs = cases.select("row_id", "channel", "note", *MEASURES)
     return result.predictions().join(inputs, "row_id").orderBy("row_id")
 
 
@@ -123,12 +123,20 @@ def test_a_fold_is_filled_with_the_means_of_the_other_folds(tables, cases):
         assert np.allclose([row["amount_predicted"] for row in rows], expected, rtol=1e-8)
 
 
-def test_folds_that_share_their_shards_equal_separate_fits(cases):
-    settings = TrainingSettings("logistic_regression", "cross_validation", "row_id", folds=2)
-    predicted = with_inputs(train(cases, GRADE_FROM_MEASURES, settings), cases)
-    rows = predicted.select("row_id", "fold", *GRADE_FROM_MEASURES.names)
+@pytest.mark.parametrize(
+    "scheme, header",
+    [
+        ("logistic_regression", GRADE_FROM_MEASURES),
+        ("naive_bayes_multinomial", Header([NOTE], GRADE)),
+    ],
+    ids=["shards", "counts"],
+)
+def test_folds_that_share_their_work_equal_separate_fits(cases, scheme, header):
+    settings = TrainingSettings(scheme, "cross_validation", "row_id", folds=2)
+    predicted = with_inputs(train(cases, header, settings), cases)
+    rows = predicted.select("row_id", "fold", *header.names)
     others = rows.withColumn("fold", 1 - rows.fold)
-    separate = fit(settings.scheme, others, GRADE_FROM_MEASURES.keyed_by("fold"), "row_id")
+    separate = fit(settings.scheme, others, header.keyed_by("fold"), "row_id")
     expected = rows_of(score(rows, separate, probabilities=True).orderBy("row_id"))
     assert np.allclose(matrix(rows_of(predicted), SHARES), matrix(expected, SHARES), atol=1e-7)
 
