@@ -76,7 +76,7 @@ def remove_useless_fields(
     cases = read_table(spark, data_dir, "train_rows")
     fields = infer_fields(cases.drop(ROW_ID, AMOUNT.name, GRADE.name).schema)
     header = Header(fields).with_changed([NOTE])
-    useless = RemoveUseless()
+    useless = RemoveUseless(count_all=True)
     learned = useless.fit(cases, header)
     write_rows(useless.apply(learned, cases, header), f"{output_folder(spark, output)}/cases")
     return learned["report"]

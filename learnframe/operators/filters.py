@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from learnframe.errors import SettingsError
 from learnframe.fields import ROW, Field, FieldType, Header
-from learnframe.functions.sql import columns, literal, quoted
-from learnframe.operators.profiling import distinct_counts, value_counts
+from learnframe.functions.sql import columns, literal, quoted, texts
+from learnframe.operators.profiling import distinct_counts, distinct_counts_up_to_two, value_counts
 from learnframe.operators.sampling import repeat_rows, resample_counts
 from learnframe.operators.text import DOCUMENT, learn_vocabulary, once_per_document, weigh_terms
 from learnframe.plans.joins import lookup
@@ -84,20 +85,28 @@ class Resample(Filter):
 class RemoveUseless(Filter):
     """Drop predictors that are constant or, if nominal, different in nearly every row.
 
-    A field that is useless in only some groups stays in the header and is missing in those.
+    A field that is useless in only some groups stays in the header and is missing in those. The
+    learned ``report`` counts numbers and texts only up to two values, unless ``count_all`` is set.
     """
 
     name = "remove_useless"
     max_distinct_percent: float = 99
+    count_all: bool = False
 
     def fit(self, rows: DataFrame, header: Header) -> Learned:
         names = [field.name for field in header.predictors]
-        nominal_names = literal([field.name for field in header.of_type(FieldType.NOMINAL)])
+        nominal_names = [field.name for field in header.of_type(FieldType.NOMINAL)]
+        counted = names if self.count_all else nominal_names
+        ways = [
+            (distinct_counts, counted),
+            (distinct_counts_up_to_two, [name for name in names if name not in counted]),
+        ]
+        counts = [count(rows, chosen, header.keys) for count, chosen in ways if chosen]
         verdict = f"""CASE WHEN distinct_values < 2 THEN 'constant'
-            WHEN array_contains({nominal_names}, field_name)
+            WHEN array_contains({texts(nominal_names)}, field_name)
                 AND 100 * distinct_values > {self.max_distinct_percent}BD * known THEN 'too varied'
             ELSE 'kept' END AS verdict"""
-        report = materialize(distinct_counts(rows, names, header.keys).selectExpr("*", verdict))
+        report = materialize(reduce(DataFrame.unionByName, counts).selectExpr("*", verdict))
         kept = report.where("verdict = 'kept'").select("field_name").distinct().collect()
         return {"report": report, "dropped": sorted(set(names) - {row[0] for row in kept})}
 

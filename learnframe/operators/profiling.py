@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructField
 
 from learnframe.fields import Field, Header, infer_fields, known_value, nominal
 from learnframe.functions.sql import array, columns, literal, non_empty, quote, quoted
@@ -70,7 +71,7 @@ def distinct_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
     sources = [rows.schema[name] for name in names]
     types = list(dict.fromkeys(source.dataType for source in sources))
 
-    def entry(number: int, source) -> str:
+    def entry(number: int, source: StructField) -> str:
         slots = (known_value(source) if kind == source.dataType else "NULL" for kind in types)
         value = ", ".join(f"{slot} AS slot{k}" for k, slot in enumerate(slots))
         return f"if({known_value(source)} IS NULL, NULL, struct({number} AS field_no, {value}))"
@@ -88,6 +89,23 @@ def distinct_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
     return totals.selectExpr(*quoted(by), "inline(_fields)")
 
 
+def distinct_counts_up_to_two(
+    rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`distinct_counts` for telling constants apart, which needs no shuffle of values."""
+    entries = []
+    for source in (rows.schema[name] for name in names):
+        value = known_value(source)
+        if isinstance(source.dataType, MapType):
+            value = f"sort_array(map_entries({value}))"
+        entries.append(
+            f"""struct({literal(source.name)} AS field_name, count({value}) AS known,
+                coalesce(1L + int(min({value}) < max({value})), 0L) AS distinct_values)"""
+        )
+    totals = rows.groupBy(*quoted(by)).agg(F.expr(f"{array(entries)} AS _fields"))
+    return totals.selectExpr(*quoted(by), "inline(_fields)")
+
+
 def estimate_domain_sizes(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Exact ``known`` rows and a ``distinct_estimate`` per group and text field.
 

@@ -18,6 +18,7 @@ from learnframe.operators.profiling import value_counts
 from learnframe.plans.lineage import only_row
 from learnframe.plans.moments import stable_mean, stable_sd
 from learnframe.plans.ordering import first_rows
+from learnframe.plans.projections import with_costly_columns
 from learnframe.schemes.base import SCALAR_FIELDS
 
 log = logging.getLogger(__name__)
@@ -114,31 +115,38 @@ def standardized(field: Field, scaling: dict[str, list[float]]) -> str:
     return f"(({field.number} - {literal(mean)}) / {literal(sd or float('inf'))})"
 
 
-def feature_vector(header: Header, scaling: dict[str, list[float]]) -> Column:
-    """The design of ``Layout.design`` as an MLlib vector, sparse unless it is narrow."""
+def with_feature_vector(
+    rows: DataFrame, name: str, header: Header, scaling: dict[str, list[float]]
+) -> DataFrame:
+    """Append the design of ``Layout.design`` as an MLlib vector, sparse unless it is narrow."""
     dense = []
-    sparse = []
-    start = 0
+    scalars = []
     for field in header.of_type(*SCALAR_FIELDS):
         if field.is_nominal:
+            scalars.append(f"struct({len(dense)} + {field.place_in(field.values)}, 1D)")
             dense += [is_value(field, value) for value in field.values] or ["0D"]
-            place = field.place_in(field.values)
-            sparse.append(f"array(struct({start} + {place} AS key, 1D AS value))")
         else:
-            dense.append(f"coalesce({standardized(field, scaling)}, 0D)")
-            sparse.append(f"array(struct({start} AS key, {dense[-1]} AS value))")
-        start = len(dense)
-    for field in header.of_type(FieldType.VECTOR):
-        moved = f"struct({start} + _entry.key AS key, _entry.value AS value)"
-        sparse.append(f"transform(sort_array({_entries(field)}), _entry -> {moved})")
-        start += field.size
-    if start == len(dense) <= MAX_DENSE_WIDTH:
-        return array_to_vector(F.expr(array(dense)))
-
-    # JSON is the one built-in way from plain columns to a sparse vector (whose type tag is 0).
-    entries = f"filter(concat({', '.join(sparse)}), _entry -> _entry.key IS NOT NULL)"
-    stored = f"struct(0 AS type, {start} AS size, _all.key AS indices, _all.value AS values)"
-    text = F.expr(f"to_json(struct({let('_all', entries, stored)} AS vector))")
+            value = f"coalesce({standardized(field, scaling)}, 0D)"
+            scalars.append(f"struct({len(dense)}, {value})")
+            dense.append(value)
+    vectors = header.of_type(FieldType.VECTOR)
+    if not vectors and len(dense) <= MAX_DENSE_WIDTH:
+        return rows.withColumn(name, array_to_vector(F.expr(array(dense))))
+    entries = f"cast({array(scalars)} AS array<struct<key: int, value: double>>)"
+    placed = with_costly_columns(rows, {"_scalars": entries})
+    return placed.withColumn(name, _sparse_vector("_scalars", len(dense), vectors)).drop("_scalars")
+
+
+def _sparse_vector(scalars: str, size: int, vectors: Sequence[Field]) -> Column:
+    """JSON is the one built-in way from plain columns to a sparse vector, whose type tag is 0."""
+    parts = [f"filter({scalars}, _entry -> _entry.key IS NOT NULL)"]
+    for field in vectors:
+        moved = f"struct({size} + _entry.key AS key, _entry.value AS value)"
+        parts.append(f"transform({_entries(field)}, _entry -> {moved})")
+        size += field.size
+    stored = f"struct(0 AS type, {size} AS size, _all.key AS indices, _all.value AS values)"
+    ascending = f"array_sort(concat({', '.join(parts)}), (_a, _b) -> _a.key - _b.key)"
+    text = F.expr(f"to_json(struct({let('_all', ascending, stored)} AS vector))")
     return F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 

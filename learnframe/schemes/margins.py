@@ -21,10 +21,18 @@ from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.margins import LogisticLearner, SupportVectorLearner
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.schemes.base import CLASSIFIER, Parts, Scheme, register_scheme
-from learnframe.schemes.features import class_number, column_names, weighted_terms
+from learnframe.schemes.features import (
+    class_number,
+    column_names,
+    layout_of,
+    weighted_terms,
+    with_coded_values,
+)
 from learnframe.schemes.mllib import MLlibScheme
 from learnframe.schemes.sharded import ShardedScheme
 
+MAX_NEWTON_WEIGHTS = 128
+
 _STORED_WEIGHTS = """weights array<array<double>>, scaling struct<means: array<double>,
     sds: array<double>, class_mean: double, class_sd: double>"""
 
@@ -41,7 +49,20 @@ class _LogisticOptions(Scheme):
 @register_scheme
 @dataclass(frozen=True)
 class LogisticRegression(_LogisticOptions, MLlibScheme):
-    """A softmax over one linear score per label."""
+    """A softmax over one linear score per label.
+
+    Newton steps reach the optimum in a handful of passes, but their cost grows with the square of
+    the number of weights. A single model with many weights is left to MLlib.
+    """
+
+    def fit(self, rows: DataFrame, header: Header) -> Parts:
+        coded = with_coded_values(rows, header)
+        is_small = layout_of(coded).design_width * len(coded.labels) <= MAX_NEWTON_WEIGHTS
+        return self.for_groups().fit(rows, coded) if is_small else super().fit(rows, coded)
+
+    def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
+        fitted_by = super() if "pipeline" in parts else self.for_groups()
+        return fitted_by.predict(parts, rows, header)
 
     def estimator(self, header: Header) -> Estimator:
         return classification.LogisticRegression(
@@ -53,9 +74,11 @@ class LogisticRegression(_LogisticOptions, MLlibScheme):
         )
 
     def for_groups(self) -> Scheme:
-        return _GroupedLogistic(**self.options)
+        return _NewtonLogistic(**self.options)
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
+        if "pipeline" not in parts:
+            return self.for_groups().describe(parts, header)
         (model,) = parts["pipeline"].stages
         weights = np.column_stack([model.interceptVector, model.coefficientMatrix.toArray()])
         text = _weights_printer(Header.from_dict(parts["coded"]))({"weights": weights})
@@ -63,7 +86,7 @@ class LogisticRegression(_LogisticOptions, MLlibScheme):
 
 
 @dataclass(frozen=True)
-class _GroupedLogistic(_LogisticOptions, ShardedScheme):
+class _NewtonLogistic(_LogisticOptions, ShardedScheme):
     def learner(self, layout: Layout, labels: int) -> Learner:
         return LogisticLearner(layout, labels, **self.options)
 

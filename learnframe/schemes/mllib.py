@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from learnframe.errors import InputError
 from learnframe.fields import ROW, FieldType, Header
 from learnframe.functions.sql import array, quoted
-from learnframe.plans.lineage import cached
+from learnframe.plans.lineage import cached, spread
 from learnframe.plans.shards import MIN_TASKS
 from learnframe.schemes.base import PREDICTION, SCALAR_FIELDS, Parts, Scheme
 from learnframe.schemes.each_group import EachGroup
 from learnframe.schemes.features import (
     class_number,
-    feature_vector,
     learn_scaling,
     with_coded_values,
+    with_feature_vector,
 )
 
 VECTOR = "_vector"
@@ -60,8 +60,9 @@ class MLlibScheme(Scheme):
         return {"coded": coded.to_dict(), "scaling": scaling, "pipeline": pipeline}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        vector = feature_vector(Header.from_dict(parts["coded"]), parts["scaling"])
-        scored = parts["pipeline"].transform(rows.withColumn(VECTOR, vector))
+        coded = Header.from_dict(parts["coded"])
+        featured = with_feature_vector(spread(rows), VECTOR, coded, parts["scaling"])
+        scored = parts["pipeline"].transform(featured)
         if not header.has_nominal_class:
             prediction = F.col("_choice")
         elif "_shares" in scored.columns:
@@ -86,13 +87,8 @@ def training_vectors(rows: DataFrame, coded: Header) -> Iterator[tuple[DataFrame
         raise InputError("there are no rows to learn from")
     labels = {"ml_attr": {"type": "nominal", "num_vals": len(coded.labels)}} if coded.labels else {}
     tasks = max(MIN_TASKS, count // ROWS_PER_TASK)
-    vectors = (
-        rows.repartition(tasks, ROW)
-        .sortWithinPartitions(ROW)
-        .select(
-            feature_vector(coded, scaling).alias(VECTOR),
-            F.expr(class_number(coded)).alias(LABEL, metadata=labels),
-        )
-    )
+    placed = rows.repartition(tasks, ROW).sortWithinPartitions(ROW)
+    label = F.expr(class_number(coded)).alias(LABEL, metadata=labels)
+    vectors = with_feature_vector(placed, VECTOR, coded, scaling).select(VECTOR, label)
     with cached(vectors) as kept:
         yield kept, scaling

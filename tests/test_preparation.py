@@ -77,6 +77,22 @@ def test_filters_learn_for_each_group_on_its_own(spark):
     assert filtered(RemoveUseless(), "n") == [1, 3, None, None, None]
 
 
+@pytest.mark.parametrize("count_all", [False, True])
+def test_constants_of_any_type_are_useless(spark, count_all):
+    rows = spark.range(4).selectExpr(
+        "if(id = 0, -0D, 0D) AS zero",
+        "if(id = 0, double('nan'), 1D) AS one",
+        "if(id = 0, '', 'same') AS note",
+        "double(NULL) AS unknown",
+        "string(id) AS text",
+    )
+    header = Header(
+        [*numeric("zero", "one", "unknown"), Field("note", "string"), Field("text", "string")]
+    )
+    learned = RemoveUseless(count_all=count_all).fit(rows, header)
+    assert learned["dropped"] == ["note", "one", "unknown", "zero"]
+
+
 def test_vocabulary_counts_whole_texts_and_breaks_ties_by_code_point(spark):
     notes = [("b " * 50_000 + "End",), ("ｚ \U00020000, É",), (None,)]
     vocabulary = learn_vocabulary(spark.createDataFrame(notes, ["note"]), "note", size=4)

@@ -113,6 +113,18 @@ def test_states_in_a_table_and_models_by_shuffle_change_nothing(request, rows, m
     assert grouped(expected, "site")["single"][0]["level_predicted"] is None
 
 
+@pytest.mark.parametrize("dense_up_to", [0, 64], ids=["sparse", "dense"])
+def test_newton_and_mllib_reach_the_same_logistic_model(rows, dense_up_to, monkeypatch):
+    scheme = schemes.LogisticRegression(ridge=0.05)
+    by_newton = fit(scheme, rows, SEEN_SIGN, "id")
+    monkeypatch.setattr(schemes.margins, "MAX_NEWTON_WEIGHTS", 0)
+    monkeypatch.setattr(schemes.features, "MAX_DENSE_WIDTH", dense_up_to)
+    by_mllib = fit(scheme, rows, SEEN_SIGN, "id")
+    first, second = (rows_of(score(rows, model, True)) for model in (by_newton, by_mllib))
+    assert_same_rows(first, second, tolerance=1e-3)
+    assert all("* shade=red" in m.describe().first().model_text for m in (by_newton, by_mllib))
+
+
 def test_a_second_order_leaf_follows_its_formula(rows):
     scored = rows_of(
         score(rows, fit(schemes.SecondOrderBoosting(stages=1, max_depth=2), rows, LEVEL))
