@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from learnframe.errors import InputError, SettingsError
 from learnframe.functions.sql import as_json, constant
+from learnframe.sources.files import file_size
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+# A file can be split between its row groups, which writers usually end at this size.
+ROW_GROUP_BYTES = 128 << 20
 
 T = TypeVar("T")
 
@@ -55,8 +58,8 @@ def materialize_per_group(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def only_row(table: DataFrame) -> Row | None:
-    """The row of a table that has at most one, in a single job where ``first`` may run several."""
-    return next(iter(table.collect()), None)
+    """The row of a table that may have at most one."""
+    return next(iter(collect_at_most(table, 1, "row where one is expected")), None)
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
@@ -82,10 +85,13 @@ def parallelism(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on an input of few files. Others are left alone."""
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < parallelism(rows):
+    """Use all cores for costly per-row work on files too few and too small to occupy them."""
+    cores = parallelism(rows)
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) < cores:
         return rows
-    return rows.repartition(parallelism(rows))
+    splits = sum(1 + file_size(rows.sparkSession, file) // ROW_GROUP_BYTES for file in files)
+    return rows.repartition(cores) if splits < cores else rows
 
 
 def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -55,13 +55,18 @@ class Slices:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
-        """Slice the rows. Their key columns are read twice now, to place the cuts."""
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], task_rows: int | None = None
+    ) -> Slices:
+        """Slice the rows. Their key columns are read twice now, to place the cuts.
+
+        ``task_rows`` replaces ``ROWS_PER_TASK`` for rows that are unusually wide.
+        """
         group = f"struct({listed(by)})" if by else "0"
         place = f"named_struct('group', {group}, 'order', struct({listed(order)}))"
         places = rows.selectExpr(f"{place} AS place")
         total = places.count()
-        tasks = max(parallelism(rows), total // ROWS_PER_TASK)
+        tasks = max(parallelism(rows), total // (task_rows or ROWS_PER_TASK))
         cuts = _cuts(places, total, min(SLICES_PER_TASK * tasks, MAX_SLICES))
         if not cuts:
             uncut = rows.selectExpr("*", f"cast(NULL AS int) AS {SLICE}")
@@ -111,10 +116,11 @@ def running_sums(
     order: Sequence[str],
     sums: Mapping[str, str],
     totals: Mapping[str, str] | None = None,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Append ``sums`` up to and including each row, and ``totals`` over its whole group."""
     totals = totals or {}
-    slices = Slices.of(rows, by, order)
+    slices = Slices.of(rows, by, order, task_rows)
     local = {name: f"sum({term}) {slices.within(THROUGH_THIS_ROW)}" for name, term in sums.items()}
     local |= {name: f"sum({term}) {slices.within(ALL_ROWS)}" for name, term in totals.items()}
     summed = slices.shuffled().selectExpr("*", *aliased(local))

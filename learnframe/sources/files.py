@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 from learnframe.errors import SettingsError
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    parsed = getattr(spark._jvm, "java.net.URI")(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(parsed)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 class Folder:
     """A folder that is created with its first file."""
 
@@ -21,6 +27,11 @@ class Folder:
         if self._files.isFile(self._at("")):
             raise SettingsError(f"{self.path} is a file, not a folder")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
