@@ -19,7 +19,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is judged as an empty one, and equal texts alike. Without labels, all rows stay.
     """
-    return jobs.quality_classifier(spark, docs, sf_dir).keep_good(docs, jobs.QUALITY_THRESHOLD)
+    return jobs.quality_classifier(docs, sf_dir).keep_good(docs, jobs.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

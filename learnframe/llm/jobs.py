@@ -47,7 +47,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by compression; the labels of the held-out fifth are not used."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality_classifier(spark, docs, data_dir).score(docs.select("doc_id", "text"))
+    scored = quality_classifier(docs, data_dir).score(docs.select("doc_id", "text"))
     predicted = f"int(score >= {literal(QUALITY_THRESHOLD)}) AS predicted"
     return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", predicted)
 
@@ -69,7 +69,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_page_digests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archived_page_digests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Archive all pages in ``output``, read them back, and report what each record holds."""
     pages = read_table(spark, data_dir, "pages")
     records = WebArchive.write(pages, output or scratch_folder(spark, "archive")).records()
@@ -128,9 +130,9 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
-def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> CompressionClassifier:
+def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
     """The classifier that these documents give with the labels that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
     return CompressionClassifier.fit(docs, labels)
 
 

@@ -33,7 +33,8 @@ def parse_record(frame: bytes, offset: int) -> tuple[dict[str, str], bytes]:
     if not frame.startswith(b"WARC/", offset):
         raise ValueError(f"no WARC record starts at offset {offset}")
     head_end = frame.index(BLANK_LINE, offset)
-    headers = dict(line.split(": ", 1) for line in frame[offset:head_end].decode().split("\r\n")[1:])
+    _, *lines = frame[offset:head_end].decode().split("\r\n")
+    headers = dict(line.split(": ", 1) for line in lines)
     start = head_end + len(BLANK_LINE)
     return headers, frame[start : start + int(headers["Content-Length"])]
 

@@ -10,7 +10,7 @@ def source_side(terminal: Sequence[int], edges: Iterable[tuple[int, int, int]])
 
     ``terminal`` holds each node's capacity from the source or, if negative, to the sink. ``edges``
     are undirected, as two nodes and a capacity. Flow is pushed along shortest paths until a search
-    finds none. All that this search reached is then cut off from the sink, and is not searched again.
+    finds none. All that it reached is then cut off from the sink, and is not searched again.
     """
     excess = list(terminal)
     room: list[dict[int, int]] = [{} for _ in excess]

@@ -177,7 +177,7 @@ def _hints(tag: str, attributes: str) -> tuple[bool, int, bool]:
     mark = ARTICLE_MARK if tag == "article" else MAIN_MARK if tag == "main" else NO_MARK
     if attributes:
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        # The id of a heading or paragraph is often made from its words, and says nothing of its use.
+        # The id of a heading or paragraph is often made from its words, not from its use.
         naming = ("class", "role") if tag in PROSE else ("class", "role", "id", "itemprop")
         words = {w.lower() for name in naming for w in _NAME_WORD.findall(given.get(name, ""))}
         if not words.isdisjoint(CONTENT_WORDS):

@@ -17,7 +17,7 @@ QUERIES_PER_STEP = 64
 class HashFamily:
     """Gaussian directions cut into slots. A bucket of a table is a slot in each of its directions.
 
-    ``directions`` is scaled to slots and has the shape (dimensions, tables, hashes). A bucket's key
+    ``directions`` is scaled to slots and has the shape (components, tables, hashes). A bucket's key
     is the sum of its slots times ``multipliers``, so moving to the next slot is one addition.
     """
 
@@ -26,10 +26,10 @@ class HashFamily:
     multipliers: np.ndarray
 
     @classmethod
-    def draw(cls, dimensions: int, tables: int, hashes: int, radius: float, seed: int) -> HashFamily:
+    def draw(cls, width: int, tables: int, hashes: int, radius: float, seed: int) -> HashFamily:
         random = np.random.default_rng(seed)
         return cls(
-            random.standard_normal((dimensions, tables, hashes)) / (SLOT_WIDTH * radius),
+            random.standard_normal((width, tables, hashes)) / (SLOT_WIDTH * radius),
             # Whole slots in the offsets keep the keys of different tables apart.
             random.uniform(0, 1024, (tables, hashes)),
             random.integers(1 << 62, size=(tables, hashes)) | 1,
@@ -58,7 +58,7 @@ class HashFamily:
         log_misses = np.diff(np.log1p(-np.cumsum(chances, 2)), prepend=0)
         order = np.argsort(-chances.reshape(len(queries), -1), kind="stable")
         keys, log_misses = (
-            np.take_along_axis(values.reshape(order.shape), order, 1) for values in (keys, log_misses)
+            np.take_along_axis(part.reshape(order.shape), order, 1) for part in (keys, log_misses)
         )
         counts = 1 + (np.cumsum(log_misses, 1) > np.log1p(-success)).sum(1)
         probes = [row[:count] for row, count in zip(keys, counts)]

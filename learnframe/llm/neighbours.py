@@ -73,7 +73,7 @@ class NeighbourIndex:
         shapes = usable.groupBy("width").agg(*columns({"n": "count(*)", "length": "max(length)"}))
         width, size, length = only_row(shapes.orderBy(F.desc("n"), "width").limit(1)) or (1, 0, 1.0)
         usable = usable.where(f"width = {width}").select("id", "vector")
-        radius = _expected_distance(usable, size, width, length, neighbours)
+        radius = _search_radius(usable, size, width, length, neighbours)
         family = HashFamily.draw(width + 1, tables, hashes, radius, seed)
         hashed = partial(_with_keys, lambda rows: family.buckets(on_sphere(rows, length)))
         entries = stored(spread(usable).mapInArrow(hashed, KEYED))
@@ -95,7 +95,8 @@ class NeighbourIndex:
         def probes(rows: np.ndarray) -> list[np.ndarray]:
             return family.probes(on_sphere(rows, np.linalg.norm(rows, axis=1)[:, None]), success)
 
-        asked = stored(spread(self._queries(queries)).mapInArrow(partial(_with_keys, probes), KEYED))
+        asked = spread(self._queries(queries))
+        asked = stored(asked.mapInArrow(partial(_with_keys, probes), KEYED))
         found = stored(self._best(asked))
         served = found.where(f"rank = {self.neighbours}").selectExpr("query_id AS id")
         unserved = stored(asked.join(served, "id", "left_anti").select("id", "vector"))
@@ -144,7 +145,8 @@ class NeighbourIndex:
         return first_rows(descending, ["query_id"], ["loss", "id"], count, "rank").drop("loss")
 
     def _named(self, found: DataFrame) -> DataFrame:
-        return found.selectExpr("query_id", "int(rank) rank", f"id {quote(self.id_column)}", "score")
+        neighbour = f"id AS {quote(self.id_column)}"
+        return found.selectExpr("query_id", "int(rank) AS rank", neighbour, "score")
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -160,7 +162,7 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return measured.where("length > 0 AND length < double('inf')")
 
 
-def _expected_distance(vectors: DataFrame, size: int, width: int, length: float, rank: int) -> float:
+def _search_radius(vectors: DataFrame, size: int, width: int, length: float, rank: int) -> float:
     """A distance on the sphere within which nine queries in ten have ``rank`` neighbours."""
     most = max(2, min(SAMPLE_ROWS, SAMPLE_NUMBERS // width))
     drawn = collect_at_most(vectors.orderBy(F.xxhash64("id")).limit(most), most, "sampled vectors")
@@ -185,7 +187,8 @@ def _with_keys(keys_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator
             rows = batch.slice(start, ROWS_PER_STEP)
             keys = keys_of(_matrix(rows["vector"]))
             offsets = offsets_of([len(row) for row in keys]).astype(np.int32)
-            yield rows.append_column("keys", pa.ListArray.from_arrays(offsets, np.concatenate(keys)))
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(keys))
+            yield rows.append_column("keys", lists)
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, count: int) -> pa.Table:

@@ -33,7 +33,7 @@ ENTRIES = f"doc_id long, {TOTALS}"
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A ready-made vocabulary: ``.tiktoken`` ranks, a ``.json`` tokenizer or a ``.model`` of pieces.
+    """A given vocabulary: ``.tiktoken`` ranks, a ``.json`` tokenizer or a ``.model`` of pieces.
 
     The file is read where the job starts and travels with it.
     """
@@ -197,9 +197,9 @@ def _as_entries(counts: DataFrame) -> DataFrame:
 
 def _retractions(held: DataFrame, added: DataFrame, deleted: DataFrame) -> DataFrame:
     """The negatives of all earlier entries for what a batch deletes or revises."""
-    touches = added.selectExpr("doc_id", "struct(tokenizer) AS version", "false AS gone").unionByName(
-        deleted.selectExpr("bigint(doc_id) AS doc_id", "true AS gone"), allowMissingColumns=True
-    )
+    revisions = added.selectExpr("doc_id", "struct(tokenizer) AS version", "false AS gone")
+    deletions = deleted.selectExpr("bigint(doc_id) AS doc_id", "true AS gone")
+    touches = revisions.unionByName(deletions, allowMissingColumns=True)
     per_document = {"versions": "collect_list(version)", "gone": "bool_or(gone)"}
     touched = held.join(touches.groupBy("doc_id").agg(*columns(per_document)), "doc_id")
     outdated = touched.where("gone OR array_contains(versions, struct(tokenizer))")

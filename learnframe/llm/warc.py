@@ -111,8 +111,8 @@ class WebArchive:
         """
         places = (self.index if entries is None else entries).select("bundle", "frame", "offset")
         dealt = places.repartition(task_count(places), "bundle", F.expr("frame div 32"))
-        read = partial(_read_records, self._bundles)
-        return dealt.sortWithinPartitions(*places.columns).mapInArrow(read, from_arrow_schema(RECORDS))
+        ordered = dealt.sortWithinPartitions(*places.columns)
+        return ordered.mapInArrow(partial(_read_records, self._bundles), from_arrow_schema(RECORDS))
 
     def pages(self) -> DataFrame:
         """``page_id``, ``url`` and ``html`` of all records, a revisit's from its response."""
