@@ -67,7 +67,8 @@ def first_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     left = (np.repeat(offsets[1:], np.diff(offsets)) - suffixes).astype(np.int32)
     pointers = np.zeros(len(data), np.int64)
     depth = min(FIRST_DEPTH, length)
-    keys = (octets(data) & LOW_BYTES[depth]).view(np.int64)
+    suffixes = suffixes[left >= depth]
+    keys = (octets(data) & LOW_BYTES[depth]).view(np.int64)[suffixes]
     while True:
         ordered = np.sort(keys << POSITION_BITS | suffixes)
         suffixes, is_head = ordered & POSITION_MASK, starts_run(ordered >> POSITION_BITS)
