@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 
 import pandas as pd
@@ -25,6 +28,10 @@ TOKENIZER_FOLDER = "TOKENIZER_DIR"
 LARGEST_VOCABULARY_BYTES = 256 << 20
 # How byte-level BPE vocabularies in rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern overflows its stack on very long white space, so such a piece is split off first.
+LONG_RUN = 100_000
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_RUN},}})(?={_BLANK}|\Z)")
 
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -55,13 +62,7 @@ class Tokenizer:
     def encoder(self) -> Callable[[str], Sequence[int]]:
         """Turns a text into token ids. The strings of special tokens are ordinary text."""
         if self.kind == ".tiktoken":
-            import tiktoken
-
-            lines = map(bytes.split, self.vocabulary.splitlines())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            return tiktoken.Encoding(
-                self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            ).encode_ordinary
+            return _rank_encoder(self.vocabulary)
         if self.kind == ".model":
             import sentencepiece
 
@@ -186,6 +187,26 @@ class TokenLedger:
         return self._spark.read.schema(schema).parquet(*(f"{self._folder.path}/{n}" for n in names))
 
 
+def _rank_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
+    import tiktoken
+
+    lines = map(bytes.split, vocabulary.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        tokens = []
+        parts = _LONG_BLANK.split(text) if len(text) >= LONG_RUN else [text]
+        for part, pattern in zip(parts, cycle([SPLIT_PATTERN, r"\s+"])):
+            tokens += encoding(pattern).encode_ordinary(part)
+        return tokens
+
+    return encode
+
+
 def _as_entries(counts: DataFrame) -> DataFrame:
     counted = "coalesce(bigint(tokens), 0) tokens, string(source) source, string(lang) lang"
     keyed = counts.where("doc_id IS NOT NULL").selectExpr(
