@@ -44,6 +44,7 @@ from learnframe.plans.joins import lookup
 # Whole buckets are sorted together up to SORT_BYTES. The two must add up to less than 2 MiB.
 BUCKET_BYTES = 1 << 20
 SORT_BYTES = 1 << 17
+CUT_BYTES = 3 << 20
 LONGEST_WINDOW = 1 << 16
 PIECE = "id long, start long, lead long, bytes binary"
 CLEANED = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -133,23 +134,28 @@ def _recut(pieces: DataFrame, length: int, places: int) -> DataFrame:
 
 
 def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    at_once = max(1, BUCKET_BYTES // length)
+    """The suspect pieces, less those that an earlier one nearby already stands for."""
+    at_once = max(1, CUT_BYTES // length)
     for batch in small_slices(batches, "text"):
         data, offsets = flat_bytes(batch["text"])
-        noted = _noted(batch["suspects"])
-        for first in range(0, len(noted[0]), at_once):
-            owners, starts, windows, leads = (values[first : first + at_once] for values in noted)
+        ids, noted = batch["id"].to_numpy(), _noted(batch["suspects"])
+        order = np.lexsort([noted[1], ids[noted[0]]])
+        for first in range(0, len(order), at_once):
+            chosen = order[first : first + at_once]
+            owners, starts, windows, leads = (part[chosen] for part in noted)
             sizes = windows + length - 1
             cut = binary_column(data[ranges(offsets[owners] + starts, sizes)], offsets_of(sizes))
-            ids = batch["id"].take(owners)
-            yield pa.record_batch({"id": ids, "start": starts, "lead": leads, "bytes": cut})
+            pieces = {"id": ids[owners], "start": starts, "lead": leads, "bytes": cut}
+            yield _earliest_of_equal(pa.record_batch(pieces))
+
+
+def _earliest_of_equal(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    return pieces.take(np.unique(pieces["bytes"].dictionary_encode().indices, return_index=True)[1])
 
 
 def _first_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of windows that are the first of their kind, from pieces in corpus order."""
-    for pieces in _whole_buckets(batches):
-        _, earliest = np.unique(pieces["bytes"].dictionary_encode().indices, return_index=True)
-        pieces = pieces.take(earliest)
+    for pieces in map(_earliest_of_equal, _whole_buckets(batches)):
         data, offsets = flat_bytes(pieces["bytes"])
         is_first = first_windows(data, offsets, length)
         joined = np.zeros(len(data) + 1, bool)
