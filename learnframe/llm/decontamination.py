@@ -23,6 +23,7 @@ from learnframe.llm.corpus import one_row_per_id, texts_by_id
 from learnframe.llm.workspace import Keep, stored, workspace
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import collect_at_most, spread
+from learnframe.plans.projections import with_costly_columns
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 BLOCKS = 4
@@ -206,8 +207,10 @@ def _windows(tiles: DataFrame, fewest_hits: dict[int, int], rule: MatchRule) ->
         f"""start + size < size(hits)
         AND get(hits, start + {rule.shingle_count("size")}) - get(hits, start) >= fewest"""
     )
-    fingerprint = _fingerprint("counts[start + size][{0}] - counts[start][{0}]")
-    return windows.selectExpr("id", "first", "start", "size", f"{fingerprint} AS fingerprint")
+    ends = {"through": "get(counts, start + size)", "before": "get(counts, start)"}
+    fingerprint = {"fingerprint": _fingerprint("get(through, {0}) - get(before, {0})")}
+    windows = with_costly_columns(with_costly_columns(windows, ends), fingerprint)
+    return windows.select("id", "first", "start", "size", "fingerprint")
 
 
 def _near(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
