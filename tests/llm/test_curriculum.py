@@ -13,7 +13,8 @@ from tests.helpers import assert_same_rows, grouped, plan_of, rows_of
 from tests.llm.brute_force import WORD, capped_shares
 from tests.llm.corpora import by_id, frame, with_clashes
 
-SCHEDULES = {"web": [6, 0], "code": [0, 0, 4, 1], "tiny": [5], None: [1, 2], "unseen": [9], "off": [0]}
+SCHEDULES = {"web": [6, 0], "code": [0, 0, 4, 1], "tiny": [5], None: [1, 2]}
+SCHEDULES |= {"unseen": [9], "off": [0]}
 ROWS = [(key, "w " * (1 + key % 37), "web") for key in range(900)]
 ROWS += [(1000 + key, "w\n" * (5 + key % 11), ("code", None)[key % 2]) for key in range(800)]
 ROWS += [(2000, "a b c", "tiny"), (2001, None, "tiny"), (2002, " ", "web"), (2003, "a", "unlisted")]

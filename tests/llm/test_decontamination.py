@@ -28,7 +28,7 @@ def corpus() -> dict:
     planted += [edited(ITEMS[2 + k % 3], k, 1 + k % 4) for k in range(24)]
     planted += [f"{ITEMS[2]} {ITEMS[3]} {ITEMS[2]}", "two words", "DIE STRASSE IST SEHR GROSS"]
     planted += [" ".join(reversed(ITEMS[3].split())), ITEMS[4][: len(ITEMS[4]) // 2]]
-    texts = [f"{prose(k, 17 * k % 140)} {text} {prose(-k, k % 9)}" for k, text in enumerate(planted)]
+    texts = [f"{prose(k, 17 * k % 140)} {one} {prose(-k, k % 9)}" for k, one in enumerate(planted)]
     return dict(enumerate([*texts, None, "", "...", "Two, words.", ITEMS[0], prose("clean", 300)]))
 
 

@@ -37,8 +37,8 @@ PAGES = {
         ["Title", ONE, TWO, ONE],
     ),
     "no hints": (
-        f"""<div>{MENU}</div><div><h1>Title</h1><p>{ONE}<p>No.<ul><li>eggs<li>milk</ul><p>{TWO}</div>
-        <div><div>Buy now.</div>{MENU}</div><div>© 2020 Someone. All rights reserved.</div>""",
+        f"""<div>{MENU}</div><div><h1>Title</h1><p>{ONE}<p>No.<ul><li>eggs<li>milk</ul><p>{TWO}
+        </div><div><div>Buy now.</div>{MENU}</div><div>© Someone. All rights reserved.</div>""",
         ["Title", ONE, "No.", "eggs", "milk", TWO],
     ),
     "table in a form": (
@@ -103,7 +103,8 @@ def test_weights_are_learned_for_a_site_whose_text_is_links(spark):
     def page(seed) -> tuple[str, str]:
         lines = [prose((seed * 10 + k), 4) for k in range(3)]
         links = "".join(f"<div><a href='/'>{line}</a></div>" for line in lines)
-        return f"<div>{links}</div><div><div><p>{prose(-seed, 60)}.</p></div></div>", "\n".join(lines)
+        other = f"<div><div><p>{prose(-seed, 60)}.</p></div></div>"
+        return f"<div>{links}</div>{other}", "\n".join(lines)
 
     known = frame(spark, map(page, range(20)), html=pa.string(), text=pa.string())
     unseen, expected = page(99)

@@ -79,7 +79,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(20)), (70, 70)]
     with workspace(spark) as keep:
         found = smallest_reachable(frame(spark, edges, a=pa.int64(), b=pa.int64()), keep).collect()
-    assert dict(found) == dict.fromkeys(range(101, 140), 100) | dict.fromkeys([*range(1, 20), 50], 0)
+    star = dict.fromkeys([*range(1, 20), 50], 0)
+    assert dict(found) == dict.fromkeys(range(101, 140), 100) | star
 
 
 def test_job_equals_all_pairs(large_tables):

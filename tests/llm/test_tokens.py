@@ -94,7 +94,8 @@ def test_odd_rows_and_empty_batches(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.commit("empty") and totals_of(ledger) == {}
     rows = [(1, "v", "a", "en", 5)] * 2 + [(1, "v", "b", "en", 5), (1, "v", "c", "en", 4)]
-    ledger.commit("odd", counts(spark, [*rows, (2, "v", "a", "en", None), (None, "v", "a", "en", 9)]))
+    rows += [(2, "v", "a", "en", None), (None, "v", "a", "en", 9)]
+    ledger.commit("odd", counts(spark, rows))
     assert totals_of(ledger) == {("v", "b", "en"): (1, 5), ("v", "a", "en"): (1, 0)}
 
 

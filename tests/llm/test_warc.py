@@ -17,8 +17,8 @@ from tests.llm.corpora import by_id, frame, prose, with_clashes
 
 # The payload of page 3 and the address of page 4 are made up to look like parts of a record.
 PAGES = [(1, None, None), (2, "http://example.com/é", ""), (3, "u", "\r\n\r\nWARC/1.1\r\n\r\n")]
-PAGES += [(4, "u\r\nWARC-Type: revisit", prose(4, 200_000)), (-5, "u", "é" * 500), (6, "u", "é" * 500)]
-PAGES += [(7, "u", "x" * 999), (8, "u", "x" * 999)]
+PAGES += [(4, "u\r\nWARC-Type: revisit", prose(4, 200_000))]
+PAGES += [(-5, "u", "é" * 500), (6, "u", "é" * 500), (7, "u", "x" * 999), (8, "u", "x" * 999)]
 PAGES += [(100 + key, f"http://example.com/{key}", prose(min(key, 99), 300)) for key in range(160)]
 
 
@@ -56,8 +56,8 @@ def test_any_zstandard_reader_unpacks_a_bundle_to_plain_records(archive):
     bundles = list(Path(archive.folder, "bundles").iterdir())
     assert {path.name for path in bundles} == {row["bundle"] for row in entries}
     for path in bundles:
-        stream = zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True)
-        rest, ids = stream.read(), []
+        unpack = zstandard.ZstdDecompressor().stream_reader
+        rest, ids = unpack(path.read_bytes(), read_across_frames=True).read(), []
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
             assert head.startswith(b"WARC/1.1\r\n")
