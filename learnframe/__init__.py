@@ -12,7 +12,7 @@ from learnframe.operators.scoring import evaluate_model, score, score_and_learn,
 from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.training import compare, train
 from learnframe.schemes import register_scheme
-from learnframe.sources.model_store import load_model, save_model, update_saved_model
+from learnframe.sources.model_store import load_model, load_models, save_model, update_saved_model
 
 # The few functions that run in Python tasks travel with the job, so executors need only numpy,
 # pandas and pyarrow, not this package.
@@ -35,6 +35,7 @@ __all__ = [
     "fit",
     "infer_fields",
     "load_model",
+    "load_models",
     "nominal",
     "numeric",
     "register_scheme",

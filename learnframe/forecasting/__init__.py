@@ -1,5 +1,6 @@
 """Forecasting for many time series at once, however long a single one is."""
 
+from learnframe.forecasting.calendar import forecast_by_calendar
 from learnframe.forecasting.fitting import fit_forecasters, rebuild
 from learnframe.forecasting.forecasters import (
     Forecasters,
@@ -19,6 +20,7 @@ __all__ = [
     "extend",
     "fit_forecasters",
     "forecast",
+    "forecast_by_calendar",
     "forecast_from",
     "forecast_into_overlay",
     "hold_out",

@@ -36,7 +36,7 @@ def fit_forecasters(
     remembered = [*layout.target_columns, *layout.overlay_columns, TIME]
     depth = max(lags + error_steps - 1, lags, 1)
     lagged = materialize(with_lags(layout.history(rows), keys, ORDER, remembered, depth, NUMBER))
-    timing = _timing(lagged, layout).where(f"trained_rows >= {min_rows}")
+    timing = series_timing(lagged, layout).where(f"trained_rows >= {min_rows}")
     usable = lagged.where(f"{NUMBER} > {lags}")
     if by_clock:
         timing = materialize_per_group(timing, keys)
@@ -134,7 +134,8 @@ def _arrivals(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
     return materialize_per_group(totals, layout.series)
 
 
-def _timing(lagged: DataFrame, layout: SeriesLayout) -> DataFrame:
+def series_timing(lagged: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """``trained_rows``, ``trained_until`` and ``period`` of histories with their previous times."""
     keys = quoted(layout.series)
     gaps = lagged.selectExpr(*keys, TIME, *aliased({"_gap": f"{TIME} - {lag_name(TIME, 1)}"}))
     counted = gaps.groupBy(*keys, "_gap").agg(*columns({"_rows": "count(*)", TIME: f"max({TIME})"}))

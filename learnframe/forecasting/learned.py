@@ -1,19 +1,22 @@
-"""Forecasters that any regression scheme learns from lagged values."""
+"""Forecasters that any regression scheme learns from lagged values and overlays."""
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnframe.errors import ModelError, SettingsError
 from learnframe.fields import ROW, Field, Header, numeric
-from learnframe.forecasting.forecasters import NUMBER, lag_columns
-from learnframe.forecasting.series import ORDER, SeriesLayout, prime
-from learnframe.functions.sql import aliased, quoted
+from learnframe.forecasting.fitting import series_timing
+from learnframe.forecasting.forecasters import NUMBER, Z_95
+from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, prime
+from learnframe.functions.sql import aliased, array, columns, listed, literal, quoted
 from learnframe.model import Model, fit
+from learnframe.plans.joins import side_by_side
 from learnframe.plans.lineage import materialize
-from learnframe.plans.ordering import with_lags
+from learnframe.plans.ordering import first_rows, lag_name, with_lags
 from learnframe.plans.projections import evaluated_once
 from learnframe.schemes.base import PREDICTION, Scheme
 from learnframe.sources.model_store import model_content, model_from_content
@@ -21,15 +24,23 @@ from learnframe.sources.snapshots import Snapshots
 
 # The plan grows with every step, so its lineage is cut after this many.
 STEPS_PER_PLAN = 8
+_TARGET = "_target"
+_VALUE = "_value"
 
 
 @dataclass(frozen=True)
 class LagForecaster:
-    """A model that predicts the one target from its ``lags`` previous values and the row number."""
+    """Models that predict each target from its ``lags`` previous values, overlays and row number.
+
+    ``errors`` has each series' ``period`` and, for each target, the ``error_sd`` to expect one step
+    ahead. Bounds lie ``z`` deviations from a forecast.
+    """
 
     layout: SeriesLayout
     lags: int
+    z: float
     model: Model
+    errors: DataFrame
 
     @classmethod
     def learn(
@@ -39,45 +50,57 @@ class LagForecaster:
         scheme: Scheme,
         lags: int = 12,
         shared: bool = False,
+        z: float = Z_95,
     ) -> LagForecaster:
-        """Train a model per series or, if ``shared``, one for all of them."""
-        if len(layout.targets) != 1 or layout.overlays or lags < 1:
-            raise SettingsError("a learned forecaster has one target, no overlays and some lags")
-        (target,) = layout.target_columns
-        lagged = with_lags(layout.history(rows), layout.series, ORDER, [target], lags, NUMBER)
-        inputs = numeric(NUMBER, *lag_columns(layout, lags))
-        header = Header(inputs, Field(target), () if shared else layout.series)
-        return cls(
-            layout, lags, fit(scheme, materialize(lagged.where(f"{NUMBER} > {lags}")), header, ROW)
+        """Train a model per target and series or, if ``shared``, per target for all series."""
+        if lags < 1:
+            raise SettingsError("a learned forecaster needs at least one lag")
+        series, targets = layout.series, layout.target_columns
+        lagged = with_lags(layout.history(rows), series, ORDER, [*targets, TIME], lags, NUMBER)
+        lagged = materialize(lagged.drop(*(lag_name(TIME, k) for k in range(2, lags + 1))))
+
+        def example(number: int, target: str) -> str:
+            earlier = {name: lag_name(target, k) for k, name in enumerate(_lag_names(lags), 1)}
+            return f"struct({', '.join(aliased({_TARGET: number, _VALUE: target, **earlier}))})"
+
+        examples = lagged.where(f"{NUMBER} > {lags}").selectExpr(
+            *quoted([*series, ROW, NUMBER, *layout.overlay_columns]),
+            f"inline({array(example(*entry) for entry in enumerate(targets))})",
         )
+        inputs = numeric(NUMBER, *_lag_names(lags), *layout.overlay_columns)
+        keys = [*(() if shared else series), _TARGET]
+        model = fit(scheme, examples, Header(inputs, Field(_VALUE), keys), ROW)
+        periods = series_timing(lagged, layout).select(*quoted(series), "period")
+        errors = side_by_side(_one_step_errors(model, examples, layout), periods, series, "left")
+        return cls(layout, lags, z, model, materialize(errors))
+
+    def forecast(
+        self, rows: DataFrame, steps: int = 1, future: DataFrame | None = None
+    ) -> DataFrame:
+        """A row per series and ``step``, with its time, ``<target>_predicted`` and both bounds.
 
-    def forecast(self, rows: DataFrame, steps: int = 1) -> DataFrame:
-        """A row per series and ``step`` with ``<target>_predicted``. Each step feeds the next."""
+        Each step feeds the next. The rows of ``future`` give the steps their times and overlays;
+        their targets are not read. Steps without such a row follow at the series' period, with
+        overlays of 0. Bounds widen by as much as an error in the first step carries over.
+        """
         layout = self.layout
-        keys = quoted(self.layout.series)
-        paths = (
-            prime(layout.history(rows), layout, self.lags)
-            .where(f"size(tail) = {self.lags}")
-            .selectExpr(*keys, f"primed_rows AS {NUMBER}", "flatten(tail.values) AS _path")
-        )
-        inputs = {name: f"_path[{k}]" for k, name in enumerate(lag_columns(layout, self.lags))}
+        paths = self._starts(rows, steps, future)
+        carried = quoted(name for name in paths.columns if name != "_path")
         for step in range(1, steps + 1):
-            asked = paths.selectExpr(*keys, "_path", f"{NUMBER} + 1 AS {NUMBER}", *aliased(inputs))
+            inputs = {name: f"_path[{k}]" for k, name in enumerate(_lag_names(self.lags))}
+            planned = f"get(_plan, {step - 1})"
+            inputs |= {x: f"coalesce({planned}.{x}, 0D)" for x in layout.overlay_columns}
+            asked = paths.selectExpr("*", f"primed_rows + {step} AS {NUMBER}", *aliased(inputs))
+            value = f"{PREDICTION} + if(_errs, error_sd, 0D)" if step == 1 else PREDICTION
             paths = self.model.predict_typed(asked).selectExpr(
-                *keys, NUMBER, f"array_prepend(_path, {PREDICTION}) AS _path"
+                *carried, f"array_prepend(_path, {value}) AS _path"
             )
             paths = evaluated_once(paths, "_path") if step % STEPS_PER_PLAN else materialize(paths)
-        made = paths.selectExpr(
-            *keys, f"posexplode(reverse(slice(_path, 1, {steps}))) AS (_at, _value)"
-        )
-        outputs = {"step": "_at + 1", f"{layout.targets[0]}_predicted": "_value"}
-        return made.selectExpr(*keys, *aliased(outputs))
+        return self._per_step(paths, steps, layout.time and rows.schema[layout.time].dataType)
 
     def save(self, folder: str) -> None:
-        content = {
-            "layout": asdict(self.layout), "lags": self.lags, "model": model_content(self.model)
-        }
-        Snapshots(self.model.groups.sparkSession, folder).publish({"lag_forecaster": content})
+        content = vars(self) | {"layout": asdict(self.layout), "model": model_content(self.model)}
+        Snapshots(self.errors.sparkSession, folder).publish({"lag_forecaster": content})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LagForecaster:
@@ -85,4 +108,61 @@ class LagForecaster:
         if not content:
             raise ModelError(f"{folder} holds no learned forecaster")
         layout = SeriesLayout(**content["layout"])
-        return cls(layout, content["lags"], model_from_content(content["model"]))
+        return cls(**content | {"layout": layout, "model": model_from_content(content["model"])})
+
+    def _starts(self, rows: DataFrame, steps: int, future: DataFrame | None) -> DataFrame:
+        """Two rows per series and target, one of which ``_errs``, with the latest values first."""
+        layout, series = self.layout, self.layout.series
+        unknown = dict.fromkeys(layout.targets, F.expr("double(NULL)"))
+        future = rows.limit(0) if future is None else future
+        coming = layout.with_points(future.withColumns(unknown))
+        nearest = first_rows(coming.where(f"{TIME} IS NOT NULL"), series, ORDER, steps)
+        plan = f"sort_array(collect_list(struct({listed([*ORDER, *layout.overlay_columns])})))"
+        plans = nearest.groupBy(*quoted(series)).agg(*columns({"_plan": plan}))
+        primed = prime(layout.history(rows), layout, self.lags).where(f"size(tail) = {self.lags}")
+        each = f"explode(sequence(0, {len(layout.targets) - 1})) AS {_TARGET}"
+        starts = side_by_side(primed, plans, series, "left").selectExpr("*", each)
+        starts = starts.join(self.errors, [*series, _TARGET], "left").selectExpr(
+            "* EXCEPT (tail)",
+            "tail[0].time AS _end",
+            f"transform(tail, _point -> _point.values[{_TARGET}]) AS _path",
+            "explode(array(false, true)) AS _errs",
+        )
+        return materialize(starts)
+
+    def _per_step(self, paths: DataFrame, steps: int, time_type) -> DataFrame:
+        layout = self.layout
+        gathered = {name: f"any_value({name})" for name in ("_plan", "_end", "period")}
+        outputs = {}
+        if layout.time:
+            last = "coalesce(try_element_at(_plan, -1)._time, _end)"
+            beyond = f"{last} + (step - coalesce(array_size(_plan), 0)) * period"
+            time = f"coalesce(get(_plan, step - 1).{TIME}, {beyond})"
+            outputs[layout.time] = layout.time_of(time, time_type)
+        for number, target in enumerate(layout.targets):
+            path = f"max(reverse(slice(_path, 1, {steps}))) FILTER (WHERE {_TARGET} = {number} AND"
+            gathered |= {f"_plain{number}": f"{path} NOT _errs)", f"_off{number}": f"{path} _errs)"}
+            carried = f"zip_with(_plain{number}, _off{number}, (_a, _b) -> pow(_a - _b, 2))"
+            sd = f"sqrt(aggregate(slice({carried}, 1, step), 0D, (_sum, _part) -> _sum + _part))"
+            value, margin = f"_plain{number}[step - 1]", f"{literal(float(self.z))} * {sd}"
+            outputs[f"{target}_predicted"] = value
+            outputs[f"{target}_lower_bound"] = f"{value} - {margin}"
+            outputs[f"{target}_upper_bound"] = f"{value} + {margin}"
+        keys = quoted(layout.series)
+        per_series = paths.groupBy(*keys).agg(*columns(gathered)).where("_end IS NOT NULL")
+        numbered = per_series.selectExpr("*", f"explode(sequence(1, {steps})) AS step")
+        return numbered.selectExpr(*keys, "step", *aliased(outputs))
+
+
+def _lag_names(lags: int) -> list[str]:
+    return [lag_name(_VALUE, k) for k in range(1, lags + 1)]
+
+
+def _one_step_errors(model: Model, examples: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """Errors on the rows that a model has learned are too small; Akaike's factor corrects that."""
+    keys = quoted([*layout.series, _TARGET])
+    squares = columns({"_square": f"avg(pow({_VALUE} - {PREDICTION}, 2))"})
+    measured = model.predict_typed(examples).groupBy(*keys).agg(*squares)
+    fitted = len(model.header.predictors) + 1
+    sd = f"sqrt(_square * (trained + {fitted}) / greatest(trained - {fitted}, 1)) AS error_sd"
+    return measured.join(model.groups, list(model.header.keys)).selectExpr(*keys, sd)

@@ -23,12 +23,16 @@ _PLACE = f"struct({TIME}, {ROW})"
 
 
 def forecast_into_overlay(
-    forecasters: Forecasters, rows: DataFrame, other_targets: Sequence[str] = ()
+    forecasters: Forecasters,
+    rows: DataFrame,
+    other_targets: Sequence[str] = (),
+    by_clock: bool = True,
 ) -> DataFrame:
     """Fill the targets of the rows after each series' last known target, one step per row.
 
     A value in one of the ``other_targets`` also marks a row as history. Every row that has a time
-    is returned, with its targets as doubles and the flag ``forecasted``.
+    is returned, with its targets as doubles and the flag ``forecasted``. A step's time index
+    follows from its time or, unless ``by_clock``, from its place after the history.
     """
     layout = forecasters.layout
     keys = layout.series
@@ -42,7 +46,7 @@ def forecast_into_overlay(
 
     future = materialize(row_numbers(materialize(marked.where("forecasted")), keys, ORDER, "_step"))
     longest = only_row(future.selectExpr("max(_step)"))[0] or 0
-    steps = _steps(forecasters, future, ready)
+    steps = _steps(forecasters, future, ready, by_clock)
     states = unroll(steps, keys, longest).toDF(*keys, "_step", "_state")
 
     forecasts = {target: F.col("_state")[j] for j, target in enumerate(layout.targets)}
@@ -66,14 +70,17 @@ def _ready_series(
     return materialize_per_group(side_by_side(enough, forecasters.table, keys, "inner"), keys)
 
 
-def _steps(forecasters: Forecasters, future: DataFrame, ready: DataFrame) -> DataFrame:
+def _steps(
+    forecasters: Forecasters, future: DataFrame, ready: DataFrame, by_clock: bool
+) -> DataFrame:
     """The forecaster as a recurrence whose state is the last ``lags`` points, latest first."""
     layout = forecasters.layout
     size = forecasters.memory
     targets = len(layout.targets)
     shifts = [literal([float(i == j) for j in range(size)]) for i in range(size - targets)]
     matrix = array([*(f"slice(weights[{j}], 2, {size})" for j in range(targets)), *shifts])
-    index = forecasters.time_index(TIME, "(greatest(primed_rows, trained_rows) + _step)")
+    place = "(greatest(primed_rows, trained_rows) + _step)"
+    index = forecasters.time_index(TIME, place) if by_clock else place
     drive = array([*forecasters.drive(index, layout.overlay_columns), *["0D"] * (size - targets)])
     with_history = vector_sum(drive, matrix_times_vector("matrix", "flatten(tail.values)"))
     narrow = future.select(*quoted(layout.series), "_step", TIME, *layout.overlay_columns)

@@ -100,15 +100,6 @@ def prime(history: DataFrame, layout: SeriesLayout, depth: int) -> DataFrame:
     return side_by_side(tails, counts, layout.series, "left")
 
 
-def merge_primed(older: DataFrame, newer: DataFrame, layout: SeriesLayout, depth: int) -> DataFrame:
-    """:func:`prime` of two sets of rows together. Late rows take their place by time."""
-    merged = {
-        "tail": f"slice(sort_array(flatten(collect_list(tail)), false), 1, {max(depth, 1)})",
-        "primed_rows": "sum(primed_rows)",
-    }
-    return older.unionByName(newer).groupBy(*quoted(layout.series)).agg(*columns(merged))
-
-
 def order_violations(rows: DataFrame, layout: SeriesLayout) -> DataFrame:
     """The rows whose time is lower than that of the row which arrived just before them."""
     if layout.time is None:

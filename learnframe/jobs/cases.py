@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
 from learnframe.fields import Field, FieldType, Header, nominal, numeric
 from learnframe.forecasting import Forecasters, SeriesLayout
+from learnframe.model import Model
+from learnframe.operators.filters import MergeInfrequent, RemoveUseless, Resample, VectorizeText
 from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.training import TrainingResult, train
-from learnframe.plans.lineage import scratch_folder
-from learnframe.schemes import Scheme
+from learnframe.plans.lineage import scratch_folder, together
+from learnframe.schemes import LogisticRegression, Scheme
 from learnframe.sources.catalog import Catalog
+from learnframe.sources.model_store import load_models
 from learnframe.sources.tables import read_table, write_rows
 
 ROW_ID = "row_id"
@@ -26,10 +31,19 @@ NUMBERS = MEASURES + numeric("visits", "flag")
 
 GRADE_FROM_MEASURES = Header((*MEASURES, CHANNEL), GRADE)
 GRADE_FROM_ALL = Header((*NUMBERS, CHANNEL), GRADE)
+SKU = nominal("sku")
+GRADE_FROM_RAW = Header(
+    (*NUMBERS, nominal("channel"), SKU, nominal("ticket"), nominal("feed"), NOTE), GRADE
+)
 AMOUNT_FROM_THREE = Header(MEASURES[:3], AMOUNT)
 AMOUNT_FROM_MEASURES = Header(MEASURES, AMOUNT)
 AMOUNT_FROM_ALL = Header((*NUMBERS, CHANNEL), AMOUNT)
 
+WIDE_LOGISTIC = LogisticRegression(ridge=0.002, tolerance=1e-6)
+TERM_FREQUENCIES = VectorizeText(frequency="log")
+CLEANING = (RemoveUseless(), MergeInfrequent(), TERM_FREQUENCIES)
+FULL_CHAIN = (Resample(balance=1), *CLEANING)
+
 SERIES_ID = "series_id"
 TIMED = SeriesLayout(series=[SERIES_ID], arrival="point_id", targets=["y1"], time="ts")
 
@@ -60,6 +74,19 @@ def train_on_cases(
     return train(read_table(spark, data_dir, "train_rows"), header, settings, test)
 
 
+def train_separately(
+    spark: SparkSession, data_dir: str, output: str, designs: Mapping[str, tuple[Header, Scheme]]
+) -> dict[str, Model]:
+    """Train a model of each design, save it to ``<output>/models/<name>``, and load them all."""
+    cases = read_table(spark, data_dir, "train_rows")
+    runs = []
+    for name, (header, scheme) in designs.items():
+        settings = TrainingSettings(scheme, row_key=ROW_ID, model_folder=f"{output}/models/{name}")
+        runs.append(partial(train, cases, header, settings))
+    together(spark, runs)
+    return load_models(spark, f"{output}/models")
+
+
 def write_model_text(result: TrainingResult, output: str) -> None:
     write_rows(result.model.describe(), f"{output}/model_text")
 

@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnframe.forecasting import (
     LagForecaster,
+    SeriesLayout,
     extend,
     fit_forecasters,
     forecast,
+    forecast_by_calendar,
     forecast_into_overlay,
     hold_out,
     one_step_errors,
     order_violations,
     rebuild,
 )
+from learnframe.functions.sql import array
 from learnframe.jobs.cases import SERIES_ID, TIMED, output_folder, stored_forecasters
-from learnframe.schemes import LinearRegression
+from learnframe.schemes import LinearRegression, Scheme
 from learnframe.sources.tables import read_table, write_rows
 
 WITH_OVERLAY = replace(TIMED, overlays=["x"])
+TWO_WITH_OVERLAY = replace(WITH_OVERLAY, targets=["y1", "y2"])
 
 _BOUNDS = ("y1_lower_bound", "y1_upper_bound")
 
@@ -68,6 +72,22 @@ def forecast_two_targets(spark: SparkSession, data_dir: str, steps: int = 5) ->
     return forecast(forecasters, points, steps).select(SERIES_ID, "step", "y1", "y2")
 
 
+def forecast_two_targets_with_overlay(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fit and save both targets together with the discount, and fill the rows that plan one."""
+    points = _points(spark, data_dir)
+    forecasters = fit_forecasters(points, TWO_WITH_OVERLAY, lags=1)
+    forecasters.save(f"{output_folder(spark, output)}/forecasters")
+    filled = forecast_into_overlay(forecasters, points, by_clock=False)
+    return filled.select("point_id", SERIES_ID, "ts", "x", "y1", "y2", "forecasted")
+
+
+def forecast_calendar_periods(spark: SparkSession, data_dir: str, steps: int = 6) -> DataFrame:
+    """Find each series' period in months, and continue its trend on the right days."""
+    return forecast_by_calendar(read_table(spark, data_dir, "calendar_points"), TIMED, steps)
+
+
 def forecast_confidence_bounds(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """Fit and forecast with 95% bounds measured from each series' own errors at each horizon."""
     points = _points(spark, data_dir)
@@ -83,10 +103,32 @@ def forecast_learned_lags(
     earlier, held_out = hold_out(_points(spark, data_dir), TIMED, steps, min_rows=60)
     forecaster = LagForecaster.learn(earlier, TIMED, LinearRegression(ridge=0.1), lags=12)
     forecaster.save(f"{output_folder(spark, output)}/forecasters")
-    compared = held_out.join(forecaster.forecast(earlier, steps), [SERIES_ID, "step"])
+    compared = held_out.join(forecaster.forecast(earlier, steps).drop("ts"), [SERIES_ID, "step"])
     return compared.selectExpr(SERIES_ID, "step", "ts", "y1 AS actual", "y1_predicted")
 
 
+def forecast_learned_overlay_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    steps: int = 7,
+    scheme: Scheme = LinearRegression(ridge=0.05),
+    layout: SeriesLayout = TWO_WITH_OVERLAY,
+) -> DataFrame:
+    """Learn several targets from lags and overlays, and forecast held-out rows with 95% bounds."""
+    earlier, held_out = hold_out(_points(spark, data_dir), layout, steps, min_rows=60)
+    forecaster = LagForecaster.learn(earlier, layout, scheme, lags=12)
+    forecaster.save(f"{output_folder(spark, output)}/forecasters")
+    made = forecaster.forecast(earlier, steps, future=held_out.drop("step", *layout.targets))
+    per_target = array(
+        f"""struct('{y}' AS target, ts, double({y}) AS actual, {y}_predicted AS predicted,
+            {y}_lower_bound AS lower_bound, {y}_upper_bound AS upper_bound)"""
+        for y in layout.targets
+    )
+    compared = made.join(held_out.drop("ts"), [SERIES_ID, "step"])
+    return compared.selectExpr(SERIES_ID, "step", f"inline({per_target})")
+
+
 def evaluate_saved_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step errors of stored forecasters since their training, to see which to rebuild."""
     forecasters = stored_forecasters(spark, data_dir, WITH_OVERLAY)

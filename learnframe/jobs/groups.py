@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnframe.fields import ROW, Header
+from learnframe.fields import ROW, Header, nominal
+from learnframe.functions.sql import all_known
 from learnframe.jobs.cases import (
     AMOUNT,
     AMOUNT_FROM_THREE,
+    FULL_CHAIN,
     GRADE,
     GRADE_FROM_MEASURES,
+    GRADE_FROM_RAW,
     MEASURES,
     ROW_ID,
+    SKU,
     STRATUM,
+    WIDE_LOGISTIC,
     output_folder,
     train_on_cases,
     weight_columns,
     write_model_text,
 )
-from learnframe.model import complete
+from learnframe.model import Model, complete
 from learnframe.operators.metrics import measure
-from learnframe.operators.scoring import MODEL_USED, evaluate_model, score
-from learnframe.operators.settings import Evaluation
-from learnframe.operators.training import BATCH, TrainingResult
+from learnframe.operators.scoring import MODEL_USED, evaluate_model, prediction_columns, score
+from learnframe.operators.settings import Evaluation, TrainingSettings
+from learnframe.operators.training import BATCH, TrainingResult, report_rows_without_model, train
+from learnframe.operators.validation import check_test_input
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import together
-from learnframe.schemes import DecisionTree, LinearRegression, LogisticRegression, NaiveBayes
+from learnframe.plans.lineage import materialize, together
+from learnframe.schemes import (
+    DecisionTree,
+    Filtered,
+    LinearRegression,
+    LogisticRegression,
+    NaiveBayes,
+    RidgeRegression,
+    Scheme,
+)
+from learnframe.schemes.base import DETAIL
+from learnframe.schemes.domains import Domains, code_of, open_fields
 from learnframe.sources.model_store import load_model, update_saved_model
 from learnframe.sources.tables import read_table, write_rows
 
@@ -87,7 +104,11 @@ def describe_stratum_models(
 def cross_validate_per_stratum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cross-validate a regression within every stratum, beside its error on its own rows."""
+    """Cross-validate a regression within every stratum, beside its error on its own rows.
+
+    Strata with fewer rows than folds are listed in ``<output>/too_small``.
+    """
+    output = output_folder(spark, output)
     result = _regress(
         spark,
         data_dir,
@@ -96,6 +117,7 @@ def cross_validate_per_stratum(
         evaluation=Evaluation.CROSS_VALIDATION,
         stratum=STRATUM,
     )
+    write_rows(result.unevaluated(), f"{output}/too_small")
     both = result.report().join(result.model.parts["fits"], STRATUM)
     return both.select(STRATUM, "total", "fit_rmse", "mae", "rmse")
 
@@ -129,9 +151,39 @@ def train_trees_per_stratum(
     header = Header(MEASURES[:5], AMOUNT)
     tree = DecisionTree(max_depth=4, bins=32, min_leaf_rows=5)
     model = train_on_cases(spark, data_dir, output, header, tree, stratum=STRATUM).model
-    sizes = model.groups.select(STRATUM, "trained")
-    with_tree = lookup(read_table(spark, data_dir, "test_rows"), sizes, [STRATUM], "inner")
-    return score(with_tree, model).select(ROW_ID, STRATUM, "trained", "amount_predicted")
+    scored = score(_later_cases_of(model, data_dir), model)
+    return scored.select(ROW_ID, STRATUM, "trained", "amount_predicted")
+
+
+def filter_chain_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Balance, prune, merge, vectorise and learn in every stratum, and grade its later cases."""
+    chain = Filtered(replace(WIDE_LOGISTIC, ridge=0.02), FULL_CHAIN)
+    cases = read_table(spark, data_dir, "train_rows")
+    model = _tested_per_stratum(cases, data_dir, output, GRADE_FROM_RAW, chain)
+    scored = score(_later_cases_of(model, data_dir), model)
+    return scored.select(ROW_ID, STRATUM, "grade", "trained", "grade_predicted")
+
+
+def train_with_stratum_headers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Regress in every stratum on all of its own channels and skus, and encode later cases so."""
+    header = Header([*MEASURES[:3], nominal("channel"), SKU], AMOUNT)
+    cases = read_table(spark, data_dir, "train_rows")
+    measured = cases.where(all_known(field.typed(cases.schema) for field in MEASURES[:3]))
+    model = _tested_per_stratum(measured, data_dir, output, header, RidgeRegression(penalty=1))
+    domains = Domains(model.header, model.parts["domains"])
+    skus = materialize(domains.sizes().where(f"field_name = '{SKU.name}'"))
+    scored = lookup(score(_later_cases_of(model, data_dir), model), skus, [STRATUM])
+    return domains.with_codes(scored).selectExpr(
+        ROW_ID,
+        STRATUM,
+        "coalesce(domain_size, 0) AS sku_values",
+        *(f"bigint({code_of(field)}) AS {field.name}_index" for field in open_fields(header)),
+        "amount_predicted",
+    )
 
 
 def train_per_batch(
@@ -169,6 +221,27 @@ def prequential_per_stratum(
     return result.report().select(STRATUM, "total", "correct", "percent_correct", "kappa")
 
 
+def prequential_growing_domains(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Grade every case from its stratum's earlier ones, whose channels and skus are all it knows.
+
+    A metric row per stratum is written to ``<output>/metrics``.
+    """
+    output = output_folder(spark, output)
+    header = Header([*MEASURES, nominal("channel"), SKU], GRADE, [STRATUM])
+    result = train_on_cases(spark, data_dir, output, header, NaiveBayes(), Evaluation.PREQUENTIAL)
+    result = replace(result, predicted=materialize(result.predicted))
+    write_rows(result.report(), f"{output}/metrics")
+    outputs = prediction_columns(result.model, probabilities=True)
+    return result.predicted.selectExpr(
+        f"{ROW} AS {ROW_ID}",
+        STRATUM,
+        f"{DETAIL}.domain_sizes['{SKU.name}'] AS sku_values",
+        *(f"{outputs[name]} AS {name}" for name in ("grade_predicted", "grade_max_prob")),
+    )
+
+
 def prequential_per_batch(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -228,5 +301,24 @@ def _classify(
     )
 
 
+def _tested_per_stratum(
+    cases: DataFrame, data_dir: str, output: str | None, header: Header, scheme: Scheme
+) -> Model:
+    """A model per stratum, after checking the later cases and reporting those that get none."""
+    later = read_table(cases.sparkSession, data_dir, "test_rows")
+    check_test_input(later, cases, header.keyed_by(STRATUM))
+    folder = f"{output_folder(cases.sparkSession, output)}/models"
+    settings = TrainingSettings(scheme, row_key=ROW_ID, stratum=STRATUM, model_folder=folder)
+    model = train(cases, header, settings).model
+    report_rows_without_model(later, model)
+    return model
+
+
+def _later_cases_of(model: Model, data_dir: str) -> DataFrame:
+    """The later cases whose stratum has a model, with the rows that it was ``trained`` on."""
+    later = read_table(model.groups.sparkSession, data_dir, "test_rows")
+    return lookup(later, model.groups.select(STRATUM, "trained"), [STRATUM], "inner")
+
+
 def _fits(result: TrainingResult) -> DataFrame:
     return result.model.parts["fits"].join(result.model.groups, list(result.model.header.keys))

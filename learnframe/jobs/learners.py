@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnframe.fields import ROW, Header, nominal
+from learnframe.fields import ROW, Header
 from learnframe.functions.sql import literal
 from learnframe.jobs.cases import (
     AMOUNT,
     AMOUNT_FROM_ALL,
+    FULL_CHAIN,
     GRADE,
     GRADE_FROM_ALL,
+    GRADE_FROM_RAW,
     MEASURES,
     NOTE,
-    NUMBERS,
     ROW_ID,
     SHORT_PROBABILITIES,
+    STRATUM,
+    WIDE_LOGISTIC,
     output_folder,
     train_on_cases,
     weight_columns,
     write_model_text,
 )
 from learnframe.model import complete
-from learnframe.operators.filters import MergeInfrequent, RemoveUseless, Resample, VectorizeText
 from learnframe.operators.scoring import score
+from learnframe.plans.lineage import materialize
 from learnframe.schemes import (
     DecisionTree,
     DeepNetwork,
@@ -42,7 +45,7 @@ from learnframe.schemes import (
     SupportVectorMachine,
 )
 from learnframe.schemes.clusterers import with_distance_to_mean
-from learnframe.schemes.linear import terms_of
+from learnframe.schemes.linear import term_names
 from learnframe.sources.tables import read_table
 
 BOOSTING_STAGES = 10
@@ -156,12 +159,7 @@ def filter_chain_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Grade raw later cases with one model that balances, prunes, merges and vectorises first."""
-    codes = [nominal(name) for name in ("channel", "sku", "ticket", "feed")]
-    filters = [
-        Resample(balance=1), RemoveUseless(), MergeInfrequent(), VectorizeText(frequency="log")
-    ]
-    chain = Filtered(LogisticRegression(ridge=0.002, max_passes=30), filters)
-    scored = _scored(spark, data_dir, output, Header([*NUMBERS, *codes, NOTE], GRADE), chain)
+    scored = _scored(spark, data_dir, output, GRADE_FROM_RAW, Filtered(WIDE_LOGISTIC, FULL_CHAIN))
     return scored.select(ROW_ID, "grade", "grade_predicted")
 
 
@@ -172,7 +170,7 @@ def linear_regression_weights(
     output = output_folder(spark, output)
     result = train_on_cases(spark, data_dir, output, AMOUNT_FROM_ALL, LinearRegression())
     write_model_text(result, output)
-    terms = literal(["intercept", *terms_of(AMOUNT_FROM_ALL)])
+    terms = f"array_prepend({term_names(AMOUNT_FROM_ALL)}, 'intercept')"
     return (
         result.model.parts["fits"]
         .selectExpr("*", "posexplode(array_prepend(weights, intercept))")
@@ -203,13 +201,13 @@ def support_vector_regressor(
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Divide the fully measured cases into four clusters, with each one's distance to its mean."""
-    result = train_on_cases(
-        spark, data_dir, output, CLUSTERED_FIELDS, KMeans(4), complete_rows=True
-    )
-    assigned = score(complete(result.rows, CLUSTERED_FIELDS), result.model)
-    scaling = result.model.parts["scaling"]
-    measured = with_distance_to_mean(assigned, "cluster_predicted", CLUSTERED_FIELDS, scaling)
-    return measured.selectExpr(f"{ROW} AS {ROW_ID}", "cluster_predicted AS cluster_no", "distance")
+    return _clusters(spark, data_dir, output, CLUSTERED_FIELDS, KMeans(4))
+
+
+def kmeans_per_stratum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find and save up to four clusters in every stratum, and place each of its cases in one."""
+    header = CLUSTERED_FIELDS.keyed_by(STRATUM)
+    return _clusters(spark, data_dir, output, header, KMeans(4, starts=5))
 
 
 def gaussian_mixture_clusters(
@@ -272,6 +270,16 @@ def _leaves(spark: SparkSession, data_dir: str, output: str | None, header: Head
     return score(both, result.model, probabilities=True, detail="leaf")
 
 
+def _clusters(
+    spark: SparkSession, data_dir: str, output: str | None, header: Header, scheme: KMeans
+) -> DataFrame:
+    result = train_on_cases(spark, data_dir, output, header, scheme, complete_rows=True)
+    assigned = materialize(score(complete(result.rows, header), result.model))
+    return with_distance_to_mean(assigned, "cluster_predicted", header).selectExpr(
+        f"{ROW} AS {ROW_ID}", *header.keys, "cluster_predicted AS cluster_no", "distance"
+    )
+
+
 def _machines(
     spark: SparkSession, data_dir: str, output: str | None, header: Header, tolerance: float
 ) -> DataFrame:

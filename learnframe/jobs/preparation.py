@@ -135,5 +135,5 @@ def _encoded_fields(spark: SparkSession, data_dir: str) -> Header:
 
 
 def _kept_vocabulary(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    vocabulary = learn_vocabulary(read_table(spark, data_dir, "train_rows"), NOTE.name)
+    vocabulary = learn_vocabulary(read_table(spark, data_dir, "train_rows"), NOTE.name, size=1000)
     return write_rows(vocabulary, f"{output_folder(spark, output)}/vocabulary")

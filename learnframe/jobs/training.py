@@ -16,10 +16,15 @@ from learnframe.jobs.cases import (
     AMOUNT_FROM_ALL,
     AMOUNT_FROM_MEASURES,
     AMOUNT_FROM_THREE,
+    CLEANING,
     GRADE,
     GRADE_FROM_ALL,
     GRADE_FROM_MEASURES,
+    GRADE_FROM_RAW,
+    NOTE,
     ROW_ID,
+    SKU,
+    WIDE_LOGISTIC,
     output_folder,
     train_on_cases,
     weight_columns,
@@ -32,8 +37,10 @@ from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.setups import load_header
 from learnframe.operators.training import compare, train
 from learnframe.plans.joins import lookup
+from learnframe.plans.lineage import materialize
 from learnframe.schemes import (
     DecisionTree,
+    Filtered,
     LinearDescent,
     LinearRegression,
     LogisticRegression,
@@ -41,6 +48,7 @@ from learnframe.schemes import (
     Perceptron,
     register_scheme,
 )
+from learnframe.schemes.base import FOLD
 from learnframe.sources.model_store import load_model
 from learnframe.sources.tables import read_table, write_rows
 
@@ -142,6 +150,30 @@ def cross_validate_full_report(
     return result.report()
 
 
+def cross_validate_filter_chain(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cross-validate a logistic regression on raw cases, with new filters and terms for each fold.
+
+    Returns each case's prediction and the size of its model, and writes ``<output>/metrics``.
+    """
+    output = output_folder(spark, output)
+    chain, folded = Filtered(WIDE_LOGISTIC, CLEANING), Evaluation.CROSS_VALIDATION
+    result = train_on_cases(spark, data_dir, output, GRADE_FROM_RAW, chain, folded)
+    result = replace(result, predicted=materialize(result.predicted.drop(NOTE.name)))
+    write_rows(result.report(), f"{output}/metrics")
+    _, merged, vectorized = result.trial_model.parts["filters"]
+    known = {
+        "terms": vectorized[NOTE.name]["vocabulary"] if vectorized else merged["counts"].limit(0),
+        "sku_values": merged["counts"].where(f"field_name = '{SKU.name}' AND n > 1"),
+    }
+    predictions = result.predictions().select(ROW_ID, "grade", "fold", "grade_predicted")
+    for name, entries in known.items():
+        sizes = materialize(entries.groupBy(FOLD).count().toDF("fold", name))
+        predictions = lookup(predictions, sizes, ["fold"]).fillna(0, name)
+    return predictions
+
+
 def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -167,9 +199,9 @@ def train_on_reservoir_sample(
         tested,
         sample_size=sample_size,
     )
-    return lookup(result.report(), result.rows.selectExpr("count(*) AS seen"), []).selectExpr(
-        "seen", f"least(seen, {sample_size}) AS sampled", "total", "mae", "rmse"
-    )
+    seen = lookup(result.report(), result.rows.selectExpr("count(*) AS seen"), [])
+    counted = lookup(seen, result.sample.selectExpr("count(*) AS sampled"), [])
+    return counted.select("seen", "sampled", "total", "mae", "rmse")
 
 
 def prequential_evaluation(

@@ -3,18 +3,56 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from types import SimpleNamespace
 from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
 
-# A shard has the feature matrix ``x`` (NaN where missing), the class ``y`` and its ``number``.
+# A shard has its ``Features`` as ``x``, the class ``y`` and its ``number``.
 Shard = SimpleNamespace
 # The state of one model in training. Training ends when its ``parameters`` are set.
 State = SimpleNamespace
 Parameters = dict[str, Any]
+# The row numbers, places and values of the entries of a sparse matrix.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Stands for the number of values of a nominal field until a group's rows have settled it.
+OPEN = -1
+# The most numbers that a task spells out in one matrix.
+DENSE_CELLS = 2_000_000
+
+
+@dataclass(frozen=True)
+class Features:
+    """The scalar fields of some rows, with NaN for missing, and each vector field's entries."""
+
+    scalars: np.ndarray
+    vectors: tuple[Entries, ...] = ()
+
+    @classmethod
+    def of(cls, features: pa.StructArray) -> Features:
+        scalars, vectors = [], []
+        for field in features.flatten():
+            if pa.types.is_floating(field.type):
+                scalars.append(field.to_numpy(zero_copy_only=False))
+            else:
+                parts = field.value_parent_indices(), *field.flatten().flatten()
+                vectors.append(tuple(part.to_numpy() for part in parts))
+        return cls(np.array(scalars).reshape(len(scalars), len(features)).T, tuple(vectors))
+
+    def __len__(self) -> int:
+        return len(self.scalars)
+
+    def where(self, chosen: np.ndarray) -> Features:
+        numbers = np.cumsum(chosen) - 1
+        vectors = tuple(
+            tuple(part[chosen[rows]] for part in (numbers[rows], places, values))
+            for rows, places, values in self.vectors
+        )
+        return Features(np.asfortranarray(self.scalars[chosen]), vectors)
 
 
 @dataclass(frozen=True)
@@ -31,38 +69,45 @@ class Layout:
     def width(self) -> int:
         return len(self.codes) + sum(self.vector_sizes)
 
+    @property
+    def design_starts(self) -> np.ndarray:
+        """Where each field's columns begin in the :meth:`design`, and where the last end."""
+        return np.cumsum([0, *(codes or 1 for codes in self.codes), *self.vector_sizes])
+
     @property
     def design_width(self) -> int:
-        return sum(codes or 1 for codes in self.codes) + sum(self.vector_sizes)
+        return int(self.design_starts[-1])
 
     @property
     def nominal_columns(self) -> list[int]:
         return [column for column, codes in enumerate(self.codes) if codes]
 
-    def matrix(self, features: pa.StructArray) -> np.ndarray:
-        x = np.zeros((len(features), self.width), order="F")
-        fields = features.flatten()
-        start = len(self.codes)
-        for column, values in enumerate(fields[:start]):
-            x[:, column] = values.to_numpy(zero_copy_only=False)
-        for size, entries in zip(self.vector_sizes, fields[start:]):
-            places, values = (part.to_numpy() for part in entries.flatten().flatten())
-            x[entries.value_parent_indices().to_numpy(), start + places] = values
+    def sized(self, sizes: Sequence[int]) -> Layout:
+        """The layout of one group, given its own codes and then its own vector sizes."""
+        return Layout(tuple(sizes[: len(self.codes)]), tuple(sizes[len(self.codes) :]))
+
+    def entries(self, x: Features, start: int) -> Iterator[Entries]:
+        """The vector entries that fit their fields, with their places counted on from ``start``."""
+        for size, (rows, places, values) in zip(self.vector_sizes, x.vectors):
+            fits = places < size
+            yield rows[fits], start + places[fits], values[fits]
             start += size
-        return x
 
-    def design(self, x: np.ndarray, scaling: Parameters) -> np.ndarray:
+    def matrix(self, x: Features) -> np.ndarray:
+        matrix = np.zeros((len(x), self.width), order="F")
+        matrix[:, : len(self.codes)] = x.scalars
+        for rows, columns, values in self.entries(x, len(self.codes)):
+            matrix[rows, columns] = values
+        return matrix
+
+    def design(self, matrix: np.ndarray, scaling: Parameters) -> np.ndarray:
         """Standardised numbers and one 0/1 column per nominal value; 0 wherever one is missing."""
-        parts = []
-        for column, (codes, mean, sd) in enumerate(
-            zip(self.codes, scaling["means"], scaling["sds"])
-        ):
-            values = x[:, [column]]
-            if codes:
-                parts.append(values == np.arange(codes))
-            else:
-                parts.append(np.nan_to_num((values - mean) / sd) if sd else np.zeros_like(values))
-        return np.hstack([*parts, x[:, len(self.codes) :]])
+        standard = standard_scalars(matrix[:, : len(self.codes)], scaling)
+        parts = [
+            matrix[:, [column]] == np.arange(codes) if codes else standard[:, [column]]
+            for column, codes in enumerate(self.codes)
+        ]
+        return np.hstack([*parts, matrix[:, len(self.codes) :]])
 
 
 @dataclass(frozen=True)
@@ -71,7 +116,9 @@ class Learner(ABC):
 
     layout: Layout
     labels: int
-    annotates_shards: ClassVar[bool] = False
+    # After how many passes :meth:`annotate` has something to keep, if it ever has.
+    annotates_after: ClassVar[int | None] = None
+    spells_out_vectors: ClassVar[bool] = True
 
     @abstractmethod
     def start(self, profile: Parameters) -> State:
@@ -86,12 +133,24 @@ class Learner(ABC):
         """Take the next step, and set ``state.parameters`` if it is the last."""
 
     @abstractmethod
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """For each row of ``x`` the label probabilities or the number, and perhaps one detail."""
 
+    def added(self, summaries: Iterable[np.ndarray]) -> np.ndarray:
+        """The summary of several shards together."""
+        return sum(summaries)
+
     def annotate(self, state: State, shard: Shard) -> None:
         """Keep values in the shard that later passes would otherwise compute again."""
 
+    def for_shards(self, state: State) -> State:
+        """As much of the state as :meth:`summarize` and :meth:`annotate` read."""
+        return state
+
+    def sized(self, sizes: Sequence[int]) -> Learner:
+        """The learner of one group; see ``Layout.sized``."""
+        return replace(self, layout=self.layout.sized(sizes))
+
     def one_hot(self, y: np.ndarray) -> np.ndarray:
         return (y[:, None] == np.arange(self.labels)).astype(float)
 
@@ -106,6 +165,13 @@ def row_by_row_product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ij,jk->ik", np.ascontiguousarray(rows), weights)
 
 
+def standard_scalars(scalars: np.ndarray, scaling: Parameters) -> np.ndarray:
+    """Each column in deviations from its mean; 0 where it is missing or constant."""
+    sds = np.array(scaling["sds"], dtype=float)
+    standard = (scalars - scaling["means"]) / np.where(sds > 0, sds, np.inf)
+    return np.where(np.isnan(standard), 0, standard)
+
+
 def standard_class(y: np.ndarray, scaling: Parameters) -> np.ndarray:
     """A numeric class as one column, in deviations from its mean."""
     return (y[:, None] - scaling["class_mean"]) / (scaling["class_sd"] or np.inf)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 
-from learnframe.kernels.base import Layout, Learner, Parameters, Shard, State
+from learnframe.kernels.base import Features, Layout, Learner, Parameters, Shard, State
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,23 @@ class FoldsLearner(Learner):
         )
 
     @property
-    def annotates_shards(self) -> bool:
-        return self.each.annotates_shards
+    def annotates_after(self) -> int | None:
+        return self.each.annotates_after and self.each.annotates_after + 1
+
+    @property
+    def spells_out_vectors(self) -> bool:
+        return self.each.spells_out_vectors
+
+    def sized(self, sizes: Sequence[int]) -> Learner:
+        return self.around(self.each.sized(sizes[1:]), self.folds)
+
+    def for_shards(self, state: State) -> State:
+        if state.models is None:
+            return state
+        models = [State(parameters=True)] * self.folds
+        for fold, model in self._unfinished(state):
+            models[fold] = State(**vars(self.each.for_shards(model)) | {"parameters": None})
+        return State(**vars(state) | {"models": models})
 
     def start(self, profile: Parameters) -> State:
         return State(scaling=profile["scaling"], models=None, parameters=None)
@@ -55,23 +70,23 @@ class FoldsLearner(Learner):
         if not self._unfinished(state):
             state.parameters = {"folds": [model.parameters for model in state.models]}
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """Each row is predicted by the model of its own fold."""
-        order = np.argsort(x[:, 0], kind="stable")
+        folds, x = _split_off_folds(x)
         parts = [
-            self.each.predict(model, x[x[:, 0] == fold, 1:])
+            self.each.predict(model, x.where(folds == fold))
             for fold, model in enumerate(parameters["folds"])
         ]
-        return np.vstack(parts)[np.argsort(order)]
+        return np.vstack(parts)[np.argsort(np.argsort(folds, kind="stable"))]
 
     def _unfinished(self, state: State) -> list[tuple[int, State]]:
         return [(fold, model) for fold, model in enumerate(state.models) if not model.parameters]
 
     def _moments_per_fold(self, state: State, shard: Shard) -> np.ndarray:
         """Counts, sums and sums of squares of the scalars and the class, around their means."""
-        scalars = shard.x[:, 1 : len(self.layout.codes)]
-        gaps = np.column_stack([scalars, shard.y]) - _overall_means(state.scaling)
-        in_fold = (shard.x[:, 0] == np.arange(self.folds)[:, None]).astype(float)
+        folds, x = _split_off_folds(shard.x)
+        gaps = np.column_stack([x.scalars, shard.y]) - _overall_means(state.scaling)
+        in_fold = (folds == np.arange(self.folds)[:, None]).astype(float)
         known = ~np.isnan(gaps)
         gaps = np.nan_to_num(gaps)
         return np.stack([in_fold @ terms for terms in (known, gaps, gaps**2)], axis=1)
@@ -81,13 +96,18 @@ class FoldsLearner(Learner):
 def _without_fold(shard: Shard, fold: int) -> Iterator[Shard]:
     """The rows of the other folds. What a learner notes in them is kept; the copy is not."""
     notes = vars(shard).setdefault("notes", {})
-    rows = shard.x[:, 0] != fold
-    plain = {"x": np.asfortranarray(shard.x[rows, 1:]), "y": shard.y[rows], "number": shard.number}
+    folds, x = _split_off_folds(shard.x)
+    rows = folds != fold
+    plain = {"x": x.where(rows), "y": shard.y[rows], "number": shard.number}
     part = Shard(**plain, **notes.get(fold, {}))
     yield part
     notes[fold] = {name: value for name, value in vars(part).items() if name not in plain}
 
 
+def _split_off_folds(x: Features) -> tuple[np.ndarray, Features]:
+    return x.scalars[:, 0], Features(x.scalars[:, 1:], x.vectors)
+
+
 def _overall_means(scaling: Parameters) -> np.ndarray:
     return np.array([mean or 0.0 for mean in [*scaling["means"][1:], scaling["class_mean"]]])
 

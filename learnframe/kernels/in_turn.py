@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from learnframe.kernels.base import Layout, softmax
+from learnframe.kernels.base import Features, Layout, softmax
 from learnframe.kernels.batches import as_lists, as_matrix, stretches
 
 
@@ -22,7 +22,7 @@ def posteriors_in_turn(
     """
     current = cells = None
     for batch in filter(len, batches):
-        x = layout.matrix(batch["_features"])
+        x = Features.of(batch["_features"]).scalars
         starts = batch["_start"]
         has_label = as_matrix(batch, ["_class"]) == np.arange(labels)
         scores = np.empty(has_label.shape)

@@ -1,13 +1,21 @@
-"""Linear models with a ridge penalty, by damped Newton steps of one pass each."""
+"""Linear models with a ridge penalty, by damped quasi-Newton steps of one pass each.
+
+A pass measures the exact curvature among the few dense terms and only the diagonal for the others,
+so a summary grows linearly with the number of terms. What that leaves out is learned from the last
+steps, as in L-BFGS. If nothing is left out, the steps are Newton's.
+"""
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from learnframe.kernels.base import (
+    Features,
     Learner,
     Parameters,
     Shard,
@@ -17,7 +25,9 @@ from learnframe.kernels.base import (
     softmax,
     standard_class,
 )
+from learnframe.kernels.terms import Terms, dense_terms
 
+REMEMBERED_STEPS = 20
 # Keeps the Hessian invertible in directions that do not change the objective.
 _DAMPING = 1e-8
 
@@ -28,31 +38,35 @@ class NewtonLearner(Learner):
 
     Independent searches, such as those for one label against the rest, share the passes. A loss
     with kinks is smoothed, less and less, until the duality gap is below the relative
-    ``tolerance``.
+    ``tolerance``. The parameters say whether that was reached within ``max_passes``.
     """
 
     ridge: float
     tolerance: float
     max_passes: int
+    spells_out_vectors = False
 
     def start(self, profile: Parameters) -> State:
         searches = []
         for outputs in self._outputs_per_search:
             origin = np.zeros((outputs, 1 + self.layout.design_width))
-            searches.append(
-                State(
-                    weights=origin, best=(np.inf, origin), to_beat=np.inf, smoothing=0.5, done=False
-                )
-            )
+            progress = {"best": (np.inf, origin), "to_beat": np.inf, "trail": [], "done": False}
+            searches.append(State(weights=origin, smoothing=0.5, **progress))
         return State(**profile, searches=searches, passes=0, parameters=None)
 
+    def for_shards(self, state: State) -> State:
+        searches = [State(weights=one.weights, smoothing=one.smoothing) for one in state.searches]
+        return State(**vars(state) | {"searches": searches})
+
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
-        z = self._terms(shard.x, state.scaling)
+        terms = Terms.of_shard(self.layout, shard, state.scaling)
         truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
         summaries = []
         for search, part in zip(state.searches, np.hsplit(truth, len(state.searches))):
-            *sums, slopes, curvature = self._loss(z, z @ search.weights.T, part, search.smoothing)
-            summaries.append(np.concatenate([sums, slopes.T @ z, curvature], axis=None))
+            *sums, slopes, bends = self._loss(terms.scores(search.weights), part, search.smoothing)
+            block = np.block([[terms.dense.T * bend @ terms.dense for bend in of] for of in bends])
+            parts = [sums, terms.totals(slopes), terms.totals(np.diagonal(bends), 2), block]
+            summaries.append(np.concatenate(parts, axis=None))
         return np.array(summaries)
 
     def advance(self, state: State, total: np.ndarray) -> None:
@@ -60,13 +74,18 @@ class NewtonLearner(Learner):
             if not search.done:
                 self._step(search, means)
         state.passes += 1
-        if all(search.done for search in state.searches) or state.passes >= self.max_passes:
-            weights = np.vstack([search.best[1] for search in state.searches])
-            state.parameters = {"weights": weights.tolist(), "scaling": state.scaling}
-
-    def margins(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        terms = self._terms(x, parameters["scaling"])
-        return row_by_row_product(terms, np.array(parameters["weights"]).T)
+        converged = all(search.done for search in state.searches)
+        if converged or state.passes >= self.max_passes:
+            state.parameters = {
+                "converged": converged,
+                "passes": state.passes,
+                "weights": np.vstack([search.best[1] for search in state.searches]).tolist(),
+                "scaling": state.scaling,
+            }
+
+    def margins(self, parameters: Parameters, x: Features) -> np.ndarray:
+        terms = Terms.of(self.layout, x, parameters["scaling"])
+        return terms.scores(np.array(parameters["weights"]), row_by_row_product)
 
     @property
     @abstractmethod
@@ -74,13 +93,16 @@ class NewtonLearner(Learner):
         """How the outputs divide among independent searches."""
 
     @abstractmethod
-    def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
-        """The exact loss, the smoothed one, the duality gap, the slopes and the Hessian."""
+    def _loss(self, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
+        """The exact loss, the smoothed one and the duality gap, then derivatives by the margins.
+
+        The first ones have a line per row; the second ones a row's values for each two outputs.
+        """
 
     def _step(self, search: State, means: np.ndarray) -> None:
         weights = search.weights
         size = search.weights.size
-        losses, (gap,), slopes, curvature = np.split(means, [2, 3, 3 + size])
+        losses, (gap,), slopes, diagonal, block = np.split(means, [2, 3, 3 + size, 3 + 2 * size])
         ridges = np.resize(self.ridge * (np.arange(weights.shape[1]) > 0), size)
         exact, smooth = losses + ridges @ weights.ravel() ** 2
         search.best = min(search.best, (exact, weights), key=lambda tried: tried[0])
@@ -88,8 +110,18 @@ class NewtonLearner(Learner):
             search.weights, search.step = weights - 0.7 * search.step, 0.3 * search.step
             return
         gradient = slopes + 2 * ridges * weights.ravel()
-        hessian = curvature.reshape(size, size) + np.diag(2 * ridges + _DAMPING)
-        step = np.linalg.solve(hessian, -gradient)
+        dense = np.arange(size).reshape(weights.shape)[:, dense_terms(self.layout)].ravel()
+        added = 2 * ridges + _DAMPING
+        block = block.reshape(len(dense), len(dense)) + np.diag(added[dense])
+
+        def solve(vector: np.ndarray) -> np.ndarray:
+            solved = vector / (diagonal + added)
+            solved[dense] = np.linalg.solve(block, vector[dense])
+            return solved
+
+        if len(dense) < size:
+            search.trail = [*search.trail[-REMEMBERED_STEPS:], (weights.ravel(), gradient)]
+        step = -_corrected(solve, gradient, search.trail)
         expected_gain = -gradient @ step / 2
         # Beyond a kink the loss may stop bending, so only the penalty bounds what is left to gain.
         possible_gain = gradient @ gradient / (4 * self.ridge) if self.ridge else expected_gain
@@ -99,31 +131,25 @@ class NewtonLearner(Learner):
         search.weights = weights + search.step
         if gap > max(expected_gain, self.tolerance * exact / 2):
             search.smoothing /= 2
-
-    def _terms(self, x: np.ndarray, scaling: Parameters) -> np.ndarray:
-        return np.hstack([np.ones((len(x), 1)), self.layout.design(x, scaling)])
+            search.trail = []
 
 
 @dataclass(frozen=True)
 class LogisticLearner(NewtonLearner):
     """Log loss of the softmax over all labels."""
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         return softmax(self.margins(parameters, x))
 
     @property
     def _outputs_per_search(self) -> list[int]:
         return [self.labels]
 
-    def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
+    def _loss(self, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
         shares = softmax(margins)
-        labels = range(self.labels)
         loss = (np.logaddexp.reduce(margins, axis=1) - (margins * truth).sum(axis=1)).sum()
-        blocks = [
-            [_weighted_gram(z, shares[:, [a]] * ((a == b) - shares[:, [b]])) for b in labels]
-            for a in labels
-        ]
-        return loss, loss, 0.0, shares - truth, np.block(blocks)
+        bends = shares.T[:, None] * (np.eye(self.labels)[..., None] - shares.T)
+        return loss, loss, 0.0, shares - truth, bends
 
 
 @dataclass(frozen=True)
@@ -132,7 +158,7 @@ class SupportVectorLearner(NewtonLearner):
 
     epsilon: float
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         margins = self.margins(parameters, x)
         if self.labels:
             return self.one_hot(margins.argmax(axis=1))
@@ -142,7 +168,7 @@ class SupportVectorLearner(NewtonLearner):
     def _outputs_per_search(self) -> list[int]:
         return [1] * (self.labels or 1)
 
-    def _loss(self, z: np.ndarray, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
+    def _loss(self, margins: np.ndarray, truth: np.ndarray, width: float) -> tuple:
         if self.labels:
             directions = 1 - 2 * truth
             excess = 1 + directions * margins
@@ -156,9 +182,22 @@ class SupportVectorLearner(NewtonLearner):
             width * np.logaddexp(0, excess / width).sum(),
             exact - (active * excess).sum(),
             (directions * active).sum(axis=1, keepdims=True),
-            _weighted_gram(z, (active * (1 - active) / width).sum(axis=1, keepdims=True)),
+            (active * (1 - active) / width).sum(axis=1)[None, None],
         )
 
 
-def _weighted_gram(z: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (z * weights).T @ z
+def _corrected(solve: Callable, gradient: np.ndarray, trail: Sequence[tuple]) -> np.ndarray:
+    """The inverse Hessian times the gradient, by the two loops of L-BFGS around ``solve``."""
+    changes = [(new[0] - old[0], new[1] - old[1]) for old, new in pairwise(trail)]
+    changes = [(move, turn, move @ turn) for move, turn in changes if move @ turn > 0]
+    shares = []
+    for move, turn, bend in reversed(changes):
+        shares.append(move @ gradient / bend)
+        gradient = gradient - shares[-1] * turn
+    direction = solve(gradient)
+    if changes:
+        _, turn, bend = changes[-1]
+        direction *= bend / (turn @ solve(turn))
+    for (move, turn, bend), share in zip(changes, reversed(shares)):
+        direction += move * (share - turn @ direction / bend)
+    return direction

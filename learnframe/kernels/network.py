@@ -7,12 +7,15 @@ takes full-batch methods a hundred.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
 from learnframe.kernels.base import (
+    DENSE_CELLS,
+    Features,
     Learner,
     Parameters,
     Shard,
@@ -40,17 +43,15 @@ class NetworkLearner(Learner):
     seed: int
 
     def start(self, profile: Parameters) -> State:
-        origin = profile.get("previous") or {
-            "weights": self._random_weights(),
-            "scaling": profile["scaling"],
-            "passes": 0,
-        }
+        previous = profile.get("previous")
+        origin = previous or {"scaling": profile["scaling"], "passes": 0}
+        weights = self._widened_weights(previous) if previous else self._random_weights()
         return State(
             rows=profile["rows"],
             scaling=origin["scaling"],
             earlier_passes=origin["passes"],
             passes=0,
-            optimizer=np.vstack([origin["weights"], np.zeros((2, len(origin["weights"])))]),
+            optimizer=np.vstack([weights, np.zeros((2, len(weights)))]),
             parameters=None,
         )
 
@@ -59,7 +60,6 @@ class NetworkLearner(Learner):
         optimizer = state.optimizer.copy()
         if not rows:
             return 0 * optimizer
-        z = self.layout.design(shard.x, state.scaling)
         truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
         steps = max(MIN_STEPS_PER_PASS, math.ceil(rows / self.batch_size))
         chance = np.random.default_rng(
@@ -69,8 +69,8 @@ class NetworkLearner(Learner):
 
         weights, mean, square = optimizer
         layers = self._layers(weights)
-        for step, batch in enumerate(batches):
-            gradient = self._gradient(layers, z[batch], truth[batch])
+        for step, z in enumerate(self._designs(shard.x, batches, state.scaling)):
+            gradient = self._gradient(layers, z, truth[batches[step]])
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             taken = state.passes * steps + step + 1
@@ -89,16 +89,34 @@ class NetworkLearner(Learner):
                 "passes": state.earlier_passes + state.passes,
             }
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         layers = self._layers(np.array(parameters["weights"]))
-        z = self.layout.design(x, parameters["scaling"])
-        scores = self._forward(layers, z, row_by_row_product)[-1]
+        parts = np.array_split(self.layout.matrix(x), self._parts_to_spell_out(len(x)))
+        designs = (self.layout.design(part, parameters["scaling"]) for part in parts)
+        scores = np.vstack([self._forward(layers, z, row_by_row_product)[-1] for z in designs])
         return softmax(scores) if self.labels else in_class_units(scores, parameters["scaling"])
 
     @property
     def sizes(self) -> list[int]:
         return [self.layout.design_width, *self.hidden, self.labels or 1]
 
+    def _parts_to_spell_out(self, rows: int) -> int:
+        return 1 + rows * self.layout.design_width // DENSE_CELLS
+
+    def _designs(self, x: Features, batches: np.ndarray, scaling: Parameters) -> Iterator:
+        """The design of each minibatch, spelled out for as many at a time as memory allows."""
+        matrix = self.layout.matrix(x)
+        for part in np.array_split(batches, self._parts_to_spell_out(batches.size)):
+            z = self.layout.design(matrix[part.ravel()], scaling)
+            yield from np.ascontiguousarray(z).reshape(*part.shape, z.shape[1])
+
+    def _widened_weights(self, previous: Parameters) -> np.ndarray:
+        """Saved weights, with zeros for the inputs of values that have come since."""
+        before = self.layout.sized(previous["sizes"]).design_starts
+        gained = np.diff(self.layout.design_starts) - np.diff(before)
+        units = self.sizes[1]
+        return np.insert(previous["weights"], np.repeat(before[1:] * units, gained * units), 0.0)
+
     def _random_weights(self) -> np.ndarray:
         chance = np.random.default_rng(self.seed)
         return np.concatenate(

@@ -1,6 +1,7 @@
 """What tasks do with the few, large rows of iterative training: shards, states and summaries.
 
 Each such row is handled as a dictionary. Its binary values are pickles that never leave the job.
+They hold no classes of this package, which executors cannot import.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from itertools import groupby
 
 import pyarrow as pa
 
-from learnframe.kernels.base import Learner, Shard, State
+from learnframe.kernels.base import Features, Learner, Shard, State
 
 FEATURES = "_features"
 CLASS = "_class"
@@ -33,22 +34,32 @@ def as_table(record: dict, names: Sequence[str]) -> pa.Table:
 
 
 def first_state(learner: Learner, profile_json: str) -> State:
+    """A state also has the ``sizes`` of its group's layout, which never shrink on resuming."""
     profile = json.loads(profile_json)
-    return learner.start(profile | {"previous": json.loads(profile.get("previous", "null"))})
+    previous = json.loads(profile.get("previous", "null"))
+    sizes = list(map(max, profile["sizes"], (previous or profile)["sizes"]))
+    state = learner.sized(sizes).start(profile | {"previous": previous})
+    state.sizes = sizes
+    return state
+
+
+def stored_parameters(state: State) -> str:
+    return json.dumps(state.parameters | {"sizes": state.sizes})
 
 
 def pack_or_train(learner: Learner, piece: pa.Table) -> dict:
     """Make a shard of a piece's rows. If the piece is its whole group, train the model instead."""
     (heading,) = piece.filter(piece["profile"].is_valid()).to_pylist()
     rows = piece.filter(piece["profile"].is_null()).sort_by("shuffled")
-    x = learner.layout.matrix(rows[FEATURES].combine_chunks())
+    x = Features.of(rows[FEATURES].combine_chunks())
     shard = Shard(number=heading["piece"], x=x, y=rows[CLASS].to_numpy())
     if heading["pieces"] > 1:
-        return heading | {"shard": pickle.dumps(shard)}
+        return heading | {"shard": _packed(shard)}
     state = first_state(learner, heading["profile"])
+    learner = learner.sized(state.sizes)
     while not state.parameters:
         learner.advance(state, learner.summarize(state, shard))
-    return heading | {"parameters": json.dumps(state.parameters)}
+    return heading | {"parameters": stored_parameters(state)}
 
 
 def start(learner: Learner, records: Records) -> Records:
@@ -59,21 +70,22 @@ def start(learner: Learner, records: Records) -> Records:
 def summarize(learner: Learner, states: dict[str, State], records: Records) -> Records:
     """A summary per bundle. Its state comes with its records, or else from ``states``."""
     for place, state, shards in _bundles(states, records):
-        total = sum(learner.summarize(state, shard) for shard in shards)
+        sized = learner.sized(state.sizes)
+        total = learner.added(sized.summarize(state, shard) for shard in shards)
         yield place | {"summary": pickle.dumps(total)}
 
 
 def annotate(learner: Learner, states: dict[str, State], records: Records) -> Records:
     for place, state, shards in _bundles(states, records):
         for shard in shards:
-            learner.annotate(state, shard)
-            yield place | {"shard": pickle.dumps(shard)}
+            learner.sized(state.sizes).annotate(state, shard)
+            yield place | {"shard": _packed(shard)}
 
 
-def add_up(summaries: pa.Table) -> dict:
+def add_up(learner: Learner, summaries: pa.Table) -> dict:
     """The sum of the summaries that share a ``parent``, in the order of their bundles."""
     parts = summaries.sort_by("bundle").to_pylist()
-    total = sum(pickle.loads(part["summary"]) for part in parts)
+    total = learner.added(pickle.loads(part["summary"]) for part in parts)
     return {
         "group": parts[0]["group"], "bundle": parts[0]["parent"], "summary": pickle.dumps(total)
     }
@@ -83,18 +95,27 @@ def advance(learner: Learner, records: Records) -> Records:
     """Each group's next ``state`` or, once it is finished, its ``parameters``."""
     for record in records:
         state = pickle.loads(record["state"])
-        learner.advance(state, pickle.loads(record["summary"]))
+        learner.sized(state.sizes).advance(state, pickle.loads(record["summary"]))
         if state.parameters:
-            yield {"group": record["group"], "parameters": json.dumps(state.parameters)}
+            yield {"group": record["group"], "parameters": stored_parameters(state)}
         else:
             yield {"group": record["group"], "state": pickle.dumps(state)}
 
 
+def _packed(shard: Shard) -> bytes:
+    return pickle.dumps({name: vars(v) if name == "x" else v for name, v in vars(shard).items()})
+
+
+def _unpacked(packed: bytes) -> Shard:
+    parts = pickle.loads(packed)
+    return Shard(**{name: Features(**v) if name == "x" else v for name, v in parts.items()})
+
+
 def _bundles(states: dict[str, State], records: Records) -> Iterator[tuple[dict, State, Iterator]]:
     """The place, state and shards of each bundle whose group is still in training."""
     runs = groupby(records, lambda record: (record["group"], record["bundle"], record.get("state")))
     for (group, bundle, joined_state), run in runs:
         state = pickle.loads(joined_state) if joined_state else states.get(group)
         if state:
-            shards = (pickle.loads(record["shard"]) for record in run)
+            shards = (_unpacked(record["shard"]) for record in run)
             yield {"group": group, "bundle": bundle}, state, shards

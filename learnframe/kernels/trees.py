@@ -6,107 +6,123 @@ label columns, and the second-order rule of Chen and Guestrin (KDD 2016) for gra
 
 A tree is a list of nodes, parents first. A node that splits names its ``field``, a ``threshold``
 or the ``codes`` that go left, whether missing values go left, and its ``left`` child; the right
-child comes directly after that one.
+child comes directly after that one. Training reads each value once, puts it in a slot of its field
+and from then on tests the slots: a threshold is then the node's ``last_slot``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from learnframe.kernels.base import Learner, Parameters, Shard, State, softmax
+from learnframe.kernels.base import Features, Learner, Parameters, Shard, State, softmax
 
 Tree = list[dict]
 # Gains below this share of a node's score are rounding noise.
 _NOISE = 1e-10
+# A level whose histograms would hold more numbers is grown over several passes.
+HISTOGRAM_CELLS = 2_000_000
 
 
-def members(tree: Tree, x: np.ndarray) -> dict[int, np.ndarray]:
-    """The row numbers in each leaf."""
-    found = {0: np.arange(len(x))}
-    for number, node in enumerate(tree):
-        if "field" in node:
-            rows = found.pop(number)
-            values = x[rows, node["field"]]
-            left = (
-                np.isin(values, node["codes"]) if "codes" in node else values <= node["threshold"]
-            )
-            if node["missing_left"]:
-                left |= np.isnan(values)
-            found[node["left"]] = rows[left]
-            found[node["left"] + 1] = rows[~left]
-    return found
+def by_value(node: dict, values: np.ndarray) -> np.ndarray:
+    """Which of a field's values go left."""
+    left = np.isin(values, node["codes"]) if "codes" in node else values <= node["threshold"]
+    return left | np.isnan(values) if node["missing_left"] else left
+
 
+def by_slot(node: dict, slots: np.ndarray) -> np.ndarray:
+    """Which of a field's slots go left."""
+    is_nominal = "codes" in node
+    left = np.isin(slots, np.add(node["codes"], 1)) if is_nominal else slots <= node["last_slot"]
+    return left | (slots == 0) if node["missing_left"] else left & (slots > 0)
 
-def leaves(tree: Tree, x: np.ndarray) -> np.ndarray:
+
+def leaves(tree: Tree, matrix: np.ndarray, goes_left: Callable = by_value) -> np.ndarray:
     """The number of each row's leaf."""
-    found = np.empty(len(x), dtype=np.intp)
-    for number, rows in members(tree, x).items():
-        found[rows] = number
+    found = np.empty(len(matrix), dtype=np.intp)
+    members = {0: np.arange(len(matrix))}
+    for number, node in enumerate(tree):
+        rows = members.pop(number)
+        if "field" in node:
+            left = goes_left(node, matrix[:, node["field"]].take(rows))
+            members |= {node["left"]: rows.compress(left), node["left"] + 1: rows.compress(~left)}
+        else:
+            found[rows] = number
     return found
 
 
-def outputs(tree: Tree, x: np.ndarray) -> np.ndarray:
-    return np.array([node["output"] for node in tree])[leaves(tree, x)]
+def outputs(tree: Tree, matrix: np.ndarray, goes_left: Callable = by_value) -> np.ndarray:
+    return np.array([node["output"] for node in tree])[leaves(tree, matrix, goes_left)]
 
 
 @dataclass(frozen=True)
 class TreeLearner(Learner):
-    """A single tree. The first pass places the bins; each further one grows a level."""
+    """A single tree. The first pass places the bins; each further one grows a level.
+
+    The state lists the nodes that are ``waiting`` to be split, by tree, number and depth.
+    """
 
     max_depth: int
     bins: int
     min_leaf_weight: float
-    annotates_shards = True
+    annotates_after = 1
 
     def start(self, profile: Parameters) -> State:
         return State(scaling=profile["scaling"], cuts=None, grown=[], parameters=None)
 
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
         if state.cuts is None:
-            return self._weighted_quantiles(shard.x)
+            return self._weighted_quantiles(self.layout.matrix(shard.x))
         self.annotate(state, shard)
-        per_node = state.starts[-1]
-        cells = shard.slots + state.starts[:-1, None]
-        histograms = []
-        for tree, first, sums in zip(state.growing, state.first_open, self._row_sums(state, shard)):
-            # Rows of finished leaves are counted in a spare first node, which is thrown away.
-            places = (cells + np.maximum(leaves(tree, shard.x) - first + 1, 0) * per_node).ravel()
-            size = (len(tree) - first + 1) * per_node
-            counted = [np.bincount(places, np.tile(part, len(cells)), size) for part in sums]
-            histograms.append(np.stack(counted, axis=-1)[per_node:])
-        return np.concatenate(histograms).reshape(-1, per_node, len(sums))
+        trees, nodes, _ = np.transpose(state.waiting[: self._nodes_per_pass(state)])
+        row_sums = self._row_sums(state, shard)
+        histograms = np.empty((len(nodes), state.starts[-1], len(row_sums[0])))
+        for number in np.unique(trees):
+            tree, wanted = state.growing[number], np.flatnonzero(trees == number)
+            # Rows of other leaves are counted in a spare first node, which is thrown away.
+            place_of = np.zeros(len(tree), dtype=np.intp)
+            place_of[nodes[wanted]] = 1 + np.arange(len(wanted))
+            places = place_of[leaves(tree, shard.slots, by_slot)]
+            for slots, start, end in zip(shard.slots.T, state.starts, state.starts[1:]):
+                cells = places * (end - start) + slots
+                for line, sums in enumerate(row_sums[number]):
+                    counted = np.bincount(cells, sums, (1 + len(wanted)) * (end - start))
+                    histograms[wanted, start:end, line] = counted.reshape(-1, end - start)[1:]
+        return histograms
 
     def annotate(self, state: State, shard: Shard) -> None:
-        """Put each value in a slot of its field: 0 if it is missing, else 1 + its bin or code."""
+        """Replace each value by its slot: 0 if it is missing, else 1 + its bin or code."""
         if not hasattr(shard, "slots"):
-            shard.slots = np.empty(shard.x.T.shape, dtype=np.uint16)
-            for field, (values, cuts) in enumerate(zip(shard.x.T, state.cuts)):
-                shard.slots[field] = np.where(np.isnan(values), 0, cuts.searchsorted(values) + 1)
+            matrix = self.layout.matrix(shard.x)
+            shard.slots = np.empty_like(matrix, np.min_scalar_type(np.diff(state.starts).max()))
+            for field, (values, cuts) in enumerate(zip(matrix.T, state.cuts)):
+                shard.slots[:, field] = np.where(np.isnan(values), 0, cuts.searchsorted(values) + 1)
+            del shard.x
 
     def advance(self, state: State, total: np.ndarray) -> None:
         if state.cuts is None:
             self._place_cuts(state, total[:, 1:] / np.maximum(total[:, :1], 1))
         else:
-            self._grow_level(state, total)
-            has_open = any(
-                len(tree) > first for tree, first in zip(state.growing, state.first_open)
-            )
-            if has_open and state.depth < self.max_depth:
+            self._split_nodes(state, total)
+            if state.waiting:
                 return
             state.grown += state.growing
         count = self._trees_to_plant(state)
         state.growing = [[{}] for _ in range(count)]
-        state.first_open = [0] * count
-        state.depth = 0
+        state.waiting = [(number, 0, 0) for number in range(count)]
         if not count:
             state.parameters = {"trees": state.grown, "scaling": state.scaling}
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """The outputs, followed by the number of the leaf."""
         (tree,) = parameters["trees"]
-        return np.array([[*node["output"], at] for at, node in enumerate(tree)])[leaves(tree, x)]
+        per_node = np.array([[*node["output"], at] for at, node in enumerate(tree)])
+        return per_node[leaves(tree, self.layout.matrix(x))]
+
+    def _nodes_per_pass(self, state: State) -> int:
+        return max(1, HISTOGRAM_CELLS // (state.starts[-1] * (1 + (self.labels or 1))))
 
     def _trees_to_plant(self, state: State) -> int:
         return 0 if state.grown else 1
@@ -149,19 +165,18 @@ class TreeLearner(Learner):
         ranks = known * np.arange(1, self.bins) // self.bins
         return np.hstack([known, known * np.take_along_axis(cuts, ranks, axis=1)])
 
-    def _grow_level(self, state: State, total: np.ndarray) -> None:
-        histograms = iter(total)
-        for place, tree in enumerate(state.growing):
-            open_nodes = tree[state.first_open[place] :]
-            state.first_open[place] = len(tree)
-            for node, histogram in zip(open_nodes, histograms):
-                whole = histogram[: state.starts[1]].sum(axis=0)
-                node.update(self._leaf(state, whole))
-                if found := self._best_split(state, histogram, whole):
-                    test, left = found
-                    node.update(test, left=len(tree))
-                    tree += [self._leaf(state, left), self._leaf(state, whole - left)]
-        state.depth += 1
+    def _split_nodes(self, state: State, histograms: np.ndarray) -> None:
+        measured, state.waiting = state.waiting, state.waiting[len(histograms) :]
+        for (number, at, depth), histogram in zip(measured, histograms):
+            tree = state.growing[number]
+            whole = histogram[: state.starts[1]].sum(axis=0)
+            tree[at].update(self._leaf(state, whole))
+            if found := self._best_split(state, histogram, whole):
+                test, left = found
+                tree[at].update(test, left=len(tree))
+                if depth + 1 < self.max_depth:
+                    state.waiting += [(number, len(tree) + side, depth + 1) for side in (0, 1)]
+                tree += [self._leaf(state, left), self._leaf(state, whole - left)]
 
     def _best_split(
         self, state: State, histogram: np.ndarray, whole: np.ndarray
@@ -191,6 +206,7 @@ class TreeLearner(Learner):
             test["codes"] = sorted(bins.tolist())
         else:
             test["threshold"] = float(np.append(state.cuts[field], np.finfo(float).max)[bins[-1]])
+            test["last_slot"] = int(bins[-1]) + 1
         return test, left[best]
 
     def _slot_order(self, state: State, histogram: np.ndarray, output: int) -> np.ndarray:
@@ -228,10 +244,11 @@ class ForestLearner(TreeLearner):
     def _eligible_fields(self, state: State) -> np.ndarray:
         return state.chance.permutation(self.layout.width) < self.field_share * self.layout.width
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """A resample of a tiny group can be empty; its tree has no vote."""
         voting = [tree for tree in parameters["trees"] if tree[0]["weight"]] or parameters["trees"]
-        return sum(outputs(tree, x) for tree in voting) / len(voting)
+        matrix = self.layout.matrix(x)
+        return sum(outputs(tree, matrix) for tree in voting) / len(voting)
 
 
 @dataclass(frozen=True)
@@ -253,29 +270,32 @@ class BoostingLearner(TreeLearner):
 
     def annotate(self, state: State, shard: Shard) -> None:
         """Also keep each row's margins, so that a finished tree is applied to it only once."""
-        super().annotate(state, shard)
-        if not hasattr(shard, "margins"):
-            shard.margins = self._base_margins(state.scaling, len(shard.y))
-            shard.applied = 0
-        self._add_trees(shard.margins, state.grown[shard.applied :], shard.x)
+        if hasattr(shard, "margins"):
+            self._add_trees(shard.margins, state.grown[shard.applied :], shard.slots, by_slot)
+        else:
+            shard.margins = self._margins(state.grown, state.scaling, shard.x)
         shard.applied = len(state.grown)
+        super().annotate(state, shard)
 
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        margins = self._base_margins(parameters["scaling"], len(x))
-        self._add_trees(margins, parameters["trees"], x)
+    def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
+        margins = self._margins(parameters["trees"], parameters["scaling"], x)
         return softmax(margins) if self.labels else margins
 
     @property
     def _per_stage(self) -> int:
         return self.labels or 1
 
-    def _base_margins(self, scaling: Parameters, rows: int) -> np.ndarray:
+    def _margins(self, trees: list[Tree], scaling: Parameters, x: Features) -> np.ndarray:
         base = 0.0 if self.labels else scaling["class_mean"]
-        return np.full((rows, self._per_stage), base, order="F")
+        margins = np.full((len(x), self._per_stage), base, order="F")
+        self._add_trees(margins, trees, self.layout.matrix(x), by_value)
+        return margins
 
-    def _add_trees(self, margins: np.ndarray, trees: list[Tree], x: np.ndarray) -> None:
+    def _add_trees(
+        self, margins: np.ndarray, trees: list[Tree], matrix: np.ndarray, goes_left: Callable
+    ) -> None:
         for number, tree in enumerate(trees):
-            margins[:, number % self._per_stage] += outputs(tree, x)[:, 0]
+            margins[:, number % self._per_stage] += outputs(tree, matrix, goes_left)[:, 0]
 
     def _trees_to_plant(self, state: State) -> int:
         return self._per_stage if len(state.grown) < state.wanted else 0

@@ -92,7 +92,7 @@ class Model:
 
     def predict_typed(self, typed: DataFrame) -> DataFrame:
         """Only the scheme's ``PREDICTION``, for rows that are already typed."""
-        return _acting(self.scheme, self.header).predict(self.parts, typed, self.header)
+        return self.scheme.acting(self.header).predict(self.parts, typed, self.header)
 
     def predict_in_turn(
         self, rows: DataFrame, row_key: str, afresh: bool = False, keep_predictors: bool = True
@@ -132,17 +132,20 @@ class Model:
         return replace(self, parts=parts, groups=groups)
 
     def describe(self) -> DataFrame:
-        """The keys, ``model_name`` and readable ``model_text`` of each model."""
+        """The keys, ``model_name`` and readable ``model_text`` of each model, and of each rule."""
         keys = self.header.keys
         title = f"{self.scheme.name} {self.scheme.options_text}"
         heading = f"concat({literal(title)}, coalesce(concat(', ', trained, ' rows'), ''))"
-        details = _acting(self.scheme, self.header).describe(self.parts, self.header)
-        described = self.groups
-        text = heading
-        if details is not None:
-            described = side_by_side(self.groups, details, keys, "left")
-            text = f"concat_ws('\\n', {heading}, model_text)"
-        return described.selectExpr(*quoted(keys), "model_name", f"{text} AS model_text")
+        details = self.scheme.acting(self.header).describe(self.parts, self.header)
+        headed = self.groups.selectExpr(*quoted(keys), "model_name", f"{heading} AS _heading")
+        if details is None:
+            return headed.withColumnRenamed("_heading", "model_text")
+        if self.kind is Kind.ASSOCIATOR:
+            rules = lookup(details, headed, keys).drop("_heading")
+            return headed.withColumnRenamed("_heading", "model_text").unionByName(rules)
+        return side_by_side(headed, details, keys, "left").selectExpr(
+            *quoted(keys), "model_name", "concat_ws('\\n', _heading, model_text) AS model_text"
+        )
 
     def _is_per_group(self, part: object) -> bool:
         return isinstance(part, DataFrame) and set(self.header.keys) <= set(part.columns)
@@ -235,7 +238,7 @@ def fit_typed(scheme: Scheme, typed: DataFrame, header: Header, name: str = DEFA
     parts, groups = together(
         typed.sparkSession,
         [
-            lambda: _acting(scheme, header).fit(typed, header),
+            lambda: scheme.acting(header).fit(typed, header),
             lambda: _groups(_class_totals(typed, header), header, name),
         ],
     )
@@ -248,7 +251,7 @@ def fit_folds(scheme: Scheme, folded: DataFrame, header: Header, folds: int) ->
     parts, groups = together(
         folded.sparkSession,
         [
-            lambda: scheme.for_groups().fit_folds(folded, header, folds),
+            lambda: scheme.acting(header).fit_folds(folded, header, folds),
             lambda: _groups(for_other_folds(_class_totals(folded, header), folds), header, "fold"),
         ],
     )
@@ -282,7 +285,3 @@ def _groups(totals: DataFrame, header: Header, name: str) -> DataFrame:
     }
     table = totals.groupBy(*quoted(header.keys)).agg(*columns(merged))
     return materialize_per_group(table, header.keys)
-
-
-def _acting(scheme: Scheme, header: Header) -> Scheme:
-    return scheme.for_groups() if header.keys else scheme

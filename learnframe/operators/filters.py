@@ -22,7 +22,7 @@ from learnframe.operators.profiling import distinct_counts, distinct_counts_up_t
 from learnframe.operators.sampling import repeat_rows, resample_counts
 from learnframe.operators.text import DOCUMENT, learn_vocabulary, once_per_document, weigh_terms
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import materialize, materialize_per_group
+from learnframe.plans.lineage import materialize, materialize_per_group, only_row
 from learnframe.registry import Configurable, Registry
 
 Learned = dict[str, Any]
@@ -221,11 +221,11 @@ class ImputeMissing(Filter):
 @FILTERS.register
 @dataclass(frozen=True)
 class VectorizeText(Filter):
-    """Turn each free text field into a vector field of term weights."""
+    """Turn each free text field into a vector of the weights of all terms, or ``size``."""
 
     name = "vectorize_text"
     fields: Sequence[str] | None = None
-    size: int = 1000
+    size: int | None = None
     min_occurrences: int = 1
     frequency: str = "count"
     idf: bool = False
@@ -233,21 +233,23 @@ class VectorizeText(Filter):
     lower_case: bool = True
 
     def fit(self, rows: DataFrame, header: Header) -> Learned:
-        return {
-            field.name: learn_vocabulary(
+        learned = {}
+        for field in _chosen(header, self.fields, FieldType.STRING):
+            vocabulary = learn_vocabulary(
                 rows, field.name, self.size, self.min_occurrences, self.lower_case, header.keys
             )
-            for field in _chosen(header, self.fields, FieldType.STRING)
-        }
+            (size,) = only_row(vocabulary.selectExpr("coalesce(max(term_index), 0) + 1"))
+            learned[field.name] = {"vocabulary": vocabulary, "size": size}
+        return learned
 
     def apply(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
-        for name, vocabulary in learned.items():
-            rows = self._vectorize(rows, name, vocabulary, header.keys)
+        for name, terms in learned.items():
+            rows = self._vectorize(rows, name, terms["vocabulary"], header.keys)
         return rows
 
     def header_after(self, learned: Learned, header: Header) -> Header:
         return header.with_changed(
-            Field(name, FieldType.VECTOR, size=self.size) for name in learned
+            Field(name, FieldType.VECTOR, size=terms["size"]) for name, terms in learned.items()
         )
 
     def _vectorize(

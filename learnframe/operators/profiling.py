@@ -47,9 +47,14 @@ def value_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ())
 
 def discover_domains(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Number each field's values from 0 in code point order. There may be as many as rows."""
-    counts = materialize(value_counts(rows, names))
-    numbered = row_numbers(counts, ["field_name"], ["field_value"], "place")
-    return numbered.selectExpr("field_name", "field_value", "place - 1 AS value_index", "n")
+    numbered = number_values(value_counts(rows, names))
+    return numbered.select("field_name", "field_value", "value_index", "n")
+
+
+def number_values(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Append the ``value_index`` within its group and field to each row of :func:`value_counts`."""
+    numbered = row_numbers(materialize(values), [*by, "field_name"], ["field_value"], "_place")
+    return numbered.selectExpr(*quoted(values.columns), "_place - 1 AS value_index")
 
 
 def declare_domains(rows: DataFrame, header: Header, fields: Iterable[Field]) -> Header:

@@ -48,14 +48,17 @@ def reservoir_sample(
     counted = lookup(rows, materialize_per_group(counts, by), by, "inner")
     if size == 0:
         return counted
-    # Fewer than ``size`` draws fall below this share with a probability under 1e-21.
-    expected = size + 10 * math.sqrt(size) + 100
     candidates = with_sample_draw(counted, key, seed).where(
-        f"{unit_interval(DRAW)} * {quote(seen)} <= {literal(expected)}"
+        f"{unit_interval(DRAW)} * {quote(seen)} <= {literal(with_margin(size))}"
     )
     return lowest_draws(candidates, size, key, by).selectExpr(*wanted)
 
 
+def with_margin(count: float) -> float:
+    """So far above a count of draws that chance bridges the gap with odds below 1e-21."""
+    return count + 10 * math.sqrt(count) + 100
+
+
 def with_sample_draw(rows: DataFrame, key: str, seed: int) -> DataFrame:
     return rows.selectExpr("*", f"{draw([quote(key)], seed, 'sample')} AS {DRAW}")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from learnframe.functions.sql import aliased, literal, non_empty, quote, quoted
 from learnframe.model import CHOICE, MODEL_NAME, PRIOR, Model
 from learnframe.operators.evaluation import metric_rows
 from learnframe.operators.metrics import judge_classes, judge_numbers
+from learnframe.operators.moving_centres import assign_and_learn
 from learnframe.operators.validation import (
     require_distinct_labels,
     require_fields,
@@ -56,21 +60,25 @@ def score(
 
 def score_by_name(
     rows: DataFrame,
-    models: Model,
+    models: Model | Mapping[str, Model],
     name_field: str,
     default_name: str | None = None,
     probabilities: bool = False,
 ) -> DataFrame:
-    """Score each row with the member of a family that one of its fields names.
+    """Score each row with the model that one of its fields names.
 
+    ``models`` is a family, or separate models by name that may differ in all but their outcomes.
     An empty name asks for ``default_name``, and fails the job if there is none. Rows that name no
-    member keep a null ``model_used``, by which they can be set aside.
+    model keep a null ``model_used``, by which they can be set aside.
     """
     require_fields(rows, [nominal(name_field)])
-    _check_can_score(rows, models)
     refusal = f"raise_error({literal(f'{name_field} is empty and no default model is set')})"
     fallback = refusal if default_name is None else literal(default_name)
-    predicted = models.predict(rows, f"coalesce({non_empty(quote(name_field))}, {fallback})")
+    wanted = f"coalesce({non_empty(quote(name_field))}, {fallback})"
+    if not isinstance(models, Model):
+        return _score_separately(rows, models, wanted, probabilities)
+    _check_can_score(rows, models)
+    predicted = models.predict(rows, wanted)
     outputs = {MODEL_USED: MODEL_NAME} | prediction_columns(models, probabilities)
     return _appended(predicted, rows, outputs)
 
@@ -88,9 +96,12 @@ def score_and_learn(
 ) -> tuple[DataFrame, Model]:
     """Score rows in key order with a model that learns from each labelled one after scoring it.
 
-    Returns the scored rows and the model as it is at the end.
+    Returns the scored rows and the model as it is at the end. A clusterer learns from every row
+    that it can assign, and gives no probabilities; see ``operators.moving_centres``.
     """
     _check_can_score(rows, model)
+    if model.kind is Kind.CLUSTERER:
+        return assign_and_learn(rows, model, row_key)
     predicted = model.predict_in_turn(rows, row_key)
     scored = _appended(predicted, rows, prediction_columns(model, probabilities))
     return scored, model.resumed(rows, row_key)
@@ -140,6 +151,24 @@ def prediction_columns(model: Model, probabilities: bool) -> dict[str, str]:
     return outputs
 
 
+def _score_separately(
+    rows: DataFrame, models: Mapping[str, Model], wanted: str, probabilities: bool
+) -> DataFrame:
+    """Every model reads only its own rows, under its own header."""
+    if len({(*prediction_columns(m, probabilities), m.kind) for m in models.values()}) != 1:
+        raise ModelError("there must be models, and all must predict the same outcomes")
+    parts = []
+    for name, model in models.items():
+        _check_can_score(rows, model)
+        outputs = {MODEL_USED: f"if({MODEL_NAME} IS NULL, NULL, {literal(name)})"}
+        predicted = model.predict(rows.where(f"{wanted} = {literal(name)}"))
+        parts.append(_appended(predicted, rows, outputs | prediction_columns(model, probabilities)))
+    unknown = rows.where(f"NOT array_contains({literal(models.keys())}, {wanted})")
+    appended = [MODEL_USED, *prediction_columns(model, probabilities)]
+    scored = reduce(DataFrame.unionByName, parts)
+    return scored.unionByName(unknown.drop(*appended), allowMissingColumns=True)
+
+
 def _check_can_score(rows: DataFrame, model: Model) -> None:
     if model.kind is Kind.ASSOCIATOR:
         raise ModelError("an associator cannot score rows")

@@ -38,7 +38,6 @@ class TrainingSettings:
         min_rows: Groups with fewer training rows get no model.
         per_label: Add the rates of each label to the metrics.
         areas: Add the areas under each label's ROC and precision-recall curves.
-        discover_rows: Test-then-train takes undeclared domains from this many first rows.
         resume_from: The folder of a saved model from which training continues.
         model_folder: Where the models are saved, under names that end in ``model_name``.
     """
@@ -56,7 +55,6 @@ class TrainingSettings:
     seed: int = 1
     per_label: bool = False
     areas: bool = False
-    discover_rows: int = 100
     resume_from: str | None = None
     model_folder: str | None = None
     model_name: str = DEFAULT_NAME
@@ -97,7 +95,6 @@ class TrainingSettings:
             "batches cannot be evaluated on a separate test input": batched and tested,
             "there must be at least 2 folds": self.folds < 2,
             "train_percent must lie between 0 and 100": not 0 < self.train_percent < 100,
-            "discover_rows must be at least 1": self.discover_rows < 1,
             f"{self.scheme.name} cannot learn incrementally": in_turn and not incremental,
             "a resumed model cannot hold rows out": bool(self.resume_from) and self.holds_rows_out,
         }

@@ -13,10 +13,12 @@ from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnframe.errors import SettingsError
 from learnframe.functions.probability import draw
-from learnframe.functions.sql import literal, mapped, quote, quoted
+from learnframe.functions.sql import literal, mapped, over, quote, quoted
+from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import row_numbers
 from learnframe.plans.projections import with_count_at_most
@@ -46,7 +48,7 @@ def assign_split(
         return source.selectExpr(*quoted(rows.columns), part)
 
     if by:
-        ranked = _ranked(rows, by, [], drawn, key).where(f"_size >= {MIN_ROWS_TO_SPLIT}")
+        ranked = _ranked(rows, by, drawn, key).where(f"_size >= {MIN_ROWS_TO_SPLIT}")
         return materialize(marked(ranked, f"_place <= (_size * {train_percent}BD + 50) div 100"))
 
     def last_training_rank(sizes: dict) -> dict:
@@ -77,12 +79,11 @@ def assign_folds(
     if folds < 2:
         raise SettingsError("there must be at least 2 folds")
     drawn = draw([quote(key)], seed, "fold")
-    labels = [class_field] if class_field else []
+    label = f"coalesce(string({quote(class_field)}), '')" if class_field else "''"
     shown = [*quoted(rows.columns), f"int(_turn % {folds}) AS {quote(name)}"]
-    if not by and (cut := _cut_into_folds(rows, class_field, drawn, folds)):
+    if not by and (cut := _cut_into_folds(rows, label, drawn, folds)):
         return cut.selectExpr(*shown)
-    ranked = _ranked(rows, by, labels, drawn, key).where(f"_size >= {folds}")
-    return materialize(ranked.selectExpr("*", "_place - 1 AS _turn").selectExpr(*shown))
+    return materialize(_ranked_into_folds(rows, by, label, drawn, key, folds).selectExpr(*shown))
 
 
 def assign_batches(rows: DataFrame, key: str, size: int, name: str = "batch_no") -> DataFrame:
@@ -95,16 +96,32 @@ def assign_batches(rows: DataFrame, key: str, size: int, name: str = "batch_no")
     )
 
 
-def _ranked(
-    rows: DataFrame, by: Sequence[str], first: Sequence[str], drawn: str, key: str
-) -> DataFrame:
+def _ranked(rows: DataFrame, by: Sequence[str], drawn: str, key: str) -> DataFrame:
     with_draw = rows.selectExpr("*", f"{drawn} AS _draw")
-    return row_numbers(with_draw, by, [*first, "_draw", key], "_place", size="_size")
+    return row_numbers(with_draw, by, ["_draw", key], "_place", size="_size")
 
 
-def _cut_into_folds(
-    rows: DataFrame, class_field: str | None, drawn: str, folds: int
-) -> DataFrame | None:
+def _ranked_into_folds(
+    rows: DataFrame, by: Sequence[str], label: str, drawn: str, key: str, folds: int
+) -> DataFrame:
+    """The same blocks as :func:`_cut_into_folds`, for any number of groups and labels."""
+    pools = [*by, "_label"]
+    labelled = rows.selectExpr("*", f"{label} AS _label")
+    sizes = labelled.groupBy(*quoted(pools)).agg(F.expr("count(*) AS _rows"))
+    offsets = sizes.selectExpr(
+        *quoted(pools),
+        f"sum(_rows) {over(by, ['_label'])} - _rows AS _offset",
+        f"sum(_rows) {over(by)} AS _total",
+    )
+    enough = materialize(offsets.where(f"_total >= {folds}"))
+    small, large_ones = f"(_size div {folds})", f"(_size % {folds})"
+    block = f"""greatest((_place - 1) div ({small} + 1),
+        (_place - 1 - {large_ones}) div greatest({small}, 1))"""
+    ranked = _ranked(lookup(labelled, enough, pools, "inner"), pools, drawn, key)
+    return ranked.selectExpr("*", f"_offset + {block} AS _turn")
+
+
+def _cut_into_folds(rows: DataFrame, label: str, drawn: str, folds: int) -> DataFrame | None:
     """Cut each label into blocks, the larger ones first, that take their ``_turn`` at the folds.
 
     A label starts at the fold after the previous label's last large block, which evens them out.
@@ -116,7 +133,6 @@ def _cut_into_folds(
             for label, size in sizes.items()
         }
 
-    label = f"coalesce(string({quote(class_field)}), '')" if class_field else "''"
     found = draws_at_ranks(rows.selectExpr(f"{label} AS pool", f"{drawn} AS draw"), block_starts)
     if found is None or sum(found[0].values()) < folds:
         return None

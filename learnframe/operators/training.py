@@ -23,7 +23,6 @@ from learnframe.model import (
     unused_columns,
 )
 from learnframe.operators.evaluation import metric_rows
-from learnframe.operators.profiling import declare_domains
 from learnframe.operators.sampling import reservoir_sample
 from learnframe.operators.scoring import judge, prediction_columns
 from learnframe.operators.settings import Evaluation, TrainingSettings
@@ -36,7 +35,6 @@ from learnframe.operators.splitting import (
 from learnframe.operators.validation import check_test_input
 from learnframe.plans.joins import side_by_side
 from learnframe.plans.lineage import materialize, spread, together
-from learnframe.plans.ordering import first_rows
 from learnframe.schemes.base import FOLD, Scheme
 from learnframe.sources.files import Folder
 from learnframe.sources.model_store import load_model, save_model
@@ -50,14 +48,18 @@ BATCH = "batch_no"
 class TrainingResult:
     """The final ``model`` and what was measured on the way.
 
-    ``rows`` are the typed rows in their groups, before any was left out. ``predicted`` is the
-    output of ``Model.predict`` on the tested rows, or ``None`` without evaluation.
+    ``rows`` are the typed rows in their groups, before any was left out, and ``sample`` those of
+    them that were drawn, with or without a class. ``predicted`` is the output of ``Model.predict``
+    on the tested rows, or ``None`` without evaluation. Where rows were held out, ``trial_model`` is
+    the model, or the family of the folds, that never saw them.
     """
 
     settings: TrainingSettings
     model: Model
     rows: DataFrame
+    sample: DataFrame
     predicted: DataFrame | None
+    trial_model: Model | None
 
     def report(self) -> DataFrame:
         """A metric row per evaluated model or, without evaluation, the models as text."""
@@ -70,6 +72,10 @@ class TrainingResult:
             *quoted(measured.columns), "trained"
         )
 
+    def unevaluated(self) -> DataFrame:
+        """The keys and ``trained`` rows of the groups that are too small to hold rows out."""
+        return _too_small(self.model, self.settings)
+
     def predictions(self) -> DataFrame:
         """The key, group, class and predictions of each tested row, and its ``fold`` if any."""
         if self.predicted is None:
@@ -92,13 +98,10 @@ def train(
     saved = _model_to_resume(rows, settings)
     header = _checked_header(rows, saved.header if saved else header, settings, test)
     grouped, header = _grouped(rows, header, settings)
-    used = _used(grouped, header, settings)
-    if settings.evaluation is Evaluation.PREQUENTIAL and not saved:
-        earliest = first_rows(used, [], [ROW], settings.discover_rows)
-        header = declare_domains(earliest, header, header.predictors)
-        used = header.typed(used, [ROW])
+    sample = _sample(grouped, header, settings)
+    used = labelled(sample, header)
 
-    model, predicted = together(
+    model, (trial_model, predicted) = together(
         rows.sparkSession,
         [
             lambda: _final_model(used, header, settings, saved, unused_columns(rows, header)),
@@ -112,7 +115,7 @@ def train(
     elif settings.evaluation is Evaluation.PREQUENTIAL:
         start = replace(saved, groups=model.groups) if saved else model
         predicted = start.predict_in_turn(used, ROW, afresh=not saved, keep_predictors=False)
-    return TrainingResult(settings, model, grouped, predicted)
+    return TrainingResult(settings, model, grouped, sample, predicted, trial_model)
 
 
 def compare(
@@ -128,7 +131,8 @@ def compare(
         raise SettingsError("schemes are compared on all rows together, not per group")
     headers = [_checked_header(rows, header, job, None) for job in jobs]
     header = replace(header, target=headers[0].target)
-    folded = _folded(_used(_grouped(rows, header, jobs[0])[0], header, jobs[0]), header, jobs[0])
+    sample = _sample(_grouped(rows, header, jobs[0])[0], header, jobs[0])
+    folded = _folded(labelled(sample, header), header, jobs[0])
 
     def cross_validated(number: int) -> DataFrame:
         family = fit_folds(jobs[number].scheme, folded, headers[number], jobs[number].folds)
@@ -146,6 +150,16 @@ def compare(
     return ranked.drop("_job"), winner.model
 
 
+def report_rows_without_model(test: DataFrame, family: Model) -> None:
+    """Log how many test rows have no keys, and how many have keys that training never saw."""
+    keys = family.header.keys
+    sizes = family.header.typed(test).groupBy(*quoted(keys)).agg(F.expr("count(*) AS _rows"))
+    reason = F.expr(f"if({all_known(quoted(keys))}, 'an unseen', 'no')")
+    dropped = sizes.join(family.groups, list(keys), "left_anti").groupBy(reason).sum("_rows")
+    for why, count in dropped.collect():
+        log.warning("%d test rows are dropped for having %s %s", count, why, "/".join(keys))
+
+
 def _model_to_resume(rows: DataFrame, settings: TrainingSettings) -> Model | None:
     if not settings.resume_from:
         return None
@@ -191,13 +205,11 @@ def _grouped(
     return typed, header
 
 
-def _used(grouped: DataFrame, header: Header, settings: TrainingSettings) -> DataFrame:
+def _sample(grouped: DataFrame, header: Header, settings: TrainingSettings) -> DataFrame:
     rows = complete(grouped, header) if settings.complete_rows else grouped
-    if settings.sample_size:
-        rows = materialize(
-            reservoir_sample(rows, settings.sample_size, ROW, header.keys, settings.seed)
-        )
-    return labelled(rows, header)
+    if size := settings.sample_size:
+        return materialize(reservoir_sample(rows, size, ROW, header.keys, settings.seed))
+    return rows
 
 
 def _folded(used: DataFrame, header: Header, settings: TrainingSettings) -> DataFrame:
@@ -225,18 +237,20 @@ def _final_model(
 
 def _predict_held_out(
     used: DataFrame, header: Header, settings: TrainingSettings
-) -> DataFrame | None:
+) -> tuple[Model | None, DataFrame | None]:
     if settings.evaluation is Evaluation.CROSS_VALIDATION:
         folded = _folded(used, header, settings)
-        return fit_folds(settings.scheme, folded, header, settings.folds).predict(spread(folded))
+        family = fit_folds(settings.scheme, folded, header, settings.folds)
+        return family, family.predict(spread(folded))
     if settings.evaluation is Evaluation.SPLIT:
         parted = assign_split(
             used, ROW, settings.train_percent, header.keys, settings.seed, "_part"
         )
         learned = parted.where("_part = 'train'").drop("_part")
         held_out = parted.where("_part = 'test'").drop("_part")
-        return fit_typed(settings.scheme, learned, header).predict(held_out)
-    return None
+        model = fit_typed(settings.scheme, learned, header)
+        return model, model.predict(held_out)
+    return None, None
 
 
 def _metrics(predicted: DataFrame, model: Model, settings: TrainingSettings) -> DataFrame:
@@ -255,16 +269,16 @@ def _metrics(predicted: DataFrame, model: Model, settings: TrainingSettings) ->
     return described.where("total > 0") if settings.holds_rows_out else described
 
 
+def _too_small(model: Model, settings: TrainingSettings) -> DataFrame:
+    least = {Evaluation.SPLIT: MIN_ROWS_TO_SPLIT, Evaluation.CROSS_VALIDATION: settings.folds}
+    small = model.groups.where(f"trained < {least.get(settings.evaluation, 0)}")
+    return small.select(*quoted(model.header.keys), "trained")
+
+
 def _report_unevaluated(model: Model, settings: TrainingSettings, test: DataFrame | None) -> None:
     """Log the groups that are too small to hold rows out, and the test rows that have no model."""
-    keys = model.header.keys
     if settings.holds_rows_out:
-        least = MIN_ROWS_TO_SPLIT if settings.evaluation is Evaluation.SPLIT else settings.folds
-        if too_small := model.groups.where(f"trained < {least}").count():
-            log.warning("%d models have under %d rows and are not evaluated", too_small, least)
-    elif test is not None and keys:
-        sizes = model.header.typed(test).groupBy(*quoted(keys)).agg(F.expr("count(*) AS _rows"))
-        reason = F.expr(f"if({all_known(quoted(keys))}, 'an unseen', 'no')")
-        dropped = sizes.join(model.groups, list(keys), "left_anti").groupBy(reason).sum("_rows")
-        for why, count in dropped.collect():
-            log.warning("%d test rows are dropped for having %s %s", count, why, "/".join(keys))
+        if too_small := _too_small(model, settings).count():
+            log.warning("%d models have too few rows and are not evaluated", too_small)
+    elif test is not None and model.header.keys:
+        report_rows_without_model(test, model)

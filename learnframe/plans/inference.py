@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from learnframe.functions.sql import listed
-from learnframe.kernels.base import Learner, Parameters
+from learnframe.kernels.base import DENSE_CELLS, Features, Learner, Parameters
 from learnframe.kernels.batches import as_lists
 from learnframe.kernels.records import FEATURES
 from learnframe.plans.joins import fits_broadcast, lookup
 from learnframe.plans.lineage import materialize
-from learnframe.plans.shards import MAX_SHARD_CELLS, group_id
+from learnframe.plans.shards import group_id
 
 OUTPUTS = "_outputs"
+PIECE_ROWS = 100_000
 _OUTPUTS_TYPE = ArrayType(DoubleType())
 
 
@@ -41,13 +42,13 @@ def with_outputs(
     def outputs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parsed = lru_cache(maxsize=None)(json.loads)
         for groups, features in batches:
-            x = learner.layout.matrix(features)
             coded = groups.dictionary_encode()
             order = np.argsort(coded.indices.to_numpy(), kind="stable")
-            runs = np.split(order, np.bincount(coded.indices.to_numpy()).cumsum())
+            runs = pairwise([0, *np.bincount(coded.indices.to_numpy()).cumsum()])
+            features = features.take(order)
             results = [
-                _predicted(learner, parsed(stored.get(group, "null")), x[run])
-                for group, run in zip(coded.dictionary.to_pylist(), runs)
+                _predicted(learner, parsed(stored.get(group, "null")), features[start:end])
+                for group, (start, end) in zip(coded.dictionary.to_pylist(), runs)
             ]
             yield pa.concat_arrays(results).take(np.argsort(order))
 
@@ -59,8 +60,7 @@ def _by_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], learner: Le
     numbered = materialize(
         rows.withColumns({"_group": group_id(keys), "_serial": F.monotonically_increasing_id()})
     )
-    piece_rows = math.ceil(MAX_SHARD_CELLS / learner.layout.design_width)
-    sizes = numbered.groupBy("_group").agg(F.expr(f"ceil(count(*) / {piece_rows}) AS _pieces"))
+    sizes = numbered.groupBy("_group").agg(F.expr(f"ceil(count(*) / {PIECE_ROWS}) AS _pieces"))
     sizes = materialize(sizes)
     pieces = lookup(numbered, sizes, ["_group"]).selectExpr(
         f"struct({listed(rows.columns)}) AS _carried",
@@ -74,7 +74,7 @@ def _by_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], learner: Le
     )
 
     def apply(piece, model):
-        x = learner.layout.matrix(piece["_carried"].combine_chunks().field(FEATURES))
+        x = piece["_carried"].combine_chunks().field(FEATURES)
         parameters = json.loads(model["parameters"][0].as_py()) if len(model) else None
         return piece.select(["_carried"]).append_column(OUTPUTS, _predicted(learner, parameters, x))
 
@@ -83,7 +83,10 @@ def _by_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], learner: Le
     return paired.applyInArrow(apply, schema).selectExpr("_carried.*", OUTPUTS)
 
 
-def _predicted(learner: Learner, parameters: Parameters | None, x: np.ndarray) -> pa.Array:
-    if parameters is None:
+def _predicted(learner: Learner, parameters: Parameters | None, x: pa.StructArray) -> pa.Array:
+    if parameters is None or not len(x):
         return pa.nulls(len(x), pa.list_(pa.float64()))
-    return as_lists(learner.predict(parameters, x))
+    learner = learner.sized(parameters["sizes"])
+    at_once = 1 + DENSE_CELLS // learner.layout.width if learner.spells_out_vectors else len(x)
+    parts = (Features.of(x[start : start + at_once]) for start in range(0, len(x), at_once))
+    return as_lists(np.vstack([learner.predict(parameters, part) for part in parts]))

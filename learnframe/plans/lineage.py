@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from learnframe.errors import InputError, SettingsError
 from learnframe.functions.sql import as_json, constant
-from learnframe.sources.files import file_size
+from learnframe.sources.files import Folder, file_size
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -23,6 +24,8 @@ ROW_GROUP_BYTES = 128 << 20
 
 T = TypeVar("T")
 
+_short_lived: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -45,7 +48,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _short_lived.get()) is not None:
+        made.append(kept)
+    return kept
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """What :func:`materialize` writes within the block is removed when the block ends."""
+    made: list[DataFrame] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for kept in made:
+            written = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            parent, _, name = written.rpartition("/")
+            Folder(kept.sparkSession, parent).discard(name)
 
 
 def materialize_per_group(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,5 +118,6 @@ def spread(rows: DataFrame) -> DataFrame:
 def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

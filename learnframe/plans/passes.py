@@ -7,13 +7,12 @@ so that runs repeat.
 
 from __future__ import annotations
 
-import json
 import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import groupby
+from itertools import count, groupby
 from operator import attrgetter
 
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnframe.kernels import records
-from learnframe.kernels.base import Learner
+from learnframe.kernels.base import Learner, State
 from learnframe.plans.lineage import materialize
 
 # The most summaries that are added up in one place.
@@ -29,6 +28,8 @@ FAN_IN = 32
 FEW_GROUPS = 16
 # How often the cached shards are rewritten with what the learner keeps in them.
 PASSES_PER_ANNOTATION = 16
+# Rewritten shards can be computed again from their lineage, which is cut only this often.
+ANNOTATIONS_PER_CHECKPOINT = 4
 
 SHARD_COLUMNS = ("group", "bundle", "shard")
 _SUMMARY_COLUMNS = ("group", "bundle", "summary")
@@ -43,18 +44,27 @@ class Passes(ABC):
 
     def run(self, shards: DataFrame) -> DataFrame:
         """Each ``group`` with its final ``parameters``."""
-        shards = self._placed(shards).persist()
-        taken = 1
+        cached = [self._placed(shards).persist()]
         try:
-            while (trained := self._take_pass(shards)) is None:
-                if self.learner.annotates_shards and taken % PASSES_PER_ANNOTATION == 0:
-                    annotated = materialize(self._map(shards, records.annotate, SHARD_COLUMNS))
-                    shards.unpersist()
-                    shards = self._placed(annotated).persist()
-                taken += 1
+            for taken in count(1):
+                if (trained := self._take_pass(cached[-1])) is not None:
+                    return trained
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                if (annotated := self._annotated(cached[-1], taken)) is not None:
+                    cached.append(self._placed(annotated).persist())
         finally:
-            shards.unpersist()
-        return trained
+            for table in cached:
+                table.unpersist()
+
+    def _annotated(self, shards: DataFrame, taken: int) -> DataFrame | None:
+        """The shards with what the learner keeps in them, if that is due after so many passes."""
+        first = self.learner.annotates_after
+        if not first or taken < first or (taken - first) % PASSES_PER_ANNOTATION:
+            return None
+        annotated = self._map(shards, records.annotate, SHARD_COLUMNS)
+        number = 1 + (taken - first) // PASSES_PER_ANNOTATION
+        return annotated if number % ANNOTATIONS_PER_CHECKPOINT else materialize(annotated)
 
     @abstractmethod
     def _map(self, shards: DataFrame, work: Callable, names: Sequence[str]) -> DataFrame:
@@ -70,11 +80,11 @@ class Passes(ABC):
     def _summaries(self, shards: DataFrame, per_group: int) -> DataFrame:
         """This pass's summaries, added up until no group has more than ``per_group`` of them."""
         summaries = self._map(shards, records.summarize, _SUMMARY_COLUMNS)
-        left = self.most_bundles
+        left, add_up = self.most_bundles, partial(records.add_up, self.learner)
         while left > per_group:
             parents = summaries.withColumn("parent", F.expr(f"bundle div {FAN_IN}"))
             summaries = parents.groupBy("group", "parent").applyInArrow(
-                lambda parts: records.as_table(records.add_up(parts), _SUMMARY_COLUMNS),
+                lambda parts: records.as_table(add_up(parts), _SUMMARY_COLUMNS),
                 summaries.schema,
             )
             left = math.ceil(left / FAN_IN)
@@ -91,16 +101,22 @@ class FewGroups(Passes):
         }
 
     def _map(self, shards: DataFrame, work: Callable, names: Sequence[str]) -> DataFrame:
-        active = {group: state for group, state in self.states.items() if not state.parameters}
+        active = {
+            group: State(**vars(self.learner.for_shards(state)) | {"sizes": state.sizes})
+            for group, state in self.states.items()
+            if not state.parameters
+        }
         return _map_records(shards, partial(work, self.learner, active), names)
 
     def _take_pass(self, shards: DataFrame) -> DataFrame | None:
         summaries = sorted(self._summaries(shards, FAN_IN // len(self.states)).collect())
         for group, parts in groupby(summaries, attrgetter("group")):
-            self.learner.advance(self.states[group], sum(pickle.loads(p.summary) for p in parts))
+            state = self.states[group]
+            total = self.learner.added(pickle.loads(part.summary) for part in parts)
+            self.learner.sized(state.sizes).advance(state, total)
         if not all(state.parameters for state in self.states.values()):
             return None
-        parameters = [json.dumps(state.parameters) for state in self.states.values()]
+        parameters = list(map(records.stored_parameters, self.states.values()))
         table = pa.table({"group": list(self.states), "parameters": parameters})
         return shards.sparkSession.createDataFrame(table)
 

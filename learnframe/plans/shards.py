@@ -2,52 +2,35 @@
 
 The rows are shuffled once into pieces of bounded size. A group that is a single piece is trained
 on the spot. The pieces of larger groups become the shards that ``plans.passes`` iterates over.
-How rows are divided depends on the data alone, so results do not change with the cluster's size.
+How a group is divided depends on its own rows alone, so its model changes neither with the other
+groups nor with the number of tasks that the pieces are dealt to.
 
 Input rows have the keys, ``ROW``, ``FEATURES`` (a struct in the learner's layout) and ``CLASS``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from learnframe.fields import ROW
-from learnframe.functions.sql import EXACT_JSON, array, as_json, columns, listed, quoted
+from learnframe.functions.sql import EXACT_JSON, add, array, as_json, columns, listed, quoted
 from learnframe.kernels import records
-from learnframe.kernels.base import Learner
+from learnframe.kernels.base import DENSE_CELLS, OPEN, Learner
 from learnframe.kernels.records import CLASS, FEATURES
 from learnframe.plans import passes
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.plans.lineage import materialize, materialize_per_group, only_row
+from learnframe.plans.lineage import materialize, materialize_per_group, only_row, parallelism
 from learnframe.plans.moments import stable_mean, stable_sd
 
-MAX_SHARD_CELLS = 2_000_000
-MIN_SHARD_ROWS = 1024
-SHARDS_PER_TASK = 8
-MIN_TASKS = 8
-
-
-@dataclass(frozen=True)
-class _Sharding:
-    """The rows of a shard, the tasks, and how many neighbouring shards share a task as a bundle."""
-
-    shard_rows: int
-    tasks: int
-    per_bundle: int
-
-    @classmethod
-    def of(cls, rows: int, width: int) -> _Sharding:
-        fair_share = max(math.ceil(rows / MIN_TASKS), MIN_SHARD_ROWS)
-        shard_rows = min(fair_share, math.ceil(MAX_SHARD_CELLS / width))
-        shards = math.ceil(rows / shard_rows)
-        tasks = max(MIN_TASKS, shards // SHARDS_PER_TASK)
-        return cls(shard_rows, tasks, max(1, shards // tasks))
+SHARD_ROWS = 12_500
+# A group of more shards than this joins neighbouring ones into bundles, up to a task's share.
+BUNDLES_PER_GROUP = 256
+SHARDS_PER_TASK = 128
+# States with more terms than this in all stay in a table, however few they are.
+TERMS_ON_DRIVER = 500_000
 
 
 def group_id(keys: Sequence[str]) -> Column:
@@ -62,14 +45,14 @@ def train_on_shards(
 
     ``previous`` is an earlier result from which training continues.
     """
-    groups = _profiles(rows, keys, previous)
-    total, largest = (size or 0 for size in only_row(groups.selectExpr("sum(_rows)", "max(_rows)")))
-    sharding = _Sharding.of(total, learner.layout.design_width)
-    groups = groups.selectExpr("*", f"ceil(_rows / {sharding.shard_rows}) AS pieces")
-    results = _packed(rows, groups, keys, learner, sharding)
-    if largest > sharding.shard_rows:
+    groups = _profiles(rows, keys, learner, previous)
+    measures = ("sum(bundles)", "ceil(sum(shards))", "max(bundles)")
+    bundles, shards, most_bundles = (n or 0 for n in only_row(groups.selectExpr(*measures)))
+    tasks = task_count(bundles, shards, parallelism(rows))
+    results = _packed(rows, groups, keys, learner, tasks)
+    if most_bundles > 1:
         packed = materialize(results)
-        loop = _passes(groups, keys, learner, sharding, largest)
+        loop = _passes(groups, keys, learner, tasks, most_bundles)
         results = loop.run(packed.where("shard IS NOT NULL").select(*passes.SHARD_COLUMNS))
         if keys:
             results = results.unionByName(packed.where("shard IS NULL").select(results.columns))
@@ -79,50 +62,78 @@ def train_on_shards(
     return materialize_per_group(results.selectExpr(*quoted(keys), "parameters"), keys)
 
 
-def _profiles(rows: DataFrame, keys: Sequence[str], previous: DataFrame | None) -> DataFrame:
-    """Each group's size, and the ``profile`` from which its learner starts."""
-    scalars = [
-        f"{FEATURES}.{field.name}"
-        for field in rows.schema[FEATURES].dataType
-        if isinstance(field.dataType, DoubleType)
-    ]
+def task_count(bundles: int, shards: int, cores: int) -> int:
+    """A task for every core that a bundle can be found for, and more if they would grow long."""
+    return max(1, min(bundles, max(cores, shards // SHARDS_PER_TASK)))
+
+
+def with_pieces(groups: DataFrame, shard_rows: str) -> DataFrame:
+    """Append how each group of ``_rows`` is divided: ``pieces``, ``per_bundle`` and ``bundles``."""
+    return groups.selectExpr(
+        "*",
+        f"_rows / {shard_rows} AS shards",
+        "ceil(shards) AS pieces",
+        f"least(ceil(pieces / {BUNDLES_PER_GROUP}), {SHARDS_PER_TASK}) AS per_bundle",
+        "ceil(pieces / per_bundle) AS bundles",
+    )
+
+
+def _profiles(
+    rows: DataFrame, keys: Sequence[str], learner: Learner, previous: DataFrame | None
+) -> DataFrame:
+    """How each group is divided, and the ``profile`` from which its learner starts."""
+    codes = learner.layout.codes
+    fields = [f"{FEATURES}.{field.name}" for field in rows.schema[FEATURES].dataType]
+    scalars = fields[: len(codes)]
+    highest = [f"max({value})" if n == OPEN else str(n - 1) for value, n in zip(scalars, codes)]
+    highest += [f"max(array_max({vector}.key))" for vector in fields[len(codes) :]]
     scaling = f"""struct(
         {array(map(stable_mean, scalars))} AS means, {array(map(stable_sd, scalars))} AS sds,
         {stable_mean(CLASS)} AS class_mean, {stable_sd(CLASS)} AS class_sd,
         array(min({CLASS}), max({CLASS})) AS class_range)"""
-    groups = rows.groupBy(*quoted(keys)).agg(*columns({"_rows": "count(*)", "_scaling": scaling}))
-    profile = "_rows AS rows, _scaling AS scaling"
+    sizes = array(f"int(coalesce({place}, 0)) + 1" for place in highest)
+    measured = {"_rows": "count(*)", "_scaling": scaling, "_sizes": sizes}
+    groups = rows.groupBy(*quoted(keys)).agg(*columns(measured))
+    profile = "_rows AS rows, _scaling AS scaling, _sizes AS sizes"
     if previous is not None:
         groups = side_by_side(groups, previous, keys, "left")
         profile += ", parameters AS previous"
-    profiles = groups.where("_rows > 0").select(
-        *quoted(keys), "_rows", as_json(f"struct({profile})").alias("profile")
+    spelled = range(len(codes), len(fields)) if learner.spells_out_vectors else ()
+    width = add([str(len(fields)), *(f"_sizes[{k}]" for k in spelled)])
+    shard_rows = f"least({SHARD_ROWS}, ceil({DENSE_CELLS} / {width}))"
+    profiles = with_pieces(groups.where("_rows > 0"), shard_rows).select(
+        *quoted(keys),
+        *("shards", "pieces", "per_bundle", "bundles"),
+        F.expr("aggregate(_sizes, 0L, (_sum, _size) -> _sum + _size + 1) AS terms"),
+        as_json(f"struct({profile})").alias("profile"),
     )
     return materialize_per_group(profiles, keys)
 
 
 def _packed(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], learner: Learner, sharding: _Sharding
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], learner: Learner, tasks: int
 ) -> DataFrame:
     """A ``shard`` for each piece of a large group, and the ``parameters`` of each small one.
 
     The profile reaches a piece as one extra row, its heading, instead of riding on all its rows.
     """
-    large = groups.where("pieces > 1").selectExpr(*quoted(keys), "pieces AS _pieces")
+    large = groups.where("pieces > 1").selectExpr(
+        *quoted(keys), "pieces AS _pieces", "per_bundle AS _per_bundle"
+    )
     group = group_id(keys).alias("group")
-    tasks = sharding.tasks
     data = lookup(rows, large, keys).select(
         group,
         F.xxhash64(ROW).alias("shuffled"),
         F.expr(f"pmod(xxhash64({ROW}), coalesce(_pieces, 1)) AS piece"),
+        F.expr("coalesce(_per_bundle, 1) AS per_bundle"),
         FEATURES,
         CLASS,
     )
     each_piece = F.expr("explode(sequence(0L, pieces - 1)) AS piece")
-    headings = groups.select(group, each_piece, "pieces", "profile")
+    headings = groups.select(group, each_piece, "pieces", "per_bundle", "profile")
     placed = data.unionByName(headings, allowMissingColumns=True).selectExpr(
         "*",
-        f"piece div {sharding.per_bundle} AS bundle",
+        "piece div per_bundle AS bundle",
         f"int((pmod(xxhash64(group), {tasks}) + bundle) % {tasks}) AS task",
     )
     names = [*passes.SHARD_COLUMNS, "parameters"]
@@ -134,11 +145,11 @@ def _packed(
 
 
 def _passes(
-    groups: DataFrame, keys: Sequence[str], learner: Learner, sharding: _Sharding, largest: int
+    groups: DataFrame, keys: Sequence[str], learner: Learner, tasks: int, most_bundles: int
 ) -> passes.Passes:
-    bundles = F.expr(f"ceil(pieces / {sharding.per_bundle}) AS bundles")
-    large = groups.where("pieces > 1").select(group_id(keys).alias("group"), "profile", bundles)
-    most_bundles = math.ceil(largest / sharding.shard_rows / sharding.per_bundle)
-    if keys and large.count() > passes.FEW_GROUPS:
-        return passes.ManyGroups(learner, most_bundles, large, sharding.tasks)
-    return passes.FewGroups(learner, most_bundles, large)
+    split = groups.where("pieces > 1")
+    large = split.select(group_id(keys).alias("group"), "profile", "bundles")
+    are_few = f"count(*) <= {passes.FEW_GROUPS} AND sum(terms) <= {TERMS_ON_DRIVER}"
+    if only_row(split.selectExpr(are_few))[0]:
+        return passes.FewGroups(learner, most_bundles, large)
+    return passes.ManyGroups(learner, most_bundles, large, tasks)

@@ -4,7 +4,7 @@ from learnframe.schemes.base import SCHEMES, Incremental, Resumable, Scheme, reg
 from learnframe.schemes.clusterers import GaussianMixture, KMeans, StoredClusters
 from learnframe.schemes.descent import LinearDescent
 from learnframe.schemes.filtered import Filtered
-from learnframe.schemes.linear import LinearRegression
+from learnframe.schemes.linear import LinearRegression, RidgeRegression
 from learnframe.schemes.margins import LogisticRegression, SupportVectorMachine
 from learnframe.schemes.mllib import MLlibScheme
 from learnframe.schemes.multinomial import MultinomialBayes
@@ -39,6 +39,7 @@ __all__ = [
     "NaiveBayes",
     "Perceptron",
     "RandomForest",
+    "RidgeRegression",
     "Resumable",
     "Scheme",
     "SecondOrderBoosting",

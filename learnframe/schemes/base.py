@@ -82,8 +82,8 @@ class Scheme(Configurable, ABC):
             log.warning("%s cannot use the fields %s and ignores them", self.name, unusable)
         return header.without(unusable)
 
-    def for_groups(self) -> Scheme:
-        """The scheme that stands in for this one when the header has keys."""
+    def acting(self, header: Header) -> Scheme:
+        """The scheme that does this one's work under a header, as for one that has keys."""
         return self
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
@@ -106,7 +106,8 @@ class Incremental(Resumable):
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
         """Predict each row from ``parts`` and the rows of its group that have a lower ``ROW``.
 
-        ``DETAIL`` counts the rows learned up to then. The header's columns may be left out.
+        ``DETAIL`` has the rows ``learned`` up to then and, where there are undeclared domains, a
+        map of their ``domain_sizes`` at that time. The header's columns may be left out.
         """
 
 

@@ -1,9 +1,10 @@
-"""Clusterers. They are fitted by MLlib and kept as plain numbers, which score in SQL."""
+"""Clusterers. A single one is fitted by MLlib and kept as plain numbers, which score in SQL."""
 
 from __future__ import annotations
 
 import math
 from abc import abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 from learnframe.errors import ModelError
 from learnframe.fields import FieldType, Header, Kind
 from learnframe.functions.probability import with_softmax
-from learnframe.functions.sql import add, any_known, array, columns, literal, quote, quoted
+from learnframe.functions.sql import add, any_known, array, columns, literal, quoted
+from learnframe.kernels.base import Layout, Learner, Parameters
+from learnframe.kernels.centres import CentresLearner
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import materialize, together
+from learnframe.plans.lineage import materialize_per_group, together
+from learnframe.plans.moments import stable_sd
 from learnframe.schemes.base import PREDICTION, Parts, Scheme, register_scheme
 from learnframe.schemes.each_group import EachGroup
-from learnframe.schemes.features import standardized
+from learnframe.schemes.features import Wording, standardized
 from learnframe.schemes.mllib import VECTOR, training_vectors
+from learnframe.schemes.sharded import Printer, ShardedScheme
 
 # Added to the diagonal of a covariance, so that a flat component still has a density.
 _COVARIANCE_FLOOR = 1e-9
@@ -55,15 +60,11 @@ class Clusterer(Scheme):
         ).drop("_scores", "_best")
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
-        lines = [
-            f"cluster {number}: "
-            + ", ".join(f"{f.name}={value:.6g}" for f, value in zip(header.predictors, centre))
-            for number, centre in enumerate(parts["centres"])
-        ]
-        return SparkSession.active().range(1).select(F.lit("\n".join(lines)).alias("model_text"))
+        text = _centres_text([field.name for field in header.predictors], parts["centres"])
+        return SparkSession.active().range(1).select(F.lit(text).alias("model_text"))
 
-    def for_groups(self) -> Scheme:
-        return EachGroup(self)
+    def acting(self, header: Header) -> Scheme:
+        return EachGroup(self) if header.keys else self
 
     def _log_scores(self, parts: Parts, header: Header) -> list[str]:
         """Scores from each cluster's centre and spreads, skipping the fields that are missing."""
@@ -106,6 +107,12 @@ class KMeans(Clusterer):
     tolerance: float = 1e-3
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        self.require_at_least(1, "clusters", "starts", "max_passes")
+
+    def acting(self, header: Header) -> Scheme:
+        return _KMeansPerGroup(self) if header.keys else self
+
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         options = {"k": self.clusters, "maxIter": self.max_passes, "tol": self.tolerance}
         estimators = [
@@ -121,6 +128,24 @@ class KMeans(Clusterer):
         return _in_own_units(centres, scaling) | {"shares": [1 / len(centres)] * len(centres)}
 
 
+@dataclass(frozen=True)
+class _KMeansPerGroup(ShardedScheme):
+    """All groups in the same passes, however many they are."""
+
+    name = KMeans.name
+    converges = True
+    kmeans: KMeans
+
+    def learner(self, layout: Layout, labels: int) -> Learner:
+        return CentresLearner(layout, labels, **self.kmeans.options)
+
+    def outcome_count(self, header: Header) -> int:
+        return self.kmeans.clusters
+
+    def printer(self) -> Printer:
+        return _standard_centres_text
+
+
 @register_scheme
 @dataclass(frozen=True)
 class GaussianMixture(Clusterer):
@@ -167,20 +192,35 @@ class GaussianMixture(Clusterer):
         return scores
 
 
-def with_distance_to_mean(
-    rows: DataFrame, cluster: str, header: Header, scaling: dict
-) -> DataFrame:
-    """Append each complete row's standardised ``distance`` from the mean of its cluster's rows."""
-    values = [standardized(field, scaling) for field in header.predictors]
-    means = rows.groupBy(quote(cluster)).agg(
-        *columns({"_mean": array(f"avg({v})" for v in values)})
-    )
-    squares = add(f"pow({value} - _mean[{k}], 2)" for k, value in enumerate(values))
-    return lookup(rows, materialize(means), [cluster]).selectExpr(
-        *quoted(rows.columns), f"sqrt({squares}) AS distance"
+def with_distance_to_mean(rows: DataFrame, cluster: str, header: Header) -> DataFrame:
+    """Append each complete row's ``distance`` from the mean of its cluster's rows.
+
+    Each field counts in its sample deviations over the row's group.
+    """
+    keys, numbers = header.keys, [field.number for field in header.predictors]
+    joined = rows
+    sds = {"_sd": array(map(stable_sd, numbers))}
+    means = {"_mean": array(f"avg({value})" for value in numbers)}
+    for by, measures in [(keys, sds), ([*keys, cluster], means)]:
+        table = rows.groupBy(*quoted(by)).agg(*columns(measures))
+        joined = lookup(joined, materialize_per_group(table, by), by)
+    gaps = (f"try_divide({value} - _mean[{k}], _sd[{k}])" for k, value in enumerate(numbers))
+    squares = add(f"coalesce(pow({gap}, 2), 0D)" for gap in gaps)
+    return joined.selectExpr(*quoted(rows.columns), f"sqrt({squares}) AS distance")
+
+
+def _centres_text(names: Iterable[str], centres: Iterable) -> str:
+    return "\n".join(
+        f"cluster {number}: " + ", ".join(f"{name}={at:.6g}" for name, at in zip(names, centre))
+        for number, centre in enumerate(centres)
     )
 
 
+def _standard_centres_text(wording: Wording, parameters: Parameters) -> str:
+    means, sds = (parameters["scaling"][name] for name in ("means", "sds"))
+    return _centres_text(wording.values, np.array(parameters["centres"]) * sds + means)
+
+
 def _in_own_units(standard_centres: list, scaling: dict[str, list[float]]) -> Parts:
     means, sds = np.array(list(scaling.values())).T
     return {

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from learnframe.errors import ModelError
 from learnframe.fields import Header
 from learnframe.functions.arrays import dot, indexes, matrix_times_vector
 from learnframe.functions.sql import aliased, let, literal, quoted
@@ -19,8 +20,8 @@ from learnframe.plans.lineage import materialize_per_group
 from learnframe.plans.moments import scatter_matrices
 from learnframe.plans.projections import with_costly_columns
 from learnframe.schemes.base import Parts, Resumable, register_scheme
-from learnframe.schemes.features import with_coded_values
-from learnframe.schemes.linear import MAX_CODED_VALUES, LinearModel, term_moments, terms_of
+from learnframe.schemes.domains import Domains
+from learnframe.schemes.linear import LinearModel, term_moments, terms_of
 
 
 @register_scheme
@@ -40,15 +41,17 @@ class LinearDescent(LinearModel, Resumable):
         self.require_at_least(1, "iterations")
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        return self._descend(rows, with_coded_values(rows, header, MAX_CODED_VALUES), None)
+        return self.resume({}, rows, header)
 
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        return self._descend(rows, Header.from_dict(parts["coded"]), parts["fits"])
-
-    def _descend(self, rows: DataFrame, coded: Header, saved: DataFrame | None) -> Parts:
-        keys = coded.keys
-        terms = len(terms_of(coded))
-        matrices = scatter_matrices(term_moments(rows, coded), keys, terms + 1)
+        keys, saved = header.keys, parts.get("fits")
+        domains = Domains(header, parts.get("domains")).extended(rows)
+        sizes = domains.largest()
+        if sizes != parts.get("sizes", sizes):
+            raise ModelError(f"{self.name} cannot add terms for new values; declare the domains")
+        terms = len(terms_of(header, sizes))
+        moments = term_moments(domains.with_codes(rows), header, sizes)
+        matrices = scatter_matrices(moments, keys, terms + 1)
         groups = _with_moments(_with_start(matrices, saved, keys, terms), terms)
 
         last = f"coalesce(try_element_at(_so_far, -1).weights, array_repeat(0D, {terms + 1}))"
@@ -64,7 +67,7 @@ class LinearDescent(LinearModel, Resumable):
         fits = with_costly_columns(groups, {"history": history}).selectExpr(
             *quoted(keys), "factors", "history", *aliased(in_own_units)
         )
-        return {"coded": coded.to_dict(), "fits": materialize_per_group(fits, keys)}
+        return {"domains": domains.table, "sizes": sizes, "fits": materialize_per_group(fits, keys)}
 
     def _iteration(self, weights: str) -> str:
         """With the class as a last term of weight -1, moments × weights holds the gradient, and

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -11,38 +11,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from learnframe.fields import Field, FieldType, Header, nominal
-from learnframe.functions.sql import array, let, literal
-from learnframe.kernels.base import Layout
-from learnframe.operators.profiling import value_counts
+from learnframe.fields import Field, FieldType, Header
+from learnframe.functions.sql import add, array, let, literal
+from learnframe.kernels.base import OPEN, Layout
 from learnframe.plans.lineage import only_row
 from learnframe.plans.moments import stable_mean, stable_sd
-from learnframe.plans.ordering import first_rows
 from learnframe.plans.projections import with_costly_columns
 from learnframe.schemes.base import SCALAR_FIELDS
+from learnframe.schemes.domains import code_of
 
-log = logging.getLogger(__name__)
-
-MAX_CODED_VALUES = 255
 MAX_DENSE_WIDTH = 64
 
 
-def with_coded_values(rows: DataFrame, header: Header, most: int = MAX_CODED_VALUES) -> Header:
-    """Declare the commonest values of those nominal predictors that declare no domain.
+@dataclass(frozen=True)
+class Wording:
+    """What the text of a model calls things: each scalar field's values, each vector's size."""
 
-    A model has parameters for each declared value; rarer values share those of a missing one.
-    """
-    found = {f.name: [] for f in header.of_type(FieldType.NOMINAL) if f.domain is None}
-    if not found:
-        return header
-    counts = value_counts(rows, list(found)).selectExpr("*", "-n AS rarity")
-    commonest = first_rows(counts, ["field_name"], ["rarity", "field_value"], most + 1, "place")
-    for row in commonest.collect():
-        if row.place <= most:
-            found[row.field_name].append(row.field_value)
-        else:
-            log.warning("only the %d commonest values of %s are told apart", most, row.field_name)
-    return header.with_changed(nominal(name, sorted(values)) for name, values in found.items())
+    values: Mapping[str, Sequence[str]]
+    vectors: Mapping[str, int]
+    labels: Sequence[str]
+    target: str | None
+
+    def filled(self, domains: Mapping[str, Sequence[str]], sizes: Sequence[int]) -> Wording:
+        """The wording of one model, with its own open domains and the sizes of its layout."""
+        vectors = dict(zip(self.vectors, sizes[len(self.values) :]))
+        return Wording({**self.values, **domains}, vectors, self.labels, self.target)
+
+    def columns(self, spell_out_values: bool) -> list[str]:
+        """Names for the columns of the feature matrix, or of the design with one per value."""
+        names = []
+        for name, values in self.values.items():
+            names += [f"{name}={value}" for value in values if spell_out_values] or [name]
+        for name, size in self.vectors.items():
+            names += [f"{name}[{place}]" for place in range(size)]
+        return names
+
+
+def wording_of(header: Header) -> Wording:
+    return Wording(
+        {field.name: field.values for field in header.of_type(*SCALAR_FIELDS)},
+        {field.name: field.size for field in header.of_type(FieldType.VECTOR)},
+        header.labels,
+        header.target and header.target.name,
+    )
 
 
 def class_number(header: Header) -> str:
@@ -53,55 +64,50 @@ def class_number(header: Header) -> str:
     return f"double({target.place_in(target.values)})" if target.is_nominal else target.number
 
 
-def is_value(field: Field, value: str) -> str:
-    return f"if({field.column} = {literal(value)}, 1D, 0D)"
+def has_code(field: Field, code: int) -> str:
+    """1 if a nominal field has the value at this place of its domain, else 0."""
+    if field.domain is None:
+        return f"if({code_of(field)} = {code}, 1D, 0D)"
+    return f"if({field.column} = {literal(field.values[code])}, 1D, 0D)"
 
 
 def layout_of(header: Header) -> Layout:
-    """The feature matrix of a header whose nominal predictors all have a domain."""
-    codes = [max(len(f.values), 1) if f.is_nominal else 0 for f in header.of_type(*SCALAR_FIELDS)]
+    """The feature matrix of a header, with ``OPEN`` for the domains that it does not declare."""
+    codes = [
+        (OPEN if field.domain is None else len(field.values) or 1) if field.is_nominal else 0
+        for field in header.of_type(*SCALAR_FIELDS)
+    ]
     return Layout(tuple(codes), tuple(field.size for field in header.of_type(FieldType.VECTOR)))
 
 
 def feature_struct(header: Header) -> str:
-    """The predictors in the order of :func:`layout_of`; a nominal value is given by its place."""
+    """The predictors in the order of :func:`layout_of`; a nominal value is given by its code."""
     values = [
-        f"double({field.place_in(field.values) if field.is_nominal else field.number})"
+        f"double({code_of(field) if field.is_nominal else field.number})"
         for field in header.of_type(*SCALAR_FIELDS)
     ]
     values += [_entries(field) for field in header.of_type(FieldType.VECTOR)]
     return f"struct({', '.join(f'{value} AS f{k}' for k, value in enumerate(values))})"
 
 
-def weighted_terms(header: Header, weights: str, scaling: str) -> list[str]:
+def weighted_terms(header: Header, weights: str, scaling: str, sizes: str) -> list[str]:
     """Each predictor's part of a linear score over ``Layout.design``, with weights from place 1."""
     terms = []
-    start = 1
-    for k, field in enumerate(header.of_type(*SCALAR_FIELDS)):
+    start = ["1"]
+    for k, field in enumerate([*header.of_type(*SCALAR_FIELDS), *header.of_type(FieldType.VECTOR)]):
         if field.is_nominal:
-            terms.append(f"get({weights}, {start} + {field.place_in(field.values)})")
-        else:
+            terms.append(f"get({weights}, {add(start)} + {code_of(field)})")
+        elif field.is_number:
             standard = f"try_divide({field.number} - {scaling}.means[{k}], {scaling}.sds[{k}])"
-            terms.append(f"{weights}[{start}] * {standard}")
-        start += len(field.values) or 1
-    for field in header.of_type(FieldType.VECTOR):
-        product = f"_entry.value * {weights}[{start} + _entry.key]"
-        terms.append(f"aggregate({_entries(field)}, 0D, (_sum, _entry) -> _sum + {product})")
-        start += field.size
+            terms.append(f"{weights}[{add(start)}] * {standard}")
+        else:
+            weight = f"if(_entry.key < {sizes}[{k}], {weights}[{add(start)} + _entry.key], 0D)"
+            step = f"(_sum, _entry) -> _sum + _entry.value * {weight}"
+            terms.append(f"aggregate({_entries(field)}, 0D, {step})")
+        start.append("1" if field.is_number else f"{sizes}[{k}]")
     return [f"coalesce({term}, 0D)" for term in terms]
 
 
-def column_names(header: Header, spell_out_values: bool) -> list[str]:
-    """Names for the columns of the feature matrix, or of the design with a column per value."""
-    names = []
-    for field in header.of_type(*SCALAR_FIELDS):
-        spelled = [f"{field.name}={value}" for value in field.values if spell_out_values]
-        names += spelled or [field.name]
-    for field in header.of_type(FieldType.VECTOR):
-        names += [f"{field.name}[{place}]" for place in range(field.size)]
-    return names
-
-
 def learn_scaling(rows: DataFrame, fields: Sequence[Field]) -> tuple[int, dict[str, list[float]]]:
     """The row count, and each field's mean and sample deviation (0 where there is none)."""
     pairs = [array([stable_mean(field.number), stable_sd(field.number)]) for field in fields]
@@ -116,25 +122,32 @@ def standardized(field: Field, scaling: dict[str, list[float]]) -> str:
 
 
 def with_feature_vector(
-    rows: DataFrame, name: str, header: Header, scaling: dict[str, list[float]]
+    rows: DataFrame,
+    name: str,
+    header: Header,
+    scaling: dict[str, list[float]],
+    open_sizes: Mapping[str, int],
 ) -> DataFrame:
     """Append the design of ``Layout.design`` as an MLlib vector, sparse unless it is narrow."""
+    width = 0
     dense = []
     scalars = []
     for field in header.of_type(*SCALAR_FIELDS):
+        size = open_sizes.get(field.name, len(field.values))
         if field.is_nominal:
-            scalars.append(f"struct({len(dense)} + {field.place_in(field.values)}, 1D)")
-            dense += [is_value(field, value) for value in field.values] or ["0D"]
+            scalars.append(f"struct({width} + {code_of(field)}, 1D)")
+            dense += [has_code(field, code) for code in range(min(size, MAX_DENSE_WIDTH))] or ["0D"]
         else:
             value = f"coalesce({standardized(field, scaling)}, 0D)"
-            scalars.append(f"struct({len(dense)}, {value})")
+            scalars.append(f"struct({width}, {value})")
             dense.append(value)
+        width += size or 1
     vectors = header.of_type(FieldType.VECTOR)
-    if not vectors and len(dense) <= MAX_DENSE_WIDTH:
+    if not vectors and width <= MAX_DENSE_WIDTH:
         return rows.withColumn(name, array_to_vector(F.expr(array(dense))))
     entries = f"cast({array(scalars)} AS array<struct<key: int, value: double>>)"
     placed = with_costly_columns(rows, {"_scalars": entries})
-    return placed.withColumn(name, _sparse_vector("_scalars", len(dense), vectors)).drop("_scalars")
+    return placed.withColumn(name, _sparse_vector("_scalars", width, vectors)).drop("_scalars")
 
 
 def _sparse_vector(scalars: str, size: int, vectors: Sequence[Field]) -> Column:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from learnframe.errors import SettingsError
-from learnframe.fields import FieldType, Header, Kind
+from learnframe.fields import Field, FieldType, Header, Kind
 from learnframe.operators.filters import FILTERS, Filter
 from learnframe.plans.lineage import materialize
 from learnframe.schemes.base import SCHEMES, Parts, Scheme, register_scheme
 
+# Where the filters leave no predictor, the scheme gets this constant and so learns the class alone.
+_NO_PREDICTOR = Field("_constant")
+
 
 @register_scheme
 @dataclass(frozen=True)
@@ -46,27 +49,32 @@ class Filtered(Scheme):
     def tie_tolerance(self) -> float:
         return self.scheme.tie_tolerance
 
-    def for_groups(self) -> Scheme:
-        return replace(self, scheme=self.scheme.for_groups())
-
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         learned = []
         for step in self.filters:
             learned.append(step.fit(rows, header))
-            rows = step.apply_to_training(learned[-1], rows, header)
+            # What follows reads these rows several times, and must not repeat this filter's joins.
+            rows = materialize(step.apply_to_training(learned[-1], rows, header))
             header = step.header_after(learned[-1], header)
+        if not header.predictors:
+            header = Header([_NO_PREDICTOR], header.target, header.keys)
         header = self.scheme.usable(header)
-        return {
-            "filters": learned,
-            "header": header.to_dict(),
-            "model": self.scheme.fit(materialize(rows), header),
-        }
+        model = self.scheme.acting(header).fit(_completed(rows, header), header)
+        return {"filters": learned, "header": header.to_dict(), "model": model}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         for step, learned in zip(self.filters, parts["filters"]):
             rows = step.apply(learned, rows, header)
             header = step.header_after(learned, header)
-        return self.scheme.predict(parts["model"], rows, Header.from_dict(parts["header"]))
+        header = Header.from_dict(parts["header"])
+        return self.scheme.acting(header).predict(parts["model"], _completed(rows, header), header)
 
     def describe(self, parts: Parts, header: Header) -> DataFrame | None:
-        return self.scheme.describe(parts["model"], Header.from_dict(parts["header"]))
+        header = Header.from_dict(parts["header"])
+        return self.scheme.acting(header).describe(parts["model"], header)
+
+
+def _completed(rows: DataFrame, header: Header) -> DataFrame:
+    if _NO_PREDICTOR not in header.predictors:
+        return rows
+    return rows.selectExpr("*", f"0D AS {_NO_PREDICTOR.column}")

@@ -1,14 +1,21 @@
-"""Linear regression from the moments of the rows: one pass, for any number of groups."""
+"""Linear regression, for any number of groups.
+
+The terms that a header declares are fitted in one pass, from their moments. Open domains may have
+as many values as rows, so their terms stay sparse and are fitted in passes over shards.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from learnframe.errors import SettingsError
-from learnframe.fields import Header
-from learnframe.functions.sql import add, aliased, literal, quoted, texts
+from learnframe.fields import Field, Header
+from learnframe.functions.sql import add, aliased, array, literal, quoted
+from learnframe.kernels.base import Layout, Learner
+from learnframe.kernels.squares import LeastSquaresLearner
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize_per_group
 from learnframe.plans.moments import least_squares, pair_moments, pool_pairs
@@ -20,14 +27,19 @@ from learnframe.schemes.base import (
     for_other_folds,
     register_scheme,
 )
-from learnframe.schemes.features import is_value, with_coded_values
+from learnframe.schemes.domains import VALUES, Domains, open_fields
+from learnframe.schemes.features import has_code
+from learnframe.schemes.margins import WeightedTerms
 
-# The cost of a group's solution grows with the cube of the number of terms.
-MAX_CODED_VALUES = 32
+# Moments grow with the square of the number of terms, and their solution with the cube.
+MAX_MOMENT_TERMS = 256
 
 
 class LinearModel(Scheme):
-    """A table ``fits`` with each group's ``intercept``, ``weights`` and the terms' ``means``."""
+    """A table ``fits`` with each group's ``intercept``, ``weights`` and the terms' ``means``.
+
+    With open domains there are also their table ``domains`` and their largest ``sizes``.
+    """
 
     kinds = REGRESSOR
 
@@ -37,20 +49,20 @@ class LinearModel(Scheme):
         )
         products = (
             f"_fit.weights[{k}] * coalesce({term}, _fit.means[{k}], 0D)"
-            for k, term in enumerate(terms_of(Header.from_dict(parts["coded"])).values())
+            for k, term in enumerate(terms_of(header, parts.get("sizes")))
         )
-        return lookup(rows, fits, header.keys).selectExpr(
+        coded = Domains(header, parts.get("domains")).with_codes(rows)
+        return lookup(coded, fits, header.keys).selectExpr(
             *quoted(rows.columns), f"_fit.intercept + {add(products)} AS {PREDICTION}"
         )
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
-        names = texts(terms_of(Header.from_dict(parts["coded"])))
+        names = term_names(header, parts.get("sizes"))
         lines = f"""array_prepend(
-            zip_with(weights, {names}, (_w, _name) -> format_string('  %+.6g * %s', _w, _name)),
+            zip_with(weights, {names}, (_w, _name) -> format_string('  %+.6g * ', _w) || _name),
             format_string('%s = %.6g', {literal(header.target.name)}, intercept))"""
-        return parts["fits"].selectExpr(
-            *quoted(header.keys), f"array_join({lines}, '\\n') AS model_text"
-        )
+        fits = Domains(header, parts.get("domains")).with_values(parts["fits"])
+        return fits.selectExpr(*quoted(header.keys), f"array_join({lines}, '\\n') AS model_text")
 
 
 @register_scheme
@@ -72,17 +84,22 @@ class LinearRegression(LinearModel):
         if self.degenerate not in ("drop", "mean"):
             raise SettingsError("degenerate must be 'drop' or 'mean'")
 
+    def acting(self, header: Header) -> Scheme:
+        if not open_fields(header):
+            return self
+        if self.degenerate == "mean":
+            raise SettingsError("degenerate='mean' needs the domains of all nominal predictors")
+        return _OpenLinearRegression(self.ridge, self.min_rows)
+
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        coded = with_coded_values(rows, header, MAX_CODED_VALUES)
-        return self._solve(term_moments(rows, coded), coded)
+        return self._solve(term_moments(rows, header), header)
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        coded = with_coded_values(rows, header, MAX_CODED_VALUES)
-        shared = for_other_folds(term_moments(rows, coded), folds, header.keys)
-        return self._solve(pool_pairs(shared, header.keys), coded)
+        shared = for_other_folds(term_moments(rows, header), folds, header.keys)
+        return self._solve(pool_pairs(shared, header.keys), header)
 
-    def _solve(self, cells: DataFrame, coded: Header) -> Parts:
-        count = len(terms_of(coded))
+    def _solve(self, cells: DataFrame, header: Header) -> Parts:
+        count = len(terms_of(header))
         usable = f"n >= {self.min_rows} AND rank >= {count if self.degenerate == 'mean' else 0}"
         fit = {
             "intercept": f"if({usable}, intercepts[0], means[{count}])",
@@ -91,21 +108,70 @@ class LinearRegression(LinearModel):
             "collinear": "rank < varying",
             "fit_rmse": f"sqrt(try_divide(if({usable}, residuals[0], total_squares[0]), n))",
         }
-        solved = least_squares(cells, coded.keys, count, ridge=self.ridge)
-        fits = solved.selectExpr(*quoted(coded.keys), "n", *aliased(fit))
-        return {"coded": coded.to_dict(), "fits": materialize_per_group(fits, coded.keys)}
+        solved = least_squares(cells, header.keys, count, ridge=self.ridge)
+        fits = solved.selectExpr(*quoted(header.keys), "n", *aliased(fit))
+        return {"fits": materialize_per_group(fits, header.keys)}
+
+
+@dataclass(frozen=True)
+class _OpenLinearRegression(WeightedTerms):
+    name = LinearRegression.name
+    kinds = REGRESSOR
+    ridge: float
+    min_rows: int
+
+    def learner(self, layout: Layout, labels: int) -> Learner:
+        return LeastSquaresLearner(layout, labels, baseline=True, **self.options)
+
+
+@register_scheme
+@dataclass(frozen=True)
+class RidgeRegression(WeightedTerms):
+    """Minimises the squared errors plus ``penalty`` times the squared weights, in their own units.
+
+    Every nominal value and vector entry has a weight, however many there are. A missing number
+    takes its mean, and a missing or unseen value adds nothing.
+    """
+
+    name = "ridge_regression"
+    kinds = REGRESSOR
+    penalty: float = 1.0
+
+    def __post_init__(self) -> None:
+        self.require_at_least(0, "penalty")
+
+    def learner(self, layout: Layout, labels: int) -> Learner:
+        return LeastSquaresLearner(layout, labels, self.penalty)
+
+
+def terms_of(header: Header, open_sizes: Mapping[str, int] | None = None) -> list[str]:
+    """Each number, and a 0/1 term for every nominal value but the first."""
+    terms = _terms(header, open_sizes or {})
+    return [has_code(field, code) if code else field.number for field, code in terms]
+
+
+def term_names(header: Header, open_sizes: Mapping[str, int] | None = None) -> str:
+    """An array that names the :func:`terms_of`, with null for a value that a group lacks."""
+    names = []
+    for field, code in _terms(header, open_sizes or {}):
+        name = literal(field.name)
+        value = literal(field.values[code]) if field.values else f"get({VALUES}[{name}], {code})"
+        names.append(f"{name} || '=' || {value}" if code else name)
+    return f"cast({array(names)} AS array<string>)"
 
 
-def terms_of(header: Header) -> dict[str, str]:
-    """The terms by name: each number, and a 0/1 term for every nominal value but the first."""
-    terms = {}
-    for field in header.predictors:
-        if field.is_nominal:
-            terms |= {f"{field.name}={value}": is_value(field, value) for value in field.values[1:]}
-        else:
-            terms[field.name] = field.number
-    return terms
+def term_moments(
+    rows: DataFrame, header: Header, open_sizes: Mapping[str, int] | None = None
+) -> DataFrame:
+    return pair_moments(rows, header.keys, [*terms_of(header, open_sizes), header.target.number])
 
 
-def term_moments(rows: DataFrame, header: Header) -> DataFrame:
-    return pair_moments(rows, header.keys, [*terms_of(header).values(), header.target.number])
+def _terms(header: Header, open_sizes: Mapping[str, int]) -> Iterator[tuple[Field, int]]:
+    """Each term's field and code, which is 0 for a number."""
+    codes = [
+        range(1, open_sizes.get(field.name, len(field.values))) if field.is_nominal else [0]
+        for field in header.predictors
+    ]
+    if sum(map(len, codes)) > MAX_MOMENT_TERMS:
+        raise SettingsError(f"over {MAX_MOMENT_TERMS} terms need the scheme ridge_regression")
+    return ((field, code) for field, own in zip(header.predictors, codes) for code in own)

@@ -5,14 +5,9 @@ All minimise the mean loss plus ``ridge`` times the sum of the squared weights.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-from pyspark.ml import Estimator, classification
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from learnframe.fields import Header
 from learnframe.functions.arrays import dot
@@ -20,83 +15,45 @@ from learnframe.functions.sql import add, array, columns, quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.margins import LogisticLearner, SupportVectorLearner
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.schemes.base import CLASSIFIER, Parts, Scheme, register_scheme
-from learnframe.schemes.features import (
-    class_number,
-    column_names,
-    layout_of,
-    weighted_terms,
-    with_coded_values,
-)
-from learnframe.schemes.mllib import MLlibScheme
-from learnframe.schemes.sharded import ShardedScheme
+from learnframe.schemes.base import CLASSIFIER, Parts, register_scheme
+from learnframe.schemes.domains import Domains
+from learnframe.schemes.features import Wording, class_number, weighted_terms
+from learnframe.schemes.sharded import Printer, ShardedScheme
 
-MAX_NEWTON_WEIGHTS = 128
+_STORED_WEIGHTS = """weights array<array<double>>, sizes array<int>, scaling struct<
+    means: array<double>, sds: array<double>, class_mean: double, class_sd: double>"""
 
-_STORED_WEIGHTS = """weights array<array<double>>, scaling struct<means: array<double>,
-    sds: array<double>, class_mean: double, class_sd: double>"""
 
+class WeightedTerms(ShardedScheme):
+    """A linear model with a weight for every number, nominal value and vector entry."""
 
-@dataclass(frozen=True)
-class _LogisticOptions(Scheme):
-    name = "logistic_regression"
-    kinds = CLASSIFIER
-    ridge: float = 1e-4
-    tolerance: float = 1e-8
-    max_passes: int = 100
+    converges = True
+
+    def printer(self) -> Printer:
+        return _weights_text
 
 
 @register_scheme
 @dataclass(frozen=True)
-class LogisticRegression(_LogisticOptions, MLlibScheme):
+class LogisticRegression(WeightedTerms):
     """A softmax over one linear score per label.
 
-    Newton steps reach the optimum in a handful of passes, but their cost grows with the square of
-    the number of weights. A single model with many weights is left to MLlib.
+    It has converged when the objective is within the share ``tolerance`` of its lowest value.
     """
 
-    def fit(self, rows: DataFrame, header: Header) -> Parts:
-        coded = with_coded_values(rows, header)
-        is_small = layout_of(coded).design_width * len(coded.labels) <= MAX_NEWTON_WEIGHTS
-        return self.for_groups().fit(rows, coded) if is_small else super().fit(rows, coded)
-
-    def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        fitted_by = super() if "pipeline" in parts else self.for_groups()
-        return fitted_by.predict(parts, rows, header)
-
-    def estimator(self, header: Header) -> Estimator:
-        return classification.LogisticRegression(
-            family="multinomial",
-            regParam=2 * self.ridge,
-            standardization=False,
-            tol=self.tolerance,
-            maxIter=self.max_passes,
-        )
-
-    def for_groups(self) -> Scheme:
-        return _NewtonLogistic(**self.options)
-
-    def describe(self, parts: Parts, header: Header) -> DataFrame:
-        if "pipeline" not in parts:
-            return self.for_groups().describe(parts, header)
-        (model,) = parts["pipeline"].stages
-        weights = np.column_stack([model.interceptVector, model.coefficientMatrix.toArray()])
-        text = _weights_printer(Header.from_dict(parts["coded"]))({"weights": weights})
-        return SparkSession.active().range(1).select(F.lit(text).alias("model_text"))
-
+    name = "logistic_regression"
+    kinds = CLASSIFIER
+    ridge: float = 1e-4
+    tolerance: float = 1e-8
+    max_passes: int = 1000
 
-@dataclass(frozen=True)
-class _NewtonLogistic(_LogisticOptions, ShardedScheme):
     def learner(self, layout: Layout, labels: int) -> Learner:
         return LogisticLearner(layout, labels, **self.options)
 
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        return _weights_printer(coded)
-
 
 @register_scheme
 @dataclass(frozen=True)
-class SupportVectorMachine(ShardedScheme):
+class SupportVectorMachine(WeightedTerms):
     """Hinge loss of each label against the rest; the label with the highest margin gets the vote.
 
     For a numeric class, the loss is the error beyond ``epsilon`` standard deviations.
@@ -106,33 +63,31 @@ class SupportVectorMachine(ShardedScheme):
     ridge: float = 0.005
     epsilon: float = 0.1
     tolerance: float = 1e-3
-    max_passes: int = 100
+    max_passes: int = 1000
 
     def learner(self, layout: Layout, labels: int) -> Learner:
         return SupportVectorLearner(layout, labels, **self.options)
 
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        return _weights_printer(coded)
-
     def objectives(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         """Each ``output``, its ``weights`` (intercept first) and ``objective`` on typed rows."""
-        coded = Header.from_dict(parts["coded"])
         keys = header.keys
         models = parts["models"].selectExpr(
             *quoted(keys), f"from_json(parameters, '{_STORED_WEIGHTS}') AS _fit"
         )
-        truth = class_number(coded)
+        truth = class_number(header)
         losses = []
-        for output in range(len(coded.labels) or 1):
+        for output in range(len(header.labels) or 1):
             weights = f"_fit.weights[{output}]"
-            margin = add([f"{weights}[0]", *weighted_terms(coded, weights, "_fit.scaling")])
-            if coded.has_nominal_class:
+            terms = weighted_terms(header, weights, "_fit.scaling", "_fit.sizes")
+            margin = add([f"{weights}[0]", *terms])
+            if header.has_nominal_class:
                 excess = f"1 - if({truth} = {output}, 1, -1) * {margin}"
             else:
                 standard = f"try_divide({truth} - _fit.scaling.class_mean, _fit.scaling.class_sd)"
                 excess = f"abs(coalesce({standard}, 0D) - {margin}) - {self.epsilon}D"
             losses.append(f"avg(greatest({excess}, 0D))")
-        labelled = lookup(rows.where(f"{header.target.column} IS NOT NULL"), models, keys)
+        coded = Domains(header, parts["domains"]).with_codes(rows)
+        labelled = lookup(coded.where(f"{header.target.column} IS NOT NULL"), models, keys)
         means = labelled.groupBy(*quoted(keys)).agg(
             *columns({"n": "count(*)", "_losses": array(losses)})
         )
@@ -150,12 +105,9 @@ class SupportVectorMachine(ShardedScheme):
         )
 
 
-def _weights_printer(coded: Header) -> Callable[[Parameters], str]:
-    return partial(_weights_text, coded.labels or [coded.target.name], column_names(coded, True))
-
-
-def _weights_text(outputs: Sequence[str], terms: Sequence[str], parameters: Parameters) -> str:
+def _weights_text(wording: Wording, parameters: Parameters) -> str:
     lines = ["weights in standardised units"]
+    outputs, terms = wording.labels or [wording.target], wording.columns(True)
     for output, (intercept, *weights) in zip(outputs, parameters["weights"]):
         lines.append(f"{output}: {intercept:.6g}")
         lines += [f"  {weight:+.6g} * {term}" for weight, term in zip(weights, terms) if weight]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.ml import Estimator, PipelineModel
@@ -15,19 +15,15 @@ from learnframe.errors import InputError
 from learnframe.fields import ROW, FieldType, Header
 from learnframe.functions.sql import array, quoted
 from learnframe.plans.lineage import cached, spread
-from learnframe.plans.shards import MIN_TASKS
 from learnframe.schemes.base import PREDICTION, SCALAR_FIELDS, Parts, Scheme
+from learnframe.schemes.domains import Domains
 from learnframe.schemes.each_group import EachGroup
-from learnframe.schemes.features import (
-    class_number,
-    learn_scaling,
-    with_coded_values,
-    with_feature_vector,
-)
+from learnframe.schemes.features import class_number, learn_scaling, with_feature_vector
 
 VECTOR = "_vector"
 LABEL = "_label"
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
+MIN_TASKS = 8
 _COLUMNS = {
     "featuresCol": VECTOR,
     "labelCol": LABEL,
@@ -50,18 +46,19 @@ class MLlibScheme(Scheme):
         """A new estimator with this scheme's options. Its column names are set here."""
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        coded = with_coded_values(rows, header)
+        domains = Domains(header).extended(rows)
+        sizes = domains.largest()
         estimator = self.estimator(header)
         for option, column in _COLUMNS.items():
             if estimator.hasParam(option):
                 estimator.set(estimator.getParam(option), column)
-        with training_vectors(rows, coded) as (vectors, scaling):
+        with training_vectors(domains.with_codes(rows), header, sizes) as (vectors, scaling):
             pipeline = PipelineModel([estimator.fit(vectors)])
-        return {"coded": coded.to_dict(), "scaling": scaling, "pipeline": pipeline}
+        return {"domains": domains.table, "sizes": sizes, "scaling": scaling, "pipeline": pipeline}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        coded = Header.from_dict(parts["coded"])
-        featured = with_feature_vector(spread(rows), VECTOR, coded, parts["scaling"])
+        coded = Domains(header, parts["domains"]).with_codes(spread(rows))
+        featured = with_feature_vector(coded, VECTOR, header, parts["scaling"], parts["sizes"])
         scored = parts["pipeline"].transform(featured)
         if not header.has_nominal_class:
             prediction = F.col("_choice")
@@ -71,24 +68,26 @@ class MLlibScheme(Scheme):
             prediction = F.expr(array(f"double(_choice = {k})" for k in range(len(header.labels))))
         return scored.select(*quoted(rows.columns), prediction.alias(PREDICTION))
 
-    def for_groups(self) -> Scheme:
-        return EachGroup(self)
+    def acting(self, header: Header) -> Scheme:
+        return EachGroup(self) if header.keys else self
 
 
 @contextmanager
-def training_vectors(rows: DataFrame, coded: Header) -> Iterator[tuple[DataFrame, dict]]:
+def training_vectors(
+    rows: DataFrame, header: Header, open_sizes: Mapping[str, int] | None = None
+) -> Iterator[tuple[DataFrame, dict]]:
     """Cached ``VECTOR`` and ``LABEL`` columns, and the scaling that they were made with.
 
     MLlib seeds its draws per partition, so the rows are placed and ordered by their identity.
     Results then depend on neither the files, the cluster nor the tasks that had to be run again.
     """
-    count, scaling = learn_scaling(rows, [field for field in coded.predictors if field.is_number])
+    count, scaling = learn_scaling(rows, [field for field in header.predictors if field.is_number])
     if not count:
         raise InputError("there are no rows to learn from")
-    labels = {"ml_attr": {"type": "nominal", "num_vals": len(coded.labels)}} if coded.labels else {}
+    labels = {"ml_attr": {"type": "nominal", "num_vals": len(header.labels)}}
     tasks = max(MIN_TASKS, count // ROWS_PER_TASK)
     placed = rows.repartition(tasks, ROW).sortWithinPartitions(ROW)
-    label = F.expr(class_number(coded)).alias(LABEL, metadata=labels)
-    vectors = with_feature_vector(placed, VECTOR, coded, scaling).select(VECTOR, label)
-    with cached(vectors) as kept:
+    label = F.expr(class_number(header)).alias(LABEL, metadata=labels if header.labels else {})
+    vectors = with_feature_vector(placed, VECTOR, header, scaling, open_sizes or {})
+    with cached(vectors.select(VECTOR, label)) as kept:
         yield kept, scaling

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from learnframe.errors import ModelError
-from learnframe.fields import ROW, FieldType, Header
+from learnframe.fields import ROW, Header, nominal
 from learnframe.functions.probability import with_softmax
 from learnframe.functions.sql import add, aliased, columns, listed, literal, over, quoted, texts
 from learnframe.kernels.in_turn import posteriors_in_turn
@@ -32,7 +31,9 @@ from learnframe.schemes.base import (
     register_scheme,
 )
 from learnframe.schemes.bayes_statistics import ENTRY, Cells, statistics_of, with_open_domain
+from learnframe.schemes.domains import open_fields
 from learnframe.schemes.features import class_number, feature_struct, layout_of
+from learnframe.schemes.growing_domains import DOMAIN_SIZES, EVIDENCE, with_evidence_so_far
 
 
 @register_scheme
@@ -79,9 +80,21 @@ class NaiveBayes(Incremental):
         return scored.selectExpr(*quoted(rows.columns), PREDICTION)
 
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
+        """An undeclared domain grows with its group: it holds the values of the earlier rows."""
+        growing = open_fields(header)
+        if not growing:
+            return self._in_turn(parts, rows, header)
+        weighed = with_evidence_so_far(rows, header, parts and parts["statistics"])
+        emptied = weighed.withColumns({field.name: F.expr("string(NULL)") for field in growing})
+        others = header.with_changed(nominal(field.name, ()) for field in growing)
+        scores = [f"ln(_others[{k}]) + {EVIDENCE}[{k}]" for k in range(len(header.labels))]
+        partial = self._in_turn(parts, materialize(emptied), others)
+        scored = with_softmax(partial.withColumnRenamed(PREDICTION, "_others"), scores, PREDICTION)
+        detail = F.col(DETAIL).withField("domain_sizes", F.col(DOMAIN_SIZES))
+        return scored.withColumn(DETAIL, detail).drop("_others", EVIDENCE, DOMAIN_SIZES)
+
+    def _in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
         """All slices run at once, each starting from the statistics of what came before it."""
-        if any(field.domain is None for field in header.of_type(FieldType.NOMINAL)):
-            raise ModelError("learning row by row needs the domains of all nominal predictors")
         cells = Cells(header, self._sd)
         slices = Slices.of(rows, header.keys, [ROW])
         base = parts and cells.gather(parts["statistics"], header.keys)
@@ -110,7 +123,9 @@ class NaiveBayes(Incremental):
             runs.repartitionById(slices.tasks, TASK)
             .sortWithinPartitions(*by, ROW)
             .mapInArrow(lambda batches: posteriors_in_turn(batches, *options), schema.toNullable())
-            .selectExpr("_carried.*", f"_posterior AS {PREDICTION}", f"_learned AS {DETAIL}")
+            .selectExpr(
+                "_carried.*", f"_posterior AS {PREDICTION}", f"struct(_learned learned) AS {DETAIL}"
+            )
         )
 
     def summary(self, parts: Parts, header: Header) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from learnframe.fields import Header
 from learnframe.kernels.base import Layout, Parameters
 from learnframe.kernels.network import NetworkLearner
 from learnframe.schemes.base import register_scheme
-from learnframe.schemes.features import layout_of
-from learnframe.schemes.sharded import ResumableShardedScheme
+from learnframe.schemes.features import Wording
+from learnframe.schemes.sharded import Printer, ResumableShardedScheme
 
 
 @register_scheme
@@ -32,9 +32,8 @@ class Perceptron(ResumableShardedScheme):
     def learner(self, layout: Layout, labels: int) -> NetworkLearner:
         return NetworkLearner(layout, labels, **self.options)
 
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        shape = " x ".join(map(str, self.learner(layout_of(coded), len(coded.labels)).sizes))
-        return lambda parameters: f"layers {shape}, trained for {parameters['passes']} passes"
+    def printer(self) -> Printer:
+        return partial(_network_text, self.hidden)
 
 
 @register_scheme
@@ -45,3 +44,8 @@ class DeepNetwork(Perceptron):
     name = "deep_network"
     hidden: Sequence[int] = (32, 32, 16)
     rate: float = 0.005
+
+
+def _network_text(hidden: Sequence[int], wording: Wording, parameters: Parameters) -> str:
+    shape = " x ".join(map(str, [len(wording.columns(True)), *hidden, len(wording.labels) or 1]))
+    return f"layers {shape}, trained for {parameters['passes']} passes"

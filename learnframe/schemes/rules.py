@@ -22,7 +22,6 @@ from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import cached, collect_at_most, materialize, only_row, parallelism
 from learnframe.schemes.base import Parts, Scheme, register_scheme
 
-RULES_IN_TEXT = 20
 # A wider table has too many subsets per row to count them all, and is left to FP-growth.
 MAX_FIELDS_TO_COUNT = 6
 # Items of a table start with their field's number, so that they sort in field order.
@@ -45,18 +44,16 @@ class _Associator(Scheme):
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         raise ModelError("association rules cannot score rows")
 
-    def for_groups(self) -> Scheme:
-        raise SettingsError("association rules are learned from all rows together")
+    def acting(self, header: Header) -> Scheme:
+        if header.keys:
+            raise SettingsError("association rules are learned from all rows together")
+        return self
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
+        """A row per rule, since there may be more than one text can hold."""
         line = """format_string('%s ==> %s (support %d, confidence %.3f, lift %.3f)',
             premise, consequence, support, confidence, lift)"""
-        best = parts["rules"].orderBy(F.desc("lift"), "premise", "consequence").limit(RULES_IN_TEXT)
-        lines = f"sort_array(collect_list(struct(-lift, {line} AS line))).line"
-        heading = literal("Rules with the highest lift")
-        return best.selectExpr(
-            f"array_join(array_prepend({lines}, {heading}), '\\n') AS model_text"
-        )
+        return parts["rules"].selectExpr(f"{line} AS model_text")
 
     def _min_count(self, baskets: int) -> int:
         return max(math.ceil(Fraction(str(self.min_support)) * baskets), 1)

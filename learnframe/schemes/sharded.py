@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import logging
 from abc import abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,73 +30,98 @@ from learnframe.schemes.base import (
     Resumable,
     Scheme,
 )
-from learnframe.schemes.features import class_number, feature_struct, layout_of, with_coded_values
+from learnframe.schemes.domains import VALUES, Domains, open_fields
+from learnframe.schemes.features import Wording, class_number, feature_struct, layout_of, wording_of
+
+log = logging.getLogger(__name__)
+
+Printer = Callable[[Wording, Parameters], str]
 
 
 class ShardedScheme(Scheme):
-    """Its table ``models`` has the keys of each group and its ``parameters`` as JSON."""
+    """Its table ``models`` has the keys of each group and its ``parameters`` as JSON.
+
+    A scheme that ``converges`` reports the models that ran out of passes before they did.
+    """
 
     field_types = SCALAR_FIELDS | {FieldType.VECTOR}
+    converges: ClassVar[bool] = False
 
     @abstractmethod
     def learner(self, layout: Layout, labels: int) -> Learner:
         """The kernel with this scheme's options."""
 
     @abstractmethod
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
+    def printer(self) -> Printer:
         """A function that renders one model's parameters as text."""
 
+    def outcome_count(self, header: Header) -> int:
+        """How many probabilities the kernel predicts, or 0 for a number."""
+        return len(header.labels)
+
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        parts = {"coded": with_coded_values(rows, header).to_dict()}
-        return parts | {"models": self._train(rows, parts)}
+        return self._trained(rows, header, {})
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        """The folds of a group share its shards and are stored together, so no row is copied."""
-        parts = {"coded": with_coded_values(rows, header).to_dict(), "folds": folds}
-        return parts | {"models": self._train(rows, parts)}
+        """The folds of a group share its shards, unless each has to find its own domains."""
+        if open_fields(header):
+            return super().fit_folds(rows, header, folds)
+        return self._trained(rows, header, {"folds": folds})
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
-        coded, learner = self._kernel(parts)
-        featured = rows.selectExpr("*", f"{feature_struct(coded)} AS {FEATURES}")
-        labels = len(header.labels)
-        prediction = f"slice({OUTPUTS}, 1, {labels})" if labels else f"{OUTPUTS}[0]"
-        applied = with_outputs(featured, parts["models"], coded.keys, learner)
+        seen, learner = self._kernel(parts, header)
+        coded = Domains(header, parts["domains"]).with_codes(rows)
+        featured = coded.selectExpr(*quoted(rows.columns), f"{feature_struct(seen)} AS {FEATURES}")
+        outcomes = self.outcome_count(header)
+        prediction = f"slice({OUTPUTS}, 1, {outcomes})" if outcomes else f"{OUTPUTS}[0]"
+        applied = with_outputs(featured, parts["models"], seen.keys, learner)
         return applied.selectExpr(
             *quoted(rows.columns),
             f"{prediction} AS {PREDICTION}",
-            f"int(get({OUTPUTS}, {labels or 1})) AS {DETAIL}",
+            f"int(get({OUTPUTS}, {outcomes or 1})) AS {DETAIL}",
         )
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
-        render = self.printer(Header.from_dict(parts["coded"]))
-        text = F.pandas_udf(lambda stored: stored.map(json.loads).map(render), "string")
-        return parts["models"].select(*quoted(header.keys), text("parameters").alias("model_text"))
+        render, wording = self.printer(), wording_of(header)
+
+        @F.pandas_udf("string")
+        def text(models: pd.Series, domains: pd.Series) -> pd.Series:
+            both = zip(models.map(json.loads), domains.fillna("{}").map(json.loads))
+            return pd.Series([render(wording.filled(own, m["sizes"]), m) for m, own in both])
+
+        models = Domains(header, parts["domains"]).with_values(parts["models"])
+        described = text("parameters", F.to_json(VALUES)).alias("model_text")
+        return models.select(*quoted(header.keys), described)
 
-    def _kernel(self, parts: Parts) -> tuple[Header, Learner]:
+    def _kernel(self, parts: Parts, header: Header) -> tuple[Header, Learner]:
         """The header whose fields the kernel sees, and the kernel."""
-        coded = Header.from_dict(parts["coded"])
-        learner = self.learner(layout_of(coded), len(coded.labels))
+        learner = self.learner(layout_of(header), len(header.labels))
         if "folds" not in parts:
-            return coded, learner
-        keys = [key for key in coded.keys if key != FOLD]
-        with_fold = Header([Field(FOLD), *coded.predictors], coded.target, keys)
+            return header, learner
+        keys = [key for key in header.keys if key != FOLD]
+        with_fold = Header([Field(FOLD), *header.predictors], header.target, keys)
         return with_fold, FoldsLearner.around(learner, parts["folds"])
 
-    def _train(self, rows: DataFrame, parts: Parts) -> DataFrame:
-        coded, learner = self._kernel(parts)
-        prepared = rows.selectExpr(
-            *quoted(coded.keys),
+    def _trained(self, rows: DataFrame, header: Header, parts: Parts) -> Parts:
+        seen, learner = self._kernel(parts, header)
+        domains = Domains(header, parts.get("domains")).extended(rows)
+        prepared = domains.with_codes(rows).selectExpr(
+            *quoted(seen.keys),
             ROW,
-            f"{feature_struct(coded)} AS {FEATURES}",
-            f"{class_number(coded)} AS {CLASS}",
+            f"{feature_struct(seen)} AS {FEATURES}",
+            f"{class_number(seen)} AS {CLASS}",
         )
-        return train_on_shards(prepared, coded.keys, learner, parts.get("models"))
+        models = train_on_shards(prepared, seen.keys, learner, parts.get("models"))
+        if self.converges:
+            if short := models.where(models.parameters.contains('"converged": false')).count():
+                log.warning("%d %s models have not converged", short, self.name)
+        return parts | {"domains": domains.table, "models": models}
 
 
 class ResumableShardedScheme(ShardedScheme, Resumable):
     """Its kernel starts from each group's ``previous`` parameters, if there are any."""
 
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        trained = self._train(rows, parts)
-        models = upsert(parts["models"], trained, header.keys)
-        return parts | {"models": materialize_per_group(models, header.keys)}
+        trained = self._trained(rows, header, parts)
+        models = upsert(parts["models"], trained["models"], header.keys)
+        return trained | {"models": materialize_per_group(models, header.keys)}

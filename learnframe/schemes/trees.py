@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-
-from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
 
 from learnframe.errors import SettingsError
-from learnframe.fields import Header
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.trees import BoostingLearner, ForestLearner, Tree, TreeLearner
-from learnframe.schemes.base import SCALAR_FIELDS, Scheme, register_scheme
-from learnframe.schemes.features import column_names
-from learnframe.schemes.mllib import MLlibScheme
-from learnframe.schemes.sharded import ResumableShardedScheme, ShardedScheme
+from learnframe.schemes.base import register_scheme
+from learnframe.schemes.features import Wording
+from learnframe.schemes.sharded import Printer, ResumableShardedScheme, ShardedScheme
 
 
 @register_scheme
@@ -37,14 +30,15 @@ class DecisionTree(ShardedScheme):
     def learner(self, layout: Layout, labels: int) -> Learner:
         return TreeLearner(layout, labels, self.max_depth, self.bins, self.min_leaf_rows)
 
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        domains = [field.values for field in coded.of_type(*SCALAR_FIELDS)]
-        lines = partial(_tree_lines, column_names(coded, False), domains, coded.labels)
-        return lambda parameters: "\n".join(lines(parameters["trees"][0]))
+    def printer(self) -> Printer:
+        return _tree_text
 
 
+@register_scheme
 @dataclass(frozen=True)
-class _ForestOptions(Scheme):
+class RandomForest(ShardedScheme):
+    """Trees on resamples of the rows, choosing each split among ``field_share`` of the fields."""
+
     name = "random_forest"
     trees: int = 20
     max_depth: int = 8
@@ -58,35 +52,12 @@ class _ForestOptions(Scheme):
         if not 0 < self.field_share <= 1:
             raise SettingsError("field_share must be above 0 and at most 1")
 
-
-@register_scheme
-@dataclass(frozen=True)
-class RandomForest(_ForestOptions, MLlibScheme):
-    """Trees on resamples of the rows, choosing each split among ``field_share`` of the fields."""
-
-    def estimator(self, header: Header) -> Estimator:
-        forest = RandomForestClassifier if header.has_nominal_class else RandomForestRegressor
-        return forest(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(float(self.field_share)),
-            seed=self.seed,
-        )
-
-    def for_groups(self) -> Scheme:
-        return _GroupedForest(**self.options)
-
-
-@dataclass(frozen=True)
-class _GroupedForest(_ForestOptions, ShardedScheme):
     def learner(self, layout: Layout, labels: int) -> Learner:
         growth = (self.max_depth, self.bins, self.min_leaf_rows)
         return ForestLearner(layout, labels, *growth, self.trees, self.field_share, self.seed)
 
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        return partial(_ensemble_text, column_names(coded, False))
+    def printer(self) -> Printer:
+        return _ensemble_text
 
 
 @register_scheme
@@ -110,8 +81,8 @@ class GradientBoostedTrees(ResumableShardedScheme):
     def learner(self, layout: Layout, labels: int) -> Learner:
         return BoostingLearner(layout, labels, **self.options, penalty=0.0, second_order=False)
 
-    def printer(self, coded: Header) -> Callable[[Parameters], str]:
-        return partial(_ensemble_text, column_names(coded, False))
+    def printer(self) -> Printer:
+        return _ensemble_text
 
 
 @register_scheme
@@ -126,6 +97,11 @@ class SecondOrderBoosting(GradientBoostedTrees):
         return BoostingLearner(layout, labels, **self.options, second_order=True)
 
 
+def _tree_text(wording: Wording, parameters: Parameters) -> str:
+    names, domains = wording.columns(False), list(wording.values.values())
+    return "\n".join(_tree_lines(names, domains, wording.labels, parameters["trees"][0]))
+
+
 def _tree_lines(
     names: Sequence[str],
     domains: Sequence[Sequence[str]],
@@ -150,8 +126,8 @@ def _tree_lines(
     yield from _tree_lines(names, domains, labels, tree, node["left"] + 1, indent + "  ")
 
 
-def _ensemble_text(names: Sequence[str], parameters: Parameters) -> str:
-    trees = parameters["trees"]
+def _ensemble_text(wording: Wording, parameters: Parameters) -> str:
+    names, trees = wording.columns(False), parameters["trees"]
     tested = Counter(names[node["field"]] for tree in trees for node in tree if "field" in node)
     splits = [f"{count} splits on {name}" for name, count in tested.most_common()]
     return "\n".join([f"{len(trees)} trees", *splits])

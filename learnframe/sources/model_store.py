@@ -46,6 +46,13 @@ def load_model(spark: SparkSession, folder: str, name: str | None = None) -> Mod
     return model if name is None else model.only(name)
 
 
+def load_models(spark: SparkSession, folder: str) -> dict[str, Model]:
+    """The models that were saved separately in the subfolders of a folder, by their names."""
+    parent = Folder(spark, folder)
+    names = [name for name in parent.names("") if parent.has(f"{name}/versions")]
+    return {name: load_model(spark, f"{parent.path}/{name}") for name in names}
+
+
 def update_saved_model(
     rows: DataFrame, folder: str, update_name: str, row_key: str | None = None
 ) -> Model:

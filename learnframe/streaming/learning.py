@@ -62,13 +62,10 @@ def prequential_stream(
         start = replace(before, groups=after.groups) if before else after
         predicted = start.predict_in_turn(batch, ROW, afresh=not before, keep_predictors=False)
         judged = judge(predicted, after).selectExpr(
-            "*", f"{DETAIL} div {block_size} + 1 AS block_no"
+            "*", f"{DETAIL}.learned div {block_size} + 1 AS block_no"
         )
-        blocks = measure(judged, counts, block_keys)
-        if "blocks" in state:
-            sums = {name: f"sum({name})" for name in _COUNTS}
-            blocks = measure(blocks.unionByName(state["blocks"]), sums, block_keys)
-        return {"model": model_content(after), "blocks": blocks}
+        home.append_once(measure(judged, counts, block_keys), f"batch-{state['batch_id']}")
+        return {"model": model_content(after)}
 
     return home.fold(labelled(training_rows(stream, header, row_key), header), merge)
 
@@ -76,9 +73,10 @@ def prequential_stream(
 def learning_curve(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The blocks of :func:`prequential_stream`, each with the percent correct up to its end."""
     so_far = {f"_{name}": name for name in _COUNTS}
-    state = home.state(spark)
-    keys = _model_in(state).header.keys
-    return running_sums(state["blocks"], keys, ["block_no"], so_far).selectExpr(
+    keys = _model_in(home.state(spark)).header.keys
+    sums = {name: f"sum({name})" for name in _COUNTS}
+    blocks = measure(home.appended(spark), sums, [*keys, "block_no"])
+    return running_sums(blocks, keys, ["block_no"], so_far).selectExpr(
         *quoted(keys), "block_no", *_COUNTS, "100D * _correct / _total AS percent_so_far"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +11,15 @@ from learnframe.errors import SettingsError
 from learnframe.fields import Header
 from learnframe.operators.encoding import Encoder
 from learnframe.operators.profiling import declare_domains
-from learnframe.operators.sampling import DRAW, lowest_draws, reservoir_sample, with_sample_draw
+from learnframe.operators.sampling import DRAW, lowest_draws, with_margin, with_sample_draw
 from learnframe.operators.validation import require_columns
+from learnframe.plans.joins import lookup
 from learnframe.plans.ordering import first_rows
+from learnframe.streaming.keyed import keep_first_rows, kept_rows
 from learnframe.streaming.state import State, StreamHome
 
+SAMPLE_ROWS_PER_KEY = 2000
+
 
 def encode_stream(
     stream: DataFrame, header: Header, row_key: str, home: StreamHome, cache_size: int = 100
@@ -58,17 +64,16 @@ def sample_stream(
     if size < 1:
         raise SettingsError("the sample size must be at least 1")
     require_columns(stream, [key], "the stream")
-
-    def merge(state: State, batch: DataFrame) -> State:
-        sample = with_sample_draw(reservoir_sample(batch, size, key, seed=seed), key, seed)
-        if "sample" in state:
-            sample = lowest_draws(sample.unionByName(state["sample"]), size, key)
-        return {"sample": sample, "rows_seen": state.get("rows_seen", 0) + batch.count()}
-
-    return home.fold(stream, merge)
+    # A large sample is dealt to several keys, each of which keeps safely more than its share.
+    parts = math.ceil(size / SAMPLE_ROWS_PER_KEY)
+    drawn = with_sample_draw(stream, key, seed).selectExpr("*", f"pmod({DRAW}, {parts}) AS _part")
+    per_part = min(size, math.ceil(with_margin(size / parts)))
+    settings = {"size": size, "key": key, "seed": seed}
+    return keep_first_rows(drawn, ["_part"], (DRAW, "0"), per_part, home, **settings)
 
 
 def current_sample(spark: SparkSession, home: StreamHome) -> DataFrame:
     """The sample of :func:`sample_stream`, with the number of ``rows_seen``."""
-    state = home.state(spark)
-    return state["sample"].drop(DRAW).selectExpr("*", f"{state['rows_seen']}L AS rows_seen")
+    settings, parts = home.state(spark), kept_rows(spark, home)
+    sample = lowest_draws(parts.selectExpr("inline(rows)"), settings["size"], settings["key"])
+    return lookup(sample.drop(DRAW, "_part"), parts.selectExpr("sum(seen) AS rows_seen"), [])

@@ -1,6 +1,7 @@
 """The flow jobs, and the learning curve of the replayed stream."""
 
 import gzip
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -59,13 +60,25 @@ def test_rules_of_any_length(tables):
     assert_same_rows(tables.run(flows.flow_association_rules), expected)
 
 
-def test_table_rules_have_the_counts_of_their_items(tables):
+def test_table_rules_are_complete_and_have_the_counts_of_their_items(tables):
     cases = [
-        {f"{name}={row[name]}" for name in ("channel", "sku", "stratum", "grade")}
-        | {f"flag={row['flag']}".lower()}
+        {f"{name}={row[name]}" for name in ("channel", "sku", "stratum") if row[name]}
+        | {f"grade={grade}" for grade in ("low", "mid", "high") if row["grade"] == grade}
+        | {f"flag={flag}".lower() for flag in (False, True) if row["flag"] is flag}
         for row in tables["train_rows"]
     ]
     rules = tables.run(flows.flow_table_association_rules)
+    counts = Counter(
+        frozenset(part) for items in cases for n in range(1, 6) for part in combinations(items, n)
+    )
+    frequent = [items for items, n in counts.items() if 100 * n >= len(cases)]
+    assert len(rules) == sum(
+        10 * counts[whole] >= 3 * counts[part]
+        and 10 * counts[whole] * len(cases) >= 11 * counts[part] * counts[whole - part]
+        for whole in frequent
+        for part in frequent
+        if part < whole
+    )
     assert any("grade=" in rule["premise"] for rule in rules)
     for rule in rules:
         matching = [items for items in cases if items.issuperset(rule["premise"].split(","))]

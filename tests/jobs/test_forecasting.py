@@ -1,5 +1,7 @@
 """The forecasting jobs, against a loop over each series."""
 
+from calendar import monthrange
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
@@ -156,3 +158,69 @@ def test_learned_lags_beat_repeating_the_last_value(large_tables):
     error = sum(abs(row["y1_predicted"] - row["actual"]) for row in result)
     naive_error = sum(abs(histories[row["series_id"]][-8]["y1"] - row["actual"]) for row in result)
     assert len(histories) >= 50 and error <= 0.8 * naive_error
+
+
+def test_calendar_periods_and_days(large_tables):
+    expected = []
+    for series_id, points in grouped(large_tables["calendar_points"], "series_id").items():
+        history = having(in_time_order(points), "y1")
+        times = [point["ts"] for point in history]
+        months = [12 * ts.year + ts.month - 1 for ts in times]
+        gaps = Counter(b - a for a, b in pairwise(sorted(set(months))))
+        if not gaps:
+            continue
+        period = min(gaps, key=lambda gap: (-gaps[gap], gap))
+        _, day = max((n, day) for day, n in Counter(ts.day for ts in times).items())
+        if all(ts.day == monthrange(ts.year, ts.month)[1] for ts in times):
+            day = 31
+        line = np.polyfit(np.subtract(months, months[-1]), [p["y1"] for p in history], 1)
+        for step in range(1, 7):
+            year, month = divmod(months[-1] + step * period, 12)
+            ts = times[-1].replace(year, month + 1, min(day, monthrange(year, month + 1)[1]))
+            expected.append(
+                {"series_id": series_id, "step": step, "period_months": period}
+                | {"ts": ts, "y1": float(np.polyval(line, step * period))}
+            )
+    assert_same_rows(large_tables.run(forecasting.forecast_calendar_periods), expected)
+
+
+def test_two_targets_are_fitted_with_the_overlay_and_fill_its_rows(tables, series):
+    expected = []
+    for points in map(in_time_order, series.values()):
+        history = having(points, "y1", "y2")
+        values, n = matrix(history, ["y1", "y2"]), len(history)
+        inputs = np.array([[t + 1, *values[t - 1], overlay(history[t])] for t in range(1, n)])
+        fits = [solve(inputs, y) for y in values[1:].T] if n >= 20 else [None]
+        known = [at for at, p in enumerate(points) if is_finite(p["y1"]) or is_finite(p["y2"])]
+        for at, point in enumerate(points):
+            forecasted = all(fits) and at > known[-1]
+            made = point["y1"], None if point["y2"] is None else float(point["y2"])
+            if forecasted:
+                step = [n + at - known[-1], *values[-1], overlay(point)]
+                made = [float(intercept + weights @ step) for intercept, weights in fits]
+                values = [made]
+            kept = pick(point, "point_id", "series_id", "ts", "x")
+            expected.append(kept | {"y1": made[0], "y2": made[1], "forecasted": forecasted})
+    assert any(row["forecasted"] for row in expected)
+    assert_same_rows(tables.run(forecasting.forecast_two_targets_with_overlay), expected, 1e-6)
+
+
+def test_learned_bounds_are_honest_and_use_the_overlay(large_tables):
+    result = large_tables.run(forecasting.forecast_learned_overlay_bounds)
+    found = {(row["series_id"], row["step"], row["target"]): row for row in result}
+    for target in ("y1", "y2"):
+        lines = []
+        for series_id, points in grouped(large_tables["series_points"], "series_id").items():
+            history = having(in_time_order(points), "y1", "y2")
+            for step, point in enumerate(history[-7:] if len(history) >= 60 else [], 1):
+                row = found.pop((series_id, step, target))
+                assert (row["ts"], row["actual"]) == (point["ts"], point[target])
+                made = [row[name] for name in ("lower_bound", "predicted", "upper_bound")]
+                lines.append([*made, point[target], history[-8][target], overlay(point)])
+        lower, predicted, upper, actual, last, x = np.array(lines).T
+        assert (lower <= predicted).all() and (predicted <= upper).all()
+        error = np.abs(predicted - actual).sum()
+        assert error <= 0.8 * np.abs(last - actual).sum() and (upper - lower).sum() <= 8 * error
+        assert np.mean((lower <= actual) & (actual <= upper)) >= 0.8
+        assert abs(np.corrcoef(predicted - actual, x)[0, 1]) <= 0.2
+    assert not found

@@ -1,11 +1,27 @@
 """The jobs that train per stratum or batch, against a separate plain fit of every group."""
 
+import json
 import re
 
+import numpy as np
 import pytest
 
+from learnframe import load_model
 from learnframe.jobs import groups
-from tests.brute_force import Bayes, Line, batches, class_metrics, graded, having, strata
+from tests.brute_force import (
+    CHANNELS,
+    GRADES,
+    MEASURES,
+    Bayes,
+    Line,
+    batches,
+    class_metrics,
+    graded,
+    having,
+    softmax,
+    standardized,
+    strata,
+)
 from tests.helpers import assert_same_rows, pick
 
 USABLE = ("amount", "x1", "x2", "x3")
@@ -36,8 +52,11 @@ def test_classifier_per_stratum_is_tested_on_its_own_stratum(tables):
     assert_same_rows(tables.run(groups.train_test_per_stratum), expected)
 
 
-def test_cross_validation_per_stratum(tables, usable_strata):
-    result = {row["stratum"]: row for row in tables.run(groups.cross_validate_per_stratum)}
+def test_cross_validation_per_stratum(spark, tables, usable_strata, tmp_path):
+    rows = tables.run(groups.cross_validate_per_stratum, output=str(tmp_path))
+    result = {row["stratum"]: row for row in rows}
+    too_small = {stratum: len(rows) for stratum, rows in usable_strata.items() if len(rows) < 10}
+    assert dict(spark.read.parquet(f"{tmp_path}/too_small").collect()) == too_small
     assert result.keys() == {stratum for stratum, rows in usable_strata.items() if len(rows) >= 10}
     for stratum, row in result.items():
         rows = usable_strata[stratum]
@@ -126,11 +145,20 @@ def test_requests_go_to_their_stratum_or_the_default(tables, usable_strata):
     assert_same_rows(tables.run(groups.train_then_score_per_stratum), expected)
 
 
-def test_logistic_regressions_beat_the_priors_of_large_strata(tables):
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_logistic_regressions_reach_the_optimum_of_every_stratum(spark, tables, tmp_path):
     trained, tested = (strata(graded(tables[name])) for name in ("train_rows", "test_rows"))
-    result = tables.run(groups.logistic_per_stratum)
+    result = tables.run(groups.logistic_per_stratum, output=str(tmp_path))
     assert {row["stratum"] for row in result} == trained.keys() & tested.keys()
     assert max(result, key=lambda row: row["trained"])["rrse"] < 100
+    for stratum, stored in load_model(spark, f"{tmp_path}/models").parts["models"].collect():
+        rows, weights = trained[stratum], np.array(json.loads(stored)["weights"]).T
+        channels = [[row["channel"] == channel for channel in CHANNELS] for row in rows]
+        z = np.column_stack([np.ones(len(rows)), standardized(rows, MEASURES), channels])
+        truth = np.array([[row["grade"] == grade for grade in GRADES] for row in rows])
+        gradient = z.T @ (softmax(z @ weights) - truth) / len(z)
+        gradient[1:] += 2 * 0.005 * weights[1:]
+        assert np.abs(gradient).max() < 1e-4
 
 
 def test_every_stratum_is_described(tables):

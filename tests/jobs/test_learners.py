@@ -272,3 +272,21 @@ def test_mixture_is_a_fixed_point_and_beats_one_gaussian(large_tables):
         assert row["mean"] == pytest.approx(membership @ z / membership.sum(), abs=0.03)
     single = log_density(z, 0, np.cov(z.T, ddof=0)).mean()
     assert np.log(weights.sum(axis=0)).mean() >= single + 0.5
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_kmeans_in_every_stratum(large_tables):
+    result = {row["row_id"]: row for row in large_tables.run(learners.kmeans_per_stratum)}
+    nearest, within, overall = [], 0, 0
+    for cases in strata(having(large_tables["train_rows"], *MEASURES[:4])).values():
+        rows = [result.pop(case["row_id"]) for case in cases]
+        z = standardized(cases, MEASURES[:4]) * (np.ptp(matrix(cases, MEASURES[:4]), axis=0) > 0)
+        clusters = np.array([row["cluster_no"] for row in rows])
+        assert set(clusters) == set(range(min(4, len(np.unique(z, axis=0)))))
+        means = np.array([z[clusters == number].mean(axis=0) for number in np.unique(clusters)])
+        distances = np.linalg.norm(z[:, None] - means, axis=2)
+        own = distances[np.arange(len(z)), clusters]
+        assert np.allclose([row["distance"] for row in rows], own, rtol=0, atol=1e-7)
+        nearest += list(distances.argmin(axis=1) == clusters)
+        within, overall = within + (own**2).sum(), overall + (z**2).sum()
+    assert not result and np.mean(nearest) >= 0.99 and within <= 0.4 * overall

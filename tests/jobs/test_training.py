@@ -5,7 +5,7 @@ from datetime import datetime
 
 import numpy as np
 
-from learnframe import load_model
+from learnframe import load_model, score
 from learnframe.jobs import training
 from tests.brute_force import (
     GRADES,
@@ -128,15 +128,24 @@ def test_schemes_are_ranked_and_the_best_is_saved(spark, large_tables, tmp_path)
     assert load_model(spark, f"{tmp_path}/models").scheme.name == ranking[0]["scheme_name"]
 
 
-def test_packaged_settings_give_a_metric_row_per_stratum(tables):
+def test_packaged_settings_give_a_metric_row_per_stratum(spark, tables, tmp_path):
     trained, tested = (
         strata(having(tables[name], "amount")) for name in ("train_rows", "test_rows")
     )
-    result = tables.run(training.run_job_from_settings)
+    result = tables.run(training.run_job_from_settings, output=str(tmp_path))
     assert {row["stratum"]: (row["trained"], row["total"]) for row in result} == {
         stratum: (len(trained[stratum]), len(tested[stratum]))
         for stratum in trained.keys() & tested.keys()
     }
+    scored = score(tables.frame("test_rows"), load_model(spark, f"{tmp_path}/models"))
+    estimates = dict(scored.select("row_id", "amount_predicted").collect())
+    for row in result:
+        later = tested[row["stratum"]]
+        errors = np.array([estimates[case["row_id"]] - case["amount"] for case in later])
+        assert np.allclose([row["mae"], row["rmse"] ** 2], [abs(errors).mean(), (errors**2).mean()])
+        if row["trained"] < 10:
+            mean = matrix(trained[row["stratum"]], ["amount"]).mean()
+            assert np.allclose([estimates[case["row_id"]] for case in later], mean)
 
 
 def test_full_report_agrees_with_its_confusion_matrix(tables):

@@ -19,7 +19,7 @@ from learnframe.forecasting import (
     order_violations,
     rebuild,
 )
-from learnframe.schemes import DecisionTree
+from learnframe.schemes import DecisionTree, LinearRegression
 
 LAYOUT = SeriesLayout(["shop"], "id", ["y"], "t")
 
@@ -118,6 +118,18 @@ def test_a_shared_tree_learns_a_season(spark, tmp_path):
     ] == pytest.approx((season * 3)[:9])
 
 
+def test_a_learned_forecaster_follows_the_planned_rows_and_then_its_period(spark):
+    chance = Random(2)
+    points = [(t, 10 * t, x := chance.random(), 3 + 5 * x, t - x) for t in range(42)]
+    rows = spark.createDataFrame(points, ["id", "t", "x", "a", "b"])
+    past, planned = rows.where("id < 40"), rows.where("id >= 40").drop("a", "b")
+    layout = SeriesLayout([], "id", ["a", "b"], "t", ["x"])
+    made = LagForecaster.learn(past, layout, LinearRegression(), 2).forecast(past, 3, planned)
+    expected = [(t, a, b, b) for _, t, _, a, b in [*points[40:], (42, 420, 0, 3, 42)]]
+    found = made.orderBy("step").select("t", "a_predicted", "b_predicted", "b_upper_bound")
+    assert [tuple(row) for row in found.collect()] == [pytest.approx(row) for row in expected]
+
+
 def test_unfit_inputs_and_models_are_refused(spark, tables, tmp_path):
     rows = lines(spark, {"s": 1.0})
     for broken in (

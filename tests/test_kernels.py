@@ -5,10 +5,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from learnframe.kernels.base import Layout, Shard
-from learnframe.kernels.margins import SupportVectorLearner
+from learnframe.kernels import terms, trees
+from learnframe.kernels.base import Features, Layout, Shard
+from learnframe.kernels.margins import LogisticLearner, SupportVectorLearner
 from learnframe.kernels.network import NetworkLearner
-from learnframe.kernels.trees import TreeLearner
+from learnframe.kernels.trees import ForestLearner, TreeLearner
 
 
 def profile(x: np.ndarray, y: np.ndarray) -> dict:
@@ -17,11 +18,17 @@ def profile(x: np.ndarray, y: np.ndarray) -> dict:
     return {"rows": len(y), "scaling": scaling}
 
 
+def features(learner, matrix: np.ndarray) -> Features:
+    """The columns beyond the learner's scalar fields become its one vector field."""
+    scalars, vector = np.hsplit(matrix, [len(learner.layout.codes)])
+    return Features(scalars, ((*vector.nonzero(), vector[vector != 0]),) if vector.shape[1] else ())
+
+
 def trained(learner, x: np.ndarray, y: np.ndarray):
     """The final state after passes over three shards, one of them empty, and each pass's total."""
     parts = [slice(0, None, 2), slice(1, None, 2), slice(0)]
-    shards = [Shard(number=number, x=x[rows], y=y[rows]) for number, rows in enumerate(parts)]
-    state = learner.start(profile(x, y))
+    shards = [Shard(number=k, x=features(learner, x[at]), y=y[at]) for k, at in enumerate(parts)]
+    state = learner.start(profile(features(learner, x).scalars, y))
     totals = []
     while not state.parameters:
         totals.append(sum(learner.summarize(state, shard) for shard in shards))
@@ -46,7 +53,8 @@ def test_a_stump_finds_the_best_of_all_splits(seed):
     )
     learner = TreeLearner(Layout((0, 4)), 0, max_depth=1, bins=32, min_leaf_weight=1)
     state, _ = trained(learner, x, y)
-    assert ((learner.predict(state.parameters, x)[:, 0] - y) ** 2).sum() == pytest.approx(lowest)
+    predicted = learner.predict(state.parameters, Features(x))[:, 0]
+    assert ((predicted - y) ** 2).sum() == pytest.approx(lowest)
 
 
 def test_sparse_counts_keep_histograms_small():
@@ -67,7 +75,8 @@ def test_network_gradient_matches_finite_differences():
     unscaled = {"means": [0, 0], "sds": [1, 1], "class_mean": 0, "class_sd": 1}
 
     def loss(at: np.ndarray) -> float:
-        return ((learner.predict({"weights": at, "scaling": unscaled}, x) - y) ** 2).mean() / 2
+        predicted = learner.predict({"weights": at, "scaling": unscaled}, Features(x))
+        return ((predicted - y) ** 2).mean() / 2
 
     slopes = [
         (loss(weights + nudge) - loss(weights - nudge)) / 2e-6
@@ -90,3 +99,36 @@ def test_each_label_converges_even_if_a_third_of_the_rows_are_copies():
         objectives.append([search.best[0] for search in state.searches])
         assert tolerance < 1e-3 or state.passes < 40
     assert objectives[0] == pytest.approx(objectives[1], rel=5e-3)
+
+
+def test_a_tree_tells_apart_more_values_than_sixteen_bits_can_count():
+    x = np.arange(70_000.0)[:, None]
+    y = (x[:, 0] % 7 == 0).astype(float)
+    learner = TreeLearner(Layout((70_000,)), 0, max_depth=1, bins=8, min_leaf_weight=1)
+    state, _ = trained(learner, x, y)
+    assert learner.predict(state.parameters, Features(x))[:, 0] == pytest.approx(y)
+
+
+def test_a_level_that_is_grown_over_several_passes_gives_the_same_forest(monkeypatch):
+    chance = np.random.default_rng(0)
+    x = chance.normal(size=(600, 4))
+    y = x[:, 0] * x[:, 1]
+    learner = ForestLearner(Layout((0,) * 4), 0, 4, 8, 1, trees=3, field_share=0.5, seed=1)
+    at_once, _ = trained(learner, x, y)
+    monkeypatch.setattr(trees, "HISTOGRAM_CELLS", 400)
+    in_parts, totals = trained(learner, x, y)
+    assert in_parts.parameters["trees"] == at_once.parameters["trees"]
+    assert max(total.size for total in totals) <= 400
+
+
+def test_sparse_terms_reach_newtons_optimum_with_summaries_linear_in_the_width(monkeypatch):
+    chance = np.random.default_rng(0)
+    x = np.column_stack([chance.normal(size=3000), chance.integers(0, 300, 3000)])
+    y = np.digitize(x[:, 0] + x[:, 1] % 3 + chance.normal(size=3000), [0, 2]).astype(float)
+    learner = LogisticLearner(Layout((0, 300)), 3, ridge=1e-3, tolerance=1e-9, max_passes=100)
+    sparse, totals = trained(learner, x, y)
+    assert sparse.parameters["converged"] and totals[0].size < 7 * 300
+    monkeypatch.setattr(terms, "DENSE_TERMS", 400)
+    dense, _ = trained(learner, x, y)
+    first, second = (learner.predict(state.parameters, Features(x)) for state in (sparse, dense))
+    assert first == pytest.approx(second, abs=1e-3)

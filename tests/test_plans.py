@@ -8,7 +8,8 @@ import pytest
 
 from learnframe import SettingsError
 from learnframe.functions.sql import literal
-from learnframe.plans import lineage, selection
+from learnframe.operators.splitting import assign_folds
+from learnframe.plans import lineage, selection, shards
 from learnframe.plans.joins import lookup, measured_bytes, side_by_side
 from learnframe.plans.moments import least_squares, pair_moments, pool_pairs
 from learnframe.plans.ordering import SLICE, Slices, first_rows, lag_name, running_sums, with_lags
@@ -147,6 +148,24 @@ def test_draws_are_found_by_rank_over_any_number_of_passes(spark, bits, monkeypa
         assert found[pool] == [rows[rank]["draw"] for rank in ranks[pool]]
 
 
+def test_folds_are_the_same_whether_ranks_are_sought_or_rows_are_sorted(frame, monkeypatch):
+    rows = frame.selectExpr("id", "if(id < 3, 'rare', string(value)) AS label")
+    sought = rows_of(assign_folds(rows, "id", 7, "label"))
+    monkeypatch.setattr(selection, "MAX_SOUGHT", 5)
+    assert_same_rows(rows_of(assign_folds(rows, "id", 7, "label")), sought)
+
+
+def test_ten_million_rows_are_trained_on_all_cores(spark):
+    group = shards.with_pieces(spark.sql("SELECT 10000000 AS _rows"), shards.SHARD_ROWS).first()
+    tasks = [shards.task_count(group.bundles, group.pieces, cores) for cores in (8, 128, 4000)]
+    assert tasks == [8, 128, 200]
+
+
+def test_a_second_row_is_refused_where_one_is_expected(spark):
+    with pytest.raises(ValueError, match="more than 1 row"):
+        lineage.only_row(spark.range(2))
+
+
 def test_a_recurrence_longer_than_two_levels_of_chunks(spark):
     length = CHUNK**2 + 300
     matrix = np.array([[1.9, -0.9001], [1.0, 0.0]])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 
 from learnframe import (
     Field,
@@ -24,7 +24,7 @@ from learnframe import (
     score,
 )
 from learnframe.operators.filters import RemoveFields, RemoveUseless, Resample, VectorizeText
-from learnframe.plans import passes
+from learnframe.plans import passes, shards
 from learnframe.sources.model_store import pack_model, unpack_model
 from tests.helpers import assert_same_rows, grouped, rows_of
 
@@ -35,6 +35,12 @@ SEEN_SIGN = Header(INPUTS, nominal("sign", ["minus", "plus"]))
 LEVEL = Header(INPUTS, Field("level"))
 
 
+@pytest.fixture(autouse=True)
+def small_shards(monkeypatch):
+    """The large site is trained in passes over three shards, and the others where they lie."""
+    monkeypatch.setattr(shards, "SHARD_ROWS", 1024)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     """The class follows ``a`` at the large site and runs against it at the small one."""
@@ -71,6 +77,8 @@ def assert_learned(scored, header):
     [
         (schemes.NaiveBayes(), SEEN_SIGN),
         (schemes.LinearRegression(), LEVEL),
+        (schemes.LinearRegression(), Header(INPUTS[:2], LEVEL.target)),
+        (schemes.RidgeRegression(), LEVEL),
         (schemes.LinearDescent(iterations=20), LEVEL),
         (schemes.LogisticRegression(), SIGN),
         (schemes.SupportVectorMachine(tolerance=0.05), SIGN),
@@ -115,14 +123,77 @@ def test_states_in_a_table_and_models_by_shuffle_change_nothing(request, rows, m
 
 @pytest.mark.parametrize("dense_up_to", [0, 64], ids=["sparse", "dense"])
 def test_newton_and_mllib_reach_the_same_logistic_model(rows, dense_up_to, monkeypatch):
-    scheme = schemes.LogisticRegression(ridge=0.05)
-    by_newton = fit(scheme, rows, SEEN_SIGN, "id")
-    monkeypatch.setattr(schemes.margins, "MAX_NEWTON_WEIGHTS", 0)
+    class Softmax(schemes.MLlibScheme):
+        def estimator(self, header):
+            options = {"family": "multinomial", "standardization": False, "tol": 1e-8}
+            return LogisticRegression(regParam=2 * 0.05, **options)
+
+    by_newton = fit(schemes.LogisticRegression(ridge=0.05), rows, SEEN_SIGN, "id")
     monkeypatch.setattr(schemes.features, "MAX_DENSE_WIDTH", dense_up_to)
-    by_mllib = fit(scheme, rows, SEEN_SIGN, "id")
+    by_mllib = fit(Softmax(), rows, SEEN_SIGN, "id")
     first, second = (rows_of(score(rows, model, True)) for model in (by_newton, by_mllib))
     assert_same_rows(first, second, tolerance=1e-3)
-    assert all("* shade=red" in m.describe().first().model_text for m in (by_newton, by_mllib))
+    assert "* shade=red" in by_newton.describe().first().model_text
+
+
+def test_a_fit_that_runs_out_of_passes_is_reported(rows, caplog):
+    fit(schemes.LogisticRegression(max_passes=2), rows, SEEN_SIGN)
+    assert "1 logistic_regression models have not converged" in caplog.text
+
+
+@pytest.mark.parametrize("values", [40, 400])
+def test_a_regression_is_exact_on_any_number_of_values(spark, values):
+    rows = spark.range(1200).selectExpr(f"string(id % {values}) code", f"10D * (id % {values}) y")
+    model = fit(schemes.LinearRegression(), rows, Header([nominal("code")], Field("y")))
+    assert score(rows, model).selectExpr("max(abs(y - y_predicted))").first()[0] < 1e-6
+
+
+@pytest.mark.parametrize(
+    "scheme",
+    [schemes.LogisticRegression(ridge=1e-6, tolerance=0.1), schemes.DecisionTree(max_depth=1)],
+    ids=str,
+)
+def test_the_rarest_of_many_values_still_decides(spark, scheme):
+    rows = spark.range(902).selectExpr("string(if(id < 2, 999, id % 300)) code", "string(id < 2) y")
+    model = fit(scheme, rows, Header([nominal("code")], nominal("y")))
+    assert score(rows, model).where("y != y_predicted").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "scheme", [schemes.DecisionTree(max_depth=3), schemes.Perceptron(passes=2)], ids=str
+)
+def test_a_model_depends_neither_on_other_groups_nor_on_the_tasks(rows, scheme, monkeypatch):
+    def parameters(training) -> str:
+        models = fit(scheme, training, LEVEL.keyed_by("site"), "id").parts["models"]
+        return models.where("site = 'large'").first().parameters
+
+    others = rows.selectExpr("id + 5000 id", "'huge' site", "a", "`b.b`", "'blue' shade", "level")
+    among_others = parameters(rows.unionByName(others, allowMissingColumns=True))
+    monkeypatch.setattr(shards, "parallelism", lambda rows: 1)
+    assert parameters(rows.where("site = 'large'")) == among_others
+
+
+@pytest.mark.parametrize(
+    "scheme", [schemes.GradientBoostedTrees(3, rate=1), schemes.Perceptron(passes=3)], ids=str
+)
+def test_a_resumed_model_takes_in_new_values(spark, scheme):
+    rows = spark.range(300).selectExpr("id", "string(2 - id % 3) code", "id % 2 x", "id % 3 * 1D y")
+    header = Header([nominal("code"), Field("x")], Field("y"))
+    model = fit(scheme, rows.where("code != '0'"), header, "id").resumed(rows, "id")
+    assert score(rows, model).selectExpr("max(abs(y - y_predicted))").first()[0] < 0.1
+
+
+def test_kmeans_takes_any_number_of_groups_and_leaves_no_cluster_empty(spark):
+    rows = spark.range(3900).selectExpr(
+        "id", "string(if(id < 900, id div 3, -1)) AS site", "if(id < 900, id % 2, id % 4) * 1D AS x"
+    )
+    model = fit(schemes.KMeans(4, starts=1), rows, Header(numeric("x"), keys=["site"]), "id")
+    found = grouped(rows_of(score(rows, model).drop("id").distinct()), "site")
+    assert len(found) == 301
+    for site, points in found.items():
+        numbers = sorted(row["cluster_predicted"] for row in points)
+        assert numbers == list(range(4 if site == "-1" else 2))
+    assert "x=3" in model.only("-1_model").describe().first().model_text
 
 
 def test_a_second_order_leaf_follows_its_formula(rows):
@@ -241,11 +312,12 @@ def test_a_clusterer_per_group_behind_a_filter(rows):
 def test_table_rules_join_values_of_any_fields(rows, counted_up_to, monkeypatch):
     monkeypatch.setattr(schemes.rules, "MAX_FIELDS_TO_COUNT", counted_up_to)
     header = Header([nominal("note"), nominal("sign")])
-    rules = fit(schemes.TableRules(min_support=0.3), rows, header).parts["rules"]
+    model = fit(schemes.TableRules(min_support=0.3), rows, header)
+    rules = model.parts["rules"]
     assert ("sign=plus", "note=some PLUS text", 1.0) in rules.select(
         "premise", "consequence", "confidence"
     ).collect()
-    assert rules.count() == 4
+    assert rules.count() == model.describe().where("model_text LIKE '%==>%'").count() == 4
 
 
 def test_unsuitable_requests_are_refused(rows):
@@ -261,5 +333,7 @@ def test_unsuitable_requests_are_refused(rows):
         score(rows, fit(schemes.NaiveBayes(), rows, Header.of(INPUTS)), probabilities=True)
     with pytest.raises(ModelError, match="cannot continue"):
         fit(schemes.LinearRegression(), rows, LEVEL).resumed(rows)
+    with pytest.raises(SettingsError, match="ridge_regression"):
+        fit(schemes.LinearDescent(), rows.withColumn("shade", rows.id.cast("string")), LEVEL)
     with pytest.raises(Exception, match="negative values"):
         fit(schemes.MultinomialBayes(), rows, SIGN)

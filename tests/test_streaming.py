@@ -11,9 +11,12 @@ from learnframe.jobs.cases import GRADE, GRADE_FROM_MEASURES, TIMED
 from learnframe.operators.encoding import Encoder
 from learnframe.operators.evaluation import monitor_predictions
 from learnframe.operators.sampling import reservoir_sample
+from learnframe.plans.lineage import shared_folder
 from learnframe.schemes import DecisionTree, NaiveBayes
-from learnframe.sources.snapshots import Snapshots
+from learnframe.sources.files import Folder
+from learnframe.streaming import preparation
 from learnframe.streaming.inputs import read_stream
+from learnframe.streaming.keyed import kept_rows
 from learnframe.streaming.learning import learn_stream, learning_curve, prequential_stream
 from learnframe.streaming.preparation import (
     current_sample,
@@ -21,7 +24,13 @@ from learnframe.streaming.preparation import (
     encoded_rows,
     sample_stream,
 )
-from learnframe.streaming.scoring import monitor_stream, prime_stream, score_stream, scored_rows
+from learnframe.streaming.scoring import (
+    current_forecasts,
+    monitor_stream,
+    prime_stream,
+    score_stream,
+    scored_rows,
+)
 from learnframe.streaming.state import VERSIONS_KEPT, StreamHome
 from tests.brute_force import Bayes, graded, winner
 from tests.helpers import assert_same_rows, rows_of
@@ -35,24 +44,18 @@ def home(tmp_path):
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
-    """Restart a job for every part. At the last it also dies once, just after saving its state."""
+def deliver(spark, tmp_path, home):
+    """Restart a job for every part. The last batch comes twice, as after a death at its end."""
     inbox = str(tmp_path / "inbox")
-    publish = Snapshots.publish
-
-    def publish_then_die(self, content):
-        publish(self, content)
-        raise InterruptedError("stopped on purpose")
 
     def run(parts, start):
         for part in parts:
             part.coalesce(1).write.parquet(inbox, mode="append")
             stream = read_stream(spark, inbox, part.schema)
-            if part is parts[-1]:
-                with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-                    patch.setattr(Snapshots, "publish", publish_then_die)
-                    start(stream).awaitTermination()
             start(stream).awaitTermination()
+        commits = Folder(spark, f"{home.checkpoint_folder}/commits")
+        commits.discard(max(commits.names(""), key=int))
+        start(stream).awaitTermination()
 
     return run
 
@@ -70,10 +73,12 @@ def in_order(tables, *cuts: int):
 def test_incremental_models(spark, tables, deliver, home):
     cases = tables.frame("train_rows")
     header = OPEN_DOMAINS.keyed_by("stratum")
+    checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
     deliver(
         interleaved(cases, "row_id"),
         lambda rows: learn_stream(rows, NaiveBayes(), header, "row_id", home),
     )
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*")) == checkpoints
     learned = load_model(spark, home.state_folder)
     expected = fit(NaiveBayes(), cases, header)
     assert_same_rows(rows_of(learned.parts["statistics"]), rows_of(expected.parts["statistics"]))
@@ -104,12 +109,20 @@ def test_running_metrics(spark, tables, deliver, home):
 def test_late_points_take_their_place_in_bounded_state(spark, tables, deliver, home):
     points = tables.frame("series_points")
     forecasters = Forecasters.from_coefficients(tables.frame("saved_forecasters"), TIMED)
-    deliver(
-        interleaved(points, "point_id"), lambda rows: prime_stream(rows, forecasters, home, steps=2)
-    )
-    state = home.state(spark)
-    assert_same_rows(rows_of(state["forecasts"]), rows_of(forecast(forecasters, points, steps=2)))
-    assert state["primed"].selectExpr("max(size(tail))").first()[0] == 2
+    last = points.orderBy("point_id").where("y1 > 0 AND y1 < 1e9 AND ts IS NOT NULL").first()
+    others = points.where(points.point_id != last.point_id)
+    queries = []
+
+    def start(rows):
+        queries.append(prime_stream(rows, forecasters, home))
+        return queries[-1]
+
+    deliver([*interleaved(others, "point_id"), points.subtract(others)], start)
+    current = current_forecasts(forecasters, home, steps=2)
+    assert_same_rows(rows_of(current), rows_of(forecast(forecasters, points, steps=2)))
+    assert kept_rows(spark, home).selectExpr("max(size(rows))").first()[0] == 2
+    (state,) = queries[-1].lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 < state.numRowsTotal
 
 
 def test_rows_are_held_back_until_the_header_can_be_frozen(spark, tables, deliver, home):
@@ -129,27 +142,57 @@ def test_rows_are_held_back_until_the_header_can_be_frozen(spark, tables, delive
 
 
 def test_sample_of_unequal_deliveries(spark, tables, deliver, home):
-    deliver(in_order(tables, 5, 900), lambda rows: sample_stream(rows, 40, "row_id", home))
+    parts = in_order(tables, 5, 6, 20, 300, 900)
+    deliver(parts, lambda rows: sample_stream(rows, 40, "row_id", home))
+    assert len(Folder(spark, home.state_folder).names("versions")) == 1
+    assert kept_rows(spark, home).selectExpr("sum(size(rows))").first()[0] == 40
     expected = reservoir_sample(*in_order(tables, 900), 40, "row_id").selectExpr(
         "*", "900L AS rows_seen"
     )
     assert_same_rows(rows_of(current_sample(spark, home)), rows_of(expected))
 
 
+def test_a_large_sample_is_dealt_to_several_keys(spark, deliver, home, monkeypatch):
+    monkeypatch.setattr(preparation, "SAMPLE_ROWS_PER_KEY", 200)
+    rows = spark.range(9000)
+    deliver([rows], lambda stream: sample_stream(stream, 1000, "id", home))
+    sample = current_sample(spark, home).select("id")
+    assert_same_rows(rows_of(sample), rows_of(reservoir_sample(rows, 1000, "id")))
+    with pytest.raises(SettingsError, match="other columns or settings"):
+        deliver([rows], lambda stream: sample_stream(stream, 2000, "id", home))
+
+
 def test_a_running_stream_keeps_only_its_latest_versions(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     spark.range(0, 50, numPartitions=5).write.parquet(inbox)
     home = StreamHome(str(tmp_path / "job"), interval="10 milliseconds")
-    query = sample_stream(read_stream(spark, inbox, "id long", files_per_batch=1), 4, "id", home)
+    query = home.fold(
+        read_stream(spark, inbox, "id long", files_per_batch=1),
+        lambda state, batch: {"latest": batch, "seen": state.get("seen", 0) + batch.count()},
+    )
     try:
         query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    assert [row.rows_seen for row in current_sample(spark, home).collect()] == [50] * 4
+    assert (home.state(spark)["seen"], home.state(spark)["latest"].count()) == (50, 10)
     assert len(list(Path(home.state_folder, "data").iterdir())) == VERSIONS_KEPT
 
 
+def test_a_part_counts_only_once_its_marker_is_written(spark, home, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    home.append_once(spark.range(2), "first")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create", stop)
+        home.append_once(spark.range(3), "second")
+    assert home.appended(spark).count() == 2
+    for _ in range(2):
+        home.append_once(spark.range(3), "second")
+    assert home.appended(spark).count() == 5
+
+
 def test_trees_per_stratum_score_a_stream_and_the_rest_is_quarantined(spark, tables, home):
     model = fit(
         DecisionTree(max_depth=2), tables.frame("train_rows"), OPEN_DOMAINS.keyed_by("stratum")

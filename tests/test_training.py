@@ -22,7 +22,7 @@ from learnframe import (
 )
 from learnframe.jobs.cases import AMOUNT_FROM_MEASURES, GRADE, GRADE_FROM_MEASURES, NOTE
 from tests.brute_force import MEASURES, Bayes, Line, graded, having, matrix, strata
-from tests.helpers import grouped, rows_of
+from tests.helpers import assert_same_rows, grouped, rows_of
 
 SHARES = [f"grade_{label}_predicted_prob" for label in GRADE.values]
 
@@ -127,9 +127,10 @@ def test_a_fold_is_filled_with_the_means_of_the_other_folds(tables, cases):
     "scheme, header",
     [
         ("logistic_regression", GRADE_FROM_MEASURES),
+        ({"name": "random_forest", "trees": 3, "max_depth": 3}, GRADE_FROM_MEASURES),
         ("naive_bayes_multinomial", Header([NOTE], GRADE)),
     ],
-    ids=["shards", "counts"],
+    ids=["shards", "forest", "counts"],
 )
 def test_folds_that_share_their_work_equal_separate_fits(cases, scheme, header):
     settings = TrainingSettings(scheme, "cross_validation", "row_id", folds=2)
@@ -154,14 +155,30 @@ def test_test_then_train_goes_on_from_saved_strata(tables, cases, tmp_path):
         assert np.allclose(matrix(rows, SHARES), expected, atol=1e-7)
 
 
-def test_test_then_train_takes_undeclared_domains_from_the_first_rows(tables, cases):
-    header = Header([nominal("sku")], nominal("grade"))
-    model = train(cases, header, bayes(evaluation="prequential", discover_rows=20)).model
-    labelled = [row for row in tables["train_rows"] if row["grade"]]
-    assert model.header.labels == tuple(sorted({row["grade"] for row in labelled}))
-    assert model.header.predictors[0].domain == tuple(
-        sorted({row["sku"] for row in labelled[:20]} - {None, ""})
+def test_undeclared_domains_grow_with_the_rows_of_each_stratum(spark, tmp_path):
+    rows = spark.range(1200).selectExpr(
+        "id AS row_id",
+        "if(id < 600, 'early', 'late') AS site",
+        "site || id % 600 div 10 AS sku",
+        "string(id div 10 % 2) AS kind",
     )
+    header = Header([nominal("sku")], nominal("kind"), ["site"])
+    whole = train(rows, header, bayes(evaluation="prequential"))
+    assert dict(whole.report().select("site", "correct").collect()) == {"early": 570, "late": 570}
+
+    train(rows.where("row_id < 305"), header, bayes(model_folder=str(tmp_path)))
+    resumed = bayes(evaluation="prequential", resume_from=str(tmp_path))
+    rest = train(rows.where("row_id >= 305"), header, resumed).predictions()
+    assert_same_rows(rows_of(rest), rows_of(whole.predictions().where("row_id >= 305")))
+
+
+def test_a_value_of_a_held_out_fold_is_unknown_to_its_model(spark):
+    rows = spark.range(60).selectExpr("id AS row_id", "string(id) AS code", "id * 1D AS y")
+    settings = TrainingSettings("decision_tree", "cross_validation", "row_id", folds=3)
+    result = train(rows, Header([nominal("code")], Field("y")), settings)
+    folds = dict(result.predictions().select("row_id", "fold").collect())
+    known = result.trial_model.parts["domains"].select("_fold", "field_value").collect()
+    assert set(known) == {(k, str(key)) for key in folds for k in range(3) if k != folds[key]}
 
 
 def test_filters_are_cross_validated_per_batch_in_file_order(spark, cases, tmp_path):
