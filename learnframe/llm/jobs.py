@@ -6,8 +6,6 @@ They read ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``
 
 from __future__ import annotations
 
-from importlib.resources import files
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,8 +141,3 @@ def source_curriculum(docs: DataFrame) -> Curriculum:
     ranked = row_numbers(sources, [], ["unknown", "source"], "number")
     weights = f"{literal(SCHEDULES)}[(number - 1) % {len(SCHEDULES)}] AS weights"
     return plan_curriculum(docs, ranked.selectExpr("source", weights), MIX_BUDGET, MIX_EPOCHS)
-
-
-def equivalent_sql(job: str) -> str:
-    """DuckDB SQL that states a job's result, for the jobs that have one."""
-    return files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")

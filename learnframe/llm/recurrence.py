@@ -3,6 +3,7 @@
 Most keys of most texts occur once and can match nothing, so this is the first step of the
 operators that look for repeats. Keys are nearly as many as words. A shuffled row for each would
 be several times the size of the corpus, so they travel packed in parcels, one per receiving task.
+Where there are too many tasks for parcels to stay full, they are passed on in several hops.
 
 A key that repeats within a slice of texts is settled there, and sends on a single witness. No key
 therefore brings a task more than one entry per slice, however many documents hold it.
@@ -10,16 +11,18 @@ therefore brings a task more than one entry per slice, however many documents ho
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from learnframe.llm.corpus import task_count
 from learnframe.llm.kernels.arrays import (
@@ -32,7 +35,9 @@ from learnframe.llm.kernels.arrays import (
 from learnframe.plans.lineage import only_row
 
 TEXT_BYTES_PER_TASK = 12 << 20
+FAN_OUT = 1024
 PARCEL = "task int, kind string, ids binary, keys binary, notes binary"
+_PARTS = ("ids", "keys", "notes")
 # Parcels that go to the task of their keys, then those that go to the task of their ids.
 ASKED, WITNESSES = "asked", "witnesses"
 FOUND, TOTALS = "found", "totals"
@@ -41,6 +46,18 @@ FOUND, TOTALS = "found", "totals"
 Extract = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | None]]
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """A shuffle that brings each entry to one of ``span`` tasks around its own, of ``tasks``."""
+
+    tasks: int
+    span: int
+
+    def receivers(self, addresses: np.ndarray, sender: int) -> np.ndarray:
+        own = (mixed(addresses) % np.uint64(self.tasks)).astype(np.min_scalar_type(self.tasks))
+        return own - own % self.span + sender % self.span
+
+
 def recurring_keys(texts: DataFrame, extract: Extract) -> DataFrame:
     """A row per text: its ``id``, its ``total`` of keys, and those ``found`` more than once.
 
@@ -48,17 +65,30 @@ def recurring_keys(texts: DataFrame, extract: Extract) -> DataFrame:
     ``found`` lists the notes instead. Its order means nothing.
     """
     size = only_row(texts.selectExpr("sum(length(text) + 8)"))[0] or 0
-    tasks = task_count(texts, size // TEXT_BYTES_PER_TASK)
+    first, *further = _hops(task_count(texts, size // TEXT_BYTES_PER_TASK))
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        per_task = parcels.repartitionById(first.tasks, "task").groupBy("task")
+        for hop in further:
+            parcels = per_task.applyInArrow(_relay(hop), PARCEL)
+            per_task = parcels.repartitionById(first.tasks, "task").groupBy("task")
+        return per_task
+
     # A task that runs again must cut the same slices, or its parcels would not be the same.
-    sent = texts.sortWithinPartitions("id").mapInArrow(partial(_send, extract, tasks), PARCEL)
-    by_key = sent.repartitionById(tasks, "task").groupBy("task")
-    answered = by_key.applyInArrow(lambda parcels: _answer(parcels, tasks), PARCEL)
-    by_id = answered.repartitionById(tasks, "task").groupBy("task")
-    return by_id.applyInArrow(_per_text, "id long, total long, found array<long>")
+    sent = texts.sortWithinPartitions("id").mapInArrow(partial(_send, extract, first), PARCEL)
+    answered = delivered(sent).applyInArrow(lambda parcels: _answer(parcels, first), PARCEL)
+    return delivered(answered).applyInArrow(_per_text, "id long, total long, found array<long>")
+
+
+def _hops(tasks: int) -> list[_Hop]:
+    """As few hops as reach about so many tasks with at most ``FAN_OUT`` receivers per sender."""
+    count = next(count for count in itertools.count(1) if FAN_OUT**count >= tasks)
+    fan = math.ceil(tasks ** (1 / count))
+    return [_Hop(fan**count, fan**left) for left in reversed(range(count))]
 
 
 def _send(
-    extract: Extract, tasks: int, batches: Iterator[pa.RecordBatch]
+    extract: Extract, hop: _Hop, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches, "text"):
         ids = batch["id"].to_numpy()
@@ -71,18 +101,32 @@ def _send(
             notes = keys
         else:
             asked["notes"] = notes[single]
-        yield _parcels(ASKED, tasks, **asked)
-        yield _parcels(WITNESSES, tasks, keys=pd.unique(keys[repeated]))
-        yield _parcels(FOUND, tasks, ids=holders[repeated], notes=notes[repeated])
-        yield _parcels(TOTALS, tasks, ids=ids, notes=np.bincount(owners, minlength=len(ids)))
+        pack = partial(_parcels, hop, int(mixed(ids[:1])[0]))
+        yield pack(ASKED, **asked)
+        yield pack(WITNESSES, keys=pd.unique(keys[repeated]))
+        yield pack(FOUND, ids=holders[repeated], notes=notes[repeated])
+        yield pack(TOTALS, ids=ids, notes=np.bincount(owners, minlength=len(ids)))
+
+
+def _relay(hop: _Hop) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        packed = []
+        for kind in parcels["kind"].unique().to_pylist():
+            parts = zip(_PARTS, _opened(parcels, kind))
+            entries = {name: part for name, part in parts if len(part)}
+            packed.append(_parcels(hop, parcels["task"][0].as_py(), kind, **entries))
+        return pa.Table.from_batches(packed)
+
+    return pass_on
 
 
-def _answer(parcels: pa.Table, tasks: int) -> pa.Table:
+def _answer(parcels: pa.Table, hop: _Hop) -> pa.Table:
     ids, keys, notes = _opened(parcels, ASKED)
     _, witnesses, _ = _opened(parcels, WITNESSES)
     repeated = _is_repeated(np.concatenate([keys, witnesses]))[: len(keys)]
     notes = notes if len(notes) else keys
-    found = _parcels(FOUND, tasks, ids=ids[repeated], notes=notes[repeated])
+    sender = parcels["task"][0].as_py()
+    found = _parcels(hop, sender, FOUND, ids=ids[repeated], notes=notes[repeated])
     settled = parcels.filter(pc.is_in(parcels["kind"], pa.array([FOUND, TOTALS])))
     return pa.Table.from_batches([found, *settled.cast(found.schema).to_batches()])
 
@@ -100,14 +144,13 @@ def _is_repeated(keys: np.ndarray) -> np.ndarray:
     return pd.Series(keys).duplicated(keep=False).to_numpy()
 
 
-def _parcels(kind: str, tasks: int, **entries: np.ndarray) -> pa.RecordBatch:
+def _parcels(hop: _Hop, sender: int, kind: str, **entries: np.ndarray) -> pa.RecordBatch:
     """Deal entries out by their keys or, if they have none, by their ids."""
-    task = mixed(entries["keys" if "keys" in entries else "ids"]) % np.uint64(tasks)
-    task = task.astype(np.min_scalar_type(tasks))
+    task = hop.receivers(entries["keys" if "keys" in entries else "ids"], sender)
     order = np.argsort(task, kind="stable")
     offsets = run_offsets(task[order])
     count = len(offsets) - 1
-    packed = dict.fromkeys(("ids", "keys", "notes"), pa.array([b""] * count, pa.binary()))
+    packed = dict.fromkeys(_PARTS, pa.array([b""] * count, pa.binary()))
     for name, values in entries.items():
         packed[name] = (_compressed if name == "ids" else binary_column)(values[order], offsets)
     receivers = task[order[offsets[:-1]]].astype(np.int32)
@@ -116,12 +159,12 @@ def _parcels(kind: str, tasks: int, **entries: np.ndarray) -> pa.RecordBatch:
 
 def _compressed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(values[a:b]) for a, b in pairwise(offsets)], pa.binary())
+    return pa.array([compress(values[a:b]) for a, b in itertools.pairwise(offsets)], pa.binary())
 
 
 def _opened(parcels: pa.Table, kind: str) -> list[np.ndarray]:
     """The ids, keys and notes of all parcels of one kind."""
     chosen = parcels.filter(pc.equal(parcels["kind"], kind))
-    ids, keys, notes = (chosen[name].to_pylist() for name in ("ids", "keys", "notes"))
+    ids, keys, notes = (chosen[name].to_pylist() for name in _PARTS)
     ids = map(zstandard.ZstdDecompressor().decompress, filter(None, ids))
     return [np.frombuffer(b"".join(parts), np.int64) for parts in (ids, keys, notes)]
