@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnframe.llm import assign_slots, drop_contaminated, drop_near_duplicates, jobs
+from learnframe.llm.sharding import stored_order
 from learnframe.llm.workspace import stored, workspace
 from learnframe.sources.tables import read_table
 
@@ -50,9 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``, in place of any columns of these names.
 
-    All rows stay. The readings of a document share its shard, as do all rows without an id.
+    All rows stay, and slots keep the training order in which they were stored. The readings of a
+    document share its shard, as do all rows without an id.
     """
-    return assign_slots(docs, jobs.SHARDS)
+    return assign_slots(docs, jobs.SHARDS, order=stored_order(docs))
 
 
 STAGES = [

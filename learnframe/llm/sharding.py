@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnframe.errors import SettingsError
@@ -58,20 +60,30 @@ def assign_shards(
 
 
 def assign_slots(
-    rows: DataFrame, shards: int, key: str = "doc_id", order: str = "doc_id"
+    rows: DataFrame, shards: int, key: str = "doc_id", order: Column | None = None
 ) -> DataFrame:
     """:func:`assign_shards`, and a ``slot`` that numbers each shard's rows from 0 without gaps.
 
-    Slots follow the column ``order``, nulls first. Rows that tie in it, such as repeated ones, all
+    Slots follow ``order`` or else the key, nulls first. Rows that tie, such as repeated ones, all
     stay and take consecutive slots in any order. A large shard is numbered by many tasks.
     """
     stay = other_columns(rows, ["shard", "slot"])
-    packed = rows.selectExpr("struct(*) AS row", f"{quote(key)} AS key", f"{quote(order)} AS place")
+    place = F.col(quote(key)) if order is None else order
+    packed = rows.select(F.struct("*"), quote(key), place).toDF("row", "key", "place")
     placed = assign_shards(packed, shards, "key")
     counted = running_sums(placed, ["shard"], ["place"], {"n": "1"}, task_rows=DOCUMENTS_PER_TASK)
     return counted.selectExpr(*(f"row.{name}" for name in stay), "shard", "n - 1 AS slot")
 
 
+def stored_order(rows: DataFrame) -> Column | None:
+    """The order in which rows lie in their Parquet table, or None if they are not read from one."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return F.struct(F.length(origin.file_name).alias("digits"), origin.file_name, origin.row_index)
+
+
 def shard_moves(rows: DataFrame, before: int, after: int, key: str = "doc_id") -> DataFrame:
     """The rows that move when the number of shards changes, with ``from_shard``, ``to_shard``."""
     placed = assign_shards(assign_shards(rows, before, key, "from_shard"), after, key, "to_shard")

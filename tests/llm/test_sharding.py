@@ -10,7 +10,7 @@ import pytest
 
 from learnframe import SettingsError
 from learnframe.llm import assign_shards, assign_slots, jobs, shard_moves
-from learnframe.llm.sharding import jump_hash
+from learnframe.llm.sharding import jump_hash, stored_order
 from tests.helpers import grouped, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, with_clashes
@@ -55,6 +55,17 @@ def test_all_odd_rows_get_gapless_slots(spark):
         assert ids == sorted(ids)
 
 
+def test_slots_can_keep_the_order_of_a_sorted_table(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 700 AS doc_id", "xxhash64(id) AS position")
+    assert stored_order(rows) is None
+    path = str(tmp_path / "sorted")
+    rows.repartitionByRange(12, "position").sortWithinPartitions("position").write.parquet(path)
+    table = spark.read.parquet(path)
+    placed = rows_of(assign_slots(table, 2, order=stored_order(table)).orderBy("position"))
+    for members in grouped(placed, "shard").values():
+        assert [row["slot"] for row in members] == list(range(len(members)))
+
+
 def test_an_empty_table_stays_empty_and_there_must_be_a_shard(spark):
     assert rows_of(assign_slots(documents(spark, []), 4)) == []
     with pytest.raises(SettingsError):
