@@ -14,7 +14,7 @@ from learnframe.functions.sql import all_known, array, columns, listed, literal,
 from learnframe.operators.profiling import declare_domains
 from learnframe.operators.validation import check_training_input, require_columns, require_fields
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.plans.lineage import materialize_per_group, only_row, together
+from learnframe.plans.lineage import materialize, materialize_per_group, only_row, together
 from learnframe.plans.projections import evaluated_once
 from learnframe.plans.shards import group_id
 from learnframe.schemes.base import (
@@ -25,6 +25,7 @@ from learnframe.schemes.base import (
     Parts,
     Resumable,
     Scheme,
+    Summarizing,
     for_other_folds,
 )
 
@@ -235,6 +236,8 @@ def complete(typed: DataFrame, header: Header) -> DataFrame:
 
 def fit_typed(scheme: Scheme, typed: DataFrame, header: Header, name: str = DEFAULT_NAME) -> Model:
     """:func:`fit` for a settled header and rows that are already typed and labelled."""
+    if isinstance(scheme.acting(header), Summarizing):
+        return fit_statistics(scheme, scheme.statistics(typed, header), header, name)
     parts, groups = together(
         typed.sparkSession,
         [
@@ -245,9 +248,41 @@ def fit_typed(scheme: Scheme, typed: DataFrame, header: Header, name: str = DEFA
     return Model(scheme, header, parts, groups, name)
 
 
-def fit_folds(scheme: Scheme, folded: DataFrame, header: Header, folds: int) -> Model:
+def fit_statistics(
+    scheme: Summarizing, statistics: DataFrame, header: Header, name: str = DEFAULT_NAME
+) -> Model:
+    """The model, with its priors, that follows from each group's statistics alone."""
+    kept = materialize(statistics)
+    parts, groups = together(
+        kept.sparkSession,
+        [
+            lambda: scheme.solve(kept, header),
+            lambda: _groups(scheme.class_totals(kept, header), header, name),
+        ],
+    )
+    return Model(scheme, header, parts, groups, name)
+
+
+def fold_statistics(scheme: Scheme, folded: DataFrame, header: Header) -> DataFrame | None:
+    """The statistics of each group and ``FOLD``, if the scheme needs nothing else."""
+    if not isinstance(scheme.acting(header), Summarizing):
+        return None
+    return materialize(scheme.statistics(folded, header.keyed_by(*header.keys, FOLD)))
+
+
+def fit_folds(
+    scheme: Scheme,
+    folded: DataFrame,
+    header: Header,
+    folds: int,
+    statistics: DataFrame | None = None,
+) -> Model:
     """The family in which the model of each ``FOLD`` has learned from the other folds only."""
+    statistics = statistics or fold_statistics(scheme, folded, header)
     header = header.keyed_by(*header.keys, FOLD)
+    if statistics:
+        shared = for_other_folds(statistics, folds)
+        return fit_statistics(scheme, scheme.merged(shared, header), header, "fold")
     parts, groups = together(
         folded.sparkSession,
         [
@@ -271,15 +306,16 @@ def _class_totals(typed: DataFrame, header: Header) -> DataFrame:
 def _groups(totals: DataFrame, header: Header, name: str) -> DataFrame:
     """``Model.groups`` from one or more rows of :func:`_class_totals` per group."""
     size = len(header.labels) or int(header.target is not None)
-    sums = [f"sum(totals[{k}])" for k in range(size)]
+    trained = "coalesce(sum(trained), 0)"
+    sums = [f"coalesce(sum(totals[{k}]), 0D)" for k in range(size)]
     smoothing = int(header.has_nominal_class)
     priors = (
-        f"try_divide({total} + {smoothing}, sum(trained) + {smoothing * size})" for total in sums
+        f"try_divide({total} + {smoothing}, {trained} + {smoothing * size})" for total in sums
     )
     name_parts = [*(f"string({key})" for key in quoted(header.keys)), literal(name)]
     merged = {
         "model_name": f"concat_ws('_', {', '.join(name_parts)})",
-        "trained": "sum(trained)",
+        "trained": trained,
         "totals": f"cast({array(sums)} AS array<double>)",
         "prior": f"cast({array(priors)} AS array<double>)",
     }

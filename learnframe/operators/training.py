@@ -16,7 +16,9 @@ from learnframe.model import (
     Model,
     complete,
     fit_folds,
+    fit_statistics,
     fit_typed,
+    fold_statistics,
     labelled,
     settled_header,
     training_rows,
@@ -100,14 +102,22 @@ def train(
     grouped, header = _grouped(rows, header, settings)
     sample = _sample(grouped, header, settings)
     used = labelled(sample, header)
+    folded = per_fold = None
+    if settings.evaluation is Evaluation.CROSS_VALIDATION:
+        folded = _folded(used, header, settings)
+        per_fold = fold_statistics(settings.scheme, folded, header)
 
-    model, (trial_model, predicted) = together(
-        rows.sparkSession,
-        [
-            lambda: _final_model(used, header, settings, saved, unused_columns(rows, header)),
-            lambda: _predict_held_out(used, header, settings),
-        ],
-    )
+    def final_model() -> Model:
+        fitted = saved.resumed(used, ROW) if saved else _fit_all(used, per_fold, header, settings)
+        return _published(fitted, settings, unused_columns(rows, header))
+
+    def held_out() -> tuple[Model | None, DataFrame | None]:
+        if folded is None:
+            return _predict_split(used, header, settings)
+        family = fit_folds(settings.scheme, folded, header, settings.folds, per_fold)
+        return family, family.predict(spread(folded))
+
+    model, (trial_model, predicted) = together(rows.sparkSession, [final_model, held_out])
     _report_unevaluated(model, settings, test)
     if settings.evaluation is Evaluation.SEPARATE_TEST:
         key = settings.row_key if settings.row_key in test.columns else None
@@ -217,17 +227,17 @@ def _folded(used: DataFrame, header: Header, settings: TrainingSettings) -> Data
     return assign_folds(used, ROW, settings.folds, class_field, header.keys, settings.seed, FOLD)
 
 
-def _final_model(
-    used: DataFrame,
-    header: Header,
-    settings: TrainingSettings,
-    saved: Model | None,
-    ignored: tuple[str, ...],
+def _fit_all(
+    used: DataFrame, per_fold: DataFrame | None, header: Header, settings: TrainingSettings
 ) -> Model:
-    if saved:
-        model = saved.resumed(used, ROW)
-    else:
-        model = fit_typed(settings.scheme, used, header, settings.model_name)
+    """The folds' statistics stand for all rows, unless a group may be too small for folds."""
+    scheme, name = settings.scheme, settings.model_name
+    if per_fold is None or header.keys or per_fold.isEmpty():
+        return fit_typed(scheme, used, header, name)
+    return fit_statistics(scheme, scheme.merged(per_fold, header), header, name)
+
+
+def _published(model: Model, settings: TrainingSettings, ignored: tuple[str, ...]) -> Model:
     large_enough = model.groups.where(f"trained >= {settings.min_rows}")
     model = replace(model, groups=large_enough, ignored_fields=ignored)
     if settings.model_folder:
@@ -235,13 +245,9 @@ def _final_model(
     return model
 
 
-def _predict_held_out(
+def _predict_split(
     used: DataFrame, header: Header, settings: TrainingSettings
 ) -> tuple[Model | None, DataFrame | None]:
-    if settings.evaluation is Evaluation.CROSS_VALIDATION:
-        folded = _folded(used, header, settings)
-        family = fit_folds(settings.scheme, folded, header, settings.folds)
-        return family, family.predict(spread(folded))
     if settings.evaluation is Evaluation.SPLIT:
         parted = assign_split(
             used, ROW, settings.train_percent, header.keys, settings.seed, "_part"

@@ -20,6 +20,7 @@ from learnframe.errors import SettingsError
 from learnframe.fields import FieldType, Header, Kind
 from learnframe.functions.arrays import indexes
 from learnframe.functions.sql import quoted
+from learnframe.plans.lineage import materialize
 from learnframe.registry import Configurable, Registry
 
 log = logging.getLogger(__name__)
@@ -91,6 +92,32 @@ class Scheme(Configurable, ABC):
         return self.fit(for_other_folds(rows, folds), header)
 
 
+class Summarizing(Scheme):
+    """A scheme that sees its rows only through statistics which merge exactly.
+
+    One pass then gives its models, their priors and all folds of a cross-validation.
+    """
+
+    @abstractmethod
+    def statistics(self, rows: DataFrame, header: Header) -> DataFrame:
+        """The statistics of each group."""
+
+    @abstractmethod
+    def merged(self, statistics: DataFrame, header: Header) -> DataFrame:
+        """The statistics of each group, from those of its parts."""
+
+    @abstractmethod
+    def solve(self, statistics: DataFrame, header: Header) -> Parts:
+        """The models that follow from materialized statistics."""
+
+    @abstractmethod
+    def class_totals(self, statistics: DataFrame, header: Header) -> DataFrame:
+        """Rows that add up to each group's ``trained`` rows and the ``totals`` of its class."""
+
+    def fit(self, rows: DataFrame, header: Header) -> Parts:
+        return self.solve(materialize(self.statistics(rows, header)), header)
+
+
 class Resumable(Scheme):
     """A scheme that can go on learning from a saved model and new rows alone."""
 

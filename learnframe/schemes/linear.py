@@ -24,7 +24,7 @@ from learnframe.schemes.base import (
     REGRESSOR,
     Parts,
     Scheme,
-    for_other_folds,
+    Summarizing,
     register_scheme,
 )
 from learnframe.schemes.domains import VALUES, Domains, open_fields
@@ -67,7 +67,7 @@ class LinearModel(Scheme):
 
 @register_scheme
 @dataclass(frozen=True)
-class LinearRegression(LinearModel):
+class LinearRegression(LinearModel, Summarizing):
     """Least squares with an intercept. A missing number takes its mean in the fitted rows.
 
     Where the fit is not unique, ``degenerate`` decides: 'drop' gives the redundant terms weight 0
@@ -91,14 +91,17 @@ class LinearRegression(LinearModel):
             raise SettingsError("degenerate='mean' needs the domains of all nominal predictors")
         return _OpenLinearRegression(self.ridge, self.min_rows)
 
-    def fit(self, rows: DataFrame, header: Header) -> Parts:
-        return self._solve(term_moments(rows, header), header)
+    def statistics(self, rows: DataFrame, header: Header) -> DataFrame:
+        return term_moments(rows, header)
 
-    def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        shared = for_other_folds(term_moments(rows, header), folds, header.keys)
-        return self._solve(pool_pairs(shared, header.keys), header)
+    def merged(self, statistics: DataFrame, header: Header) -> DataFrame:
+        return pool_pairs(statistics, header.keys)
 
-    def _solve(self, cells: DataFrame, header: Header) -> Parts:
+    def class_totals(self, statistics: DataFrame, header: Header) -> DataFrame:
+        of_class = statistics.where(f"i = {len(terms_of(header))}")
+        return of_class.selectExpr(*quoted(header.keys), "n AS trained", "array(n * mean_i) totals")
+
+    def solve(self, statistics: DataFrame, header: Header) -> Parts:
         count = len(terms_of(header))
         usable = f"n >= {self.min_rows} AND rank >= {count if self.degenerate == 'mean' else 0}"
         fit = {
@@ -108,7 +111,7 @@ class LinearRegression(LinearModel):
             "collinear": "rank < varying",
             "fit_rmse": f"sqrt(try_divide(if({usable}, residuals[0], total_squares[0]), n))",
         }
-        solved = least_squares(cells, header.keys, count, ridge=self.ridge)
+        solved = least_squares(statistics, header.keys, count, ridge=self.ridge)
         fits = solved.selectExpr(*quoted(header.keys), "n", *aliased(fit))
         return {"fits": materialize_per_group(fits, header.keys)}
 

@@ -14,7 +14,17 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from learnframe.fields import ROW, Header, nominal
 from learnframe.functions.probability import with_softmax
-from learnframe.functions.sql import add, aliased, columns, listed, literal, over, quoted, texts
+from learnframe.functions.sql import (
+    add,
+    aliased,
+    array,
+    columns,
+    listed,
+    literal,
+    over,
+    quoted,
+    texts,
+)
 from learnframe.kernels.in_turn import posteriors_in_turn
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
@@ -27,7 +37,7 @@ from learnframe.schemes.base import (
     PREDICTION,
     Incremental,
     Parts,
-    for_other_folds,
+    Summarizing,
     register_scheme,
 )
 from learnframe.schemes.bayes_statistics import ENTRY, Cells, statistics_of, with_open_domain
@@ -38,7 +48,7 @@ from learnframe.schemes.growing_domains import DOMAIN_SIZES, EVIDENCE, with_evid
 
 @register_scheme
 @dataclass(frozen=True)
-class NaiveBayes(Incremental):
+class NaiveBayes(Summarizing, Incremental):
     """A missing value drops its factor. So does a number that some label has seen under twice."""
 
     name = "naive_bayes"
@@ -46,17 +56,23 @@ class NaiveBayes(Incremental):
     tie_tolerance = 1e-9
     min_sd: float = 0.001
 
-    def fit(self, rows: DataFrame, header: Header) -> Parts:
-        return {"statistics": materialize(statistics_of(rows, header, header.keys))}
+    def statistics(self, rows: DataFrame, header: Header) -> DataFrame:
+        return statistics_of(rows, header, header.keys)
 
-    def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
-        both = parts["statistics"].unionByName(statistics_of(rows, header, header.keys))
-        return {"statistics": materialize(pool(both, [*header.keys, *ENTRY]))}
+    def merged(self, statistics: DataFrame, header: Header) -> DataFrame:
+        return pool(statistics, [*header.keys, *ENTRY])
+
+    def solve(self, statistics: DataFrame, header: Header) -> Parts:
+        return {"statistics": statistics}
 
-    def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        entry = [*header.keys, *ENTRY]
-        shared = for_other_folds(statistics_of(rows, header, header.keys), folds, entry)
-        return {"statistics": materialize(pool(shared, entry))}
+    def class_totals(self, statistics: DataFrame, header: Header) -> DataFrame:
+        totals = array(f"if(class_label = {literal(label)}, n, 0D)" for label in header.labels)
+        labels = statistics.where(f"field_name = {literal(header.target.name)}")
+        return labels.selectExpr(*quoted(header.keys), "n AS trained", f"{totals} AS totals")
+
+    def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
+        both = parts["statistics"].unionByName(self.statistics(rows, header))
+        return {"statistics": materialize(self.merged(both, header))}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         cells = Cells(header, self._sd)

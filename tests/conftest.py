@@ -10,6 +10,12 @@ from tests.built_tables import write_tables
 from tests.helpers import Tables, setting
 
 
+def _given_tables(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables", help="run the job tests on this folder under TEST_DATA_DIR, such as sf0.1"
@@ -37,7 +43,7 @@ def spark():
 def tables(request, spark, tmp_path_factory) -> Tables:
     """Small tables that are full of odd rows and hot keys."""
     if chosen := request.config.getoption("--tables"):
-        return Tables(spark, Path(os.environ["TEST_DATA_DIR"], chosen))
+        return Tables(spark, _given_tables(chosen))
     return Tables(spark, write_tables(tmp_path_factory.mktemp("tables")))
 
 
@@ -45,7 +51,7 @@ def tables(request, spark, tmp_path_factory) -> Tables:
 def large_tables(request, spark) -> Tables:
     """Tables with enough rows to judge a learner's accuracy."""
     chosen = request.config.getoption("--tables") or "sf0.01"
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"], chosen))
+    return Tables(spark, _given_tables(chosen))
 
 
 @pytest.fixture
