@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-from learnframe.llm.kernels.markup import FURNITURE, PROSE, Element, TextBlock
+from learnframe.llm.kernels.markup import ARTICLE_MARK, FURNITURE, PROSE, Element, TextBlock
 
 FEATURES = (
     "bias",
@@ -24,6 +24,9 @@ FEATURES = (
 )
 # Text in an element that is marked as the main part, or as an article, counts so many times.
 MARK_FACTORS = (1, 4, 32)
+# So does text that stands together with the headline and makes up at least this share of the page.
+HEADED_FACTOR = 8
+HEADED_SHARE = 0.15
 NOTICE_LENGTH = 300
 FARTHEST_KIN = 6
 _NOTICE = re.compile("©|advertisement|cookies|privacy policy|rights reserved|sponsored|subscribe")
@@ -32,11 +35,9 @@ _NOTICE = re.compile("©|advertisement|cookies|privacy policy|rights reserved|sp
 def block_features(blocks: list[TextBlock], elements: list[Element]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of a page."""
     boilerplate, marks = _inherited_hints(blocks, elements)
-    fullest = _fullest_element(blocks, boilerplate, marks)
-    inside = {fullest}
-    for element in elements[1:]:
-        if element.parent in inside:
-            inside.add(element)
+    headed = _subtree(_headed_element(blocks, boilerplate, elements[0]), elements)
+    fullest = _fullest_element(blocks, boilerplate, marks, headed)
+    inside = _subtree(fullest, elements)
     features = []
     for block in blocks:
         text, element = block.text, block.element
@@ -44,6 +45,7 @@ def block_features(blocks: list[TextBlock], elements: list[Element]) -> list[tup
         # The header of an article is left out, but for the headline in it.
         heads_article = is_headline and marks[element] and boilerplate[element] == "header"
         is_plain = not boilerplate[element] or heads_article
+        is_apart = marks[element] < ARTICLE_MARK and element not in headed and element not in inside
         features.append(
             (
                 1.0,
@@ -54,8 +56,8 @@ def block_features(blocks: list[TextBlock], elements: list[Element]) -> list[tup
                 is_headline,
                 len(text) < NOTICE_LENGTH and bool(_NOTICE.search(text.lower())),
                 not is_plain,
-                bool(is_plain and marks[element]),
-                marks[element] < marks.get(fullest, 0),
+                marks[element] / ARTICLE_MARK if is_plain else 0.0,
+                is_apart or marks[element] < marks.get(fullest, 0),
                 bool(is_plain and element in inside),
             )
         )
@@ -101,8 +103,31 @@ def _inherited_hints(
     return boilerplate, marks
 
 
+def _subtree(top: Element | None, elements: list[Element]) -> set[Element | None]:
+    found = {top}
+    for element in elements[1:]:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _headed_element(
+    blocks: list[TextBlock], boilerplate: dict[Element, str], root: Element
+) -> Element:
+    """The smallest element with the first headline and a fair share of other text, or the root."""
+    plain = (block.element for block in blocks if not boilerplate[block.element])
+    headline = element = next((one for one in plain if one.tag == "h1"), root)
+    enough = headline.characters + HEADED_SHARE * root.characters
+    while element is not root and element.characters < enough:
+        element = element.parent
+    return element
+
+
 def _fullest_element(
-    blocks: list[TextBlock], boilerplate: dict[Element, str], marks: dict[Element, int]
+    blocks: list[TextBlock],
+    boilerplate: dict[Element, str],
+    marks: dict[Element, int],
+    headed: set[Element | None],
 ) -> Element | None:
     """The element with the most plain text in its children, or in itself."""
     amounts: Counter[Element] = Counter()
@@ -110,6 +135,7 @@ def _fullest_element(
         element = block.element
         if not boilerplate[element]:
             amount = len(block.text) * (1 - block.linked_share)
+            amount *= HEADED_FACTOR if element in headed else 1
             if element.tag not in PROSE:
                 amounts[element] += amount
             if element.parent:

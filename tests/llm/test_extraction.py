@@ -41,6 +41,11 @@ PAGES = {
         </div><div><div>Buy now.</div>{MENU}</div><div>© Someone. All rights reserved.</div>""",
         ["Title", ONE, "No.", "eggs", "milk", TWO],
     ),
+    "unnamed comments": (
+        f"""<div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p></div></div>
+        <div><h3>Readers say</h3><p>{OTHER}</p><p>{OTHER}</p><p>{OTHER}</p></div>""",
+        ["Title", ONE, TWO],
+    ),
     "table in a form": (
         f"<form><table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<p>{TWO}<td>{MENU}</table></form>",
         ["Title", ONE, TWO],
