@@ -30,7 +30,7 @@ SHARD_ROWS = 12_500
 BUNDLES_PER_GROUP = 256
 SHARDS_PER_TASK = 128
 # States with more terms than this in all stay in a table, however few they are.
-TERMS_ON_DRIVER = 500_000
+FEW_TERMS = 500_000
 
 
 def group_id(keys: Sequence[str]) -> Column:
@@ -149,7 +149,7 @@ def _passes(
 ) -> passes.Passes:
     split = groups.where("pieces > 1")
     large = split.select(group_id(keys).alias("group"), "profile", "bundles")
-    are_few = f"count(*) <= {passes.FEW_GROUPS} AND sum(terms) <= {TERMS_ON_DRIVER}"
+    are_few = f"count(*) <= {passes.FEW_GROUPS} AND sum(terms) <= {FEW_TERMS}"
     if only_row(split.selectExpr(are_few))[0]:
         return passes.FewGroups(learner, most_bundles, large)
     return passes.ManyGroups(learner, most_bundles, large, tasks)
