@@ -11,13 +11,13 @@ Texts are compressed in chunks, all of them; else a long text would be its own d
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from learnframe.errors import ModelError, SettingsError
@@ -29,7 +29,7 @@ from learnframe.plans.ordering import first_rows
 from learnframe.sources.snapshots import Snapshots
 
 CHUNK_BYTES = 2048
-CHUNKS_PER_DICTIONARY = 1000
+CHUNKS_PER_HALF = 1000
 DICTIONARY_BYTES = 96 << 10
 LEVEL = 3
 # Sizes are divided by the length plus this, so that a few bytes are never strong evidence.
@@ -44,9 +44,9 @@ DictionaryPair = tuple[bytes, bytes]
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """A pair of dictionaries for each half of the sample, and the weights of the curve."""
+    """The two dictionaries, and the weights of the curve."""
 
-    dictionaries: tuple[DictionaryPair, ...]
+    dictionaries: DictionaryPair
     weights: tuple[float, ...]
 
     @classmethod
@@ -61,9 +61,9 @@ class CompressionClassifier:
     ) -> CompressionClassifier:
         """Learn from a uniform sample of at most ``sample_rows`` documents labelled 1 or 0 (bad).
 
-        Each half of the sample gives a pair of dictionaries, built from up to
-        ``CHUNKS_PER_DICTIONARY`` chunks each. The curve is fitted on sizes measured with the other
-        half's pair, as they will be for unseen text.
+        Each half of the sample gives up to ``CHUNKS_PER_HALF`` chunks of either kind, from which
+        the dictionaries are built. The curve is fitted on sizes that are measured with dictionaries
+        of the other half only, so that it holds for unseen text.
 
         Rows with another label, or without an id or a document, are ignored. Rows that share an
         id count once. Without examples of both labels all texts get the same score, the smoothed
@@ -81,14 +81,14 @@ class CompressionClassifier:
         )
         with workspace(docs.sparkSession) as keep:
             sample = keep(sample)
-            pairs = _train_dictionaries(sample)
-            halves = [
-                sample.where(f"fold != {fold}").select("id", "label", _features([pair], "text"))
-                for fold, pair in zip(FOLDS, pairs)
-            ]
+            chunks, halves = _drawn_chunks(sample), []
+            for fold in FOLDS:
+                pair = _dictionaries([chunk for chunk in chunks if chunk.fold != fold])
+                halves.append(sample.where(f"fold = {fold}").select("id", "label", _features(pair)))
             rows = sorted(collect_at_most(DataFrame.union(*halves), sample_rows, "sampled rows"))
         features = np.array([row[2] for row in rows]).reshape(-1, 2)
-        return cls(pairs, _calibrate(features, np.array([row.label for row in rows])))
+        weights = _calibrate(features, np.array([row.label for row in rows]))
+        return cls(_dictionaries(chunks), weights)
 
     def score(self, docs: DataFrame, text_column: str = "text", name: str = "score") -> DataFrame:
         """Append the probability that each row's whole text, of any length, is good.
@@ -105,41 +105,41 @@ class CompressionClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add this classifier to the folder as its latest version."""
-        pairs = [[base64.b64encode(part).decode() for part in pair] for pair in self.dictionaries]
-        Snapshots(spark, folder).publish({"dictionaries": pairs, "weights": self.weights})
+        pair = [base64.b64encode(dictionary).decode() for dictionary in self.dictionaries]
+        Snapshots(spark, folder).publish({"dictionaries": pair, "weights": self.weights})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CompressionClassifier:
         saved = Snapshots(spark, folder).latest() or {}
         if "dictionaries" not in saved:
             raise ModelError(f"there is no compression classifier in {folder}")
-        pairs = tuple(tuple(map(base64.b64decode, pair)) for pair in saved["dictionaries"])
-        return cls(pairs, tuple(saved["weights"]))
+        return cls(tuple(map(base64.b64decode, saved["dictionaries"])), tuple(saved["weights"]))
 
     def _probability(self, text_column: str) -> Column:
-        pairs, (bias, *slopes) = self.dictionaries, self.weights
+        pair, (bias, *slopes) = self.dictionaries, self.weights
 
         @F.pandas_udf("double")
         def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            compressors = _compressors(pairs)
+            compressors = _compressors(pair)
             for texts in batches:
                 yield pd.Series(_logistic(bias + (_measure(compressors, texts) * slopes).sum(1)))
 
         return probability(F.expr(f"binary(coalesce({quote(text_column)}, ''))"))
 
 
-def _train_dictionaries(sample: DataFrame) -> tuple[DictionaryPair, ...]:
+def _drawn_chunks(sample: DataFrame) -> list[Row]:
     places = f"explode(sequence(1, length(text), {CHUNK_BYTES})) AS place"
     chunks = sample.where("length(text) > 0").selectExpr("id", "fold", "label", places)
     chunks = chunks.selectExpr("*", "xxhash64(id, place) AS draw")
-    drawn = first_rows(chunks, ["fold", "label"], ["draw"], CHUNKS_PER_DICTIONARY)
+    drawn = first_rows(chunks, ["fold", "label"], ["draw"], CHUNKS_PER_HALF)
     chunks = sample.select("id", "text").join(F.broadcast(drawn), "id")
-    chunks = chunks.selectExpr("draw", "fold", "label", f"substr(text, place, {CHUNK_BYTES})")
-    examples = {(fold, label): [] for fold in FOLDS for label in (0, 1)}
-    most = len(examples) * CHUNKS_PER_DICTIONARY
-    for _, fold, label, chunk in sorted(collect_at_most(chunks, most, "chunks")):
-        examples[fold, label].append(bytes(chunk))
-    return tuple((_dictionary(examples[fold, 0]), _dictionary(examples[fold, 1])) for fold in FOLDS)
+    chunks = chunks.selectExpr("draw", "fold", "label", f"substr(text, place, {CHUNK_BYTES}) text")
+    return sorted(collect_at_most(chunks, 2 * len(FOLDS) * CHUNKS_PER_HALF, "chunks"))
+
+
+def _dictionaries(chunks: list[Row]) -> DictionaryPair:
+    bad, good = ([bytes(chunk.text) for chunk in chunks if chunk.label == kind] for kind in (0, 1))
+    return _dictionary(bad), _dictionary(good)
 
 
 def _dictionary(chunks: list[bytes]) -> bytes:
@@ -151,33 +151,28 @@ def _dictionary(chunks: list[bytes]) -> bytes:
     return trained.as_bytes()
 
 
-def _features(pairs: Sequence[DictionaryPair], text: str) -> Column:
+def _features(pair: DictionaryPair) -> Column:
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_measure(_compressors(pairs), texts)))
+        return pd.Series(list(_measure(_compressors(pair), texts)))
 
-    return features(text)
+    return features("text")
 
 
-def _compressors(pairs: Sequence[DictionaryPair]) -> list[zstandard.ZstdCompressor]:
-    return [
-        zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(part), write_dict_id=False)
-        for pair in pairs
-        for part in pair
-    ]
+def _compressors(pair: DictionaryPair) -> list[zstandard.ZstdCompressor]:
+    loaded = map(zstandard.ZstdCompressionDict, pair)
+    return [zstandard.ZstdCompressor(LEVEL, one, write_dict_id=False) for one in loaded]
 
 
 def _measure(compressors: list[zstandard.ZstdCompressor], texts: Iterable[bytes]) -> np.ndarray:
-    """Per text: what the good dictionaries save over the bad ones, and the share that repeats."""
+    """Per text: what the good dictionary saves over the bad, and what the better one saves."""
     rows = []
     for text in texts:
         chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
         rows.append([len(text), *(sum(map(len, map(c.compress, chunks))) for c in compressors)])
-    sizes = np.array(rows, float).reshape(-1, 1 + len(compressors))
-    length, bad, good = sizes[:, 0], sizes[:, 1::2].mean(1), sizes[:, 2::2].mean(1)
-    saved = np.maximum(length - np.minimum(bad, good), 0) / (length + SMOOTHING_BYTES)
-    # The high power leaves ordinary prose, which about halves, close to nothing.
-    return np.column_stack([(bad - good) / (length + SMOOTHING_BYTES), saved**8])
+    length, bad, good = np.array(rows, float).reshape(-1, 3).T
+    savings = np.column_stack([bad - good, np.maximum(length - np.minimum(bad, good), 0)])
+    return savings / (length[:, None] + SMOOTHING_BYTES)
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
