@@ -2,7 +2,7 @@
 
 A centre is a running mean, so it moves ever more slowly. Rows are therefore taken in blocks that
 grow with the rows before them, and all rows of a block are assigned at once by the centres as they
-were when it began. A few hundred blocks serve any table, and each reads only its own rows.
+were when it began. About a hundred blocks serve any table, and each reads only its own rows.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from learnframe.schemes.clusterers import Clusterer
 # A centre that has not learned this way before counts as so many rows.
 STORED_CENTRE_ROWS = 100
 # A block has this share of the rows that the centres have already taken in.
-BLOCK_GROWTH = 0.1
+BLOCK_GROWTH = 0.2
 MAX_BLOCKS = 1000
 
 
