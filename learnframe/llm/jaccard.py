@@ -7,6 +7,9 @@ the length at which its estimated cost is lowest.
 No row is ever made for a pair of documents. Copies become one set, similar sets are gathered into
 blocks of bounded size, and two blocks meet in a task only if their prefixes share enough. The task
 gives a row per linked set, not per link. A large group of near copies is so spread over many tasks.
+
+Where only the components are wanted, such a group is first connected along a tree of its blocks.
+What is connected so is a clan, and blocks of the same clan need not meet at all.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from learnframe.plans.joins import lookup
 MOST_MATCHES = 16
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 18
+# Similar sets that fill more blocks than this are connected along a tree with so many branches.
+CROWD_BLOCKS = 8
 
 
 def jaccard_components(
@@ -39,6 +44,7 @@ def jaccard_components(
     shingle_words: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent``.
 
@@ -46,7 +52,9 @@ def jaccard_components(
     for a shingle has them all as its only one. Shingles are compared by 64-bit hashes.
 
     Returns a row per document: its id, ``n_shingles``, ``component_id``, the smallest id that its
-    links reach, and ``n_links``, the number of other documents that it is linked with.
+    links reach, and ``n_links``, the number of other documents that it is linked with. Without
+    ``count_links`` that column is left out, and a group of near copies costs work in proportion to
+    its size instead of its square. The components are the same.
 
     A null, empty or blank text has no shingles and no links. Texts of any length count whole. A
     pair exactly at the threshold is linked. Rows without an id are left out, rows that share one
@@ -58,18 +66,16 @@ def jaccard_components(
     with workspace(docs.sparkSession) as keep:
         sets = keep(_sets(texts, percent, shingle_words))
         classes = keep(_classes(sets))
-        blocks = keep(_blocks(keep(_with_prefixes(classes, percent, keep)), keep))
-        meetings = _meetings(blocks, keep)
-        links = keep(meetings.mapInArrow(partial(_link, percent), "id long, root long, links long"))
+        find_links = _all_links if count_links else _spanning_links
+        links = find_links(keep(_with_prefixes(classes, percent, keep)), percent, keep)
         outcomes = keep(_outcomes(classes, links, percent, keep))
-        return stored(
-            lookup(sets.drop("shared"), outcomes, ["class"]).selectExpr(
-                f"id AS {quote(id_column)}",
-                "size AS n_shingles",
-                "coalesce(component, id) AS component_id",
-                "coalesce(links, 0) AS n_links",
-            )
+        found = lookup(sets.drop("shared"), outcomes, ["class"]).selectExpr(
+            f"id AS {quote(id_column)}",
+            "size AS n_shingles",
+            "coalesce(component, id) AS component_id",
+            "coalesce(links, 0) AS n_links",
         )
+        return stored(found if count_links else found.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -86,7 +92,7 @@ def drop_near_duplicates(
     docs = one_row_per_id(docs, id_column, text_column)
     rows = docs.selectExpr(f"bigint({quote(id_column)}) AS id", "struct(*) AS row")
     texts = rows.selectExpr("id", f"row.{quote(text_column)} AS text")
-    components = jaccard_components(texts, percent, shingle_words, "id")
+    components = jaccard_components(texts, percent, shingle_words, "id", count_links=False)
     later = components.where("id != component_id").selectExpr("id", "true AS is_copy")
     return lookup(rows, later, ["id"]).where("is_copy IS NULL").select("row.*")
 
@@ -128,6 +134,7 @@ def _with_prefixes(classes: DataFrame, percent: int, keep: Keep) -> DataFrame:
         "id",
         f"struct({member}) AS member",
         f"{anchor} AS anchor",
+        "bigint(NULL) AS clan",
         f"greatest(1 / {BLOCK_SETS}, size(ranked) / {BLOCK_SHINGLES}) AS load",
     )
 
@@ -144,43 +151,90 @@ def _cheapest_matches() -> str:
     return let("base", postings.format("1", "spare"), f"array_min({options}).m")
 
 
-def _blocks(sets: DataFrame, keep: Keep) -> DataFrame:
+def _all_links(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Verify every pair of blocks whose prefixes share enough."""
+    blocks = keep(_blocks(_with_piece(sets, "anchor", keep)))
+    postings = _postings(blocks).drop("clan")
+    pairs = postings.join(postings.withColumnRenamed("block", "other"), "shingle")
+    return _verified(blocks, _visits(pairs.where("other < block")), percent, keep)
+
+
+def _spanning_links(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Links that give the same components as all do, without comparing a clan with itself."""
+    crowds = keep(_blocks(_with_piece(sets, "anchor", keep).where(f"pieces > {CROWD_BLOCKS}")))
+    if crowds.isEmpty():
+        return _all_links(sets, percent, keep)
+    parent = f"(piece - 1) div {CROWD_BLOCKS} AS piece"
+    children = crowds.where("piece > 0").selectExpr("anchor", parent, "id", "load")
+    tree = children.join(crowds.selectExpr("anchor", "piece", "id AS host"), ["anchor", "piece"])
+    known = _verified(crowds, tree.select("host", "id", "load"), percent, keep)
+
+    blocks = keep(_blocks(_with_piece(_in_clans(sets, known, keep), "anchor", keep)))
+    postings = _postings(blocks)
+    others = postings.selectExpr("block AS other", "clan AS other_clan", "shingle")
+    # Asking first which clans hold a shingle means that no pair within a clan is ever formed.
+    foreign = postings.join(others.drop("other").distinct(), "shingle").where("other_clan < clan")
+    pairs = foreign.join(others, ["shingle", "other_clan"])
+    return known.unionByName(_verified(blocks, _visits(pairs), percent, keep))
+
+
+def _in_clans(sets: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+    """Make a ``clan``, with blocks of its own, of each component that fills more than one."""
+    components = smallest_reachable(links.select("id", "root"), keep)
+    reached = sets.join(components, "id", "left")
+    reached = reached.selectExpr("id", "load", "coalesce(component, id) AS clan")
+    large = reached.groupBy("clan").agg(F.expr("sum(load) AS total")).where("total > 1")
+    clans = keep(lookup(reached, keep(large), ["clan"], "inner").select("id", "clan"))
+    marked = sets.drop("clan").join(clans, "id", "left")
+    return marked.withColumn("anchor", F.coalesce("clan", "anchor"))
+
+
+def _blocks(dealt: DataFrame) -> DataFrame:
     per_block = {"id": "min(id)", "load": "sum(load)", "members": "collect_list(member)"}
-    blocks = _with_piece(sets, "anchor", keep).groupBy("anchor", "piece").agg(*columns(per_block))
+    blocks = dealt.groupBy("anchor", "clan", "piece").agg(*columns(per_block))
     prefixes = "flatten(transform(members, m -> slice(m.shingles, 1, m.prefix)))"
     return blocks.selectExpr(
-        *per_block,
-        "array_min(members.matches) AS matches",
-        f"array_distinct({prefixes}) AS prefixes",
+        "*", "array_min(members.matches) AS matches", f"array_distinct({prefixes}) AS prefixes"
     )
 
 
-def _meetings(blocks: DataFrame, keep: Keep) -> DataFrame:
-    """The ``members`` of a block with a bounded party of ``guests``, or with null for themselves.
+def _postings(blocks: DataFrame) -> DataFrame:
+    """A common shingle has one posting per block. A block without a clan is its own."""
+    return blocks.selectExpr(
+        "struct(load, id, matches) AS block",
+        "coalesce(clan, id) AS clan",
+        "explode(prefixes) AS shingle",
+    )
+
+
+def _visits(pairs: DataFrame) -> DataFrame:
+    """From a row per prefix shingle that two blocks share: the smaller visits the larger."""
+    sides = columns({"host": "greatest(block, other)", "guest": "least(block, other)"})
+    visits = pairs.groupBy(*sides).count().where("count >= least(host.matches, guest.matches)")
+    return visits.selectExpr("host.id AS host", "guest.id AS id", "guest.load AS load")
+
+
+def _verified(blocks: DataFrame, visits: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    meetings = _meetings(blocks, keep(_with_piece(keep(visits), "host", keep)))
+    return keep(meetings.mapInArrow(partial(_link, percent), "id long, root long, links long"))
 
-    A common shingle has one posting per block, not per document. The smaller block travels.
-    """
-    postings = blocks.selectExpr("struct(load, id, matches) AS block", "explode(prefixes) shingle")
-    hosts, guests = (postings.withColumnRenamed("block", side) for side in ("host", "guest"))
-    shared = hosts.join(guests, "shingle").where("guest < host").groupBy("host", "guest").count()
-    visits = shared.where("count >= least(host.matches, guest.matches)")
-    visits = keep(visits.selectExpr("host.id AS host", "guest.id AS id", "guest.load AS load"))
-    visits = keep(_with_piece(visits, "host", keep))
 
+def _meetings(blocks: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``members`` of a block with a bounded party of ``guests``, or null for themselves."""
     members = blocks.select("id", "members")
     parties = visits.join(members, "id").groupBy("host", "piece")
     parties = parties.agg(F.expr("flatten(collect_list(members)) AS guests"))
     rooms = visits.select("host", "piece").distinct().join(members.toDF("host", "members"), "host")
     with_guests = rooms.join(parties, ["host", "piece"]).select("members", "guests")
-    alone = members.where("size(members) > 1").select("members")
+    alone = blocks.where("clan IS NULL AND size(members) > 1").select("members")
     return with_guests.unionByName(alone, allowMissingColumns=True)
 
 
 def _with_piece(rows: DataFrame, key: str, keep: Keep) -> DataFrame:
-    """Deal the rows of each key, by their ids, into pieces with a ``load`` of about one."""
+    """Deal the rows of each key, by their ids, into ``pieces`` with a ``load`` of about one."""
     loads = rows.groupBy(key).agg(F.expr("ceil(sum(load)) AS pieces")).where("pieces > 1")
     counted = lookup(rows, keep(loads), [key])
-    return counted.selectExpr(*rows.columns, "pmod(xxhash64(id), coalesce(pieces, 1)) AS piece")
+    return counted.selectExpr("*", "pmod(xxhash64(id), coalesce(pieces, 1)) AS piece")
 
 
 def _link(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from learnframe import InputError, SettingsError
 from learnframe.llm import drop_near_duplicates, jaccard, jaccard_components, jobs
 from learnframe.llm.components import smallest_reachable
 from learnframe.llm.workspace import workspace
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, pick, rows_of
 from tests.llm.brute_force import jaccard_rows
 from tests.llm.corpora import by_id, documents, edited, frame, prose, with_clashes, with_odd_ids
 
@@ -36,6 +36,33 @@ def test_links_and_components_equal_all_pairs_when_groups_span_blocks(spark, mon
     assert_same_rows(rows_of(jaccard_components(docs)), jaccard_rows(texts))
 
 
+def components_of(texts: dict) -> list[dict]:
+    return [pick(row, "doc_id", "n_shingles", "component_id") for row in jaccard_rows(texts)]
+
+
+def test_components_are_the_same_without_counting_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 3)
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 2)
+    texts = mixed_corpus()
+    found = jaccard_components(documents(spark, texts.items()), count_links=False)
+    assert_same_rows(rows_of(found), components_of(texts))
+
+
+def test_a_crowd_of_near_copies_is_connected_by_few_visits(spark, monkeypatch):
+    visited, meetings = [], jaccard._meetings
+
+    def counting(blocks, visits):
+        visited.append(visits.count())
+        return meetings(blocks, visits)
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
+    texts = {k: f"a{k % 20} {prose('crowd', 100)} z{k // 20}" for k in range(400)}
+    kept = drop_near_duplicates(documents(spark, texts.items()))
+    assert list(by_id(rows_of(kept))) == [0]
+    assert 0 < sum(visited) <= 2 * len(texts) / jaccard.BLOCK_SETS
+
+
 def test_other_settings_on_a_tiny_vocabulary_without_broadcasts(spark, no_broadcast):
     chance = random.Random(2)
     texts = {k: " ".join(chance.choices("abcdef", k=chance.randrange(14))) for k in range(400)}
