@@ -113,7 +113,7 @@ def find_contamination(
 
         entries = BLOCKS * len(rule.block_flips) * sum(count for _, _, count in sizes)
         index = _for_join(_index(items, rule), entries)
-        near = _near(_windows(spread(tiles), fewest_hits, rule), index, rule)
+        near = keep(_near(_windows(spread(tiles), fewest_hits, rule), index, rule))
         return stored(_verified(near, tiles, items, rule).withColumnRenamed("id", id_column))
 
 
@@ -222,8 +222,9 @@ def _near(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _verified(near: DataFrame, tiles: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The best verified window per document and item. A much quoted item is split over tasks."""
     near = near.join(tiles.select("id", "first", "shingles"), ["id", "first"])
-    windows = near.join(items, "item").selectExpr("*", "inline(windows)")
+    windows = lookup(near, items, ["item"], "inner").selectExpr("*", "inline(windows)")
     inside = f"slice(shingles, start + 1, {rule.shingle_count('size')})"
     common = f"g.weight * size(array_intersect(g.shingles, {inside}))"
     weighed = windows.selectExpr("*", f"aggregate(weighted, 0L, (n, g) -> n + {common}) AS common")

@@ -95,6 +95,13 @@ def test_only_documents_with_a_whole_item_go(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(kept))
 
 
+def test_an_item_in_a_third_of_the_documents_is_found_without_broadcasts(spark, no_broadcast):
+    texts = {k: f"{prose(k, 20)} {'' if k % 3 else ITEMS[2]}" for k in range(1500)}
+    found = by_id(rows_of(find_contamination(documents(spark, texts.items()), benchmark(spark))))
+    places = {key: (row["item_id"], row["first_word"]) for key, row in found.items()}
+    assert places == dict.fromkeys(range(0, 1500, 3), (2, 20))
+
+
 def test_empty_tables_give_no_matches(spark):
     assert rows_of(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert rows_of(find_contamination(documents(spark, [(1, "a")]), benchmark(spark, {}))) == []
