@@ -45,6 +45,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as category-legal or has-comments tell of an element's topic or state, not of its use.
+_TOPIC_OR_STATE = re.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
@@ -88,7 +90,7 @@ def split_page(html: str) -> tuple[list[TextBlock], list[Element]]:
             page.close(tag)
         elif tag not in RAW_TEXT:
             page.open(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not _closes_itself(attributes):
             at = _RAW_TEXT_END[tag].search(html, at).end()
     page.add_text(html[at:])
     page.end_block()
@@ -125,7 +127,7 @@ class _Page:
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag in VOID or attributes.endswith("/"):
+        elif tag in VOID or _closes_itself(attributes):
             if tag not in INLINE:
                 self.end_block()
         elif tag in INLINE:
@@ -171,6 +173,14 @@ class _Page:
                 self.close(tag)
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value, as in action=/find/."""
+    if not attributes.endswith("/"):
+        return False
+    last = _ATTRIBUTE.findall(attributes)[-1:]
+    return not (last and last[0][1].endswith("/") and attributes.endswith(last[0][1]))
+
+
 def _hints(tag: str, attributes: str) -> tuple[bool, int, bool]:
     """Whether an element calls itself boilerplate, how it marks main text, and if it is unseen."""
     boilerplate, unseen = tag in FURNITURE or tag == "form", tag in UNSEEN
@@ -179,7 +189,8 @@ def _hints(tag: str, attributes: str) -> tuple[bool, int, bool]:
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         # The id of a heading or paragraph is often made from its words, not from its use.
         naming = ("class", "role") if tag in PROSE else ("class", "role", "id", "itemprop")
-        words = {w.lower() for name in naming for w in _NAME_WORD.findall(given.get(name, ""))}
+        names = _TOPIC_OR_STATE.sub("", " ".join(given.get(name, "") for name in naming))
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
         if not words.isdisjoint(CONTENT_WORDS):
             mark = max(mark, MAIN_MARK)
         boilerplate |= not words.isdisjoint(BOILERPLATE_WORDS) or ("header" in words and not mark)

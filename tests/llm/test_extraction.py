@@ -46,6 +46,16 @@ PAGES = {
         <div><h3>Readers say</h3><p>{OTHER}</p><p>{OTHER}</p><p>{OTHER}</p></div>""",
         ["Title", ONE, TWO],
     ),
+    "classes that name topics": (
+        f"""<article class="post category-legal tag-social-media has-comments"><h1>Title</h1>
+        <p>{ONE}</p></article><ol class="comment-list"><li><p>{OTHER * 9}</p></ol>""",
+        ["Title", ONE],
+    ),
+    "unquoted paths": (
+        f"""<article><p>{ONE}</p><script data-base=/js/>var no = 1;</script><div class=gap />
+        <form action=/join/><p>{OTHER}</p></form><p>{TWO}</p></article>""",
+        [ONE, TWO],
+    ),
     "table in a form": (
         f"<form><table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<p>{TWO}<td>{MENU}</table></form>",
         ["Title", ONE, TWO],
