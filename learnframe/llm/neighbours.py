@@ -14,10 +14,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnframe.errors import SettingsError
+from learnframe.errors import ModelError, SettingsError
 from learnframe.functions.sql import columns, quote
 from learnframe.llm.corpus import one_row_per_id
 from learnframe.llm.kernels.arrays import offsets_of, ranges
@@ -25,6 +25,7 @@ from learnframe.llm.kernels.stable_hashing import HashFamily, on_sphere
 from learnframe.llm.workspace import stored
 from learnframe.plans.lineage import collect_at_most, only_row, spread
 from learnframe.plans.ordering import first_rows
+from learnframe.sources.snapshots import Snapshots
 
 # A shard or a block of queries holds about so many numbers: components, bucket keys and probes.
 NUMBERS_PER_TASK = 1 << 20
@@ -116,6 +117,20 @@ class NeighbourIndex:
         both = self.search_exactly(queries).join(found, keys, "left")
         return only_row(both.selectExpr("coalesce(avg(int(found_at IS NOT NULL)), 1)"))[0]
 
+    def save(self, folder: str) -> None:
+        """Add this index to the folder as its latest version."""
+        family = {name: part.tolist() for name, part in vars(self.family).items()}
+        Snapshots(self.entries.sparkSession, folder).publish(vars(self) | {"family": family})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
+        """The latest index in the folder. No vector is hashed again."""
+        saved = Snapshots(spark, folder).latest() or {}
+        if "family" not in saved:
+            raise ModelError(f"there is no neighbour index in {folder}")
+        family = HashFamily(**{name: np.array(part) for name, part in saved["family"].items()})
+        return cls(**saved | {"family": family})
+
     @property
     def _width(self) -> int:
         return len(self.family.directions) - 1

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from learnframe import SettingsError
+from learnframe import ModelError, SettingsError
 from learnframe.llm import NeighbourIndex, jobs, neighbours
 from learnframe.llm.kernels.stable_hashing import HashFamily
 from tests.helpers import assert_same_rows, grouped, rows_of
@@ -59,6 +59,17 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(rows_of(found), brute_force(vectors, vectors, 20))
 
 
+def test_a_saved_index_gives_the_same_answers(spark, tmp_path):
+    table = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(300, 8)).tolist()))
+    index, queries = NeighbourIndex.build(table, 5), table.where("vec_id < 30")
+    with pytest.raises(ModelError):
+        NeighbourIndex.load(spark, str(tmp_path))
+    index.save(str(tmp_path))
+    loaded = NeighbourIndex.load(spark, str(tmp_path))
+    assert (loaded.family.buckets(np.eye(9)) == index.family.buckets(np.eye(9))).all()
+    assert_same_rows(rows_of(loaded.search(queries)), rows_of(index.search(queries)), 0)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     empty = embeddings(spark, [])
     index = NeighbourIndex.build(empty, 5)
