@@ -230,6 +230,19 @@ def gaussian_mixture_clusters(
     )
 
 
+def gaussian_mixture_per_stratum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fit and save up to four Gaussians in every stratum, and give its cases' memberships."""
+    header, scheme = CLUSTERED_FIELDS.keyed_by(STRATUM), GaussianMixture(4)
+    result = train_on_cases(spark, data_dir, output, header, scheme, complete_rows=True)
+    scored = score(complete(result.rows, header), result.model, probabilities=True)
+    memberships = (f"cluster_{k}_predicted_prob AS prob_{k}" for k in range(scheme.clusters))
+    return scored.selectExpr(
+        f"{ROW} AS {ROW_ID}", STRATUM, "cluster_predicted AS cluster_no", *memberships
+    )
+
+
 def _scored(
     spark: SparkSession,
     data_dir: str,

@@ -19,11 +19,11 @@ from learnframe.functions.probability import with_softmax
 from learnframe.functions.sql import add, any_known, array, columns, literal, quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.centres import CentresLearner
+from learnframe.kernels.mixtures import MixtureLearner
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize_per_group, together
 from learnframe.plans.moments import stable_sd
 from learnframe.schemes.base import PREDICTION, Parts, Scheme, register_scheme
-from learnframe.schemes.each_group import EachGroup
 from learnframe.schemes.features import Wording, standardized
 from learnframe.schemes.mllib import VECTOR, training_vectors
 from learnframe.schemes.sharded import Printer, ShardedScheme
@@ -63,9 +63,6 @@ class Clusterer(Scheme):
         text = _centres_text([field.name for field in header.predictors], parts["centres"])
         return SparkSession.active().range(1).select(F.lit(text).alias("model_text"))
 
-    def acting(self, header: Header) -> Scheme:
-        return EachGroup(self) if header.keys else self
-
     def _log_scores(self, parts: Parts, header: Header) -> list[str]:
         """Scores from each cluster's centre and spreads, skipping the fields that are missing."""
         scores = []
@@ -111,7 +108,7 @@ class KMeans(Clusterer):
         self.require_at_least(1, "clusters", "starts", "max_passes")
 
     def acting(self, header: Header) -> Scheme:
-        return _KMeansPerGroup(self) if header.keys else self
+        return _PerGroup(self, CentresLearner) if header.keys else self
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         options = {"k": self.clusters, "maxIter": self.max_passes, "tol": self.tolerance}
@@ -129,18 +126,22 @@ class KMeans(Clusterer):
 
 
 @dataclass(frozen=True)
-class _KMeansPerGroup(ShardedScheme):
+class _PerGroup(ShardedScheme):
     """All groups in the same passes, however many they are."""
 
-    name = KMeans.name
     converges = True
-    kmeans: KMeans
+    clusterer: Clusterer
+    kernel: type[Learner]
+
+    @property
+    def name(self) -> str:
+        return self.clusterer.name
 
     def learner(self, layout: Layout, labels: int) -> Learner:
-        return CentresLearner(layout, labels, **self.kmeans.options)
+        return self.kernel(layout, labels, **self.clusterer.options)
 
     def outcome_count(self, header: Header) -> int:
-        return self.kmeans.clusters
+        return self.clusterer.clusters
 
     def printer(self) -> Printer:
         return _standard_centres_text
@@ -160,6 +161,12 @@ class GaussianMixture(Clusterer):
     tolerance: float = 1e-4
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        self.require_at_least(1, "clusters", "max_passes")
+
+    def acting(self, header: Header) -> Scheme:
+        return _PerGroup(self, MixtureLearner) if header.keys else self
+
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         with training_vectors(rows, header) as (vectors, scaling):
             mixture = clustering.GaussianMixture(

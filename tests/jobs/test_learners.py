@@ -290,3 +290,23 @@ def test_kmeans_in_every_stratum(large_tables):
         nearest += list(distances.argmin(axis=1) == clusters)
         within, overall = within + (own**2).sum(), overall + (z**2).sum()
     assert not result and np.mean(nearest) >= 0.99 and within <= 0.4 * overall
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_every_stratum_gets_a_mixture_that_is_a_fixed_point(large_tables):
+    result = {row["row_id"]: row for row in large_tables.run(learners.gaussian_mixture_per_stratum)}
+    for cases in strata(having(large_tables["train_rows"], *MEASURES[:4])).values():
+        rows = [result.pop(case["row_id"]) for case in cases]
+        memberships = matrix(rows, [f"prob_{k}" for k in range(4)])
+        assert np.allclose(memberships.sum(axis=1), 1)
+        assert [row["cluster_no"] for row in rows] == memberships.argmax(axis=1).tolist()
+        if len(cases) < 200:
+            continue
+        z, scores = standardized(cases, MEASURES[:4]), []
+        for own in memberships.T:
+            spread = np.cov(z.T, aweights=own, ddof=0) + 1e-6 * np.eye(4)
+            scores.append(math.log(own.mean()) + log_density(z, own @ z / own.sum(), spread))
+        likelihoods = np.logaddexp.reduce(scores)
+        assert np.abs(np.exp(scores - likelihoods) - memberships.T).mean() < 0.01
+        assert likelihoods.mean() >= log_density(z, 0, np.cov(z.T, ddof=0)).mean() + 0.5
+    assert not result

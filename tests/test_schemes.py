@@ -308,6 +308,25 @@ def test_a_clusterer_per_group_behind_a_filter(rows):
     assert clear.count() == clear.select("site", "cluster_predicted").distinct().count() == 4
 
 
+def test_mixtures_of_a_hot_group_and_hundreds_of_tiny_ones(spark, tmp_path):
+    random = np.random.default_rng(1)
+    hot = np.append(random.normal(0, 1, 1800), random.normal(30, 4, 600))
+    sites = ["hot"] * len(hot) + [f"tiny{k // 2}" for k in range(601)]
+    values = np.append(hot, random.normal(size=601))
+    table = spark.createDataFrame(pa.table({"id": range(len(sites)), "site": sites, "a": values}))
+    header = Header(numeric("a"), keys=["site"])
+    save_model(fit(schemes.GaussianMixture(2), table, header, "id"), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    found = {row["site"]: json.loads(row["parameters"]) for row in rows_of(model.parts["models"])}
+    assert len(found) == 302 and found["tiny300"]["shares"] == [1]
+    assert sorted(found["hot"]["shares"]) == pytest.approx([0.25, 0.75], abs=1e-3)
+    spreads = np.sqrt(np.ravel(found["hot"]["covariances"])) * hot.std(ddof=1)
+    assert sorted(spreads) == pytest.approx([hot[:1800].std(), hot[1800:].std()], rel=1e-3)
+    later = spark.createDataFrame(pa.table({"site": ["hot", "tiny300"], "a": [None, 9.0]}))
+    assigned = score(later, model).select("site", "cluster_predicted")
+    assert dict(assigned.collect()) == {"hot": None, "tiny300": 0}
+
+
 @pytest.mark.parametrize("counted_up_to", [0, 6], ids=["grown", "counted"])
 def test_table_rules_join_values_of_any_fields(rows, counted_up_to, monkeypatch):
     monkeypatch.setattr(schemes.rules, "MAX_FIELDS_TO_COUNT", counted_up_to)
