@@ -82,6 +82,18 @@ class Model:
         }
         return replace(self, parts=parts, groups=groups, member=member)
 
+    def among(self, typed: DataFrame) -> Model:
+        """The members of the family whose keys occur in these typed rows."""
+        keys = list(self.header.keys)
+        if not keys:
+            return self
+        wanted = materialize(typed.selectExpr(*quoted(keys)).distinct())
+        parts = {
+            name: part.join(wanted, keys, "left_semi") if self._is_per_group(part) else part
+            for name, part in self.parts.items()
+        }
+        return replace(self, parts=parts, groups=self.groups.join(wanted, keys, "left_semi"))
+
     def predict(self, rows: DataFrame, named_by: str | None = None) -> DataFrame:
         """Append ``PREDICTION``, ``MODEL_NAME``, ``PRIOR`` and, for probabilities, the ``CHOICE``.
 

@@ -59,7 +59,8 @@ def upsert(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame
     """The newer rows, and the older rows of the keys that have no newer ones."""
     if not keys:
         return older if newer.isEmpty() else newer
-    return newer.unionByName(older.join(newer, list(keys), "left_anti"))
+    replaced = newer.selectExpr(*quoted(keys)).distinct()
+    return newer.unionByName(older.join(replaced, list(keys), "left_anti"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

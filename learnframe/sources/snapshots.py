@@ -3,45 +3,67 @@
 Content is a nested mapping of plain values, DataFrames and MLlib models. Tables are written as
 Parquet to a fresh place first; a JSON manifest that points to them is added last. A reader
 therefore always finds a complete version, and a stopped writer leaves the older ones intact.
+
+A version may be a patch: its tables hold only the keys that changed, and the version before it
+supplies the others. Readers see no difference.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import together
 from learnframe.sources.files import Folder
 
 TABLE = "$table"
 MLLIB = "$mllib"
+BASE = "$base"
+# After so many patches in a row, a version is written whole again.
+MOST_PATCHES = 8
+
+
+class _Published(NamedTuple):
+    version: str
+    data: str
+    depth: int
 
 
 class Snapshots:
     """The versions in one folder, for one writer at a time.
 
     With ``keep``, a writer removes the versions that it published itself once that many newer
-    ones exist. It never removes what it found.
+    ones exist that do not build on them. It never removes what it found.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._keep = keep
-        self._published: list[tuple[str, str]] = []
+        self._published: list[_Published] = []
 
     def latest(self) -> dict[str, Any] | None:
         versions = self._folder.names("versions")
-        if not versions:
-            return None
-        return json.loads(self._folder.read(f"versions/{versions[-1]}"), object_hook=self._open)
+        return self._whole(versions[-1]) if versions else None
+
+    def patch(self, content: Mapping[str, Any], keys: Sequence[str]) -> None:
+        """Publish content in which tables with these key columns may leave out unchanged keys."""
+        versions = self._folder.names("versions")
+        if keys and versions:
+            depth = 1 + _depth(json.loads(self._folder.read(f"versions/{versions[-1]}")))
+            if depth > MOST_PATCHES:
+                content = _patched(self._whole(versions[-1]), content, keys)
+            else:
+                content = {**content, BASE: {"version": versions[-1], "keys": keys, "depth": depth}}
+        self.publish(content)
 
     def publish(self, content: Mapping[str, Any]) -> None:
         versions = self._folder.names("versions")
@@ -64,10 +86,20 @@ class Snapshots:
         manifest = json.dumps(content, default=pointer, indent=1)
         together(self._spark, writes)
         self._folder.create(version, manifest.encode())
-        self._published.append((version, data))
-        while self._keep and len(self._published) > self._keep:
-            for name in self._published.pop(0):
-                self._folder.discard(name)
+        self._published.append(_Published(version, data, _depth(content)))
+        if self._keep and len(self._published) > self._keep:
+            self._prune(self._keep + self._published[-self._keep].depth)
+
+    def _prune(self, needed: int) -> None:
+        while len(self._published) > needed:
+            oldest = self._published.pop(0)
+            self._folder.discard(oldest.version)
+            self._folder.discard(oldest.data)
+
+    def _whole(self, version: str) -> dict[str, Any]:
+        content = json.loads(self._folder.read(f"versions/{version}"), object_hook=self._open)
+        base = content.pop(BASE, None)
+        return _patched(self._whole(base["version"]), content, base["keys"]) if base else content
 
     def _open(self, entry: dict[str, Any]) -> Any:
         if TABLE in entry:
@@ -76,3 +108,15 @@ class Snapshots:
         if MLLIB in entry:
             return PipelineModel.load(f"{self._folder.path}/{entry[MLLIB]}")
         return entry
+
+
+def _depth(content: Mapping[str, Any]) -> int:
+    """How many versions before it a version builds on."""
+    return content[BASE]["depth"] if BASE in content else 0
+
+
+def _patched(older: Any, newer: Any, keys: Sequence[str]) -> Any:
+    if isinstance(older, Mapping) and isinstance(newer, Mapping):
+        return {name: _patched(older.get(name), part, keys) for name, part in newer.items()}
+    are_tables = isinstance(older, DataFrame) and isinstance(newer, DataFrame)
+    return upsert(older, newer, keys) if are_tables and set(keys) <= set(newer.columns) else newer

@@ -25,15 +25,19 @@ _COUNTS = ("total", "correct")
 def learn_stream(
     stream: DataFrame, scheme: Scheme, header: Header, row_key: str, home: StreamHome
 ) -> StreamingQuery:
-    """Merge every batch into the saved models, taking in new groups as they come."""
+    """Merge every batch into the saved models, taking in new groups as they come.
+
+    A batch computes and writes the models of its own groups only.
+    """
     if not isinstance(scheme, Resumable):
         raise SettingsError(f"{scheme.name} cannot learn batch by batch")
     header = _stream_header(scheme, stream, header, row_key)
 
     def merge(state: State, batch: DataFrame) -> State:
-        return {"model": model_content(_after(_model_in(state), batch, scheme, header))}
+        return {"model": model_content(_after(_touched(state, batch), batch, scheme, header))}
 
-    return home.fold(labelled(training_rows(stream, header, row_key), header), merge)
+    rows = labelled(training_rows(stream, header, row_key), header)
+    return home.fold(rows, merge, keys=header.keys)
 
 
 def prequential_stream(
@@ -57,7 +61,7 @@ def prequential_stream(
     block_keys = [*header.keys, "block_no"]
 
     def merge(state: State, batch: DataFrame) -> State:
-        before = _model_in(state)
+        before = _touched(state, batch)
         after = _after(before, batch, scheme, header)
         start = replace(before, groups=after.groups) if before else after
         predicted = start.predict_in_turn(batch, ROW, afresh=not before, keep_predictors=False)
@@ -67,7 +71,8 @@ def prequential_stream(
         home.append_once(measure(judged, counts, block_keys), f"batch-{state['batch_id']}")
         return {"model": model_content(after)}
 
-    return home.fold(labelled(training_rows(stream, header, row_key), header), merge)
+    rows = labelled(training_rows(stream, header, row_key), header)
+    return home.fold(rows, merge, keys=header.keys)
 
 
 def learning_curve(spark: SparkSession, home: StreamHome) -> DataFrame:
@@ -91,5 +96,10 @@ def _model_in(state: State) -> Model | None:
     return model_from_content(state["model"]) if "model" in state else None
 
 
+def _touched(state: State, batch: DataFrame) -> Model | None:
+    model = _model_in(state)
+    return model and model.among(batch)
+
+
 def _after(model: Model | None, batch: DataFrame, scheme: Scheme, header: Header) -> Model:
     return model.resumed(batch, ROW) if model else fit_typed(scheme, batch, header)

@@ -13,6 +13,7 @@ from learnframe.operators.evaluation import monitor_predictions
 from learnframe.operators.sampling import reservoir_sample
 from learnframe.plans.lineage import shared_folder
 from learnframe.schemes import DecisionTree, NaiveBayes
+from learnframe.sources import snapshots
 from learnframe.sources.files import Folder
 from learnframe.streaming import preparation
 from learnframe.streaming.inputs import read_stream
@@ -84,6 +85,37 @@ def test_incremental_models(spark, tables, deliver, home):
     assert_same_rows(rows_of(learned.parts["statistics"]), rows_of(expected.parts["statistics"]))
 
 
+def test_a_batch_writes_only_the_models_of_its_own_strata(spark, tables, deliver, home):
+    cases = tables.frame("train_rows")
+    header = OPEN_DOMAINS.keyed_by("stratum")
+    last = [case for case in graded(tables["train_rows"]) if case["stratum"]][-1]
+    is_last = cases.row_id == last["row_id"]
+    deliver(
+        [cases.where(~is_last), cases.where(is_last)],
+        lambda rows: learn_stream(rows, NaiveBayes(), header, "row_id", home),
+    )
+    newest = max(Path(home.state_folder, "data").iterdir(), key=lambda path: path.stat().st_mtime)
+    for table in newest.iterdir():
+        written = rows_of(spark.read.parquet(str(table)))
+        assert {row["stratum"] for row in written} == {last["stratum"]}
+    learned, expected = load_model(spark, home.state_folder), fit(NaiveBayes(), cases, header)
+    assert_same_rows(rows_of(learned.parts["statistics"]), rows_of(expected.parts["statistics"]))
+    assert_same_rows(rows_of(learned.groups), rows_of(expected.groups))
+
+
+def test_patches_are_merged_in_time_and_outlived_by_their_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MOST_PATCHES", 2)
+    versions, expected, kept = snapshots.Snapshots(spark, str(tmp_path), keep=2), {}, []
+    for step, key in enumerate([0, 1, 2, 0, 3, 1]):
+        changed = spark.sql(f"SELECT {key} AS key, {step} AS step")
+        versions.patch({"nested": {"table": changed}, "step": step}, ["key"])
+        expected[key] = step
+        latest = versions.latest()
+        assert (dict(latest["nested"]["table"].collect()), latest["step"]) == (expected, step)
+        kept.append(len(list((tmp_path / "data").iterdir())))
+    assert kept == [1, 2, 3, 4, 2, 3]
+
+
 def test_learning_curve(spark, tables, deliver, home):
     header = GRADE_FROM_MEASURES
     deliver(
