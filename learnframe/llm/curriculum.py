@@ -127,7 +127,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 
 
 def _check_schedules(curves: DataFrame) -> None:
-    usable = "forall(weights, w -> w >= 0) AND weight < double('inf')"
+    usable = "size(weights) > 0 AND forall(weights, w -> w >= 0) AND weight < double('inf')"
     sound = f"count_if({usable}) = count(*) AND count(DISTINCT source_key) = count(*)"
     if not only_row(curves.selectExpr(sound))[0]:
         raise SettingsError("a source takes one schedule of finite weights, none of them negative")
