@@ -6,19 +6,25 @@ They read ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnframe.functions.sql import columns, literal
+from learnframe.llm.clustering import Grid, cluster_vectors
 from learnframe.llm.corpus import one_row_per_id
 from learnframe.llm.curriculum import Curriculum, plan_curriculum
 from learnframe.llm.decontamination import find_contamination
 from learnframe.llm.extraction import extract_main_text
+from learnframe.llm.filter_audit import ExactCopies, FilterAudit, TextRule
 from learnframe.llm.jaccard import jaccard_components
 from learnframe.llm.neighbours import NeighbourIndex
+from learnframe.llm.packing import SequenceLimits, cut_into_pieces, place_pieces
 from learnframe.llm.quality import CompressionClassifier
 from learnframe.llm.sharding import assign_shards, assign_slots
 from learnframe.llm.substrings import remove_repeated_substrings
+from learnframe.llm.tokens import Tokenizer
 from learnframe.llm.warc import WebArchive
 from learnframe.llm.workspace import stored
 from learnframe.plans.joins import lookup
@@ -35,6 +41,17 @@ MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 # Sources take these schedules in turn. They fade, grow and peak, with mean weights 3, 1 and 2.
 SCHEDULES = ((4.5, 3.0, 1.5), (0.5, 1.0, 1.5), (1.0, 3.0, 1.0))
+# Documents that are too short, repetitive, shouting, marked up, or copies.
+CLEANING_FILTERS = {
+    "A": TextRule("size(words) < 50"),
+    "B": TextRule("100L * size(array_distinct(words)) < 65L * size(words)"),
+    "C": TextRule("100L * regexp_count(text, '[A-Z]') > 5L * length(text)"),
+    "D": TextRule("text RLIKE '[#$%&*|]'"),
+    "E": ExactCopies(),
+}
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
+SEQUENCE_LIMITS = SequenceLimits(tokens=2048)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +145,39 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight and its distance, with the inertia and the centroid."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(vectors, Grid(width=64, scale=1024), clusters=8, rounds=10, seed=3)
+    clusters = stored(found.clusters())
+    described = clusters.selectExpr(
+        "cluster",
+        "try_cast(inertia AS bigint) AS cluster_inertia",
+        "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    overall = clusters.selectExpr("try_cast(sum(inertia) AS bigint) AS inertia")
+    return lookup(lookup(found.assignments, described, ["cluster"]), overall, []).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What five cleaning filters remove from each source, and of each label, in all 120 orders."""
+    audit = FilterAudit.run(read_table(spark, data_dir, "documents"), CLEANING_FILTERS, output)
+    labels = read_table(spark, data_dir, "labels")
+    marks = {"good": "quality = 1", "toxic": "toxic = 1"}
+    return audit.report({name: labels.where(mark).select("doc_id") for name, mark in marks.items()})
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = Tokenizer.load(PACKING_VOCABULARY, vocabularies)
+    pieces = cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LIMITS.longest_piece)
+    digested = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return place_pieces(digested, SEQUENCE_LIMITS)
+
+
 def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
     """The classifier that these documents give with the labels that are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
@@ -141,3 +191,8 @@ def source_curriculum(docs: DataFrame) -> Curriculum:
     ranked = row_numbers(sources, [], ["unknown", "source"], "number")
     weights = f"{literal(SCHEDULES)}[(number - 1) % {len(SCHEDULES)}] AS weights"
     return plan_curriculum(docs, ranked.selectExpr("source", weights), MIX_BUDGET, MIX_EPOCHS)
+
+
+def equivalent_sql(job: str) -> str:
+    """DuckDB SQL that states a job's result, for the jobs that have one."""
+    return files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")

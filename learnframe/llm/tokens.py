@@ -10,16 +10,20 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import cycle
+from itertools import chain, cycle
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnframe.errors import SettingsError
 from learnframe.functions.sql import columns, literal, quote
 from learnframe.llm.corpus import other_columns
+from learnframe.llm.kernels.arrays import offsets_of
+from learnframe.llm.kernels.word_encoding import WordEncoder, splits_before_blanks
 from learnframe.llm.workspace import stored, workspace
 from learnframe.plans.lineage import spread
 from learnframe.sources.files import Folder
@@ -67,13 +71,29 @@ class Tokenizer:
             import sentencepiece
 
             return sentencepiece.SentencePieceProcessor(model_proto=self.vocabulary).encode
+        loaded = self._from_json()
+        return lambda text: loaded.encode(text, add_special_tokens=False).ids
+
+    def batch_encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """:meth:`encoder` for a column of UTF-8 bytes: all ids end to end, and their bounds."""
+        if self.kind == ".json" and splits_before_blanks(loaded := self._from_json()):
+            return WordEncoder(loaded)
+        encode = self.encoder()
+
+        def one_by_one(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids = [encode(text.decode()) for text in texts.to_pylist()]
+            return np.fromiter(chain(*ids), np.uint32), offsets_of(list(map(len, ids)))
+
+        return one_by_one
+
+    def _from_json(self):
         import tokenizers
 
         loaded = tokenizers.Tokenizer.from_buffer(self.vocabulary)
         loaded.encode_special_tokens = True
         loaded.no_truncation()
         loaded.no_padding()
-        return lambda text: loaded.encode(text, add_special_tokens=False).ids
+        return loaded
 
 
 def count_tokens(

@@ -2,8 +2,11 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 
+from learnframe.llm import jobs
+
 # Names that the operators give to columns of their own, inside or in their results.
 CLASHING = ("id", "row", "size", "score", "shard", "slot", "count", "position", "_slice", "a.b")
 
@@ -51,3 +54,12 @@ def by_id(rows: list[dict], key: str = "doc_id") -> dict:
     found = {row[key]: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def stated_rows(tables, job) -> list[dict]:
+    """What DuckDB makes of the job's equivalent SQL."""
+    database = duckdb.connect()
+    for path in tables.folder.glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    result = database.sql(jobs.equivalent_sql(job.__name__))
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
