@@ -9,13 +9,14 @@ from learnframe.forecasting.forecasters import (
     forecast_from,
     one_step_errors,
 )
-from learnframe.forecasting.learned import LagForecaster
+from learnframe.forecasting.learned import LagForecaster, LagInputs
 from learnframe.forecasting.overlay import forecast_into_overlay
 from learnframe.forecasting.series import SeriesLayout, hold_out, order_violations
 
 __all__ = [
     "Forecasters",
     "LagForecaster",
+    "LagInputs",
     "SeriesLayout",
     "extend",
     "fit_forecasters",

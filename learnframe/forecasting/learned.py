@@ -1,8 +1,13 @@
-"""Forecasters that any regression scheme learns from lagged values and overlays."""
+"""Forecasters that any regression scheme learns from lagged values and overlays.
+
+All work is done on origins: a row per series, target and point from which to forecast. An origin
+has its row ``NUMBER``, the latest values as ``_path`` and the coming rows as ``_plan``. Each step
+predicts all origins at once, so a backtest from every row is no more passes than one forecast.
+"""
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +17,9 @@ from learnframe.fields import ROW, Field, Header, numeric
 from learnframe.forecasting.fitting import series_timing
 from learnframe.forecasting.forecasters import NUMBER, Z_95
 from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, prime
-from learnframe.functions.sql import aliased, array, columns, listed, literal, quoted
+from learnframe.functions.sql import add, aliased, array, columns, listed, literal, quoted
 from learnframe.model import Model, fit
-from learnframe.plans.joins import side_by_side
+from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import first_rows, lag_name, with_lags
 from learnframe.plans.projections import evaluated_once
@@ -24,23 +29,68 @@ from learnframe.sources.snapshots import Snapshots
 
 # The plan grows with every step, so its lineage is cut after this many.
 STEPS_PER_PLAN = 8
+# A relative model learns a jump as at most so many deviations, however quiet the values before it.
+FARTHEST_JUMP = 10
 _TARGET = "_target"
 _VALUE = "_value"
+_TREND = "_trend"
+
+
+@dataclass(frozen=True)
+class LagInputs:
+    """What a model sees: ``lags`` previous values, the overlays and, as ``trend``, the row number.
+
+    If ``relative``, values are measured from the mean of those lags in units of their deviation, so
+    that one model can serve series of any level and scale.
+    """
+
+    lags: int = 12
+    trend: bool = True
+    relative: bool = False
+
+    def __post_init__(self) -> None:
+        if self.lags < 1 + self.relative:
+            raise SettingsError("a learned forecaster needs a lag, and a relative one two")
+
+    def at_step(self, layout: SeriesLayout, step: int) -> dict[str, str]:
+        """The predictors of origins that have their :meth:`units`."""
+        inputs = {_TREND: f"{NUMBER} + {step}"} if self.trend else {}
+        inputs |= {f"_lag{k + 1}": self.measured(f"_path[{k}]") for k in range(self.lags)}
+        planned = f"get(_plan, {step - 1})"
+        return inputs | {x: f"coalesce({planned}.{x}, 0D)" for x in layout.overlay_columns}
+
+    @property
+    def units(self) -> list[str]:
+        if not self.relative:
+            return []
+        latest = [f"_path[{k}]" for k in range(self.lags)]
+        squares = add(f"({value} - _level) * ({value} - _level)" for value in latest)
+        return [f"{add(latest)} / {self.lags} AS _level", f"sqrt({squares} / {self.lags}) AS _unit"]
+
+    def measured(self, value: str) -> str:
+        if not self.relative:
+            return value
+        held = f"least(greatest(({value} - _level) / _unit, {-FARTHEST_JUMP}), {FARTHEST_JUMP})"
+        return f"if(_unit > 0, {held}, 0D)"
+
+    def restored(self, measured: str) -> str:
+        return f"_level + _unit * {measured}" if self.relative else measured
 
 
 @dataclass(frozen=True)
 class LagForecaster:
-    """Models that predict each target from its ``lags`` previous values, overlays and row number.
+    """Models that predict each target from its ``inputs``, and each series' ``periods``.
 
-    ``errors`` has each series' ``period`` and, for each target, the ``error_sd`` to expect one step
-    ahead. Bounds lie ``z`` deviations from a forecast.
+    ``errors`` has the deviation ``step_sds`` of each series and target at each horizon, if they
+    were measured. Bounds lie ``z`` such deviations from a forecast.
     """
 
     layout: SeriesLayout
-    lags: int
+    inputs: LagInputs
     z: float
     model: Model
-    errors: DataFrame
+    periods: DataFrame
+    errors: DataFrame | None = None
 
     @classmethod
     def learn(
@@ -48,31 +98,76 @@ class LagForecaster:
         rows: DataFrame,
         layout: SeriesLayout,
         scheme: Scheme,
-        lags: int = 12,
+        lags: int | LagInputs = 12,
         shared: bool = False,
         z: float = Z_95,
+        error_steps: int = 7,
     ) -> LagForecaster:
-        """Train a model per target and series or, if ``shared``, per target for all series."""
-        if lags < 1:
-            raise SettingsError("a learned forecaster needs at least one lag")
-        series, targets = layout.series, layout.target_columns
-        lagged = with_lags(layout.history(rows), series, ORDER, [*targets, TIME], lags, NUMBER)
-        lagged = materialize(lagged.drop(*(lag_name(TIME, k) for k in range(2, lags + 1))))
-
-        def example(number: int, target: str) -> str:
-            earlier = {name: lag_name(target, k) for k, name in enumerate(_lag_names(lags), 1)}
-            return f"struct({', '.join(aliased({_TARGET: number, _VALUE: target, **earlier}))})"
-
-        examples = lagged.where(f"{NUMBER} > {lags}").selectExpr(
-            *quoted([*series, ROW, NUMBER, *layout.overlay_columns]),
-            f"inline({array(example(*entry) for entry in enumerate(targets))})",
+        """Train a model per target and series or, if ``shared``, per target for all series.
+
+        The first ``error_steps`` steps get bounds from a backtest on the same rows.
+        """
+        inputs = LagInputs(lags) if isinstance(lags, int) else lags
+        lagged = _lagged(rows, layout, inputs.lags)
+        examples = _per_target(lagged.where(f"{NUMBER} > {inputs.lags}"), layout, inputs.lags, 1)
+        predictors = inputs.at_step(layout, 1)
+        examples = examples.selectExpr("*", *inputs.units).selectExpr(
+            *quoted([*layout.series, _TARGET, ROW]),
+            *aliased(predictors | {_VALUE: inputs.measured("_actual[0]")}),
+        )
+        keys = [*(() if shared else layout.series), _TARGET]
+        model = fit(scheme, examples, Header(numeric(*predictors), Field(_VALUE), keys), ROW)
+        periods = series_timing(lagged, layout).select(*quoted(layout.series), "period")
+        learned = cls(layout, inputs, z, model, materialize(periods))
+        if not error_steps:
+            return learned
+        return learned.bounded_by(learned._backtest(lagged, error_steps), was_learned=True)
+
+    def backtest(self, rows: DataFrame, steps: int) -> DataFrame:
+        """Forecast ``steps`` ahead from every row of the series that has all its lags.
+
+        Returns the series, ``target``, ``origin`` (the row's number, from 1) and ``step``, with the
+        ``actual`` and the ``predicted`` value. Only values up to the origin are used, but the
+        overlays of later rows are known. Steps beyond the end of a series are left out.
+        """
+        return self._backtest(_lagged(rows, self.layout, self.inputs.lags), steps)
+
+    def bounded_by(self, backtest: DataFrame, was_learned: bool = False) -> LagForecaster:
+        """With the sample deviation of a backtest's errors per series, target and step.
+
+        Errors on rows that the model ``was_learned`` from are too small, the more so the fewer
+        rows it had; Akaike's factor then corrects that.
+        """
+        keys = quoted([*self.layout.series, _TARGET])
+        number = f"int(array_position({literal(self.layout.targets)}, target)) - 1 AS {_TARGET}"
+        sds = backtest.selectExpr("*", number).groupBy(*keys, "step")
+        sds = sds.agg(F.expr("stddev(actual - predicted) AS sd"))
+        if was_learned:
+            fitted = len(self.model.header.predictors) + 1
+            factor = f"sqrt((trained + {fitted}) / greatest(trained - {fitted}, 1))"
+            sds = lookup(sds, self.model.groups, self.model.header.keys)
+            sds = sds.withColumn("sd", F.expr(f"sd * {factor}"))
+        per_step = F.expr("map_from_entries(collect_list(struct(step, sd))) AS step_sds")
+        return replace(self, errors=materialize(sds.groupBy(*keys).agg(per_step)))
+
+    def with_bounds(self, forecasts: DataFrame) -> DataFrame:
+        """Append ``step_sd``, ``lower_bound`` and ``upper_bound`` to rows like a backtest's.
+
+        They are null for a step whose errors were not measured.
+        """
+        series, sd = self.layout.series, "double(NULL)"
+        measured = forecasts
+        if self.errors is not None:
+            name = f"{literal(self.layout.targets)}[{_TARGET}] AS target"
+            errors = self.errors.selectExpr(*quoted(series), name, "step_sds")
+            measured, sd = lookup(forecasts, errors, [*series, "target"]), "step_sds[step]"
+        margin = f"{literal(float(self.z))} * {sd}"
+        return measured.selectExpr(
+            *quoted(forecasts.columns),
+            f"{sd} AS step_sd",
+            f"predicted - {margin} AS lower_bound",
+            f"predicted + {margin} AS upper_bound",
         )
-        inputs = numeric(NUMBER, *_lag_names(lags), *layout.overlay_columns)
-        keys = [*(() if shared else series), _TARGET]
-        model = fit(scheme, examples, Header(inputs, Field(_VALUE), keys), ROW)
-        periods = series_timing(lagged, layout).select(*quoted(series), "period")
-        errors = side_by_side(_one_step_errors(model, examples, layout), periods, series, "left")
-        return cls(layout, lags, z, model, materialize(errors))
 
     def forecast(
         self, rows: DataFrame, steps: int = 1, future: DataFrame | None = None
@@ -81,88 +176,131 @@ class LagForecaster:
 
         Each step feeds the next. The rows of ``future`` give the steps their times and overlays;
         their targets are not read. Steps without such a row follow at the series' period, with
-        overlays of 0. Bounds widen by as much as an error in the first step carries over.
+        overlays of 0.
         """
         layout = self.layout
-        paths = self._starts(rows, steps, future)
-        carried = quoted(name for name in paths.columns if name != "_path")
-        for step in range(1, steps + 1):
-            inputs = {name: f"_path[{k}]" for k, name in enumerate(_lag_names(self.lags))}
-            planned = f"get(_plan, {step - 1})"
-            inputs |= {x: f"coalesce({planned}.{x}, 0D)" for x in layout.overlay_columns}
-            asked = paths.selectExpr("*", f"primed_rows + {step} AS {NUMBER}", *aliased(inputs))
-            value = f"{PREDICTION} + if(_errs, error_sd, 0D)" if step == 1 else PREDICTION
-            paths = self.model.predict_typed(asked).selectExpr(
-                *carried, f"array_prepend(_path, {value}) AS _path"
-            )
-            paths = evaluated_once(paths, "_path") if step % STEPS_PER_PLAN else materialize(paths)
-        return self._per_step(paths, steps, layout.time and rows.schema[layout.time].dataType)
+        outputs = {layout.time: "any_value(time)"} if layout.time else {}
+        for target in layout.targets:
+            for name in ("predicted", "lower_bound", "upper_bound"):
+                own = f"FILTER (WHERE target = {literal(target)})"
+                outputs[f"{target}_{name}"] = f"max({name}) {own}"
+        made = self.with_bounds(self.forecast_per_target(rows, steps, future))
+        return made.groupBy(*quoted(layout.series), "step").agg(*columns(outputs))
+
+    def forecast_per_target(
+        self, rows: DataFrame, steps: int = 1, future: DataFrame | None = None
+    ) -> DataFrame:
+        """:meth:`forecast` in the form of :meth:`backtest`, with ``time`` instead of ``actual``."""
+        layout, time = self.layout, "NULL"
+        if layout.time:
+            last = "coalesce(try_element_at(_plan, -1)._time, _end)"
+            beyond = f"{last} + (step - coalesce(array_size(_plan), 0)) * period"
+            micros = f"coalesce(get(_plan, step - 1).{TIME}, {beyond})"
+            time = layout.time_of(micros, rows.schema[layout.time].dataType)
+        return self._continued(self._ends(rows, steps, future), steps, f"{time} AS time")
 
     def save(self, folder: str) -> None:
-        content = vars(self) | {"layout": asdict(self.layout), "model": model_content(self.model)}
-        Snapshots(self.errors.sparkSession, folder).publish({"lag_forecaster": content})
+        plain = {"layout": asdict(self.layout), "inputs": asdict(self.inputs)}
+        content = vars(self) | plain | {"model": model_content(self.model)}
+        Snapshots(self.periods.sparkSession, folder).publish({"lag_forecaster": content})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LagForecaster:
         content = (Snapshots(spark, folder).latest() or {}).get("lag_forecaster")
-        if not content:
+        if not content or "inputs" not in content:
             raise ModelError(f"{folder} holds no learned forecaster")
-        layout = SeriesLayout(**content["layout"])
-        return cls(**content | {"layout": layout, "model": model_from_content(content["model"])})
+        restored = {
+            "layout": SeriesLayout(**content["layout"]),
+            "inputs": LagInputs(**content["inputs"]),
+            "model": model_from_content(content["model"]),
+        }
+        return cls(**content | restored)
+
+    def _backtest(self, lagged: DataFrame, steps: int) -> DataFrame:
+        layout, lags = self.layout, self.inputs.lags
+        backwards = lagged.where(f"{NUMBER} >= {lags}").selectExpr("*", f"-{NUMBER} AS _backwards")
+        ahead = {_coming(name): name for name in [*layout.target_columns, *layout.overlay_columns]}
+        backwards = backwards.selectExpr("*", *aliased(ahead))
+        led = with_lags(backwards, layout.series, ["_backwards"], list(ahead), steps)
+        origins = _per_target(led, layout, lags, 0, steps)
+        tested = self._continued(origins, steps, "_actual[step - 1] AS actual")
+        return materialize(tested.where("actual IS NOT NULL"))
 
-    def _starts(self, rows: DataFrame, steps: int, future: DataFrame | None) -> DataFrame:
-        """Two rows per series and target, one of which ``_errs``, with the latest values first."""
-        layout, series = self.layout, self.layout.series
+    def _ends(self, rows: DataFrame, steps: int, future: DataFrame | None) -> DataFrame:
+        """The origins at the ends of the series."""
+        layout, series, lags = self.layout, self.layout.series, self.inputs.lags
         unknown = dict.fromkeys(layout.targets, F.expr("double(NULL)"))
         future = rows.limit(0) if future is None else future
         coming = layout.with_points(future.withColumns(unknown))
         nearest = first_rows(coming.where(f"{TIME} IS NOT NULL"), series, ORDER, steps)
         plan = f"sort_array(collect_list(struct({listed([*ORDER, *layout.overlay_columns])})))"
         plans = nearest.groupBy(*quoted(series)).agg(*columns({"_plan": plan}))
-        primed = prime(layout.history(rows), layout, self.lags).where(f"size(tail) = {self.lags}")
+        ends = prime(layout.history(rows), layout, lags).where(f"size(tail) = {lags}")
+        for known in (plans, self.periods):
+            ends = side_by_side(ends, known, series, "left")
         each = f"explode(sequence(0, {len(layout.targets) - 1})) AS {_TARGET}"
-        starts = side_by_side(primed, plans, series, "left").selectExpr("*", each)
-        starts = starts.join(self.errors, [*series, _TARGET], "left").selectExpr(
-            "* EXCEPT (tail)",
+        origins = ends.selectExpr("*", each).selectExpr(
+            "* EXCEPT (tail, primed_rows)",
+            f"primed_rows AS {NUMBER}",
             "tail[0].time AS _end",
             f"transform(tail, _point -> _point.values[{_TARGET}]) AS _path",
-            "explode(array(false, true)) AS _errs",
         )
-        return materialize(starts)
+        return materialize(origins)
 
-    def _per_step(self, paths: DataFrame, steps: int, time_type) -> DataFrame:
-        layout = self.layout
-        gathered = {name: f"any_value({name})" for name in ("_plan", "_end", "period")}
-        outputs = {}
-        if layout.time:
-            last = "coalesce(try_element_at(_plan, -1)._time, _end)"
-            beyond = f"{last} + (step - coalesce(array_size(_plan), 0)) * period"
-            time = f"coalesce(get(_plan, step - 1).{TIME}, {beyond})"
-            outputs[layout.time] = layout.time_of(time, time_type)
-        for number, target in enumerate(layout.targets):
-            path = f"max(reverse(slice(_path, 1, {steps}))) FILTER (WHERE {_TARGET} = {number} AND"
-            gathered |= {f"_plain{number}": f"{path} NOT _errs)", f"_off{number}": f"{path} _errs)"}
-            carried = f"zip_with(_plain{number}, _off{number}, (_a, _b) -> pow(_a - _b, 2))"
-            sd = f"sqrt(aggregate(slice({carried}, 1, step), 0D, (_sum, _part) -> _sum + _part))"
-            value, margin = f"_plain{number}[step - 1]", f"{literal(float(self.z))} * {sd}"
-            outputs[f"{target}_predicted"] = value
-            outputs[f"{target}_lower_bound"] = f"{value} - {margin}"
-            outputs[f"{target}_upper_bound"] = f"{value} + {margin}"
-        keys = quoted(layout.series)
-        per_series = paths.groupBy(*keys).agg(*columns(gathered)).where("_end IS NOT NULL")
-        numbered = per_series.selectExpr("*", f"explode(sequence(1, {steps})) AS step")
-        return numbered.selectExpr(*keys, "step", *aliased(outputs))
-
-
-def _lag_names(lags: int) -> list[str]:
-    return [lag_name(_VALUE, k) for k in range(1, lags + 1)]
-
-
-def _one_step_errors(model: Model, examples: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Errors on the rows that a model has learned are too small; Akaike's factor corrects that."""
-    keys = quoted([*layout.series, _TARGET])
-    squares = columns({"_square": f"avg(pow({_VALUE} - {PREDICTION}, 2))"})
-    measured = model.predict_typed(examples).groupBy(*keys).agg(*squares)
-    fitted = len(model.header.predictors) + 1
-    sd = f"sqrt(_square * (trained + {fitted}) / greatest(trained - {fitted}, 1)) AS error_sd"
-    return measured.join(model.groups, list(model.header.keys)).selectExpr(*keys, sd)
+    def _continued(self, origins: DataFrame, steps: int, also: str) -> DataFrame:
+        """A row per origin and step with what is ``predicted``, and one more column."""
+        if steps < 1:
+            raise SettingsError("a forecast needs at least one step")
+        inputs, paths = self.inputs, origins
+        carried = quoted(name for name in origins.columns if name != "_path")
+        for step in range(1, steps + 1):
+            asked = paths.selectExpr("*", *inputs.units)
+            asked = asked.selectExpr("*", *aliased(inputs.at_step(self.layout, step)))
+            paths = self.model.predict_typed(asked).selectExpr(
+                *carried, f"array_prepend(_path, {inputs.restored(PREDICTION)}) AS _path"
+            )
+            paths = evaluated_once(paths, "_path") if step % STEPS_PER_PLAN else materialize(paths)
+        return paths.selectExpr("*", f"explode(sequence(1, {steps})) AS step").selectExpr(
+            *quoted(self.layout.series),
+            f"{literal(self.layout.targets)}[{_TARGET}] AS target",
+            f"{NUMBER} AS origin",
+            "step",
+            also,
+            f"_path[{steps} - step] AS predicted",
+        )
+
+
+def _lagged(rows: DataFrame, layout: SeriesLayout, lags: int) -> DataFrame:
+    names = [*layout.target_columns, TIME]
+    lagged = with_lags(layout.history(rows), layout.series, ORDER, names, lags, NUMBER)
+    return materialize(lagged.drop(*(lag_name(TIME, k) for k in range(2, lags + 1))))
+
+
+def _coming(name: str) -> str:
+    return f"_coming{name}"
+
+
+def _per_target(
+    lagged: DataFrame, layout: SeriesLayout, lags: int, back: int, steps: int = 1
+) -> DataFrame:
+    """The origins that lie so many rows ``back``, with the ``_actual`` values of their steps."""
+
+    def after(name: str, distance: int) -> str:
+        if distance > back:
+            return lag_name(_coming(name), distance - back)
+        return lag_name(name, back - distance) if distance < back else name
+
+    coming = range(1, steps + 1)
+    plans = ({"step": k} | {x: after(x, k) for x in layout.overlay_columns} for k in coming)
+    targets = array(
+        f"""struct({number} AS {_TARGET}, {array(after(y, -k) for k in range(lags))} AS _path,
+            {array(after(y, k) for k in coming)} AS _actual)"""
+        for number, y in enumerate(layout.target_columns)
+    )
+    plan = array(f"struct({', '.join(aliased(entry))})" for entry in plans)
+    return lagged.selectExpr(
+        *quoted([*layout.series, ROW]),
+        f"{NUMBER} - {back} AS {NUMBER}",
+        f"{plan} AS _plan",
+        f"inline({targets})",
+    )

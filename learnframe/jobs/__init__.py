@@ -21,6 +21,7 @@ AREAS = (
     "training",
     "groups",
     "learners",
+    "incremental",
     "scoring",
     "evaluation",
     "forecasting",

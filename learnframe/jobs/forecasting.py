@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnframe.forecasting import (
     LagForecaster,
+    LagInputs,
     SeriesLayout,
     extend,
     fit_forecasters,
@@ -21,7 +22,7 @@ from learnframe.forecasting import (
 )
 from learnframe.functions.sql import array
 from learnframe.jobs.cases import SERIES_ID, TIMED, output_folder, stored_forecasters
-from learnframe.schemes import LinearRegression, Scheme
+from learnframe.schemes import LinearRegression, RandomForest, Scheme
 from learnframe.sources.tables import read_table, write_rows
 
 WITH_OVERLAY = replace(TIMED, overlays=["x"])
@@ -101,7 +102,7 @@ def forecast_learned_lags(
 ) -> DataFrame:
     """Learn each long series from a dozen lags, and forecast its held-out last rows."""
     earlier, held_out = hold_out(_points(spark, data_dir), TIMED, steps, min_rows=60)
-    forecaster = LagForecaster.learn(earlier, TIMED, LinearRegression(ridge=0.1), lags=12)
+    forecaster = LagForecaster.learn(earlier, TIMED, LinearRegression(ridge=0.1), error_steps=0)
     forecaster.save(f"{output_folder(spark, output)}/forecasters")
     compared = held_out.join(forecaster.forecast(earlier, steps).drop("ts"), [SERIES_ID, "step"])
     return compared.selectExpr(SERIES_ID, "step", "ts", "y1 AS actual", "y1_predicted")
@@ -129,6 +130,30 @@ def forecast_learned_overlay_bounds(
     return compared.selectExpr(SERIES_ID, "step", f"inline({per_target})")
 
 
+def forecast_backtest_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    steps: int = 7,
+    scheme: Scheme = RandomForest(trees=5, max_depth=9, min_leaf_rows=10),
+) -> DataFrame:
+    """Backtest trees that all long series share, and bound each horizon by its measured errors.
+
+    Returns the forecasts from every origin, those for each series' held-out last rows included.
+    """
+    earlier, held_out = hold_out(_points(spark, data_dir), TIMED, steps, min_rows=60)
+    inputs = LagInputs(12, trend=False, relative=True)
+    trees = LagForecaster.learn(earlier, TIMED, scheme, inputs, shared=True, z=1.96, error_steps=0)
+    tested = trees.backtest(earlier, steps)
+    forecaster = trees.bounded_by(tested)
+    forecaster.save(f"{output_folder(spark, output)}/forecasters")
+    actuals = held_out.selectExpr(SERIES_ID, "step", "y1 AS actual", "true AS held_out")
+    ahead = forecaster.forecast_per_target(earlier, steps).join(actuals, [SERIES_ID, "step"])
+    both = tested.selectExpr("*", "false AS held_out").unionByName(ahead.drop("time"))
+    described = (SERIES_ID, "origin", "step", "held_out", "actual", "predicted")
+    return forecaster.with_bounds(both).select(*described, "step_sd", "lower_bound", "upper_bound")
+
+
 def evaluate_saved_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step errors of stored forecasters since their training, to see which to rebuild."""
     forecasters = stored_forecasters(spark, data_dir, WITH_OVERLAY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnframe.fields import ROW, Header
-from learnframe.functions.sql import literal
+from learnframe.functions.sql import array, literal
 from learnframe.jobs.cases import (
     AMOUNT,
     AMOUNT_FROM_ALL,
@@ -18,6 +18,7 @@ from learnframe.jobs.cases import (
     NOTE,
     ROW_ID,
     SHORT_PROBABILITIES,
+    SKU,
     STRATUM,
     WIDE_LOGISTIC,
     output_folder,
@@ -25,28 +26,35 @@ from learnframe.jobs.cases import (
     weight_columns,
     write_model_text,
 )
-from learnframe.model import complete
+from learnframe.model import Model, complete
 from learnframe.operators.scoring import score
+from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
 from learnframe.schemes import (
+    BisectingKMeans,
     DecisionTree,
     DeepNetwork,
+    EmbeddingNetwork,
     Filtered,
     GaussianMixture,
     GradientBoostedTrees,
+    KernelMachine,
     KMeans,
     LinearRegression,
     LogisticRegression,
     MultinomialBayes,
+    OneAgainstRest,
     Perceptron,
     RandomForest,
     Scheme,
     SecondOrderBoosting,
     SupportVectorMachine,
+    TwoLabelMachine,
 )
 from learnframe.schemes.clusterers import with_distance_to_mean
 from learnframe.schemes.linear import term_names
-from learnframe.sources.tables import read_table
+from learnframe.sources.model_store import load_model
+from learnframe.sources.tables import read_table, write_rows
 
 BOOSTING_STAGES = 10
 CLUSTERED_FIELDS = Header(MEASURES[:4])
@@ -138,6 +146,21 @@ def deep_network_regressor(
     return _amounts(spark, data_dir, output, DeepNetwork(), resume_from=resume_from)
 
 
+def embedding_network_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, resume_from: str | None = None
+) -> DataFrame:
+    """Grade probabilities from a network with a vector for every sku and every term of the notes."""
+    header = Header([*GRADE_FROM_ALL.predictors, SKU, NOTE], GRADE)
+    model = _saved(spark, data_dir, output, header, EmbeddingNetwork(), resume_from=resume_from)
+    counts = model.scheme.vectors(model.parts, model.header).selectExpr(
+        "count_if(field_name = 'sku') AS sku_values", "count_if(field_name = 'note') AS terms"
+    )
+    scored = score(read_table(spark, data_dir, "test_rows"), model, probabilities=True)
+    return lookup(scored, counts, []).selectExpr(
+        ROW_ID, "grade", *counts.columns, *SHORT_PROBABILITIES, "grade_predicted"
+    )
+
+
 def logistic_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grade probabilities for later cases from a ridge-penalised multinomial regression."""
     scored = _scored(
@@ -199,6 +222,59 @@ def support_vector_regressor(
     ).drop("output")
 
 
+def kernel_support_vector_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each grade's margin for later cases, from a saved machine with a Gaussian kernel."""
+    model = _saved(spark, data_dir, output, Header(MEASURES[:5], GRADE), KernelMachine())
+    scored = score(read_table(spark, data_dir, "test_rows"), model, detail="margins")
+    margins = [f"margins[{k}] AS margin_{label}" for k, label in enumerate(GRADE.values)]
+    return scored.selectExpr(ROW_ID, "grade", *margins, "grade_predicted")
+
+
+def kernel_support_vector_regressor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Amounts for later cases from a saved Gaussian kernel machine that ignores small errors."""
+    model = _saved(spark, data_dir, output, Header(MEASURES[:5], AMOUNT), KernelMachine())
+    scored = score(read_table(spark, data_dir, "test_rows"), model)
+    return scored.select(ROW_ID, "amount", "amount_predicted")
+
+
+def one_against_rest_calibrated(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scheme: Scheme | str = TwoLabelMachine(tolerance=0.01),
+) -> DataFrame:
+    """Grade later cases with a scheme that knows two labels, its margins made probabilities."""
+    model = _saved(spark, data_dir, output, Header(MEASURES[:5], GRADE), OneAgainstRest(scheme))
+    scored = score(read_table(spark, data_dir, "test_rows"), model, True, detail="per_label")
+    shares = array(f"grade_{label}_predicted_prob" for label in GRADE.values)
+    return scored.selectExpr(
+        ROW_ID, "grade", "per_label.*", f"{shares} AS probabilities", "grade_predicted"
+    )
+
+
+def cluster_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the fully measured cases in two, four times over, and give every case its path.
+
+    The nodes of the tree are written to ``<output>/nodes``.
+    """
+    output = output_folder(spark, output)
+    header, scheme = CLUSTERED_FIELDS, BisectingKMeans(max_depth=4)
+    model = _saved(spark, data_dir, output, header, scheme, complete_rows=True)
+    write_rows(scheme.nodes(model.parts, header), f"{output}/nodes")
+    cases = (
+        header.typed(read_table(spark, data_dir, f"{name}_rows"), [ROW_ID]).withColumn(
+            "origin", F.lit(name)
+        )
+        for name in ("train", "test")
+    )
+    placed = score(complete(DataFrame.union(*cases), header), model, detail="leaf")
+    return placed.where("cluster_predicted IS NOT NULL").select("origin", ROW_ID, "leaf.*")
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Divide the fully measured cases into four clusters, with each one's distance to its mean."""
     return _clusters(spark, data_dir, output, CLUSTERED_FIELDS, KMeans(4))
@@ -243,6 +319,20 @@ def gaussian_mixture_per_stratum(
     )
 
 
+def _saved(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    header: Header,
+    scheme: Scheme,
+    **options,
+) -> Model:
+    """The model of all cases, as it comes back from where it was saved."""
+    output = output_folder(spark, output)
+    train_on_cases(spark, data_dir, output, header, scheme, **options)
+    return load_model(spark, f"{output}/models")
+
+
 def _scored(
     spark: SparkSession,
     data_dir: str,

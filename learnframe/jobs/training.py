@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from learnframe.fields import Header, nominal
+from learnframe.functions.sql import columns
 from learnframe.jobs.cases import (
     AMOUNT,
     AMOUNT_FROM_ALL,
@@ -22,7 +23,9 @@ from learnframe.jobs.cases import (
     GRADE_FROM_MEASURES,
     GRADE_FROM_RAW,
     NOTE,
+    NUMBERS,
     ROW_ID,
+    SHORT_PROBABILITIES,
     SKU,
     WIDE_LOGISTIC,
     output_folder,
@@ -46,6 +49,7 @@ from learnframe.schemes import (
     LogisticRegression,
     NaiveBayes,
     Perceptron,
+    RandomForest,
     register_scheme,
 )
 from learnframe.schemes.base import FOLD
@@ -174,6 +178,28 @@ def cross_validate_filter_chain(
     return predictions
 
 
+def cross_validate_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cross-validate a random forest whose channels and skus each fold finds in its own rows.
+
+    Returns each case's prediction and its forest's domain sizes, and writes ``<output>/metrics``.
+    """
+    output = output_folder(spark, output)
+    header = Header([*NUMBERS, nominal("channel"), SKU], GRADE)
+    forest, folded = RandomForest(max_depth=7, min_leaf_rows=5), Evaluation.CROSS_VALIDATION
+    result = train_on_cases(spark, data_dir, output, header, forest, folded)
+    result = replace(result, predicted=materialize(result.predicted))
+    write_rows(result.report(), f"{output}/metrics")
+    sizes = {f"{name}_values": f"count_if(field_name = '{name}')" for name in ("channel", "sku")}
+    domains = result.trial_model.parts["domains"].withColumnRenamed(FOLD, "fold")
+    per_fold = materialize(domains.groupBy("fold").agg(*columns(sizes)))
+    predictions = lookup(result.predictions(), per_fold, ["fold"]).fillna(0, list(sizes))
+    return predictions.selectExpr(
+        ROW_ID, "grade", "fold", *sizes, *SHORT_PROBABILITIES, "grade_predicted"
+    )
+
+
 def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

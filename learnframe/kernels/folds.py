@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 import numpy as np
 
@@ -55,6 +57,13 @@ class FoldsLearner(Learner):
                 summaries[fold] = self.each.summarize(model, part)
         return summaries
 
+    def added(self, summaries: Iterable[np.ndarray]) -> np.ndarray:
+        def of_one_fold(one: Any, other: Any) -> Any:
+            return 0 if isinstance(one, int) else self.each.added([one, other])
+
+        per_fold = np.frompyfunc(of_one_fold, 2, 1)
+        return reduce(lambda a, b: per_fold(a, b) if a.dtype == object else a + b, summaries)
+
     def annotate(self, state: State, shard: Shard) -> None:
         for fold, model in self._unfinished(state):
             with _without_fold(shard, fold) as part:

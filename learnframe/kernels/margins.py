@@ -49,7 +49,7 @@ class NewtonLearner(Learner):
     def start(self, profile: Parameters) -> State:
         searches = []
         for outputs in self._outputs_per_search:
-            origin = np.zeros((outputs, 1 + self.layout.design_width))
+            origin = np.zeros((outputs, self._term_count))
             progress = {"best": (np.inf, origin), "to_beat": np.inf, "trail": [], "done": False}
             searches.append(State(weights=origin, smoothing=0.5, **progress))
         return State(**profile, searches=searches, passes=0, parameters=None)
@@ -59,8 +59,7 @@ class NewtonLearner(Learner):
         return State(**vars(state) | {"searches": searches})
 
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
-        terms = Terms.of_shard(self.layout, shard, state.scaling)
-        truth = self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
+        terms, truth = self._terms(state, shard), self._truth(state, shard)
         summaries = []
         for search, part in zip(state.searches, np.hsplit(truth, len(state.searches))):
             *sums, slopes, bends = self._loss(terms.scores(search.weights), part, search.smoothing)
@@ -87,6 +86,20 @@ class NewtonLearner(Learner):
         terms = Terms.of(self.layout, x, parameters["scaling"])
         return terms.scores(np.array(parameters["weights"]), row_by_row_product)
 
+    @property
+    def _term_count(self) -> int:
+        return 1 + self.layout.design_width
+
+    @property
+    def _dense_terms(self) -> np.ndarray:
+        return dense_terms(self.layout)
+
+    def _terms(self, state: State, shard: Shard) -> Terms:
+        return Terms.of_shard(self.layout, shard, state.scaling)
+
+    def _truth(self, state: State, shard: Shard) -> np.ndarray:
+        return self.one_hot(shard.y) if self.labels else standard_class(shard.y, state.scaling)
+
     @property
     @abstractmethod
     def _outputs_per_search(self) -> list[int]:
@@ -110,7 +123,7 @@ class NewtonLearner(Learner):
             search.weights, search.step = weights - 0.7 * search.step, 0.3 * search.step
             return
         gradient = slopes + 2 * ridges * weights.ravel()
-        dense = np.arange(size).reshape(weights.shape)[:, dense_terms(self.layout)].ravel()
+        dense = np.arange(size).reshape(weights.shape)[:, self._dense_terms].ravel()
         added = 2 * ridges + _DAMPING
         block = block.reshape(len(dense), len(dense)) + np.diag(added[dense])
 
@@ -159,9 +172,10 @@ class SupportVectorLearner(NewtonLearner):
     epsilon: float
 
     def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
+        """The number, or a vote for the label with the highest margin and then all margins."""
         margins = self.margins(parameters, x)
         if self.labels:
-            return self.one_hot(margins.argmax(axis=1))
+            return np.hstack([self.one_hot(margins.argmax(axis=1)), margins])
         return in_class_units(margins, parameters["scaling"])
 
     @property
@@ -186,6 +200,21 @@ class SupportVectorLearner(NewtonLearner):
         )
 
 
+@dataclass(frozen=True)
+class TwoLabelLearner(SupportVectorLearner):
+    """A single plane, with the second of two labels on its positive side."""
+
+    def margins(self, parameters: Parameters, x: Features) -> np.ndarray:
+        return super().margins(parameters, x) * [-1, 1]
+
+    @property
+    def _outputs_per_search(self) -> list[int]:
+        return [1]
+
+    def _truth(self, state: State, shard: Shard) -> np.ndarray:
+        return shard.y[:, None]
+
+
 def _corrected(solve: Callable, gradient: np.ndarray, trail: Sequence[tuple]) -> np.ndarray:
     """The inverse Hessian times the gradient, by the two loops of L-BFGS around ``solve``."""
     changes = [(new[0] - old[0], new[1] - old[1]) for old, new in pairwise(trail)]

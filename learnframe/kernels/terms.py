@@ -45,6 +45,12 @@ class Terms:
         entries = map(np.concatenate, zip(*sparse))
         return cls(starts[-1], np.hstack(dense), dense_terms(layout), *entries)
 
+    @classmethod
+    def all_dense(cls, columns: np.ndarray) -> Terms:
+        """An intercept and these columns, however many."""
+        dense, none = np.column_stack([np.ones(len(columns)), columns]), np.zeros(0, int)
+        return cls(dense.shape[1], dense, np.arange(dense.shape[1]), none, none, np.zeros(0))
+
     @classmethod
     def of_shard(cls, layout: Layout, shard: Shard, scaling: Parameters) -> Terms:
         """Kept in the shard, for groups that take all their passes in one task."""

@@ -27,9 +27,9 @@ HISTOGRAM_CELLS = 2_000_000
 
 
 def by_value(node: dict, values: np.ndarray) -> np.ndarray:
-    """Which of a field's values go left."""
+    """Which of a field's values go left. Codes that came after the node count as missing."""
     left = np.isin(values, node["codes"]) if "codes" in node else values <= node["threshold"]
-    return left | np.isnan(values) if node["missing_left"] else left
+    return left | ~(values < node.get("domain_size", np.inf)) if node["missing_left"] else left
 
 
 def by_slot(node: dict, slots: np.ndarray) -> np.ndarray:
@@ -203,7 +203,7 @@ class TreeLearner(Learner):
         test = {"field": field, "missing_left": bool(missing_left)}
         bins = order[missing_slot[last] + 1 : last + 1] - missing_slot[last] - 1
         if field in self.layout.nominal_columns:
-            test["codes"] = sorted(bins.tolist())
+            test |= {"codes": sorted(bins.tolist()), "domain_size": self.layout.codes[field]}
         else:
             test["threshold"] = float(np.append(state.cuts[field], np.finfo(float).max)[bins[-1]])
             test["last_slot"] = int(bins[-1]) + 1

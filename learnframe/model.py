@@ -57,6 +57,13 @@ class Model:
     updates: tuple[str, ...] = ()
     member: str | None = None
 
+    @staticmethod
+    def untrained(scheme: Scheme, rows: DataFrame, header: Header, row_key: str) -> Model:
+        """A model that knows nothing yet, to go on with :meth:`learn_in_turn` on such rows."""
+        if not isinstance(scheme, Incremental):
+            raise ModelError(f"{scheme.name} cannot learn incrementally")
+        return fit(scheme, rows.limit(0), settled_header(scheme, rows, header, row_key), row_key)
+
     @property
     def kind(self) -> Kind:
         return self.scheme.kind_for(self.header)
@@ -115,31 +122,31 @@ class Model:
         With ``afresh`` it learns from those alone. The rows are shuffled, so leave out the
         predictors if they are not needed afterwards.
         """
-        if not isinstance(self.scheme, Incremental):
-            raise ModelError(f"{self.scheme.name} cannot learn incrementally")
-        require_fields(rows, [self.header.target])
-        require_columns(rows, [row_key])
-        routed = self._routed(rows, self.header).withColumn(ROW, F.col(_INPUT)[row_key])
+        self._check_learns_in_turn(rows, row_key)
+        routed = self._in_order(rows, row_key)
         if not keep_predictors:
             predictors = [field.column for field in self.header.predictors]
             routed = routed.withColumn(_INPUT, F.col(_INPUT).dropFields(*predictors))
         parts = None if afresh else self.parts
         return self._unpacked(self.scheme.predict_in_turn(parts, routed, self.header))
 
+    def learn_in_turn(self, rows: DataFrame, row_key: str) -> tuple[DataFrame, Model]:
+        """:meth:`predict_in_turn` and :meth:`resumed` together. New groups start from nothing."""
+        self._check_learns_in_turn(rows, row_key)
+        typed = self._further_rows(rows, row_key)
+        grown = replace(self, groups=self._groups_after(typed))
+        routed = grown._in_order(rows, row_key)
+        predicted, parts = self.scheme.learn_in_turn(self.parts, routed, typed, self.header)
+        return self._unpacked(predicted), replace(grown, parts=parts)
+
     def resumed(self, rows: DataFrame, row_key: str | None = None) -> Model:
         """The model after it has also learned from these rows. The old rows are not read."""
-        if not isinstance(self.scheme, Resumable) or self.member:
-            raise ModelError(f"this {self.scheme.name} model cannot continue its training")
-        check_training_input(rows, self.header)
-        typed = labelled(training_rows(rows, self.header, row_key), self.header)
-        earlier = self.groups.drop("model_name", "prior")
+        typed = self._further_rows(rows, row_key)
         parts, groups = together(
             rows.sparkSession,
             [
                 lambda: self.scheme.resume(self.parts, typed, self.header),
-                lambda: _groups(
-                    _class_totals(typed, self.header).unionByName(earlier), self.header, self.name
-                ),
+                lambda: self._groups_after(typed),
             ],
         )
         return replace(self, parts=parts, groups=groups)
@@ -160,6 +167,27 @@ class Model:
             *quoted(keys), "model_name", "concat_ws('\\n', _heading, model_text) AS model_text"
         )
 
+    def _check_learns_in_turn(self, rows: DataFrame, row_key: str) -> None:
+        if not isinstance(self.scheme, Incremental):
+            raise ModelError(f"{self.scheme.name} cannot learn incrementally")
+        require_fields(rows, [self.header.target] if self.header.target else [])
+        require_columns(rows, [row_key])
+
+    def _in_order(self, rows: DataFrame, row_key: str) -> DataFrame:
+        return self._routed(rows, self.header).withColumn(ROW, F.col(_INPUT)[row_key])
+
+    def _further_rows(self, rows: DataFrame, row_key: str | None) -> DataFrame:
+        if not isinstance(self.scheme, Resumable) or self.member:
+            raise ModelError(f"this {self.scheme.name} model cannot continue its training")
+        check_training_input(rows, self.header)
+        typed = labelled(training_rows(rows, self.header, row_key), self.header)
+        return self.scheme.learnable(typed, self.header)
+
+    def _groups_after(self, typed: DataFrame) -> DataFrame:
+        earlier = self.groups.drop("model_name", "prior")
+        totals = _class_totals(typed, self.header).unionByName(earlier)
+        return _groups(totals, self.header, self.name)
+
     def _is_per_group(self, part: object) -> bool:
         return isinstance(part, DataFrame) and set(self.header.keys) <= set(part.columns)
 
@@ -184,6 +212,8 @@ class Model:
         )
         if self.kind is Kind.REGRESSOR:
             return rows
+        if not self.outcomes:
+            return rows.selectExpr("*", f"bigint({PREDICTION}) AS {CHOICE}")
         choice = winner(PREDICTION, len(self.outcomes), self.scheme.tie_tolerance)
         return rows.selectExpr("*", f"{choice} AS {CHOICE}")
 

@@ -93,26 +93,24 @@ def class_measures(labels: Sequence[str], relative: bool = False) -> dict[str, s
 def label_measures(label_no: int) -> dict[str, str]:
     """Counts and rates of one label against the others, over the classified rows."""
     tp = _cases(f"{_CORRECT} AND {ACTUAL_NO} = {label_no}")
-    actual = _actual(label_no)
-    predicted = _cases(f"{PREDICTED_NO} = {label_no}")
-    others, rejected = (f"({_cases(_CLASSIFIED)} - {part})" for part in (actual, predicted))
-    fp = f"({predicted} - {tp})"
-    fn = f"({actual} - {tp})"
-    tn = f"({others} - {fp})"
-    precision = f"try_divide({tp}, {predicted})"
-    recall = f"try_divide({tp}, {actual})"
+    fp = f"({_cases(f'{PREDICTED_NO} = {label_no}')} - {tp})"
+    fn = f"({_actual(label_no)} - {tp})"
+    tn = f"({_cases(_CLASSIFIED)} - {_actual(label_no)} - {fp})"
+    return {"tp": tp, "fp": fp, "fn": fn, "tn": tn} | label_rates(tp, fp, fn, tn)
+
+
+def label_rates(tp: str, fp: str, fn: str, tn: str) -> dict[str, str]:
+    """The ``LABEL_RATES`` from the true and false positives and negatives."""
+    precision = f"try_divide({tp}, {tp} + {fp})"
+    recall = f"try_divide({tp}, {tp} + {fn})"
     return {
-        "tp": tp,
-        "fp": fp,
-        "fn": fn,
-        "tn": tn,
         "tp_rate": recall,
-        "fp_rate": f"try_divide({fp}, {others})",
+        "fp_rate": f"try_divide({fp}, {fp} + {tn})",
         "precision": precision,
         "recall": recall,
         "f_measure": f"try_divide(2 * {precision} * {recall}, {precision} + {recall})",
         "mcc": f"""try_divide(double({tp}) * {tn} - double({fp}) * {fn},
-            sqrt(double({predicted}) * {actual} * {others} * {rejected}))""",
+            sqrt(double({tp} + {fp}) * ({tp} + {fn}) * ({tn} + {fp}) * ({tn} + {fn})))""",
     }
 
 

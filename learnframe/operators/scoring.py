@@ -21,7 +21,7 @@ from learnframe.operators.validation import (
     warn_about_unmatched,
 )
 from learnframe.plans.lineage import collect_at_most, spread
-from learnframe.schemes.base import DETAIL, PREDICTION
+from learnframe.schemes.base import DETAIL, PREDICTION, Incremental
 
 MODEL_USED = "model_used"
 UNABLE_TO_PREDICT = "Unable to predict"
@@ -92,19 +92,24 @@ def score_with_each(rows: DataFrame, models: Model, probabilities: bool = False)
 
 
 def score_and_learn(
-    rows: DataFrame, model: Model, row_key: str, probabilities: bool = False
+    rows: DataFrame,
+    model: Model,
+    row_key: str,
+    probabilities: bool = False,
+    detail: str | None = None,
 ) -> tuple[DataFrame, Model]:
     """Score rows in key order with a model that learns from each labelled one after scoring it.
 
-    Returns the scored rows and the model as it is at the end. A clusterer learns from every row
-    that it can assign, and gives no probabilities; see ``operators.moving_centres``.
+    Returns the scored rows and the model as it is at the end. A family starts a model for each new
+    group. A clusterer learns from every row that it can assign, and gives no probabilities; for one
+    with a fixed set of clusters see ``operators.moving_centres``.
     """
     _check_can_score(rows, model)
-    if model.kind is Kind.CLUSTERER:
+    if model.kind is Kind.CLUSTERER and not isinstance(model.scheme, Incremental):
         return assign_and_learn(rows, model, row_key)
-    predicted = model.predict_in_turn(rows, row_key)
-    scored = _appended(predicted, rows, prediction_columns(model, probabilities))
-    return scored, model.resumed(rows, row_key)
+    predicted, updated = model.learn_in_turn(rows, row_key)
+    outputs = prediction_columns(model, probabilities) | ({detail: DETAIL} if detail else {})
+    return _appended(predicted, rows, outputs), updated
 
 
 def evaluate_model(
@@ -144,7 +149,7 @@ def prediction_columns(model: Model, probabilities: bool) -> dict[str, str]:
         unable = f"if({MODEL_NAME} IS NULL, NULL, {literal(UNABLE_TO_PREDICT)})"
         chosen = f"coalesce(get({literal(model.outcomes)}, {CHOICE}), {unable})"
     outputs = {f"{stem}_predicted": chosen}
-    if probabilities:
+    if probabilities and model.outcomes:
         for place, outcome in enumerate(model.outcomes):
             outputs[f"{stem}_{outcome}_predicted_prob"] = f"{PREDICTION}[{place}]"
         outputs[f"{stem}_max_prob"] = f"array_max({PREDICTION})"

@@ -45,6 +45,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/learnframe/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`scratch_folder` that is removed when the block ends."""
+    parent, _, name = scratch_folder(spark, purpose).rpartition("/")
+    try:
+        yield f"{parent}/{name}"
+    finally:
+        Folder(spark, parent).discard(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -146,18 +146,24 @@ def scatter_matrices(cells: DataFrame, keys: Sequence[str], width: int) -> DataF
 
 
 def least_squares(
-    cells: DataFrame, keys: Sequence[str], inputs: int, outputs: int = 1, ridge: float = 0.0
+    cells: DataFrame,
+    keys: Sequence[str],
+    inputs: int,
+    outputs: int = 1,
+    ridge: float = 0.0,
+    penalty: float = 0.0,
 ) -> DataFrame:
     """Regress the last ``outputs`` values on the first ``inputs``, within every group.
 
     Each group gets ``n``, ``means`` and, per output, ``intercepts``, ``weights`` and
     ``residuals`` (the sum of squares, with the penalty if there is one). ``varying`` counts the
     inputs that are not constant and ``rank`` those that add something to the earlier ones; the
-    rest have weight 0. ``ridge`` penalises the squared weights of the standardised inputs.
+    rest have weight 0. ``ridge`` penalises the squared weights of the standardised inputs, and
+    ``penalty`` those of the inputs in their own units.
     """
     matrices = scatter_matrices(cells, keys, inputs + outputs)
-    if ridge:
-        inflated = f"if(_i = _j AND _i < {inputs}, _cell * {1 + ridge}D, _cell)"
+    if ridge or penalty:
+        inflated = f"if(_i = _j AND _i < {inputs}, _cell * {1 + ridge}D + {penalty}D, _cell)"
         penalised = (
             f"transform(scatter, (_line, _i) -> transform(_line, (_cell, _j) -> {inflated}))"
         )

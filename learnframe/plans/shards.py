@@ -38,6 +38,14 @@ def group_id(keys: Sequence[str]) -> Column:
     return as_json(f"struct({listed(keys)})") if keys else F.lit("{}")
 
 
+def with_keys(table: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the :func:`group_id` in ``group`` by the keys, typed as in the table ``like``."""
+    if not keys:
+        return table.drop("group")
+    key = F.from_json("group", like.selectExpr(*quoted(keys)).schema, EXACT_JSON)
+    return table.withColumn("group", key).select("group.*", *table.drop("group").columns)
+
+
 def train_on_shards(
     rows: DataFrame, keys: Sequence[str], learner: Learner, previous: DataFrame | None = None
 ) -> DataFrame:
@@ -56,10 +64,8 @@ def train_on_shards(
         results = loop.run(packed.where("shard IS NOT NULL").select(*passes.SHARD_COLUMNS))
         if keys:
             results = results.unionByName(packed.where("shard IS NULL").select(results.columns))
-    if keys:
-        key = F.from_json("group", groups.selectExpr(*quoted(keys)).schema, EXACT_JSON)
-        results = results.withColumn("group", key).select("group.*", "parameters")
-    return materialize_per_group(results.selectExpr(*quoted(keys), "parameters"), keys)
+    models = with_keys(results.select("group", "parameters"), groups, keys)
+    return materialize_per_group(models, keys)
 
 
 def task_count(bundles: int, shards: int, cores: int) -> int:

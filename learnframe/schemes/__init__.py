@@ -1,15 +1,25 @@
 """Learning schemes. Importing this package registers the built-in ones under their names."""
 
 from learnframe.schemes.base import SCHEMES, Incremental, Resumable, Scheme, register_scheme
+from learnframe.schemes.cluster_tree import BisectingKMeans
 from learnframe.schemes.clusterers import GaussianMixture, KMeans, StoredClusters
 from learnframe.schemes.descent import LinearDescent
+from learnframe.schemes.embedding_network import EmbeddingNetwork
 from learnframe.schemes.filtered import Filtered
+from learnframe.schemes.in_blocks import GrowingClusters, HoeffdingTree
 from learnframe.schemes.linear import LinearRegression, RidgeRegression
-from learnframe.schemes.margins import LogisticRegression, SupportVectorMachine
+from learnframe.schemes.margins import (
+    KernelMachine,
+    LogisticRegression,
+    SupportVectorMachine,
+    TwoLabelMachine,
+)
 from learnframe.schemes.mllib import MLlibScheme
 from learnframe.schemes.multinomial import MultinomialBayes
 from learnframe.schemes.naive_bayes import IncrementalNaiveBayes, NaiveBayes
 from learnframe.schemes.networks import DeepNetwork, Perceptron
+from learnframe.schemes.one_against_rest import OneAgainstRest
+from learnframe.schemes.recursive_squares import RecursiveLeastSquares
 from learnframe.schemes.rules import BasketRules, ClassRules, TableRules
 from learnframe.schemes.stored_terms import StoredTerms
 from learnframe.schemes.trees import (
@@ -20,32 +30,40 @@ from learnframe.schemes.trees import (
 )
 
 __all__ = [
-    "SCHEMES",
     "BasketRules",
+    "BisectingKMeans",
     "ClassRules",
     "DecisionTree",
     "DeepNetwork",
+    "EmbeddingNetwork",
     "Filtered",
     "GaussianMixture",
     "GradientBoostedTrees",
+    "GrowingClusters",
+    "HoeffdingTree",
     "Incremental",
     "IncrementalNaiveBayes",
     "KMeans",
+    "KernelMachine",
     "LinearDescent",
     "LinearRegression",
     "LogisticRegression",
     "MLlibScheme",
     "MultinomialBayes",
     "NaiveBayes",
+    "OneAgainstRest",
     "Perceptron",
     "RandomForest",
-    "RidgeRegression",
+    "RecursiveLeastSquares",
     "Resumable",
+    "RidgeRegression",
+    "SCHEMES",
     "Scheme",
     "SecondOrderBoosting",
     "StoredClusters",
     "StoredTerms",
     "SupportVectorMachine",
     "TableRules",
+    "TwoLabelMachine",
     "register_scheme",
 ]

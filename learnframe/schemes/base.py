@@ -30,6 +30,7 @@ Parts = dict[str, Any]
 
 PREDICTION = "_prediction"
 DETAIL = "_detail"
+MARGINS = "_margins"
 FOLD = "_fold"
 
 CLASSIFIER = frozenset({Kind.CLASSIFIER})
@@ -56,9 +57,20 @@ class Scheme(Configurable, ABC):
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         """Append ``PREDICTION`` to every row: a number, or an array of probabilities.
 
+        A clusterer without a fixed set of ``clusters`` has 0 of them, and gives a cluster's number.
         A scheme may explain it in a further column, ``DETAIL``.
         """
 
+    def margins(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
+        """Append how far each row is on each label's side, as ``MARGINS``: by default log odds."""
+        odds = f"transform({PREDICTION}, _p -> ln((_p + 1e-12D) / (1 - _p + 1e-12D)))"
+        predicted = self.predict(parts, rows, header)
+        return predicted.selectExpr(*quoted(rows.columns), f"{odds} AS {MARGINS}")
+
+    def learnable(self, rows: DataFrame, header: Header) -> DataFrame:
+        """Those of the labelled rows that the scheme learns from."""
+        return rows
+
     def describe(self, parts: Parts, header: Header) -> DataFrame | None:
         """The keys of each model with ``model_text``, if there is more to say than the options."""
         return None
@@ -127,7 +139,7 @@ class Resumable(Scheme):
 
 
 class Incremental(Resumable):
-    """A scheme whose model does not depend on how its rows were divided among the calls."""
+    """A scheme that learns from rows in their order, so that it can predict each one first."""
 
     @abstractmethod
     def predict_in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
@@ -137,6 +149,12 @@ class Incremental(Resumable):
         map of their ``domain_sizes`` at that time. The header's columns may be left out.
         """
 
+    def learn_in_turn(
+        self, parts: Parts, rows: DataFrame, labelled: DataFrame, header: Header
+    ) -> tuple[DataFrame, Parts]:
+        """:meth:`predict_in_turn` for the rows, and :meth:`resume` for the labelled among them."""
+        return self.predict_in_turn(parts, rows, header), self.resume(parts, labelled, header)
+
 
 SCHEMES: Registry[Scheme] = Registry("scheme")
 register_scheme = SCHEMES.register

@@ -1,0 +1,141 @@
+"""A network that learns a vector for every nominal value and every term."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from learnframe.fields import ROW, Field, FieldType, Header
+from learnframe.functions.sql import array, columns, literal, quoted, texts
+from learnframe.functions.text import terms
+from learnframe.kernels.embeddings import EmbeddingNet
+from learnframe.plans.inference import OUTPUTS
+from learnframe.plans.joins import lookup, upsert
+from learnframe.plans.lineage import materialize, materialize_per_group
+from learnframe.plans.moments import stable_mean, stable_sd
+from learnframe.plans.shards import group_id, with_keys
+from learnframe.plans.vector_tables import VECTORS, train_vectors, with_network_outputs
+from learnframe.schemes.base import PREDICTION, SCALAR_FIELDS, Parts, Resumable, register_scheme
+from learnframe.schemes.features import class_number
+
+
+@register_scheme
+@dataclass(frozen=True)
+class EmbeddingNetwork(Resumable):
+    """Numbers and a vector of ``dimensions`` per nominal or text field feed ``hidden`` layers.
+
+    Every value and every term of the lower-cased texts has a vector, however rare it is, and all
+    are trained together with the layers. ``shrinkage`` keeps the rare ones from learning their few
+    rows by heart. Missing and unseen values, and unseen terms, add nothing. Resuming makes
+    ``passes`` more passes and adds vectors for what is new; numbers keep their first scaling.
+
+    The vectors are a table that is never collected, so there may be as many as there are rows.
+    """
+
+    name = "embedding_network"
+    field_types = SCALAR_FIELDS | {FieldType.STRING}
+    dimensions: int = 8
+    hidden: Sequence[int] = (48,)
+    passes: int = 8
+    rate: float = 0.02
+    vector_rate: float = 0.1
+    shrinkage: float = 10.0
+    batch_size: int = 128
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "hidden", tuple(self.hidden))
+        self.require_at_least(1, "dimensions", "passes", "batch_size")
+        self.require_at_least(0, "shrinkage")
+
+    def fit(self, rows: DataFrame, header: Header) -> Parts:
+        return self.resume({}, rows, header)
+
+    def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
+        keys = header.keys
+        scaling = _scaling(rows, header)
+        scaling = materialize_per_group(
+            upsert(scaling, parts["scaling"], keys) if parts else scaling, keys
+        )
+        truth = class_number(header)
+        if not header.has_nominal_class:
+            truth = _standardized(truth, len(_numbers(header)))
+        inputs = _with_inputs(rows, scaling, header, [ROW, f"{truth} AS truth"])
+        earlier = _table(parts, header) if parts else rows.sparkSession.createDataFrame([], VECTORS)
+        table = train_vectors(inputs, self._net(header), self.passes, self.shrinkage, earlier)
+        return {"scaling": scaling, "vectors": materialize(with_keys(table, rows, keys))}
+
+    def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
+        carried = f"struct({', '.join(quoted(rows.columns))}, _means, _sds) AS _own"
+        inputs = _with_inputs(rows, parts["scaling"], header, [carried])
+        applied = with_network_outputs(inputs, self._net(header), _table(parts, header))
+        number = f"element_at(_means, -1) + element_at(_sds, -1) * {OUTPUTS}[0]"
+        prediction = OUTPUTS if header.has_nominal_class else number
+        unpacked = applied.select("_own.*", OUTPUTS)
+        return unpacked.selectExpr(*quoted(rows.columns), f"{prediction} AS {PREDICTION}")
+
+    def vectors(self, parts: Parts, header: Header) -> DataFrame:
+        """The ``vector`` of each ``field_name`` and ``field_value`` or term, and its ``uses``."""
+        names = texts(field.name for field in _embedded(header))
+        split = parts["vectors"].where("uses > 0").selectExpr("*", "split(token, ':', 2) AS _name")
+        return split.selectExpr(
+            *quoted(header.keys),
+            f"get({names}, try_cast(_name[0] AS int)) AS field_name",
+            "_name[1] AS field_value",
+            "uses",
+            "vector",
+        )
+
+    def describe(self, parts: Parts, header: Header) -> DataFrame:
+        shapes = self._net(header).shapes
+        layers = " x ".join(map(str, [shapes[0][0] - 1, *(units for _, units in shapes)]))
+        text = {"model_text": f"concat({literal(f'layers {layers}, ')}, count_if(uses > 0), ' vectors')"}
+        return parts["vectors"].groupBy(*quoted(header.keys)).agg(*columns(text))
+
+    def _net(self, header: Header) -> EmbeddingNet:
+        inputs = len(_numbers(header)), len(_embedded(header)), len(header.labels)
+        steps = self.rate, self.vector_rate, self.batch_size, self.seed
+        return EmbeddingNet(*inputs, self.dimensions, self.hidden, *steps)
+
+
+def _numbers(header: Header) -> list[str]:
+    return [field.number for field in header.predictors if field.is_number]
+
+
+def _embedded(header: Header) -> list[Field]:
+    return header.of_type(FieldType.NOMINAL, FieldType.STRING)
+
+
+def _table(parts: Parts, header: Header) -> DataFrame:
+    return parts["vectors"].select(group_id(header.keys).alias("group"), "token", "uses", "vector")
+
+
+def _scaling(rows: DataFrame, header: Header) -> DataFrame:
+    """The ``_means`` and ``_sds`` of each group's numbers, and lastly of its class."""
+    values = [*_numbers(header), class_number(header)]
+    measures = {"_means": array(map(stable_mean, values)), "_sds": array(map(stable_sd, values))}
+    measured = rows.groupBy(*quoted(header.keys)).agg(*columns(measures | {"_rows": "count(*)"}))
+    return measured.where("_rows > 0").drop("_rows")
+
+
+def _standardized(value: str, place: int) -> str:
+    return f"coalesce(try_divide({value} - _means[{place}], _sds[{place}]), 0D)"
+
+
+def _with_inputs(
+    rows: DataFrame, scaling: DataFrame, header: Header, also: Sequence[str]
+) -> DataFrame:
+    numbers = array(_standardized(value, k) for k, value in enumerate(_numbers(header)))
+    tokens = []
+    for k, field in enumerate(_embedded(header)):
+        values = f"array_compact(array({field.column}))" if field.is_nominal else terms(field.column)
+        tokens.append(f"transform(coalesce({values}, array()), _value -> '{k}:' || _value)")
+    scaled = lookup(rows, scaling, header.keys).withColumn("_group", group_id(header.keys))
+    return scaled.selectExpr(
+        "_group AS group",
+        f"cast({numbers} AS array<double>) AS numbers",
+        f"cast({array(tokens)} AS array<array<string>>) AS tokens",
+        *also,
+    )

@@ -65,9 +65,23 @@ class LinearModel(Scheme):
         return fits.selectExpr(*quoted(header.keys), f"array_join({lines}, '\\n') AS model_text")
 
 
+class MomentModel(LinearModel, Summarizing):
+    """A linear model that follows from the moments of each pair among its terms and its class."""
+
+    def statistics(self, rows: DataFrame, header: Header) -> DataFrame:
+        return term_moments(self.learnable(rows, header), header)
+
+    def merged(self, statistics: DataFrame, header: Header) -> DataFrame:
+        return pool_pairs(statistics, header.keys)
+
+    def class_totals(self, statistics: DataFrame, header: Header) -> DataFrame:
+        of_class = statistics.where(f"i = {len(terms_of(header))}")
+        return of_class.selectExpr(*quoted(header.keys), "n AS trained", "array(n * mean_i) totals")
+
+
 @register_scheme
 @dataclass(frozen=True)
-class LinearRegression(LinearModel, Summarizing):
+class LinearRegression(MomentModel):
     """Least squares with an intercept. A missing number takes its mean in the fitted rows.
 
     Where the fit is not unique, ``degenerate`` decides: 'drop' gives the redundant terms weight 0
@@ -91,16 +105,6 @@ class LinearRegression(LinearModel, Summarizing):
             raise SettingsError("degenerate='mean' needs the domains of all nominal predictors")
         return _OpenLinearRegression(self.ridge, self.min_rows)
 
-    def statistics(self, rows: DataFrame, header: Header) -> DataFrame:
-        return term_moments(rows, header)
-
-    def merged(self, statistics: DataFrame, header: Header) -> DataFrame:
-        return pool_pairs(statistics, header.keys)
-
-    def class_totals(self, statistics: DataFrame, header: Header) -> DataFrame:
-        of_class = statistics.where(f"i = {len(terms_of(header))}")
-        return of_class.selectExpr(*quoted(header.keys), "n AS trained", "array(n * mean_i) totals")
-
     def solve(self, statistics: DataFrame, header: Header) -> Parts:
         count = len(terms_of(header))
         usable = f"n >= {self.min_rows} AND rank >= {count if self.degenerate == 'mean' else 0}"

@@ -1,4 +1,4 @@
-"""Logistic regression and linear support vector machines on standardised predictors.
+"""Logistic regression and support vector machines on standardised predictors.
 
 All minimise the mean loss plus ``ridge`` times the sum of the squared weights. Intercepts are free.
 """
@@ -9,18 +9,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from learnframe.errors import SettingsError
 from learnframe.fields import Header
 from learnframe.functions.arrays import dot
 from learnframe.functions.sql import add, array, columns, quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
-from learnframe.kernels.margins import LogisticLearner, SupportVectorLearner
+from learnframe.kernels.gaussian import GaussianMachineLearner
+from learnframe.kernels.margins import LogisticLearner, SupportVectorLearner, TwoLabelLearner
+from learnframe.plans.inference import OUTPUTS
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.schemes.base import CLASSIFIER, Parts, register_scheme
+from learnframe.schemes.base import CLASSIFIER, DETAIL, MARGINS, PREDICTION, Parts, register_scheme
 from learnframe.schemes.domains import Domains
 from learnframe.schemes.features import Wording, class_number, weighted_terms
 from learnframe.schemes.sharded import Printer, ShardedScheme
 
-_STORED_WEIGHTS = """weights array<array<double>>, sizes array<int>, scaling struct<
+# A summary holds the curvature between every two landmarks.
+MOST_LANDMARKS = 1024
+STORED_WEIGHTS = """weights array<array<double>>, sizes array<int>, scaling struct<
     means: array<double>, sds: array<double>, class_mean: double, class_sd: double>"""
 
 
@@ -51,20 +56,75 @@ class LogisticRegression(WeightedTerms):
         return LogisticLearner(layout, labels, **self.options)
 
 
-@register_scheme
 @dataclass(frozen=True)
-class SupportVectorMachine(WeightedTerms):
+class MarginMachine(WeightedTerms):
     """Hinge loss of each label against the rest; the label with the highest margin gets the vote.
 
-    For a numeric class, the loss is the error beyond ``epsilon`` standard deviations.
+    ``DETAIL`` has the margins. For a numeric class, the loss is the error beyond ``epsilon``
+    standard deviations.
     """
 
-    name = "support_vector_machine"
     ridge: float = 0.005
     epsilon: float = 0.1
     tolerance: float = 1e-3
     max_passes: int = 1000
 
+    def detail(self, header: Header) -> str:
+        labels = len(header.labels)
+        return f"slice({OUTPUTS}, {labels + 1}, {labels})"
+
+    def margins(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
+        return self.predict(parts, rows, header).drop(PREDICTION).withColumnRenamed(DETAIL, MARGINS)
+
+
+@register_scheme
+@dataclass(frozen=True)
+class KernelMachine(MarginMachine):
+    """A support vector machine with a Gaussian kernel, for classes that no plane fits.
+
+    The kernel falls to 1/e where all fields differ by ``width`` deviations. It is approximated
+    through ``landmarks`` rows, and exact for a group with no more different rows than that.
+    """
+
+    name = "kernel_support_vector_machine"
+    ridge: float = 2e-5
+    tolerance: float = 0.01
+    landmarks: int = 128
+    width: float = 1.5
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        if not (1 <= self.landmarks <= MOST_LANDMARKS and self.width > 0):
+            raise SettingsError(f"landmarks must be from 1 to {MOST_LANDMARKS}, and width positive")
+
+    def learner(self, layout: Layout, labels: int) -> Learner:
+        return GaussianMachineLearner(layout, labels, **self.options)
+
+    def printer(self) -> Printer:
+        return _landmarks_text
+
+
+@register_scheme
+@dataclass(frozen=True)
+class TwoLabelMachine(MarginMachine):
+    """One plane between exactly two labels. ``OneAgainstRest`` takes it to more."""
+
+    name = "two_label_support_vector_machine"
+    kinds = CLASSIFIER
+
+    def learner(self, layout: Layout, labels: int) -> Learner:
+        if labels != 2:
+            raise SettingsError(f"{self.name} needs exactly two labels")
+        return TwoLabelLearner(layout, labels, **self.options)
+
+
+@register_scheme
+@dataclass(frozen=True)
+class SupportVectorMachine(MarginMachine):
+    """The linear machine, with a weight for every term."""
+
+    name = "support_vector_machine"
+
     def learner(self, layout: Layout, labels: int) -> Learner:
         return SupportVectorLearner(layout, labels, **self.options)
 
@@ -72,7 +132,7 @@ class SupportVectorMachine(WeightedTerms):
         """Each ``output``, its ``weights`` (intercept first) and ``objective`` on typed rows."""
         keys = header.keys
         models = parts["models"].selectExpr(
-            *quoted(keys), f"from_json(parameters, '{_STORED_WEIGHTS}') AS _fit"
+            *quoted(keys), f"from_json(parameters, '{STORED_WEIGHTS}') AS _fit"
         )
         truth = class_number(header)
         losses = []
@@ -112,3 +172,12 @@ def _weights_text(wording: Wording, parameters: Parameters) -> str:
         lines.append(f"{output}: {intercept:.6g}")
         lines += [f"  {weight:+.6g} * {term}" for weight, term in zip(weights, terms) if weight]
     return "\n".join(lines)
+
+
+def _landmarks_text(wording: Wording, parameters: Parameters) -> str:
+    lines = [f"kernel values at standardised landmarks of {', '.join(wording.columns(False))}"]
+    places = [", ".join(f"{x:.3g}" for x in point) for point in parameters["landmarks"]]
+    for output, (intercept, *weights) in zip(wording.labels or [wording.target], parameters["weights"]):
+        lines.append(f"{output}: {intercept:.6g}")
+        lines += [f"  {weight:+.6g} * k({place})" for weight, place in zip(weights, places)]
+    return "\n".join(lines)

@@ -7,30 +7,21 @@ all folds of a cross-validation in one pass, and test-then-train evaluation in p
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from learnframe.fields import ROW, Header, nominal
 from learnframe.functions.probability import with_softmax
-from learnframe.functions.sql import (
-    add,
-    aliased,
-    array,
-    columns,
-    listed,
-    literal,
-    over,
-    quoted,
-    texts,
-)
+from learnframe.functions.sql import add, array, columns, literal, over, quoted, texts
 from learnframe.kernels.in_turn import posteriors_in_turn
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
 from learnframe.plans.moments import pool
-from learnframe.plans.ordering import SLICE, TASK, Slices
+from learnframe.plans.ordering import SLICE, Slices
 from learnframe.plans.projections import with_long_expressions
+from learnframe.plans.scans import scan_slices
 from learnframe.schemes.base import (
     CLASSIFIER,
     DETAIL,
@@ -104,8 +95,8 @@ class NaiveBayes(Summarizing, Incremental):
         emptied = weighed.withColumns({field.name: F.expr("string(NULL)") for field in growing})
         others = header.with_changed(nominal(field.name, ()) for field in growing)
         scores = [f"ln(_others[{k}]) + {EVIDENCE}[{k}]" for k in range(len(header.labels))]
-        partial = self._in_turn(parts, materialize(emptied), others)
-        scored = with_softmax(partial.withColumnRenamed(PREDICTION, "_others"), scores, PREDICTION)
+        partly = self._in_turn(parts, materialize(emptied), others)
+        scored = with_softmax(partly.withColumnRenamed(PREDICTION, "_others"), scores, PREDICTION)
         detail = F.col(DETAIL).withField("domain_sizes", F.col(DOMAIN_SIZES))
         return scored.withColumn(DETAIL, detail).drop("_others", EVIDENCE, DOMAIN_SIZES)
 
@@ -114,34 +105,20 @@ class NaiveBayes(Summarizing, Incremental):
         cells = Cells(header, self._sd)
         slices = Slices.of(rows, header.keys, [ROW])
         base = parts and cells.gather(parts["statistics"], header.keys)
-        by = {f"_key{k}": name for k, name in enumerate(quoted([*header.keys, SLICE]))}
-        carried = rows.drop(*header.names)
-        runs = slices.rows.selectExpr(
-            *aliased(by),
-            slices.task,
-            ROW,
-            f"struct({listed(carried.columns)}) AS _carried",
-            f"{feature_struct(header)} AS _features",
-            f"{class_number(header)} AS _class",
-            "cast(NULL AS array<double>) AS _start",
-        )
         starts = [base.selectExpr("*", f"int(NULL) AS {SLICE}")] if base else []
         starts += [cells.before_each_slice(slices, base)] if slices.any_cut else []
-        for table in starts:
-            flat = "flatten(transform(_cells, _c -> array(_c.n, _c.mean, _c.scatter))) AS _start"
-            opening = table.selectExpr(*aliased(by), slices.task, flat)
-            runs = runs.unionByName(opening, allowMissingColumns=True)
-
-        options = (list(by), layout_of(header), len(header.labels), self.min_sd)
-        schema = StructType([runs.schema["_carried"]]).add("_posterior", ArrayType(DoubleType()))
-        schema.add("_learned", "long")
-        return (
-            runs.repartitionById(slices.tasks, TASK)
-            .sortWithinPartitions(*by, ROW)
-            .mapInArrow(lambda batches: posteriors_in_turn(batches, *options), schema.toNullable())
-            .selectExpr(
-                "_carried.*", f"_posterior AS {PREDICTION}", f"struct(_learned learned) AS {DETAIL}"
-            )
+        options = {"layout": layout_of(header), "labels": len(header.labels), "min_sd": self.min_sd}
+        carried = rows.drop(*header.names).columns
+        scanned = scan_slices(
+            slices,
+            carried,
+            {"_features": feature_struct(header), "_class": class_number(header)},
+            starts,
+            partial(posteriors_in_turn, **options),
+            "_posterior array<double>, _learned long",
+        )
+        return scanned.selectExpr(
+            *quoted(carried), f"_posterior AS {PREDICTION}", f"struct(_learned learned) AS {DETAIL}"
         )
 
     def summary(self, parts: Parts, header: Header) -> DataFrame:

@@ -59,6 +59,13 @@ class ShardedScheme(Scheme):
         """How many probabilities the kernel predicts, or 0 for a number."""
         return len(header.labels)
 
+    def detail(self, header: Header) -> str:
+        """``DETAIL`` from the kernel's ``OUTPUTS``: by default an integer after the prediction."""
+        return f"int(get({OUTPUTS}, {self.outcome_count(header) or 1}))"
+
+    def models(self, parts: Parts) -> DataFrame:
+        return parts["models"]
+
     def fit(self, rows: DataFrame, header: Header) -> Parts:
         return self._trained(rows, header, {})
 
@@ -74,11 +81,11 @@ class ShardedScheme(Scheme):
         featured = coded.selectExpr(*quoted(rows.columns), f"{feature_struct(seen)} AS {FEATURES}")
         outcomes = self.outcome_count(header)
         prediction = f"slice({OUTPUTS}, 1, {outcomes})" if outcomes else f"{OUTPUTS}[0]"
-        applied = with_outputs(featured, parts["models"], seen.keys, learner)
+        applied = with_outputs(featured, self.models(parts), seen.keys, learner)
         return applied.selectExpr(
             *quoted(rows.columns),
             f"{prediction} AS {PREDICTION}",
-            f"int(get({OUTPUTS}, {outcomes or 1})) AS {DETAIL}",
+            f"{self.detail(header)} AS {DETAIL}",
         )
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
@@ -89,7 +96,7 @@ class ShardedScheme(Scheme):
             both = zip(models.map(json.loads), domains.fillna("{}").map(json.loads))
             return pd.Series([render(wording.filled(own, m["sizes"]), m) for m, own in both])
 
-        models = Domains(header, parts["domains"]).with_values(parts["models"])
+        models = Domains(header, parts["domains"]).with_values(self.models(parts))
         described = text("parameters", F.to_json(VALUES)).alias("model_text")
         return models.select(*quoted(header.keys), described)
 

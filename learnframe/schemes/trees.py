@@ -31,7 +31,7 @@ class DecisionTree(ShardedScheme):
         return TreeLearner(layout, labels, self.max_depth, self.bins, self.min_leaf_rows)
 
     def printer(self) -> Printer:
-        return _tree_text
+        return tree_text
 
 
 @register_scheme
@@ -97,7 +97,7 @@ class SecondOrderBoosting(GradientBoostedTrees):
         return BoostingLearner(layout, labels, **self.options, second_order=True)
 
 
-def _tree_text(wording: Wording, parameters: Parameters) -> str:
+def tree_text(wording: Wording, parameters: Parameters) -> str:
     names, domains = wording.columns(False), list(wording.values.values())
     return "\n".join(_tree_lines(names, domains, wording.labels, parameters["trees"][0]))
 

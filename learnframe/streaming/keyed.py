@@ -5,11 +5,14 @@ A batch touches only the state of its own keys, and Spark itself retires old ver
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +21,14 @@ from pyspark.sql.types import StructType
 
 from learnframe.errors import SettingsError
 from learnframe.functions.sql import EXACT_JSON, as_json
+from learnframe.kernels.histograms import runs
 from learnframe.plans.shards import group_id
 from learnframe.sources.files import Folder
 from learnframe.sources.snapshots import Snapshots
-from learnframe.streaming.state import StreamHome
+from learnframe.streaming.state import State, StreamHome
 
+# So few rows per key can go from all tasks straight to the key's state.
+FEW_ROWS = 16
 _KEPT = ("major", "minor", "row", "seen")
 _STATE = "major array<long>, minor array<long>, row array<string>, seen array<long>"
 
@@ -33,28 +39,41 @@ def keep_first_rows(
     order: tuple[str, str],
     count: int,
     home: StreamHome,
+    publish: Callable[[DataFrame], State] | None = None,
     **notes: Any,
 ) -> StreamingQuery:
     """Keep the ``count`` rows of each key that are lowest in two integers, and count all rows.
 
-    ``home.state`` remembers the ``notes``, and a restart with others is refused.
+    A task passes on only its own lowest rows. ``publish`` turns the :func:`kept_rows` of the keys
+    that a batch changed into tables, which are upserted into ``home.state`` by these keys. That
+    state also remembers the ``notes``, and a restart with others is refused.
     """
-    settings = {"rows": stream.schema.toNullable().jsonValue(), "count": count, **notes}
-    if not home.state(stream.sparkSession):
+    schema = stream.schema.toNullable()
+    settings = {"rows": schema.jsonValue(), "count": count, **notes}
+    if not (state := home.state(stream.sparkSession)):
         Snapshots(stream.sparkSession, home.state_folder).publish(settings)
-    elif home.state(stream.sparkSession) != settings:
+    elif {name: state.get(name) for name in settings} != settings:
         raise SettingsError(f"{home.folder} holds a stream with other columns or settings")
     entries = stream.select(
         group_id(keys).alias("key"),
         *(F.expr(f"bigint({value}) AS {name}") for name, value in zip(_KEPT, order)),
-        as_json("struct(*)").alias("row"),
+        F.expr("struct(*) AS row"),
         F.expr("1L AS seen"),
     )
-    reduced = entries.mapInPandas(lambda parts: (_first(p, count) for p in parts), entries.schema)
-    merged = reduced.groupBy("key").applyInPandasWithState(
-        partial(_merge, count), "key string", _STATE, "update", GroupStateTimeout.NoTimeout
+    reduced = entries.mapInArrow(partial(_running_first, count), entries.schema)
+    if count > FEW_ROWS:
+        reduced = among_several_tasks(reduced, ["key"])
+        reduced = reduced.mapInArrow(partial(_running_first, count), entries.schema)
+    merge = partial(_merge, count, publish is not None)
+    merged = (
+        reduced.withColumn("row", as_json("row"))
+        .groupBy("key")
+        .applyInPandasWithState(merge, _STATE, _STATE, "update", GroupStateTimeout.NoTimeout)
     )
-    return home.start(merged.writeStream.outputMode("update").format("noop"))
+    if publish is None:
+        return home.start(merged.writeStream.outputMode("update").format("noop"))
+    changed = _decoded(merged, schema)
+    return home.fold(changed, lambda _, rows: settings | publish(rows), "update", keys)
 
 
 def kept_rows(spark: SparkSession, home: StreamHome) -> DataFrame:
@@ -64,26 +83,55 @@ def kept_rows(spark: SparkSession, home: StreamHome) -> DataFrame:
         states = spark.read.load(home.checkpoint_folder, "statestore").select("value.groupState.*")
     else:
         states = spark.createDataFrame([], _STATE)
+    return _decoded(states, schema)
+
+
+def among_several_tasks(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal what all tasks have found for a key to a few, which can merge it before its state does."""
+    tasks = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = partials.selectExpr("*", f"spark_partition_id() % {2 * math.isqrt(tasks)} AS _salt")
+    return salted.repartition(tasks, *keys, "_salt").drop("_salt")
+
+
+def _decoded(states: DataFrame, schema: StructType) -> DataFrame:
     return states.select(
         F.transform("row", lambda text: F.from_json(text, schema, EXACT_JSON)).alias("rows"),
         F.expr("seen[0] AS seen"),
     )
 
 
-def _first(entries: pd.DataFrame, count: int) -> pd.DataFrame:
+def _running_first(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first entries of a task. They are passed on early if its keys are too many to hold."""
+    held = []
+    for batch in filter(len, batches):
+        held = [_first(pa.concat_batches([*held, batch]), count)]
+        if len(held[0]) > 8 * max(count, len(batch)):
+            yield held.pop()
+    yield from held
+
+
+def _first(entries: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """The first entries of each key. The very first stands for all that its key has ``seen``."""
-    ordered = entries.sort_values(["major", "minor"])
-    per_key = ordered.groupby("key")
-    place = per_key.cumcount()
-    return ordered.assign(seen=per_key["seen"].transform("sum") * (place == 0))[place < count]
+    codes = entries["key"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((entries["minor"].to_numpy(), entries["major"].to_numpy(), codes))
+    starts, key = runs(codes[order])
+    seen = np.zeros(len(entries), np.int64)
+    seen[starts] = np.add.reduceat(entries["seen"].to_numpy()[order], starts)
+    is_kept = np.arange(len(entries)) - starts[key] < count
+    kept = entries.take(order[is_kept])
+    return pa.record_batch([*kept.columns[:-1], seen[is_kept]], schema=entries.schema)
 
 
-def _merge(count: int, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+def _merge(
+    count: int, emits: bool, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     entries = list(zip(*state.get)) if state.exists else []
     for part in parts:
         entries += zip(*(part[name].tolist() for name in _KEPT))
         seen = sum(entry[-1] for entry in entries)
         first = sorted(entries)[:count]
         entries = [(*entry[:-1], 0 if place else seen) for place, entry in enumerate(first)]
-    state.update(tuple(map(list, zip(*entries))))
-    return iter(())
+    kept = tuple(map(list, zip(*entries)))
+    state.update(kept)
+    if emits:
+        yield pd.DataFrame([kept], columns=_KEPT)
