@@ -25,12 +25,12 @@ from learnframe.functions.sql import quote
 from learnframe.llm.corpus import one_row_per_id, other_columns, texts_by_id
 from learnframe.llm.workspace import workspace
 from learnframe.plans.lineage import collect_at_most, spread
-from learnframe.plans.ordering import first_rows
 from learnframe.sources.snapshots import Snapshots
 
 CHUNK_BYTES = 2048
-CHUNKS_PER_HALF = 1000
 DICTIONARY_BYTES = 96 << 10
+# The trainer needs about so many chunks to choose from.
+FEWEST_CHUNKS = 8
 LEVEL = 3
 # Sizes are divided by the length plus this, so that a few bytes are never strong evidence.
 SMOOTHING_BYTES = 256
@@ -61,9 +61,9 @@ class CompressionClassifier:
     ) -> CompressionClassifier:
         """Learn from a uniform sample of at most ``sample_rows`` documents labelled 1 or 0 (bad).
 
-        Each half of the sample gives up to ``CHUNKS_PER_HALF`` chunks of either kind, from which
-        the dictionaries are built. The curve is fitted on sizes that are measured with dictionaries
-        of the other half only, so that it holds for unseen text.
+        The dictionaries are built in one place from the whole texts of the sample, so these must
+        fit in its memory. The curve is fitted on sizes that are measured with dictionaries of the
+        other half of the sample only, so that it holds for unseen text.
 
         Rows with another label, or without an id or a document, are ignored. Rows that share an
         id count once. Without examples of both labels all texts get the same score, the smoothed
@@ -81,14 +81,14 @@ class CompressionClassifier:
         )
         with workspace(docs.sparkSession) as keep:
             sample = keep(sample)
-            chunks, halves = _drawn_chunks(sample), []
+            examples, halves = sorted(collect_at_most(sample, sample_rows, "sampled rows")), []
             for fold in FOLDS:
-                pair = _dictionaries([chunk for chunk in chunks if chunk.fold != fold])
+                pair = _dictionaries([example for example in examples if example.fold != fold])
                 halves.append(sample.where(f"fold = {fold}").select("id", "label", _features(pair)))
             rows = sorted(collect_at_most(DataFrame.union(*halves), sample_rows, "sampled rows"))
         features = np.array([row[2] for row in rows]).reshape(-1, 2)
         weights = _calibrate(features, np.array([row.label for row in rows]))
-        return cls(_dictionaries(chunks), weights)
+        return cls(_dictionaries(examples), weights)
 
     def score(self, docs: DataFrame, text_column: str = "text", name: str = "score") -> DataFrame:
         """Append the probability that each row's whole text, of any length, is good.
@@ -127,27 +127,25 @@ class CompressionClassifier:
         return probability(F.expr(f"binary(coalesce({quote(text_column)}, ''))"))
 
 
-def _drawn_chunks(sample: DataFrame) -> list[Row]:
-    places = f"explode(sequence(1, length(text), {CHUNK_BYTES})) AS place"
-    chunks = sample.where("length(text) > 0").selectExpr("id", "fold", "label", places)
-    chunks = chunks.selectExpr("*", "xxhash64(id, place) AS draw")
-    drawn = first_rows(chunks, ["fold", "label"], ["draw"], CHUNKS_PER_HALF)
-    chunks = sample.select("id", "text").join(F.broadcast(drawn), "id")
-    chunks = chunks.selectExpr("draw", "fold", "label", f"substr(text, place, {CHUNK_BYTES}) text")
-    return sorted(collect_at_most(chunks, 2 * len(FOLDS) * CHUNKS_PER_HALF, "chunks"))
+def _chunks(text: bytes) -> list[bytes]:
+    return [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
 
 
-def _dictionaries(chunks: list[Row]) -> DictionaryPair:
-    bad, good = ([bytes(chunk.text) for chunk in chunks if chunk.label == kind] for kind in (0, 1))
-    return _dictionary(bad), _dictionary(good)
+def _dictionaries(examples: list[Row]) -> DictionaryPair:
+    """Both have one size, which the rarer kind can fill twice, so neither wins by being larger."""
+    bad, good = ([bytes(one.text) for one in examples if one.label == kind] for kind in (0, 1))
+    rarer = min(sum(map(len, texts)) for texts in (bad, good))
+    size = min(max(rarer // 2, 2 * CHUNK_BYTES), DICTIONARY_BYTES)
+    return _dictionary(bad, size), _dictionary(good, size)
 
 
-def _dictionary(chunks: list[bytes]) -> bytes:
-    """The commonest stretches of the chunks or, if they are too few to choose from, all of them."""
-    try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, chunks, k=256, d=8, level=LEVEL)
-    except zstandard.ZstdError:
+def _dictionary(texts: list[bytes], size: int) -> bytes:
+    """The commonest stretches of the texts, or all of them if there is little to choose from."""
+    chunks = [chunk for text in texts for chunk in _chunks(text)]
+    if len(chunks) < FEWEST_CHUNKS or sum(map(len, chunks)) <= size:
         return b"".join(chunks)
+    # By default the trainer would set a quarter of the chunks aside to compare settings on.
+    trained = zstandard.train_dictionary(size, chunks, k=256, d=8, level=LEVEL, split_point=1.0)
     return trained.as_bytes()
 
 
@@ -168,7 +166,7 @@ def _measure(compressors: list[zstandard.ZstdCompressor], texts: Iterable[bytes]
     """Per text: what the good dictionary saves over the bad, and what the better one saves."""
     rows = []
     for text in texts:
-        chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
+        chunks = _chunks(text)
         rows.append([len(text), *(sum(map(len, map(c.compress, chunks))) for c in compressors)])
     length, bad, good = np.array(rows, float).reshape(-1, 3).T
     savings = np.column_stack([bad - good, np.maximum(length - np.minimum(bad, good), 0)])

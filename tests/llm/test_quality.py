@@ -5,6 +5,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from learnframe import ModelError
 from learnframe.llm import CompressionClassifier, jobs
@@ -50,6 +51,41 @@ def test_every_row_is_scored_on_its_whole_text(spark, classifier):
     assert rows_of(classifier.score(documents(spark, []))) == []
 
 
+def test_a_score_follows_from_the_compressed_sizes(spark, classifier):
+    text = f"{prose('mixed', 900)} {junk('mixed', 500)}".encode()
+    bad, good = (
+        sum(len(compressor.compress(text[at : at + 2048])) for at in range(0, len(text), 2048))
+        for dictionary in map(zstandard.ZstdCompressionDict, classifier.dictionaries)
+        for compressor in [zstandard.ZstdCompressor(3, dictionary, write_dict_id=False)]
+    )
+    savings = np.array([bad - good, len(text) - min(bad, good)]) / (len(text) + 256)
+    odds = np.exp(np.dot(classifier.weights, [1, *savings]))
+    (scored,) = rows_of(classifier.score(documents(spark, [(1, text.decode())])))
+    assert scored["score"] == pytest.approx(odds / (1 + odds))
+
+
+def test_all_sampled_text_reaches_the_dictionaries(spark, monkeypatch):
+    sizes, train = [], zstandard.train_dictionary
+
+    def noting(size, chunks, **options):
+        sizes.append(sum(map(len, chunks)))
+        return train(size, chunks, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", noting)
+    long = prose("long", 20_000) * 40
+    CompressionClassifier.fit(documents(spark, [(0, "bad"), (1, long)]), labels_of(spark, LABELS))
+    assert max(sizes) == len(long.encode())
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path):
+    flipped = [(k, label if crc32(str(k).encode()) % 5 else 1 - label) for k, label in LABELS]
+    fits = []
+    for name, labels in {"true": LABELS, "flipped": flipped}.items():
+        labels_of(spark, labels).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        fits.append(jobs.quality_classifier(documents(spark, TEXTS), f"{tmp_path}/{name}"))
+    assert flipped != LABELS and fits[0] == fits[1]
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_labels_all_score_alike(spark, labels, expected):
     docs = documents(spark, TEXTS[:5])
