@@ -2,7 +2,7 @@
 
 A window is as many consecutive words of a document as some item has, starting at any word. Its
 64-bit SimHash is looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012): fingerprints
-within a Hamming radius r differ by at most r // 4 bits in one of their four blocks, and the index
+within a Hamming radius r differ by at most r // b bits in one of their b blocks, and the index
 lists each item under all such block values. Exact weighted shingles then verify each candidate.
 
 A window that holds too few of the benchmark's shingles cannot pass that verification with any
@@ -12,7 +12,7 @@ item. It is not fingerprinted, which changes no result and leaves little work on
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,7 @@ from learnframe.plans.lineage import collect_at_most, spread
 from learnframe.plans.projections import with_costly_columns
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-BLOCKS = 4
-BLOCK_BITS = 16
+WIDEST_BLOCK = 16
 # Sixteen longs with four 16-bit lanes each count how often each of the 64 hash bits is set.
 LANE_ONES = 0x0001_0001_0001_0001
 LANE_BITS = 16
@@ -41,46 +40,68 @@ BROADCAST_ROWS = 1_000_000
 class MatchRule:
     """When a window counts as a copy of an item.
 
-    Its fingerprint differs in at most ``radius`` bits, and it holds at least ``percent`` of the
-    item's shingles by weight. A shingle weighs less the more items have it, so a shared
-    instruction is not enough. An item of over ``longest`` words is sought in equal parts.
+    It holds at least ``percent`` of the whole item's shingles by weight. A shingle weighs less the
+    more items have it, so a shared instruction is not enough. An item of fewer words than a
+    shingle is its own only shingle.
+
+    Candidates are the windows whose fingerprint differs in at most ``radius`` bits. The default
+    reaches over nine in ten of the copies that barely meet the rule, wherever they are edited.
+    More ``blocks`` make the index smaller and less selective. An item of over ``longest`` words is
+    sought in equal parts, and the window of the whole item is placed around each part found.
     """
 
-    radius: int = 11
+    radius: int = 19
     percent: int = 75
     shingle_words: int = 5
     longest: int = 512
+    blocks: int = 6
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius < 20 or not 0 < self.percent <= 100:
             raise SettingsError("radius must be from 0 to 19, and percent from 1 to 100")
         if not 2 <= 2 * self.shingle_words <= self.longest <= 1 << MAJORITY_BIT:
             raise SettingsError(f"longest must be from two shingles to {1 << MAJORITY_BIT} words")
+        if not 64 // WIDEST_BLOCK <= self.blocks <= 16:
+            raise SettingsError(f"blocks must be from {64 // WIDEST_BLOCK} to 16")
 
     def shingle_count(self, words: str) -> str:
         return f"greatest({words} - {self.shingle_words - 1}, 1)"
 
-    def shingle_at(self, place: str) -> str:
-        words = (f"get(words, {place} + {shift})" for shift in range(self.shingle_words))
-        return f"xxhash64({', '.join(words)})"
+    def shingle_at(self, place: str, length: int | None = None) -> str:
+        shifts = range(length or self.shingle_words)
+        return f"xxhash64({', '.join(f'get(words, {place} + {shift})' for shift in shifts)})"
 
     @property
-    def shingle_places(self) -> str:
-        return f"sequence(0, {self.shingle_count('size(words)')} - 1)"
+    def shingles(self) -> str:
+        places = f"sequence(0, {self.shingle_count('size(words)')} - 1)"
+        return f"transform({places}, place -> {self.shingle_at('place')})"
 
     @property
-    def shingles(self) -> str:
-        return f"transform({self.shingle_places}, place -> {self.shingle_at('place')})"
+    def block_keys(self) -> str:
+        """A key for each block of a fingerprint, distinct between window sizes and blocks."""
+        return array(
+            f"shiftleft(bigint(size) * {self.blocks} + {block}, {WIDEST_BLOCK})"
+            f" | (shiftright(fingerprint, {bits.start}) & {(1 << len(bits)) - 1})"
+            for block, bits in enumerate(self._block_bits)
+        )
 
     @property
-    def block_flips(self) -> list[int]:
-        """The ways in which the closest block of a near fingerprint can differ."""
+    def block_flips(self) -> list[list[int]]:
+        """Per block, the differences to look up. To exceed them all is to exceed the radius."""
         return [
-            sum(1 << bit for bit in bits)
-            for count in range(self.radius // BLOCKS + 1)
-            for bits in combinations(range(BLOCK_BITS), count)
+            [
+                sum(1 << bit for bit in flipped)
+                for count in range(max(0, self.radius - block) // self.blocks + 1)
+                for flipped in combinations(range(len(bits)), count)
+            ]
+            for block, bits in enumerate(self._block_bits)
         ]
 
+    @property
+    def _block_bits(self) -> list[range]:
+        starts = (64 * block // self.blocks for block in range(self.blocks + 1))
+        return [range(*ends) for ends in pairwise(starts)]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -95,14 +116,16 @@ def find_contamination(
     document's id, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, its Hamming
     ``distance`` and its ``similarity``. Ties go to the smaller distance, then the earlier window.
 
-    Null and empty texts match nothing. An item shorter than a shingle matches only a document of
-    just its words. Items with the same words count once, under their smallest id. Texts of any
-    length are searched whole. Documents without an id are left out and rows that share one count
-    once. Other columns are ignored, and if either table is empty, so is the result.
+    Null and empty texts match nothing. Items of any length follow the same rule, but a long one's
+    distance is that of the part that found it. Items with the same words count once, under their
+    smallest id. Texts of any length are searched whole. Documents without an id are left out and
+    rows that share one count once. Other columns are ignored, and if either table is empty, so is
+    the result.
     """
     texts = texts_by_id(docs, id_column, text_column)
     with workspace(docs.sparkSession) as keep:
-        items = keep(_items(benchmark, rule, keep))
+        spans = keep(_spans(benchmark, rule, keep))
+        items = spans.where(f"size <= {rule.longest}")
         per_size = items.groupBy("size").agg(F.min("fewest_hits"), F.count("*"))
         sizes = collect_at_most(per_size, rule.longest, "item sizes")
         fewest_hits = {size: fewest for size, fewest, _ in sizes} or {1: 1}
@@ -111,10 +134,15 @@ def find_contamination(
         known = _for_join(known, sum(size * count for size, _, count in sizes))
         tiles = keep(_tiles(texts, known, fewest_hits, rule))
 
-        entries = BLOCKS * len(rule.block_flips) * sum(count for _, _, count in sizes)
+        entries = sum(map(len, rule.block_flips)) * sum(count for _, _, count in sizes)
         index = _for_join(_index(items, rule), entries)
         near = keep(_near(_windows(spread(tiles), fewest_hits, rule), index, rule))
-        return stored(_verified(near, tiles, items, rule).withColumnRenamed("id", id_column))
+        matches = _verified(near, tiles, items, rule)
+        if not (long_items := spans.where(f"size > {rule.longest}")).isEmpty():
+            matches = keep(_best(matches, "id", "first", "item", "whole", "offset", "item_id"))
+            around = _around_parts(matches.where("item != whole"), texts, long_items, rule)
+            matches = matches.where("item = whole").unionByName(around, allowMissingColumns=True)
+        return stored(_best(matches, "id", "item_id").withColumnRenamed("id", id_column))
 
 
 def drop_contaminated(
@@ -124,7 +152,12 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents, with all their columns, in which :func:`find_contamination` finds nothing."""
+    """The documents, with all their columns, in which :func:`find_contamination` finds nothing.
+
+    Null and empty texts stay, and equal texts share their fate. Rows without an id go, and rows
+    that share one become one. Columns of any name stay as they are. An empty benchmark drops no
+    text, and an empty table stays empty.
+    """
     docs = one_row_per_id(docs, id_column, text_column)
     rows = docs.selectExpr(f"bigint({quote(id_column)}) AS id", "struct(*) AS row")
     texts = rows.selectExpr("id", f"row.{quote(text_column)} AS text")
@@ -132,43 +165,49 @@ def drop_contaminated(
     return lookup(rows, leaks, ["id"]).where("count IS NULL").select("row.*")
 
 
-def _items(benchmark: DataFrame, rule: MatchRule, keep: Keep) -> DataFrame:
-    """A row per distinct item or part of one, with its fingerprint and its shingles by weight."""
-    whole = benchmark.selectExpr("item_id", f"{_words()} AS words").where("size(words) > 0")
-    whole = whole.selectExpr("*", f"ceil(size(words) / {rule.longest}) AS parts")
+def _spans(benchmark: DataFrame, rule: MatchRule, keep: Keep) -> DataFrame:
+    """Each distinct item and each part of a long one, with its shingles by weight.
+
+    A part lies at an ``offset`` in the item that is its ``whole``. All but long items, which are
+    not sought directly, have a fingerprint.
+    """
+    wholes = benchmark.selectExpr("item_id", f"{_words()} AS words").where("size(words) > 0")
+    wholes = wholes.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    wholes = keep(wholes.selectExpr("*", "xxhash64(words) AS whole"))
+    each_shingle = f"explode(array_distinct({rule.shingles})) AS shingle"
+    rarity = F.expr(f"ceil(16 * ln(1 + {wholes.count()} / count(*))) AS weight")
+    weights = keep(wholes.selectExpr(each_shingle).groupBy("shingle").agg(rarity))
+
     start, end = (f"int({part} * size(words) div parts)" for part in ("part", "(part + 1)"))
-    cut = f"transform(sequence(0, parts - 1), part -> slice(words, {start} + 1, {end} - {start}))"
-    items = whole.selectExpr("item_id", f"explode({cut}) AS words")
-    items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    items = keep(items.selectExpr("*", "xxhash64(words) AS item"))
-
-    held = items.selectExpr("item", f"explode(array_distinct({rule.shingles})) AS shingle")
-    rarity = F.expr(f"ceil(16 * ln(1 + {items.count()} / count(*))) AS weight")
-    weighed = lookup(held, keep(held.groupBy("shingle").agg(rarity)), ["shingle"])
+    own = f"slice(words, {start} + 1, {end} - {start}) words, xxhash64(whole, part) item"
+    cut = f"transform(sequence(0, parts - 1), part -> struct({own}, {start} AS offset))"
+    parts = wholes.selectExpr("*", f"ceil(size(words) / {rule.longest}) AS parts")
+    spans = wholes.selectExpr("*", "whole AS item", "0 AS offset").unionByName(
+        parts.where("parts > 1").selectExpr("item_id", "whole", f"inline({cut})")
+    )
+    weighed = lookup(spans.selectExpr("item", each_shingle), weights, ["shingle"])
     by_weight = weighed.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
     per_item = {
         "weighted": "collect_list(struct(weight, shingles))",
         "total": "sum(weight * size(shingles))",
         "heaviest": "max(weight)",
     }
-    items = items.join(by_weight.groupBy("item").agg(*columns(per_item)), "item")
-    counts = f"aggregate(words, {_no_counts()}, (sums, w) -> {_counted('sums', 'xxhash64(w)')})"
-    items = items.selectExpr("*", "size(words) AS size", f"{counts} AS counts")
-    return items.selectExpr(
-        "item",
-        "item_id",
-        "size",
-        "weighted",
-        "total",
+    spans = spans.join(by_weight.groupBy("item").agg(*columns(per_item)), "item")
+    sought = f"if(size(words) <= {rule.longest}, words, NULL)"
+    counts = f"aggregate({sought}, {_no_counts()}, (sums, w) -> {_counted('sums', 'xxhash64(w)')})"
+    spans = spans.selectExpr("*", "size(words) AS size", f"{counts} AS counts")
+    return spans.selectExpr(
+        *("item", "whole", "offset", "item_id", "size", "weighted", "total"),
+        f"if(size < {rule.shingle_words}, transform(words, w -> xxhash64(w)), NULL) AS few_words",
         f"int(ceil({rule.percent} * total / (100 * heaviest))) AS fewest_hits",
-        f"{_fingerprint('counts[{0}]')} AS fingerprint",
+        f"{_fingerprint('counts[{0}]', f'least(size, {rule.longest})')} AS fingerprint",
     )
 
 
 def _index(items: DataFrame, rule: MatchRule) -> DataFrame:
-    blocks = items.selectExpr("item", "fingerprint AS sought", f"explode({_block_keys()}) AS key")
-    flipped = blocks.selectExpr("*", f"explode({literal(rule.block_flips)}) AS flip")
-    return flipped.selectExpr("item", "sought", "key ^ flip AS key")
+    blocks = items.selectExpr("*", f"posexplode({rule.block_keys}) AS (block, key)")
+    flipped = blocks.selectExpr("*", f"explode({literal(rule.block_flips)}[block]) AS flip")
+    return flipped.selectExpr("item", "fingerprint AS sought", "key ^ flip AS key")
 
 
 def _tiles(
@@ -177,8 +216,12 @@ def _tiles(
     """The stretches of bounded length in which a window may hold enough ``known`` shingles."""
     reach = max(fewest_hits) - 1
     places = texts.selectExpr("id", f"{_words()} AS words")
-    places = places.selectExpr("*", f"explode({rule.shingle_places}) AS place")
-    shingles = places.selectExpr("id", "place", f"{rule.shingle_at('place')} AS shingle")
+    lengths = sorted({min(size, rule.shingle_words) for size in fewest_hits})
+    last = f"greatest(size(words) - {lengths[0]}, 0)"
+    places = places.selectExpr("*", f"explode(sequence(0, {last})) AS place")
+    found = [rule.shingle_at("place", length) for length in lengths]
+    each = f"explode({array(found)})" if len(found) > 1 else found[0]
+    shingles = places.selectExpr("id", "place", f"{each} AS shingle")
     earliest, latest = f"greatest(place - {reach}, 0)", "place"
     covering = f"sequence({earliest} div {STARTS_PER_TILE}, {latest} div {STARTS_PER_TILE})"
     hits = shingles.join(known, "shingle").selectExpr("id", "place", f"explode({covering}) tile")
@@ -215,24 +258,51 @@ def _windows(tiles: DataFrame, fewest_hits: dict[int, int], rule: MatchRule) ->
 
 def _near(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
     """For each tile and item, the windows within the radius."""
-    probes = windows.selectExpr("*", f"explode({_block_keys()}) AS key")
+    probes = windows.selectExpr("*", f"explode({rule.block_keys}) AS key")
     found = probes.join(index, "key").selectExpr("*", "bit_count(fingerprint ^ sought) distance")
     near = found.where(f"distance <= {rule.radius}").groupBy("id", "first", "item")
     return near.agg(F.expr("collect_set(struct(start, distance)) AS windows"))
 
 
 def _verified(near: DataFrame, tiles: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """The best verified window per document and item. A much quoted item is split over tasks."""
-    near = near.join(tiles.select("id", "first", "shingles"), ["id", "first"])
+    """The near windows that meet the rule. A much quoted item is split over tasks."""
+    near = near.join(tiles.drop("hits"), ["id", "first"])
     windows = lookup(near, items, ["item"], "inner").selectExpr("*", "inline(windows)")
-    inside = f"slice(shingles, start + 1, {rule.shingle_count('size')})"
+    inside = f"""CASE WHEN few_words IS NULL
+        THEN slice(shingles, start + 1, {rule.shingle_count("size")})
+        WHEN few_words = slice(hashes, start + 1, size) THEN weighted[0].shingles END"""
+    return _meeting(windows.selectExpr("*", "first + start AS first_word"), inside, rule)
+
+
+def _around_parts(
+    parts: DataFrame, texts: DataFrame, long_items: DataFrame, rule: MatchRule
+) -> DataFrame:
+    """The windows of whole items around their parts' matches, if they meet the rule too."""
+    placed = parts.groupBy("id", F.expr("whole AS item"), F.expr("first_word - offset AS start"))
+    placed = placed.agg(F.min("distance").alias("distance"))
+    starts = F.expr("collect_list(struct(start, distance)) AS starts")
+    per_text = placed.groupBy("id", "item").agg(starts).join(texts, "id")
+    fitted = "greatest(0, least(s.start, size(words) - size))"
+    window = f"""struct({fitted} AS first_word, s.distance AS distance,
+        slice(shingles, {fitted} + 1, {rule.shingle_count("size")}) AS inside)"""
+    worded = with_costly_columns(lookup(per_text, long_items, ["item"]), {"words": _words()})
+    shingled = with_costly_columns(worded.where("size(words) >= size"), {"shingles": rule.shingles})
+    each = f"inline(transform(starts, s -> {window}))"
+    return _meeting(shingled.selectExpr("id", *long_items.columns, each), "inside", rule)
+
+
+def _meeting(windows: DataFrame, inside: str, rule: MatchRule) -> DataFrame:
+    """The windows that have enough of their item ``inside``, with their ``similarity``."""
     common = f"g.weight * size(array_intersect(g.shingles, {inside}))"
     weighed = windows.selectExpr("*", f"aggregate(weighted, 0L, (n, g) -> n + {common}) AS common")
     matches = weighed.where(f"100 * common >= {rule.percent} * total")
-    match = "first + start AS first_word, size AS n_words, distance, common / total AS similarity"
-    best = f"min_by(struct({match}), struct(-common / total, distance, first + start, size))"
-    per_pair = matches.groupBy("id", "item_id").agg(F.expr(f"{best} AS best"))
-    return per_pair.select("id", "item_id", "best.*")
+    return matches.selectExpr("*", "size AS n_words", "common / total AS similarity")
+
+
+def _best(matches: DataFrame, *by: str) -> DataFrame:
+    match = "struct(first_word, n_words, distance, similarity)"
+    best = F.expr(f"min_by({match}, struct(-similarity, distance, first_word, n_words)) AS best")
+    return matches.groupBy(*by).agg(best).select(*by, "best.*")
 
 
 def _for_join(table: DataFrame, most_rows: int) -> DataFrame:
@@ -253,20 +323,11 @@ def _counted(counts: str, word_hash: str) -> str:
     return f"transform({counts}, (n, k) -> n + (shiftright({word_hash}, k) & {LANE_ONES}L))"
 
 
-def _fingerprint(lanes: str) -> str:
+def _fingerprint(lanes: str, size: str = "size") -> str:
     """The bits that over half of ``size`` words have set; ``lanes`` is a template for long k."""
-    bias = f"({(1 << MAJORITY_BIT) - 1} - shiftright(size, 1)) * {LANE_ONES}L"
+    bias = f"({(1 << MAJORITY_BIT) - 1} - shiftright({size}, 1)) * {LANE_ONES}L"
     votes = (
         f"shiftleft(shiftright({lanes.format(k)} + {bias}, {MAJORITY_BIT}) & {LANE_ONES}L, {k})"
         for k in range(LANE_BITS)
     )
     return f"({' | '.join(votes)})"
-
-
-def _block_keys() -> str:
-    """A key for each block of a fingerprint, distinct between window sizes and between blocks."""
-    return array(
-        f"shiftleft(bigint(size) * {BLOCKS} + {block}, {BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1})"
-        for block in range(BLOCKS)
-    )

@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise, product
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -48,23 +50,29 @@ def brute_force(spark, texts: dict, rule: MatchRule) -> list[dict]:
         bits = np.array([0, *map(hashes.get, words)])[:, None] >> np.arange(64) & 1
         return 2 * (bits.cumsum(0)[size:] - bits.cumsum(0)[:-size]) > size
 
-    parts = {}
+    items = {}
     for key, words in sorted((key, words_of(text)) for key, text in ITEMS.items()):
-        n = math.ceil(len(words) / rule.longest)
-        for k in range(n):
-            parts.setdefault(words[k * len(words) // n : (k + 1) * len(words) // n], key)
-    holders = Counter(shingle for part in parts for shingle in set(shingles_of(part)))
-    weights = {s: math.ceil(16 * math.log(1 + len(parts) / n)) for s, n in holders.items()}
+        items.setdefault(words, key)
+    del items[()]
+    holders = Counter(shingle for item in items for shingle in set(shingles_of(item)))
+    weights = {s: math.ceil(16 * math.log(1 + len(items) / n)) for s, n in holders.items()}
+
+    def similarity(sought: tuple, words: tuple, start: int) -> float:
+        own = set(shingles_of(sought))
+        common = own & set(shingles_of(words[start : start + len(sought)]))
+        return sum(map(weights.get, common)) / sum(map(weights.get, own))
+
     matches = []
-    for doc_id, words in ((key, words_of(text)) for key, text in texts.items()):
-        for part, item_id in parts.items():
-            size, own = len(part), set(shingles_of(part))
-            distances = (fingerprints(words, size) != fingerprints(part, size)).sum(1)
-            for start in np.flatnonzero(distances <= rule.radius).tolist():
-                common = own & set(shingles_of(words)[start : start + max(size - 4, 1)])
-                share = sum(map(weights.get, common)) / sum(map(weights.get, own))
-                if share >= rule.percent / 100:
-                    matches.append((doc_id, item_id, -share, int(distances[start]), start, size))
+    for (doc_id, text), (item, item_id) in product(texts.items(), items.items()):
+        words, size, parts = words_of(text), len(item), math.ceil(len(item) / rule.longest)
+        for offset, end in pairwise(k * size // parts for k in range(parts + 1)):
+            part = item[offset:end]
+            distances = (fingerprints(words, len(part)) != fingerprints(part, len(part))).sum(1)
+            for at in np.flatnonzero(distances <= rule.radius).tolist():
+                start = min(max(at - offset, 0), len(words) - size)
+                share = similarity(item, words, start)
+                if start >= 0 and min(share, similarity(part, words, at)) >= rule.percent / 100:
+                    matches.append((doc_id, item_id, -share, int(distances[at]), start, size))
     best = {match[:2]: match for match in sorted(matches, reverse=True)}
     names = ("doc_id", "item_id", "similarity", "distance", "first_word", "n_words")
     return [dict(zip(names, match)) | {"similarity": -match[2]} for match in best.values()]
@@ -72,7 +80,7 @@ def brute_force(spark, texts: dict, rule: MatchRule) -> list[dict]:
 
 @pytest.mark.parametrize(
     ("rule", "broadcast_rows"),
-    [(MatchRule(), 10**6), (MatchRule(radius=7, percent=50, longest=64), 0)],
+    [(MatchRule(), 10**6), (MatchRule(radius=7, percent=50, longest=64, blocks=4), 0)],
 )
 def test_matches_equal_those_of_all_windows(spark, monkeypatch, rule, broadcast_rows):
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
@@ -87,7 +95,7 @@ def test_matches_equal_those_of_all_windows(spark, monkeypatch, rule, broadcast_
 def test_only_documents_with_a_whole_item_go(spark):
     long = prose("long", 100_000)
     texts = {1: long, 2: f"{long} {ITEMS[2]}", 3: None, 4: f"{INSTRUCTION} {prose(4, 20)}"}
-    texts |= {5: f"so {ITEMS[11].title()}.", 6: "just two words more"}
+    texts |= {5: f"so {ITEMS[11].title()}.", 6: "just two more words", 7: "just two words more"}
     docs = with_clashes(documents(spark, with_odd_ids(texts)))
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.dtypes == docs.dtypes
@@ -95,6 +103,35 @@ def test_only_documents_with_a_whole_item_go(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(kept))
 
 
+def test_items_of_any_length_follow_one_rule(spark):
+    items = {size: prose(f"sized{size}", size).split() for size in (4, 512, 513, 1500)}
+    texts = {}
+    for (size, words), percent in product(items.items(), (50, 70, 85, 100)):
+        quoted = " ".join(words[: size * percent // 100])
+        texts[1000 * size + percent] = f"{prose(size, 40)} {quoted} {prose(-percent, size)}"
+    table = benchmark(spark, {size: " ".join(words) for size, words in items.items()})
+    found = by_id(rows_of(find_contamination(documents(spark, texts.items()), table)))
+    assert found.keys() == {key for key in texts if key % 1000 >= 85} - {4085}
+    for key, match in found.items():
+        assert match["n_words"] == match["item_id"] == key // 1000
+        assert match["similarity"] == pytest.approx(key % 1000 / 100, abs=0.01)
+
+
+@pytest.mark.parametrize("edits", [range(92, 120), [20, 40, 60, 80, 100]], ids=["end", "spread"])
+def test_nine_in_ten_copies_that_barely_meet_the_rule_are_found(spark, edits):
+    items = {key: prose(f"recall{key}", 120).split() for key in range(50)}
+    texts = {}
+    for key in range(500):
+        words, chance = items[key % 50].copy(), Random(key)
+        for place in edits:
+            words[place] = f"x{chance.randrange(10**9)}"
+        own = set(shingles_of(tuple(items[key % 50])))
+        assert 0.75 <= len(own & set(shingles_of(tuple(words)))) / len(own) < 0.79
+        texts[key] = f"{prose(key, 10)} {' '.join(words)} {prose(-key, 10)}"
+    table = benchmark(spark, {key: " ".join(words) for key, words in items.items()})
+    assert find_contamination(documents(spark, texts.items()), table).count() >= 0.9 * len(texts)
+
+
 def test_an_item_in_a_third_of_the_documents_is_found_without_broadcasts(spark, no_broadcast):
     texts = {k: f"{prose(k, 20)} {'' if k % 3 else ITEMS[2]}" for k in range(1500)}
     found = by_id(rows_of(find_contamination(documents(spark, texts.items()), benchmark(spark))))
