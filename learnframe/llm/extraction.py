@@ -27,20 +27,24 @@ from learnframe.llm.kernels.page_blocks import FEATURES, block_features, related
 from learnframe.llm.workspace import workspace
 from learnframe.plans.lineage import spread
 
-# Log odds of being content per unit of each feature, set by hand for pages of any site.
+# Log odds of being content per unit of each feature, as fitted on made-up pages of many layouts.
 GENERAL_WEIGHTS = {
-    "bias": -2.5,
-    "length": 1.0,
-    "linked_share": -4.0,
-    "ends_sentence": 0.5,
-    "is_prose": 1.0,
-    "is_headline": 2.0,
-    "is_notice": -2.5,
-    "in_boilerplate": -12.0,
-    "in_marked_text": 3.0,
-    "outside_marked_text": -4.0,
-    "in_fullest_element": 2.5,
+    "bias": 1.32,
+    "length": 0.24,
+    "linked_share": -4.08,
+    "ends_sentence": -0.26,
+    "is_prose": 3.54,
+    "is_headline": 1.16,
+    "is_notice": -5.47,
+    "in_furniture": -11.85,
+    "in_named_boilerplate": -9.2,
+    "in_named_section": -3.21,
+    "in_discussion": -10.24,
+    "in_marked_text": -0.42,
+    "outside_marked_text": -9.25,
+    "in_fullest_element": 3.06,
 }
+RIDGE = 2e-5
 # Capacities are whole numbers of this part of a nat, so that flows add up exactly.
 CAPACITY_UNIT = 1e-3
 
@@ -50,8 +54,8 @@ class BlockLabeller:
     """The classifier's ``weights``, and what it costs to label related blocks differently."""
 
     weights: Mapping[str, float] = field(default_factory=GENERAL_WEIGHTS.copy)
-    adjacency: float = 0.3
-    proximity: float = 0.9
+    adjacency: float = 0.1
+    proximity: float = 0.7
 
     def __post_init__(self) -> None:
         if set(self.weights) != set(FEATURES) or min(self.adjacency, self.proximity) < 0:
@@ -61,13 +65,18 @@ class BlockLabeller:
     def fit(
         cls, pages: DataFrame, html_column: str = "html", text_column: str = "text"
     ) -> BlockLabeller:
-        """Learn the weights from pages whose main text is known, a block on each line."""
+        """Learn the weights from pages whose main text is known, a block on each line.
+
+        Pages of any length count whole, and repeated ones each time. A null page has no blocks, and
+        a null text makes all of a page boilerplate. Other columns are ignored. Pages without blocks
+        of both kinds, such as those of an empty table, are refused.
+        """
         known = pages.selectExpr(f"{_readable(html_column)} html", f"{_readable(text_column)} text")
         with workspace(pages.sparkSession) as keep:
             blocks = keep(spread(known).mapInPandas(_examples, "values array<double>, label int"))
             if blocks.select("label").distinct().count() < 2:
                 raise InputError("the pages must have blocks both of content and of boilerplate")
-            learner = LogisticRegression(regParam=1e-3, standardization=False)
+            learner = LogisticRegression(regParam=RIDGE, standardization=False, tol=1e-9)
             fitted = learner.fit(blocks.withColumn("features", array_to_vector("values")))
         weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return cls(weights | {"bias": fitted.intercept})

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Elements by what they mean for the text, after the HTML standard.
 INLINE = frozenset(
@@ -14,7 +15,10 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+UNSEEN = frozenset(
+    """annotation annotation-xml audio button canvas datalist object select svg template
+    video""".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"blockquote", "p", "pre"}
 FURNITURE = frozenset("aside dialog footer header menu nav".split())
@@ -27,17 +31,22 @@ ITEM_HOLDERS = {
     "th": ("table",),
     "tr": ("table",),
 }
-# Words that authors use in class, id and role attributes for boilerplate, and for the main text.
+# Words that authors use in class, id and role attributes: for boilerplate, for what readers wrote,
+# for the main text, and for program code.
 BOILERPLATE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion foot footer gdpr legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond
-    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
+    footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related search share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+DISCUSSION_WORDS = frozenset("comment comments discussion replies reply respond".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+CODE_WORDS = frozenset("code highlight source".split())
 NO_MARK, MAIN_MARK, ARTICLE_MARK = 0, 1, 2
+# Bits for what casts doubt on an element. An anchor is an id that may well be made from the words
+# of a heading, not from the element's use.
+NO_DOUBT, BY_TAG, BY_NAME, BY_READERS, BY_ANCHOR = 0, 1, 2, 4, 8
 
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?
@@ -53,19 +62,30 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
+class Hints(NamedTuple):
+    """What an element's own tag and attributes suggest."""
+
+    doubt: int = NO_DOUBT
+    mark: int = NO_MARK
+    unseen: bool = False
+    is_code: bool = False
+
+
 @dataclass(eq=False)
 class Element:
-    """An element, with what its own tag and attributes suggest and the unlinked text below it."""
+    """An element with its ``Hints``, the last two of them inherited, and what lies below it."""
 
     tag: str
     parent: Element | None
     depth: int
-    boilerplate: bool = False
+    doubt: int = NO_DOUBT
     mark: int = NO_MARK
     unseen: bool = False
+    is_code: bool = False
     breaks_text: bool = True
     characters: int = 0
     holds_headline: bool = False
+    holds_mark: bool = False
 
 
 @dataclass
@@ -128,17 +148,18 @@ class _Page:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag in VOID or _closes_itself(attributes):
-            if tag not in INLINE:
+            if not self._is_inline(tag):
                 self.end_block()
-        elif tag in INLINE:
-            boilerplate, _, unseen = _hints(tag, attributes)
-            # Within prose, an inline element is part of the sentence whatever it is called.
-            stands_alone = boilerplate and self._current.tag not in PROSE
-            if stands_alone or unseen or self._open[tag]:
-                self._push(tag, stands_alone, NO_MARK, unseen, stands_alone)
+        elif self._is_inline(tag):
+            hints = _hints(tag, attributes)
+            # Within prose or code, an inline element is part of the line whatever it is called.
+            in_line = self._current.tag in PROSE or self._current.is_code
+            doubt = NO_DOUBT if in_line else hints.doubt
+            if doubt or hints.unseen or hints.is_code or tag == "math" or self._open[tag]:
+                self._push(tag, hints._replace(doubt=doubt, mark=NO_MARK), bool(doubt))
         elif tag not in ("html", "head", "body"):
             self._close_implied(tag)
-            self._push(tag, *_hints(tag, attributes), tag not in UNSEEN)
+            self._push(tag, _hints(tag, attributes), tag not in UNSEEN)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -151,16 +172,20 @@ class _Page:
                 self._open[self._current.tag].pop()
                 self._current = self._current.parent
             self._in_link &= tag in INLINE or tag in HEADINGS
-        elif tag not in INLINE:
+        elif not self._is_inline(tag):
             self.end_block()
 
-    def _push(self, tag: str, boilerplate: bool, mark: int, unseen: bool, breaks: bool) -> None:
+    def _is_inline(self, tag: str) -> bool:
+        """All parts of a formula belong to the line that it stands in."""
+        return tag in INLINE or tag == "math" or (bool(self._open["math"]) and tag not in PROSE)
+
+    def _push(self, tag: str, hints: Hints, breaks: bool) -> None:
         parent = self._current
         breaks &= not parent.unseen
         if breaks:
             self.end_block()
-        unseen |= parent.unseen
-        self._current = Element(tag, parent, parent.depth + 1, boilerplate, mark, unseen, breaks)
+        inherited = hints.unseen or parent.unseen, hints.is_code or parent.is_code
+        self._current = Element(tag, parent, parent.depth + 1, *hints[:2], *inherited, breaks)
         self._open[tag].append(self._current)
         self.elements.append(self._current)
 
@@ -181,18 +206,28 @@ def _closes_itself(attributes: str) -> bool:
     return not (last and last[0][1].endswith("/") and attributes.endswith(last[0][1]))
 
 
-def _hints(tag: str, attributes: str) -> tuple[bool, int, bool]:
-    """Whether an element calls itself boilerplate, how it marks main text, and if it is unseen."""
-    boilerplate, unseen = tag in FURNITURE or tag == "form", tag in UNSEEN
+def _hints(tag: str, attributes: str) -> Hints:
+    doubt = BY_TAG if tag in FURNITURE else BY_NAME if tag == "form" else NO_DOUBT
     mark = ARTICLE_MARK if tag == "article" else MAIN_MARK if tag == "main" else NO_MARK
+    unseen, is_code = tag in UNSEEN, tag in ("code", "pre")
     if attributes:
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        # The id of a heading or paragraph is often made from its words, not from its use.
-        naming = ("class", "role") if tag in PROSE else ("class", "role", "id", "itemprop")
-        names = _TOPIC_OR_STATE.sub("", " ".join(given.get(name, "") for name in naming))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words, anchor = _words_in(given, "class", "role", "itemprop"), _words_in(given, "id")
+        if tag == "section" and not anchor.isdisjoint(BOILERPLATE_WORDS | DISCUSSION_WORDS):
+            doubt |= BY_READERS if anchor == {"comments"} else BY_ANCHOR
+        elif tag not in PROSE:
+            words |= anchor
         if not words.isdisjoint(CONTENT_WORDS):
             mark = max(mark, MAIN_MARK)
-        boilerplate |= not words.isdisjoint(BOILERPLATE_WORDS) or ("header" in words and not mark)
+        if not words.isdisjoint(DISCUSSION_WORDS):
+            doubt |= BY_READERS
+        elif not words.isdisjoint(BOILERPLATE_WORDS) or ("header" in words and not mark):
+            doubt = doubt or BY_NAME
         unseen |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-    return boilerplate, mark, unseen
+        is_code |= not words.isdisjoint(CODE_WORDS)
+    return Hints(doubt, mark, unseen, is_code)
+
+
+def _words_in(given: dict[str, str], *attributes: str) -> set[str]:
+    names = _TOPIC_OR_STATE.sub("", " ".join(given.get(name, "") for name in attributes))
+    return {word.lower() for word in _NAME_WORD.findall(names)}

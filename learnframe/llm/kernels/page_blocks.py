@@ -5,9 +5,20 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-
-from learnframe.llm.kernels.markup import ARTICLE_MARK, FURNITURE, PROSE, Element, TextBlock
+from collections.abc import Iterator, Mapping
+
+from learnframe.llm.kernels.markup import (
+    ARTICLE_MARK,
+    BY_ANCHOR,
+    BY_NAME,
+    BY_READERS,
+    BY_TAG,
+    HEADINGS,
+    NO_DOUBT,
+    PROSE,
+    Element,
+    TextBlock,
+)
 
 FEATURES = (
     "bias",
@@ -17,7 +28,10 @@ FEATURES = (
     "is_prose",
     "is_headline",
     "is_notice",
-    "in_boilerplate",
+    "in_furniture",
+    "in_named_boilerplate",
+    "in_named_section",
+    "in_discussion",
     "in_marked_text",
     "outside_marked_text",
     "in_fullest_element",
@@ -27,24 +41,40 @@ MARK_FACTORS = (1, 4, 32)
 # So does text that stands together with the headline and makes up at least this share of the page.
 HEADED_FACTOR = 8
 HEADED_SHARE = 0.15
+# Text in an element with such a doubt, which may just be wrapping it, counts so many times.
+WRAPPED_FACTORS = {BY_NAME: 1, BY_READERS: 1 / 256}
+# And so many times if it has no headline, while undoubted text has one or is an article.
+UNHEADED_FACTOR = 1 / 64
 NOTICE_LENGTH = 300
 FARTHEST_KIN = 6
 _NOTICE = re.compile("©|advertisement|cookies|privacy policy|rights reserved|sponsored|subscribe")
+_COMMENTS = "(?:comments?|repl(?:y|ies)|responses?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d+|leave a|one|readers?'?) {_COMMENTS}(?: (?:on|to) .*)?:?|{_COMMENTS} ?\(\d+\)"
+)
 
 
 def block_features(blocks: list[TextBlock], elements: list[Element]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of a page."""
-    boilerplate, marks = _inherited_hints(blocks, elements)
-    headed = _subtree(_headed_element(blocks, boilerplate, elements[0]), elements)
-    fullest = _fullest_element(blocks, boilerplate, marks, headed)
+    _measure(blocks, elements)
+    marks = {elements[0]: elements[0].mark}
+    for element in elements[1:]:
+        marks[element] = max(element.mark, marks[element.parent])
+    commented = _under_comment_headings(blocks)
+    own = [block for block, is_comment in zip(blocks, commented) if not is_comment]
+    doubts = _inherited_doubts(elements, _wrappers(own, elements, marks))
+    plain = [block for block in own if not doubts[block.element] & ~BY_ANCHOR]
+    headed = _subtree(_headed_element(plain, elements[0]), elements)
+    factors = {element: HEADED_FACTOR if element in headed else 1 for element in elements}
+    fullest = _whole_article(_fullest_element(plain, marks, factors), marks)
     inside = _subtree(fullest, elements)
     features = []
-    for block in blocks:
+    for block, is_comment in zip(blocks, commented):
         text, element = block.text, block.element
-        is_headline = element.tag == "h1"
+        is_headline, doubt = element.tag == "h1", doubts[element]
         # The header of an article is left out, but for the headline in it.
-        heads_article = is_headline and marks[element] and boilerplate[element] == "header"
-        is_plain = not boilerplate[element] or heads_article
+        if is_headline and marks[element] and (header := _enclosing(element, "header")):
+            doubt = doubts[header.parent]
         is_apart = marks[element] < ARTICLE_MARK and element not in headed and element not in inside
         features.append(
             (
@@ -53,12 +83,15 @@ def block_features(blocks: list[TextBlock], elements: list[Element]) -> list[tup
                 block.linked_share,
                 text[-1] in ".!?…。\"”",
                 element.tag in PROSE,
-                is_headline,
+                is_headline and not doubt,
                 len(text) < NOTICE_LENGTH and bool(_NOTICE.search(text.lower())),
-                not is_plain,
-                marks[element] / ARTICLE_MARK if is_plain else 0.0,
+                bool(doubt & BY_TAG),
+                bool(doubt & BY_NAME),
+                bool(doubt & BY_ANCHOR),
+                bool(doubt & BY_READERS) or is_comment,
+                marks[element] / ARTICLE_MARK,
                 is_apart or marks[element] < marks.get(fullest, 0),
-                bool(is_plain and element in inside),
+                element in inside,
             )
         )
     return features
@@ -79,28 +112,62 @@ def related_blocks(blocks: list[TextBlock]) -> Iterator[tuple[int, int, bool, fl
         latest_child[block.element.parent] = number
 
 
-def _inherited_hints(
-    blocks: list[TextBlock], elements: list[Element]
-) -> tuple[dict[Element, str], dict[Element, int]]:
-    """For each element, the tag of the outermost boilerplate around it, and its best mark.
-
-    An element that holds a headline and most of the text only wraps the page, whatever its name.
-    """
+def _measure(blocks: list[TextBlock], elements: list[Element]) -> None:
+    """Note in each element the unlinked text, the headlines and the marks that it holds."""
     for block in blocks:
         block.element.characters += round(len(block.text) * (1 - block.linked_share))
     for element in reversed(elements[1:]):
+        element.holds_mark |= element.tag in ("article", "main", "h2")
         element.parent.characters += element.characters
         element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
-    root = elements[0]
-    boilerplate, marks = {root: ""}, {root: root.mark}
+        element.parent.holds_mark |= element.holds_mark or bool(element.mark)
+
+
+def _under_comment_headings(blocks: list[TextBlock]) -> list[bool]:
+    """Which blocks lie between a heading such as '3 comments' and the end of the part it opens."""
+    found, part = [], None
+    for block in blocks:
+        element = block.element
+        if part is not None and not _lies_in(element, part):
+            part = None
+        if not part and element.tag in HEADINGS - {"h1"}:
+            if _COMMENTS_HEADING.fullmatch(block.text.lower()):
+                part = element.parent
+                while part.parent and part.characters <= element.characters:
+                    part = part.parent
+        found.append(part is not None)
+    return found
+
+
+def _wrappers(
+    blocks: list[TextBlock], elements: list[Element], marks: Mapping[Element, int]
+) -> set[Element]:
+    """The elements around the likeliest main text, which only wrap it whatever they are called.
+
+    That text can lie in an element with a doubtful name if a heading or a mark lies there too. The
+    name then only lessens its weight against the other candidates.
+    """
+    doubts = _inherited_doubts(elements, set())
+    has_rival = any(one.tag in ("h1", "h2", "article") and not doubts[one] for one in elements)
+    unheaded, factors = UNHEADED_FACTOR if has_rival else HEADED_FACTOR, {elements[0]: 1.0}
     for element in elements[1:]:
-        around = boilerplate[element.parent]
-        if element.boilerplate and not around:
-            wraps = element.holds_headline and 2 * element.characters > root.characters
-            around = "" if wraps and element.tag not in FURNITURE else element.tag
-        boilerplate[element] = around
-        marks[element] = max(element.mark, marks[element.parent])
-    return boilerplate, marks
+        factors[element] = factors[element.parent]
+        if doubt := element.doubt & ~BY_ANCHOR:
+            evidence = HEADED_FACTOR if element.holds_headline else unheaded * element.holds_mark
+            factors[element] *= evidence * WRAPPED_FACTORS.get(doubt, 0)
+    around, element = set(), _fullest_element(blocks, marks, factors)
+    while element and factors[element]:
+        around.add(element)
+        element = element.parent
+    return around
+
+
+def _inherited_doubts(elements: list[Element], wrappers: set[Element]) -> dict[Element, int]:
+    doubts = {elements[0]: NO_DOUBT}
+    for element in elements[1:]:
+        inherited = doubts[element.parent] | element.doubt
+        doubts[element] = NO_DOUBT if element in wrappers else inherited
+    return doubts
 
 
 def _subtree(top: Element | None, elements: list[Element]) -> set[Element | None]:
@@ -111,38 +178,51 @@ def _subtree(top: Element | None, elements: list[Element]) -> set[Element | None
     return found
 
 
-def _headed_element(
-    blocks: list[TextBlock], boilerplate: dict[Element, str], root: Element
-) -> Element:
+def _lies_in(element: Element, outer: Element) -> bool:
+    while element.depth > outer.depth:
+        element = element.parent
+    return element is outer
+
+
+def _enclosing(element: Element, tag: str) -> Element | None:
+    for _ in range(FARTHEST_KIN):
+        if (element := element.parent) is None or element.tag == tag:
+            return element
+    return None
+
+
+def _headed_element(blocks: list[TextBlock], root: Element) -> Element:
     """The smallest element with the first headline and a fair share of other text, or the root."""
-    plain = (block.element for block in blocks if not boilerplate[block.element])
-    headline = element = next((one for one in plain if one.tag == "h1"), root)
-    enough = headline.characters + HEADED_SHARE * root.characters
-    while element is not root and element.characters < enough:
+    headings = (block.element for block in blocks if block.element.tag in ("h1", "h2"))
+    headline = element = min(headings, key=lambda heading: heading.tag, default=root)
+    amount = sum(len(block.text) * (1 - block.linked_share) for block in blocks)
+    while element is not root and element.characters <= headline.characters + HEADED_SHARE * amount:
         element = element.parent
     return element
 
 
 def _fullest_element(
-    blocks: list[TextBlock],
-    boilerplate: dict[Element, str],
-    marks: dict[Element, int],
-    headed: set[Element | None],
+    blocks: list[TextBlock], marks: Mapping[Element, int], factors: Mapping[Element, float]
 ) -> Element | None:
-    """The element with the most plain text in its children, or in itself."""
+    """The element with the most weighted text in its children, or in itself."""
     amounts: Counter[Element] = Counter()
     for block in blocks:
         element = block.element
-        if not boilerplate[element]:
-            amount = len(block.text) * (1 - block.linked_share)
-            amount *= HEADED_FACTOR if element in headed else 1
-            if element.tag not in PROSE:
-                amounts[element] += amount
-            if element.parent:
-                amounts[element.parent] += amount if element.tag in PROSE else amount / 2
+        amount = len(block.text) * (1 - block.linked_share) * factors[element]
+        if element.tag not in PROSE:
+            amounts[element] += amount
+        if element.parent:
+            amounts[element.parent] += amount if element.tag in PROSE else amount / 2
     return max(amounts, key=lambda one: amounts[one] * MARK_FACTORS[marks[one]], default=None)
 
 
+def _whole_article(part: Element | None, marks: Mapping[Element, int]) -> Element | None:
+    """The article that an element lies in, or else the element."""
+    while part and marks[part] == ARTICLE_MARK and part.mark != ARTICLE_MARK:
+        part = part.parent
+    return part
+
+
 def _proximity(one: Element, other: Element) -> float:
     """One for the same element or siblings, falling with every further step between them."""
     steps = 0

@@ -13,6 +13,7 @@ from learnframe import InputError
 from learnframe.llm import BlockLabeller, extract_main_text, jobs
 from learnframe.llm.kernels.cuts import source_side
 from tests.helpers import rows_of
+from tests.llm import layouts
 from tests.llm.corpora import by_id, frame, prose, with_clashes
 
 ONE, TWO, OTHER = (f"{prose(seed, 45)}." for seed in range(3))
@@ -66,6 +67,44 @@ PAGES = {
         <p><b>open<br><p>© Someone. All rights reserved.<p><a href="/">A link.</a><svg><text>no""",
         ["x &lt; é bold 1 < 2", "open", "© Someone. All rights reserved.", "A link."],
     ),
+    "sections named after their headings": (
+        f"""<article><h1>Title</h1><p>{ONE}</p><section id="related-work"><h2>Related work</h2>
+        <p>{TWO}</p></section><section id="binary-search"><p>{OTHER}</p></section></article>""",
+        ["Title", ONE, "Related work", TWO, OTHER],
+    ),
+    "a wrapper named after the sidebar": (
+        f"""<div class="content-sidebar-wrap"><article><h2>Title</h2><p>{ONE}</p></article>
+        <aside><p>{OTHER}</p></aside></div>""",
+        ["Title", ONE],
+    ),
+    "a wrapper beside longer comments": (
+        f"""<div class="content-sidebar-wrap"><main><h1>Title</h1><p>{ONE}</p></main></div>
+        <div class="comments">{f"<article><p>{OTHER * 9}</p></article>" * 9}</div>""",
+        ["Title", ONE],
+    ),
+    "a form around the page": (
+        f"<form><article><h2>Title</h2><p>{ONE}</p></article></form>",
+        ["Title", ONE],
+    ),
+    "teasers in a sidebar": (
+        f"""<div><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div>
+        <div class="sidebar"><article><p>{OTHER}</p></article></div>""",
+        ["Title", ONE, TWO],
+    ),
+    "a comment in code": (
+        f"""<article><p>{ONE}</p><div class=code>x = 1 <span class="comment"># one</span></div>""",
+        [ONE, "x = 1 # one"],
+    ),
+    "comments under a heading": (
+        f"""<article><h1>Title</h1><p>{ONE}</p><h2>Comments in code</h2><p>{TWO}</p></article>
+        <section><h3>3 Comments</h3><article><p>{OTHER * 3}</p></article></section>""",
+        ["Title", ONE, "Comments in code", TWO],
+    ),
+    "a formula": (
+        """<article><p>So <math><semantics><mi>x</mi><mo>=</mo><mspace/><mn>1</mn>
+        <annotation>x=1</annotation></semantics></math> holds.</p></article>""",
+        ["So x=1 holds."],
+    ),
     "menus only": (f"<nav>{MENU}</nav>{MENU}", []),
     "plain text": (ONE, [ONE]),
     "long": ("<article>" + f"<p>{ONE}<p>Hm" * 10_000, [ONE, "Hm"] * 10_000),
@@ -80,7 +119,7 @@ def test_main_text_of_a_page(name):
 
 
 def test_neighbours_overrule_a_doubtful_block():
-    page = f"<div><p>{ONE}</p><p><a href='/'>See also the map</a> here</p><p>{TWO}</p></div>"
+    page = f"<div><p>{ONE}</p><p><a href='/'>See also the cookies</a> here</p><p>{TWO}</p></div>"
     assert "See also" in BlockLabeller().main_text(page)
     assert "See also" not in BlockLabeller(adjacency=0, proximity=0).main_text(page)
 
@@ -114,6 +153,26 @@ def test_every_row_gets_a_text(spark):
     assert rows_of(extract_main_text(pages.limit(0))) == []
 
 
+def test_the_default_weights_are_those_of_the_seen_layouts(spark):
+    pages = [*layouts.labelled_pages(layouts.SEEN, 900), (None, None), ("", "no page")]
+    known = with_clashes(frame(spark, pages, html=pa.string(), text=pa.string()))
+    assert BlockLabeller.fit(known).weights == pytest.approx(BlockLabeller().weights, abs=0.03)
+
+
+def test_on_unseen_layouts_the_cut_beats_the_classifier_alone():
+    def precision_and_recall(labeller: BlockLabeller) -> tuple[float, float]:
+        found, wanted = set(), set()
+        for number, (page, text) in enumerate(layouts.labelled_pages(layouts.UNSEEN, 400)):
+            found |= {(number, line) for line in labeller.main_text(page).splitlines()}
+            wanted |= {(number, line) for line in text.splitlines()}
+        return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+
+    with_cut = precision_and_recall(BlockLabeller())
+    alone = precision_and_recall(BlockLabeller(adjacency=0, proximity=0))
+    assert min(with_cut) > 0.995
+    assert with_cut[0] >= alone[0] and with_cut[1] > alone[1]
+
+
 def test_weights_are_learned_for_a_site_whose_text_is_links(spark):
     def page(seed) -> tuple[str, str]:
         lines = [prose((seed * 10 + k), 4) for k in range(3)]
