@@ -6,7 +6,7 @@ from learnframe.llm.decontamination import MatchRule, drop_contaminated, find_co
 from learnframe.llm.extraction import BlockLabeller, extract_main_text
 from learnframe.llm.filter_audit import ExactCopies, FilterAudit, TextRule
 from learnframe.llm.jaccard import drop_near_duplicates, jaccard_components
-from learnframe.llm.neighbours import NeighbourIndex
+from learnframe.llm.neighbours import Hashing, NeighbourIndex
 from learnframe.llm.packing import SequenceLimits, cut_into_pieces, pack_documents, place_pieces
 from learnframe.llm.quality import CompressionClassifier
 from learnframe.llm.sharding import assign_shards, assign_slots, shard_moves
@@ -24,6 +24,7 @@ __all__ = [
     "ExactCopies",
     "FilterAudit",
     "Grid",
+    "Hashing",
     "MatchRule",
     "NeighbourIndex",
     "SequenceLimits",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -11,6 +11,7 @@ SLOT_WIDTH = 2.0
 SHIFTS = np.array([0, -1, 1])
 FIRST_BEAM = 16
 QUERIES_PER_STEP = 64
+CELL_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,11 @@ class HashFamily:
             random.integers(1 << 62, size=(tables, hashes)) | 1,
         )
 
+    def with_cells(self, depth: int) -> HashFamily:
+        """The same buckets, with keys whose last ``CELL_BITS`` depend on the first hashes only."""
+        shifts = CELL_BITS * (np.arange(self.multipliers.shape[1]) >= depth)
+        return replace(self, multipliers=self.multipliers << shifts)
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """The key of each point's bucket in each table."""
         return (np.floor(self._slots(points)).astype(np.int64) * self.multipliers).sum(2)

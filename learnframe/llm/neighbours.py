@@ -1,52 +1,76 @@
 """Largest inner products by multiprobe p-stable hashing, with exact reranking.
 
-Every vector is hashed into all tables. The index is cut by id into shards of bounded size, which
-also splits any bucket however full it is. Blocks of queries visit every shard, where each query
-probes its buckets, merges the candidates of all tables and scores them on the original vectors.
+Every vector is posted to its bucket in each of a few tables. Buckets whose first hashes agree form
+a cell, and cells decide where rows go: a query travels only to the cells of the buckets that it
+probes, once to each. There it scores the vectors of those buckets, and what all cells answer is
+merged. A cell with many vectors or many queries, such as that of a vector with countless copies, is
+split over tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnframe.errors import ModelError, SettingsError
-from learnframe.functions.sql import columns, quote
-from learnframe.llm.corpus import one_row_per_id
-from learnframe.llm.kernels.arrays import offsets_of, ranges
-from learnframe.llm.kernels.stable_hashing import HashFamily, on_sphere
-from learnframe.llm.workspace import stored
-from learnframe.plans.lineage import collect_at_most, only_row, spread
-from learnframe.plans.ordering import first_rows
+from learnframe.functions.sql import columns, over, quote
+from learnframe.kernels.batches import stretches
+from learnframe.llm.corpus import one_row_per_id, task_count
+from learnframe.llm.kernels.arrays import offsets_of, owners_of, ranges, run_offsets
+from learnframe.llm.kernels.stable_hashing import CELL_BITS, HashFamily, on_sphere
+from learnframe.llm.workspace import Keep, stored, workspace
+from learnframe.operators.sampling import reservoir_sample
+from learnframe.plans.joins import lookup
+from learnframe.plans.lineage import only_row, spread
 from learnframe.sources.snapshots import Snapshots
 
-# A shard or a block of queries holds about so many numbers: components, bucket keys and probes.
-NUMBERS_PER_TASK = 1 << 20
-PROBES_PER_TABLE = 8
+# A task is given about so many components of vectors, and as many of queries.
+NUMBERS_PER_TASK = 1 << 18
 ROWS_PER_STEP = 2048
-# The expected distance of a neighbour is measured among at most so many vectors and components.
+# The hashes are fitted on at most so many vectors of each width.
 SAMPLE_ROWS = 4096
-SAMPLE_NUMBERS = 1 << 21
 SAMPLE_QUERIES = 256
 SMALLEST_RADIUS = 1e-3
-KEYED = "id long, vector array<double>, keys array<long>"
+_CELL_MASK = (1 << CELL_BITS) - 1
+
+
+@dataclass(frozen=True)
+class Hashing:
+    """So many ``tables`` of so many ``hashes`` each. Every table costs a copy of the vectors."""
+
+    tables: int = 4
+    hashes: int = 7
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.tables, self.hashes) < 1:
+            raise SettingsError("tables and hashes must be positive")
+
+    def family(self, width: int, radius: float, depth: int) -> HashFamily:
+        """The hashes for vectors of one width, which :func:`on_sphere` makes one wider."""
+        drawn = HashFamily.draw(width + 1, self.tables, self.hashes, radius, self.seed)
+        return drawn.with_cells(depth)
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All ``size`` usable vectors with their bucket keys, for searches of ``neighbours`` each."""
+    """All usable vectors with their bucket keys, for searches of ``neighbours`` each.
+
+    ``spaces`` has, for each ``width``, the ``longest`` vector's length, the ``radius`` within which
+    neighbours are expected and the ``depth`` of its cells.
+    """
 
     entries: DataFrame
-    family: HashFamily
-    size: int
-    greatest_length: float
+    spaces: DataFrame
+    hashing: Hashing
     neighbours: int
     id_column: str
     vector_column: str
@@ -56,29 +80,29 @@ class NeighbourIndex:
         cls,
         vectors: DataFrame,
         neighbours: int,
-        tables: int = 32,
-        hashes: int = 9,
-        seed: int = 1,
+        hashing: Hashing = Hashing(),
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> NeighbourIndex:
-        """Index every vector. Only the width of the slots is fitted, on ``SAMPLE_ROWS`` vectors.
+        """Index every vector. Only the slots and cells are fitted, on ``SAMPLE_ROWS`` vectors.
 
-        Here and in searches, a vector takes no part if it is null, empty or zero, holds a null or
-        non-finite component, or has not the commonest number of components. Rows without an id
-        are left out, rows that share one count once, and other columns are ignored.
+        Here and in searches, a vector takes no part if it is null, empty or zero, or holds a null
+        or non-finite component. Vectors of each width are searched among themselves. Rows without
+        an id are left out, rows that share one count once, and other columns are ignored.
         """
-        if min(neighbours, tables, hashes) < 1:
-            raise SettingsError("neighbours, tables and hashes must be positive")
-        usable = stored(_usable(vectors, id_column, vector_column))
-        shapes = usable.groupBy("width").agg(*columns({"n": "count(*)", "length": "max(length)"}))
-        width, size, length = only_row(shapes.orderBy(F.desc("n"), "width").limit(1)) or (1, 0, 1.0)
-        usable = usable.where(f"width = {width}").select("id", "vector")
-        radius = _search_radius(usable, size, width, length, neighbours)
-        family = HashFamily.draw(width + 1, tables, hashes, radius, seed)
-        hashed = partial(_with_keys, lambda rows: family.buckets(on_sphere(rows, length)))
-        entries = stored(spread(usable).mapInArrow(hashed, KEYED))
-        return cls(entries, family, size, length, neighbours, id_column, vector_column)
+        if neighbours < 1:
+            raise SettingsError("neighbours must be positive")
+        with workspace(vectors.sparkSession) as keep:
+            usable = keep(_usable(vectors, id_column, vector_column))
+            sample = reservoir_sample(usable, SAMPLE_ROWS, "id", ["width"], seen="size")
+            fitted = sample.groupBy("width").applyInArrow(
+                lambda drawn: _fitted_space(drawn, hashing, neighbours),
+                "width int, radius double, depth long",
+            )
+            longest = usable.groupBy("width").agg(F.max("length").alias("longest"))
+            spaces = stored(fitted.join(longest, "width"))
+            entries = stored(_keyed(usable, spaces, hashing, _home_buckets))
+        return cls(entries, spaces, hashing, neighbours, id_column, vector_column)
 
     def search(self, queries: DataFrame, success: float = 0.95) -> DataFrame:
         """Each query's best candidates: ``query_id``, ``rank`` (from 1), their id and ``score``.
@@ -89,26 +113,21 @@ class NeighbourIndex:
         all vectors, so it always gets ``neighbours`` rows, or all there are. No queries or an
         empty index give an empty result.
         """
-        if not 0 < success < 1:
-            raise SettingsError("success must lie between 0 and 1")
-        family = self.family
-
-        def probes(rows: np.ndarray) -> list[np.ndarray]:
-            return family.probes(on_sphere(rows, np.linalg.norm(rows, axis=1)[:, None]), success)
-
-        asked = spread(self._queries(queries))
-        asked = stored(asked.mapInArrow(partial(_with_keys, probes), KEYED))
-        found = stored(self._best(asked))
-        served = found.where(f"rank = {self.neighbours}").selectExpr("query_id AS id")
-        unserved = stored(asked.join(served, "id", "left_anti").select("id", "vector"))
-        if unserved.isEmpty():
-            return self._named(found)
-        found = found.join(served.toDF("query_id"), "query_id", "left_semi")
-        return self._named(found.unionByName(self._best(unserved)))
+        with workspace(queries.sparkSession) as keep:
+            asked = keep(self._probing(queries, success))
+            found = keep(self._best(_per_cell(self.entries), _per_cell(asked), keep))
+            served = found.where(f"rank = {self.neighbours}").selectExpr("query_id AS id")
+            unserved = keep(asked.join(served, "id", "left_anti"))
+            if not unserved.isEmpty():
+                found = found.join(served.toDF("query_id"), "query_id", "left_semi")
+                found = found.unionByName(self._best_of_all(unserved, keep))
+            return stored(self._named(found))
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         """The true result of :meth:`search`, from comparing each query with all vectors."""
-        return self._named(self._best(stored(self._queries(queries))))
+        with workspace(queries.sparkSession) as keep:
+            usable = keep(_usable(queries, self.id_column, self.vector_column))
+            return stored(self._named(self._best_of_all(usable, keep)))
 
     def recall(self, queries: DataFrame, success: float = 0.95) -> float:
         """The share of the true neighbours that :meth:`search` finds; 1 if there are none."""
@@ -117,47 +136,67 @@ class NeighbourIndex:
         both = self.search_exactly(queries).join(found, keys, "left")
         return only_row(both.selectExpr("coalesce(avg(int(found_at IS NOT NULL)), 1)"))[0]
 
+    def effort(self, queries: DataFrame, success: float = 0.95) -> DataFrame:
+        """For each ``query_id`` that meets any vector, its ``cells`` and ``scored`` postings."""
+        sizes = self.entries.selectExpr("explode(flatten(keys)) AS key").groupBy("key").count()
+        probes = self._probing(queries, success).selectExpr("id", "explode(flatten(keys)) AS key")
+        sums = {"cells": f"count(DISTINCT key & {_CELL_MASK})", "scored": "sum(count)"}
+        met = lookup(probes, stored(sizes), ["key"], "inner")
+        return met.groupBy(F.col("id").alias("query_id")).agg(*columns(sums))
+
     def save(self, folder: str) -> None:
         """Add this index to the folder as its latest version."""
-        family = {name: part.tolist() for name, part in vars(self.family).items()}
-        Snapshots(self.entries.sparkSession, folder).publish(vars(self) | {"family": family})
+        content = vars(self) | {"hashing": asdict(self.hashing)}
+        Snapshots(self.entries.sparkSession, folder).publish(content)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
         """The latest index in the folder. No vector is hashed again."""
         saved = Snapshots(spark, folder).latest() or {}
-        if "family" not in saved:
+        if "hashing" not in saved:
             raise ModelError(f"there is no neighbour index in {folder}")
-        family = HashFamily(**{name: np.array(part) for name, part in saved["family"].items()})
-        return cls(**saved | {"family": family})
+        return cls(**saved | {"hashing": Hashing(**saved["hashing"])})
 
-    @property
-    def _width(self) -> int:
-        return len(self.family.directions) - 1
-
-    def _queries(self, queries: DataFrame) -> DataFrame:
+    def _probing(self, queries: DataFrame, success: float) -> DataFrame:
+        if not 0 < success < 1:
+            raise SettingsError("success must lie between 0 and 1")
         usable = _usable(queries, self.id_column, self.vector_column)
-        return usable.where(f"width = {self._width}").select("id", "vector")
-
-    def _best(self, queries: DataFrame) -> DataFrame:
-        """Bring every block of the queries to every shard, and merge what the shards answer."""
-        tables, count = len(self.family.offsets), self.neighbours
-        shards = 1 + self.size * (self._width + tables) // NUMBERS_PER_TASK
-        blocks = 1 + queries.count() * (self._width + PROBES_PER_TABLE * tables) // NUMBERS_PER_TASK
-
-        def dealt(rows: DataFrame, own: str, pieces: int, other: str, copies: int):
-            every = f"explode(sequence(0L, {copies - 1})) AS {other}"
-            placed = rows.selectExpr("*", f"pmod(xxhash64(id), {pieces}) AS {own}", every)
-            tiles = placed.selectExpr(*rows.columns, f"int(shard * {blocks} + block) AS tile")
-            return tiles.repartitionById(shards * blocks, "tile").groupBy("tile")
-
-        entries = dealt(self.entries, "shard", shards, "block", blocks)
-        answers = entries.cogroup(dealt(queries, "block", blocks, "shard", shards)).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, count),
+        return _keyed(usable, self.spaces, self.hashing, partial(_probed_buckets, success))
+
+    def _best_of_all(self, queries: DataFrame, keep: Keep) -> DataFrame:
+        """All vectors of a width are put in one bucket, which is then split like any full cell."""
+        alike = ("id", "vector", "bigint(width) AS cell", "array(bigint(width)) AS keys")
+        return self._best(self.entries.selectExpr(*alike), queries.selectExpr(*alike), keep)
+
+    def _best(self, postings: DataFrame, visits: DataFrame, keep: Keep) -> DataFrame:
+        """Bring each visit to the postings of its cell, and merge what the cells answer."""
+
+        def parts(rows: DataFrame, name: str) -> DataFrame:
+            share_of_task = F.sum(F.size("vector")) / NUMBERS_PER_TASK
+            return rows.groupBy("cell").agg(share_of_task.alias(name))
+
+        cells = keep(parts(postings, "shard_load").join(parts(visits, "block_load"), "cell"))
+        load = "sum(shard_load * ceil(block_load) + block_load * ceil(shard_load))"
+        tasks = task_count(cells, math.ceil((only_row(cells.selectExpr(load))[0] or 0) / 16))
+
+        def dealt(rows: DataFrame, own: str, other: str):
+            placed = lookup(rows, cells, ["cell"], "inner").selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64(id), ceil({own}_load)) AS {own}",
+                f"explode(sequence(0L, ceil({other}_load) - 1)) AS {other}",
+            )
+            tile = ("cell", "shard", "block")
+            return placed.toDF(*placed.columns).repartition(tasks, *tile).groupBy(*tile)
+
+        count = self.neighbours
+        tiles = dealt(postings, "shard", "block").cogroup(dealt(visits, "block", "shard"))
+        answers = tiles.applyInArrow(
+            lambda shard, block: _search_tile(shard, block, count),
             "query_id long, id long, score double",
         )
-        descending = answers.selectExpr("*", "-score AS loss")
-        return first_rows(descending, ["query_id"], ["loss", "id"], count, "rank").drop("loss")
+        # Several tables can answer with the same vector, which then takes a single dense rank.
+        rank = f"dense_rank() {over(['query_id'], ['score DESC', 'id'])} AS rank"
+        return answers.selectExpr("*", rank).where(f"rank <= {count}").distinct()
 
     def _named(self, found: DataFrame) -> DataFrame:
         neighbour = f"id AS {quote(self.id_column)}"
@@ -165,75 +204,105 @@ class NeighbourIndex:
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """Single precision stays as it is, since it is half as much to move."""
+    given = vectors.selectExpr(quote(vector_column)).schema[0].dataType.simpleString()
+    kept = given if given == "array<float>" else "array<double>"
     named = vectors.selectExpr(
-        f"{quote(id_column)} AS id", f"cast({quote(vector_column)} AS array<double>) AS vector"
+        f"{quote(id_column)} AS id", f"cast({quote(vector_column)} AS {kept}) AS vector"
     )
     measured = one_row_per_id(named, "id", "vector").selectExpr(
         "bigint(id) AS id",
         "vector",
         "size(vector) AS width",
-        "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length",
+        "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length",
     )
     return measured.where("length > 0 AND length < double('inf')")
 
 
-def _search_radius(vectors: DataFrame, size: int, width: int, length: float, rank: int) -> float:
-    """A distance on the sphere within which nine queries in ten have ``rank`` neighbours."""
-    most = max(2, min(SAMPLE_ROWS, SAMPLE_NUMBERS // width))
-    drawn = collect_at_most(vectors.orderBy(F.xxhash64("id")).limit(most), most, "sampled vectors")
-    if len(drawn) < 2:
-        return 1.0
-    sample = np.array([row.vector for row in drawn])
-    queries = sample[:SAMPLE_QUERIES]
-    cosines = (queries / np.linalg.norm(queries, axis=1)[:, None]) @ (sample / length).T
-    np.fill_diagonal(cosines, -1)
-    reached = np.sort(cosines)[:, -min(math.ceil(rank * len(sample) / size), len(sample) - 1)]
-    return max(SMALLEST_RADIUS, math.sqrt(max(0, 2 - 2 * np.quantile(reached, 0.1))))
+def _fitted_space(sample: pa.Table, hashing: Hashing, rank: int) -> pa.Table:
+    """The radius for nine queries in ten, and the least depth at which a cell fits a task."""
+    vectors, size = _matrix(sample.sort_by("id")["vector"]), sample["size"][0].as_py()
+    (count, width), lengths = vectors.shape, np.linalg.norm(vectors, axis=1)
+    asking = np.linspace(0, count - 1, min(count, SAMPLE_QUERIES)).astype(int)
+    cosines = (vectors[asking] / lengths[asking, None]) @ (vectors / lengths.max()).T
+    cosines[np.arange(len(asking)), asking] = -1
+    reached = np.sort(cosines)[:, -min(math.ceil(rank * count / size), count - 1)]
+    radius = max(SMALLEST_RADIUS, math.sqrt(max(0, 2 - 2 * np.quantile(reached, 0.1))))
+    for depth in range(1, hashing.hashes + 1):
+        keys = hashing.family(width, radius, depth).buckets(on_sphere(vectors, lengths.max()))
+        shares = np.unique(keys & _CELL_MASK, return_counts=True)[1] / count
+        if shares @ shares / hashing.tables * size * width <= NUMBERS_PER_TASK:
+            break
+    return pa.table({"width": sample["width"][:1], "radius": [radius], "depth": [depth]})
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
+def _home_buckets(family: HashFamily, vectors: np.ndarray, longest: float) -> np.ndarray:
+    return family.buckets(on_sphere(vectors, longest))
+
+
+def _probed_buckets(
+    success: float, family: HashFamily, vectors: np.ndarray, longest: float
+) -> list[np.ndarray]:
+    return family.probes(on_sphere(vectors, np.linalg.norm(vectors, axis=1)[:, None]), success)
+
+
+def _keyed(usable: DataFrame, spaces: DataFrame, hashing: Hashing, keys_of: Callable) -> DataFrame:
+    """Each ``id``, ``vector`` and ``width`` with its bucket ``keys``, an array for each cell."""
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by("width")
+            for _, alike in stretches(batch, ["width"]):
+                space = batch[alike][:1].to_pylist()[0]
+                family = hashing.family(space["width"], space["radius"], space["depth"])
+                for start in range(alike.start, alike.stop, ROWS_PER_STEP):
+                    rows = batch[start : alike.stop][:ROWS_PER_STEP].select(carried)
+                    keys = keys_of(family, _matrix(rows["vector"]), space["longest"])
+                    yield rows.append_column("keys", _by_cell(keys))
+
+    carried = ["id", "vector", "width"]
+    schema = usable.select(carried).schema.add("keys", T.ArrayType(T.ArrayType(T.LongType())))
+    placed = lookup(spread(usable), spaces, ["width"], "inner")
+    return placed.mapInArrow(with_keys, schema.toNullable())
+
 
+def _by_cell(keys: list[np.ndarray]) -> pa.ListArray:
+    flat, rows = np.concatenate(keys), owners_of([len(own) for own in keys])
+    places = rows << CELL_BITS | flat & _CELL_MASK
+    order = np.argsort(places, kind="stable")
+    bounds = run_offsets(places[order])
+    cells = pa.ListArray.from_arrays(bounds.astype(np.int32), flat[order])
+    per_row = offsets_of(np.bincount(rows[bounds[:-1]]))
+    return pa.ListArray.from_arrays(per_row.astype(np.int32), cells)
 
-def _with_keys(keys_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_STEP):
-            rows = batch.slice(start, ROWS_PER_STEP)
-            keys = keys_of(_matrix(rows["vector"]))
-            offsets = offsets_of([len(row) for row in keys]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, np.concatenate(keys))
-            yield rows.append_column("keys", lists)
 
+def _per_cell(keyed: DataFrame) -> DataFrame:
+    visits = keyed.selectExpr("id", "vector", "width", "explode(keys) AS keys")
+    cell = f"xxhash64(width, keys[0] & {_CELL_MASK}) AS cell"
+    return visits.selectExpr("id", "vector", cell, "keys")
 
-def _search_shard(shard: pa.Table, queries: pa.Table, count: int) -> pa.Table:
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return whole.flatten().to_numpy().reshape(len(whole), -1).astype(np.float64)
+
+
+def _search_tile(postings: pa.Table, visits: pa.Table, count: int) -> pa.Table:
+    """The best of the postings in the buckets that each visit probes."""
     answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(shard) and len(queries):
-        shard = shard.sort_by("id")
-        ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"])
-        asked = zip(queries["id"].to_numpy(), _matrix(queries["vector"]))
-        for (query_id, query), is_candidate in zip(asked, _candidates(shard, queries)):
-            rows = np.flatnonzero(is_candidate & (ids != query_id))
+    if len(postings) and len(visits):
+        keys = postings["keys"].combine_chunks().flatten().to_numpy()
+        postings, keys = postings.take(np.argsort(keys)), np.sort(keys)
+        ids, vectors = postings["id"].to_numpy(), _matrix(postings["vector"])
+        asked = zip(visits["id"].to_numpy(), _matrix(visits["vector"]), visits["keys"].to_numpy())
+        for query_id, query, probes in asked:
+            starts = keys.searchsorted(probes)
+            rows = ranges(starts, keys.searchsorted(probes, "right") - starts)
+            rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, einsum rounds equal vectors alike wherever they lie.
             scores = np.einsum("ij,j->i", vectors.take(rows, 0), query)
             least = np.partition(scores, -count)[-count] if len(rows) > count else -np.inf
             close = np.flatnonzero(scores >= least)
-            best = close[np.argsort(-scores[close], kind="stable")[:count]]
+            best = close[np.lexsort((ids[rows[close]], -scores[close]))[:count]]
             answers.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "id", "score"])
-
-
-def _candidates(shard: pa.Table, queries: pa.Table) -> Iterator[np.ndarray]:
-    """For each query, which rows lie in a bucket that it probes; all, for queries without keys."""
-    if "keys" not in queries.column_names:
-        yield from (np.ones(len(shard), bool) for _ in range(len(queries)))
-        return
-    keys = _matrix(shard["keys"])
-    order = np.argsort(keys, axis=None)
-    ordered_keys, rows = keys.ravel()[order], order // keys.shape[1]
-    for probes in queries["keys"]:
-        wanted = probes.values.to_numpy()
-        starts, ends = (np.searchsorted(ordered_keys, wanted, side) for side in ("left", "right"))
-        is_candidate = np.zeros(len(shard), bool)
-        is_candidate[rows[ranges(starts, ends - starts)]] = True
-        yield is_candidate

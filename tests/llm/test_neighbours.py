@@ -33,7 +33,7 @@ def recall(found: list[dict], expected: list[dict]) -> float:
 
 
 def test_unequal_lengths_and_a_hot_vector_across_shards_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "NUMBERS_PER_TASK", 15_000)
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_TASK", 400)
     random = np.random.default_rng(1)
     points = random.normal(size=(20, 16))[random.integers(20, size=900)]
     points = (points + 0.4 * random.normal(size=points.shape)) * random.uniform(0.3, 2, (900, 1))
@@ -52,11 +52,23 @@ def test_unequal_lengths_and_a_hot_vector_across_shards_and_blocks(spark, monkey
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     vectors = {1: [1.0, 0.0], 2: [-3.0, 0.0], 3: [2.0**100, 2.0**100], 4: [2.0**-100, 0.0]}
+    wider = {5: [1.0, 2.0, 3.0, 4.0], 6: [0.0, -1.0, 0.0, 0.0]}
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 2, 3]]
-    rows = [*vectors.items(), *enumerate(odd, 10), (1, vectors[1]), (None, [5, 5])]
+    rows = [*vectors.items(), *wider.items(), *enumerate(odd, 10), (1, vectors[1]), (None, [5, 5])]
     table = with_clashes(embeddings(spark, rows))
     found = NeighbourIndex.build(table, 20).search(table)
-    assert_same_rows(rows_of(found), brute_force(vectors, vectors, 20))
+    expected = brute_force(vectors, vectors, 20) + brute_force(wider, wider, 20)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_a_query_meets_few_of_many_clustered_vectors(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(150, 32)).repeat(40, axis=0) + 0.1 * random.normal(size=(6000, 32))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = embeddings(spark, enumerate(points.tolist()))
+    index, queries = NeighbourIndex.build(table, 10), table.where("vec_id % 20 = 0")
+    assert index.recall(queries) >= 0.9
+    assert index.effort(queries).selectExpr("avg(scored)").first()[0] < 0.03 * len(points)
 
 
 def test_a_saved_index_gives_the_same_answers(spark, tmp_path):
@@ -66,7 +78,7 @@ def test_a_saved_index_gives_the_same_answers(spark, tmp_path):
         NeighbourIndex.load(spark, str(tmp_path))
     index.save(str(tmp_path))
     loaded = NeighbourIndex.load(spark, str(tmp_path))
-    assert (loaded.family.buckets(np.eye(9)) == index.family.buckets(np.eye(9))).all()
+    assert (loaded.hashing, loaded.spaces.collect()) == (index.hashing, index.spaces.collect())
     assert_same_rows(rows_of(loaded.search(queries)), rows_of(index.search(queries)), 0)
 
 
