@@ -56,7 +56,7 @@ SEQUENCE_LIMITS = SequenceLimits(tokens=2048)
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by 5-word shingles at a similarity of 0.75."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    return jaccard_components(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from learnframe import InputError, SettingsError
 from learnframe.llm import drop_near_duplicates, jaccard, jaccard_components, jobs
 from learnframe.llm.components import smallest_reachable
 from learnframe.llm.workspace import workspace
-from tests.helpers import assert_same_rows, pick, rows_of
+from tests.helpers import assert_same_rows, pick, pick, rows_of
 from tests.llm.brute_force import jaccard_rows
 from tests.llm.corpora import by_id, documents, edited, frame, prose, with_clashes, with_odd_ids
 
@@ -112,4 +112,7 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 def test_job_equals_all_pairs(large_tables):
     texts = {row["doc_id"]: row["text"] for row in large_tables["documents"]}
-    assert_same_rows(large_tables.run(jobs.near_duplicate_components), jaccard_rows(texts))
+    expected = jaccard_rows(texts)
+    assert_same_rows(rows_of(jaccard_components(large_tables.frame("documents"))), expected)
+    grouped = [pick(row, "doc_id", "n_shingles", "component_id") for row in expected]
+    assert_same_rows(large_tables.run(jobs.near_duplicate_components), grouped)
