@@ -51,9 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``, in place of any columns of these names.
 
-    All rows stay, and slots keep the training order in which they were stored. The readings of a
-    document share its shard, as do all rows without an id.
+    All rows stay, and slots keep the training order in which they come; rows that are not yet a
+    table are written as one first. The readings of a document share its shard, as do all rows
+    without an id.
     """
+    if stored_order(docs) is None:
+        docs = stored(docs)
     return assign_slots(docs, jobs.SHARDS, order=stored_order(docs))
 
 
