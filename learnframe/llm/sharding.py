@@ -85,6 +85,10 @@ def stored_order(rows: DataFrame) -> Column | None:
 
 
 def shard_moves(rows: DataFrame, before: int, after: int, key: str = "doc_id") -> DataFrame:
-    """The rows that move when the number of shards changes, with ``from_shard``, ``to_shard``."""
+    """The rows that move when the number of shards changes, with ``from_shard``, ``to_shard``.
+
+    Rows with equal or null keys, repeated ones included, move together or not at all, whatever
+    their texts. The two columns replace their namesakes, and an empty table stays empty.
+    """
     placed = assign_shards(assign_shards(rows, before, key, "from_shard"), after, key, "to_shard")
     return placed.where("from_shard != to_shard")

@@ -54,6 +54,26 @@ def test_each_stage_takes_effect(spark, folder):
         assert sorted(row["slot"] for row in rows) == list(range(len(rows)))
 
 
+def test_texts_without_words_are_no_copies_or_leaks_and_are_never_read(spark, folder):
+    docs = documents_of(spark, (CLEAN | JUNK | WORDLESS).items())
+    kept = {
+        name: {row["doc_id"] for row in rows_of(stage(spark, docs, folder))} & WORDLESS.keys()
+        for name, stage in corpus_pipeline.STAGES
+    }
+    assert kept.pop("quality_classifier") in (set(), WORDLESS.keys())
+    assert kept.pop("source_mixing") == set()
+    assert all(ids == WORDLESS.keys() for ids in kept.values())
+
+
+def test_slots_follow_the_mix_even_if_it_was_not_stored(spark, folder):
+    mixed = corpus_pipeline.mix_sources(spark, documents_of(spark, CLEAN.items()), folder)
+    in_order = [row.doc_id for row in mixed.collect()]
+    sharded = rows_of(corpus_pipeline.shard(spark, mixed, folder).orderBy("slot"))
+    for rows in grouped(sharded, "shard").values():
+        ids = [row["doc_id"] for row in rows]
+        assert ids == [key for key in in_order if key in ids]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, folder):
     documents_of(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
