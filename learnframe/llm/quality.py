@@ -11,6 +11,7 @@ Texts are compressed in chunks, all of them; else a long text would be its own d
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -141,7 +142,8 @@ def _dictionaries(examples: list[Row]) -> DictionaryPair:
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """The commonest stretches of the texts, or all of them if there is little to choose from."""
-    chunks = [chunk for text in texts for chunk in _chunks(text)]
+    # The trainer gives up after a long stretch with nothing new, so the chunks are shuffled.
+    chunks = sorted((chunk for text in texts for chunk in _chunks(text)), key=zlib.crc32)
     if len(chunks) < FEWEST_CHUNKS or sum(map(len, chunks)) <= size:
         return b"".join(chunks)
     # By default the trainer would set a quarter of the chunks aside to compare settings on.
