@@ -13,6 +13,8 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from learnframe.errors import ModelError, SettingsError
 from learnframe.functions.sql import columns, over, quote
 from learnframe.kernels.batches import stretches
 from learnframe.llm.corpus import one_row_per_id, task_count
-from learnframe.llm.kernels.arrays import offsets_of, owners_of, ranges, run_offsets
+from learnframe.llm.kernels.arrays import offsets_of, owners_of, ranges, run_offsets, starts_run
 from learnframe.llm.kernels.stable_hashing import CELL_BITS, HashFamily, on_sphere
 from learnframe.llm.workspace import Keep, stored, workspace
 from learnframe.operators.sampling import reservoir_sample
@@ -39,7 +41,13 @@ ROWS_PER_STEP = 2048
 SAMPLE_ROWS = 4096
 SAMPLE_QUERIES = 256
 SMALLEST_RADIUS = 1e-3
+# A task merges what its tiles have answered whenever that has grown by so many rows.
+ANSWERS_PER_MERGE = 1 << 19
 _CELL_MASK = (1 << CELL_BITS) - 1
+_TILE = ("cell", "shard", "block")
+
+# The ids of queries, the ids of vectors, and their scores.
+Answers = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -179,20 +187,21 @@ class NeighbourIndex:
         load = "sum(shard_load * ceil(block_load) + block_load * ceil(shard_load))"
         tasks = task_count(cells, math.ceil((only_row(cells.selectExpr(load))[0] or 0) / 16))
 
-        def dealt(rows: DataFrame, own: str, other: str):
-            placed = lookup(rows, cells, ["cell"], "inner").selectExpr(
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return lookup(rows, cells, ["cell"], "inner").selectExpr(
                 *rows.columns,
+                f"{rows is visits} AS is_visit",
                 f"pmod(xxhash64(id), ceil({own}_load)) AS {own}",
                 f"explode(sequence(0L, ceil({other}_load) - 1)) AS {other}",
             )
-            tile = ("cell", "shard", "block")
-            return placed.toDF(*placed.columns).repartition(tasks, *tile).groupBy(*tile)
 
         count = self.neighbours
-        tiles = dealt(postings, "shard", "block").cogroup(dealt(visits, "block", "shard"))
-        answers = tiles.applyInArrow(
-            lambda shard, block: _search_tile(shard, block, count),
-            "query_id long, id long, score double",
+        answers = (
+            dealt(postings, "shard", "block")
+            .unionByName(dealt(visits, "block", "shard"))
+            .repartition(tasks, *_TILE)
+            .sortWithinPartitions(*_TILE)
+            .mapInArrow(partial(_search_tiles, count), "query_id long, id long, score double")
         )
         # Several tables can answer with the same vector, which then takes a single dense rank.
         rank = f"dense_rank() {over(['query_id'], ['score DESC', 'id'])} AS rank"
@@ -287,22 +296,48 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1).astype(np.float64)
 
 
-def _search_tile(postings: pa.Table, visits: pa.Table, count: int) -> pa.Table:
-    """The best of the postings in the buckets that each visit probes."""
-    answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(postings) and len(visits):
-        keys = postings["keys"].combine_chunks().flatten().to_numpy()
-        postings, keys = postings.take(np.argsort(keys)), np.sort(keys)
-        ids, vectors = postings["id"].to_numpy(), _matrix(postings["vector"])
-        asked = zip(visits["id"].to_numpy(), _matrix(visits["vector"]), visits["keys"].to_numpy())
-        for query_id, query, probes in asked:
-            starts = keys.searchsorted(probes)
-            rows = ranges(starts, keys.searchsorted(probes, "right") - starts)
-            rows = rows[ids[rows] != query_id]
-            # Unlike a matrix product, einsum rounds equal vectors alike wherever they lie.
-            scores = np.einsum("ij,j->i", vectors.take(rows, 0), query)
-            least = np.partition(scores, -count)[-count] if len(rows) > count else -np.inf
-            close = np.flatnonzero(scores >= least)
-            best = close[np.lexsort((ids[rows[close]], -scores[close]))[:count]]
-            answers.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "id", "score"])
+def _search_tiles(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query's best over all the tiles of a task, however many of them it visits."""
+    pieces = (
+        (tile, batch[rows])
+        for batch in filter(len, batches)
+        for tile, rows in stretches(batch, _TILE)
+    )
+    held, names = [], ["query_id", "id", "score"]
+    for _, own in groupby(pieces, itemgetter(0)):
+        tile = pa.concat_batches([rows for _, rows in own])
+        is_visit = tile["is_visit"].to_numpy(zero_copy_only=False)
+        if is_visit.any() and not is_visit.all():
+            held += _search_tile(tile.filter(~is_visit), tile.filter(is_visit), count)
+        if len(held) * count > ANSWERS_PER_MERGE:
+            held = [_merged(held, count)]
+            if len(held[0][0]) > ANSWERS_PER_MERGE:
+                yield pa.record_batch(list(held.pop()), names)
+    if held:
+        yield pa.record_batch(list(_merged(held, count)), names)
+
+
+def _search_tile(postings: pa.RecordBatch, visits: pa.RecordBatch, count: int) -> Iterator[Answers]:
+    """For each visit, the best of the postings in the buckets that it probes."""
+    keys = postings["keys"].flatten().to_numpy()
+    postings, keys = postings.take(np.argsort(keys)), np.sort(keys)
+    ids, vectors = postings["id"].to_numpy(), _matrix(postings["vector"])
+    probed = visits["keys"].to_numpy(zero_copy_only=False)
+    for query_id, query, probes in zip(visits["id"].to_numpy(), _matrix(visits["vector"]), probed):
+        starts = keys.searchsorted(probes)
+        rows = ranges(starts, keys.searchsorted(probes, "right") - starts)
+        rows = rows[ids[rows] != query_id]
+        # Unlike a matrix product, einsum rounds equal vectors alike wherever they lie.
+        scores = np.einsum("ij,j->i", vectors.take(rows, 0), query)
+        least = np.partition(scores, -count)[-count] if len(rows) > count else -np.inf
+        close = np.flatnonzero(scores >= least)
+        best = close[np.lexsort((ids[rows[close]], -scores[close]))[:count]]
+        yield np.full(len(best), query_id), ids[rows[best]], scores[best]
+
+
+def _merged(answers: list[Answers], count: int) -> Answers:
+    queries, ids, scores = map(np.concatenate, zip(*answers))
+    order = np.lexsort((ids, -scores, queries))
+    order = order[starts_run(queries[order]) | starts_run(ids[order])]
+    best = order[ranges(0, np.diff(run_offsets(queries[order]))) < count]
+    return queries[best], ids[best], scores[best]

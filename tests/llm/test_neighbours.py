@@ -34,6 +34,7 @@ def recall(found: list[dict], expected: list[dict]) -> float:
 
 def test_unequal_lengths_and_a_hot_vector_across_shards_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "NUMBERS_PER_TASK", 400)
+    monkeypatch.setattr(neighbours, "ANSWERS_PER_MERGE", 300)
     random = np.random.default_rng(1)
     points = random.normal(size=(20, 16))[random.integers(20, size=900)]
     points = (points + 0.4 * random.normal(size=points.shape)) * random.uniform(0.3, 2, (900, 1))
