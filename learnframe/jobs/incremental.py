@@ -71,14 +71,16 @@ def growing_clusterer(spark: SparkSession, data_dir: str, output: str | None = N
     scheme, header = GrowingClusters(max_clusters=256), Header([*MEASURES[:4], nominal("channel")])
     train_on_cases(spark, data_dir, output, header, scheme)
     saved = load_model(spark, f"{output}/models")
-    assigned, final = score_and_learn(read_table(spark, data_dir, "score_rows"), saved, "request_id")
+    requests = read_table(spark, data_dir, "score_rows")
+    assigned, final = score_and_learn(requests, saved, "request_id")
     save_model(final, f"{output}/models")
     clusters = write_rows(scheme.summaries(final.parts, header), f"{output}/clusters")
     write_rows(scheme.value_counts(final.parts, header), f"{output}/cluster_values")
 
     old = scheme.summaries(saved.parts, header)
     last_old = only_row(old.selectExpr("coalesce(max(cluster_no), -1)"))[0]
-    rescored = score(assigned.withColumnRenamed("cluster_predicted", "on_arrival"), final).selectExpr(
+    assigned = assigned.withColumnRenamed("cluster_predicted", "on_arrival")
+    rescored = score(assigned, final).selectExpr(
         "* EXCEPT (on_arrival, cluster_predicted)",
         "on_arrival AS cluster_predicted",
         "cluster_predicted AS cluster_final",

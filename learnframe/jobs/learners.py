@@ -149,7 +149,7 @@ def deep_network_regressor(
 def embedding_network_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, resume_from: str | None = None
 ) -> DataFrame:
-    """Grade probabilities from a network with a vector for every sku and every term of the notes."""
+    """Grade probabilities from a network with a vector for every sku and term of the notes."""
     header = Header([*GRADE_FROM_ALL.predictors, SKU, NOTE], GRADE)
     model = _saved(spark, data_dir, output, header, EmbeddingNetwork(), resume_from=resume_from)
     counts = model.scheme.vectors(model.parts, model.header).selectExpr(

@@ -39,6 +39,7 @@ from learnframe.operators.scoring import evaluate_model
 from learnframe.operators.settings import Evaluation, TrainingSettings
 from learnframe.operators.setups import load_header
 from learnframe.operators.training import compare, train
+from learnframe.plans.folds import FOLD
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize
 from learnframe.schemes import (
@@ -52,7 +53,6 @@ from learnframe.schemes import (
     RandomForest,
     register_scheme,
 )
-from learnframe.schemes.base import FOLD
 from learnframe.sources.model_store import load_model
 from learnframe.sources.tables import read_table, write_rows
 

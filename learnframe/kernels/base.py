@@ -116,9 +116,12 @@ class Learner(ABC):
 
     layout: Layout
     labels: int
-    # After how many passes :meth:`annotate` has something to keep, if it ever has.
+    # After how many passes :meth:`annotate` has something to keep, and how often again, if ever.
     annotates_after: ClassVar[int | None] = None
+    annotates_every: ClassVar[int | None] = None
     spells_out_vectors: ClassVar[bool] = True
+    # Whether a code that no training row has acts like a missing value, and changes nothing else.
+    ignores_unseen_values: ClassVar[bool] = False
 
     @abstractmethod
     def start(self, profile: Parameters) -> State:

@@ -76,7 +76,8 @@ class BisectingLearner(Learner):
 
     def _points(self, x: Features, scaling: Parameters) -> np.ndarray:
         """A leading 1 makes counts part of all sums, and offsets part of all planes."""
-        return np.column_stack([np.ones(len(x)), self.layout.design(self.layout.matrix(x), scaling)])
+        standard = self.layout.design(self.layout.matrix(x), scaling)
+        return np.column_stack([np.ones(len(x)), standard])
 
     def _open_level(self, state: State, products: np.ndarray, extremes: np.ndarray) -> None:
         """Make nodes of the measured clusters, and keep on the level those that are to split."""
@@ -112,7 +113,8 @@ class BisectingLearner(Learner):
             if (gain := left[0] * right[0] * gap**2) > highest_gain:
                 shift = abs(plane[0] + plane[1:] @ (low + high) / 2) / (gap or 1)
                 turn = np.linalg.norm(moved[1:] - plane[1:])
-                highest_gain, trial.best, settled = gain, plane.copy(), shift + turn <= self.tolerance
+                highest_gain, trial.best = gain, plane.copy()
+                settled = shift + turn <= self.tolerance
             plane[:] = moved
         return settled
 

@@ -94,7 +94,8 @@ class GrowingClustersLearner(BlockLearner):
             return np.zeros(len(points), int), np.full(len(points), np.inf)
         parts = np.array_split(points, 1 + len(points) * len(centres) // DENSE_CELLS)
         squares = (self._squares(part, centres) for part in parts)
-        return tuple(map(np.concatenate, zip(*((s.argmin(axis=1), s.min(axis=1)) for s in squares))))
+        best = ((part.argmin(axis=1), part.min(axis=1)) for part in squares)
+        return tuple(map(np.concatenate, zip(*best)))
 
     def _cluster(self, members: np.ndarray) -> Cluster:
         codes = members[:, self.layout.nominal_columns].T.astype(int).tolist()
@@ -143,7 +144,8 @@ class GrowingClustersLearner(BlockLearner):
             left[kept] = self._joined(left[kept], left.pop(gone))
             centres[kept], sizes[kept] = self._centres([left[kept]])[0], left[kept]["size"]
             costs[gone] = costs[:, gone] = np.inf
-            costs[kept] = costs[:, kept] = np.where(costs[kept] < np.inf, costs_of([kept])[0], np.inf)
+            is_open = costs[kept] < np.inf
+            costs[kept, is_open] = costs[is_open, kept] = costs_of([kept])[0, is_open]
         return list(left.values())
 
 

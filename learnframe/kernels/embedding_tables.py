@@ -1,6 +1,6 @@
 """What tasks do with a piece of rows and the lines of the table of vectors that it names.
 
-Rows have ``numbers`` and ``tokens``, a list for each field. Lines have a ``token`` and a ``vector``.
+Rows have ``numbers`` and ``tokens``, a list per field. Lines have a ``token`` and a ``vector``.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def train(
     for _, named in bags:
         uses += np.bincount(named, minlength=len(table))
     units = as_lists(np.rint(table / VECTOR_UNIT).astype(np.int64))
-    return pa.table({"group": lines["group"], "token": lines["token"], "uses": uses, "units": units})
+    names = {name: lines[name] for name in ("group", "token")}
+    return pa.table(names | {"uses": uses, "units": units})
 
 
 def apply(net: EmbeddingNet, rows: pa.Table, lines: pa.Table) -> pa.Array:

@@ -81,10 +81,12 @@ class EmbeddingNet:
         per_field = error[:, self.numbers :].reshape(len(y), self.fields, self.dimensions)
         by_token = [np.zeros((0, self.dimensions))]
         for field, (bounds, _) in enumerate(bags):
-            by_token.append((per_field[:, field] * _damping(bounds)).repeat(np.diff(bounds), axis=0))
+            by_row = per_field[:, field] * _damping(bounds)
+            by_token.append(by_row.repeat(np.diff(bounds), axis=0))
         named = np.concatenate([np.zeros(0, int), *(lines for _, lines in bags)])
         lines, places = np.unique(named, return_inverse=True)
-        return np.concatenate(by_layers[::-1]), lines, _added(places, np.vstack(by_token), len(lines))
+        by_lines = _added(places, np.vstack(by_token), len(lines))
+        return np.concatenate(by_layers[::-1]), lines, by_lines
 
     def train(
         self,

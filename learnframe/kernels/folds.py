@@ -15,7 +15,10 @@ from learnframe.kernels.base import Features, Layout, Learner, Parameters, Shard
 
 @dataclass(frozen=True)
 class FoldsLearner(Learner):
-    """Trains ``each`` once per fold, on the rows of the other folds. Column 0 holds the fold."""
+    """Trains ``each`` once per fold, on the rows of the other folds.
+
+    Column 0 holds a row's own fold or, if it is negative, the bits of the folds that learn from it.
+    """
 
     each: Learner
     folds: int
@@ -30,6 +33,10 @@ class FoldsLearner(Learner):
     def annotates_after(self) -> int | None:
         return self.each.annotates_after and self.each.annotates_after + 1
 
+    @property
+    def annotates_every(self) -> int | None:
+        return self.each.annotates_every
+
     @property
     def spells_out_vectors(self) -> bool:
         return self.each.spells_out_vectors
@@ -71,8 +78,7 @@ class FoldsLearner(Learner):
 
     def advance(self, state: State, total: np.ndarray) -> None:
         if state.models is None:
-            others = (np.delete(total, fold, axis=0).sum(axis=0) for fold in range(self.folds))
-            state.models = [self.each.start(_profile(state.scaling, *sums)) for sums in others]
+            state.models = [self.each.start(_profile(state.scaling, *sums)) for sums in total]
             return
         for fold, model in self._unfinished(state):
             self.each.advance(model, total[fold])
@@ -92,13 +98,13 @@ class FoldsLearner(Learner):
         return [(fold, model) for fold, model in enumerate(state.models) if not model.parameters]
 
     def _moments_per_fold(self, state: State, shard: Shard) -> np.ndarray:
-        """Counts, sums and sums of squares of the scalars and the class, around their means."""
+        """For the rows that each learns: counts, sums and squares, around the overall means."""
         folds, x = _split_off_folds(shard.x)
         gaps = np.column_stack([x.scalars, shard.y]) - _overall_means(state.scaling)
-        in_fold = (folds == np.arange(self.folds)[:, None]).astype(float)
+        learned = _learns(np.arange(self.folds)[:, None], folds).astype(float)
         known = ~np.isnan(gaps)
         gaps = np.nan_to_num(gaps)
-        return np.stack([in_fold @ terms for terms in (known, gaps, gaps**2)], axis=1)
+        return np.stack([learned @ terms for terms in (known, gaps, gaps**2)], axis=1)
 
 
 @contextmanager
@@ -106,13 +112,17 @@ def _without_fold(shard: Shard, fold: int) -> Iterator[Shard]:
     """The rows of the other folds. What a learner notes in them is kept; the copy is not."""
     notes = vars(shard).setdefault("notes", {})
     folds, x = _split_off_folds(shard.x)
-    rows = folds != fold
+    rows = _learns(fold, folds)
     plain = {"x": x.where(rows), "y": shard.y[rows], "number": shard.number}
     part = Shard(**plain, **notes.get(fold, {}))
     yield part
     notes[fold] = {name: value for name, value in vars(part).items() if name not in plain}
 
 
+def _learns(fold: np.ndarray | int, marks: np.ndarray) -> np.ndarray:
+    return np.where(marks < 0, -marks.astype(np.int64) >> fold & 1 == 1, marks != fold)
+
+
 def _split_off_folds(x: Features) -> tuple[np.ndarray, Features]:
     return x.scalars[:, 0], Features(x.scalars[:, 1:], x.vectors)
 

@@ -39,6 +39,7 @@ class GaussianMachineLearner(SupportVectorLearner):
     width: float
     seed: int
     spells_out_vectors = True
+    ignores_unseen_values = False
 
     def start(self, profile: Parameters) -> State:
         state = super().start(profile)

@@ -77,11 +77,11 @@ class HoeffdingLearner(BlockLearner):
     def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """The label shares, then the number of the leaf, then its label counts."""
         (tree,) = parameters["trees"]
-        per_node = np.array([[*node["output"], at, *node["counts"]] for at, node in enumerate(tree)])
-        return per_node[leaves(tree, x.scalars)]
+        per_node = [[*node["output"], at, *node["counts"]] for at, node in enumerate(tree)]
+        return np.array(per_node)[leaves(tree, x.scalars)]
 
     def bound(self, rows: np.ndarray) -> np.ndarray:
-        """How far a gain on so many rows can lie above the true one, but for the chance ``error``."""
+        """How far a gain on so many rows can exceed the true one, but for the chance ``error``."""
         return math.log2(self.labels) * np.sqrt(-math.log(self.error) / (2 * np.maximum(rows, 1)))
 
     def _has_room(self, tree: Tree) -> bool:
@@ -132,7 +132,8 @@ class HoeffdingLearner(BlockLearner):
         gains = np.round(gains / _NOISE) * _NOISE * (is_even & ends_rank)
         # Where nothing was missing, later missing values follow the larger part.
         missing_left = np.where(missing.any(axis=1), gains[1] > gains[0], 2 * left_rows[0] >= rows)
-        return _Cuts(table, below + missing * missing_left[:, None], missing_left, gains.max(axis=0))
+        chosen = below + missing * missing_left[:, None]
+        return _Cuts(table, chosen, missing_left, gains.max(axis=0))
 
     def _split(self, tree: Tree, at: int, seen: np.ndarray, cuts: _Cuts, line: int) -> None:
         owner = cuts.table[line, OWNER]

@@ -45,6 +45,7 @@ class NewtonLearner(Learner):
     tolerance: float
     max_passes: int
     spells_out_vectors = False
+    ignores_unseen_values = True
 
     def start(self, profile: Parameters) -> State:
         searches = []

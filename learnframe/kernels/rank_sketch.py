@@ -12,6 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A sketch is not thinned before it has more keys than this, so small groups get exact areas.
+EXACT_KEYS = 1024
+
 
 class RankSketch(NamedTuple):
     """Ascending ``keys``; at least ``through`` rows are at or below each, at most ``before`` below.
@@ -57,7 +60,7 @@ class RankSketch(NamedTuple):
 
     def thinned(self, doubt: float, most_keys: int) -> RankSketch:
         """Without the keys that the share ``doubt`` can spare; it doubles if too many are left."""
-        if len(self.keys) < 3:
+        if len(self.keys) <= min(EXACT_KEYS, most_keys):
             return self
         reach = self.before.searchsorted(self.through * (1 + doubt), "right") - 1
         following = np.maximum(reach, np.arange(len(reach)) + 1).tolist()
@@ -92,7 +95,10 @@ def curve_areas(positives: RankSketch, negatives: RankSketch) -> dict[str, float
             precision(positives.most(late, "right"), negatives.fewest(early, "right")),
         )
     if positives.rows and negatives.rows:
-        brackets["roc"] = ranked_rightly(negatives.most, late), ranked_rightly(negatives.fewest, early)
+        brackets["roc"] = (
+            ranked_rightly(negatives.most, late),
+            ranked_rightly(negatives.fewest, early),
+        )
     areas = {}
     for curve, bracket in brackets.items():
         areas[f"{curve}_area"] = bracket and float(np.clip(np.mean(bracket), 0, 1))

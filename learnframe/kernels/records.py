@@ -6,11 +6,14 @@ They hold no classes of this package, which executors cannot import.
 
 from __future__ import annotations
 
+import io
 import json
 import pickle
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 
 from learnframe.kernels.base import Features, Learner, Shard, State
@@ -26,9 +29,39 @@ COLUMN_TYPES = {
     "parameters": pa.string(),
 }
 
+# Smaller arrays of a summary are not worth checking for zeros.
+SPARSE_FROM = 4096
+
 Records = Iterator[dict]
 
 
+class _SparsePickler(pickle.Pickler):
+    def persistent_id(self, value: Any) -> tuple | None:
+        if isinstance(value, np.ndarray) and value.dtype == float and value.size >= SPARSE_FROM:
+            places = np.flatnonzero(value != 0).astype(np.min_scalar_type(value.size))
+            if 2 * len(places) < value.size:
+                return value.shape, places, value.take(places).tobytes()
+        return None
+
+
+class _SparseUnpickler(pickle.Unpickler):
+    def persistent_load(self, entries: tuple) -> np.ndarray:
+        shape, places, values = entries
+        array = np.zeros(shape)
+        array.put(places, np.frombuffer(values))
+        return array
+
+
+def dumped(summary: Any) -> bytes:
+    """A summary in which wide gradients and histograms are just the entries that rows touched."""
+    _SparsePickler(packed := io.BytesIO()).dump(summary)
+    return packed.getvalue()
+
+
+def loaded(packed: bytes) -> Any:
+    return _SparseUnpickler(io.BytesIO(packed)).load()
+
+
 def as_table(record: dict, names: Sequence[str]) -> pa.Table:
     return pa.Table.from_pylist([record], pa.schema([(name, COLUMN_TYPES[name]) for name in names]))
 
@@ -72,7 +105,7 @@ def summarize(learner: Learner, states: dict[str, State], records: Records) -> R
     for place, state, shards in _bundles(states, records):
         sized = learner.sized(state.sizes)
         total = learner.added(sized.summarize(state, shard) for shard in shards)
-        yield place | {"summary": pickle.dumps(total)}
+        yield place | {"summary": dumped(total)}
 
 
 def annotate(learner: Learner, states: dict[str, State], records: Records) -> Records:
@@ -85,17 +118,15 @@ def annotate(learner: Learner, states: dict[str, State], records: Records) -> Re
 def add_up(learner: Learner, summaries: pa.Table) -> dict:
     """The sum of the summaries that share a ``parent``, in the order of their bundles."""
     parts = summaries.sort_by("bundle").to_pylist()
-    total = learner.added(pickle.loads(part["summary"]) for part in parts)
-    return {
-        "group": parts[0]["group"], "bundle": parts[0]["parent"], "summary": pickle.dumps(total)
-    }
+    total = learner.added(loaded(part["summary"]) for part in parts)
+    return {"group": parts[0]["group"], "bundle": parts[0]["parent"], "summary": dumped(total)}
 
 
 def advance(learner: Learner, records: Records) -> Records:
     """Each group's next ``state`` or, once it is finished, its ``parameters``."""
     for record in records:
         state = pickle.loads(record["state"])
-        learner.sized(state.sizes).advance(state, pickle.loads(record["summary"]))
+        learner.sized(state.sizes).advance(state, loaded(record["summary"]))
         if state.parameters:
             yield {"group": record["group"], "parameters": stored_parameters(state)}
         else:

@@ -6,8 +6,9 @@ label columns, and the second-order rule of Chen and Guestrin (KDD 2016) for gra
 
 A tree is a list of nodes, parents first. A node that splits names its ``field``, a ``threshold``
 or the ``codes`` that go left, whether missing values go left, and its ``left`` child; the right
-child comes directly after that one. Training reads each value once, puts it in a slot of its field
-and from then on tests the slots: a threshold is then the node's ``last_slot``.
+child comes directly after that one. Codes that a node has not seen go the way of missing values.
+Training reads each value once, puts it in a slot of its field and from then on tests the slots: a
+threshold is then the node's ``last_slot``.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 
 from learnframe.kernels.base import Features, Learner, Parameters, Shard, State, softmax
+from learnframe.kernels.columns import Columns
 
 Tree = list[dict]
+# Gives, for a growing tree, the lines H, G1, G2, … with a column per row.
+RowSums = Callable[[int], np.ndarray]
 # Gains below this share of a node's score are rounding noise.
 _NOISE = 1e-10
 # A level whose histograms would hold more numbers is grown over several passes.
@@ -27,9 +31,9 @@ HISTOGRAM_CELLS = 2_000_000
 
 
 def by_value(node: dict, values: np.ndarray) -> np.ndarray:
-    """Which of a field's values go left. Codes that came after the node count as missing."""
+    """Which of a field's values go left."""
     left = np.isin(values, node["codes"]) if "codes" in node else values <= node["threshold"]
-    return left | ~(values < node.get("domain_size", np.inf)) if node["missing_left"] else left
+    return left | np.isnan(values) if node["missing_left"] else left
 
 
 def by_slot(node: dict, slots: np.ndarray) -> np.ndarray:
@@ -39,7 +43,7 @@ def by_slot(node: dict, slots: np.ndarray) -> np.ndarray:
     return left | (slots == 0) if node["missing_left"] else left & (slots > 0)
 
 
-def leaves(tree: Tree, matrix: np.ndarray, goes_left: Callable = by_value) -> np.ndarray:
+def leaves(tree: Tree, matrix: Columns | np.ndarray, goes_left: Callable = by_value) -> np.ndarray:
     """The number of each row's leaf."""
     found = np.empty(len(matrix), dtype=np.intp)
     members = {0: np.arange(len(matrix))}
@@ -53,7 +57,7 @@ def leaves(tree: Tree, matrix: np.ndarray, goes_left: Callable = by_value) -> np
     return found
 
 
-def outputs(tree: Tree, matrix: np.ndarray, goes_left: Callable = by_value) -> np.ndarray:
+def outputs(tree: Tree, matrix: Columns, goes_left: Callable = by_value) -> np.ndarray:
     return np.array([node["output"] for node in tree])[leaves(tree, matrix, goes_left)]
 
 
@@ -68,37 +72,34 @@ class TreeLearner(Learner):
     bins: int
     min_leaf_weight: float
     annotates_after = 1
+    spells_out_vectors = False
+    ignores_unseen_values = True
 
     def start(self, profile: Parameters) -> State:
         return State(scaling=profile["scaling"], cuts=None, grown=[], parameters=None)
 
     def summarize(self, state: State, shard: Shard) -> np.ndarray:
         if state.cuts is None:
-            return self._weighted_quantiles(self.layout.matrix(shard.x))
+            # Shards are random parts of their group, so their mean quantiles make good cuts.
+            known, cuts = Columns.of(self.layout, shard.x).quantiles(self.bins)
+            return np.hstack([known, known * cuts])
         self.annotate(state, shard)
+        slots, row_sums = Columns(**shard.slots), self._row_sums(state, shard)
         trees, nodes, _ = np.transpose(state.waiting[: self._nodes_per_pass(state)])
-        row_sums = self._row_sums(state, shard)
-        histograms = np.empty((len(nodes), state.starts[-1], len(row_sums[0])))
+        histograms = np.zeros((len(nodes), state.starts[-1], self._sums_per_row))
         for number in np.unique(trees):
             tree, wanted = state.growing[number], np.flatnonzero(trees == number)
-            # Rows of other leaves are counted in a spare first node, which is thrown away.
-            place_of = np.zeros(len(tree), dtype=np.intp)
-            place_of[nodes[wanted]] = 1 + np.arange(len(wanted))
-            places = place_of[leaves(tree, shard.slots, by_slot)]
-            for slots, start, end in zip(shard.slots.T, state.starts, state.starts[1:]):
-                cells = places * (end - start) + slots
-                for line, sums in enumerate(row_sums[number]):
-                    counted = np.bincount(cells, sums, (1 + len(wanted)) * (end - start))
-                    histograms[wanted, start:end, line] = counted.reshape(-1, end - start)[1:]
+            place_of = np.full(len(tree), -1)
+            place_of[nodes[wanted]] = np.arange(len(wanted))
+            places = place_of[leaves(tree, slots, by_slot)]
+            counted = _histograms(slots, state.starts, places, len(wanted), row_sums(number))
+            histograms[wanted] = counted.transpose(1, 2, 0)
         return histograms
 
     def annotate(self, state: State, shard: Shard) -> None:
-        """Replace each value by its slot: 0 if it is missing, else 1 + its bin or code."""
+        """Replace each value by its slot."""
         if not hasattr(shard, "slots"):
-            matrix = self.layout.matrix(shard.x)
-            shard.slots = np.empty_like(matrix, np.min_scalar_type(np.diff(state.starts).max()))
-            for field, (values, cuts) in enumerate(zip(matrix.T, state.cuts)):
-                shard.slots[:, field] = np.where(np.isnan(values), 0, cuts.searchsorted(values) + 1)
+            shard.slots = vars(Columns.of(self.layout, shard.x).in_slots(state.cuts))
             del shard.x
 
     def advance(self, state: State, total: np.ndarray) -> None:
@@ -119,18 +120,22 @@ class TreeLearner(Learner):
         """The outputs, followed by the number of the leaf."""
         (tree,) = parameters["trees"]
         per_node = np.array([[*node["output"], at] for at, node in enumerate(tree)])
-        return per_node[leaves(tree, self.layout.matrix(x))]
+        return per_node[leaves(tree, Columns.of(self.layout, x))]
+
+    @property
+    def _sums_per_row(self) -> int:
+        return 1 + (self.labels or 1)
 
     def _nodes_per_pass(self, state: State) -> int:
-        return max(1, HISTOGRAM_CELLS // (state.starts[-1] * (1 + (self.labels or 1))))
+        return max(1, HISTOGRAM_CELLS // (state.starts[-1] * self._sums_per_row))
 
     def _trees_to_plant(self, state: State) -> int:
         return 0 if state.grown else 1
 
-    def _row_sums(self, state: State, shard: Shard) -> list[np.ndarray]:
-        """For each growing tree, the lines H, G1, G2, … with a column per row."""
+    def _row_sums(self, state: State, shard: Shard) -> RowSums:
         sums = self.one_hot(shard.y).T if self.labels else shard.y - state.scaling["class_mean"]
-        return [np.vstack([np.ones(len(shard.y)), sums])]
+        lines = np.vstack([np.ones(len(shard.y)), sums])
+        return lambda _: lines
 
     def _leaf(self, state: State, sums: np.ndarray) -> dict:
         output = sums[1:] / (sums[0] or 1)
@@ -151,73 +156,72 @@ class TreeLearner(Learner):
             state.cuts[field] = np.arange(self.layout.codes[field] - 1)
         state.starts = np.cumsum([0, *(len(cuts) + 2 for cuts in state.cuts)])
 
-    def _weighted_quantiles(self, x: np.ndarray) -> np.ndarray:
-        """Shards are random parts of their group, so their mean quantiles make good cuts.
-
-        Each cut is moved halfway to the next higher value, so that none lies right on a value.
-        """
-        known = (~np.isnan(x)).sum(axis=0)[:, None]
-        ascending = np.pad(np.sort(x.T, axis=1), ((0, 0), (0, 2)), constant_values=np.nan)
-        values = ascending[:, :-1]
-        following = ascending[:, 1:]
-        halfway = np.where(values == following, np.nan, (values + np.fmax(values, following)) / 2)
-        cuts = np.nan_to_num(np.fmin.accumulate(halfway[:, ::-1], axis=1)[:, ::-1])
-        ranks = known * np.arange(1, self.bins) // self.bins
-        return np.hstack([known, known * np.take_along_axis(cuts, ranks, axis=1)])
-
     def _split_nodes(self, state: State, histograms: np.ndarray) -> None:
         measured, state.waiting = state.waiting, state.waiting[len(histograms) :]
-        for (number, at, depth), histogram in zip(measured, histograms):
-            tree = state.growing[number]
-            whole = histogram[: state.starts[1]].sum(axis=0)
-            tree[at].update(self._leaf(state, whole))
-            if found := self._best_split(state, histogram, whole):
-                test, left = found
-                tree[at].update(test, left=len(tree))
-                if depth + 1 < self.max_depth:
-                    state.waiting += [(number, len(tree) + side, depth + 1) for side in (0, 1)]
-                tree += [self._leaf(state, left), self._leaf(state, whole - left)]
+        for place, histogram in zip(measured, histograms):
+            self._split_node(state, *place, histogram)
+
+    def _split_node(
+        self, state: State, number: int, at: int, depth: int, histogram: np.ndarray
+    ) -> None:
+        tree = state.growing[number]
+        whole = histogram[: state.starts[1]].sum(axis=0)
+        tree[at].update(self._leaf(state, whole))
+        if found := self._best_split(state, histogram, whole):
+            test, left = found
+            tree[at].update(test, left=len(tree))
+            children = [(number, len(tree) + side, depth + 1) for side in (0, 1)]
+            tree += [self._leaf(state, left), self._leaf(state, whole - left)]
+            if depth + 1 < self.max_depth:
+                self._await(state, children, histogram)
+
+    def _await(self, state: State, children: list[tuple], histogram: np.ndarray) -> None:
+        state.waiting += children
 
     def _best_split(
         self, state: State, histogram: np.ndarray, whole: np.ndarray
     ) -> tuple[dict, np.ndarray] | None:
         """The best test and the sums on its left, trying missing values on either side."""
-        order = self._slot_order(state, histogram, 1 + np.abs(whole[1:]).argmax())
-        field_of = np.repeat(np.arange(self.layout.width), np.diff(state.starts))
-        missing_slot = state.starts[field_of]
-        running = histogram[order].cumsum(axis=0)
-        below = running - running[missing_slot]
-        left = np.stack([below, below + histogram[missing_slot]])
+        slots, fields = self._filled_slots(state, histogram, 1 + np.abs(whole[1:]).argmax())
+        sums, missing = histogram[slots], histogram[state.starts[fields]]
+        running, firsts = sums.cumsum(axis=0), fields.searchsorted(fields)
+        below = running - (running - sums)[firsts]
+        left = np.stack([below, below + missing])
         right = whole - left
         allowed = np.minimum(left[..., 0], right[..., 0]) >= self.min_leaf_weight
-        allowed &= self._eligible_fields(state)[field_of] & (order != missing_slot)
         scores = np.where(allowed, self._score(left) + self._score(right), 0)
-        best = np.unravel_index(scores.argmax(), scores.shape)
-        if scores[best] <= self._score(whole) * (1 + _NOISE):
+        if scores.max(initial=0) <= self._score(whole) * (1 + _NOISE):
             return None
 
-        missing_left, last = best
-        field = int(field_of[last])
-        if not histogram[missing_slot[last], 0]:
+        best = missing_left, last = np.unravel_index(scores.argmax(), scores.shape)
+        field = int(fields[last])
+        if not missing[last, 0]:
             missing_left = left[best][0] >= right[best][0]
-        test = {"field": field, "missing_left": bool(missing_left)}
-        bins = order[missing_slot[last] + 1 : last + 1] - missing_slot[last] - 1
-        if field in self.layout.nominal_columns:
-            test |= {"codes": sorted(bins.tolist()), "domain_size": self.layout.codes[field]}
-        else:
-            test["threshold"] = float(np.append(state.cuts[field], np.finfo(float).max)[bins[-1]])
-            test["last_slot"] = int(bins[-1]) + 1
-        return test, left[best]
-
-    def _slot_order(self, state: State, histogram: np.ndarray, output: int) -> np.ndarray:
-        """Bins keep their order. A nominal field's codes are ordered by their mean output."""
-        order = np.arange(len(histogram))
+        bins = slots - state.starts[field] - 1
+        if field not in self.layout.nominal_columns:
+            threshold = float(np.append(state.cuts[field], np.finfo(float).max)[bins[last]])
+            test = {"threshold": threshold, "last_slot": int(bins[last]) + 1}
+            return {"field": field, "missing_left": bool(missing_left), **test}, left[best]
+        listed = bins[(fields == field) & ((np.arange(len(bins)) > last) == missing_left)]
+        test = {"field": field, "missing_left": False, "codes": sorted(listed.tolist())}
+        return test, (right if missing_left else left)[best]
+
+    def _filled_slots(
+        self, state: State, histogram: np.ndarray, output: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of known values in the eligible fields, with their fields.
+
+        Bins keep their order. A nominal field's codes are ordered by their mean output.
+        """
+        slots = np.flatnonzero(histogram[:, 0] > 0)
+        fields = state.starts.searchsorted(slots, "right") - 1
+        wanted = self._eligible_fields(state)[fields] & (slots != state.starts[fields])
+        slots, fields = slots[wanted], fields[wanted]
         for field in self.layout.nominal_columns:
-            codes = slice(state.starts[field] + 1, state.starts[field + 1])
-            weight, total = histogram[codes, [0, output]].T
-            mean = np.divide(total, weight, out=np.full_like(weight, np.inf), where=weight > 0)
-            order[codes] = codes.start + np.argsort(mean, kind="stable")
-        return order
+            codes = slots[slice(*fields.searchsorted([field, field + 1]))]
+            means = histogram[codes, output] / histogram[codes, 0]
+            codes[:] = codes[np.argsort(means, kind="stable")]
+        return slots, fields
 
 
 @dataclass(frozen=True)
@@ -236,10 +240,14 @@ class ForestLearner(TreeLearner):
     def _trees_to_plant(self, state: State) -> int:
         return 0 if state.grown else self.trees
 
-    def _row_sums(self, state: State, shard: Shard) -> list[np.ndarray]:
-        (sums,) = super()._row_sums(state, shard)
-        chance = np.random.default_rng([self.seed, shard.number])
-        return [sums * chance.poisson(size=len(shard.y)) for _ in range(self.trees)]
+    def _row_sums(self, state: State, shard: Shard) -> RowSums:
+        sums = super()._row_sums(state, shard)(0)
+
+        def resampled(number: int) -> np.ndarray:
+            chance = np.random.default_rng([self.seed, shard.number, number])
+            return sums * chance.poisson(size=len(shard.y))
+
+        return resampled
 
     def _eligible_fields(self, state: State) -> np.ndarray:
         return state.chance.permutation(self.layout.width) < self.field_share * self.layout.width
@@ -247,13 +255,17 @@ class ForestLearner(TreeLearner):
     def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """A resample of a tiny group can be empty; its tree has no vote."""
         voting = [tree for tree in parameters["trees"] if tree[0]["weight"]] or parameters["trees"]
-        matrix = self.layout.matrix(x)
+        matrix = Columns.of(self.layout, x)
         return sum(outputs(tree, matrix) for tree in voting) / len(voting)
 
 
 @dataclass(frozen=True)
 class BoostingLearner(TreeLearner):
-    """Stages of trees on log loss (one tree per label, side by side) or half the squared error."""
+    """Stages of trees on log loss (one tree per label, side by side) or half the squared error.
+
+    Of two children only the smaller is counted. The other's histogram is what that leaves of their
+    parent's, which the state keeps among the ``parents`` as long as these take little room.
+    """
 
     stages: int
     rate: float
@@ -266,12 +278,21 @@ class BoostingLearner(TreeLearner):
             state.grown = previous["trees"]
             state.scaling = previous["scaling"]
         state.wanted = len(state.grown) + self.stages * self._per_stage
+        state.parents = {}
         return state
 
+    @property
+    def annotates_every(self) -> int:
+        return self.max_depth
+
+    def for_shards(self, state: State) -> State:
+        return State(**vars(state) | {"parents": None})
+
     def annotate(self, state: State, shard: Shard) -> None:
         """Also keep each row's margins, so that a finished tree is applied to it only once."""
         if hasattr(shard, "margins"):
-            self._add_trees(shard.margins, state.grown[shard.applied :], shard.slots, by_slot)
+            slots = Columns(**shard.slots)
+            self._add_trees(shard.margins, state.grown[shard.applied :], slots, by_slot)
         else:
             shard.margins = self._margins(state.grown, state.scaling, shard.x)
         shard.applied = len(state.grown)
@@ -285,14 +306,33 @@ class BoostingLearner(TreeLearner):
     def _per_stage(self) -> int:
         return self.labels or 1
 
+    @property
+    def _sums_per_row(self) -> int:
+        return 2
+
+    def _await(self, state: State, children: list[tuple], histogram: np.ndarray) -> None:
+        if (len(state.parents) + 1) * histogram.size <= HISTOGRAM_CELLS:
+            children.sort(key=lambda child: state.growing[child[0]][child[1]]["weight"])
+            state.parents[children[0]] = children.pop(), histogram
+        state.waiting += children
+
+    def _split_node(
+        self, state: State, number: int, at: int, depth: int, histogram: np.ndarray
+    ) -> None:
+        sibling, both = state.parents.pop((number, at, depth), (None, None))
+        super()._split_node(state, number, at, depth, histogram)
+        if sibling:
+            rest = both - histogram
+            super()._split_node(state, *sibling, rest * (rest[:, :1] > _NOISE * both[:, :1]))
+
     def _margins(self, trees: list[Tree], scaling: Parameters, x: Features) -> np.ndarray:
         base = 0.0 if self.labels else scaling["class_mean"]
         margins = np.full((len(x), self._per_stage), base, order="F")
-        self._add_trees(margins, trees, self.layout.matrix(x), by_value)
+        self._add_trees(margins, trees, Columns.of(self.layout, x), by_value)
         return margins
 
     def _add_trees(
-        self, margins: np.ndarray, trees: list[Tree], matrix: np.ndarray, goes_left: Callable
+        self, margins: np.ndarray, trees: list[Tree], matrix: Columns, goes_left: Callable
     ) -> None:
         for number, tree in enumerate(trees):
             margins[:, number % self._per_stage] += outputs(tree, matrix, goes_left)[:, 0]
@@ -300,13 +340,13 @@ class BoostingLearner(TreeLearner):
     def _trees_to_plant(self, state: State) -> int:
         return self._per_stage if len(state.grown) < state.wanted else 0
 
-    def _row_sums(self, state: State, shard: Shard) -> list[np.ndarray]:
+    def _row_sums(self, state: State, shard: Shard) -> RowSums:
         if not self.labels:
-            return [np.vstack([np.ones(len(shard.y)), shard.y - shard.margins[:, 0]])]
+            return lambda _: np.vstack([np.ones(len(shard.y)), shard.y - shard.margins[:, 0]])
         shares = softmax(shard.margins)
         # Without second derivatives, their upper bound of 1/4 sets the length of the step.
         curvature = shares * (1 - shares) if self.second_order else np.full_like(shares, 0.25)
-        return [np.vstack(pair) for pair in zip(curvature.T, (self.one_hot(shard.y) - shares).T)]
+        return lambda k: np.vstack([curvature[:, k], (shard.y == k) - shares[:, k]])
 
     def _leaf(self, state: State, sums: np.ndarray) -> dict:
         step = self.rate * sums[1] / ((sums[0] + self.penalty) or 1)
@@ -314,3 +354,28 @@ class BoostingLearner(TreeLearner):
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums[..., 1] ** 2 / np.maximum(sums[..., 0] + self.penalty, 1e-300)
+
+
+def _histograms(
+    slots: Columns, starts: np.ndarray, places: np.ndarray, nodes: int, row_sums: np.ndarray
+) -> np.ndarray:
+    """The sums of each line, node and slot. Rows whose place is negative are in none of the nodes.
+
+    Of the vector fields only the entries are read; a node's other rows are in their blank slots.
+    """
+    counted = np.zeros((len(row_sums), nodes, starts[-1]))
+    rows = np.flatnonzero(places >= 0)
+    own_places, own_sums = places[rows], row_sums[:, rows]
+    for column, start, end in zip(slots.scalars.T, starts, starts[1:]):
+        cells = own_places * (end - start) + column[rows]
+        for line, sums in zip(counted, own_sums):
+            line[:, start:end] = np.bincount(cells, sums, nodes * (end - start)).reshape(nodes, -1)
+    if len(firsts := starts[slots.scalars.shape[1] : -1]):
+        entries = np.flatnonzero(places[slots.rows] >= 0)
+        rows = slots.rows[entries]
+        cells = places[rows] * starts[-1] + starts[slots.fields[entries]] + slots.values[entries]
+        for line, sums, own in zip(counted, row_sums, own_sums):
+            line += np.bincount(cells, sums[rows], line.size).reshape(line.shape)
+            rest = np.bincount(own_places, own, nodes)[:, None] - np.add.reduceat(line, firsts, 1)
+            line[:, firsts + slots.blanks[-len(firsts) :]] += rest
+    return counted

@@ -13,20 +13,25 @@ from learnframe.functions.probability import winner
 from learnframe.functions.sql import all_known, array, columns, listed, literal, quote, quoted
 from learnframe.operators.profiling import declare_domains
 from learnframe.operators.validation import check_training_input, require_columns, require_fields
+from learnframe.plans.folds import FOLD, for_other_folds
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.plans.lineage import materialize, materialize_per_group, only_row, together
+from learnframe.plans.lineage import (
+    materialize,
+    materialize_per_group,
+    only_row,
+    together,
+    without_scratch,
+)
 from learnframe.plans.projections import evaluated_once
 from learnframe.plans.shards import group_id
 from learnframe.schemes.base import (
     DETAIL,
-    FOLD,
     PREDICTION,
     Incremental,
     Parts,
     Resumable,
     Scheme,
     Summarizing,
-    for_other_folds,
 )
 
 DEFAULT_NAME = "model"
@@ -145,7 +150,7 @@ class Model:
         parts, groups = together(
             rows.sparkSession,
             [
-                lambda: self.scheme.resume(self.parts, typed, self.header),
+                lambda: without_scratch(lambda: self.scheme.resume(self.parts, typed, self.header)),
                 lambda: self._groups_after(typed),
             ],
         )
@@ -283,7 +288,7 @@ def fit_typed(scheme: Scheme, typed: DataFrame, header: Header, name: str = DEFA
     parts, groups = together(
         typed.sparkSession,
         [
-            lambda: scheme.acting(header).fit(typed, header),
+            lambda: without_scratch(lambda: scheme.acting(header).fit(typed, header)),
             lambda: _groups(_class_totals(typed, header), header, name),
         ],
     )
@@ -328,7 +333,7 @@ def fit_folds(
     parts, groups = together(
         folded.sparkSession,
         [
-            lambda: scheme.acting(header).fit_folds(folded, header, folds),
+            lambda: without_scratch(lambda: scheme.acting(header).fit_folds(folded, header, folds)),
             lambda: _groups(for_other_folds(_class_totals(folded, header), folds), header, "fold"),
         ],
     )

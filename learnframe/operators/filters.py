@@ -18,9 +18,22 @@ from pyspark.sql import functions as F
 from learnframe.errors import SettingsError
 from learnframe.fields import ROW, Field, FieldType, Header
 from learnframe.functions.sql import columns, literal, quoted, texts
-from learnframe.operators.profiling import distinct_counts, distinct_counts_up_to_two, value_counts
+from learnframe.operators.profiling import (
+    distinct_counts,
+    distinct_counts_up_to_two,
+    value_counts,
+    value_counts_per_fold,
+)
 from learnframe.operators.sampling import repeat_rows, resample_counts
-from learnframe.operators.text import DOCUMENT, learn_vocabulary, once_per_document, weigh_terms
+from learnframe.operators.text import as_vectors, choose_terms, count_terms, learn_vocabulary
+from learnframe.plans.folds import (
+    FOLD,
+    SERVES,
+    for_other_folds,
+    replaced_in_folds,
+    sums_per_fold,
+    without_fold,
+)
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize, materialize_per_group, only_row
 from learnframe.registry import Configurable, Registry
@@ -48,6 +61,16 @@ class Filter(Configurable, ABC):
         """The fields of the prepared rows."""
         return header
 
+    def learn(self, rows: DataFrame, header: Header) -> tuple[Learned, DataFrame]:
+        """:meth:`fit` and :meth:`apply_to_training` on the same rows."""
+        learned = self.fit(rows, header)
+        return learned, self.apply_to_training(learned, rows, header)
+
+    def learn_folds(self, rows: DataFrame, header: Header, folds: int) -> tuple[Learned, DataFrame]:
+        """:meth:`learn` for the rows of ``plans.folds``; by default from a copy for each fold."""
+        learned, prepared = self.learn(for_other_folds(rows, folds), header)
+        return learned, prepared.withColumn(SERVES, F.array(FOLD))
+
 
 FILTERS: Registry[Filter] = Registry("filter")
 
@@ -102,13 +125,28 @@ class RemoveUseless(Filter):
             (distinct_counts_up_to_two, [name for name in names if name not in counted]),
         ]
         counts = [count(rows, chosen, header.keys) for count, chosen in ways if chosen]
-        verdict = f"""CASE WHEN distinct_values < 2 THEN 'constant'
-            WHEN array_contains({texts(nominal_names)}, field_name)
-                AND 100 * distinct_values > {self.max_distinct_percent}BD * known THEN 'too varied'
-            ELSE 'kept' END AS verdict"""
-        report = materialize(reduce(DataFrame.unionByName, counts).selectExpr("*", verdict))
-        kept = report.where("verdict = 'kept'").select("field_name").distinct().collect()
-        return {"report": report, "dropped": sorted(set(names) - {row[0] for row in kept})}
+        return self._judged(counts, header)
+
+    def learn_folds(self, rows: DataFrame, header: Header, folds: int) -> tuple[Learned, DataFrame]:
+        if self.count_all:
+            return super().learn_folds(rows, header, folds)
+        keys, counts = without_fold(header.keys), []
+        if names := [field.name for field in header.predictors if field.is_nominal]:
+            values = value_counts_per_fold(rows, names, keys, folds)
+            sizes = columns({"known": "sum(n)", "distinct_values": "count(*)"})
+            counts.append(values.groupBy(*quoted(header.keys), "field_name").agg(*sizes))
+        if names := [field.name for field in header.predictors if not field.is_nominal]:
+            counts.append(distinct_counts_up_to_two(rows, names, header.keys, folds))
+        learned = self._judged(counts, header)
+        rows = rows.drop(*learned["dropped"])
+        useless = learned["report"].where("verdict != 'kept' AND known > 0")
+        for (name,) in sorted(useless.select("field_name").distinct().collect()):
+            if name not in learned["dropped"]:
+                own = useless.where(f"field_name = {literal(name)}").groupBy(*quoted(keys))
+                where = materialize(own.agg(F.collect_list(FOLD).alias("_useless")))
+                rows = replaced_in_folds(lookup(rows, where, keys), name, "NULL", "_useless")
+                rows = rows.drop("_useless")
+        return learned, rows
 
     def apply(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
         rows = rows.drop(*learned["dropped"])
@@ -125,6 +163,17 @@ class RemoveUseless(Filter):
     def header_after(self, learned: Learned, header: Header) -> Header:
         return header.without(learned["dropped"])
 
+    def _judged(self, counts: Sequence[DataFrame], header: Header) -> Learned:
+        names = [field.name for field in header.predictors]
+        nominal_names = [field.name for field in header.of_type(FieldType.NOMINAL)]
+        verdict = f"""CASE WHEN distinct_values < 2 THEN 'constant'
+            WHEN array_contains({texts(nominal_names)}, field_name)
+                AND 100 * distinct_values > {self.max_distinct_percent}BD * known THEN 'too varied'
+            ELSE 'kept' END AS verdict"""
+        report = materialize(reduce(DataFrame.unionByName, counts).selectExpr("*", verdict))
+        kept = report.where("verdict = 'kept'").select("field_name").distinct().collect()
+        return {"report": report, "dropped": sorted(set(names) - {row[0] for row in kept})}
+
 
 @FILTERS.register
 @dataclass(frozen=True)
@@ -137,6 +186,9 @@ class RemoveFields(Filter):
     def fit(self, rows: DataFrame, header: Header) -> Learned:
         return {"dropped": [field.name for field in _chosen(header, self.fields, *FieldType)]}
 
+    def learn_folds(self, rows: DataFrame, header: Header, folds: int) -> tuple[Learned, DataFrame]:
+        return self.learn(rows, header)
+
     def apply(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
         return rows.drop(*learned["dropped"])
 
@@ -158,6 +210,18 @@ class MergeInfrequent(Filter):
         names = [field.name for field in _chosen(header, self.fields, FieldType.NOMINAL)]
         return {"counts": materialize(value_counts(rows, names, header.keys))}
 
+    def learn_folds(self, rows: DataFrame, header: Header, folds: int) -> tuple[Learned, DataFrame]:
+        fields, keys = _chosen(header, self.fields, FieldType.NOMINAL), without_fold(header.keys)
+        counts = materialize(value_counts_per_fold(rows, [f.name for f in fields], keys, folds))
+        for field in fields:
+            rare = counts.where(f"field_name = {literal(field.name)} AND n < {self.min_rows}")
+            where = rare.groupBy(*quoted(keys), F.col("field_value").alias(field.name))
+            where = materialize(where.agg(F.collect_list(FOLD).alias("_rare")))
+            rows = lookup(rows, where, [*keys, field.name])
+            rows = replaced_in_folds(rows, field.name, literal(self.merged_value), "_rare")
+            rows = rows.drop("_rare")
+        return {"counts": counts}, rows
+
     def apply(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
         for field in _chosen(header, self.fields, FieldType.NOMINAL):
             merged = f"""CASE WHEN _seen >= {self.min_rows} THEN {field.column}
@@ -238,13 +302,22 @@ class VectorizeText(Filter):
             vocabulary = learn_vocabulary(
                 rows, field.name, self.size, self.min_occurrences, self.lower_case, header.keys
             )
-            (size,) = only_row(vocabulary.selectExpr("coalesce(max(term_index), 0) + 1"))
-            learned[field.name] = {"vocabulary": vocabulary, "size": size}
+            learned[field.name] = _sized(vocabulary)
         return learned
 
+    def learn(self, rows: DataFrame, header: Header) -> tuple[Learned, DataFrame]:
+        return self._learned(rows, header, 0)
+
+    def learn_folds(self, rows: DataFrame, header: Header, folds: int) -> tuple[Learned, DataFrame]:
+        """If all terms count and weigh alike in every fold, a row has one vector for all."""
+        if self.size is not None or self.min_occurrences > 1 or self.idf:
+            return super().learn_folds(rows, header, folds)
+        return self._learned(rows, header, folds)
+
     def apply(self, learned: Learned, rows: DataFrame, header: Header) -> DataFrame:
         for name, terms in learned.items():
-            rows = self._vectorize(rows, name, terms["vocabulary"], header.keys)
+            counted = count_terms(rows, name, self.lower_case)
+            rows = self._vectors(counted, name, terms["vocabulary"], header.keys)
         return rows
 
     def header_after(self, learned: Learned, header: Header) -> Header:
@@ -252,18 +325,34 @@ class VectorizeText(Filter):
             Field(name, FieldType.VECTOR, size=terms["size"]) for name, terms in learned.items()
         )
 
-    def _vectorize(
-        self, rows: DataFrame, name: str, vocabulary: DataFrame, keys: Sequence[str]
+    def _learned(self, rows: DataFrame, header: Header, folds: int) -> tuple[Learned, DataFrame]:
+        """Each text is tokenised once. Any ``folds`` list their own terms but share indexes."""
+        learned, keys = {}, without_fold(header.keys) if folds else header.keys
+        sums = {"occurrences": "tf", "documents": "1"}
+        for field in _chosen(header, self.fields, FieldType.STRING):
+            counted = count_terms(rows, field.name, self.lower_case)
+            kept = quoted([*keys, SERVES] if folds else keys)
+            found = counted.selectExpr(*kept, f"inline({field.column})")
+            tallies = columns({name: f"sum({term})" for name, term in sums.items()})
+            totals = found.groupBy(*quoted(keys), "term").agg(*tallies)
+            vocabulary = choose_terms(totals, counted, self.size, self.min_occurrences, keys)
+            rows = self._vectors(counted, field.name, vocabulary, keys)
+            if folds:
+                own = sums_per_fold(found, [*keys, "term"], sums, folds)
+                indexes = vocabulary.drop(*sums).withColumn("idf", F.expr("double(NULL)"))
+                vocabulary = materialize(own.join(indexes, [*keys, "term"]))
+            learned[field.name] = _sized(vocabulary)
+        return learned, rows
+
+    def _vectors(
+        self, counted: DataFrame, name: str, vocabulary: DataFrame, keys: Sequence[str]
     ) -> DataFrame:
-        weighting = (self.frequency, self.idf, self.normalize, self.lower_case)
-        vector = "map_from_entries(sort_array(collect_list(struct(term_index, weight)))) AS _vector"
+        return as_vectors(counted, name, vocabulary, self.frequency, self.idf, self.normalize, keys)
 
-        def vectors(documents: DataFrame) -> DataFrame:
-            weights = weigh_terms(documents, DOCUMENT, name, vocabulary, *weighting, by=keys)
-            return weights.groupBy(DOCUMENT).agg(F.expr(vector))
 
-        vectorized = once_per_document(rows, [*keys, name], vectors)
-        return vectorized.withColumn(name, F.col("_vector")).drop("_vector")
+def _sized(vocabulary: DataFrame) -> Learned:
+    (size,) = only_row(vocabulary.selectExpr("coalesce(max(term_index), 0) + 1"))
+    return {"vocabulary": vocabulary, "size": size}
 
 
 def _chosen(header: Header, names: Sequence[str] | None, *types: FieldType) -> list[Field]:

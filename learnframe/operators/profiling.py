@@ -10,6 +10,13 @@ from pyspark.sql.types import MapType, StructField
 
 from learnframe.fields import Field, Header, infer_fields, known_value, nominal
 from learnframe.functions.sql import array, columns, literal, non_empty, quote, quoted
+from learnframe.plans.folds import (
+    SERVES,
+    for_other_folds,
+    serving_other_folds,
+    sums_per_fold,
+    without_fold,
+)
 from learnframe.plans.lineage import collect_at_most, materialize, only_row
 from learnframe.plans.ordering import row_numbers
 
@@ -45,6 +52,15 @@ def value_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ())
     return known.groupBy(*quoted(by), "field_name", "field_value").agg(F.expr("count(*) AS n"))
 
 
+def value_counts_per_fold(
+    rows: DataFrame, names: Sequence[str], by: Sequence[str], folds: int
+) -> DataFrame:
+    """:func:`value_counts` of the rows that each ``FOLD`` learns from."""
+    values = _text_values(serving_other_folds(rows, folds), names, [*by, SERVES])
+    known = values.where("field_value IS NOT NULL")
+    return sums_per_fold(known, [*by, "field_name", "field_value"], {"n": "1"}, folds)
+
+
 def discover_domains(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Number each field's values from 0 in code point order. There may be as many as rows."""
     numbered = number_values(value_counts(rows, names))
@@ -95,19 +111,26 @@ def distinct_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
 
 
 def distinct_counts_up_to_two(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), folds: int = 0
 ) -> DataFrame:
-    """:func:`distinct_counts` for telling constants apart, which needs no shuffle of values."""
-    entries = []
-    for source in (rows.schema[name] for name in names):
+    """:func:`distinct_counts` for telling constants apart, which needs no shuffle of values.
+
+    With ``folds``, they are those of the rows that each ``FOLD``, one of the keys, learns from.
+    """
+    partial, entries = {}, []
+    for k, source in enumerate(rows.schema[name] for name in names):
         value = known_value(source)
         if isinstance(source.dataType, MapType):
             value = f"sort_array(map_entries({value}))"
+        partial |= {f"_{measure}{k}": f"{measure}({value})" for measure in ("count", "min", "max")}
         entries.append(
-            f"""struct({literal(source.name)} AS field_name, count({value}) AS known,
-                coalesce(1L + int(min({value}) < max({value})), 0L) AS distinct_values)"""
+            f"""struct({literal(source.name)} AS field_name, sum(_count{k}) AS known,
+                coalesce(1L + int(min(_min{k}) < max(_max{k})), 0L) AS distinct_values)"""
         )
-    totals = rows.groupBy(*quoted(by)).agg(F.expr(f"{array(entries)} AS _fields"))
+    alike = [*without_fold(by), SERVES] if folds else by
+    parts = rows.groupBy(*quoted(alike)).agg(*columns(partial))
+    groups = (for_other_folds(parts, folds) if folds else parts).groupBy(*quoted(by))
+    totals = groups.agg(F.expr(f"{array(entries)} AS _fields"))
     return totals.selectExpr(*quoted(by), "inline(_fields)")
 
 

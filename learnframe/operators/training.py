@@ -35,9 +35,10 @@ from learnframe.operators.splitting import (
     assign_split,
 )
 from learnframe.operators.validation import check_test_input
+from learnframe.plans.folds import FOLD
 from learnframe.plans.joins import side_by_side
 from learnframe.plans.lineage import materialize, spread, together
-from learnframe.schemes.base import FOLD, Scheme
+from learnframe.schemes.base import Scheme
 from learnframe.sources.files import Folder
 from learnframe.sources.model_store import load_model, save_model
 

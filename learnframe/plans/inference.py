@@ -34,7 +34,7 @@ def with_outputs(
     Models of a measured, small size are sent to the rows. Otherwise rows and models meet in a
     shuffle.
     """
-    if keys and not fits_broadcast(models):
+    if not fits_broadcast(models):
         return _by_shuffle(rows, models, list(keys), learner)
     stored = dict(models.select(group_id(keys), "parameters").collect())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -74,9 +74,25 @@ def short_lived_results() -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for kept in made:
-            written = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-            parent, _, name = written.rpartition("/")
-            Folder(kept.sparkSession, parent).discard(name)
+            _discard(kept)
+
+
+def without_scratch(compute: Callable[[], T]) -> T:
+    """Call it, and remove all that it materialized but what the tables in its result read."""
+    made: list[DataFrame] = []
+    context = copy_context()
+    context.run(_short_lived.set, made)
+    needed: set[int] = set()
+    try:
+        result = context.run(compute)
+        needed = set(_checkpoints_behind(result) if made else ())
+        return result
+    finally:
+        for kept in made:
+            if needed.isdisjoint(_checkpoints_behind(kept)):
+                _discard(kept)
+            elif (outer := _short_lived.get()) is not None:
+                outer.append(kept)
 
 
 def materialize_per_group(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,3 +147,21 @@ def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]
         inherit = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _checkpoints_behind(part: object) -> Iterator[int]:
+    """The ids of what the tables in a nested value were materialized as, or derived from."""
+    if isinstance(part, DataFrame):
+        leaves = part._jdf.queryExecution().analyzed().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRDD":
+                yield leaf.rdd().id()
+    elif isinstance(part, Mapping | list | tuple):
+        for inner in part.values() if isinstance(part, Mapping) else part:
+            yield from _checkpoints_behind(inner)
+
+
+def _discard(kept: DataFrame) -> None:
+    written = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    parent, _, name = written.rpartition("/")
+    Folder(kept.sparkSession, parent).discard(name)

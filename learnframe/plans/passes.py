@@ -8,7 +8,6 @@ so that runs repeat.
 from __future__ import annotations
 
 import math
-import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -26,8 +25,6 @@ from learnframe.plans.lineage import materialize
 # The most summaries that are added up in one place.
 FAN_IN = 32
 FEW_GROUPS = 16
-# How often the cached shards are rewritten with what the learner keeps in them.
-PASSES_PER_ANNOTATION = 16
 # Rewritten shards can be computed again from their lineage, which is cut only this often.
 ANNOTATIONS_PER_CHECKPOINT = 4
 
@@ -59,11 +56,11 @@ class Passes(ABC):
 
     def _annotated(self, shards: DataFrame, taken: int) -> DataFrame | None:
         """The shards with what the learner keeps in them, if that is due after so many passes."""
-        first = self.learner.annotates_after
-        if not first or taken < first or (taken - first) % PASSES_PER_ANNOTATION:
+        first, period = self.learner.annotates_after, self.learner.annotates_every or math.inf
+        if not first or taken < first or (taken - first) % period:
             return None
         annotated = self._map(shards, records.annotate, SHARD_COLUMNS)
-        number = 1 + (taken - first) // PASSES_PER_ANNOTATION
+        number = 1 + (taken - first) // period
         return annotated if number % ANNOTATIONS_PER_CHECKPOINT else materialize(annotated)
 
     @abstractmethod
@@ -112,7 +109,7 @@ class FewGroups(Passes):
         summaries = sorted(self._summaries(shards, FAN_IN // len(self.states)).collect())
         for group, parts in groupby(summaries, attrgetter("group")):
             state = self.states[group]
-            total = self.learner.added(pickle.loads(part.summary) for part in parts)
+            total = self.learner.added(records.loaded(part.summary) for part in parts)
             self.learner.sized(state.sizes).advance(state, total)
         if not all(state.parameters for state in self.states.values()):
             return None

@@ -54,8 +54,8 @@ def train_on_shards(
     ``previous`` is an earlier result from which training continues.
     """
     groups = _profiles(rows, keys, learner, previous)
-    measures = ("sum(bundles)", "ceil(sum(shards))", "max(bundles)")
-    bundles, shards, most_bundles = (n or 0 for n in only_row(groups.selectExpr(*measures)))
+    measures = ("sum(bundles)", "ceil(sum(shards))", "max(bundles)", "sum(terms)")
+    bundles, shards, most_bundles, terms = (n or 0 for n in only_row(groups.selectExpr(*measures)))
     tasks = task_count(bundles, shards, parallelism(rows))
     results = _packed(rows, groups, keys, learner, tasks)
     if most_bundles > 1:
@@ -65,7 +65,7 @@ def train_on_shards(
         if keys:
             results = results.unionByName(packed.where("shard IS NULL").select(results.columns))
     models = with_keys(results.select("group", "parameters"), groups, keys)
-    return materialize_per_group(models, keys)
+    return materialize(models) if terms > FEW_TERMS else materialize_per_group(models, keys)
 
 
 def task_count(bundles: int, shards: int, cores: int) -> int:

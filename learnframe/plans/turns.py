@@ -96,7 +96,8 @@ def _with_place(rows: DataFrame, name: str, starts: Sequence[int], number: str)
 
 def _placed(numbered: DataFrame, keys: Sequence[str], starts: Sequence[int]) -> DataFrame:
     """Each group's turns count from its first in this input, and each turn's pieces from 0."""
-    found = _with_place(_with_place(numbered, "_own", starts, LEARNED), "_first", starts, "_earlier")
+    found = _with_place(numbered, "_own", starts, LEARNED)
+    found = _with_place(found, "_first", starts, "_earlier")
     first_of_turn = f"greatest({literal(starts)}[_own], _earlier)"
     return found.select(
         group_id(keys).alias("group"),

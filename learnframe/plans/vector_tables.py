@@ -1,8 +1,8 @@
 """Training and applying networks whose weights are a table too large for any one place.
 
-The table has a ``vector`` per ``group`` and ``token``. Rows are cut into pieces of bounded size, and
-a join brings each piece just the lines that it names. In a pass every piece trains its own copy of
-these, and each line becomes the mean of its copies. Nothing is collected, and the packed pieces
+The table has a ``vector`` per ``group`` and ``token``. Rows are cut into pieces of bounded size,
+and a join brings each piece just the lines that it names. In a pass every piece trains its own copy
+of these, and each line becomes the mean of its copies. Nothing is collected, and the packed pieces
 stay where they are cached.
 
 Input rows have their ``group``, standardised ``numbers`` and ``tokens``, an array for each field.

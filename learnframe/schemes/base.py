@@ -9,17 +9,15 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from learnframe.errors import SettingsError
 from learnframe.fields import FieldType, Header, Kind
-from learnframe.functions.arrays import indexes
 from learnframe.functions.sql import quoted
+from learnframe.plans.folds import for_other_folds
 from learnframe.plans.lineage import materialize
 from learnframe.registry import Configurable, Registry
 
@@ -31,7 +29,6 @@ Parts = dict[str, Any]
 PREDICTION = "_prediction"
 DETAIL = "_detail"
 MARGINS = "_margins"
-FOLD = "_fold"
 
 CLASSIFIER = frozenset({Kind.CLASSIFIER})
 REGRESSOR = frozenset({Kind.REGRESSOR})
@@ -100,7 +97,7 @@ class Scheme(Configurable, ABC):
         return self
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        """Learn the model of each ``FOLD``, which is one of the keys, from all other folds."""
+        """Learn the model of each ``FOLD``, which is one of the keys; see ``plans.folds``."""
         return self.fit(for_other_folds(rows, folds), header)
 
 
@@ -158,13 +155,3 @@ class Incremental(Resumable):
 
 SCHEMES: Registry[Scheme] = Registry("scheme")
 register_scheme = SCHEMES.register
-
-
-def for_other_folds(rows: DataFrame, folds: int, merged_by: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row for every fold but its own.
-
-    If the copies are then ``merged_by`` some keys, the rows are shuffled before they are copied.
-    """
-    keys = quoted(key for key in merged_by if key != FOLD)
-    placed = rows.repartition(*keys) if keys else rows
-    return placed.withColumn(FOLD, F.expr(f"explode(array_remove({indexes(folds)}, {FOLD}))"))

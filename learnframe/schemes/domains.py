@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from learnframe.fields import Field, FieldType, Header
 from learnframe.functions.sql import literal, quote, quoted
-from learnframe.operators.profiling import number_values, value_counts
+from learnframe.operators.profiling import number_values, value_counts, value_counts_per_fold
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import collect_at_most, materialize
 
@@ -49,6 +49,15 @@ class Domains:
         placed = placed.withColumn("value_index", F.expr("value_index + coalesce(domain_size, 0)"))
         return Domains(self.header, materialize(self.table.unionByName(placed.drop("domain_size"))))
 
+    def per_fold(self, rows: DataFrame, header: Header, folds: int) -> Domains:
+        """The values that each fold learns from these rows, under the codes that all share."""
+        if self.table is None:
+            return Domains(header)
+        names = [field.name for field in open_fields(header)]
+        own = value_counts_per_fold(rows, names, self.header.keys, folds).drop("n")
+        shared = [*self.header.keys, "field_name", "field_value"]
+        return Domains(header, materialize(own.join(self.table, shared)))
+
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Append to typed rows what :func:`code_of` reads."""
         keys = self.header.keys

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from learnframe.fields import ROW, Field, FieldType, Header
-from learnframe.functions.sql import array, columns, literal, quoted, texts
+from learnframe.functions.sql import array, columns, quoted, texts
 from learnframe.functions.text import terms
 from learnframe.kernels.embeddings import EmbeddingNet
 from learnframe.plans.inference import OUTPUTS
@@ -91,7 +91,7 @@ class EmbeddingNetwork(Resumable):
     def describe(self, parts: Parts, header: Header) -> DataFrame:
         shapes = self._net(header).shapes
         layers = " x ".join(map(str, [shapes[0][0] - 1, *(units for _, units in shapes)]))
-        text = {"model_text": f"concat({literal(f'layers {layers}, ')}, count_if(uses > 0), ' vectors')"}
+        text = {"model_text": f"concat('layers {layers}, ', count_if(uses > 0), ' vectors')"}
         return parts["vectors"].groupBy(*quoted(header.keys)).agg(*columns(text))
 
     def _net(self, header: Header) -> EmbeddingNet:
@@ -130,7 +130,8 @@ def _with_inputs(
     numbers = array(_standardized(value, k) for k, value in enumerate(_numbers(header)))
     tokens = []
     for k, field in enumerate(_embedded(header)):
-        values = f"array_compact(array({field.column}))" if field.is_nominal else terms(field.column)
+        column = field.column
+        values = f"array_compact(array({column}))" if field.is_nominal else terms(column)
         tokens.append(f"transform(coalesce({values}, array()), _value -> '{k}:' || _value)")
     scaled = lookup(rows, scaling, header.keys).withColumn("_group", group_id(header.keys))
     return scaled.selectExpr(

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from learnframe.errors import SettingsError
 from learnframe.fields import Field, FieldType, Header, Kind
 from learnframe.operators.filters import FILTERS, Filter
-from learnframe.plans.lineage import materialize
+from learnframe.plans.folds import serving_other_folds
+from learnframe.plans.lineage import materialize, spread
 from learnframe.schemes.base import SCHEMES, Parts, Scheme, register_scheme
 
 # Where the filters leave no predictor, the scheme gets this constant and so learns the class alone.
@@ -50,17 +51,13 @@ class Filtered(Scheme):
         return self.scheme.tie_tolerance
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        learned = []
-        for step in self.filters:
-            learned.append(step.fit(rows, header))
-            # What follows reads these rows several times, and must not repeat this filter's joins.
-            rows = materialize(step.apply_to_training(learned[-1], rows, header))
-            header = step.header_after(learned[-1], header)
-        if not header.predictors:
-            header = Header([_NO_PREDICTOR], header.target, header.keys)
-        header = self.scheme.usable(header)
-        model = self.scheme.acting(header).fit(_completed(rows, header), header)
-        return {"filters": learned, "header": header.to_dict(), "model": model}
+        learned, rows, header = self._filtered(rows, header, 0)
+        return learned | {"model": self.scheme.acting(header).fit(rows, header)}
+
+    def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
+        """A row is repeated only for the folds whose filters make something else of it."""
+        learned, rows, header = self._filtered(serving_other_folds(rows, folds), header, folds)
+        return learned | {"model": self.scheme.acting(header).fit_folds(rows, header, folds)}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         for step, learned in zip(self.filters, parts["filters"]):
@@ -73,6 +70,21 @@ class Filtered(Scheme):
         header = Header.from_dict(parts["header"])
         return self.scheme.acting(header).describe(parts["model"], header)
 
+    def _filtered(
+        self, rows: DataFrame, header: Header, folds: int
+    ) -> tuple[Parts, DataFrame, Header]:
+        """What the filters learn, and the rows and the header that the scheme learns from."""
+        learned, rows = [], spread(rows)
+        for step in self.filters:
+            own, rows = step.learn_folds(rows, header, folds) if folds else step.learn(rows, header)
+            learned.append(own)
+            # What follows reads these rows several times, and must not repeat this filter's joins.
+            rows, header = materialize(rows), step.header_after(own, header)
+        if not header.predictors:
+            header = Header([_NO_PREDICTOR], header.target, header.keys)
+        header = self.scheme.usable(header)
+        return {"filters": learned, "header": header.to_dict()}, _completed(rows, header), header
+
 
 def _completed(rows: DataFrame, header: Header) -> DataFrame:
     if _NO_PREDICTOR not in header.predictors:

@@ -177,7 +177,8 @@ def _weights_text(wording: Wording, parameters: Parameters) -> str:
 def _landmarks_text(wording: Wording, parameters: Parameters) -> str:
     lines = [f"kernel values at standardised landmarks of {', '.join(wording.columns(False))}"]
     places = [", ".join(f"{x:.3g}" for x in point) for point in parameters["landmarks"]]
-    for output, (intercept, *weights) in zip(wording.labels or [wording.target], parameters["weights"]):
+    outputs = wording.labels or [wording.target]
+    for output, (intercept, *weights) in zip(outputs, parameters["weights"]):
         lines.append(f"{output}: {intercept:.6g}")
         lines += [f"  {weight:+.6g} * k({place})" for weight, place in zip(weights, places)]
     return "\n".join(lines)

@@ -12,6 +12,7 @@ from learnframe.functions.probability import with_softmax
 from learnframe.functions.sql import array, columns, literal, quoted
 from learnframe.functions.text import terms
 from learnframe.operators.text import DOCUMENT, once_per_document
+from learnframe.plans.folds import SERVES, for_other_folds, serving_other_folds
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize, materialize_per_group, spread
 from learnframe.schemes.base import (
@@ -20,7 +21,6 @@ from learnframe.schemes.base import (
     PREDICTION,
     Parts,
     Resumable,
-    for_other_folds,
     register_scheme,
 )
 
@@ -48,7 +48,9 @@ class MultinomialBayes(Resumable):
         )
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        shared = for_other_folds(_counts(rows, header), folds, [*header.keys, *_TERM])
+        alike = header.keyed_by(*header.keys, SERVES)
+        counts = _counts(serving_other_folds(rows, folds), alike)
+        shared = for_other_folds(counts, folds, [*header.keys, *_TERM])
         return _with_totals(_added(shared, header), header)
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:

@@ -12,12 +12,12 @@ from learnframe.fields import ROW, Field, Header, Kind, nominal
 from learnframe.functions.arrays import indexes
 from learnframe.functions.probability import draw
 from learnframe.functions.sql import add, aliased, array, columns, literal, quoted
+from learnframe.plans.folds import FOLD
 from learnframe.plans.joins import lookup
 from learnframe.plans.lineage import materialize, materialize_per_group, spread, together
 from learnframe.schemes.base import (
     CLASSIFIER,
     DETAIL,
-    FOLD,
     MARGINS,
     PREDICTION,
     SCHEMES,

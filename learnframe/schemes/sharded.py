@@ -17,24 +17,20 @@ from learnframe.functions.sql import quoted
 from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.folds import FoldsLearner
 from learnframe.kernels.records import CLASS, FEATURES
+from learnframe.plans.folds import FOLD, SERVES, without_fold
 from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import materialize_per_group
 from learnframe.plans.shards import train_on_shards
-from learnframe.schemes.base import (
-    DETAIL,
-    FOLD,
-    PREDICTION,
-    SCALAR_FIELDS,
-    Parts,
-    Resumable,
-    Scheme,
-)
+from learnframe.schemes.base import DETAIL, PREDICTION, SCALAR_FIELDS, Parts, Resumable, Scheme
 from learnframe.schemes.domains import VALUES, Domains, open_fields
 from learnframe.schemes.features import Wording, class_number, feature_struct, layout_of, wording_of
 
 log = logging.getLogger(__name__)
 
+# A double has so many exact bits in which to list the folds that learn from a row.
+FOLDS_IN_A_NUMBER = 53
+
 Printer = Callable[[Wording, Parameters], str]
 
 
@@ -70,10 +66,18 @@ class ShardedScheme(Scheme):
         return self._trained(rows, header, {})
 
     def fit_folds(self, rows: DataFrame, header: Header, folds: int) -> Parts:
-        """The folds of a group share its shards, unless each has to find its own domains."""
-        if open_fields(header):
+        """The folds of a group share its shards, unless they would notice each other's values."""
+        learner = self.learner(layout_of(header), len(header.labels))
+        are_apart = learner.ignores_unseen_values or not open_fields(header)
+        if not are_apart or (SERVES in rows.columns and folds > FOLDS_IN_A_NUMBER):
             return super().fit_folds(rows, header, folds)
-        return self._trained(rows, header, {"folds": folds})
+        marked = rows
+        if SERVES in rows.columns:
+            bits = f"aggregate({SERVES}, 0L, (_bits, _k) -> _bits + shiftleft(1L, _k))"
+            marked = rows.withColumn(FOLD, F.expr(f"-{bits}"))
+        parts = self._trained(marked, header, {"folds": folds})
+        shared = Domains(self._kernel(parts, header)[0], parts["domains"])
+        return parts | {"domains": shared.per_fold(rows, header, folds).table}
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
         seen, learner = self._kernel(parts, header)
@@ -105,13 +109,13 @@ class ShardedScheme(Scheme):
         learner = self.learner(layout_of(header), len(header.labels))
         if "folds" not in parts:
             return header, learner
-        keys = [key for key in header.keys if key != FOLD]
+        keys = without_fold(header.keys)
         with_fold = Header([Field(FOLD), *header.predictors], header.target, keys)
         return with_fold, FoldsLearner.around(learner, parts["folds"])
 
     def _trained(self, rows: DataFrame, header: Header, parts: Parts) -> Parts:
         seen, learner = self._kernel(parts, header)
-        domains = Domains(header, parts.get("domains")).extended(rows)
+        domains = Domains(seen, parts.get("domains")).extended(rows)
         prepared = domains.with_codes(rows).selectExpr(
             *quoted(seen.keys),
             ROW,

@@ -87,7 +87,7 @@ def kept_rows(spark: SparkSession, home: StreamHome) -> DataFrame:
 
 
 def among_several_tasks(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal what all tasks have found for a key to a few, which can merge it before its state does."""
+    """Deal what all tasks found for a key to a few, which can merge it before its state does."""
     tasks = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = partials.selectExpr("*", f"spark_partition_id() % {2 * math.isqrt(tasks)} AS _salt")
     return salted.repartition(tasks, *keys, "_salt").drop("_salt")

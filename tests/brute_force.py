@@ -183,3 +183,28 @@ class Line:
     def columns(self) -> dict:
         weights = {f"w_{name}": weight for name, weight in zip(self.names, self.weights)}
         return {"intercept": self.intercept, **weights}
+
+
+def ridge_in_turn(rows, names, target: str, penalty: float = 1.0):
+    """For each row, how many earlier rows are complete, and the estimate of a new fit to them."""
+    values = matrix(rows, [*names, target])
+    is_complete = ~np.isnan(values).any(axis=1)
+    for at, row in enumerate(values):
+        learned = values[:at][is_complete[:at]]
+        if not len(learned):
+            yield 0, None
+            continue
+        means = learned.mean(axis=0)
+        x, y = np.hsplit(learned - means, [len(names)])
+        weights = np.linalg.solve(x.T @ x + penalty * np.eye(len(names)), x.T @ y[:, 0])
+        yield len(learned), float(means[-1] + np.nan_to_num(row - means)[:-1] @ weights)
+
+
+def exact_curve_areas(positives: np.ndarray, negatives: np.ndarray) -> dict:
+    hits = len(positives) - np.sort(positives).searchsorted(positives)
+    lower, not_higher = (np.sort(negatives).searchsorted(positives, s) for s in ("left", "right"))
+    pairs, misses = len(positives) * len(negatives), len(negatives) - lower
+    return {
+        "roc_area": (lower + not_higher).sum() / (2 * pairs) if pairs else None,
+        "prc_area": (hits / (hits + misses)).mean() if len(positives) else None,
+    }

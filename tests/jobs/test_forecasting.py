@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from learnframe.forecasting import LagForecaster
 from learnframe.jobs import forecasting
 from tests.brute_force import having, is_finite, matrix, solve
 from tests.helpers import assert_same_rows, grouped, pick
@@ -224,3 +225,26 @@ def test_learned_bounds_are_honest_and_use_the_overlay(large_tables):
         assert np.mean((lower <= actual) & (actual <= upper)) >= 0.8
         assert abs(np.corrcoef(predicted - actual, x)[0, 1]) <= 0.2
     assert not found
+
+
+def test_backtested_trees_have_bounds_from_their_own_errors(spark, large_tables, tmp_path):
+    result = large_tables.run(forecasting.forecast_backtest_bounds, output=str(tmp_path))
+    per_series, ends = grouped(result, "series_id"), []
+    for series_id, points in grouped(large_tables["series_points"], "series_id").items():
+        values = [point["y1"] for point in having(in_time_order(points), "y1")]
+        last = len(values) - 7
+        for step, rows in grouped(per_series.pop(series_id) if last >= 53 else [], "step").items():
+            *tested, end = rows = sorted(rows, key=lambda row: row["origin"])
+            assert [(row["origin"], row["held_out"], row["actual"]) for row in rows] == [
+                (origin, origin == last, values[origin + step - 1])
+                for origin in [*range(12, last - step + 1), last]
+            ]
+            sd = np.std([row["actual"] - row["predicted"] for row in tested], ddof=1)
+            made = matrix(rows, ["lower_bound", "upper_bound"]) - matrix(rows, ["predicted"])
+            assert np.allclose(made, [-1.96 * sd, 1.96 * sd]) and np.allclose(end["step_sd"], sd)
+            ends.append([end["actual"] - end["predicted"], end["actual"] - values[last - 1], sd])
+    errors, by_repeating, sds = np.abs(ends).T
+    assert not per_series
+    assert np.mean(errors <= 1.96 * sds) >= 0.85 and errors.sum() <= 0.6 * by_repeating.sum()
+    saved = LagForecaster.load(spark, f"{tmp_path}/forecasters")
+    assert (saved.inputs.lags, saved.errors.count()) == (12, len(ends) / 7)

@@ -310,3 +310,67 @@ def test_every_stratum_gets_a_mixture_that_is_a_fixed_point(large_tables):
         assert np.abs(np.exp(scores - likelihoods) - memberships.T).mean() < 0.01
         assert likelihoods.mean() >= log_density(z, 0, np.cov(z.T, ddof=0)).mean() + 0.5
     assert not result
+
+
+def test_kernel_margins_grade_later_cases(large_tables):
+    result = large_tables.run(learners.kernel_support_vector_classifier)
+    assert_all_later_cases_kept(large_tables, result, "grade")
+    margins = matrix(result, [f"margin_{grade}" for grade in GRADES])
+    assert [row["grade_predicted"] for row in result] == [GRADES[k] for k in margins.argmax(axis=1)]
+    assert np.isfinite(margins).all() and lead_over_commonest_grade(large_tables, result) >= 24
+
+
+def test_kernel_regression_beats_the_mean(large_tables):
+    result = large_tables.run(learners.kernel_support_vector_regressor)
+    assert_all_later_cases_kept(large_tables, result, "amount")
+    assert error_relative_to_mean(large_tables, result) <= 0.47
+
+
+def test_calibrated_margins_beat_votes_and_training_shares(large_tables):
+    result = large_tables.run(learners.one_against_rest_calibrated)
+    assert_all_later_cases_kept(large_tables, result, "grade")
+    assert all(row["grade_predicted"] == winner(row["probabilities"]) for row in result)
+    truth, earlier = (
+        np.array([[row["grade"] == grade for grade in GRADES] for row in graded(rows)])
+        for rows in (result, large_tables["train_rows"])
+    )
+    shares = np.array([row["probabilities"] for row in graded(result)])
+    votes = np.eye(3)[[np.argmax(row["margins"]) for row in graded(result)]]
+    own, by_votes, by_shares = (((p - truth) ** 2).sum() for p in (shares, votes, earlier.mean(0)))
+    assert own <= min(0.7 * by_votes, 0.8 * by_shares)
+
+
+def test_every_sku_and_term_gets_a_vector(large_tables):
+    result = large_tables.run(learners.embedding_network_classifier)
+    assert_all_later_cases_kept(large_tables, result, "grade")
+    cases = graded(large_tables["train_rows"])
+    notes = " ".join(case["note"] or "" for case in cases).lower()
+    skus, terms = {case["sku"] for case in cases}, regex.findall(r"[\p{L}\p{Nd}]+", notes)
+    sizes = len(skus - {None, ""}), len(set(terms))
+    assert {(row["sku_values"], row["terms"]) for row in result} == {sizes}
+    assert lead_over_commonest_grade(large_tables, result) >= 25
+
+
+def test_paths_lead_to_the_nearer_centre_and_end_near_their_leaf(spark, large_tables, tmp_path):
+    result = grouped(large_tables.run(learners.cluster_tree, output=str(tmp_path)), "origin")
+    fields, points, paths = MEASURES[:4], {}, {}
+    for origin, rows in result.items():
+        cases = having(large_tables[f"{origin}_rows"], *fields)
+        rows.sort(key=lambda row: row["row_id"])
+        assert [row["row_id"] for row in rows] == [case["row_id"] for case in cases]
+        points[origin] = standardized(cases, fields, having(large_tables["train_rows"], *fields))
+        paths[origin] = np.array([row["path"] for row in rows])
+    centres = {}
+    for node in spark.read.parquet(f"{tmp_path}/nodes").collect():
+        members = points["train"][np.char.startswith(paths["train"], node.path)]
+        centres[node.path] = members.mean(axis=0)
+        assert (node.rows, node.is_leaf) == (len(members), len(node.path) == 4)
+    for origin, rows in result.items():
+        descends = []
+        for row, point, path in zip(rows, points[origin], paths[origin]):
+            away = {name: np.linalg.norm(point - centre) for name, centre in centres.items()}
+            assert row["distance"] == pytest.approx(away[path], abs=1e-6)
+            sides = [(path[: k + 1], path[:k] + "10"[int(path[k])]) for k in range(4)]
+            descends.append(all(away[own] <= away[other] for own, other in sides))
+        assert np.mean(descends) >= 0.97
+    assert sum(row["distance"] ** 2 for row in result["train"]) <= 0.2 * points["train"].size

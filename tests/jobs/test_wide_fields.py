@@ -161,3 +161,17 @@ def test_rows_are_routed_among_unlike_saved_models(spark, large_tables, tmp_path
         assert lead_over_commonest(large_tables, alone) >= 14
     quarantined = spark.read.parquet(f"{tmp_path}/quarantined").count()
     assert quarantined == len(large_tables["test_rows"]) - len(result) > 0
+
+
+def test_every_folds_forest_has_the_values_of_the_other_folds(spark, large_tables, tmp_path):
+    result = large_tables.run(training.cross_validate_forest, output=str(tmp_path))
+    cases = graded(large_tables["train_rows"])
+    folds = {row["row_id"]: row["fold"] for row in result}
+    assert len(result) == len(folds) == len(cases)
+    for fold, rows in grouped(result, "fold").items():
+        for name in ("channel", "sku"):
+            values = {case[name] for case in cases if folds[case["row_id"]] != fold and case[name]}
+            assert {row[f"{name}_values"] for row in rows} == {len(values)}
+    assert lead_over_commonest(large_tables, result) >= 18
+    assert spark.read.parquet(f"{tmp_path}/metrics").first().total == len(cases)
+    assert load_model(spark, f"{tmp_path}/models").groups.first().trained == len(cases)

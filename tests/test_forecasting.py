@@ -3,8 +3,10 @@
 import math
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 
 from learnframe import InputError, ModelError
@@ -20,6 +22,7 @@ from learnframe.forecasting import (
     rebuild,
 )
 from learnframe.schemes import DecisionTree, LinearRegression
+from tests.helpers import assert_same_rows, rows_of
 
 LAYOUT = SeriesLayout(["shop"], "id", ["y"], "t")
 
@@ -130,6 +133,38 @@ def test_a_learned_forecaster_follows_the_planned_rows_and_then_its_period(spark
     assert [tuple(row) for row in found.collect()] == [pytest.approx(row) for row in expected]
 
 
+def test_a_backtest_from_all_origins_equals_a_loop_over_them(spark):
+    chance = np.random.default_rng(6)
+    lengths = {"hot": 900, "short": 30}
+    series = {name: chance.normal(size=(n, 3)).cumsum(axis=0) for name, n in lengths.items()}
+    points = [(name, t, *line) for name in series for t, line in enumerate(series[name].tolist())]
+    rows = spark.createDataFrame(points, ["name", "t", "a", "b", "x"])
+    layout = SeriesLayout(["name"], "t", ["a", "b"], "t", ["x"])
+    learned = LagForecaster.learn(rows, layout, LinearRegression(), 2, error_steps=0)
+    expected = []
+    for (name, values), (k, target) in product(series.items(), enumerate("ab")):
+        y, x = values[:, k], values[:, 2]
+        inputs = [[1, t + 1, y[t - 1], y[t - 2], x[t]] for t in range(2, len(y))]
+        weights = np.linalg.lstsq(inputs, y[2:])[0]
+        for origin in range(2, len(y)):
+            path = list(y[origin - 2 : origin])
+            for step, t in enumerate(range(origin, len(y))[:3], 1):
+                path.append(weights @ [1, t + 1, path[-1], path[-2], x[t]])
+                known = {"name": name, "target": target, "origin": origin, "step": step}
+                expected.append(known | {"actual": y[t], "predicted": path[-1]})
+    tested = learned.backtest(rows, 3)
+    assert_same_rows(rows_of(tested), expected, 1e-5)
+
+    for made in learned.bounded_by(tested).forecast(rows, 4).collect():
+        place = (made.name, "b", made.step)
+        own = [row for row in expected if (row["name"], row["target"], row["step"]) == place]
+        if made.step == 4:
+            assert made.b_predicted is not None and made.b_upper_bound is None
+        else:
+            sd = np.std([row["actual"] - row["predicted"] for row in own], ddof=1)
+            assert made.b_upper_bound - made.b_predicted == pytest.approx(learned.z * sd)
+
+
 def test_unfit_inputs_and_models_are_refused(spark, tables, tmp_path):
     rows = lines(spark, {"s": 1.0})
     for broken in (

@@ -5,11 +5,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from learnframe.kernels import terms, trees
+from learnframe.kernels import records, terms, trees
 from learnframe.kernels.base import Features, Layout, Shard
 from learnframe.kernels.margins import LogisticLearner, SupportVectorLearner
 from learnframe.kernels.network import NetworkLearner
-from learnframe.kernels.trees import ForestLearner, TreeLearner
+from learnframe.kernels.trees import BoostingLearner, ForestLearner, TreeLearner
 
 
 def profile(x: np.ndarray, y: np.ndarray) -> dict:
@@ -31,7 +31,7 @@ def trained(learner, x: np.ndarray, y: np.ndarray):
     state = learner.start(profile(features(learner, x).scalars, y))
     totals = []
     while not state.parameters:
-        totals.append(sum(learner.summarize(state, shard) for shard in shards))
+        totals.append(learner.added(learner.summarize(state, shard) for shard in shards))
         learner.advance(state, totals[-1])
     return state, totals
 
@@ -132,3 +132,36 @@ def test_sparse_terms_reach_newtons_optimum_with_summaries_linear_in_the_width(m
     dense, _ = trained(learner, x, y)
     first, second = (learner.predict(state.parameters, Features(x)) for state in (sparse, dense))
     assert first == pytest.approx(second, abs=1e-3)
+
+
+def boosting(layout: Layout, stages: int = 3) -> BoostingLearner:
+    return BoostingLearner(layout, 0, 4, 16, 5, stages, rate=0.5, penalty=1, second_order=True)
+
+
+def test_sparse_entries_and_subtracted_siblings_give_the_plain_trees(monkeypatch):
+    chance = np.random.default_rng(0)
+    x = chance.normal(size=(900, 12)) * (chance.random((900, 12)) < 0.3)
+    y = x[:, 3] * (1 + x[:, 7]) + (x[:, 9] == 0) + chance.normal(size=900) / 10
+    sparse, dense = boosting(Layout((0,), (11,))), boosting(Layout((0,) * 12))
+    state, totals = trained(sparse, x, y)
+    assert max(map(len, totals[1:])) == 4
+    monkeypatch.setattr(trees, "HISTOGRAM_CELLS", 0)
+    plain, _ = trained(dense, x, y)
+    expected = dense.predict(plain.parameters, Features(x))
+    assert sparse.predict(state.parameters, features(sparse, x)) == pytest.approx(expected)
+
+
+def test_trees_treat_a_code_that_they_have_not_seen_as_missing():
+    x = np.array([[0], [1], [2], [np.nan]] * 30)
+    for y in ([0, 5, 9, 0], [0, 5, 9, 9]):
+        state, _ = trained(boosting(Layout((3,))), x, np.tile(y, 30).astype(float))
+        unseen, missing = boosting(Layout((9,))).predict(state.parameters, Features(x[2:4] + 5))
+        assert unseen == missing
+
+
+def test_a_wide_summary_travels_as_the_entries_that_rows_touched():
+    summary = np.zeros((3, 1_000_000))
+    summary[1, ::10_000] = 0.5
+    packed = records.dumped([summary, np.ones(5000)])
+    assert len(packed) < 50_000
+    assert all(map(np.array_equal, records.loaded(packed), [summary, np.ones(5000)]))

@@ -114,7 +114,7 @@ def test_states_in_a_table_and_models_by_shuffle_change_nothing(request, rows, m
     header = LEVEL.keyed_by("site")
     training = rows.where("site != 'single'")
     expected = rows_of(score(rows, fit(scheme, training, header, "id")))
-    for name, value in {"FEW_GROUPS": 0, "FAN_IN": 2, "PASSES_PER_ANNOTATION": 2}.items():
+    for name, value in {"FEW_GROUPS": 0, "FAN_IN": 2, "ANNOTATIONS_PER_CHECKPOINT": 2}.items():
         monkeypatch.setattr(passes, name, value)
     request.getfixturevalue("no_broadcast")
     assert_same_rows(rows_of(score(rows, fit(scheme, training, header, "id"))), expected)

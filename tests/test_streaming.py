@@ -9,15 +9,17 @@ from learnframe import Header, SettingsError, fit, load_model, nominal, numeric,
 from learnframe.forecasting import Forecasters, forecast
 from learnframe.jobs.cases import GRADE, GRADE_FROM_MEASURES, TIMED
 from learnframe.operators.encoding import Encoder
-from learnframe.operators.evaluation import monitor_predictions
+from learnframe.operators.evaluation import evaluate_predictions, monitor_predictions
+from learnframe.operators.metrics import LABEL_RATES
 from learnframe.operators.sampling import reservoir_sample
 from learnframe.plans.lineage import shared_folder
 from learnframe.schemes import DecisionTree, NaiveBayes
 from learnframe.sources import snapshots
 from learnframe.sources.files import Folder
-from learnframe.streaming import preparation
+from learnframe.streaming import keyed, preparation
 from learnframe.streaming.inputs import read_stream
 from learnframe.streaming.keyed import kept_rows
+from learnframe.streaming.label_metrics import current_label_metrics, monitor_labels
 from learnframe.streaming.learning import learn_stream, learning_curve, prequential_stream
 from learnframe.streaming.preparation import (
     current_sample,
@@ -138,6 +140,29 @@ def test_running_metrics(spark, tables, deliver, home):
     assert_same_rows(rows_of(home.state(spark)["metrics"]), rows_of(expected))
 
 
+def test_label_metrics_of_a_hot_scorer_stay_close_in_bounded_state(spark, deliver, home):
+    log = spark.range(60_000).selectExpr(
+        "id",
+        "nullif(if(id % 50 < 45, 0, id % 50), 49) AS scorer",
+        "array('yes', 'no', 'no', 'no', 'other')[int(pmod(hash(id), 5))] AS grade",
+        "if(id % 97 = 0, NULL, sin(id) / 4 + if(grade = 'yes', 0.6, 0.4)) AS predicted_grade_yes",
+        "1 - predicted_grade_yes AS predicted_grade_no",
+    )
+    parts = [*interleaved(log.where("id > 0"), "id"), log.where("id = 0")]
+    deliver(parts, lambda rows: monitor_labels(rows, "grade", ["scorer"], home))
+    found = rows_of(current_label_metrics(spark, home))
+    measured = evaluate_predictions(log, "grade", by=["scorer"], per_label=True, areas=True)
+    exact = {row["scorer"]: row for row in rows_of(measured)}
+    assert len(found) == 2 * (len(exact) - 1)
+    for row in found:
+        for name in (*LABEL_RATES, "roc_area", "prc_area"):
+            error = row[name.replace("area", "error")] if "area" in name else 0
+            wanted = exact[row["scorer"]][f"{row['label']}_{name}"]
+            assert abs(row[name] - wanted) <= error + 1e-12 < 0.004
+    states = spark.read.load(home.checkpoint_folder, "statestore").select("value.groupState.*")
+    assert states.selectExpr("max(length(negatives))").first()[0] < 24 * 3000
+
+
 def test_late_points_take_their_place_in_bounded_state(spark, tables, deliver, home):
     points = tables.frame("series_points")
     forecasters = Forecasters.from_coefficients(tables.frame("saved_forecasters"), TIMED)
@@ -152,6 +177,8 @@ def test_late_points_take_their_place_in_bounded_state(spark, tables, deliver, h
     deliver([*interleaved(others, "point_id"), points.subtract(others)], start)
     current = current_forecasts(forecasters, home, steps=2)
     assert_same_rows(rows_of(current), rows_of(forecast(forecasters, points, steps=2)))
+    published = home.state(spark)["forecasts"]
+    assert_same_rows(rows_of(published), rows_of(forecast(forecasters, points)))
     assert kept_rows(spark, home).selectExpr("max(size(rows))").first()[0] == 2
     (state,) = queries[-1].lastProgress.stateOperators
     assert state.numRowsUpdated == 1 < state.numRowsTotal
@@ -184,6 +211,24 @@ def test_sample_of_unequal_deliveries(spark, tables, deliver, home):
     assert_same_rows(rows_of(current_sample(spark, home)), rows_of(expected))
 
 
+def test_the_state_of_a_sample_reads_as_little_of_a_large_delivery_as_of_a_small(
+    spark, tmp_path, home, monkeypatch
+):
+    merge, read = keyed._merge, spark.sparkContext.accumulator(0)
+
+    def counting(count, emits, key, parts, state):
+        parts = list(parts)
+        read.add(sum(map(len, parts)))
+        return merge(count, emits, key, parts, state)
+
+    monkeypatch.setattr(keyed, "_merge", counting)
+    spark.range(0, 400_000, numPartitions=16).write.parquet(f"{tmp_path}/inbox")
+    stream = read_stream(spark, f"{tmp_path}/inbox", "id long")
+    sample_stream(stream, 500, "id", home).awaitTermination()
+    assert 500 <= read.value <= 4 * 500
+    assert current_sample(spark, home).first().rows_seen == 400_000
+
+
 def test_a_large_sample_is_dealt_to_several_keys(spark, deliver, home, monkeypatch):
     monkeypatch.setattr(preparation, "SAMPLE_ROWS_PER_KEY", 200)
     rows = spark.range(9000)
@@ -255,3 +300,5 @@ def test_unfit_jobs_are_refused_before_they_start(spark, tables, home):
         learn_stream(stream, NaiveBayes(), Header(numeric("x1"), nominal("grade")), "row_id", home)
     with pytest.raises(ValueError, match="no probability columns"):
         monitor_stream(stream, "grade", "amount", ["stratum"], home)
+    with pytest.raises(ValueError, match="lacks the fields"):
+        monitor_labels(stream, "grade", ["stratum"], home, GRADE.values)

@@ -1,6 +1,7 @@
 """The training job: its refusals, its reports and combinations of row handling and evaluation."""
 
 import logging
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,8 @@ from learnframe import (
     train,
 )
 from learnframe.jobs.cases import AMOUNT_FROM_MEASURES, GRADE, GRADE_FROM_MEASURES, NOTE
+from learnframe.plans.lineage import shared_folder
+from learnframe.schemes import Filtered
 from tests.brute_force import MEASURES, Bayes, Line, graded, having, matrix, strata
 from tests.helpers import assert_same_rows, grouped, rows_of
 
@@ -213,3 +216,45 @@ def test_regressors_are_ranked_by_their_error(cases):
     header = Header(numeric("x1", "x2"), Field("amount"))
     ranking, best = compare(cases, header, candidates, row_key="row_id", folds=2)
     assert ranking.orderBy("rank_no").first().scheme_name == best.scheme.name == "linear_regression"
+
+
+TIGHT_LOGISTIC = {"name": "logistic_regression", "ridge": 0.05, "tolerance": 0}
+
+
+@pytest.mark.parametrize(
+    "scheme, filters",
+    [
+        (TIGHT_LOGISTIC, ["remove_useless", "merge_infrequent", "vectorize_text"]),
+        (TIGHT_LOGISTIC, [{"name": "vectorize_text", "size": 9, "idf": True}, "merge_infrequent"]),
+        ("naive_bayes_multinomial", ["merge_infrequent"]),
+    ],
+)
+def test_folds_that_share_their_rows_learn_the_filters_of_their_own(spark, scheme, filters):
+    rows = spark.range(240).selectExpr(
+        "id",
+        "if(id = 7, 1D, 0D) AS varies_once",
+        "string(if(id < 90, id div 2, id % 4)) AS code",
+        "concat('w', id % 5, ' w', id % 5, ' rare', id div 2) AS note",
+        "string(if(id < 90, id div 2, id % 4 + id % 5) % 2) AS label",
+    )
+    predictors = [Field("varies_once"), nominal("code"), Field("note", "string")]
+    header = Header(predictors, nominal("label"))
+    options = {"scheme": scheme, "filters": filters, "row_key": "id", "folds": 3}
+    settings = TrainingSettings.from_dict(options | {"evaluation": "cross_validation"})
+    shares = ("id", "label_1_predicted_prob")
+    predicted = train(rows, header, settings).predictions().cache()
+    folded = rows.join(predicted.select("id", "fold"), "id")
+    copies = folded.selectExpr(*rows.columns, "explode(array_remove(array(0, 1, 2), fold)) AS fold")
+    separate = score(folded, fit(settings.scheme, copies, header.keyed_by("fold"), "id"), True)
+    assert_same_rows(rows_of(predicted.select(*shares)), rows_of(separate.select(*shares)), 1e-3)
+
+
+def test_training_leaves_only_the_checkpoints_that_its_model_reads(spark, cases):
+    def checkpoints() -> set:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
+
+    before = checkpoints()
+    chain = Filtered("logistic_regression", ["resample", "vectorize_text"])
+    model = fit(chain, cases, Header([Field("note", "string")], nominal("grade")), "row_id")
+    (vocabulary,) = checkpoints() - before
+    assert score(cases, model).where("grade_predicted IS NULL").isEmpty() and vocabulary.exists()
