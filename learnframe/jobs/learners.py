@@ -50,6 +50,7 @@ from learnframe.schemes import (
     SecondOrderBoosting,
     SupportVectorMachine,
     TwoLabelMachine,
+    WideLogisticRegression,
 )
 from learnframe.schemes.clusterers import with_distance_to_mean
 from learnframe.schemes.linear import term_names
@@ -57,6 +58,7 @@ from learnframe.sources.model_store import load_model
 from learnframe.sources.tables import read_table, write_rows
 
 BOOSTING_STAGES = 10
+GRADE_FROM_TOKENS = Header([*GRADE_FROM_ALL.predictors, SKU, NOTE], GRADE)
 CLUSTERED_FIELDS = Header(MEASURES[:4])
 
 
@@ -150,8 +152,8 @@ def embedding_network_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, resume_from: str | None = None
 ) -> DataFrame:
     """Grade probabilities from a network with a vector for every sku and term of the notes."""
-    header = Header([*GRADE_FROM_ALL.predictors, SKU, NOTE], GRADE)
-    model = _saved(spark, data_dir, output, header, EmbeddingNetwork(), resume_from=resume_from)
+    scheme = EmbeddingNetwork()
+    model = _saved(spark, data_dir, output, GRADE_FROM_TOKENS, scheme, resume_from=resume_from)
     counts = model.scheme.vectors(model.parts, model.header).selectExpr(
         "count_if(field_name = 'sku') AS sku_values", "count_if(field_name = 'note') AS terms"
     )
@@ -169,6 +171,15 @@ def logistic_regression(spark: SparkSession, data_dir: str, output: str | None =
     return scored.selectExpr(ROW_ID, *SHORT_PROBABILITIES, "grade_predicted")
 
 
+def wide_logistic_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What every channel, sku and term of the notes adds to each grade's log odds."""
+    model = _saved(spark, data_dir, output, GRADE_FROM_TOKENS, WideLogisticRegression())
+    weights = [f"vector[{k}] AS weight_{label}" for k, label in enumerate(GRADE.values)]
+    return model.scheme.vectors(model.parts, model.header).selectExpr("* EXCEPT (vector)", *weights)
+
+
 def multinomial_bayes_text(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -13,17 +13,20 @@ import pyarrow.compute as pc
 
 from learnframe.kernels.batches import as_lists
 from learnframe.kernels.embeddings import Bags, EmbeddingNet
+from learnframe.kernels.wide_softmax import WideSoftmax
 
 # Vectors leave a task as whole multiples of this, so that their sums do not depend on any order.
 VECTOR_UNIT = 2.0**-24
 
+TableModel = EmbeddingNet | WideSoftmax
 
-def layer_tokens(net: EmbeddingNet) -> list[str]:
+
+def layer_tokens(net: TableModel) -> list[str]:
     """The names of the lines that hold the layers. A field's tokens begin with its number."""
     return [f"layers:{line}" for line in range(net.layer_lines)]
 
 
-def pack(net: EmbeddingNet, rows: pa.Table) -> pa.Table:
+def pack(net: TableModel, rows: pa.Table) -> pa.Table:
     """One row for a piece: the ``tokens`` of its own small table, and a ``shard`` that uses it."""
     rows = rows.sort_by("shuffled")
     named = pc.list_flatten(rows["tokens"], recursive=True).unique()
@@ -37,22 +40,24 @@ def pack(net: EmbeddingNet, rows: pa.Table) -> pa.Table:
 def train(
     net: EmbeddingNet, number: int, passes: int, packed: pa.Table, lines: pa.Table
 ) -> pa.Table:
-    """Each line after this pass over a shard, in ``units``, and how often the shard ``uses`` it."""
-    numbers, bags, truth = pickle.loads(packed["shard"][0].as_py())
-    lines = lines.sort_by("place")
+    """Each line after this pass over a shard, in ``units``."""
     table = net.first_table(len(lines))
-    table[lines["vector"].is_valid().to_numpy()] = _vectors(net, lines)
+    numbers, bags, truth, named = _unpacked(net, packed, lines, table)
     progress = number / passes, (number + 1) / passes
     net.train(table, numbers, bags, truth, progress, [number, packed["piece"][0].as_py()])
-    uses = np.zeros(len(table), np.int64)
-    for _, named in bags:
-        uses += np.bincount(named, minlength=len(table))
-    units = as_lists(np.rint(table / VECTOR_UNIT).astype(np.int64))
-    names = {name: lines[name] for name in ("group", "token")}
-    return pa.table(names | {"uses": uses, "units": units})
+    return named.append_column("units", as_lists(np.rint(table / VECTOR_UNIT).astype(np.int64)))
+
+
+def slopes(model: WideSoftmax, packed: pa.Table, lines: pa.Table) -> pa.Table:
+    """A shard's ``loss``, on its first line, and the ``slopes`` of that by each line."""
+    table = np.zeros((len(lines), model.dimensions))
+    *shard, named = _unpacked(model, packed, lines, table)
+    loss, by_lines = model.gradient(table, *shard)
+    with_loss = named.append_column("loss", [loss * (np.arange(len(table)) == 0)])
+    return with_loss.append_column("slopes", as_lists(by_lines))
 
 
-def apply(net: EmbeddingNet, rows: pa.Table, lines: pa.Table) -> pa.Array:
+def apply(net: TableModel, rows: pa.Table, lines: pa.Table) -> pa.Array:
     """The outputs of the rows, or nulls if their group has no lines. Other tokens are skipped."""
     if not len(lines):
         return pa.nulls(len(rows), pa.list_(pa.float64()))
@@ -62,15 +67,26 @@ def apply(net: EmbeddingNet, rows: pa.Table, lines: pa.Table) -> pa.Array:
     return as_lists(net.outputs(_vectors(net, lines), _numbers(net, rows), bags))
 
 
-def _vectors(net: EmbeddingNet, lines: pa.Table) -> np.ndarray:
+def _unpacked(net: TableModel, packed: pa.Table, lines: pa.Table, table: np.ndarray) -> tuple:
+    """A shard's parts, then the names and ``uses`` of its lines. Known ones fill the ``table``."""
+    numbers, bags, truth = pickle.loads(packed["shard"][0].as_py())
+    lines = lines.sort_by("place")
+    table[lines["vector"].is_valid().to_numpy()] = _vectors(net, lines)
+    uses = np.zeros(len(table), np.int64)
+    for _, named in bags:
+        uses += np.bincount(named, minlength=len(table))
+    return numbers, bags, truth, lines.select(["group", "token"]).append_column("uses", [uses])
+
+
+def _vectors(net: TableModel, lines: pa.Table) -> np.ndarray:
     return pc.list_flatten(lines["vector"]).to_numpy().reshape(-1, net.dimensions)
 
 
-def _numbers(net: EmbeddingNet, rows: pa.Table) -> np.ndarray:
+def _numbers(net: TableModel, rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["numbers"]).to_numpy().reshape(len(rows), net.numbers)
 
 
-def _bags(net: EmbeddingNet, rows: pa.Table, tokens: pa.Array) -> list[Bags]:
+def _bags(net: TableModel, rows: pa.Table, tokens: pa.Array) -> list[Bags]:
     bags = []
     for field in range(net.fields):
         lists = pc.list_element(rows["tokens"], field).combine_chunks()

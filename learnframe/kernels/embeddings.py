@@ -85,7 +85,7 @@ class EmbeddingNet:
             by_token.append(by_row.repeat(np.diff(bounds), axis=0))
         named = np.concatenate([np.zeros(0, int), *(lines for _, lines in bags)])
         lines, places = np.unique(named, return_inverse=True)
-        by_lines = _added(places, np.vstack(by_token), len(lines))
+        by_lines = added(places, np.vstack(by_token), len(lines))
         return np.concatenate(by_layers[::-1]), lines, by_lines
 
     def train(
@@ -124,7 +124,7 @@ class EmbeddingNet:
         inputs = [numbers]
         for bounds, lines in bags:
             owners = np.arange(len(numbers)).repeat(np.diff(bounds))
-            inputs.append(_added(owners, table[lines], len(numbers)) * _damping(bounds))
+            inputs.append(added(owners, table[lines], len(numbers)) * _damping(bounds))
         signals, layers = [np.hstack(inputs)], self.layers(table)
         for layer in layers:
             total = product(signals[-1], layer[:-1]) + layer[-1]
@@ -136,7 +136,7 @@ def _damping(bounds: np.ndarray) -> np.ndarray:
     return np.maximum(np.diff(bounds), 1)[:, None] ** -0.5
 
 
-def _added(places: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+def added(places: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """The sum of the vectors at each of ``count`` places."""
     return np.array([np.bincount(places, column, count) for column in vectors.T], float).T
 

@@ -14,7 +14,7 @@ from learnframe.functions.sql import all_known, array, columns, listed, literal,
 from learnframe.operators.profiling import declare_domains
 from learnframe.operators.validation import check_training_input, require_columns, require_fields
 from learnframe.plans.folds import FOLD, for_other_folds
-from learnframe.plans.joins import lookup, side_by_side
+from learnframe.plans.joins import key_filter, lookup, side_by_side
 from learnframe.plans.lineage import (
     materialize,
     materialize_per_group,
@@ -100,11 +100,12 @@ class Model:
         if not keys:
             return self
         wanted = materialize(typed.selectExpr(*quoted(keys)).distinct())
+        own = key_filter(wanted)
         parts = {
-            name: part.join(wanted, keys, "left_semi") if self._is_per_group(part) else part
+            name: own(part) if self._is_per_group(part) else part
             for name, part in self.parts.items()
         }
-        return replace(self, parts=parts, groups=self.groups.join(wanted, keys, "left_semi"))
+        return replace(self, parts=parts, groups=own(self.groups))
 
     def predict(self, rows: DataFrame, named_by: str | None = None) -> DataFrame:
         """Append ``PREDICTION``, ``MODEL_NAME``, ``PRIOR`` and, for probabilities, the ``CHOICE``.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from learnframe.functions.sql import add, all_known, as_json, constant, listed,
 from learnframe.plans.lineage import materialize, only_row
 
 HOT_KEYS = 256
+LISTED_KEYS = 100
 MAX_SALTS = 1024
 HOT_KEY_PROBE_SHARE = 0.02
 _WORD_BYTES = 8
@@ -63,6 +64,20 @@ def upsert(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame
     return newer.unionByName(older.join(replaced, list(keys), "left_anti"))
 
 
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a table whose keys are among the ``wanted`` ones.
+
+    A few texts or integers become a plain condition, with which a scan skips all that is stored
+    under other keys. Anything else is joined.
+    """
+    (first, *others), keys = wanted.schema, wanted.columns
+    if not others and isinstance(first.dataType, T.StringType | T.IntegralType):
+        values = [value for (value,) in wanted.limit(LISTED_KEYS + 1).collect()]
+        if len(values) <= LISTED_KEYS:
+            return lambda table: table.where(F.col(quote(first.name)).isin(values))
+    return lambda table: table.join(wanted, keys, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(table.sparkSession)

@@ -1,15 +1,17 @@
-"""Training and applying networks whose weights are a table too large for any one place.
+"""Training and applying models whose weights are a table too large for any one place.
 
 The table has a ``vector`` per ``group`` and ``token``. Rows are cut into pieces of bounded size,
-and a join brings each piece just the lines that it names. In a pass every piece trains its own copy
-of these, and each line becomes the mean of its copies. Nothing is collected, and the packed pieces
-stay where they are cached.
+and a join brings each piece just the lines that it names. Nothing is collected, and during training
+the packed pieces stay where they are cached.
 
 Input rows have their ``group``, standardised ``numbers`` and ``tokens``, an array for each field.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,25 +21,40 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from learnframe.fields import ROW
 from learnframe.functions.sql import array, columns, listed, literal
 from learnframe.kernels import embedding_tables
+from learnframe.kernels.embedding_tables import TableModel
 from learnframe.kernels.embeddings import EmbeddingNet
 from learnframe.plans import shards
 from learnframe.plans.inference import OUTPUTS
 from learnframe.plans.joins import lookup, upsert
 from learnframe.plans.lineage import cached, materialize, only_row, parallelism
 
-VECTORS = "group string, token string, uses long, vector array<double>"
-_LINE = ["group", "token"]
+LINE = ["group", "token"]
 _PIECE = ("task", "group", "piece")
 
 
-def train_vectors(
-    rows: DataFrame, net: EmbeddingNet, passes: int, shrinkage: float, earlier: DataFrame
-) -> DataFrame:
-    """The table after ``passes`` over rows that also have ``ROW`` and their ``truth``.
+@dataclass(frozen=True)
+class Pieces:
+    """The cached ``shards`` of training rows, and the lines that each has ``named``."""
 
-    It starts from the ``earlier`` one and gains a line for each new token. After each pass a vector
-    is pulled towards 0, as if ``shrinkage`` more ``uses`` of its token had taught nothing.
-    """
+    shards: DataFrame
+    named: DataFrame
+    tasks: int
+
+    def visit(self, table: DataFrame | None, work: Callable, outputs: str) -> DataFrame:
+        """What ``work`` makes of each shard and its lines: their ``uses`` and further columns."""
+        if table is None:
+            lines = self.named.withColumn("vector", F.lit(None).cast("array<double>"))
+        else:
+            lines = lookup(self.named, table.select(*LINE, "vector"), LINE)
+        own = _dealt(_renewed(lines), self.tasks).groupBy(*_PIECE)
+        paired = self.shards.groupBy(*_PIECE).cogroup(own)
+        schema = f"group string, token string, uses long, {outputs}"
+        return paired.applyInArrow(lambda shard, its_lines: work(shard, its_lines), schema)
+
+
+@contextmanager
+def packed_pieces(rows: DataFrame, net: TableModel) -> Iterator[Pieces]:
+    """Cut rows that also have ``ROW`` and their ``truth`` into pieces, by a hash of the former."""
     pieces = F.expr(f"ceil(count(*) / {shards.SHARD_ROWS}) AS pieces")
     sizes = materialize(rows.groupBy("group").agg(pieces))
     count = only_row(sizes.selectExpr("sum(pieces)"))[0] or 0
@@ -54,24 +71,28 @@ def train_vectors(
         )
     )
     named = packed.selectExpr("group", "piece", "posexplode(tokens) AS (place, token)")
-    table = earlier
     with cached(_dealt(packed.drop("tokens"), tasks)) as kept:
+        yield Pieces(kept, named, tasks)
+
+
+def train_vectors(
+    rows: DataFrame, net: EmbeddingNet, passes: int, shrinkage: float, earlier: DataFrame | None
+) -> DataFrame:
+    """The table after ``passes``: each piece trains copies of its lines, which are then averaged.
+
+    It starts from the ``earlier`` one and gains a line for each new token. After each pass a vector
+    is pulled towards 0, as if ``shrinkage`` more ``uses`` of its token had taught nothing.
+    """
+    table = earlier
+    with packed_pieces(rows, net) as pieces:
         for number in range(passes):
-            lines = _dealt(_lines(named, table, "left"), tasks)
             step = partial(embedding_tables.train, net, number, passes)
-            trained = (
-                kept.groupBy(*_PIECE)
-                .cogroup(lines.groupBy(*_PIECE))
-                .applyInArrow(
-                    lambda shard, own: step(shard, own),
-                    "group string, token string, uses long, units array<long>",
-                )
-            )
+            trained = pieces.visit(table, step, "units array<long>")
             table = materialize(_averaged(trained, earlier, net, shrinkage))
-    return upsert(earlier, table, _LINE)
+    return table if earlier is None else upsert(earlier, table, LINE)
 
 
-def with_network_outputs(rows: DataFrame, net: EmbeddingNet, table: DataFrame) -> DataFrame:
+def with_table_outputs(rows: DataFrame, net: TableModel, table: DataFrame) -> DataFrame:
     """The rows' other columns with their ``OUTPUTS``, which are null in a group without lines."""
     carried = f"struct({listed(rows.drop('group', 'numbers', 'tokens').columns)}) AS _carried"
     piece = f"monotonically_increasing_id() div {shards.SHARD_ROWS} AS piece"
@@ -79,7 +100,7 @@ def with_network_outputs(rows: DataFrame, net: EmbeddingNet, table: DataFrame) -
     layers = f"explode({literal(embedding_tables.layer_tokens(net))}) AS token"
     named = cut.selectExpr("group", "piece", "explode(flatten(tokens)) AS token").distinct()
     named = named.union(cut.select("group", "piece").distinct().selectExpr("*", layers))
-    lines = _lines(named, table, "inner")
+    lines = _renewed(lookup(named, table.select(*LINE, "vector"), LINE, "inner"))
 
     def applied(piece, own):
         outputs = embedding_tables.apply(net, piece, own)
@@ -90,10 +111,9 @@ def with_network_outputs(rows: DataFrame, net: EmbeddingNet, table: DataFrame) -
     return paired.applyInArrow(applied, schema).selectExpr("_carried.*", OUTPUTS)
 
 
-def _lines(named: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """The vectors that pieces name, as new columns, which a cogroup with those pieces needs."""
-    found = lookup(named, table.select(*_LINE, "vector"), _LINE, how)
-    return found.toDF(*found.columns)
+def _renewed(lines: DataFrame) -> DataFrame:
+    """The same as new columns, which a cogroup with the rows that they came from needs."""
+    return lines.toDF(*lines.columns)
 
 
 def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
@@ -106,11 +126,11 @@ def _averaged(
 ) -> DataFrame:
     unit = literal(embedding_tables.VECTOR_UNIT)
     mean = array(f"sum(units[{k}]) / count(*) * {unit}" for k in range(net.dimensions))
-    means = trained.groupBy(*_LINE).agg(*columns({"new_uses": "sum(uses)", "mean": mean}))
-    counted = means.join(earlier.select(*_LINE, "uses"), _LINE, "left").selectExpr(
-        *_LINE, "new_uses + coalesce(uses, 0) AS uses", "mean"
-    )
+    counted = trained.groupBy(*LINE).agg(*columns({"uses": "sum(uses)", "mean": mean}))
+    if earlier is not None:
+        counted = counted.join(earlier.selectExpr(*LINE, "uses AS before"), LINE, "left")
+        counted = counted.withColumn("uses", F.expr("uses + coalesce(before, 0)"))
     # The lines of the layers have no uses, and are not shrunk.
     share = f"if(uses = 0, 1D, uses / (uses + {literal(float(shrinkage))}))"
     shrunk = array(f"mean[{k}] * {share}" for k in range(net.dimensions))
-    return counted.selectExpr(*_LINE, "uses", f"{shrunk} AS vector")
+    return counted.selectExpr(*LINE, "uses", f"{shrunk} AS vector")

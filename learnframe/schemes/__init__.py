@@ -4,7 +4,6 @@ from learnframe.schemes.base import SCHEMES, Incremental, Resumable, Scheme, reg
 from learnframe.schemes.cluster_tree import BisectingKMeans
 from learnframe.schemes.clusterers import GaussianMixture, KMeans, StoredClusters
 from learnframe.schemes.descent import LinearDescent
-from learnframe.schemes.embedding_network import EmbeddingNetwork
 from learnframe.schemes.filtered import Filtered
 from learnframe.schemes.in_blocks import GrowingClusters, HoeffdingTree
 from learnframe.schemes.linear import LinearRegression, RidgeRegression
@@ -22,6 +21,7 @@ from learnframe.schemes.one_against_rest import OneAgainstRest
 from learnframe.schemes.recursive_squares import RecursiveLeastSquares
 from learnframe.schemes.rules import BasketRules, ClassRules, TableRules
 from learnframe.schemes.stored_terms import StoredTerms
+from learnframe.schemes.token_tables import EmbeddingNetwork, WideLogisticRegression
 from learnframe.schemes.trees import (
     DecisionTree,
     GradientBoostedTrees,
@@ -65,5 +65,6 @@ __all__ = [
     "SupportVectorMachine",
     "TableRules",
     "TwoLabelMachine",
+    "WideLogisticRegression",
     "register_scheme",
 ]

@@ -20,6 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from learnframe.functions.sql import quoted
 from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import together
 from learnframe.sources.files import Folder
@@ -63,9 +64,10 @@ class Snapshots:
                 content = _patched(self._whole(versions[-1]), content, keys)
             else:
                 content = {**content, BASE: {"version": versions[-1], "keys": keys, "depth": depth}}
-        self.publish(content)
+        self.publish(content, keys)
 
-    def publish(self, content: Mapping[str, Any]) -> None:
+    def publish(self, content: Mapping[str, Any], sorted_by: Sequence[str] = ()) -> None:
+        """Add a version. Files that are ``sorted_by`` keys let readers skip those of others."""
         versions = self._folder.names("versions")
         number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
         data = f"data/{uuid.uuid4().hex}"
@@ -76,6 +78,8 @@ class Snapshots:
             place = f"{data}/{len(writes)}"
             path = f"{self._folder.path}/{place}"
             if isinstance(part, DataFrame):
+                if sorted_by and set(sorted_by) <= set(part.columns):
+                    part = part.sortWithinPartitions(*quoted(sorted_by))
                 writes.append(partial(part.write.parquet, path))
                 return {TABLE: place, "schema": part.schema.json()}
             if isinstance(part, PipelineModel):

@@ -374,3 +374,11 @@ def test_paths_lead_to_the_nearer_centre_and_end_near_their_leaf(spark, large_ta
             descends.append(all(away[own] <= away[other] for own, other in sides))
         assert np.mean(descends) >= 0.97
     assert sum(row["distance"] ** 2 for row in result["train"]) <= 0.2 * points["train"].size
+
+
+def test_the_terms_that_name_a_grade_weigh_most_for_it(tables):
+    weights = grouped(tables.run(learners.wide_logistic_weights), "field_name")
+    skus = Counter(case["sku"] for case in graded(tables["train_rows"]) if case["sku"])
+    assert {row["field_value"]: row["uses"] for row in weights["sku"]} == skus
+    for grade in GRADES:
+        assert max(weights["note"], key=lambda row: row[f"weight_{grade}"])["field_value"] == grade

@@ -21,6 +21,7 @@ from learnframe import (
 from learnframe.kernels.base import Features, Layout
 from learnframe.kernels.bisecting import BisectingLearner
 from learnframe.kernels.embeddings import EmbeddingNet
+from learnframe.operators.filters import VectorizeText
 from learnframe.plans import shards
 from tests.helpers import assert_same_rows, grouped, rows_of
 from tests.test_kernels import trained
@@ -229,3 +230,20 @@ def test_a_resumed_network_learns_vectors_for_new_values_and_terms(spark, tmp_pa
         ("small", "note", 8),
     ]
     assert error(new.withColumn("site", new.code), resumed) is None
+
+
+def test_weights_in_a_table_reach_the_optimum_of_those_in_one_place(rows, no_broadcast):
+    rows = rows.where("id < 1200").selectExpr(
+        "*",
+        "if(id % 9 = 0, NULL, string(id % 40)) AS code",
+        "concat(if(id % 3 = 0, upper(sector), ring), ' x', id % 300, ' ', ring) AS note",
+    )
+    header = Header([POINT[0], nominal("code"), Field("note", "string")], SECTOR.target, ["site"])
+    wide = schemes.WideLogisticRegression(ridge=0.1, tolerance=1e-5)
+    plain = schemes.Filtered(schemes.LogisticRegression(0.1), [VectorizeText(frequency="binary")])
+    shares = [f"sector_{sector}_predicted_prob" for sector in SECTORS]
+    found, expected = (
+        rows_of(score(rows, fit(scheme, rows, header, "id"), True).select("id", *shares))
+        for scheme in (wide, plain)
+    )
+    assert_same_rows(found, expected, 0.01)

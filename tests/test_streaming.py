@@ -36,7 +36,7 @@ from learnframe.streaming.scoring import (
 )
 from learnframe.streaming.state import VERSIONS_KEPT, StreamHome
 from tests.brute_force import Bayes, graded, winner
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 OPEN_DOMAINS = Header([*numeric("x1"), nominal("channel")], GRADE)
 
@@ -103,6 +103,8 @@ def test_a_batch_writes_only_the_models_of_its_own_strata(spark, tables, deliver
     learned, expected = load_model(spark, home.state_folder), fit(NaiveBayes(), cases, header)
     assert_same_rows(rows_of(learned.parts["statistics"]), rows_of(expected.parts["statistics"]))
     assert_same_rows(rows_of(learned.groups), rows_of(expected.groups))
+    read = plan_of(learned.among(cases.where(is_last)).parts["statistics"])
+    assert read.count("FileScan") == read.count("EqualTo(stratum,") > 0
 
 
 def test_patches_are_merged_in_time_and_outlived_by_their_base(spark, tmp_path, monkeypatch):
