@@ -22,7 +22,7 @@ from learnframe.model import Model, fit
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import first_rows, lag_name, with_lags
-from learnframe.plans.projections import evaluated_once
+from learnframe.plans.projections import evaluated_once, with_costly_columns
 from learnframe.schemes.base import PREDICTION, Scheme
 from learnframe.sources.model_store import model_content, model_from_content
 from learnframe.sources.snapshots import Snapshots
@@ -53,19 +53,19 @@ class LagInputs:
             raise SettingsError("a learned forecaster needs a lag, and a relative one two")
 
     def at_step(self, layout: SeriesLayout, step: int) -> dict[str, str]:
-        """The predictors of origins that have their :meth:`units`."""
+        """The predictors of origins :meth:`with_units`."""
         inputs = {_TREND: f"{NUMBER} + {step}"} if self.trend else {}
         inputs |= {f"_lag{k + 1}": self.measured(f"_path[{k}]") for k in range(self.lags)}
         planned = f"get(_plan, {step - 1})"
         return inputs | {x: f"coalesce({planned}.{x}, 0D)" for x in layout.overlay_columns}
 
-    @property
-    def units(self) -> list[str]:
+    def with_units(self, origins: DataFrame) -> DataFrame:
         if not self.relative:
-            return []
+            return origins
         latest = [f"_path[{k}]" for k in range(self.lags)]
-        squares = add(f"({value} - _level) * ({value} - _level)" for value in latest)
-        return [f"{add(latest)} / {self.lags} AS _level", f"sqrt({squares} / {self.lags}) AS _unit"]
+        levelled = with_costly_columns(origins, {"_level": f"{add(latest)} / {self.lags}"})
+        squares = add(f"pow({value} - _level, 2)" for value in latest)
+        return with_costly_columns(levelled, {"_unit": f"sqrt({squares} / {self.lags})"})
 
     def measured(self, value: str) -> str:
         if not self.relative:
@@ -111,7 +111,7 @@ class LagForecaster:
         lagged = _lagged(rows, layout, inputs.lags)
         examples = _per_target(lagged.where(f"{NUMBER} > {inputs.lags}"), layout, inputs.lags, 1)
         predictors = inputs.at_step(layout, 1)
-        examples = examples.selectExpr("*", *inputs.units).selectExpr(
+        examples = inputs.with_units(examples).selectExpr(
             *quoted([*layout.series, _TARGET, ROW]),
             *aliased(predictors | {_VALUE: inputs.measured("_actual[0]")}),
         )
@@ -254,8 +254,8 @@ class LagForecaster:
         inputs, paths = self.inputs, origins
         carried = quoted(name for name in origins.columns if name != "_path")
         for step in range(1, steps + 1):
-            asked = paths.selectExpr("*", *inputs.units)
-            asked = asked.selectExpr("*", *aliased(inputs.at_step(self.layout, step)))
+            predictors = aliased(inputs.at_step(self.layout, step))
+            asked = inputs.with_units(paths).selectExpr("*", *predictors)
             paths = self.model.predict_typed(asked).selectExpr(
                 *carried, f"array_prepend(_path, {inputs.restored(PREDICTION)}) AS _path"
             )

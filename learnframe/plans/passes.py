@@ -10,11 +10,14 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import count, groupby
 from operator import attrgetter
+from pickle import loads
+from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +106,7 @@ class FewGroups(Passes):
             for group, state in self.states.items()
             if not state.parameters
         }
-        return _map_records(shards, partial(work, self.learner, active), names)
+        return _map_records(shards, work, self.learner, names, active)
 
     def _take_pass(self, shards: DataFrame) -> DataFrame | None:
         summaries = sorted(self._summaries(shards, FAN_IN // len(self.states)).collect())
@@ -125,7 +128,7 @@ class ManyGroups(Passes):
         super().__init__(learner, most_bundles)
         self.tasks = tasks
         self.places = groups.selectExpr("group", "explode(sequence(0L, bundles - 1)) AS bundle")
-        started = _map_records(groups, partial(records.start, learner), ["group", "state"])
+        started = _map_records(groups, records.start, learner, ["group", "state"])
         self.states = materialize(started)
         self.finished: list[DataFrame] = []
 
@@ -136,12 +139,12 @@ class ManyGroups(Passes):
     def _map(self, shards: DataFrame, work: Callable, names: Sequence[str]) -> DataFrame:
         states = self.places.join(self.states, "group").hint("shuffle_hash")
         paired = shards.join(states, ["group", "bundle"])
-        return _map_records(paired, partial(work, self.learner, {}), names)
+        return _map_records(paired, work, self.learner, names, {})
 
     def _take_pass(self, shards: DataFrame) -> DataFrame | None:
         totals = self._summaries(shards, 1).join(self.states, "group")
         names = ["group", "state", "parameters"]
-        advanced = materialize(_map_records(totals, partial(records.advance, self.learner), names))
+        advanced = materialize(_map_records(totals, records.advance, self.learner, names))
         self.finished.append(advanced.where("state IS NULL").select("group", "parameters"))
         self.states = advanced.where("state IS NOT NULL").select("group", "state")
         return reduce(DataFrame.unionByName, self.finished) if self.states.isEmpty() else None
@@ -152,9 +155,20 @@ def record_schema(names: Sequence[str]) -> str:
     return ", ".join(f"{name} {types[name]}" for name in names)
 
 
-def _map_records(rows: DataFrame, work: Callable, names: Sequence[str]) -> DataFrame:
-    def over_batches(batches):
-        for result in work(record for batch in batches for record in batch.to_pylist()):
+def _map_records(
+    rows: DataFrame, work: Callable, learner: Learner, names: Sequence[str], *arguments: Any
+) -> DataFrame:
+    task = _pickled_task(work, learner, tuple(names))
+    return rows.mapInArrow(lambda batches: loads(task)(batches, *arguments), record_schema(names))
+
+
+@lru_cache(maxsize=32)
+def _pickled_task(work: Callable, learner: Learner, names: tuple[str, ...]) -> bytes:
+    """The code travels by value and is the same in every pass, so it is packed only once."""
+
+    def over_batches(batches, *arguments):
+        given = (record for batch in batches for record in batch.to_pylist())
+        for result in work(learner, *arguments, given):
             yield from records.as_table(result, names).to_batches()
 
-    return rows.mapInArrow(over_batches, record_schema(names))
+    return cloudpickle.dumps(over_batches)
