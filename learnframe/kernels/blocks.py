@@ -73,6 +73,10 @@ class BlockLearner(ABC):
     def predict(self, parameters: Parameters, x: Features) -> np.ndarray:
         """A line of outputs for each row."""
 
+    def completed(self, stored: str | None) -> Parameters:
+        """Stored parameters, with those of the start for all that they lack."""
+        return self.start() | {"sizes": []} | json.loads(stored or "{}")
+
     def sized(self, sizes: Sequence[int]) -> BlockLearner:
         """Domains may grow at any time, so their sizes do not matter."""
         return self
@@ -91,7 +95,7 @@ def summarize_piece(learner: BlockLearner, piece: pa.Table, heading: pa.Table) -
     Only a piece that is the whole turn of its group has several blocks.
     """
     (known,) = heading.to_pylist()
-    parameters = learner.start() | {"sizes": []} | json.loads(known["parameters"] or "{}")
+    parameters = learner.completed(known["parameters"])
     state = State(parameters=parameters, memory=known["memory"] or b"", history=[])
     (rows,) = piece.sort_by(LEARNED).combine_chunks().to_batches()
     summary = None

@@ -23,6 +23,8 @@ REMEMBERED_STEPS = 8
 # remembered step, and lastly the same two for the step that is being tried.
 POINT, GRADIENT, MOVE, CHANGE = 0, 1, 2 * REMEMBERED_STEPS + 2, 2 * REMEMBERED_STEPS + 3
 BASIS_LINES = CHANGE + 1
+# An objective can tend to 0, as it does where all rows have one label.
+_NEGLIGIBLE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class Search:
             lines[MOVE] *= 0.3
             return lines
         self.lowest = objective
-        self.converged = steepness / (4 * self.ridge) <= self.tolerance * objective
+        self.converged = steepness / (4 * self.ridge) <= self.tolerance * (objective + _NEGLIGIBLE)
         taken = np.vstack([lines[:2] + lines[MOVE:], lines[4:], np.zeros((2, BASIS_LINES))])
         if not self.converged:
             steps = taken[2:MOVE].reshape(REMEMBERED_STEPS, 2, BASIS_LINES)

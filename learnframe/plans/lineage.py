@@ -64,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return kept
 
 
+def release(kept: DataFrame) -> None:
+    """Remove what :func:`materialize` wrote for these rows, once nothing reads them any more."""
+    written = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    parent, _, name = written.rpartition("/")
+    Folder(kept.sparkSession, parent).discard(name)
+
+
 @contextmanager
 def short_lived_results() -> Iterator[None]:
     """What :func:`materialize` writes within the block is removed when the block ends."""
@@ -74,7 +81,7 @@ def short_lived_results() -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for kept in made:
-            _discard(kept)
+            release(kept)
 
 
 def without_scratch(compute: Callable[[], T]) -> T:
@@ -90,7 +97,7 @@ def without_scratch(compute: Callable[[], T]) -> T:
     finally:
         for kept in made:
             if needed.isdisjoint(_checkpoints_behind(kept)):
-                _discard(kept)
+                release(kept)
             elif (outer := _short_lived.get()) is not None:
                 outer.append(kept)
 
@@ -159,9 +166,3 @@ def _checkpoints_behind(part: object) -> Iterator[int]:
     elif isinstance(part, Mapping | list | tuple):
         for inner in part.values() if isinstance(part, Mapping) else part:
             yield from _checkpoints_behind(inner)
-
-
-def _discard(kept: DataFrame) -> None:
-    written = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    parent, _, name = written.rpartition("/")
-    Folder(kept.sparkSession, parent).discard(name)

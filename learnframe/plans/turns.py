@@ -25,7 +25,7 @@ from learnframe.kernels import blocks
 from learnframe.kernels.blocks import BLOCK, LEARNED, BlockLearner
 from learnframe.kernels.records import CLASS, FEATURES
 from learnframe.plans import passes
-from learnframe.plans.joins import lookup
+from learnframe.plans.joins import lookup, upsert
 from learnframe.plans.lineage import collect_at_most, materialize, temporary_folder
 from learnframe.plans.ordering import running_sums
 from learnframe.plans.projections import with_count_at_most
@@ -80,6 +80,14 @@ def learn_in_turns(
     return with_keys(final, rows, keys), with_keys(history, rows, keys)
 
 
+def with_next_blocks(
+    history: DataFrame, keys: Sequence[str], learner: BlockLearner, states: DataFrame
+) -> DataFrame:
+    """Add the block that each group is in, for rows without a class that are all it has had."""
+    current = _with_place(states, BLOCK, learner.block_starts(), "learned")
+    return upsert(current.selectExpr(*quoted(history.columns)), history, [*keys, BLOCK])
+
+
 def _turn_starts(block_starts: Sequence[int]) -> list[int]:
     """A turn takes as many whole blocks as fit in a piece, and at least one."""
     starts = [0]

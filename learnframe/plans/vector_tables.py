@@ -26,7 +26,7 @@ from learnframe.kernels.embeddings import EmbeddingNet
 from learnframe.plans import shards
 from learnframe.plans.inference import OUTPUTS
 from learnframe.plans.joins import lookup, upsert
-from learnframe.plans.lineage import cached, materialize, only_row, parallelism
+from learnframe.plans.lineage import cached, materialize, only_row, parallelism, release
 
 LINE = ["group", "token"]
 _PIECE = ("task", "group", "piece")
@@ -88,7 +88,9 @@ def train_vectors(
         for number in range(passes):
             step = partial(embedding_tables.train, net, number, passes)
             trained = pieces.visit(table, step, "units array<long>")
-            table = materialize(_averaged(trained, earlier, net, shrinkage))
+            before, table = table, materialize(_averaged(trained, earlier, net, shrinkage))
+            if before is not earlier:
+                release(before)
     return table if earlier is None else upsert(earlier, table, LINE)
 
 

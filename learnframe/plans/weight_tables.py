@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from learnframe.functions.sql import add, array, columns, literal, mapped
 from learnframe.kernels import embedding_tables, wide_softmax
 from learnframe.kernels.wide_softmax import CHANGE, GRADIENT, MOVE, POINT, Search, WideSoftmax
-from learnframe.plans.lineage import collect_at_most, materialize
+from learnframe.plans.lineage import collect_at_most, materialize, release
 from learnframe.plans.vector_tables import LINE, packed_pieces
 
 # Each model's search is held here; many small models are better served by shards.
@@ -36,13 +36,16 @@ def fit_weights(
                 partial(embedding_tables.slopes, model),
                 "loss double, slopes array<double>",
             )
-            state = materialize(_measured(slopes, state, sizes, model, ridge))
+            tried = materialize(_measured(slopes, state, sizes, model, ridge))
+            if state:
+                release(state)
             matrices = {
                 group: searches[group].next_basis(*sums[:2], sums[2:].reshape(CHANGE + 1, -1))
-                for group, sums in _sums(state).items()
+                for group, sums in _sums(tried).items()
             }
-            moved = state.mapInArrow(partial(wide_softmax.recombined, matrices), state.schema)
+            moved = tried.mapInArrow(partial(wide_softmax.recombined, matrices), tried.schema)
             state = materialize(moved)
+            release(tried)
             if all(search.converged for search in searches.values()):
                 break
     return _weights(state, model, POINT), sum(not one.converged for one in searches.values())

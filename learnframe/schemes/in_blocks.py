@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from learnframe.plans.joins import lookup, upsert
 from learnframe.plans.lineage import materialize
 from learnframe.plans.moments import stable_mean, stable_sd
 from learnframe.plans.ordering import running_sums
-from learnframe.plans.turns import learn_in_turns, no_states, with_blocks
+from learnframe.plans.turns import learn_in_turns, no_states, with_blocks, with_next_blocks
 from learnframe.schemes.base import (
     CLASSIFIER,
     DETAIL,
@@ -78,6 +79,7 @@ class BlockScheme(ShardedScheme, Incremental):
         learner, keys = self._kernel(parts, header)[1], header.keys
         states = parts.get("states") or no_states(rows, keys)
         placed = with_blocks(_prepared(rows, header, after["domains"]), keys, learner, states)
+        history = materialize(with_next_blocks(history, keys, learner, after["states"]))
         met = with_outputs(placed, history, [*keys, BLOCK], learner)
         predicted = self._in_turn(met, header).selectExpr(
             *quoted(rows.columns), PREDICTION, f"struct({LEARNED} AS learned) AS {DETAIL}"
@@ -102,7 +104,7 @@ class BlockScheme(ShardedScheme, Incremental):
         states = parts.get("states") or no_states(rows, keys)
         learner, started = self._kernel(parts, header)[1], self._started(prepared, states, header)
         changed, history = learn_in_turns(prepared, keys, learner, started)
-        return {"domains": domains, "states": materialize(upsert(states, changed, keys))}, history
+        return {"domains": domains, "states": materialize(upsert(started, changed, keys))}, history
 
 
 @register_scheme
@@ -139,6 +141,14 @@ class HoeffdingTree(BlockScheme):
     def printer(self) -> Printer:
         return tree_text
 
+    def fit(self, rows: DataFrame, header: Header) -> Parts:
+        """A single tree has its root even before any row."""
+        if header.keys:
+            return super().fit(rows, header)
+        root = json.dumps(self._kernel({}, header)[1].completed(None))
+        blank = f"0L AS learned, {literal(root)} AS parameters, binary(NULL) AS memory"
+        return self.resume({"states": rows.sparkSession.sql(f"SELECT {blank}")}, rows, header)
+
     def _in_turn(self, met: DataFrame, header: Header) -> DataFrame:
         """A leaf also counts the earlier rows of the row's own block."""
         size = len(header.labels)

@@ -184,6 +184,16 @@ def test_a_full_tree_stops_growing_and_forgets_its_histograms(spark, cases):
     assert result.model.describe().first().model_text.count("leaf") == 3
 
 
+def test_rows_without_a_class_are_scored_by_the_tree_as_it_stands(spark, cases):
+    header, rows = Header(VERDICT.predictors[:2], VERDICT.target), frame(spark, cases[:150])
+    blank = Model.untrained(TREE, rows, header, "id")
+    assert score(rows, blank, True).select(SHARES).distinct().collect() == [(1 / 3,) * 3]
+    model, unlabelled = blank.resumed(rows, "id"), rows.withColumn("verdict", rows.site)
+    scored, unchanged = score_and_learn(unlabelled, model, "id", True)
+    assert_same_rows(rows_of(scored), rows_of(score(unlabelled, model, True)))
+    assert rows_of(unchanged.parts["states"]) == rows_of(model.parts["states"])
+
+
 def test_every_estimate_is_a_ridge_fit_on_the_earlier_rows(spark, cases, tmp_path):
     # The hot site has a long stretch in which no row can be learned.
     cases = [row | {"b": None} if 1500 < k < 2000 else row for k, row in enumerate(cases)]
