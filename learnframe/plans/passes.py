@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 from itertools import count, groupby
 from operator import attrgetter
 from pickle import loads
@@ -41,6 +41,7 @@ class Passes(ABC):
     def __init__(self, learner: Learner, most_bundles: int) -> None:
         self.learner = learner
         self.most_bundles = most_bundles
+        self._tasks: dict[Callable, bytes] = {}
 
     def run(self, shards: DataFrame) -> DataFrame:
         """Each ``group`` with its final ``parameters``."""
@@ -77,6 +78,15 @@ class Passes(ABC):
     def _placed(self, shards: DataFrame) -> DataFrame:
         return shards
 
+    def _records(
+        self, rows: DataFrame, work: Callable, names: Sequence[str], *arguments: Any
+    ) -> DataFrame:
+        """The code travels by value and is the same in every pass, so it is packed only once."""
+        if work not in self._tasks:
+            self._tasks[work] = _pickled_task(work, self.learner, names)
+        task, schema = self._tasks[work], record_schema(names)
+        return rows.mapInArrow(lambda batches: loads(task)(batches, *arguments), schema)
+
     def _summaries(self, shards: DataFrame, per_group: int) -> DataFrame:
         """This pass's summaries, added up until no group has more than ``per_group`` of them."""
         summaries = self._map(shards, records.summarize, _SUMMARY_COLUMNS)
@@ -106,7 +116,7 @@ class FewGroups(Passes):
             for group, state in self.states.items()
             if not state.parameters
         }
-        return _map_records(shards, work, self.learner, names, active)
+        return self._records(shards, work, names, active)
 
     def _take_pass(self, shards: DataFrame) -> DataFrame | None:
         summaries = sorted(self._summaries(shards, FAN_IN // len(self.states)).collect())
@@ -128,7 +138,7 @@ class ManyGroups(Passes):
         super().__init__(learner, most_bundles)
         self.tasks = tasks
         self.places = groups.selectExpr("group", "explode(sequence(0L, bundles - 1)) AS bundle")
-        started = _map_records(groups, records.start, learner, ["group", "state"])
+        started = self._records(groups, records.start, ["group", "state"])
         self.states = materialize(started)
         self.finished: list[DataFrame] = []
 
@@ -139,12 +149,12 @@ class ManyGroups(Passes):
     def _map(self, shards: DataFrame, work: Callable, names: Sequence[str]) -> DataFrame:
         states = self.places.join(self.states, "group").hint("shuffle_hash")
         paired = shards.join(states, ["group", "bundle"])
-        return _map_records(paired, work, self.learner, names, {})
+        return self._records(paired, work, names, {})
 
     def _take_pass(self, shards: DataFrame) -> DataFrame | None:
         totals = self._summaries(shards, 1).join(self.states, "group")
         names = ["group", "state", "parameters"]
-        advanced = materialize(_map_records(totals, records.advance, self.learner, names))
+        advanced = materialize(self._records(totals, records.advance, names))
         self.finished.append(advanced.where("state IS NULL").select("group", "parameters"))
         self.states = advanced.where("state IS NOT NULL").select("group", "state")
         return reduce(DataFrame.unionByName, self.finished) if self.states.isEmpty() else None
@@ -155,17 +165,7 @@ def record_schema(names: Sequence[str]) -> str:
     return ", ".join(f"{name} {types[name]}" for name in names)
 
 
-def _map_records(
-    rows: DataFrame, work: Callable, learner: Learner, names: Sequence[str], *arguments: Any
-) -> DataFrame:
-    task = _pickled_task(work, learner, tuple(names))
-    return rows.mapInArrow(lambda batches: loads(task)(batches, *arguments), record_schema(names))
-
-
-@lru_cache(maxsize=32)
-def _pickled_task(work: Callable, learner: Learner, names: tuple[str, ...]) -> bytes:
-    """The code travels by value and is the same in every pass, so it is packed only once."""
-
+def _pickled_task(work: Callable, learner: Learner, names: Sequence[str]) -> bytes:
     def over_batches(batches, *arguments):
         given = (record for batch in batches for record in batch.to_pylist())
         for result in work(learner, *arguments, given):

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from learnframe.plans.lineage import shared_folder
+
 
 class Tables:
     """A folder of tables: ``tables["name"]`` gives a table's rows in the order of its ids."""
@@ -36,6 +38,12 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def checkpoints_of(spark) -> set[Path]:
+    """Those of this session; others may be using the same shared folder."""
+    shared_folder(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
 def grouped(rows, key) -> dict:
     groups = defaultdict(list)
     for row in rows:

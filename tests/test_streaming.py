@@ -12,7 +12,6 @@ from learnframe.operators.encoding import Encoder
 from learnframe.operators.evaluation import evaluate_predictions, monitor_predictions
 from learnframe.operators.metrics import LABEL_RATES
 from learnframe.operators.sampling import reservoir_sample
-from learnframe.plans.lineage import shared_folder
 from learnframe.schemes import DecisionTree, NaiveBayes
 from learnframe.sources import snapshots
 from learnframe.sources.files import Folder
@@ -36,7 +35,7 @@ from learnframe.streaming.scoring import (
 )
 from learnframe.streaming.state import VERSIONS_KEPT, StreamHome
 from tests.brute_force import Bayes, graded, winner
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import assert_same_rows, checkpoints_of, plan_of, rows_of
 
 OPEN_DOMAINS = Header([*numeric("x1"), nominal("channel")], GRADE)
 
@@ -76,12 +75,12 @@ def in_order(tables, *cuts: int):
 def test_incremental_models(spark, tables, deliver, home):
     cases = tables.frame("train_rows")
     header = OPEN_DOMAINS.keyed_by("stratum")
-    checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
+    checkpoints = checkpoints_of(spark)
     deliver(
         interleaved(cases, "row_id"),
         lambda rows: learn_stream(rows, NaiveBayes(), header, "row_id", home),
     )
-    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*")) == checkpoints
+    assert checkpoints_of(spark) == checkpoints
     learned = load_model(spark, home.state_folder)
     expected = fit(NaiveBayes(), cases, header)
     assert_same_rows(rows_of(learned.parts["statistics"]), rows_of(expected.parts["statistics"]))

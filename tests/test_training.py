@@ -1,7 +1,6 @@
 """The training job: its refusals, its reports and combinations of row handling and evaluation."""
 
 import logging
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,10 +21,9 @@ from learnframe import (
     train,
 )
 from learnframe.jobs.cases import AMOUNT_FROM_MEASURES, GRADE, GRADE_FROM_MEASURES, NOTE
-from learnframe.plans.lineage import shared_folder
 from learnframe.schemes import Filtered
 from tests.brute_force import MEASURES, Bayes, Line, graded, having, matrix, strata
-from tests.helpers import assert_same_rows, grouped, rows_of
+from tests.helpers import assert_same_rows, checkpoints_of, grouped, rows_of
 
 SHARES = [f"grade_{label}_predicted_prob" for label in GRADE.values]
 
@@ -250,11 +248,8 @@ def test_folds_that_share_their_rows_learn_the_filters_of_their_own(spark, schem
 
 
 def test_training_leaves_only_the_checkpoints_that_its_model_reads(spark, cases):
-    def checkpoints() -> set:
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
-
-    before = checkpoints()
+    before = checkpoints_of(spark)
     chain = Filtered("logistic_regression", ["resample", "vectorize_text"])
     model = fit(chain, cases, Header([Field("note", "string")], nominal("grade")), "row_id")
-    (vocabulary,) = checkpoints() - before
+    (vocabulary,) = checkpoints_of(spark) - before
     assert score(cases, model).where("grade_predicted IS NULL").isEmpty() and vocabulary.exists()
