@@ -1,7 +1,8 @@
-"""Clusterers. A single one is fitted by MLlib and kept as plain numbers, which score in SQL."""
+"""Clusterers. A single one is kept as plain numbers, which score in SQL."""
 
 from __future__ import annotations
 
+import json
 import math
 from abc import abstractmethod
 from collections.abc import Iterable
@@ -13,7 +14,7 @@ from pyspark.ml import clustering
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnframe.errors import ModelError
+from learnframe.errors import InputError, ModelError
 from learnframe.fields import FieldType, Header, Kind
 from learnframe.functions.probability import with_softmax
 from learnframe.functions.sql import add, any_known, array, columns, literal, quoted
@@ -21,16 +22,13 @@ from learnframe.kernels.base import Layout, Learner, Parameters
 from learnframe.kernels.centres import CentresLearner
 from learnframe.kernels.mixtures import MixtureLearner
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import materialize_per_group, together
+from learnframe.plans.lineage import materialize_per_group, only_row, together
 from learnframe.plans.moments import stable_sd
 from learnframe.schemes.base import PREDICTION, Parts, Scheme, register_scheme
 from learnframe.schemes.features import Wording, standardized
 from learnframe.schemes.mllib import VECTOR, training_vectors
 from learnframe.schemes.sharded import Printer, ShardedScheme
 
-# Added to the diagonal of a covariance, so that a flat component still has a density.
-_COVARIANCE_FLOOR = 1e-9
-
 
 @dataclass(frozen=True)
 class Clusterer(Scheme):
@@ -168,20 +166,17 @@ class GaussianMixture(Clusterer):
         return _PerGroup(self, MixtureLearner) if header.keys else self
 
     def fit(self, rows: DataFrame, header: Header) -> Parts:
-        with training_vectors(rows, header) as (vectors, scaling):
-            mixture = clustering.GaussianMixture(
-                featuresCol=VECTOR,
-                k=self.clusters,
-                maxIter=self.max_passes,
-                tol=self.tolerance * vectors.count(),
-                seed=self.seed,
-            ).fit(vectors)
-        components = mixture.gaussians
-        floor = _COVARIANCE_FLOOR * np.eye(len(scaling))
-        return _in_own_units([component.mean for component in components], scaling) | {
-            "shares": list(mixture.weights),
-            "means": [component.mean.tolist() for component in components],
-            "covariances": [(component.cov.toArray() + floor).tolist() for component in components],
+        # MLlib's mixtures can spin forever when several tasks are the first to call its LAPACK.
+        fitted = only_row(_PerGroup(self, MixtureLearner).fit(rows, header)["models"])
+        if fitted is None:
+            raise InputError("there are no rows to learn from")
+        mixture = json.loads(fitted.parameters)
+        pairs = map(list, zip(mixture["scaling"]["means"], mixture["scaling"]["sds"]))
+        scaling = {field.name: pair for field, pair in zip(header.predictors, pairs)}
+        return _in_own_units(mixture["centres"], scaling) | {
+            "shares": mixture["shares"],
+            "means": mixture["centres"],
+            "covariances": mixture["covariances"],
         }
 
     def _log_scores(self, parts: Parts, header: Header) -> list[str]:
@@ -196,7 +191,7 @@ class GaussianMixture(Clusterer):
             )
             level = math.log(share) + np.log(np.diag(whitener)).sum()
             scores.append(f"{literal(level)} - 0.5D * {add(f'{z} * {z}' for z in whitened)}")
-        return scores
+        return scores + ["double(NULL)"] * (self.clusters - len(scores))
 
 
 def with_distance_to_mean(rows: DataFrame, cluster: str, header: Header) -> DataFrame:
