@@ -55,17 +55,23 @@ class LagInputs:
     def at_step(self, layout: SeriesLayout, step: int) -> dict[str, str]:
         """The predictors of origins :meth:`with_units`."""
         inputs = {_TREND: f"{NUMBER} + {step}"} if self.trend else {}
-        inputs |= {f"_lag{k + 1}": self.measured(f"_path[{k}]") for k in range(self.lags)}
+        values = "_measured" if self.relative else "_path"
+        inputs |= {f"_lag{k + 1}": f"{values}[{k}]" for k in range(self.lags)}
         planned = f"get(_plan, {step - 1})"
         return inputs | {x: f"coalesce({planned}.{x}, 0D)" for x in layout.overlay_columns}
 
     def with_units(self, origins: DataFrame) -> DataFrame:
         if not self.relative:
             return origins
-        latest = [f"_path[{k}]" for k in range(self.lags)]
-        levelled = with_costly_columns(origins, {"_level": f"{add(latest)} / {self.lags}"})
-        squares = add(f"pow({value} - _level, 2)" for value in latest)
-        return with_costly_columns(levelled, {"_unit": f"sqrt({squares} / {self.lags})"})
+        latest = f"slice(_path, 1, {self.lags})"
+        mean = f"aggregate({latest}, 0D, (_sum, _v) -> _sum + {{}}) / {self.lags}"
+        for name, value in {
+            "_level": mean.format("_v"),
+            "_unit": f"sqrt({mean.format('pow(_v - _level, 2)')})",
+            "_measured": f"transform({latest}, _v -> {self.measured('_v')})",
+        }.items():
+            origins = with_costly_columns(origins, {name: value})
+        return origins
 
     def measured(self, value: str) -> str:
         if not self.relative:
