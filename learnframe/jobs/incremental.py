@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnframe.fields import Header, nominal, numeric
-from learnframe.functions.sql import add
+from learnframe.functions.sql import add, literal
 from learnframe.jobs.cases import (
     AMOUNT,
+    GRADE_FROM_ALL,
     MEASURES,
     ROW_ID,
     SKU,
@@ -18,12 +19,15 @@ from learnframe.jobs.cases import (
 )
 from learnframe.model import Model
 from learnframe.operators.evaluation import evaluate_predictions
+from learnframe.operators.metrics import measure
 from learnframe.operators.scoring import score, score_and_learn
 from learnframe.plans.joins import lookup
-from learnframe.plans.lineage import only_row
+from learnframe.plans.lineage import collect_at_most, only_row
+from learnframe.plans.projections import with_count_at_most
 from learnframe.schemes import (
     GradientBoostedTrees,
     GrowingClusters,
+    HoeffdingTree,
     RecursiveLeastSquares,
     Scheme,
 )
@@ -61,6 +65,43 @@ def prequential_regression(
     return both.select("origin", ROW_ID, STRATUM, "trained_rows", "amount_predicted")
 
 
+def prequential_incremental_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scheme: HoeffdingTree = HoeffdingTree(),
+) -> DataFrame:
+    """Grade every case by a tree that has seen only earlier ones, and show what its growth gained.
+
+    Returns the hits for each number of ``leaves`` that the tree had along the way. The tree is
+    saved, and ``<output>/splits`` tells after which case each leaf split, and on what evidence.
+    """
+    output, header = output_folder(spark, output), GRADE_FROM_ALL
+    cases = read_table(spark, data_dir, "train_rows").select(ROW_ID, *header.names)
+    cases = cases.where(cases.grade.isin(*header.labels))
+    blank = Model.untrained(scheme, cases, header, ROW_ID)
+    scored, tree = score_and_learn(cases, blank, ROW_ID, detail="so_far")
+    save_model(tree, f"{output}/models")
+    splits = write_rows(scheme.splits(tree.parts, header), f"{output}/splits")
+
+    moments = collect_at_most(splits.select("split_after"), scheme.max_leaves, "splits")
+    starts = [0, *sorted(moment for (moment,) in moments)]
+    ascending = f"cast({literal(starts)} AS array<bigint>)"
+    staged = with_count_at_most(scored, "leaves", ascending, "so_far.learned", len(starts))
+    hits = {
+        "trained_rows": "min(so_far.learned)",
+        "total": "count(*)",
+        "correct": "count_if(grade_predicted = grade)",
+    }
+    # This window sees a row per size of the tree, so at most ``max_leaves``.
+    so_far = "OVER (ORDER BY leaves)"
+    return measure(staged, hits, ["leaves"]).selectExpr(
+        "*",
+        "100D * correct / total AS percent_correct",
+        f"100D * sum(correct) {so_far} / sum(total) {so_far} AS percent_so_far",
+    )
+
+
 def growing_clusterer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assign arriving requests with a saved clusterer that opens clusters for new kinds of them.
 

@@ -3,7 +3,8 @@
 Nodes are those of ``kernels.trees``. Each also has the label ``counts`` of all rows known to fall
 into it, and the part of them that it has ``inherited`` from its parent's histogram. The memory is a
 histogram per leaf and field of the rows since the leaf was made. All are counts, so the tree does
-not depend on how its rows were divided among tasks and inputs.
+not depend on how its rows were divided among tasks and inputs. A node that has split keeps the
+``evidence`` on which it did.
 """
 
 from __future__ import annotations
@@ -110,6 +111,13 @@ class HoeffdingLearner(BlockLearner):
         for at in sorted(ready, key=lambda leaf: -best[leaf] * seen[leaf].sum()):
             if self._has_room(tree):
                 self._split(tree, at, seen[at], cuts, lines[at, gains[at].argmax()])
+                tree[at]["evidence"] = {
+                    "split_after": int(seen.sum()),
+                    "leaf_rows": int(seen[at].sum()),
+                    "gain": float(best[at]),
+                    "next_gain": float(second[at]),
+                    "bound": float(bounds[at]),
+                }
 
     def _cuts(self, table: np.ndarray, seen: np.ndarray) -> _Cuts:
         """Nominal values are put in the order of their share of the leaf's commonest label."""

@@ -38,6 +38,9 @@ from learnframe.schemes.features import Wording, class_number, feature_struct
 from learnframe.schemes.sharded import Printer, ShardedScheme
 from learnframe.schemes.trees import tree_text
 
+_STORED_TREE = """trees array<array<struct<field: int, threshold: double, left: int,
+    evidence: struct<split_after: bigint, leaf_rows: bigint,
+        gain: double, next_gain: double, bound: double>>>>"""
 _STORED_CLUSTERS = """opened bigint, scaling struct<means: array<double>, sds: array<double>>,
     clusters array<struct<
         number: bigint, size: bigint, sums: array<double>, counts: array<array<array<bigint>>>>>"""
@@ -149,6 +152,24 @@ class HoeffdingTree(BlockScheme):
         blank = f"0L AS learned, {literal(root)} AS parameters, binary(NULL) AS memory"
         return self.resume({"states": rows.sparkSession.sql(f"SELECT {blank}")}, rows, header)
 
+    def splits(self, parts: Parts, header: Header) -> DataFrame:
+        """When and why each ``node`` split, on which ``field_name`` and at which ``threshold``.
+
+        The tree had learned ``split_after`` rows, of which the node had ``leaf_rows``. Its ``gain``
+        and the ``next_gain`` of any other field are in bits, as is the Hoeffding ``bound``. The new
+        nodes are ``left_node`` and the one after it. Nominal fields have no threshold.
+        """
+        nodes = f"posexplode(from_json(parameters, {literal(_STORED_TREE)}).trees[0]) AS (node, _n)"
+        listed = parts["states"].selectExpr(*quoted(header.keys), nodes)
+        return listed.where("_n.field IS NOT NULL").selectExpr(
+            *quoted(header.keys),
+            "node",
+            "_n.left AS left_node",
+            f"{texts(field.name for field in header.predictors)}[_n.field] AS field_name",
+            "_n.threshold",
+            "_n.evidence.*",
+        )
+
     def _in_turn(self, met: DataFrame, header: Header) -> DataFrame:
         """A leaf also counts the earlier rows of the row's own block."""
         size = len(header.labels)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnframe.errors import SettingsError
 from learnframe.fields import ROW, Header
-from learnframe.functions.sql import quoted
+from learnframe.functions.sql import aliased, quoted
 from learnframe.model import Model, fit_typed, labelled, settled_header, training_rows
 from learnframe.operators.metrics import class_measures, measure
 from learnframe.operators.scoring import judge
@@ -20,6 +20,24 @@ from learnframe.sources.model_store import model_content, model_from_content
 from learnframe.streaming.state import State, StreamHome
 
 _COUNTS = ("total", "correct")
+_ERROR_SUMS = {
+    "measured": "count(_error)",
+    "absolute": "coalesce(sum(abs(_error)), 0D)",
+    "squared": "coalesce(sum(_error * _error), 0D)",
+}
+# The columns of a learning curve. A leading underscore marks a sum up to the end of the block.
+_CLASS_CURVE = {
+    "total": "total",
+    "correct": "correct",
+    "percent_so_far": "100D * _correct / _total",
+}
+_NUMBER_CURVE = {
+    "measured": "measured",
+    "mae": "try_divide(absolute, measured)",
+    "rmse": "sqrt(try_divide(squared, measured))",
+    "mae_so_far": "try_divide(_absolute, _measured)",
+    "rmse_so_far": "sqrt(try_divide(_squared, _measured))",
+}
 
 
 def learn_stream(
@@ -48,8 +66,9 @@ def prequential_stream(
     home: StreamHome,
     block_size: int = 500,
 ) -> StreamingQuery:
-    """Predict each row from all earlier ones before learning it, and count the hits per block.
+    """Predict each row from all earlier ones before learning it, and measure that per block.
 
+    A block ends when its model has learned ``block_size`` more rows; see :func:`learning_curve`.
     Batches count in the order of their arrival, and the rows of a batch in ``row_key`` order.
     """
     if not isinstance(scheme, Incremental):
@@ -57,7 +76,7 @@ def prequential_stream(
     if block_size < 1:
         raise SettingsError("the block size must be at least 1")
     header = _stream_header(scheme, stream, header, row_key)
-    counts = {name: class_measures(header.labels)[name] for name in _COUNTS}
+    sums = _block_sums(header)
     block_keys = [*header.keys, "block_no"]
 
     def merge(state: State, batch: DataFrame) -> State:
@@ -68,7 +87,7 @@ def prequential_stream(
         judged = judge(predicted, after).selectExpr(
             "*", f"{DETAIL}.learned div {block_size} + 1 AS block_no"
         )
-        home.append_once(measure(judged, counts, block_keys), f"batch-{state['batch_id']}")
+        home.append_once(measure(judged, sums, block_keys), f"batch-{state['batch_id']}")
         return {"model": model_content(after)}
 
     rows = labelled(training_rows(stream, header, row_key), header)
@@ -76,14 +95,24 @@ def prequential_stream(
 
 
 def learning_curve(spark: SparkSession, home: StreamHome) -> DataFrame:
-    """The blocks of :func:`prequential_stream`, each with the percent correct up to its end."""
-    so_far = {f"_{name}": name for name in _COUNTS}
-    keys = _model_in(home.state(spark)).header.keys
-    sums = {name: f"sum({name})" for name in _COUNTS}
+    """The blocks of :func:`prequential_stream`, each also with the quality up to its end.
+
+    A nominal class gives hits. A numeric one gives the errors of the rows that were ``measured``,
+    which are those that had a prediction.
+    """
+    header = _model_in(home.state(spark)).header
+    names, keys = _block_sums(header), header.keys
+    sums = {name: f"sum({name})" for name in names}
     blocks = measure(home.appended(spark), sums, [*keys, "block_no"])
-    return running_sums(blocks, keys, ["block_no"], so_far).selectExpr(
-        *quoted(keys), "block_no", *_COUNTS, "100D * _correct / _total AS percent_so_far"
-    )
+    running = running_sums(blocks, keys, ["block_no"], {f"_{name}": name for name in names})
+    curve = _CLASS_CURVE if header.has_nominal_class else _NUMBER_CURVE
+    return running.selectExpr(*quoted(keys), "block_no", *aliased(curve))
+
+
+def _block_sums(header: Header) -> dict[str, str]:
+    if header.has_nominal_class:
+        return {name: class_measures(header.labels)[name] for name in _COUNTS}
+    return _ERROR_SUMS
 
 
 def _stream_header(scheme: Scheme, stream: DataFrame, header: Header, row_key: str) -> Header:

@@ -34,6 +34,38 @@ def test_the_streamed_tree_grades_by_its_leaves_however_it_is_delivered(large_ta
     assert_same_rows(large_tables.run(streams.stream_incremental_tree, deliveries=1), result, 0)
 
 
+def test_the_curve_of_the_growing_tree_follows_its_splits(spark, large_tables, tmp_path):
+    curve = large_tables.run(incremental.prequential_incremental_tree, output=str(tmp_path))
+    curve.sort(key=lambda row: row["leaves"])
+    grades = [case["grade"] for case in graded(large_tables["train_rows"])]
+    moments = [row["split_after"] for row in rows_of(spark.read.parquet(f"{tmp_path}/splits"))]
+    starts = sorted({0, *moments} - {len(grades)})
+    assert [(row["leaves"], row["trained_rows"], row["total"]) for row in curve] == [
+        (1 + sum(moment <= start for moment in moments), start, end - start)
+        for start, end in zip(starts, [*starts[1:], len(grades)])
+    ]
+    # While the tree is a single leaf, it predicts the commonest grade so far.
+    commonest = [max(GRADES, key=grades[:at].count) for at in range(starts[1])]
+    assert curve[0]["correct"] == sum(map(str.__eq__, commonest, grades))
+    hits = sum(row["correct"] for row in curve)
+    assert curve[-1]["percent_so_far"] == pytest.approx(100 * hits / len(grades))
+    assert hits / len(grades) >= max(map(grades.count, GRADES)) / len(grades) + 0.08
+
+
+def test_the_streamed_regression_errs_as_a_refit_for_every_case_does(tables):
+    cases = having(tables["train_rows"], "amount")
+    in_turn = zip(cases, ridge_in_turn(cases, MEASURES[:5], "amount"))
+    pairs = [(n // 500 + 1, estimate - case["amount"]) for case, (n, estimate) in in_turn if n]
+    (blocks, errors), expected = np.transpose(pairs), []
+    for block_no in map(int, set(blocks)):
+        row = {"block_no": block_no, "measured": int(sum(blocks == block_no))}
+        for suffix, own in {"": blocks == block_no, "_so_far": blocks <= block_no}.items():
+            row[f"mae{suffix}"] = np.abs(errors[own]).mean()
+            row[f"rmse{suffix}"] = np.sqrt(np.square(errors[own]).mean())
+        expected.append(row)
+    assert_same_rows(tables.run(streams.stream_prequential_regression), expected, 1e-6)
+
+
 def test_each_amount_comes_from_a_fit_to_the_strata_earlier_cases(spark, tables, tmp_path):
     cases = [row | {"origin": name} for name in ("train", "test") for row in tables[f"{name}_rows"]]
     expected = [

@@ -101,16 +101,28 @@ class PlainTree:
                 self.leaf(row).counts[row["verdict"]] += 1
                 if (learned := learned + 1) == block_end:
                     block_end += max(TREE.first_rows, math.ceil(TREE.growth * learned))
-                    self.review()
+                    self.review(learned)
 
-    def review(self):
+    def splits(self) -> list[dict]:
+        below = [split for side in self.sides for split in side.splits()]
+        return [self.evidence, *below] if self.sides else []
+
+    def review(self, learned):
         if self.sides or not self.rows:
-            return [side.review() for side in self.sides]
+            return [side.review(learned) for side in self.sides]
         per_field = [max(self.tests(name), key=self.gain) for name in ("a", "b", "shade")]
         *_, second, best = sorted(per_field, key=self.gain)
         bound = math.log2(3) * math.sqrt(math.log(1 / TREE.error) / (2 * len(self.rows)))
         if self.gain(best) > 1e-9 and (self.gain(best) - self.gain(second) > bound or bound < 0.15):
             self.goes_left, self.sides = best, list(map(PlainTree, self.parted(best)))
+            self.evidence = {
+                "field_name": ("a", "b", "shade")[per_field.index(best)],
+                "split_after": learned,
+                "leaf_rows": len(self.rows),
+                "gain": self.gain(best),
+                "next_gain": self.gain(second),
+                "bound": bound,
+            }
 
     def tests(self, name):
         by_value = grouped(self.rows, name)
@@ -160,13 +172,15 @@ def test_a_tree_learned_over_two_inputs_equals_the_plain_one(spark, cases, tmp_p
     scored, model = score_and_learn(first, Model.untrained(TREE, first, VERDICT, "id"), "id", True)
     save_model(model, str(tmp_path))
     rest, model = score_and_learn(later, load_model(spark, str(tmp_path)), "id", True)
-    in_turn, at_the_end = [], []
-    for rows in grouped(cases, "site").values():
+    in_turn, at_the_end, splits = [], [], []
+    for site, rows in grouped(cases, "site").items():
         plain = PlainTree()
         for shares, row in zip(plain.in_turn(rows), rows):
             in_turn.append({"id": row["id"]} | dict(zip(SHARES, shares)))
         at_the_end += [{"id": row["id"]} | dict(zip(SHARES, plain.shares(row))) for row in rows]
+        splits += [{"site": site} | split for split in plain.splits()]
     assert_same_rows(rows_of(scored.union(rest).select("id", *SHARES)), in_turn)
+    assert_same_rows(rows_of(TREE.splits(model.parts, model.header).select(*splits[0])), splits)
     final = score(frame(spark, cases), unpack_model(spark, pack_model(model)), True, detail="leaf")
     assert_same_rows(rows_of(final.select("id", *SHARES)), at_the_end)
     assert final.select("leaf").distinct().count() > 6
