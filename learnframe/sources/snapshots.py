@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from learnframe.errors import SettingsError
 from learnframe.functions.sql import quoted
 from learnframe.plans.joins import upsert
 from learnframe.plans.lineage import together
@@ -94,6 +95,24 @@ class Snapshots:
         if self._keep and len(self._published) > self._keep:
             self._prune(self._keep + self._published[-self._keep].depth)
 
+    def obsolete(self, keep: int) -> list[str]:
+        """The paths of the versions that the last ``keep`` do not build on, and of their tables.
+
+        Nothing is removed here. A version follows its tables, so a removal in this order that is
+        cut short leaves nothing behind that a later call would miss.
+        """
+        if keep < 1:
+            raise SettingsError("at least one version must be kept")
+        versions = self._folder.names("versions")
+        if len(versions) <= keep:
+            return []
+        needed = keep + _depth(json.loads(self._folder.read(f"versions/{versions[-keep]}")))
+        names = []
+        for version in versions[:-needed]:
+            content = json.loads(self._folder.read(f"versions/{version}"))
+            names += [*sorted(set(_data_folders(content))), f"versions/{version}"]
+        return [f"{self._folder.path}/{name}" for name in names]
+
     def _prune(self, needed: int) -> None:
         while len(self._published) > needed:
             oldest = self._published.pop(0)
@@ -119,6 +138,15 @@ def _depth(content: Mapping[str, Any]) -> int:
     return content[BASE]["depth"] if BASE in content else 0
 
 
+def _data_folders(part: Any) -> Iterator[str]:
+    """The folders that the pointers in a manifest lead to."""
+    if isinstance(part, Mapping) and (place := part.get(TABLE) or part.get(MLLIB)):
+        yield place.rpartition("/")[0]
+    elif isinstance(part, Mapping | list):
+        for inner in part.values() if isinstance(part, Mapping) else part:
+            yield from _data_folders(inner)
+
+
 def _patched(older: Any, newer: Any, keys: Sequence[str]) -> Any:
     if isinstance(older, Mapping) and isinstance(newer, Mapping):
         return {name: _patched(older.get(name), part, keys) for name, part in newer.items()}

@@ -27,14 +27,14 @@ def encode_stream(
     """Append encoded rows to the output, under a header that is frozen early on.
 
     Rows are held back until there are ``cache_size`` of them. The first so many fix the domains
-    that the header does not declare.
+    that the header does not declare. From then on the state is never written again.
     """
     require_columns(stream, [row_key, *header.names], "the stream")
     is_complete = all(field.domain is not None for field in header.fields if field.is_nominal)
     if cache_size < 1 and not is_complete:
         raise SettingsError("the cache size must be at least 1 while a domain is unknown")
 
-    def merge(state: State, batch: DataFrame) -> State:
+    def merge(state: State, batch: DataFrame) -> State | None:
         frozen = Header.from_dict(state["frozen"]) if "frozen" in state else header
         if not is_complete and "frozen" not in state:
             batch = batch.unionByName(state["held"]) if "held" in state else batch
@@ -43,7 +43,7 @@ def encode_stream(
             first = first_rows(batch, [], [row_key], cache_size)
             frozen = declare_domains(first, header, header.fields)
         home.append_once(Encoder(frozen).encode(batch, [row_key]), f"batch-{state['batch_id']}")
-        return {"frozen": frozen.to_dict()}
+        return None if "frozen" in state else {"frozen": frozen.to_dict()}
 
     return home.fold(header.typed(stream, [row_key]), merge)
 

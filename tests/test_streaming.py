@@ -1,5 +1,6 @@
 """Stream jobs give the batch result, however they are cut, restarted or made to repeat a batch."""
 
+import shutil
 from itertools import pairwise
 from pathlib import Path
 
@@ -106,6 +107,34 @@ def test_a_batch_writes_only_the_models_of_its_own_strata(spark, tables, deliver
     assert read.count("FileScan") == read.count("EqualTo(stratum,") > 0
 
 
+def test_restarts_of_an_encoding_stream_add_no_state(spark, tables, deliver, home):
+    deliver(
+        in_order(tables, 20, 40, 60, 80),
+        lambda rows: encode_stream(rows, OPEN_DOMAINS, "row_id", home, cache_size=10),
+    )
+    assert len(Folder(spark, home.state_folder).sizes()) == 1
+    assert encoded_rows(spark, home).count() == 80
+
+
+def test_what_restarts_leave_behind_is_named_and_not_needed(spark, home, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MOST_PATCHES", 2)
+    assert home.obsolete(spark) == []
+    for step in range(10):
+        changed = spark.sql(f"SELECT {step % 7} AS key, {step} AS step")
+        restarted = snapshots.Snapshots(spark, home.state_folder, keep=VERSIONS_KEPT)
+        restarted.patch({"nested": {"table": changed}}, ["key"])
+    obsolete, rest = set(home.obsolete(spark)), StreamHome(str(tmp_path / "rest"))
+    shutil.copytree(
+        home.state_folder,
+        rest.state_folder,
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in obsolete],
+    )
+    left = Folder(spark, rest.state_folder)
+    assert len(left.names("data")) == len(left.names("versions")) <= VERSIONS_KEPT + 2
+    assert dict(rest.state(spark)["nested"]["table"].collect()) == {n % 7: n for n in range(10)}
+    assert rest.obsolete(spark) == []
+
+
 def test_patches_are_merged_in_time_and_outlived_by_their_base(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "MOST_PATCHES", 2)
     versions, expected, kept = snapshots.Snapshots(spark, str(tmp_path), keep=2), {}, []
