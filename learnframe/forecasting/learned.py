@@ -3,10 +3,12 @@
 All work is done on origins: a row per series, target and point from which to forecast. An origin
 has its row ``NUMBER``, the latest values as ``_path`` and the coming rows as ``_plan``. Each step
 predicts all origins at once, so a backtest from every row is no more passes than one forecast.
+Models that predict in Python take all steps of an origin in one visit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +20,22 @@ from learnframe.forecasting.fitting import series_timing
 from learnframe.forecasting.forecasters import NUMBER, Z_95
 from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, prime
 from learnframe.functions.sql import aliased, array, columns, listed, literal, quoted
+from learnframe.kernels.records import FEATURES
+from learnframe.kernels.recursion import FARTHEST_JUMP, Recursion
 from learnframe.model import Model, fit
+from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize
 from learnframe.plans.ordering import first_rows, lag_name, with_lags
 from learnframe.plans.projections import evaluated_once, with_costly_columns
 from learnframe.schemes.base import PREDICTION, Scheme
+from learnframe.schemes.features import layout_of
+from learnframe.schemes.sharded import ShardedScheme
 from learnframe.sources.model_store import model_content, model_from_content
 from learnframe.sources.snapshots import Snapshots
 
 # The plan grows with every step, so its lineage is cut after this many.
 STEPS_PER_PLAN = 8
-# A relative model learns a jump as at most so many deviations, however quiet the values before it.
-FARTHEST_JUMP = 10
 _TARGET = "_target"
 _VALUE = "_value"
 _TREND = "_trend"
@@ -115,16 +120,8 @@ class LagForecaster:
         """
         inputs = LagInputs(lags) if isinstance(lags, int) else lags
         lagged = _lagged(rows, layout, inputs.lags)
-        examples = _per_target(lagged.where(f"{NUMBER} > {inputs.lags}"), layout, inputs.lags, 1)
-        predictors = inputs.at_step(layout, 1)
-        examples = inputs.with_units(examples).selectExpr(
-            *quoted([*layout.series, _TARGET, ROW]),
-            *aliased(predictors | {_VALUE: inputs.measured("_actual[0]")}),
-        )
-        keys = [*(() if shared else layout.series), _TARGET]
-        model = fit(scheme, examples, Header(numeric(*predictors), Field(_VALUE), keys), ROW)
-        periods = series_timing(lagged, layout).select(*quoted(layout.series), "period")
-        learned = cls(layout, inputs, z, model, materialize(periods))
+        model = _fitted(scheme, lagged, layout, inputs, shared)
+        learned = cls(layout, inputs, z, model, materialize(_periods(lagged, layout)))
         if not error_steps:
             return learned
         return learned.bounded_by(learned._backtest(lagged, error_steps), was_learned=True)
@@ -222,14 +219,14 @@ class LagForecaster:
         }
         return cls(**content | restored)
 
-    def _backtest(self, lagged: DataFrame, steps: int) -> DataFrame:
+    def _backtest(self, lagged: DataFrame, steps: int, kept: Sequence[str] = ()) -> DataFrame:
         layout, lags = self.layout, self.inputs.lags
         backwards = lagged.where(f"{NUMBER} >= {lags}").selectExpr("*", f"-{NUMBER} AS _backwards")
         ahead = {_coming(name): name for name in [*layout.target_columns, *layout.overlay_columns]}
         backwards = backwards.selectExpr("*", *aliased(ahead))
         led = with_lags(backwards, layout.series, ["_backwards"], list(ahead), steps)
-        origins = _per_target(led, layout, lags, 0, steps)
-        tested = self._continued(origins, steps, "_actual[step - 1] AS actual")
+        origins = _per_target(led, layout, lags, 0, steps, kept)
+        tested = self._continued(origins, steps, *kept, "_actual[step - 1] AS actual")
         return materialize(tested.where("actual IS NOT NULL"))
 
     def _ends(self, rows: DataFrame, steps: int, future: DataFrame | None) -> DataFrame:
@@ -253,10 +250,37 @@ class LagForecaster:
         )
         return materialize(origins)
 
-    def _continued(self, origins: DataFrame, steps: int, also: str) -> DataFrame:
-        """A row per origin and step with what is ``predicted``, and one more column."""
+    def _continued(self, origins: DataFrame, steps: int, *also: str) -> DataFrame:
+        """A row per origin and step with what is ``predicted``, and some more columns."""
         if steps < 1:
             raise SettingsError("a forecast needs at least one step")
+        scheme = self.model.scheme.acting(self.model.header)
+        if isinstance(scheme, ShardedScheme):
+            made = self._in_one_visit(origins, steps, scheme)
+        else:
+            made = self._step_by_step(origins, steps)
+        return made.selectExpr("*", f"explode(sequence(1, {steps})) AS step").selectExpr(
+            *quoted(self.layout.series),
+            f"{literal(self.layout.targets)}[{_TARGET}] AS target",
+            f"{NUMBER} AS origin",
+            "step",
+            *also,
+            f"{OUTPUTS}[step - 1] AS predicted",
+        )
+
+    def _in_one_visit(self, origins: DataFrame, steps: int, scheme: ShardedScheme) -> DataFrame:
+        """Append the ``OUTPUTS`` of all steps. An origin meets its model and Python only once."""
+        header = self.model.header
+        values = [NUMBER, *(f"_path[{k}]" for k in range(self.inputs.lags))]
+        for step in range(1, steps + 1):
+            values += map(self.inputs.at_step(self.layout, step).get, self.layout.overlay_columns)
+        features = aliased({f"f{k}": f"double({value})" for k, value in enumerate(values)})
+        asked = origins.selectExpr("* EXCEPT (_path)", f"struct({', '.join(features)}) {FEATURES}")
+        kernel = Recursion(scheme.learner(layout_of(header), 0), steps, **asdict(self.inputs))
+        return with_outputs(asked, scheme.models(self.model.parts), header.keys, kernel)
+
+    def _step_by_step(self, origins: DataFrame, steps: int) -> DataFrame:
+        """Append the ``OUTPUTS`` of all steps, asking the scheme once for each."""
         inputs, paths = self.inputs, origins
         carried = quoted(name for name in origins.columns if name != "_path")
         for step in range(1, steps + 1):
@@ -266,14 +290,31 @@ class LagForecaster:
                 *carried, f"array_prepend(_path, {inputs.restored(PREDICTION)}) AS _path"
             )
             paths = evaluated_once(paths, "_path") if step % STEPS_PER_PLAN else materialize(paths)
-        return paths.selectExpr("*", f"explode(sequence(1, {steps})) AS step").selectExpr(
-            *quoted(self.layout.series),
-            f"{literal(self.layout.targets)}[{_TARGET}] AS target",
-            f"{NUMBER} AS origin",
-            "step",
-            also,
-            f"_path[{steps} - step] AS predicted",
-        )
+        return paths.selectExpr("*", f"reverse(slice(_path, 1, {steps})) AS {OUTPUTS}")
+
+
+def _fitted(
+    scheme: Scheme,
+    lagged: DataFrame,
+    layout: SeriesLayout,
+    inputs: LagInputs,
+    shared: bool,
+    also_by: Sequence[str] = (),
+) -> Model:
+    """The models that predict each row that has all its lags."""
+    complete = lagged.where(f"{NUMBER} > {inputs.lags}")
+    origins = _per_target(complete, layout, inputs.lags, 1, kept=also_by)
+    predictors = inputs.at_step(layout, 1)
+    examples = inputs.with_units(origins).selectExpr(
+        *quoted([*layout.series, _TARGET, *also_by, ROW]),
+        *aliased(predictors | {_VALUE: inputs.measured("_actual[0]")}),
+    )
+    keys = [*(() if shared else layout.series), _TARGET, *also_by]
+    return fit(scheme, examples, Header(numeric(*predictors), Field(_VALUE), keys), ROW)
+
+
+def _periods(lagged: DataFrame, layout: SeriesLayout) -> DataFrame:
+    return series_timing(lagged, layout).select(*quoted(layout.series), "period")
 
 
 def _lagged(rows: DataFrame, layout: SeriesLayout, lags: int) -> DataFrame:
@@ -287,7 +328,12 @@ def _coming(name: str) -> str:
 
 
 def _per_target(
-    lagged: DataFrame, layout: SeriesLayout, lags: int, back: int, steps: int = 1
+    lagged: DataFrame,
+    layout: SeriesLayout,
+    lags: int,
+    back: int,
+    steps: int = 1,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """The origins that lie so many rows ``back``, with the ``_actual`` values of their steps."""
 
@@ -305,7 +351,7 @@ def _per_target(
     )
     plan = array(f"struct({', '.join(aliased(entry))})" for entry in plans)
     return lagged.selectExpr(
-        *quoted([*layout.series, ROW]),
+        *quoted([*layout.series, ROW, *kept]),
         f"{NUMBER} - {back} AS {NUMBER}",
         f"{plan} AS _plan",
         f"inline({targets})",

@@ -13,6 +13,7 @@ from learnframe import InputError, ModelError
 from learnframe.forecasting import (
     Forecasters,
     LagForecaster,
+    LagInputs,
     SeriesLayout,
     extend,
     fit_forecasters,
@@ -22,7 +23,7 @@ from learnframe.forecasting import (
     rebuild,
 )
 from learnframe.schemes import DecisionTree, LinearRegression
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of, setting
 
 LAYOUT = SeriesLayout(["shop"], "id", ["y"], "t")
 
@@ -165,6 +166,30 @@ def test_a_backtest_from_all_origins_equals_a_loop_over_them(spark):
             assert made.b_upper_bound - made.b_predicted == pytest.approx(learned.z * sd)
 
 
+@pytest.mark.parametrize("inputs", [LagInputs(3), LagInputs(3, trend=False, relative=True)])
+def test_all_steps_in_one_visit_equal_one_step_at_a_time(spark, monkeypatch, inputs):
+    walks = np.random.default_rng(7).normal(size=(300, 3)).cumsum(axis=0).tolist()
+    points = [("walk", t, *line) for t, line in enumerate(walks)]
+    points += [("flat", t, 0.1, 5.0, 1.0) for t in range(280, 300)]
+    points += [("unlearned", t, 1.0 * t, 2.0, 0.0) for t in range(295, 300)]
+    rows = spark.createDataFrame(points, ["name", "t", "a", "b", "x"])
+    past, planned = rows.where("t < 298"), rows.where("t >= 298")
+    layout = SeriesLayout(["name"], "t", ["a", "b"], "t", ["x"])
+    trees = LagForecaster.learn(past, layout, DecisionTree(), inputs, error_steps=0)
+
+    made = trees.forecast_per_target(past, 3, planned)
+    assert plan_of(made).count("ArrowEvalPython") == 1
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shuffled = rows_of(trees.forecast_per_target(past, 3, planned))
+    monkeypatch.setattr(
+        LagForecaster, "_in_one_visit", lambda own, rows, steps, _: own._step_by_step(rows, steps)
+    )
+    expected = rows_of(trees.forecast_per_target(past, 3, planned))
+    assert {row["name"] for row in expected if row["predicted"] is None} == {"unlearned"}
+    assert_same_rows(rows_of(made), expected, 1e-12)
+    assert_same_rows(shuffled, expected, 1e-12)
+
+
 def test_unfit_inputs_and_models_are_refused(spark, tables, tmp_path):
     rows = lines(spark, {"s": 1.0})
     for broken in (
