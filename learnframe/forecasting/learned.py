@@ -25,7 +25,7 @@ from learnframe.kernels.recursion import FARTHEST_JUMP, Recursion
 from learnframe.model import Model, fit
 from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import lookup, side_by_side
-from learnframe.plans.lineage import materialize
+from learnframe.plans.lineage import materialize, materialize_per_group
 from learnframe.plans.ordering import first_rows, lag_name, with_lags
 from learnframe.plans.projections import evaluated_once, with_costly_columns
 from learnframe.schemes.base import PREDICTION, Scheme
@@ -135,6 +135,45 @@ class LagForecaster:
         """
         return self._backtest(_lagged(rows, self.layout, self.inputs.lags), steps)
 
+    @classmethod
+    def backtest_with_refits(
+        cls,
+        rows: DataFrame,
+        layout: SeriesLayout,
+        scheme: Scheme,
+        steps: int,
+        lags: int | LagInputs = 12,
+        shared: bool = False,
+        shares: Sequence[float] = (0.5, 0.75),
+    ) -> DataFrame:
+        """A :meth:`backtest` in which no forecast is of a row that its model has learned.
+
+        Each of the rising ``shares`` gives a fit to that first part of every series, rounded down.
+        An origin uses the latest fit that ends at or before it, and tells its ``fit_no`` (from 1)
+        and the number of the last row that it was ``trained_until``. Earlier origins are left out,
+        and a fit without any example predicts null. All fits are trained in the same passes.
+        Series are cut by their own rows, so a ``shared`` model may know later times of others.
+        """
+        if not shares or any(a >= b for a, b in zip([0, *shares], [*shares, 1])):
+            raise SettingsError("the shares of the fits must rise and lie between 0 and 1")
+        inputs = LagInputs(lags) if isinstance(lags, int) else lags
+        lagged, series = _lagged(rows, layout, inputs.lags), layout.series
+        ends = array(f"floor(count(*) * {literal(float(share))})" for share in shares)
+        per_series = lagged.groupBy(*quoted(series)).agg(*columns({"_ends": ends}))
+        marked = lookup(lagged, materialize_per_group(per_series, series), series)
+        end_of_fit = "try_element_at(_ends, fit_no)"
+
+        per_fit = marked.selectExpr("*", f"explode(sequence(1, {len(shares)})) AS fit_no")
+        examples = per_fit.where(f"{NUMBER} <= {end_of_fit}")
+        model = _fitted(scheme, examples, layout, inputs, shared, ["fit_no"])
+
+        latest = f"nullif(size(filter(_ends, _end -> _end <= {NUMBER})), 0)"
+        origins = marked.where(f"{NUMBER} >= _ends[0]").selectExpr(
+            "*", f"{latest} AS fit_no", f"{end_of_fit} AS trained_until"
+        )
+        refitted = cls(layout, inputs, Z_95, model, _periods(lagged, layout))
+        return refitted._backtest(origins, steps, ["fit_no", "trained_until"])
+
     def bounded_by(self, backtest: DataFrame, was_learned: bool = False) -> LagForecaster:
         """With the sample deviation of a backtest's errors per series, target and step.
 

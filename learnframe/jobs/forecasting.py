@@ -22,7 +22,8 @@ from learnframe.forecasting import (
 )
 from learnframe.functions.sql import array
 from learnframe.jobs.cases import SERIES_ID, TIMED, output_folder, stored_forecasters
-from learnframe.schemes import LinearRegression, RandomForest, Scheme
+from learnframe.operators.metrics import judge_numbers, measure, number_measures
+from learnframe.schemes import DecisionTree, LinearRegression, RandomForest, Scheme
 from learnframe.sources.tables import read_table, write_rows
 
 WITH_OVERLAY = replace(TIMED, overlays=["x"])
@@ -154,6 +155,28 @@ def forecast_backtest_bounds(
     return forecaster.with_bounds(both).select(*described, "step_sd", "lower_bound", "upper_bound")
 
 
+def forecast_backtest_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    steps: int = 7,
+    scheme: Scheme = DecisionTree(max_depth=9, min_leaf_rows=20),
+) -> DataFrame:
+    """Measure shared trees only on rows that they have not learned, refitting them as time goes on.
+
+    Returns the errors of every series at each horizon over the later half of its history. All
+    forecasts are written to ``<output>/backtest``.
+    """
+    inputs = LagInputs(12, trend=False, relative=True)
+    tested = LagForecaster.backtest_with_refits(
+        _points(spark, data_dir), TIMED, scheme, steps, inputs, shared=True
+    )
+    written = write_rows(tested, f"{output_folder(spark, output)}/backtest")
+    errors = {name: number_measures()[name] for name in ("total", "mae", "rmse")}
+    errors |= {"bias": "avg(predicted - actual)", "step_sd": "stddev(predicted - actual)"}
+    return measure(judge_numbers(written, "actual", "predicted"), errors, [SERIES_ID, "step"])
+
+
 def evaluate_saved_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step errors of stored forecasters since their training, to see which to rebuild."""
     forecasters = stored_forecasters(spark, data_dir, WITH_OVERLAY)

@@ -11,7 +11,7 @@ import pytest
 from learnframe.forecasting import LagForecaster
 from learnframe.jobs import forecasting
 from tests.brute_force import having, is_finite, matrix, solve
-from tests.helpers import assert_same_rows, grouped, pick
+from tests.helpers import assert_same_rows, grouped, pick, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -248,3 +248,32 @@ def test_backtested_trees_have_bounds_from_their_own_errors(spark, large_tables,
     assert np.mean(errors <= 1.96 * sds) >= 0.85 and errors.sum() <= 0.6 * by_repeating.sum()
     saved = LagForecaster.load(spark, f"{tmp_path}/forecasters")
     assert (saved.inputs.lags, saved.errors.count()) == (12, len(ends) / 7)
+
+
+def test_refitted_trees_are_measured_on_rows_they_never_learned(spark, large_tables, tmp_path):
+    result = large_tables.run(forecasting.forecast_backtest_refit, output=str(tmp_path))
+    per_series = grouped(rows_of(spark.read.parquet(f"{tmp_path}/backtest")), "series_id")
+    expected, by_repeating = [], 0
+    for series_id, points in grouped(large_tables["series_points"], "series_id").items():
+        values = [point["y1"] for point in having(in_time_order(points), "y1")]
+        ends = [len(values) // 2, 3 * len(values) // 4]
+        per_step = grouped(per_series.pop(series_id, []), "step")
+        for step in range(1, 8):
+            origins = range(max(12, ends[0]), len(values) - step + 1)
+            rows = sorted(per_step.get(step, []), key=lambda row: row["origin"])
+            assert [(row["origin"], row["trained_until"], row["actual"]) for row in rows] == [
+                (origin, ends[origin >= ends[1]], values[origin + step - 1]) for origin in origins
+            ]
+            by_repeating += sum(abs(values[at + step - 1] - values[at - 1]) for at in origins)
+            if errors := [row["predicted"] - row["actual"] for row in rows]:
+                measures = {
+                    "total": len(errors),
+                    "mae": np.mean(np.abs(errors)),
+                    "rmse": np.sqrt(np.mean(np.square(errors))),
+                    "bias": np.mean(errors),
+                    "step_sd": np.std(errors, ddof=1) if errors[1:] else None,
+                }
+                expected.append({"series_id": series_id, "step": step} | measures)
+    assert not per_series
+    assert_same_rows(result, expected)
+    assert sum(row["mae"] * row["total"] for row in result) <= 0.8 * by_repeating

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from learnframe import InputError, ModelError
+from learnframe import InputError, ModelError, SettingsError
 from learnframe.forecasting import (
     Forecasters,
     LagForecaster,
@@ -190,6 +190,33 @@ def test_all_steps_in_one_visit_equal_one_step_at_a_time(spark, monkeypatch, inp
     assert_same_rows(shuffled, expected, 1e-12)
 
 
+def test_a_backtest_with_refits_equals_a_loop_that_never_looks_ahead(spark):
+    chance, shares = np.random.default_rng(8), (0.4, 0.6, 0.9)
+    series = {name: chance.normal(size=n).cumsum() for name, n in {"hot": 700, "short": 31}.items()}
+    points = [(name, t, t, y) for name in series for t, y in enumerate(series[name].tolist())]
+    odd = [("lone", 0, 0, 1.0), ("hot", 900, None, 1.0), ("hot", 901, 5, None)]
+    rows = spark.createDataFrame(points + odd, "shop string, id long, t long, y double")
+    expected = []
+    for name, y in series.items():
+        ends = [math.floor(len(y) * share) for share in shares]
+        for fit_no, (end, next_end) in enumerate(zip(ends, [*ends[1:], len(y)]), 1):
+            inputs = [[1, t + 1, y[t - 1], y[t - 2]] for t in range(2, end)]
+            weights = np.linalg.lstsq(inputs, y[2:end])[0]
+            known = {"shop": name, "target": "y", "fit_no": fit_no, "trained_until": end}
+            for origin in range(end, next_end):
+                path = list(y[origin - 2 : origin])
+                for step, t in enumerate(range(origin, len(y))[:2], 1):
+                    path.append(weights @ [1, t + 1, path[-1], path[-2]])
+                    made = {"origin": origin, "step": step, "actual": y[t], "predicted": path[-1]}
+                    expected.append(known | made)
+    scheme = LinearRegression()
+    tested = LagForecaster.backtest_with_refits(rows, LAYOUT, scheme, 2, lags=2, shares=shares)
+    assert_same_rows(rows_of(tested), expected, 1e-5)
+    for unusable in ((), (0, 0.5), (0.6, 0.5), (0.5, 1)):
+        with pytest.raises(SettingsError):
+            LagForecaster.backtest_with_refits(rows, LAYOUT, scheme, 2, shares=unusable)
+
+
 def test_unfit_inputs_and_models_are_refused(spark, tables, tmp_path):
     rows = lines(spark, {"s": 1.0})
     for broken in (
