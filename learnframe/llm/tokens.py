@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import re
@@ -25,7 +26,8 @@ from learnframe.llm.corpus import other_columns
 from learnframe.llm.kernels.arrays import offsets_of
 from learnframe.llm.kernels.word_encoding import WordEncoder, splits_before_blanks
 from learnframe.llm.workspace import stored, workspace
-from learnframe.plans.lineage import spread
+from learnframe.plans.lineage import collect_at_most, only_row, spread
+from learnframe.plans.projections import with_count_at_most
 from learnframe.sources.files import Folder
 
 TOKENIZER_FOLDER = "TOKENIZER_DIR"
@@ -40,6 +42,8 @@ _LONG_BLANK = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_RUN},}})(?={_BLANK}|\Z
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 ENTRIES = f"doc_id long, {TOTALS}"
+# The ids of a batch are described to the scan of earlier entries as at most so many ranges.
+ID_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -134,6 +138,9 @@ class TokenLedger:
     Entries and totals are written to a fresh place and take effect with a small commit file that
     names the batch. A batch that was cut short so leaves no trace, and one that comes again is
     skipped. Of two writers at the same time, the later is refused.
+
+    Entries lie in the order of their ids, and a batch asks only for the ranges of its own. Parquet
+    so skips all others: new ids read no entry, and a few revisions only the pages that hold them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -154,20 +161,26 @@ class TokenLedger:
         for the same document and tokenizer, the one with most tokens counts, ties going to the
         greater source and language. An empty batch changes nothing, but is committed.
         """
-        state = self._state()
-        if str(batch_id) in state["batches"]:
+        state, batch_id = self._state(), str(batch_id)
+        if batch_id in state["batches"] or self._folder.has(_marker(batch_id)):
             return False
         held = self._read(ENTRIES, state["entries"])
         counts, deleted = (held.limit(0) if rows is None else rows for rows in (counts, deleted))
         with workspace(self._spark) as keep:
             added = keep(_as_entries(counts))
-            changes = _summed(added.unionByName(_retractions(held, added, deleted)), "doc_id")
-            entries = self._write(changes)
+            gone = keep(deleted.selectExpr("bigint(doc_id) AS doc_id"))
+            near = held.where(_ranges_of(added.select("doc_id").union(gone)))
+            changes = _summed(added.unionByName(_retractions(near, added, gone)), "doc_id")
+            entries = self._write(changes.orderBy("doc_id"))
         before = self._read(TOTALS, state["totals"])
         after = _summed(before.unionByName(self._read(ENTRIES, [entries]).drop("doc_id")))
+        # A commit names only its own batch, so that of the one before needs its marker first.
+        for marker in map(_marker, state["batches"]):
+            if not self._folder.has(marker):
+                self._folder.create(marker, b"")
         self._publish(
             state,
-            batches=[*state["batches"], str(batch_id)],
+            batches=[batch_id],
             entries=[*state["entries"], entries],
             totals=[self._write(after)],
         )
@@ -185,7 +198,7 @@ class TokenLedger:
         """Let entries that cancel out drop from what later batches read. No file is removed."""
         state = self._state()
         current = _summed(self._read(ENTRIES, state["entries"]), "doc_id")
-        self._publish(state, entries=[self._write(current)])
+        self._publish(state, entries=[self._write(current.orderBy("doc_id"))])
 
     def _state(self) -> dict:
         commits = self._folder.names("commits")
@@ -227,6 +240,24 @@ def _rank_encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
     return encode
 
 
+def _marker(batch_id: str) -> str:
+    """The file that shows that a batch was committed. Any id gives a legal name."""
+    return f"batches/{hashlib.sha256(batch_id.encode(errors='surrogatepass')).hexdigest()}"
+
+
+def _ranges_of(ids: DataFrame) -> str:
+    """A condition that every ``doc_id`` meets: tight ranges with about equally many in each."""
+    shares = literal([part / ID_RANGES for part in range(1, ID_RANGES + 1)])
+    (cuts,) = only_row(ids.selectExpr(f"percentile_approx(doc_id, {shares})"))
+    if cuts is None:
+        return "false"
+    ascending = f"array({', '.join(f'{cut}L' for cut in sorted(set(cuts)))})"
+    placed = with_count_at_most(ids.dropna(), "part", ascending, "doc_id", ID_RANGES)
+    ends = placed.groupBy("part").agg(F.min("doc_id"), F.max("doc_id"))
+    ranges = collect_at_most(ends, ID_RANGES + 1, "ranges of ids")
+    return " OR ".join(f"(doc_id >= {low}L AND doc_id <= {high}L)" for _, low, high in ranges)
+
+
 def _as_entries(counts: DataFrame) -> DataFrame:
     counted = "coalesce(bigint(tokens), 0) tokens, string(source) source, string(lang) lang"
     keyed = counts.where("doc_id IS NOT NULL").selectExpr(

@@ -1,5 +1,6 @@
 """Token counts against known encodings, and the ledger against counting everything again."""
 
+import json
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 
 from learnframe import SettingsError
 from learnframe.llm import Tokenizer, TokenLedger, count_tokens
+from learnframe.llm.tokens import _ranges_of
 from learnframe.sources.files import Folder
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, frame, prose, with_clashes
@@ -110,3 +112,34 @@ def test_a_batch_that_is_cut_short_leaves_no_trace(spark, tmp_path, monkeypatch)
     assert totals_of(ledger) == {}
     assert ledger.commit("first", batch)
     assert totals_of(ledger) == {("v", "a", "en"): (1, 5)}
+
+
+def test_a_small_batch_reads_few_of_the_earlier_entries(spark, tmp_path):
+    def rows_scanned(ids) -> int:
+        near = spark.read.parquet(str(tmp_path / table)).where(_ranges_of(deletions(spark, ids)))
+        near.collect()
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    ledger, size = TokenLedger(spark, str(tmp_path)), 600_000
+    crawl = spark.range(size).selectExpr(
+        f"id * 7919 % {size} doc_id", "'v' tokenizer", "'web' source", "'en' lang", "2 tokens"
+    )
+    ledger.commit("crawl", crawl)
+    (table,) = json.loads(max(tmp_path.glob("commits/*.json")).read_text())["entries"]
+    scattered = [5, 300_000, size - 1]
+    assert 0 < rows_scanned(scattered) <= size / 8
+    assert rows_scanned(range(size, size + 1000)) == 0
+    ledger.commit("takedown", deleted=deletions(spark, scattered))
+    assert totals_of(ledger) == {("v", "web", "en"): (size - 3, 2 * (size - 3))}
+
+
+def test_extreme_ids_are_revised_and_a_commit_names_only_its_own_batch(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    ids = [-(2**63), 2**63 - 1, *range(2**62, 2**62 + 200), *range(-100, 100)]
+    for tokens in (1, 2, 3):
+        batch = counts(spark, [(key, "v", "a", "en", tokens) for key in ids])
+        assert ledger.commit(f"../{tokens}", batch)
+    assert not any(ledger.commit(f"../{tokens}", deleted=batch) for tokens in (1, 2, 3))
+    assert totals_of(ledger) == {("v", "a", "en"): (len(ids), 3 * len(ids))}
+    assert json.loads(max(tmp_path.glob("commits/*.json")).read_text())["batches"] == ["../3"]
