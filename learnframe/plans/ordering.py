@@ -7,6 +7,7 @@ ones reaches it as a single carried row. Groups that fit in a slice are not cut
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ ROWS_PER_TASK = 4_000_000
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 PROBES_PER_SLICE = 16
-# A group is cut once it would fill about this many slices.
+# A group is cut once it would fill about this many slices, or a single one of full size.
 CUTS_OF_A_LARGE_GROUP = 4
 # Up to this many rows per group, Spark applies a rank limit in every task before the shuffle.
 TASK_SIDE_LIMIT = 1000
@@ -66,8 +67,11 @@ class Slices:
         place = f"named_struct('group', {group}, 'order', struct({listed(order)}))"
         places = rows.selectExpr(f"{place} AS place")
         total = places.count()
-        tasks = max(parallelism(rows), total // (task_rows or ROWS_PER_TASK))
-        cuts = _cuts(places, total, min(SLICES_PER_TASK * tasks, MAX_SLICES))
+        task_rows = task_rows or ROWS_PER_TASK
+        tasks = max(parallelism(rows), total // task_rows)
+        # Uncut groups are hashed to tasks and may collide, so each must be far from filling one.
+        least_cuts = min(math.ceil(tasks * task_rows / max(total, 1)), CUTS_OF_A_LARGE_GROUP)
+        cuts = _cuts(places, total, min(SLICES_PER_TASK * tasks, MAX_SLICES), least_cuts)
         if not cuts:
             uncut = rows.selectExpr("*", f"cast(NULL AS int) AS {SLICE}")
             return cls(uncut, tuple(by), tuple(order), False, tasks)
@@ -222,8 +226,8 @@ def _with_carry(rows: DataFrame, carry: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(carry), SLICE, "left")
 
 
-def _cuts(places: DataFrame, total: int, slices: int) -> list[str]:
-    """Evenly spaced places inside the large groups, ascending, as JSON.
+def _cuts(places: DataFrame, total: int, slices: int, least_cuts: int) -> list[str]:
+    """Evenly spaced places inside the groups that get ``least_cuts`` of them, ascending, as JSON.
 
     They are read off a probe of bounded size. Any cuts give the same results; these only
     balance the work.
@@ -233,4 +237,4 @@ def _cuts(places: DataFrame, total: int, slices: int) -> list[str]:
     picked = places.sample(share, seed=1).selectExpr(f"explode({spaced}) AS place")
     cuts = picked.select(as_json("struct(place.group)"), as_json("place")).collect()
     per_group = Counter(group for group, _ in cuts)
-    return [place for group, place in cuts if per_group[group] >= CUTS_OF_A_LARGE_GROUP]
+    return [place for group, place in cuts if per_group[group] >= least_cuts]

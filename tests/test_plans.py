@@ -44,6 +44,14 @@ def test_hot_groups_are_cut_and_small_ones_are_not(frame):
     assert all(len(grouped(rows, "key")) == 1 and len(rows) < 300 for rows in per_slice.values())
 
 
+def test_groups_that_half_fill_a_task_do_not_pile_up_in_one(spark):
+    rows = spark.range(28_000).selectExpr("id % 24 AS key", "id")
+    counted = running_sums(rows, ["key"], ["id"], {"n": "1"}, task_rows=2000)
+    found = rows_of(counted.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(found) == 28_000 and all(row["n"] == row["id"] // 24 + 1 for row in found)
+    assert max(map(len, grouped(found, "task").values())) < 1.5 * 2000
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_sums(frame, records, by):
     term = "coalesce(value, 0)"
