@@ -12,8 +12,12 @@ from learnframe import (
     FieldType,
     Header,
     TrainingSettings,
+    fit,
+    load_model,
     nominal,
     numeric,
+    save_model,
+    score,
     train,
 )
 from learnframe.plans import shards, weight_slices
@@ -57,3 +61,21 @@ def test_folds_with_many_weights_reach_the_same_models_without_a_state_of_all(ro
     assert all(head["converged"] and len(head["named"]) < 300 for head in heads)
     assert result.trial_model.parts["weights"].count() > 1200
     assert probabilities(result.predictions()) == pytest.approx(expected, abs=3e-4)
+
+
+def test_a_wide_model_is_saved_scored_and_described_as_a_table(spark, rows, monkeypatch, tmp_path):
+    def described(model) -> list[tuple[str, float]]:
+        lines = [line.split(" * ") for line in model.describe().first().model_text.splitlines()]
+        return [(line[1], float(line[0])) for line in lines if len(line) == 2]
+
+    plain = fit(LOGISTIC, rows, HEADER, "id")
+    in_slices(monkeypatch)
+    save_model(fit(LOGISTIC, rows, HEADER, "id"), str(tmp_path))
+    wide = load_model(spark, str(tmp_path))
+    whole, head = (len(model.parts["models"].first().parameters) for model in (plain, wide))
+    assert head < whole / 5
+    later = rows.replace({"1": "unseen", "2": None}, subset="code")
+    expected = probabilities(score(later, plain, True))
+    assert probabilities(score(later, wide, True)) == pytest.approx(expected, abs=3e-4)
+    weights = [(term, pytest.approx(weight, abs=5e-4)) for term, weight in described(plain)]
+    assert described(wide) == weights
