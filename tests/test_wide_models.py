@@ -20,8 +20,10 @@ from learnframe import (
     score,
     train,
 )
+from learnframe.operators.filters import RemoveFields
 from learnframe.plans import shards, weight_slices
-from learnframe.schemes import LogisticRegression
+from learnframe.schemes import Filtered, LogisticRegression
+from tests.helpers import checkpoints_of
 
 LOGISTIC = LogisticRegression(ridge=0.05, tolerance=1e-7)
 WORDS = Field("words", FieldType.VECTOR, size=900)
@@ -79,3 +81,26 @@ def test_a_wide_model_is_saved_scored_and_described_as_a_table(spark, rows, monk
     assert probabilities(score(later, wide, True)) == pytest.approx(expected, abs=3e-4)
     weights = [(term, pytest.approx(weight, abs=5e-4)) for term, weight in described(plain)]
     assert described(wide) == weights
+
+
+def test_wide_strata_are_sliced_each_on_its_own_beside_small_ones(rows, monkeypatch):
+    header, medium = HEADER.keyed_by("site"), rows.where("site = 'medium'")
+    expected = probabilities(score(rows, fit(LOGISTIC, rows, header, "id"), True))
+    in_slices(monkeypatch)
+    family, alone = (fit(LOGISTIC, own, header, "id") for own in (rows, medium))
+    assert {row.site for row in family.parts["weights"].collect()} == {"large", "medium"}
+    assert probabilities(score(rows, family, True)) == pytest.approx(expected, abs=3e-4)
+    own = family.parts["weights"].where("site = 'medium'")
+    assert sorted(own.collect()) == sorted(alone.parts["weights"].collect())
+
+
+def test_a_chain_of_filters_leaves_one_copy_of_the_rows_to_its_scheme(spark, rows, monkeypatch):
+    before, stored = checkpoints_of(spark), []
+
+    def noting(*_):
+        stored.extend(checkpoints_of(spark) - before)
+        return {}
+
+    monkeypatch.setattr(LogisticRegression, "fit", noting)
+    Filtered(LOGISTIC, [RemoveFields()] * 3).fit(rows, HEADER)
+    assert len(stored) == 1
