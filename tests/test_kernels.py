@@ -165,3 +165,16 @@ def test_a_wide_summary_travels_as_the_entries_that_rows_touched():
     packed = records.dumped([summary, np.ones(5000)])
     assert len(packed) < 50_000
     assert all(map(np.array_equal, records.loaded(packed), [summary, np.ones(5000)]))
+
+
+def test_a_forest_on_very_many_codes_takes_one_pass_per_level_and_is_the_same(monkeypatch):
+    chance = np.random.default_rng(0)
+    codes = np.where(chance.random(900) < 0.1, np.nan, chance.integers(0, 60, 900) * 500)
+    x = np.column_stack([chance.normal(size=(900, 2)), codes, chance.integers(0, 3, 900)])
+    y = np.digitize(x[:, 0] + np.nan_to_num(codes) % 3 + x[:, 3], [1, 3]).astype(float)
+    learner = ForestLearner(Layout((0, 0, 30_000, 3)), 3, 5, 8, 2, trees=6, field_share=0.5, seed=1)
+    wide, totals = trained(learner, x, y)
+    assert len(totals) == 1 + 5
+    monkeypatch.setattr(trees, "WIDE_CODES", 30_000)
+    plain, _ = trained(learner, x, y)
+    np.testing.assert_equal(wide.parameters["trees"], plain.parameters["trees"])
