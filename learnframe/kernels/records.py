@@ -27,6 +27,7 @@ COLUMN_TYPES = {
     "part": pa.int64(),
     "shard": pa.binary(),
     "state": pa.binary(),
+    "brief": pa.binary(),
     "summary": pa.binary(),
     "parameters": pa.string(),
     "piece": pa.int64(),
@@ -91,6 +92,11 @@ def first_state(learner: Learner, profile_json: str) -> State:
     return state
 
 
+def brief(learner: Learner, state: State) -> State:
+    """As much of a state as travels to its shards."""
+    return State(**vars(learner.for_shards(state)) | {"sizes": state.sizes})
+
+
 def stored_parameters(state: State) -> str:
     return json.dumps(state.parameters | {"sizes": state.sizes}, default=np.ndarray.tolist)
 
@@ -112,7 +118,7 @@ def pack_or_train(learner: Learner, piece: pa.Table) -> dict:
 
 def start(learner: Learner, records: Records) -> Records:
     for record in records:
-        yield record | {"state": pickle.dumps(first_state(learner, record["profile"]))}
+        yield record | _pickled(learner, first_state(learner, record["profile"]))
 
 
 def summarize(learner: Learner, states: dict[str, State], records: Records) -> Records:
@@ -162,7 +168,11 @@ def advance(learner: Learner, records: Records) -> Records:
         if state.parameters:
             yield {"group": record["group"], "parameters": stored_parameters(state)}
         else:
-            yield {"group": record["group"], "state": pickle.dumps(state)}
+            yield {"group": record["group"]} | _pickled(learner, state)
+
+
+def _pickled(learner: Learner, state: State) -> dict[str, bytes]:
+    return {"state": pickle.dumps(state), "brief": pickle.dumps(brief(learner, state))}
 
 
 def _packed(shard: Shard) -> bytes:

@@ -1,5 +1,12 @@
 """What is carried from pass to pass, or merged in one task, stays small."""
 
+import json
+
+import numpy as np
+
+from learnframe.kernels import records
+from learnframe.kernels.base import Layout
+from learnframe.kernels.squares import LeastSquaresLearner
 from learnframe.plans.lineage import materialize, release
 from tests.helpers import checkpoints_of
 
@@ -13,3 +20,12 @@ def test_the_size_estimate_of_a_state_does_not_grow_from_round_to_round(spark):
     before = checkpoints_of(spark)
     release(state)
     assert len(before - checkpoints_of(spark)) == 1
+
+
+def test_shards_get_only_the_direction_of_a_regression_whose_state_is_in_a_table():
+    learner = LeastSquaresLearner(Layout((5000,)), 0, penalty=1)
+    profile = json.dumps({"rows": 9000, "scaling": {"sds": [1]}, "sizes": [5000]})
+    (started,) = records.start(learner, [{"group": "{}", "profile": profile}])
+    summary = records.dumped(np.ones((3, 5001)))
+    (advanced,) = records.advance(learner, [started | {"summary": summary}])
+    assert len(advanced["brief"]) < len(advanced["state"]) / 4
