@@ -3,7 +3,7 @@
 All work is done on origins: a row per series, target and point from which to forecast. An origin
 has its row ``NUMBER``, the latest values as ``_path`` and the coming rows as ``_plan``. Each step
 predicts all origins at once, so a backtest from every row is no more passes than one forecast.
-Models that predict in Python take all steps of an origin in one visit.
+Linear models, and those that predict in Python, take all steps of an origin in one visit.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from learnframe.fields import ROW, Field, Header, numeric
 from learnframe.forecasting.fitting import series_timing
 from learnframe.forecasting.forecasters import NUMBER, Z_95
 from learnframe.forecasting.series import ORDER, TIME, SeriesLayout, prime
-from learnframe.functions.sql import aliased, array, columns, listed, literal, quoted
+from learnframe.functions.sql import aliased, all_known, array, columns, listed, literal, quoted
 from learnframe.kernels.records import FEATURES
 from learnframe.kernels.recursion import FARTHEST_JUMP, Recursion
 from learnframe.model import Model, fit
@@ -27,15 +27,18 @@ from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import lookup, side_by_side
 from learnframe.plans.lineage import materialize, materialize_per_group
 from learnframe.plans.ordering import first_rows, lag_name, with_lags
-from learnframe.plans.projections import evaluated_once, with_costly_columns
+from learnframe.plans.projections import evaluated_once, with_costly_columns, with_long_expressions
 from learnframe.schemes.base import PREDICTION, Scheme
 from learnframe.schemes.features import layout_of
+from learnframe.schemes.linear import FIT, LinearModel
 from learnframe.schemes.sharded import ShardedScheme
 from learnframe.sources.model_store import model_content, model_from_content
 from learnframe.sources.snapshots import Snapshots
 
 # The plan grows with every step, so its lineage is cut after this many.
 STEPS_PER_PLAN = 8
+# A backtest shuffles runs of so many neighbouring origins, which share their values and their fit.
+RUN_ORIGINS = 128
 _TARGET = "_target"
 _VALUE = "_value"
 _TREND = "_trend"
@@ -133,7 +136,7 @@ class LagForecaster:
         ``actual`` and the ``predicted`` value. Only values up to the origin are used, but the
         overlays of later rows are known. Steps beyond the end of a series are left out.
         """
-        return self._backtest(_lagged(rows, self.layout, self.inputs.lags), steps)
+        return materialize(self._backtest(_lagged(rows, self.layout, 1), steps))
 
     @classmethod
     def backtest_with_refits(
@@ -168,11 +171,9 @@ class LagForecaster:
         model = _fitted(scheme, examples, layout, inputs, shared, ["fit_no"])
 
         latest = f"nullif(size(filter(_ends, _end -> _end <= {NUMBER})), 0)"
-        origins = marked.where(f"{NUMBER} >= _ends[0]").selectExpr(
-            "*", f"{latest} AS fit_no", f"{end_of_fit} AS trained_until"
-        )
+        origins = marked.selectExpr("*", f"{latest} AS fit_no", f"{end_of_fit} AS trained_until")
         refitted = cls(layout, inputs, Z_95, model, _periods(lagged, layout))
-        return refitted._backtest(origins, steps, ["fit_no", "trained_until"])
+        return materialize(refitted._backtest(origins, steps, ["fit_no", "trained_until"]))
 
     def bounded_by(self, backtest: DataFrame, was_learned: bool = False) -> LagForecaster:
         """With the sample deviation of a backtest's errors per series, target and step.
@@ -187,7 +188,7 @@ class LagForecaster:
         if was_learned:
             fitted = len(self.model.header.predictors) + 1
             factor = f"sqrt((trained + {fitted}) / greatest(trained - {fitted}, 1))"
-            sds = lookup(sds, self.model.groups, self.model.header.keys)
+            sds = lookup(materialize(sds), self.model.groups, self.model.header.keys)
             sds = sds.withColumn("sd", F.expr(f"sd * {factor}"))
         per_step = F.expr("map_from_entries(collect_list(struct(step, sd))) AS step_sds")
         return replace(self, errors=materialize(sds.groupBy(*keys).agg(per_step)))
@@ -259,14 +260,23 @@ class LagForecaster:
         return cls(**content | restored)
 
     def _backtest(self, lagged: DataFrame, steps: int, kept: Sequence[str] = ()) -> DataFrame:
-        layout, lags = self.layout, self.inputs.lags
-        backwards = lagged.where(f"{NUMBER} >= {lags}").selectExpr("*", f"-{NUMBER} AS _backwards")
-        ahead = {_coming(name): name for name in [*layout.target_columns, *layout.overlay_columns]}
-        backwards = backwards.selectExpr("*", *aliased(ahead))
-        led = with_lags(backwards, layout.series, ["_backwards"], list(ahead), steps)
-        origins = _per_target(led, layout, lags, 0, steps, kept)
-        tested = self._continued(origins, steps, *kept, "_actual[step - 1] AS actual")
-        return materialize(tested.where("actual IS NOT NULL"))
+        """Rows are origins only if they know all columns that are to be ``kept``."""
+        lags = self.inputs.lags
+        runs = self._with_fits(_runs(lagged, self.layout, lags, steps, kept))
+        is_own = f"{NUMBER} >= {lags} AND {NUMBER} div {RUN_ORIGINS} = _run"
+        origins = (
+            runs.selectExpr("*", "posexplode(_origins) AS (_at, _origin)")
+            .selectExpr("*", "_origin.*")
+            .where(f"{is_own} AND {all_known(quoted(kept))}")
+            .selectExpr(
+                "* EXCEPT (_run, _origins, _origin, _at, _values, _overlays)",
+                f"reverse(slice(_values, _at + 2 - {lags}, {lags})) AS _path",
+                f"slice(_values, _at + 2, {steps}) AS _actual",
+                f"slice(_overlays, _at + 2, {steps}) AS _plan",
+            )
+        )
+        tested = self._continued(origins, steps, *kept, "get(_actual, step - 1) AS actual")
+        return tested.where("actual IS NOT NULL")
 
     def _ends(self, rows: DataFrame, steps: int, future: DataFrame | None) -> DataFrame:
         """The origins at the ends of the series."""
@@ -320,17 +330,32 @@ class LagForecaster:
 
     def _step_by_step(self, origins: DataFrame, steps: int) -> DataFrame:
         """Append the ``OUTPUTS`` of all steps, asking the scheme once for each."""
-        inputs, paths = self.inputs, origins
-        carried = quoted(name for name in origins.columns if name != "_path")
+        inputs, paths = self.inputs, self._with_fits(origins)
+        carried = quoted(name for name in paths.columns if name != "_path")
         for step in range(1, steps + 1):
             predictors = aliased(inputs.at_step(self.layout, step))
             asked = inputs.with_units(paths).selectExpr("*", *predictors)
-            paths = self.model.predict_typed(asked).selectExpr(
+            paths = self._predicted(asked).selectExpr(
                 *carried, f"array_prepend(_path, {inputs.restored(PREDICTION)}) AS _path"
             )
             paths = evaluated_once(paths, "_path") if step % STEPS_PER_PLAN else materialize(paths)
         return paths.selectExpr("*", f"reverse(slice(_path, 1, {steps})) AS {OUTPUTS}")
 
+    def _with_fits(self, rows: DataFrame) -> DataFrame:
+        """Append the ``FIT`` of a linear model, once the rows have all of its keys."""
+        header = self.model.header
+        scheme, is_due = self.model.scheme.acting(header), set(header.keys) <= set(rows.columns)
+        if isinstance(scheme, LinearModel) and is_due and FIT not in rows.columns:
+            return scheme.with_fits(self.model.parts, rows, header)
+        return rows
+
+    def _predicted(self, asked: DataFrame) -> DataFrame:
+        if FIT not in asked.columns:
+            return self.model.predict_typed(asked)
+        header = self.model.header
+        prediction = self.model.scheme.acting(header).prediction(self.model.parts, header)
+        return with_long_expressions(asked, {PREDICTION: prediction}, FIT)
+
 
 def _fitted(
     scheme: Scheme,
@@ -342,7 +367,7 @@ def _fitted(
 ) -> Model:
     """The models that predict each row that has all its lags."""
     complete = lagged.where(f"{NUMBER} > {inputs.lags}")
-    origins = _per_target(complete, layout, inputs.lags, 1, kept=also_by)
+    origins = _per_target(complete, layout, inputs.lags, also_by)
     predictors = inputs.at_step(layout, 1)
     examples = inputs.with_units(origins).selectExpr(
         *quoted([*layout.series, _TARGET, *also_by, ROW]),
@@ -362,36 +387,37 @@ def _lagged(rows: DataFrame, layout: SeriesLayout, lags: int) -> DataFrame:
     return materialize(lagged.drop(*(lag_name(TIME, k) for k in range(2, lags + 1))))
 
 
-def _coming(name: str) -> str:
-    return f"_coming{name}"
+def _runs(
+    numbered: DataFrame, layout: SeriesLayout, lags: int, steps: int, kept: Sequence[str]
+) -> DataFrame:
+    """Per ``_run`` and target, the ``_origins``, ``_values`` and ``_overlays`` that it reads."""
+    series = quoted(layout.series)
+    first, last = f"greatest({NUMBER} - {steps}, 0)", f"({NUMBER} + {lags - 1})"
+    readers = f"explode(sequence({first} div {RUN_ORIGINS}, {last} div {RUN_ORIGINS})) AS _run"
+    point = f"""struct(struct({listed([NUMBER, *kept])}) AS origin, {listed(layout.target_columns)},
+        struct({listed(layout.overlay_columns or [NUMBER])}) AS overlays)"""
+    gathered = numbered.selectExpr("*", readers).groupBy(*series, "_run")
+    runs = gathered.agg(F.expr(f"sort_array(collect_list({point})) AS _points"))
+    targets = array(
+        f"struct({number} AS {_TARGET}, _points.{y} AS _values)"
+        for number, y in enumerate(layout.target_columns)
+    )
+    shared = "_points.origin AS _origins", "_points.overlays AS _overlays"
+    return runs.selectExpr(*series, "_run", *shared, f"inline({targets})")
 
 
 def _per_target(
-    lagged: DataFrame,
-    layout: SeriesLayout,
-    lags: int,
-    back: int,
-    steps: int = 1,
-    kept: Sequence[str] = (),
+    lagged: DataFrame, layout: SeriesLayout, lags: int, kept: Sequence[str]
 ) -> DataFrame:
-    """The origins that lie so many rows ``back``, with the ``_actual`` values of their steps."""
-
-    def after(name: str, distance: int) -> str:
-        if distance > back:
-            return lag_name(_coming(name), distance - back)
-        return lag_name(name, back - distance) if distance < back else name
-
-    coming = range(1, steps + 1)
-    plans = ({"step": k} | {x: after(x, k) for x in layout.overlay_columns} for k in coming)
+    """The origins that lie one row back, with each row as their ``_actual`` next one."""
     targets = array(
-        f"""struct({number} AS {_TARGET}, {array(after(y, -k) for k in range(lags))} AS _path,
-            {array(after(y, k) for k in coming)} AS _actual)"""
+        f"""struct({number} AS {_TARGET},
+            {array(lag_name(y, k + 1) for k in range(lags))} AS _path, array({y}) AS _actual)"""
         for number, y in enumerate(layout.target_columns)
     )
-    plan = array(f"struct({', '.join(aliased(entry))})" for entry in plans)
     return lagged.selectExpr(
         *quoted([*layout.series, ROW, *kept]),
-        f"{NUMBER} - {back} AS {NUMBER}",
-        f"{plan} AS _plan",
+        f"{NUMBER} - 1 AS {NUMBER}",
+        f"array(struct({', '.join(['1 AS step', *layout.overlay_columns])})) AS _plan",
         f"inline({targets})",
     )

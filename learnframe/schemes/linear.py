@@ -33,6 +33,7 @@ from learnframe.schemes.margins import WeightedTerms
 
 # Moments grow with the square of the number of terms, and their solution with the cube.
 MAX_MOMENT_TERMS = 256
+FIT = "_fit"
 
 
 class LinearModel(Scheme):
@@ -44,17 +45,25 @@ class LinearModel(Scheme):
     kinds = REGRESSOR
 
     def predict(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
+        coded = Domains(header, parts.get("domains")).with_codes(rows)
+        return self.with_fits(parts, coded, header).selectExpr(
+            *quoted(rows.columns), f"{self.prediction(parts, header)} AS {PREDICTION}"
+        )
+
+    def with_fits(self, parts: Parts, rows: DataFrame, header: Header) -> DataFrame:
+        """Append the ``FIT`` of each row's group."""
         fits = parts["fits"].selectExpr(
-            *quoted(header.keys), "struct(intercept, weights, means) AS _fit"
+            *quoted(header.keys), f"struct(intercept, weights, means) AS {FIT}"
         )
+        return lookup(rows, fits, header.keys)
+
+    def prediction(self, parts: Parts, header: Header) -> str:
+        """The prediction of a row that has its ``FIT``, and its codes if any domain is open."""
         products = (
-            f"_fit.weights[{k}] * coalesce({term}, _fit.means[{k}], 0D)"
+            f"{FIT}.weights[{k}] * coalesce({term}, {FIT}.means[{k}], 0D)"
             for k, term in enumerate(terms_of(header, parts.get("sizes")))
         )
-        coded = Domains(header, parts.get("domains")).with_codes(rows)
-        return lookup(coded, fits, header.keys).selectExpr(
-            *quoted(rows.columns), f"_fit.intercept + {add(products)} AS {PREDICTION}"
-        )
+        return f"{FIT}.intercept + {add(products)}"
 
     def describe(self, parts: Parts, header: Header) -> DataFrame:
         names = term_names(header, parts.get("sizes"))

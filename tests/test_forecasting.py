@@ -22,7 +22,7 @@ from learnframe.forecasting import (
     order_violations,
     rebuild,
 )
-from learnframe.schemes import DecisionTree, LinearRegression
+from learnframe.schemes import DecisionTree, LinearRegression, linear
 from tests.helpers import assert_same_rows, plan_of, rows_of, setting
 
 LAYOUT = SeriesLayout(["shop"], "id", ["y"], "t")
@@ -231,3 +231,18 @@ def test_unfit_inputs_and_models_are_refused(spark, tables, tmp_path):
         Forecasters.from_coefficients(tables.frame("saved_models"), LAYOUT)
     with pytest.raises(ModelError, match="no forecasters"):
         Forecasters.load(spark, str(tmp_path))
+
+
+def test_a_linear_backtest_joins_its_fits_once_and_to_runs_of_origins(spark, monkeypatch):
+    rows, joined, lookup = lines(spark, {"north": 2.0}, range(400)), [], linear.lookup
+    learned = LagForecaster.learn(rows, LAYOUT, LinearRegression(), 3, error_steps=0)
+
+    def counting(left, *others):
+        joined.append(left.count())
+        return lookup(left, *others)
+
+    monkeypatch.setattr(linear, "lookup", counting)
+    made = {(row.origin, row.step): row.predicted for row in learned.backtest(rows, 4).collect()}
+    assert joined == [4]
+    places = [(origin, step) for step in range(1, 5) for origin in range(3, 401 - step)]
+    assert made == pytest.approx({place: 2.0 * (sum(place) - 1) for place in places})
