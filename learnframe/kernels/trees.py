@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 
@@ -356,6 +357,9 @@ class BoostingLearner(TreeLearner):
         if previous := profile.get("previous"):
             state.grown = previous["trees"]
             state.scaling = previous["scaling"]
+            for node in chain.from_iterable(state.grown):
+                if "codes" in node and self._is_wide:
+                    node["codes"] = np.array(node["codes"], np.int32)
         state.wanted = len(state.grown) + self.stages * self._per_stage
         state.parents = {}
         return state

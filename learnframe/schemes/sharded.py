@@ -20,7 +20,7 @@ from learnframe.kernels.records import CLASS, FEATURES
 from learnframe.plans.folds import FOLD, SERVES, without_fold
 from learnframe.plans.inference import OUTPUTS, with_outputs
 from learnframe.plans.joins import upsert
-from learnframe.plans.lineage import materialize_per_group
+from learnframe.plans.lineage import materialize
 from learnframe.plans.shards import group_id, train_on_shards, with_keys
 from learnframe.plans.weight_slices import whole_models
 from learnframe.schemes.base import DETAIL, PREDICTION, SCALAR_FIELDS, Parts, Resumable, Scheme
@@ -145,4 +145,4 @@ class ResumableShardedScheme(ShardedScheme, Resumable):
     def resume(self, parts: Parts, rows: DataFrame, header: Header) -> Parts:
         trained = self._trained(rows, header, parts)
         models = upsert(parts["models"], trained["models"], header.keys)
-        return trained | {"models": materialize_per_group(models, header.keys)}
+        return trained | {"models": materialize(models) if header.keys else models}

@@ -44,6 +44,20 @@ def checkpoints_of(spark) -> set[Path]:
     return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
 
 
+def collected_summaries(frame, monkeypatch) -> list[list[int]]:
+    """A list that will get, for each training pass, the bytes of the summaries it collects."""
+    passes, collect = [], type(frame).collect
+
+    def noting(table):
+        rows = collect(table)
+        if "summary" in table.columns:
+            passes.append([len(row.summary) for row in rows])
+        return rows
+
+    monkeypatch.setattr(type(frame), "collect", noting)
+    return passes
+
+
 def grouped(rows, key) -> dict:
     groups = defaultdict(list)
     for row in rows:

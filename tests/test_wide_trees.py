@@ -2,11 +2,11 @@
 
 import pytest
 
-from learnframe import Evaluation, Header, TrainingSettings, nominal, numeric, train
+from learnframe import Evaluation, Field, Header, TrainingSettings, fit, nominal, numeric, train
 from learnframe.kernels import trees
 from learnframe.plans import shards
-from learnframe.schemes import RandomForest
-from tests.helpers import assert_same_rows, rows_of
+from learnframe.schemes import GradientBoostedTrees, RandomForest
+from tests.helpers import assert_same_rows, collected_summaries, plan_of, rows_of
 
 INPUTS = (*numeric("a"), nominal("code"))
 SIGN = Header(INPUTS, nominal("sign", ["minus", "plus"]))
@@ -35,3 +35,15 @@ def test_forests_of_folds_are_the_same_when_tasks_find_their_splits(rows, monkey
     monkeypatch.setattr(trees, "WIDE_CODES", 10_000)
     monkeypatch.setattr(shards, "WIDE_TERMS", 10_000)
     assert_same_rows(wide, rows_of(train(rows, SIGN, settings).predictions()))
+
+
+def test_resumed_boosting_collects_only_splits_and_keeps_its_model_a_table(rows, monkeypatch):
+    scheme, header = GradientBoostedTrees(stages=1, max_depth=2), Header(INPUTS, Field("level"))
+    first = fit(scheme, rows.where("id < 2500"), header, "id")
+    passes = collected_summaries(rows, monkeypatch)
+    resumed = first.resumed(rows, "id")
+    assert max(map(sum, passes)) < 8 * 2999
+    assert "ExistingRDD" in plan_of(resumed.parts["models"])
+    error = "avg(pow(_prediction - level, 2))"
+    before, after = (model.predict(rows).selectExpr(error).first() for model in (first, resumed))
+    assert after < before
