@@ -153,11 +153,11 @@ def annotate(learner: Learner, states: dict[str, State], records: Records) -> Re
             yield place | {"shard": _packed(shard)}
 
 
-def add_up(learner: Learner, summaries: pa.Table) -> dict:
-    """The sum of the summaries that share a ``parent``, in the order of their bundles."""
-    parts = summaries.sort_by("bundle").to_pylist()
-    total = learner.added(loaded(part["summary"]) for part in parts)
-    return parts[0] | {"bundle": parts[0]["parent"], "summary": dumped(total)}
+def add_up(learner: Learner, records: Records) -> Records:
+    """The sum of each run of summaries that share a ``parent``, which are read one at a time."""
+    for (group, part, parent), run in groupby(records, itemgetter("group", "part", "parent")):
+        total = learner.added(loaded(record["summary"]) for record in run)
+        yield {"group": group, "part": part, "bundle": parent, "summary": dumped(total)}
 
 
 def advance(learner: Learner, records: Records) -> Records:

@@ -1,12 +1,15 @@
 """What is carried from pass to pass, or merged in one task, stays small."""
 
 import json
+import tracemalloc
 
 import numpy as np
+import pytest
 
 from learnframe.kernels import records
 from learnframe.kernels.base import Layout
 from learnframe.kernels.squares import LeastSquaresLearner
+from learnframe.kernels.trees import ForestLearner
 from learnframe.plans.lineage import materialize, release
 from tests.helpers import checkpoints_of
 
@@ -29,3 +32,26 @@ def test_shards_get_only_the_direction_of_a_regression_whose_state_is_in_a_table
     summary = records.dumped(np.ones((3, 5001)))
     (advanced,) = records.advance(learner, [started | {"summary": summary}])
     assert len(advanced["brief"]) < len(advanced["state"]) / 4
+
+
+def with_peak_bytes(results) -> tuple[list, int]:
+    tracemalloc.start()
+    try:
+        return list(results), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+FORESTS = {
+    "lags": ForestLearner(Layout((0,) * 12), 0, 9, 32, 10, 5, 0.5, 1),
+}
+
+
+@pytest.mark.parametrize("forest", FORESTS.values(), ids=FORESTS)
+def test_a_task_adds_up_histograms_without_holding_them_all(forest):
+    histograms = np.ones((200, 33 * forest.layout.width, 1 + (forest.labels or 1)))
+    place = {"group": "{}", "part": 0, "parent": 0}
+    given = (place | {"summary": records.dumped(histograms)} for _ in range(32))
+    (total,), peak = with_peak_bytes(records.add_up(forest, given))
+    assert np.array_equal(records.loaded(total["summary"]), 32 * histograms)
+    assert peak < 8 * histograms.nbytes
