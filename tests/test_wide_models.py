@@ -23,7 +23,7 @@ from learnframe import (
 from learnframe.operators.filters import RemoveFields
 from learnframe.plans import shards, weight_slices
 from learnframe.schemes import Filtered, LogisticRegression
-from tests.helpers import checkpoints_of
+from tests.helpers import checkpoints_of, collected_summaries
 
 LOGISTIC = LogisticRegression(ridge=0.05, tolerance=1e-7)
 WORDS = Field("words", FieldType.VECTOR, size=900)
@@ -104,3 +104,12 @@ def test_a_chain_of_filters_leaves_one_copy_of_the_rows_to_its_scheme(spark, row
     monkeypatch.setattr(LogisticRegression, "fit", noting)
     Filtered(LOGISTIC, [RemoveFields()] * 3).fit(rows, HEADER)
     assert len(stored) == 1
+
+
+def test_a_wide_model_in_one_state_collects_one_summary_per_pass(rows, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 500)
+    monkeypatch.setattr(shards, "WIDE_TERMS", 100)
+    passes = collected_summaries(rows, monkeypatch)
+    model = fit(LOGISTIC, rows, HEADER, "id")
+    assert json.loads(model.parts["models"].first().parameters)["converged"]
+    assert set(map(len, passes)) == {1}
