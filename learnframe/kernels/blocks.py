@@ -10,9 +10,10 @@ import json
 import math
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, ClassVar
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 
 from learnframe.kernels.base import Features, Layout, Parameters, State
 from learnframe.kernels.batches import stretches
-from learnframe.kernels.records import CLASS, FEATURES
+from learnframe.kernels.records import CLASS, FEATURES, Records, one_by_one
 
 BLOCK = "_block"
 LEARNED = "_learned"
@@ -38,6 +39,8 @@ STEP = pa.schema(
     }
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class BlockLearner(ABC):
@@ -112,23 +115,29 @@ def summarize_piece(learner: BlockLearner, piece: pa.Table, heading: pa.Table) -
     return pa.Table.from_pylist([known | part], PART)
 
 
-def merge_parts(learner: BlockLearner, parts: pa.Table) -> pa.Table:
-    """One ``PART`` for those that share a ``parent``."""
-    first, summary = _merged(learner, parts)
-    merged = first | {"piece": first["parent"], "summary": pickle.dumps(summary)}
-    return pa.Table.from_pylist([merged], PART)
-
-
-def finish_turn(learner: BlockLearner, parts: pa.Table) -> pa.Table:
-    """A group's ``STEP``: its new state, and the parameters that each block of the turn met."""
-    first, (summary, learned) = _merged(learner, parts)
-    state = pickle.loads(first["state"])
-    learner.absorb(state, summary, learned in learner.block_starts())
-    step = vars(state) | {"learned": learned, "parameters": json.dumps(state.parameters)}
-    return pa.Table.from_pylist([first | step], STEP)
-
-
-def _merged(learner: BlockLearner, parts: pa.Table) -> tuple[dict, tuple[Any, int]]:
-    in_order = parts.sort_by("piece").to_pylist()
-    summaries, ends = zip(*(pickle.loads(part["summary"]) for part in in_order))
-    return in_order[0], (reduce(learner.merged, summaries), ends[-1])
+def merge_parts(learner: BlockLearner, parts: Batches) -> Batches:
+    """One ``PART`` for each run of those that share a ``parent``."""
+    for (_, parent), run in groupby(one_by_one(parts), itemgetter("group", "parent")):
+        first, summary = _merged(learner, run)
+        merged = first | {"piece": parent, "summary": pickle.dumps(summary)}
+        yield pa.RecordBatch.from_pylist([merged], PART)
+
+
+def finish_turn(learner: BlockLearner, parts: Batches) -> Batches:
+    """Each group's ``STEP``: its new state, and the parameters that each block of the turn met."""
+    for _, run in groupby(one_by_one(parts), itemgetter("group")):
+        first, (summary, learned) = _merged(learner, run)
+        state = pickle.loads(first["state"])
+        learner.absorb(state, summary, learned in learner.block_starts())
+        step = vars(state) | {"learned": learned, "parameters": json.dumps(state.parameters)}
+        yield pa.RecordBatch.from_pylist([first | step], STEP)
+
+
+def _merged(learner: BlockLearner, parts: Records) -> tuple[dict, tuple[Any, int]]:
+    """The parts come in the order of their pieces, and only one is read at a time."""
+    first = next(parts)
+    summary, end = pickle.loads(first.pop("summary"))
+    for part in parts:
+        later, end = pickle.loads(part.pop("summary"))
+        summary = learner.merged(summary, later)
+    return first, (summary, end)

@@ -13,7 +13,7 @@ many rows were ``learned``, the ``parameters`` and the ``memory``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +127,8 @@ def _take_turn(
     parts = paired.applyInArrow(lambda own, head: blocks.summarize_piece(learner, own, head), part)
     while last_piece >= passes.FAN_IN:
         parents = parts.withColumn("parent", F.expr(f"piece div {passes.FAN_IN}"))
-        families = parents.groupBy("group", "parent")
-        parts = families.applyInArrow(lambda own: blocks.merge_parts(learner, own), part)
+        families = passes.in_order(parents, ["group", "parent"], "piece")
+        parts = families.mapInArrow(partial(blocks.merge_parts, learner), part)
         last_piece //= passes.FAN_IN
-    return parts.groupBy("group").applyInArrow(lambda own: blocks.finish_turn(learner, own), step)
+    per_group = passes.in_order(parts, ["group"], "piece")
+    return per_group.mapInArrow(partial(blocks.finish_turn, learner), step)

@@ -1,16 +1,19 @@
 """What is carried from pass to pass, or merged in one task, stays small."""
 
 import json
+import pickle
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from learnframe.kernels import records
-from learnframe.kernels.base import Layout
+from learnframe.kernels import blocks, records
+from learnframe.kernels.base import Features, Layout, State
 from learnframe.kernels.squares import LeastSquaresLearner
 from learnframe.kernels.trees import ForestLearner
 from learnframe.plans.lineage import materialize, release
+from learnframe.schemes import HoeffdingTree
 from tests.helpers import checkpoints_of
 
 
@@ -55,3 +58,21 @@ def test_a_task_adds_up_histograms_without_holding_them_all(forest):
     (total,), peak = with_peak_bytes(records.add_up(forest, given))
     assert np.array_equal(records.loaded(total["summary"]), 32 * histograms)
     assert peak < 8 * histograms.nbytes
+
+
+def parts_of_a_block(learner, pieces: int):
+    """The bytes of one piece's summary, and a batch for each of many such pieces."""
+    x = Features(np.random.default_rng(0).normal(size=(500, learner.layout.width)))
+    summary = learner.summarize(learner.start(), x, np.arange(500) % 2)
+    state = pickle.dumps(State(parameters=learner.start(), memory=b"", history=[]))
+    shared = {"group": "{}", "parent": 0, "state": state}
+    parts = ({"piece": k, "summary": pickle.dumps((summary, 500 * k + 500))} for k in range(pieces))
+    return summary[1].nbytes, (pa.RecordBatch.from_pylist([shared | part]) for part in parts)
+
+
+def test_a_stream_tree_finishes_a_turn_without_holding_all_its_parts():
+    learner = HoeffdingTree().learner(Layout((0,) * 40), 2)
+    size, parts = parts_of_a_block(learner, 32)
+    (step,), peak = with_peak_bytes(blocks.finish_turn(learner, parts))
+    assert json.loads(step["parameters"][0].as_py())["trees"][0][0]["counts"] == [8000, 8000]
+    assert peak < 20 * size
