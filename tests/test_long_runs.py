@@ -76,3 +76,12 @@ def test_a_stream_tree_finishes_a_turn_without_holding_all_its_parts():
     (step,), peak = with_peak_bytes(blocks.finish_turn(learner, parts))
     assert json.loads(step["parameters"][0].as_py())["trees"][0][0]["counts"] == [8000, 8000]
     assert peak < 20 * size
+
+
+def test_the_parts_of_a_very_large_block_are_merged_one_at_a_time():
+    learner = HoeffdingTree().learner(Layout((0,) * 40), 2)
+    size, parts = parts_of_a_block(learner, 32)
+    (merged,), peak = with_peak_bytes(blocks.merge_parts(learner, parts))
+    (counts, _), learned = pickle.loads(merged["summary"][0].as_py())
+    assert counts.sum() == learned == 16_000
+    assert peak < 20 * size
