@@ -53,9 +53,13 @@ class Pieces:
 
 
 @contextmanager
-def packed_pieces(rows: DataFrame, net: TableModel) -> Iterator[Pieces]:
-    """Cut rows that also have ``ROW`` and their ``truth`` into pieces, by a hash of the former."""
-    pieces = F.expr(f"ceil(count(*) / {shards.SHARD_ROWS}) AS pieces")
+def packed_pieces(rows: DataFrame, net: TableModel, most_shards: int = 1) -> Iterator[Pieces]:
+    """Cut rows that also have ``ROW`` and their ``truth`` into pieces, by a hash of the former.
+
+    The larger a group, the more shards' worth of rows its pieces have, up to ``most_shards``.
+    """
+    plain = f"count(*) / {shards.SHARD_ROWS}"
+    pieces = F.expr(f"ceil({plain} / least(ceil(sqrt({plain} / 2)), {most_shards})) AS pieces")
     sizes = materialize(rows.groupBy("group").agg(pieces))
     count = only_row(sizes.selectExpr("sum(pieces)"))[0] or 0
     tasks = shards.task_count(count, count, parallelism(rows))

@@ -20,6 +20,8 @@ from learnframe.plans.vector_tables import LINE, packed_pieces
 
 # Each model's search is held here; many small models are better served by shards.
 MOST_MODELS = 256
+# Slopes add up alike however rows are divided, and each piece names all the common tokens again.
+SHARDS_PER_PIECE = 8
 
 
 def fit_weights(
@@ -29,7 +31,7 @@ def fit_weights(
     sizes = dict(collect_at_most(rows.groupBy("group").count(), MOST_MODELS, "wide models"))
     searches = {group: Search(ridge, tolerance) for group in sizes}
     state = None
-    with packed_pieces(rows, model) as pieces:
+    with packed_pieces(rows, model, SHARDS_PER_PIECE) as pieces:
         for _ in range(max_passes):
             slopes = pieces.visit(
                 state and _weights(state, model, POINT, MOVE),
