@@ -17,6 +17,8 @@ from learnframe.schemes.domains import open_fields
 
 EVIDENCE = "_evidence"
 DOMAIN_SIZES = "_domain_sizes"
+# Whole rows are sorted here, with several counts per label and field, so a task takes few of them.
+TASK_ROWS = 250_000
 
 
 def with_evidence_so_far(rows: DataFrame, header: Header, saved: DataFrame | None) -> DataFrame:
@@ -43,7 +45,7 @@ def with_evidence_so_far(rows: DataFrame, header: Header, saved: DataFrame | Non
         among = f"{before(f'_known{n}_{k}', f'_saved{n}.known[{k}]')} + {sizes[n]}"
         return f"if(array_max(_matches{n}) > 0, ln((_matches{n}[{k}] + 1) / ({among})), 0D)"
 
-    return running_sums(counted, header.keys, [ROW], terms).selectExpr(
+    return running_sums(counted, header.keys, [ROW], terms, task_rows=TASK_ROWS).selectExpr(
         *quoted(rows.columns),
         f"{array(add(log_share(n, k) for n in range(len(fields))) for k in labels)} AS {EVIDENCE}",
         f"map_from_arrays({literal(f.name for f in fields)}, {array(sizes)}) AS {DOMAIN_SIZES}",
@@ -61,7 +63,7 @@ def _with_matches(
     """Append how many earlier rows of each label have a row's value, and the ``saved`` totals."""
     keys, by = header.keys, [*header.keys, field.name]
     terms = {f"_n{k}": f"if({field.column} IS NULL, 0, {own})" for k, own in enumerate(has_label)}
-    counted = running_sums(rows, by, [ROW], terms)
+    counted = running_sums(rows, by, [ROW], terms, task_rows=TASK_ROWS)
     if saved is None:
         none = f"array_repeat(0L, {len(terms)})"
         counted = counted.selectExpr("*", f"{none} _start", f"struct(0L size, {none} known) _all")

@@ -34,7 +34,12 @@ from learnframe.schemes.base import (
 from learnframe.schemes.bayes_statistics import ENTRY, Cells, statistics_of, with_open_domain
 from learnframe.schemes.domains import open_fields
 from learnframe.schemes.features import class_number, feature_struct, layout_of
-from learnframe.schemes.growing_domains import DOMAIN_SIZES, EVIDENCE, with_evidence_so_far
+from learnframe.schemes.growing_domains import (
+    DOMAIN_SIZES,
+    EVIDENCE,
+    TASK_ROWS,
+    with_evidence_so_far,
+)
 
 
 @register_scheme
@@ -95,15 +100,17 @@ class NaiveBayes(Summarizing, Incremental):
         emptied = weighed.withColumns({field.name: F.expr("string(NULL)") for field in growing})
         others = header.with_changed(nominal(field.name, ()) for field in growing)
         scores = [f"ln(_others[{k}]) + {EVIDENCE}[{k}]" for k in range(len(header.labels))]
-        partly = self._in_turn(parts, materialize(emptied), others)
+        partly = self._in_turn(parts, materialize(emptied), others, TASK_ROWS)
         scored = with_softmax(partly.withColumnRenamed(PREDICTION, "_others"), scores, PREDICTION)
         detail = F.col(DETAIL).withField("domain_sizes", F.col(DOMAIN_SIZES))
         return scored.withColumn(DETAIL, detail).drop("_others", EVIDENCE, DOMAIN_SIZES)
 
-    def _in_turn(self, parts: Parts | None, rows: DataFrame, header: Header) -> DataFrame:
+    def _in_turn(
+        self, parts: Parts | None, rows: DataFrame, header: Header, task_rows: int | None = None
+    ) -> DataFrame:
         """All slices run at once, each starting from the statistics of what came before it."""
         cells = Cells(header, self._sd)
-        slices = Slices.of(rows, header.keys, [ROW])
+        slices = Slices.of(rows, header.keys, [ROW], task_rows)
         base = parts and cells.gather(parts["statistics"], header.keys)
         starts = [base.selectExpr("*", f"int(NULL) AS {SLICE}")] if base else []
         starts += [cells.before_each_slice(slices, base)] if slices.any_cut else []

@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from learnframe.fields import ROW, Header, nominal
 from learnframe.kernels import blocks, records
 from learnframe.kernels.base import Features, Layout, State
 from learnframe.kernels.squares import LeastSquaresLearner
 from learnframe.kernels.trees import ForestLearner
 from learnframe.plans.lineage import materialize, release
-from learnframe.schemes import HoeffdingTree
-from tests.helpers import checkpoints_of
+from learnframe.schemes import HoeffdingTree, growing_domains
+from tests.helpers import assert_same_rows, checkpoints_of, rows_of
 
 
 def test_the_size_estimate_of_a_state_does_not_grow_from_round_to_round(spark):
@@ -86,3 +87,14 @@ def test_the_parts_of_a_very_large_block_are_merged_one_at_a_time():
     (counts, _), learned = pickle.loads(merged["summary"][0].as_py())
     assert counts.sum() == learned == 16_000
     assert peak < 20 * size
+
+
+def test_growing_domains_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    header = Header([nominal("code")], nominal("sign", ["0", "1"]))
+    rows = spark.range(4000).selectExpr(f"id {ROW}", "string(id % 7) code", "string(id % 2) sign")
+    expected = rows_of(growing_domains.with_evidence_so_far(rows, header, None))
+    monkeypatch.setattr(growing_domains, "TASK_ROWS", 200)
+    weighed = growing_domains.with_evidence_so_far(rows, header, None)
+    sizes = weighed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in sizes.collect()) < 400
+    assert_same_rows(rows_of(weighed), expected)
