@@ -124,7 +124,7 @@ class EmbeddingNet:
         inputs = [numbers]
         for bounds, lines in bags:
             owners = np.arange(len(numbers)).repeat(np.diff(bounds))
-            inputs.append(added(owners, table[lines], len(numbers)) * _damping(bounds))
+            inputs.append(added(owners, table.take(lines, axis=0), len(numbers)) * _damping(bounds))
         signals, layers = [np.hstack(inputs)], self.layers(table)
         for layer in layers:
             total = product(signals[-1], layer[:-1]) + layer[-1]
@@ -138,7 +138,10 @@ def _damping(bounds: np.ndarray) -> np.ndarray:
 
 def added(places: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """The sum of the vectors at each of ``count`` places."""
-    return np.array([np.bincount(places, column, count) for column in vectors.T], float).T
+    width = vectors.shape[1]
+    cells = places + count * np.arange(width)[:, None]
+    sums = np.bincount(cells.ravel(), vectors.T.ravel(), width * count)
+    return sums.astype(float, copy=False).reshape(width, count).T
 
 
 def _of_rows(bags: Bags, rows: np.ndarray) -> Bags:

@@ -29,12 +29,14 @@ from learnframe.plans.joins import lookup, upsert
 from learnframe.plans.lineage import cached, materialize, only_row, parallelism, release
 
 LINE = ["group", "token"]
+# A token that more pieces name has several lists of them, so that no row or key grows too large.
+PIECES_PER_LIST = 1024
 _PIECE = ("task", "group", "piece")
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The cached ``shards`` of training rows, and the lines that each has ``named``."""
+    """The cached ``shards`` of training rows, and the ``places`` that ``named`` each line."""
 
     shards: DataFrame
     named: DataFrame
@@ -45,7 +47,8 @@ class Pieces:
         if table is None:
             lines = self.named.withColumn("vector", F.lit(None).cast("array<double>"))
         else:
-            lines = lookup(self.named, table.select(*LINE, "vector"), LINE)
+            lines = self.named.join(table.select(*LINE, "vector").hint("merge"), LINE, "left")
+        lines = lines.selectExpr(*LINE, "inline(places)", "vector")
         own = _dealt(_renewed(lines), self.tasks).groupBy(*_PIECE)
         paired = self.shards.groupBy(*_PIECE).cogroup(own)
         schema = f"group string, token string, uses long, {outputs}"
@@ -75,6 +78,8 @@ def packed_pieces(rows: DataFrame, net: TableModel, most_shards: int = 1) -> Ite
         )
     )
     named = packed.selectExpr("group", "piece", "posexplode(tokens) AS (place, token)")
+    per_line = named.groupBy(*LINE, F.expr(f"piece div {PIECES_PER_LIST} AS list"))
+    named = materialize(per_line.agg(F.expr("collect_list(struct(piece, place)) AS places")))
     with cached(_dealt(packed.drop("tokens"), tasks)) as kept:
         yield Pieces(kept, named, tasks)
 

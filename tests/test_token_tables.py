@@ -31,3 +31,8 @@ def test_larger_pieces_return_fewer_slopes_and_the_same_weights(rows, monkeypatc
     monkeypatch.setattr(weight_tables, "SHARDS_PER_PIECE", 1)
     assert_same_rows(weights, rows_of(weight_tables.fit_weights(rows, MODEL, 0.01, 1e-3, 2)[0]))
     assert lines == [8 * 5, 8 * 5, 32 * 5, 32 * 5]
+
+
+def test_a_pass_joins_each_line_once_however_many_pieces_name_it(rows):
+    with vector_tables.packed_pieces(rows, MODEL) as pieces:
+        assert [len(line.places) for line in pieces.named.collect()] == [32] * 5
