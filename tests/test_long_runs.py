@@ -49,6 +49,7 @@ def with_peak_bytes(results) -> tuple[list, int]:
 FORESTS = {
     "lags": ForestLearner(Layout((0,) * 12), 0, 9, 32, 10, 5, 0.5, 1),
     "numbers": ForestLearner(Layout((0,) * 8 + (5,)), 0, 8, 32, 2, 20, 0.5, 1),
+    "labels": ForestLearner(Layout((0,) * 8 + (5,)), 3, 8, 32, 2, 20, 0.5, 1),
 }
 
 
