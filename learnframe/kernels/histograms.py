@@ -27,7 +27,8 @@ def keys_of(values: np.ndarray) -> np.ndarray:
 def between(lower: np.ndarray, upper: np.ndarray) -> float:
     """A threshold that all values of one bin are at or below, and all of a later one above."""
     ends = np.array([lower[KEY] | ~(-1 << lower[SHIFT]), upper[KEY] - 1])
-    low, high = _mirrored(ends).view(np.float64)
+    # The key -1 stands for -0.0, which is not below 0.
+    low, high = _mirrored(np.where(ends == -1, -2, ends)).view(np.float64)
     return float(np.clip(low / 2 + high / 2, low, high))
 
 

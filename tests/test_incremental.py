@@ -282,3 +282,7 @@ def test_new_groups_get_clusters_of_their_own_in_bounded_state(spark, tmp_path):
     changed = later[:300] + [row | {"a": -50.0, "shade": "amber"} for row in later[300:400]]
     again, _ = score_and_learn(frame(spark, changed), saved, "id")
     assert rows_of(again.orderBy("id"))[:300] == on_arrival[:300]
+
+
+def test_a_threshold_between_wide_bins_of_negatives_and_of_zero_lies_below_zero():
+    assert -1.0 <= between(np.array([0, 62, -1 << 62]), np.array([0, 62, 0])) < 0
