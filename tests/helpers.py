@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark import Accumulator, AccumulatorParam
 
 from learnframe.plans.lineage import shared_folder
 
@@ -58,6 +59,32 @@ def collected_summaries(frame, monkeypatch) -> list[list[int]]:
     return passes
 
 
+def largest_batch(frame, monkeypatch, column: str) -> Accumulator:
+    """It will get the most rows in any Arrow batch with this column that a task is given."""
+
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, one, other):
+            return max(one, other)
+
+    most = frame.sparkSession.sparkContext.accumulator(0, Largest())
+    map_in_arrow = type(frame).mapInArrow
+
+    def noted(batches):
+        for batch in batches:
+            most.add(len(batch))
+            yield batch
+
+    def noting(table, work, schema):
+        watched = (lambda batches: work(noted(batches))) if column in table.columns else work
+        return map_in_arrow(table, watched, schema)
+
+    monkeypatch.setattr(type(frame), "mapInArrow", noting)
+    return most
+
+
 def grouped(rows, key) -> dict:
     groups = defaultdict(list)
     for row in rows:

@@ -23,7 +23,7 @@ from learnframe import (
 from learnframe.operators.filters import RemoveFields
 from learnframe.plans import shards, weight_slices
 from learnframe.schemes import Filtered, LogisticRegression
-from tests.helpers import checkpoints_of, collected_summaries
+from tests.helpers import checkpoints_of, collected_summaries, largest_batch
 
 LOGISTIC = LogisticRegression(ridge=0.05, tolerance=1e-7)
 WORDS = Field("words", FieldType.VECTOR, size=900)
@@ -113,3 +113,30 @@ def test_a_wide_model_in_one_state_collects_one_summary_per_pass(rows, monkeypat
     model = fit(LOGISTIC, rows, HEADER, "id")
     assert json.loads(model.parts["models"].first().parameters)["converged"]
     assert set(map(len, passes)) == {1}
+
+
+def test_a_task_packs_few_shards_of_a_sliced_model_however_many_there_are(rows, monkeypatch):
+    per_task, bundles = [], {}
+
+    def noting(packed, *arguments):
+        tasks = packed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        per_task.extend(size for _, size in tasks.collect())
+        bundles.update(packed.select("piece", "bundle").collect())
+        return weight_slices.fit_in_slices(packed, *arguments)
+
+    in_slices(monkeypatch)
+    monkeypatch.setattr(shards, "SHARD_ROWS", 75)
+    monkeypatch.setattr(shards, "fit_in_slices", noting)
+    fit(LogisticRegression(max_passes=1), rows, HEADER, "id")
+    assert per_task == [8] * 4
+    assert bundles == {piece: piece // 4 for piece in range(32)}
+
+
+def test_a_sliced_fit_is_given_large_shards_one_at_a_time(spark, monkeypatch):
+    words = "transform(sequence(0, 149), k -> (int((id + k) % 900), 1D))"
+    grade = "array('low', 'mid', 'high')[id % 3] AS grade"
+    rows = spark.range(2000).selectExpr("id", f"map_from_entries({words}) AS words", grade)
+    in_slices(monkeypatch)
+    most = largest_batch(rows, monkeypatch, "shard")
+    fit(LogisticRegression(max_passes=1), rows, Header([WORDS], HEADER.target), "id")
+    assert most.value == 1
