@@ -10,6 +10,7 @@ not depend on how its rows were divided among tasks and inputs. A node that has
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from learnframe.kernels.trees import Tree, leaves
 Summary = tuple[np.ndarray, np.ndarray]
 # Gains below this many bits are rounding noise.
 _NOISE = 1e-12
+# Merging and judging histograms takes many times their size, so it is done for so many leaves.
+LEAVES_AT_ONCE = 16
 
 
 class _Cuts(NamedTuple):
@@ -52,6 +55,9 @@ class HoeffdingLearner(BlockLearner):
         leaf, marks = leaves(tree, x.scalars), (y[:, None] == np.arange(self.labels)).astype(int)
         counts = np.zeros((len(tree), self.labels), np.int64)
         np.add.at(counts, leaf, marks)
+        if not self._has_room(tree):
+            # Histograms serve only to split, and the leaves of a full tree just go on counting.
+            return counts, np.zeros((0, COUNTS.start + self.labels), np.int64)
         tables = []
         for field, values in enumerate(x.scalars.T):
             known = ~np.isnan(values)
@@ -61,14 +67,14 @@ class HoeffdingLearner(BlockLearner):
         return counts, np.vstack(tables)
 
     def merged(self, earlier: Summary, later: Summary) -> Summary:
-        return earlier[0] + later[0], self._compacted(np.vstack([earlier[1], later[1]]))
+        return earlier[0] + later[0], self._added(earlier[1], later[1])
 
     def absorb(self, state: State, summary: Summary, ends_block: bool) -> None:
         (tree,), (counts, lines) = state.parameters["trees"], summary
         for at in np.flatnonzero(counts.any(axis=1)):
             tree[at] |= _tally(tree[at]["counts"] + counts[at])
         remembered = np.frombuffer(state.memory, "<i8").reshape(-1, lines.shape[1])
-        table = self._compacted(np.vstack([remembered, lines]))
+        table = self._added(remembered, lines)
         if ends_block and len(table):
             self._split_leaves(tree, table)
         can_split = [self._has_room(tree) and "field" not in node for node in tree]
@@ -94,10 +100,22 @@ class HoeffdingLearner(BlockLearner):
     def _compacted(self, table: np.ndarray) -> np.ndarray:
         return compacted(table, self.bins, ~self._is_nominal(table))
 
+    def _added(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        lots = self._by_leaves(np.vstack([earlier, later]))
+        return np.vstack([self._compacted(lot) for lot in lots])
+
+    def _by_leaves(self, table: np.ndarray) -> Iterator[np.ndarray]:
+        """The lines of at most ``LEAVES_AT_ONCE`` leaves at a time, the lowest leaves first."""
+        lots = table[:, OWNER] // (LEAVES_AT_ONCE * self.layout.width)
+        order = np.argsort(lots, kind="stable")
+        for own in np.split(order, runs(lots[order])[0][1:]):
+            yield table[own]
+
     def _split_leaves(self, tree: Tree, table: np.ndarray) -> None:
         """Split each leaf whose best field clearly beats the next, or cannot be told from it."""
         seen = np.array([np.subtract(node["counts"], node["inherited"]) for node in tree])
-        cuts = self._cuts(table, seen)
+        per_lot = (self._cuts(lot, seen) for lot in self._by_leaves(table))
+        cuts = _Cuts(*map(np.concatenate, zip(*per_lot)))
         starts, histogram = runs(cuts.table[:, OWNER])
         best_lines = np.lexsort((-cuts.gains, histogram))[starts]
         places = np.divmod(cuts.table[starts, OWNER], self.layout.width)

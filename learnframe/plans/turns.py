@@ -64,7 +64,7 @@ def learn_in_turns(
     placed = _placed(with_blocks(rows, keys, learner, states), keys, starts)
     steps = [spark.createDataFrame(blocks.STEP.empty_table())]
     current = states.select(group_id(keys).alias("group"), *STATE_COLUMNS)
-    with temporary_folder(spark, "turns") as folder:
+    with passes.small_batches(spark), temporary_folder(spark, "turns") as folder:
         placed.write.partitionBy("turn").parquet(folder)
         placed = spark.read.schema(placed.schema).parquet(folder)
         pieces = materialize(placed.select("turn", "group", "piece").distinct())

@@ -8,14 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from learnframe.fields import ROW, Header, nominal
-from learnframe.kernels import blocks, records
+from learnframe import fit
+from learnframe.fields import ROW, Header, nominal, numeric
+from learnframe.kernels import blocks, hoeffding, records
 from learnframe.kernels.base import Features, Layout, State
 from learnframe.kernels.squares import LeastSquaresLearner
 from learnframe.kernels.trees import ForestLearner
+from learnframe.plans import passes, turns
 from learnframe.plans.lineage import materialize, release
 from learnframe.schemes import HoeffdingTree, growing_domains
-from tests.helpers import assert_same_rows, checkpoints_of, rows_of
+from tests.helpers import assert_same_rows, checkpoints_of, largest_batch, rows_of
 
 
 def test_the_size_estimate_of_a_state_does_not_grow_from_round_to_round(spark):
@@ -99,3 +101,52 @@ def test_growing_domains_are_counted_in_tasks_of_bounded_size(spark, monkeypatch
     sizes = weighed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in sizes.collect()) < 400
     assert_same_rows(rows_of(weighed), expected)
+
+
+def random_numbers(spark, count: int, width: int):
+    """Rows with an ``id``, a ``sign`` and so many numbers, and the fields of those numbers."""
+    names = [f"x{k}" for k in range(width)]
+    values = [f"double(hash(id, {k})) AS {name}" for k, name in enumerate(names)]
+    return spark.range(count).selectExpr("id", "string(id % 2) AS sign", *values), numeric(*names)
+
+
+def test_an_incremental_tree_is_given_large_parts_one_at_a_time(spark, monkeypatch):
+    rows, fields = random_numbers(spark, 18_000, 6)
+    monkeypatch.setattr(turns, "PIECE_ROWS", 6000)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    most = largest_batch(rows, monkeypatch, "summary")
+    scheme = HoeffdingTree(first_rows=18_000, bins=8192)
+    model = fit(scheme, rows, Header(fields, nominal("sign", ["0", "1"])), "id")
+    assert model.parts["states"].first().learned == 18_000
+    assert most.value == 1
+
+
+def test_a_tree_with_many_leaves_judges_a_few_at_a_time_and_grows_the_same(monkeypatch):
+    learner = HoeffdingTree(tie=9, max_leaves=512).learner(Layout((0, 0, 0, 5)), 3)
+
+    def grown() -> tuple[State, float]:
+        chance, state = np.random.default_rng(0), State(parameters=learner.start(), memory=b"")
+        for _ in range(9):
+            x = np.column_stack([chance.random((30_000, 3)), chance.integers(0, 5, 30_000)])
+            y = (x.sum(axis=1) + chance.random(30_000)).astype(int) % 3
+            summary = learner.summarize(state.parameters, Features(x), y)
+            held = len(state.memory) + summary[1].nbytes
+            _, peak = with_peak_bytes(map(learner.absorb, [state], [summary], [True]))
+        return state, peak / held
+
+    state, copies = grown()
+    assert len(state.parameters["trees"][0]) > 300
+    assert copies < 6
+    monkeypatch.setattr(hoeffding, "LEAVES_AT_ONCE", 1024)
+    assert grown()[0] == state
+
+
+def test_a_full_tree_counts_its_rows_but_makes_no_histograms():
+    learner = HoeffdingTree(max_leaves=2).learner(Layout((0,)), 2)
+    state = State(parameters=learner.start(), memory=b"")
+    x, y = Features(np.arange(1000.0)[:, None]), np.arange(1000) // 512
+    learner.absorb(state, learner.summarize(state.parameters, x, y), True)
+    _, lines = summary = learner.summarize(state.parameters, x, y)
+    learner.absorb(state, learner.merged(summary, summary), True)
+    assert [leaf["counts"] for leaf in state.parameters["trees"][0][1:]] == [[1536, 0], [0, 1464]]
+    assert len(lines) == 0
