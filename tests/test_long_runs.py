@@ -14,9 +14,9 @@ from learnframe.kernels import blocks, hoeffding, records
 from learnframe.kernels.base import Features, Layout, State
 from learnframe.kernels.squares import LeastSquaresLearner
 from learnframe.kernels.trees import ForestLearner
-from learnframe.plans import passes, turns
+from learnframe.plans import passes, shards, turns
 from learnframe.plans.lineage import materialize, release
-from learnframe.schemes import HoeffdingTree, growing_domains
+from learnframe.schemes import HoeffdingTree, RandomForest, growing_domains
 from tests.helpers import assert_same_rows, checkpoints_of, largest_batch, rows_of
 
 
@@ -150,3 +150,26 @@ def test_a_full_tree_counts_its_rows_but_makes_no_histograms():
     learner.absorb(state, learner.merged(summary, summary), True)
     assert [leaf["counts"] for leaf in state.parameters["trees"][0][1:]] == [[1536, 0], [0, 1464]]
     assert len(lines) == 0
+
+
+def test_a_forest_is_given_large_shards_one_at_a_time(spark, monkeypatch):
+    rows, (amount, *fields) = random_numbers(spark, 420_000, 3)
+    monkeypatch.setattr(shards, "SHARD_ROWS", 140_000)
+    monkeypatch.setattr(shards, "parallelism", lambda rows: 1)
+    most = largest_batch(rows, monkeypatch, "shard")
+    fit(RandomForest(trees=2, max_depth=1), rows, Header(fields, amount), "id")
+    assert most.value == 1
+
+
+def test_later_jobs_get_their_usual_batches_again(spark):
+    rows = spark.range(0, 3, 1, 1).selectExpr(f"repeat(string(id), {passes.BATCH_BYTES}) AS text")
+
+    def sizes() -> list[int]:
+        counted = rows.mapInArrow(
+            lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long"
+        )
+        return [row.n for row in counted.collect()]
+
+    with passes.small_batches(spark):
+        assert sizes() == [1, 1, 1]
+    assert sizes() == [3]
