@@ -48,8 +48,8 @@ Records = Iterator[dict]
 class _SparsePickler(pickle.Pickler):
     def persistent_id(self, value: Any) -> tuple | None:
         if isinstance(value, np.ndarray) and value.dtype == float and value.size >= SPARSE_FROM:
-            places = np.flatnonzero(value != 0).astype(np.min_scalar_type(value.size))
-            if 2 * len(places) < value.size:
+            if 2 * np.count_nonzero(is_filled := value != 0) < value.size:
+                places = np.flatnonzero(is_filled).astype(np.min_scalar_type(value.size))
                 return value.shape, places, value.take(places).tobytes()
         return None
 
@@ -64,7 +64,8 @@ class _SparseUnpickler(pickle.Unpickler):
 
 def dumped(summary: Any) -> bytes:
     """A summary in which wide gradients and histograms are just the entries that rows touched."""
-    _SparsePickler(packed := io.BytesIO()).dump(summary)
+    # From protocol 5 on, arrays are written and read without a copy in between.
+    _SparsePickler(packed := io.BytesIO(), protocol=5).dump(summary)
     return packed.getvalue()
 
 

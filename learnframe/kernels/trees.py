@@ -17,6 +17,7 @@ part of the pass's nodes to their ``kernels.filled_slots`` or, once concluded, t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -111,13 +112,17 @@ class TreeLearner(Learner):
         return histograms
 
     def added(self, summaries: Iterable[np.ndarray | dict]) -> np.ndarray | dict:
-        def both(one: np.ndarray | dict, other: np.ndarray | dict) -> np.ndarray | dict:
-            if not isinstance(one, dict):
-                return one + other
-            shared = one.keys() & other.keys()
-            return one | other | {k: filled_slots.appended(one[k], other[k]) for k in shared}
-
-        return reduce(both, summaries)
+        """Histograms are added into a copy of the first, and each is let go before the next."""
+        summaries = iter(summaries)
+        total = copy(next(summaries))
+        for other in summaries:
+            if isinstance(total, dict):
+                shared = total.keys() & other.keys()
+                total |= other | {k: filled_slots.appended(total[k], other[k]) for k in shared}
+            else:
+                total += other
+            del other
+        return total
 
     def divided(self, summary: np.ndarray | dict) -> Iterator[tuple[int, np.ndarray | dict]]:
         if not isinstance(summary, dict):

@@ -173,3 +173,13 @@ def test_later_jobs_get_their_usual_batches_again(spark):
     with passes.small_batches(spark):
         assert sizes() == [1, 1, 1]
     assert sizes() == [3]
+
+
+def test_label_histograms_are_added_and_packed_without_spare_copies():
+    forest, histograms = FORESTS["labels"], np.ones((200, 297, 4))
+    given = (histograms if k == 0 else histograms.copy() for k in range(8))
+    (total,), adding = with_peak_bytes(map(forest.added, [given]))
+    (packed,), packing = with_peak_bytes(map(records.dumped, [total]))
+    assert np.all(histograms == 1) and np.array_equal(records.loaded(packed), 8 * histograms)
+    assert adding < 2.5 * histograms.nbytes
+    assert packing < 1.5 * histograms.nbytes
